@@ -1,3 +1 @@
 """Spark jobs that turn raw public statistics into the tables of a regional tourism dashboard."""
-
-__version__ = "0.1.0"

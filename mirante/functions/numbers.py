@@ -26,6 +26,11 @@ def to_number(text: Column | str) -> Column:
     return F.when(_is_number(text, "."), F.trim(text).try_cast("double"))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """Hold a value, which must not be null, within two bounds."""
+    return F.greatest(F.lit(lowest), F.least(value, F.lit(highest)))
+
+
 def sum_or_zero(values: Column | str) -> Column:
     """A sum that is 0, not null, where there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))

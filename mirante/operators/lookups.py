@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from mirante.functions.text import fold_accents
 from mirante.operators.sizing import broadcast_if_small, is_small
+from mirante.workspace import materialize
+
+FILTER_KEYS = 1000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -22,6 +25,18 @@ def lookup_by_folded_name(facts: DataFrame, dimension: DataFrame, name: str, lis
     return lookup(facts, dimension.withColumn(name, fold_accents(F.upper(listed_name))), name)
 
 
+def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Semi join for keys that are stored together, such as the files that rows came from.
+
+    A few keys become a filter, with which the Parquet reader skips the other row groups unread.
+    """
+    keys = wanted.select(key)
+    few = keys.limit(FILTER_KEYS + 1).collect()
+    if len(few) > FILTER_KEYS:
+        return lookup(rows, materialize(keys, "wanted-keys"), key, "semi")
+    return rows.where(F.col(key).isin([row[key] for row in few]))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null equals null. The keys appear once, with the values of the left side."""
     twins = {key: f"_right_{key}" for key in keys}

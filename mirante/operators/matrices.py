@@ -6,11 +6,12 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.operators.lookups import lookup
 from mirante.operators.tasks import send_with_tasks
+from mirante.workspace import materialize
 
 MAX_PARAMETERS = 2_000_000
 LOCAL_CELLS = 2_000_000
@@ -62,30 +63,51 @@ def fetch_parameters(totals: DataFrame, key: str) -> pd.DataFrame:
     return table.to_pandas().set_index(key).sort_index()
 
 
-def ridge_row_effects(counts: CountMatrix, rows: pd.DataFrame, columns: pd.DataFrame) -> np.ndarray:
-    """The row effects that minimise ``sum((y - row effect - column effect)^2) + sum(effect^2)``.
-
-    ``rows`` and ``columns`` hold the ``count`` and the ``total`` of y. The column effects are eliminated,
-    and the remaining system is solved by conjugate gradients scaled by the row counts.
-    """
-    row_weights, column_weights = rows["count"].to_numpy() + 1.0, columns["count"].to_numpy() + 1.0
-    residual = rows["total"].to_numpy() - counts.row_sums(columns["total"].to_numpy() / column_weights)
-    effects = np.zeros(len(rows))
-    direction = residual / row_weights
+def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system, given as a product and an approximation of its diagonal."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
     size = residual @ direction
     enough = size * TOLERANCE**2
     for _ in range(MAX_STEPS):
         if size <= enough:
-            return effects
-        image = row_weights * direction - counts.row_sums(counts.column_sums(direction) / column_weights)
+            return solution
+        image = multiply(direction)
         step = size / (direction @ image)
-        effects += step * direction
-        residual -= step * image
-        size, previous = residual @ (residual / row_weights), size
-        direction = residual / row_weights + size / previous * direction
+        solution, residual = solution + step * direction, residual - step * image
+        size, previous = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / previous * direction
     raise ArithmeticError("The effects did not converge.")
 
 
+def two_way_effects(rows: DataFrame, first: str, second: str, value: Column, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """Explain ``value`` minus its mean by one effect per code of each of two integer columns.
+
+    The effects minimise the squared errors plus ``penalty`` times their own squares. Counts and sums per pair
+    of codes are all that this needs. Returns a table per column: its code, ``count`` and ``effect``.
+    """
+    pairs = rows.dropna(subset=[first, second]).groupBy(first, second).agg(F.count("*"), F.sum(value))
+    cells = materialize(pairs.toDF("row", "column", "count", "total"), "cells")
+    sums = (F.sum("count").alias("count"), F.sum("total").alias("total"))
+    margins = [fetch_parameters(cells.groupBy(axis).agg(*sums), axis) for axis in ("row", "column")]
+    mean = margins[0]["total"].sum() / max(margins[0]["count"].sum(), 1)
+    row_totals, column_totals = ((margin["total"] - mean * margin["count"]).to_numpy() for margin in margins)
+    row_weights, column_weights = (margin["count"].to_numpy() + penalty for margin in margins)
+
+    # The column effects follow from the row effects, which leaves a system in the latter alone.
+    counts = CountMatrix(cells, *(margin.index for margin in margins))
+    row_effects = _conjugate_gradients(
+        lambda effects: row_weights * effects - counts.row_sums(counts.column_sums(effects) / column_weights),
+        row_totals - counts.row_sums(column_totals / column_weights),
+        row_weights,
+    )
+    column_effects = (column_totals - counts.column_sums(row_effects)) / column_weights
+    return tuple(
+        rows.sparkSession.createDataFrame(pa.table({key: margin.index, "count": margin["count"], "effect": effects}))
+        for key, margin, effects in zip((first, second), margins, (row_effects, column_effects))
+    )
+
+
 def fit_margins(counts: CountMatrix, row_targets: np.ndarray, column_targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column factors that make the table ``1 + count`` sum to positive targets of equal total.
 

@@ -36,7 +36,7 @@ def heading_positions(headings: Column | str, wanted: Sequence[str]) -> Column:
 
 def cells_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``cells`` and the ``positions`` made by ``heading_positions`` with one column per name."""
-    picked = {name: F.get("cells", F.get("positions", index)) for index, name in enumerate(names)}
+    picked = {name: F.expr(f"get(cells, positions[{index}])") for index, name in enumerate(names)}
     return rows.withColumns(picked).drop("cells", "positions")
 
 

@@ -1,11 +1,12 @@
-"""Getting work to the executors."""
+"""Control over where, when and how often work is done."""
 
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def send_with_tasks(*modules: str) -> None:
@@ -14,6 +15,15 @@ def send_with_tasks(*modules: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that is filtered on afterwards.
+
+    Spark would copy the expression into that filter and compute it again for the result. No filter on the
+    output of a generator can be pushed down, so this computes it once, and after all cheaper filters.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+
+
 def scatter(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are few but costly. Adaptive execution goes by bytes and would put them in one task."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -10,7 +10,7 @@ from mirante.operators.lookups import lookup
 from mirante.operators.series import by_month, fill_months, year_before, year_to_date
 from mirante.plans.activities.hierarchy import LEVELS, activity_hierarchy
 from mirante.plans.activities.tourism import with_tourism_group
-from mirante.plans.employment.codebooks import AGE_EDGES, CANCELLED, LATE, ON_TIME
+from mirante.plans.employment.codebooks import AGE_BAND_NUMBERS, AGE_EDGES, CANCELLED, LATE, ON_TIME
 from mirante.plans.employment.ledger import read_ledger
 from mirante.plans.employment.measures import (
     balance,
@@ -55,7 +55,7 @@ def workforce_profile_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     finest = (
         read_ledger(spark, data_dir)
         .withColumn("age", to_number("idade"))
-        .withColumn("age_band", band_values(F.col("age"), AGE_EDGES, range(1, len(AGE_EDGES))))
+        .withColumn("age_band", band_values(F.col("age"), AGE_EDGES, AGE_BAND_NUMBERS))
         .groupBy(*dimensions)
         .agg(net_count().alias("movements"), balance().alias("saldo"))
     )

@@ -118,6 +118,7 @@ CODEBOOKS = {
 
 # Right-closed bands of age and of weekly hours.
 AGE_EDGES = (0, 17, 24, 29, 39, 49, 64, 1000)
+AGE_BAND_NUMBERS = range(1, len(AGE_EDGES))
 AGE_BANDS = (
     "1-Até 17 anos",
     "2-De 18 a 24 anos",

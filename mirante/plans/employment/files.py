@@ -1,20 +1,22 @@
 """Employment deliveries that are still text files."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.operators.sizing import spread
+from mirante.plans.employment.enriched import enrich_ledger, publish_enriched, read_name_lists
 from mirante.plans.employment.ledger import (
     SOURCE_HEADINGS,
-    feeds_named,
     is_ambiguous,
+    names_a_feed,
     publish_ledger,
     reverse_cancelled,
     tag_feeds,
 )
-from mirante.sinks.publish import DEFAULT_RUN_DATE, output_root
+from mirante.sinks.publish import DEFAULT_RUN_DATE, output_root, sink_report
 from mirante.sources.delimited import SEPARATOR, DelimitedFiles, header_problem, missing_headings, split_header
 from mirante.sources.tables import MOVEMENT_COLUMNS, read_table
 from mirante.sources.tree import FileTree, split_lines
@@ -23,15 +25,11 @@ AREA = "employment"
 NULL_TOKENS = ("NA", "nan")
 
 
-def _names_a_feed() -> Column:
-    return F.coalesce(feeds_named("file_path"), F.lit("")) != ""
-
-
 def scan_movement_files(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed records of the sound files, tagged with their feed, and the feed files that were rejected."""
     delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.txt"))
     problem = F.when(is_ambiguous("file_path"), "names several feeds").otherwise(header_problem(SOURCE_HEADINGS.values()))
-    files = delivered.headers.where(_names_a_feed()).withColumn("problem", problem)
+    files = delivered.headers.where(names_a_feed("file_path")).withColumn("problem", problem)
     records = delivered.read(SOURCE_HEADINGS, tag_feeds(files.where("problem IS NULL"), "file_path"), NULL_TOKENS)
     typed = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in MOVEMENT_COLUMNS.items())
     rejected = files.where("problem IS NOT NULL").select("file_path", "problem")
@@ -48,6 +46,23 @@ def employment_ledger_from_files(
     return ledger
 
 
+def employment_enriched_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    mirror_dirs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish the labelled ledger straight from the text files below ``landing_dir/employment``."""
+    records, rejected = scan_movement_files(spark, landing_dir)
+    enriched = enrich_ledger(reverse_cancelled(records), read_name_lists(spark, data_dir), keep=["file_path"])
+    root = output_root(spark, output_dir)
+    sink_report(rejected, root, "employment_enriched")
+    publish_enriched(enriched, root, mirror_dirs, run_date)
+    return enriched
+
+
 def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Judge each ``file_path`` of ``files`` by its name, its header and the width of its ``lines``.
 
@@ -69,7 +84,7 @@ def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("missing", F.size(missing_headings(SOURCE_HEADINGS.values())))
     )
     status = (
-        F.when(~_names_a_feed(), "ignored")
+        F.when(~names_a_feed("file_path"), "ignored")
         .when(is_ambiguous("file_path"), "ambiguous")
         .when(F.isnull("header"), "empty")
         .when(F.col("missing") > 0, "missing_columns")

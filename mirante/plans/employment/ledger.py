@@ -9,20 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.tasks import run_together
 from mirante.functions.codes import pad_code
 from mirante.functions.months import period_start
 from mirante.functions.numbers import parse_decimal_comma, parse_money, to_number
 from mirante.functions.text import base_name
-from mirante.operators.sizing import spread
+from mirante.operators.tasks import run_together, with_costly_column
 from mirante.plans.employment.codebooks import ACCENTED_HEADINGS, CANCELLED, FEEDS, HOME_STATE
-from mirante.sinks.publish import (
-    DEFAULT_RUN_DATE,
-    output_root,
-    sink_dated_snapshot,
-    sink_report,
-    sink_table,
-)
+from mirante.sinks.publish import DEFAULT_RUN_DATE, output_root, sink_dated_snapshot, sink_report, sink_table
 from mirante.sources.tables import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA, read_table
 
 ROW_ID = ("source_file", "line_no")
@@ -33,26 +26,37 @@ SOURCE_HEADINGS = {name: ACCENTED_HEADINGS.get(name, name) for name in MOVEMENT_
 LEDGER_HEADINGS = {**SOURCE_HEADINGS, "tipo": "Tipo"}
 
 
-def feeds_named(path: Column | str) -> Column:
-    """The feed tokens in the name of a ``.txt`` file, joined by "+". Folder names do not count."""
+def _feed_tokens(path: str) -> Column:
+    """The feed tokens in a file's own name, joined by "+". Folder names do not count."""
     name = base_name(path)
-    return F.when(F.endswith(path, F.lit(".txt")), F.concat_ws("+", *(F.when(name.contains(f), f) for f in FEEDS)))
+    return F.concat_ws("+", *(F.when(name.contains(feed), feed) for feed in FEEDS))
 
 
-def is_ambiguous(path: Column | str) -> Column:
-    """Whether a file name holds several feed tokens, so that its rows have no certain sign."""
-    return feeds_named(path).contains("+")
+def _is_text_file(path: str) -> Column:
+    return F.col(path).endswith(".txt")
+
+
+def names_a_feed(path: str) -> Column:
+    return _is_text_file(path) & (_feed_tokens(path) != "")
+
+
+def is_ambiguous(path: str) -> Column:
+    """Whether a file names several feeds, so that its rows have no certain sign."""
+    return _is_text_file(path) & _feed_tokens(path).contains("+")
 
 
 def tag_feeds(rows: DataFrame, path: str = "source_file") -> DataFrame:
     """Keep the rows whose file belongs to exactly one feed, and add that feed as ``tipo``."""
-    return rows.withColumn("tipo", feeds_named(path)).where(F.col("tipo").isin(*FEEDS))
+    return with_costly_column(rows.where(_is_text_file(path)), "tipo", _feed_tokens(path)).where(f"tipo IN {FEEDS}")
 
 
 def reverse_cancelled(tagged: DataFrame) -> DataFrame:
     """Swap 1 and -1 on cancellations. Any other sign has no opposite and becomes null."""
-    sign = F.col("saldomovimentacao")
-    return tagged.withColumn("saldomovimentacao", F.when(F.col("tipo") != CANCELLED, sign).when(sign.isin(1, -1), -sign))
+    sign = F.expr(f"""
+        CASE WHEN tipo != '{CANCELLED}' THEN saldomovimentacao
+             WHEN saldomovimentacao IN (1, -1) THEN -saldomovimentacao END
+    """)
+    return tagged.withColumn("saldomovimentacao", sign)
 
 
 def signed_ledger(movements: DataFrame, state: int | None = None) -> DataFrame:
@@ -61,6 +65,15 @@ def signed_ledger(movements: DataFrame, state: int | None = None) -> DataFrame:
     return reverse_cancelled(tag_feeds(chosen))
 
 
+def record_fingerprint() -> dict[str, Column]:
+    """Two named 64-bit hashes of the 22 source columns, which together stand for the record.
+
+    The hash skips nulls, so it also gets a bit mask that says which columns they are in.
+    """
+    nulls = " + ".join(f"if({name} IS NULL, {1 << place}, 0)" for place, name in enumerate(MOVEMENT_COLUMNS))
+    return {f"hash_{seed}": F.expr(f"xxhash64({seed}, {nulls}, {', '.join(MOVEMENT_COLUMNS)})") for seed in (1, 2)}
+
+
 def read_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_movements")
 
@@ -87,7 +100,7 @@ def employment_ledger(
 ) -> DataFrame:
     """Publish the signed ledger as the snapshot of the run date, and report files that name several feeds."""
     movements = read_movements(spark, data_dir)
-    ledger = signed_ledger(spread(movements, *ROW_ID), state).select(*LEDGER_COLUMNS)
+    ledger = signed_ledger(movements, state).select(*LEDGER_COLUMNS)
     files = movements.select(F.col("source_file").alias("file_path")).distinct()
     rejected = files.where(is_ambiguous("file_path")).withColumn("problem", F.lit("names several feeds"))
     publish_ledger(ledger, rejected, output_root(spark, output_dir), run_date)

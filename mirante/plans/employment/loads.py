@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.lookups import lookup
+from mirante.operators.lookups import restrict_to
 from mirante.plans.employment.codebooks import ON_TIME
-from mirante.plans.employment.ledger import LEDGER_SCHEMA, read_movements, signed_ledger
+from mirante.plans.employment.ledger import LEDGER_SCHEMA, read_movements, signed_ledger, tag_feeds
 from mirante.plans.employment.measures import balance
 from mirante.sinks.stored import AppendTable, MergedTable
 
@@ -24,8 +24,9 @@ class StoredLedger:
     def store_rows(self, load: int, offered: DataFrame) -> None:
         """Write the rows of the offered files that no finished load has taken."""
         if not self._files.has_batch(load):
-            new = lookup(offered, self._files.read().select("source_file"), "source_file", "anti")
-            self._rows.write(load, signed_ledger(new))
+            files = tag_feeds(offered.select("source_file").distinct())
+            new = files.join(self._files.read(), "source_file", "anti")
+            self._rows.write(load, signed_ledger(restrict_to(offered, new, "source_file")))
 
     def finish(self, load: int) -> None:
         if not self._files.has_batch(load):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mirante.functions.months import is_valid_month, month_index, year_of
 from mirante.functions.numbers import parse_money, sum_or_zero
 from mirante.operators.lookups import lookup
+from mirante.operators.tasks import with_costly_column
 from mirante.plans.employment.codebooks import CANCELLED, HIRING_TYPES, SEPARATION_TYPES
 
 # Forecasts and models learn from months up to this one unless told otherwise.
@@ -47,7 +48,7 @@ def reported_hirings(ledger: DataFrame) -> DataFrame:
 
 def paid_hirings(ledger: DataFrame) -> DataFrame:
     """Reported hirings with a positive wage, which replaces the text in ``salario``."""
-    return reported_hirings(ledger).withColumn("salario", parse_money("salario")).where("salario > 0")
+    return with_costly_column(reported_hirings(ledger), "salario", parse_money("salario")).where("salario > 0")
 
 
 def in_valid_months(ledger: DataFrame) -> DataFrame:

@@ -1,120 +1,89 @@
-"""Models of single movements, learned on earlier months and applied to later ones.
+"""Models of single movements, learned on earlier months and applied to later ones."""
 
-Attributes are hashed into a vector of fixed width. So no vocabulary is collected or joined, the model
-does not grow with the data, and a null or unseen value needs no special case.
-"""
-
-from collections.abc import Mapping
 from math import log
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.codes import band_values, pad_code
+from mirante.functions.codes import band_values
 from mirante.functions.months import index_of
-from mirante.functions.numbers import parse_decimal_comma, parse_money, to_number
-from mirante.operators.sizing import spread
-from mirante.plans.employment.codebooks import AGE_BANDS, AGE_EDGES, RESIGNATION
+from mirante.functions.numbers import clamp, parse_decimal_comma, parse_money, to_number
+from mirante.operators.lookups import lookup
+from mirante.operators.matrices import two_way_effects
+from mirante.operators.regression import Design, fit_mean, fit_probability
+from mirante.plans.employment.codebooks import AGE_BAND_NUMBERS, AGE_EDGES, CODEBOOKS, RESIGNATION
 from mirante.plans.employment.ledger import ROW_ID, read_ledger
-from mirante.plans.employment.measures import LAST_TRAINING_MONTH, in_valid_months, is_hiring, is_separation, reported
+from mirante.plans.employment.measures import (
+    LAST_TRAINING_MONTH,
+    in_valid_months,
+    is_hiring,
+    is_separation,
+    paid_hirings,
+    reported,
+)
+
+_WORKER = {
+    **{name: CODEBOOKS[name] for name in ("graudeinstrucao", "sexo", "tamestabjan", "indtrabparcial")},
+    "age_band": AGE_BAND_NUMBERS,
+}
+WAGE_DESIGN = Design(_WORKER, quantities=("log_hours", "years_ahead"), bands=("hours_band", "ano"))
+RESIGNATION_DESIGN = Design({**_WORKER, "occupation_group": range(10)})
 
-FEATURE_SLOTS = 2**15
-MAX_ITERATIONS = 30
 FULL_TIME_HOURS = 44
 
-# The ridge penalties, as the number of rows after which a value's own evidence counts half.
-WAGE_PRIOR_ROWS = 5
-RESIGNATION_PRIOR_ROWS = 100
-
-# Training wages are held within this factor of the typical one, which tames hourly rates and lost commas.
-WAGE_RANGE = 8
-
-
-def _movements(spark: SparkSession, data_dir: str, kind: Column, last_training_month: int) -> DataFrame:
-    rows = spread(in_valid_months(reported(read_ledger(spark, data_dir).where(kind))), *ROW_ID)
-    return rows.withColumns(
-        {
-            "age": to_number("idade"),
-            "hours": parse_decimal_comma("horascontratuais"),
-            "years_ahead": (F.col("month") - index_of(last_training_month)) / 12,
-        }
-    )
-
-
-def _worker_features() -> dict[str, Column]:
-    age = F.col("age")
-    return {
-        "schooling": F.col("graudeinstrucao").cast("string"),
-        "sex": F.col("sexo").cast("string"),
-        "employer_size": F.col("tamestabjan").cast("string"),
-        "contract": F.col("categoria").cast("string"),
-        "part_time": F.col("indtrabparcial").cast("string"),
-        "occupation": F.col("cbo2002ocupacao").cast("string"),
-        "division": F.substring(pad_code("subclasse"), 1, 2),
-        "age_band": band_values(age, AGE_EDGES, AGE_BANDS),
-        "age_decades": F.when(age.between(14, 90), (age - 35) / 10),
-    }
-
-
-def _with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """Add the hashed ``features``. Text counts as a category, and a number as a quantity."""
-    return FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=list(features), outputCol="features").transform(
-        rows.withColumns(dict(features))
+# The drift of wages is not carried further than this many years from the end of training.
+MAX_DRIFT_YEARS = 10
+
+# A town's or an occupation's own evidence counts half once it rests on this many hirings.
+PRIOR_HIRINGS = 3
+
+# No wage counts as further than this factor from its expectation, which tames hourly rates and lost commas.
+WAGE_RANGE = 3
+
+
+def _movements(spark: SparkSession, data_dir: str, kind: Column, last_training_month: int) -> tuple[DataFrame, DataFrame]:
+    """The reported movements of one kind with their features: those to learn from, and the later ones."""
+    rows = in_valid_months(reported(read_ledger(spark, data_dir).where(kind)))
+    hours, months_ahead = F.col("hours"), F.col("month") - index_of(last_training_month)
+    described = (
+        rows.withColumns({"age": to_number("idade"), "hours": parse_decimal_comma("horascontratuais")})
+        .withColumns(
+            {
+                "age_band": band_values(F.col("age"), AGE_EDGES, AGE_BAND_NUMBERS),
+                "occupation_group": F.expr("cbo2002ocupacao div 100000"),
+                "log_hours": F.when(hours.between(4, FULL_TIME_HOURS), F.log(hours / FULL_TIME_HOURS)),
+                "years_ahead": clamp(months_ahead / 12, -MAX_DRIFT_YEARS, MAX_DRIFT_YEARS),
+            }
+        )
+        .withColumn("hours_band", F.expr("int(nvl(log_hours, 0) * 4)"))
     )
+    return described.where(months_ahead <= 0), described.where(months_ahead > 0)
 
 
 def hiring_wage_model(spark: SparkSession, data_dir: str, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
     """The expected wage of each hiring after ``last_training_month``, also where none was reported.
 
-    A ridge regression explains the log wage by worker, job, hours, town and the drift of wages over time.
+    A regression explains the log wage by worker, employer, hours and time. What it leaves is then shared out
+    between the town and the occupation.
     """
-    hours = F.col("hours")
-    features = {
-        **_worker_features(),
-        "town": F.col("municipio").cast("string"),
-        "log_hours": F.when(hours.between(4, FULL_TIME_HOURS), F.log(hours / FULL_TIME_HOURS)),
-        "drift": F.expr("greatest(-10, least(years_ahead, 10))"),
-    }
-    hirings = _movements(spark, data_dir, is_hiring(), last_training_month).withColumn("salario", parse_money("salario"))
-    hirings = _with_features(hirings, features).withColumn("salario", F.expr("if(salario > 0, salario, NULL)"))
-
-    training = hirings.where("years_ahead <= 0 AND salario IS NOT NULL")
-    rows, typical = training.agg(F.count("*"), F.avg(F.log("salario"))).first()
-    later = hirings.where("years_ahead > 0")
-    if not rows:
-        return later.select(*ROW_ID, "salario", _untrained(last_training_month).alias("predicted"))
-
-    low, high = typical - log(WAGE_RANGE), typical + log(WAGE_RANGE)
-    labelled = training.select("features", F.greatest(F.lit(low), F.least(F.log("salario"), F.lit(high))).alias("label"))
-    regression = LinearRegression(
-        regParam=WAGE_PRIOR_ROWS / rows, standardization=False, solver="l-bfgs", maxIter=MAX_ITERATIONS, tol=1e-4
+    earlier, later = _movements(spark, data_dir, is_hiring(), last_training_month)
+    training = paid_hirings(earlier)
+    expected = fit_mean(training, WAGE_DESIGN, F.log("salario"))
+    surprise = clamp(F.log("salario") - expected, -log(WAGE_RANGE), log(WAGE_RANGE))
+    towns, occupations = two_way_effects(training, "municipio", "cbo2002ocupacao", surprise, PRIOR_HIRINGS)
+
+    scored = lookup(later, towns.selectExpr("municipio", "effect AS town"), "municipio")
+    scored = lookup(scored, occupations.selectExpr("cbo2002ocupacao", "effect AS occupation"), "cbo2002ocupacao")
+    return scored.withColumn("wage", parse_money("salario")).select(
+        *ROW_ID,
+        F.expr("if(wage > 0, wage, NULL) AS salario"),
+        F.exp(expected + F.expr("nvl(town, 0) + nvl(occupation, 0)")).alias("predicted"),
     )
-    return regression.fit(labelled).transform(later).select(*ROW_ID, "salario", F.exp("prediction").alias("predicted"))
 
 
 def resignation_model(spark: SparkSession, data_dir: str, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
     """The probability that each separation after ``last_training_month`` is a resignation, beside the truth."""
-    separations = _with_features(_movements(spark, data_dir, is_separation(), last_training_month), _worker_features())
-    separations = separations.withColumn("resigned", F.col("tipomovimentacao") == RESIGNATION)
-
-    training = separations.where("years_ahead <= 0").select("features", F.col("resigned").cast("double").alias("label"))
-    rows, rate = training.agg(F.count("*"), F.avg("label")).first()
-    later = separations.where("years_ahead > 0")
-    if rate in (None, 0, 1):
-        constant = F.lit(rate) if rows else _untrained(last_training_month)
-        return later.select(*ROW_ID, "resigned", constant.alias("probability"))
-
-    regression = LogisticRegression(
-        regParam=RESIGNATION_PRIOR_ROWS * rate * (1 - rate) / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-    )
-    scored = regression.fit(training).transform(later)
-    return scored.select(*ROW_ID, "resigned", vector_to_array("probability")[1].alias("probability"))
-
-
-def _untrained(last_training_month: int) -> Column:
-    """A score that fails when it is asked for: without training rows only an empty result is honest."""
-    return F.raise_error(f"There is nothing to learn from up to {last_training_month}.").cast("double")
+    earlier, later = _movements(spark, data_dir, is_separation(), last_training_month)
+    resigned = F.col("tipomovimentacao") == RESIGNATION
+    probability = fit_probability(earlier, RESIGNATION_DESIGN, resigned)
+    return later.select(*ROW_ID, resigned.alias("resigned"), probability.alias("probability"))

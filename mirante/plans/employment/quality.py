@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.tasks import run_together
 from mirante.functions.months import is_valid_month
 from mirante.functions.numbers import parse_money
-from mirante.operators.lookups import lookup
+from mirante.operators.lookups import restrict_to
 from mirante.operators.statistics import value_counts
+from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import LEDGER_COLUMNS, ROW_ID, read_movements, reverse_cancelled, tag_feeds
 from mirante.plans.employment.measures import is_hiring, is_separation
 from mirante.sinks.publish import output_root, sink_table
@@ -67,8 +67,10 @@ def _files_with_twins(movements: DataFrame, digests: Sequence[Column]) -> DataFr
     files = movements.groupBy("source_file").agg(
         F.count("*").alias("records"), sums.alias("fingerprint"), F.min("received_at").alias("received_at")
     )
+    files = materialize(files, "file-fingerprints")
     twins = files.groupBy("records", "fingerprint").agg(
-        F.count("*").alias("files"), F.min_by("source_file", F.struct("received_at", "source_file")).alias("original_file")
+        F.count("*").alias("files"),
+        F.min_by("source_file", F.struct("received_at", "source_file")).alias("original_file"),
     )
     return files.join(twins.where("files > 1"), ["records", "fingerprint"])
 
@@ -76,14 +78,14 @@ def _files_with_twins(movements: DataFrame, digests: Sequence[Column]) -> DataFr
 def find_duplicate_files(movements: DataFrame) -> DataFrame:
     """Files that hold the same records as an earlier file, in whatever order.
 
-    A fast 64-bit hash screens all files. Only the suspects are then compared by 240 bits of SHA-256.
+    A fast 64-bit hash screens all files. Only the suspects are read again, and compared by 240 bits of SHA-256.
     """
-    suspects = materialize(_files_with_twins(movements, [F.xxhash64(*MOVEMENT_COLUMNS)]), "suspect-files")
-    records = lookup(movements, suspects.select("source_file"), "source_file", "semi")
-    digested = records.withColumn("digest", F.sha2(F.to_json(F.struct(*MOVEMENT_COLUMNS)), 256))
+    suspects = _files_with_twins(movements, [F.xxhash64(*MOVEMENT_COLUMNS)])
+    digest = F.sha2(F.to_json(F.struct(*MOVEMENT_COLUMNS)), 256)
+    digested = restrict_to(movements, suspects, "source_file").withColumn("digest", digest)
     limbs = [F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16, 31, 46)]
-    confirmed = materialize(_files_with_twins(digested, limbs), "twin-files")
-    return confirmed.where("source_file != original_file").select("source_file", "original_file", "records")
+    copies = _files_with_twins(digested, limbs).where("source_file != original_file")
+    return copies.select("source_file", "original_file", "records")
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,10 +255,16 @@ def _delivered_field(name: str) -> str:
     return f"TRY_CAST(regexp_extract({text}, '^ *[+-]?[0-9]+ *$') AS {MOVEMENT_COLUMNS[name]}) AS {name}"
 
 
-EMPLOYMENT_LEDGER_FROM_FILES = f"""
-SELECT * REPLACE (CASE WHEN tipo <> 'EXC' THEN saldomovimentacao
-                       WHEN saldomovimentacao IN (1, -1) THEN -saldomovimentacao END AS saldomovimentacao)
-FROM (SELECT file_path, {", ".join(map(_delivered_field, MOVEMENT_COLUMNS))}, feeds[1] AS tipo
-      FROM (SELECT file_path, feeds, headings, string_split(unnest(filled), ';') AS fields
-            FROM {DELIVERED_FILES} WHERE status = 'ok'))
+def _from_files(statement: str) -> str:
+    """A statement over ``job_movements``, applied to the lines of the sound files instead."""
+    return f"""
+WITH job_movements AS (
+    SELECT file_path AS source_file, 0 AS line_no, {", ".join(map(_delivered_field, MOVEMENT_COLUMNS))}
+    FROM (SELECT file_path, headings, string_split(unnest(filled), ';') AS fields
+          FROM {DELIVERED_FILES} WHERE status = 'ok'))
+SELECT source_file AS file_path, * EXCLUDE (source_file, line_no) FROM ({statement})
 """
+
+
+EMPLOYMENT_LEDGER_FROM_FILES = _from_files(EMPLOYMENT_LEDGER)
+EMPLOYMENT_ENRICHED_FROM_FILES = _from_files(EMPLOYMENT_ENRICHED)

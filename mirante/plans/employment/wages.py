@@ -1,13 +1,11 @@
 """What new hires are paid. Cancellations are ignored, and extreme wages stay in."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.numbers import ratio
 from mirante.operators.lookups import lookup
-from mirante.operators.matrices import CountMatrix, fetch_parameters, ridge_row_effects
+from mirante.operators.matrices import two_way_effects
 from mirante.operators.statistics import exact_percentiles, order_statistics
 from mirante.plans.activities.tourism import with_tourism_group
 from mirante.plans.employment.codebooks import FEMALE, MALE
@@ -88,21 +86,8 @@ def wage_place_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each town pays more or less than others for the same occupations.
 
     Log wages are explained by a town effect plus an occupation effect, with a ridge penalty that draws
-    thinly observed ones towards none. Counts and sums per town and occupation are all that the fit needs.
+    thinly observed ones towards none.
     """
-    hirings = paid_hirings(read_ledger(spark, data_dir)).dropna(subset=["municipio", "cbo2002ocupacao"])
-    cells = hirings.groupBy(F.col("municipio").alias("row"), F.col("cbo2002ocupacao").alias("column")).agg(
-        F.count("*").alias("count"), F.sum(F.log("salario")).alias("total")
-    )
-    cells = materialize(cells, "wage-cells")
-    sums = (F.sum("count").alias("count"), F.sum("total").alias("total"))
-    towns, occupations = (fetch_parameters(cells.groupBy(axis).agg(*sums), axis) for axis in ("row", "column"))
-
-    mean = towns["total"].sum() / max(towns["count"].sum(), 1)
-    for margin in (towns, occupations):
-        margin["total"] -= mean * margin["count"]
-    effects = ridge_row_effects(CountMatrix(cells, towns.index, occupations.index), towns, occupations)
-
-    factors = spark.createDataFrame(pa.table({"municipio": towns.index, "wage_factor": np.exp(effects)}))
-    counts = cells.groupBy(F.col("row").alias("municipio")).agg(F.sum("count").alias("hirings"))
-    return lookup(counts, factors, "municipio")
+    hirings = paid_hirings(read_ledger(spark, data_dir))
+    towns, _ = two_way_effects(hirings, "municipio", "cbo2002ocupacao", F.log("salario"), penalty=1)
+    return towns.selectExpr("municipio", "count AS hirings", "exp(effect) AS wage_factor")

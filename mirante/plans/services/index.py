@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.tasks import run_together
 from mirante.functions.months import is_month_text
 from mirante.functions.numbers import parse_money
 from mirante.functions.text import replace_in_order
 from mirante.operators.sizing import spread
+from mirante.operators.tasks import run_together
 from mirante.sinks.publish import output_root, sink_delimited, sink_report
-from mirante.sources.responses import parse_responses
+from mirante.sources.responses import parse_responses, scan_saved_responses
 from mirante.sources.tables import read_table
+from mirante.sources.tree import FileTree
 from mirante.workspace import materialize
 
 
@@ -28,6 +29,7 @@ class Selection:
     index_types: tuple[int, ...] = (56727, 56728)
 
 
+AREA = "services"
 SERIES = ("territorio_codigo", "variavel_codigo", "tipo_codigo")
 FIGURE = (*SERIES, "mes")
 FETCH_ORDER = ("fetched_at", "response_id", "element_no")
@@ -102,21 +104,33 @@ def read_figures(spark: SparkSession, data_dir: str, selection: Selection = Sele
     return figures(parse_selected(read_table(spark, data_dir, "survey_responses"), selection), selection)
 
 
-def services_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
-) -> DataFrame:
-    """Publish the selected state and national figures of all answers, and report the unreadable answers."""
-    elements = materialize(parse_selected(read_table(spark, data_dir, "survey_responses"), selection), "elements")
+def publish_index(responses: DataFrame, selection: Selection, root: str) -> DataFrame:
+    """Write the table and the list of unreadable answers, parsing each answer once."""
+    elements = materialize(parse_selected(responses, selection), "elements")
     table = observations(elements, selection).drop("fetched_at")
-    root = output_root(spark, output_dir)
     run_together(
-        spark,
+        responses.sparkSession,
         lambda: sink_delimited(table, f"{root}/services_index", PUBLISHED_HEADINGS),
         lambda: sink_report(unreadable(elements), root, "services_index"),
     )
     return table
 
 
+def services_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
+    """Publish the selected state and national figures of all answers, and report the unreadable answers."""
+    return publish_index(read_table(spark, data_dir, "survey_responses"), selection, output_root(spark, output_dir))
+
+
+def services_index_from_files(
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
+    """Publish the services table straight from the answers saved below ``landing_dir/services``."""
+    responses = scan_saved_responses(FileTree(spark, landing_dir, AREA, "*.json"))
+    return publish_index(responses, selection, output_root(spark, output_dir))
+
+
 def services_distinct_labels(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The variables and index types for the dashboard's filters, with their rows and territories."""
     rows = observations(parse_selected(read_table(spark, data_dir, "survey_responses"), selection), selection)

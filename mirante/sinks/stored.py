@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from mirante import folders
 from mirante.operators.lookups import join_null_safe
-from mirante.operators.sizing import collect_bounded
+from mirante.operators.sizing import collect_bounded, is_small
 from mirante.workspace import persisted
 
 Batch = int | str
@@ -21,7 +21,7 @@ Batch = int | str
 def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
     if paths:
         return spark.read.schema(schema).options(**options).parquet(*paths)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 class AppendTable:
@@ -57,9 +57,9 @@ class AppendTable:
 class MergedTable:
     """A keyed table for upserts, which plain Parquet lacks.
 
-    A merge rewrites only the files that hold a key of the batch. It takes effect when a small version
-    file appears that lists the table's files and the batches merged so far. Replaced files are left for
-    readers that still use them; ``unused_files`` names them for housekeeping.
+    A merge rewrites only the files that hold a key of the batch, unless the table is too small to be worth
+    searching. It takes effect when a version file appears that lists the table's files and the batches merged
+    so far. Replaced files are left for readers that still use them; ``unused_files`` names them for housekeeping.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -81,9 +81,10 @@ class MergedTable:
         return [f"{folder}/{name}" for name in folders.names_in(self._spark, f"{self._path}/data/{folder}")]
 
     def _files_with_keys(self, files: list[str], changes: DataFrame) -> list[str]:
-        if len(files) <= 1:
+        stored = self._read(files)
+        if not files or is_small(stored):
             return files
-        located = self._read(files).select(*self._keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+        located = stored.select(*self._keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
         touched = join_null_safe(located, changes.select(*self._keys), self._keys, "semi").select("_file").distinct()
         return [row["_file"] for row in collect_bounded(touched, len(files), "files")]
 

@@ -59,7 +59,7 @@ class DelimitedFiles:
             lines = lines.where("line != ''")
         first_lines = lines.groupBy("uri").agg(F.min_by("line", "position").alias("line"))
         found = first_lines.select(self._tree.relative_path("uri"), "uri", split_header("line").alias("headings"))
-        return materialize(self._tree.listing().join(found, "file_path", "left"), "headers")
+        return materialize(self._tree.listing().join(found, "file_path", "left").hint("rebalance"), "headers")
 
     def all_headings(self) -> list[str]:
         """Every heading of any file, in order of first appearance."""

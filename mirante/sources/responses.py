@@ -5,6 +5,29 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirante.sources.tree import FileTree
+
+_FILE_NAME = r"(?:^|/)(\d+)_(\d+)_(\d+)\.json\z"
+
+
+def scan_saved_responses(tree: FileTree) -> DataFrame:
+    """Answers saved as ``<table>_<level>_<id>.json``, each fetched when its file was last changed.
+
+    The body does not say what was asked for, so the name must. Files named otherwise are ignored.
+    """
+
+    def name_part(number: int, data_type: str) -> Column:
+        return F.regexp_extract("file_path", _FILE_NAME, number).try_cast(data_type)
+
+    responses = tree.binaries().select(
+        name_part(3, "bigint").alias("response_id"),
+        F.col("modified_at").cast("timestamp_ntz").alias("fetched_at"),
+        name_part(1, "int").alias("table_code"),
+        name_part(2, "int").alias("territorial_level"),
+        F.col("content").cast("string").alias("body"),
+    )
+    return responses.dropna(subset="response_id")
+
 
 def _key_of(label: Column) -> Column:
     legend = F.get("_elements", 0)
@@ -18,7 +41,7 @@ def parse_responses(responses: DataFrame, labels: Mapping[str, str]) -> DataFram
     from 1. A body that is not an array of objects gives a single row with its ``problem``.
     """
     # The parser stops at the end of the array and would overlook text that follows it.
-    closed = F.endswith(F.rtrim("body", F.lit(" \t\r\n")), F.lit("]"))
+    closed = F.expr("string(substring(binary(body), -64))").rlike(r"(^|\])\s*\z")
     parsed = responses.withColumn("_elements", F.when(closed, F.from_json("body", "array<map<string,string>>")))
     problem = (
         F.when(F.isnull("body"), "no body")
@@ -26,12 +49,9 @@ def parse_responses(responses: DataFrame, labels: Mapping[str, str]) -> DataFram
         .when(F.size("_elements") == 0, "no labels")
     )
     checked = parsed.withColumns({"problem": problem, "_keys": F.transform(F.lit(list(labels.values())), _key_of)})
-    data = F.when(F.isnull("problem"), F.slice("_elements", 2, F.size("_elements")))
     others = [name for name in responses.columns if name != "body"]
-    elements = checked.select(*others, "problem", "_keys", F.posexplode_outer(data).alias("_index", "_element"))
-    return elements.where("_index IS NOT NULL OR problem IS NOT NULL").select(
-        *others,
-        F.expr("_index + 1 AS element_no"),
-        "problem",
-        *(F.try_element_at("_element", F.get("_keys", index)).alias(name) for index, name in enumerate(labels)),
+    elements = checked.selectExpr(
+        *others, "problem", "_keys", "posexplode_outer(if(problem IS NULL, _elements, NULL)) AS (element_no, _element)"
     )
+    fields = (f"_element[_keys[{index}]] AS {name}" for index, name in enumerate(labels))
+    return elements.where("element_no > 0 OR problem IS NOT NULL").selectExpr(*others, "element_no", "problem", *fields)

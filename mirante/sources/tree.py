@@ -50,7 +50,7 @@ class FileTree:
 
     def listing(self) -> DataFrame:
         """One ``file_path`` per file. This includes empty files, which no scan shows."""
-        uris = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
+        uris = pa.table({"uri": pa.array(folders.input_files(self._text), pa.string())})
         return self.spark.createDataFrame(uris).select(self.relative_path("uri"))
 
     def binaries(self) -> DataFrame:

@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from mirante.functions.months import is_valid_month
 from mirante.plans.activities.tourism import with_tourism_group
-from mirante.plans.employment.cancellations import ARRIVAL_ORDER
 from mirante.plans.employment.codebooks import LATE
-from mirante.plans.employment.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, ROW_ID, signed_ledger, tag_feeds
+from mirante.plans.employment.ledger import (
+    LEDGER_COLUMNS,
+    LEDGER_SCHEMA,
+    ROW_ID,
+    record_fingerprint,
+    signed_ledger,
+    tag_feeds,
+)
 from mirante.plans.employment.measures import balance, in_valid_months, is_cancellation, with_region
-from mirante.sources.tables import MOVEMENT_COLUMNS, read_table
-from mirante.streaming.runner import Pace, keep_current
+from mirante.sources.tables import read_table
+from mirante.streaming.runner import Pace, keep_current, state_on_disk
 
 
 def stream_ledger_append(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -61,21 +67,21 @@ def stream_arrival_windows(spark: SparkSession, inbox: str, output_dir: str, pac
 def stream_open_cancellations(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Track the records that were cancelled more often than reported, whichever of the two arrives first.
 
-    Any report may be cancelled at any time, so the state holds every distinct record and belongs in RocksDB,
-    which ``build_session`` selects. Only records that have a cancellation reach the stored table.
+    Any report may be cancelled at any time, so the state has an entry for every distinct record. It is keyed by
+    a 16-byte fingerprint and kept on disk. Only records that have a cancellation reach the stored table.
     """
-    # Grouping sorts here, and a leading hash settles almost every comparison of the 22 columns.
-    record = ["hash", *MOVEMENT_COLUMNS]
+    fingerprint = record_fingerprint()
+    details = (*ROW_ID, "competenciamov", "municipio")
     tallies = (
         tag_feeds(pace.read(spark, inbox, "job_movements"))
-        .withColumn("hash", F.xxhash64(*MOVEMENT_COLUMNS))
-        .groupBy(*record)
+        .withColumns(fingerprint)
+        .groupBy(*fingerprint)
         .agg(
             F.count_if(~is_cancellation()).alias("reported"),
             F.count_if(is_cancellation()).alias("cancelled"),
-            F.min(F.when(is_cancellation(), F.struct(*ARRIVAL_ORDER))).alias("first_cancellation"),
+            F.min(F.when(is_cancellation(), F.struct("received_at", *details))).alias("first"),
         )
     )
-    stored = keep_current(tallies.where("cancelled > 0"), record, f"{output_dir}/stream_open_cancellations", pace)
-    first = (f"first_cancellation.{name}" for name in ROW_ID)
-    return stored.where("cancelled > reported").select(*first, "competenciamov", "municipio", "reported", "cancelled")
+    with state_on_disk(spark):
+        stored = keep_current(tallies.where("cancelled > 0"), list(fingerprint), f"{output_dir}/stream_open_cancellations", pace)
+    return stored.where("cancelled > reported").select(*(f"first.{name}" for name in details), "reported", "cancelled")

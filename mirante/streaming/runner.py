@@ -1,6 +1,7 @@
 """How a stream is paced, and how its updates reach a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from mirante.sinks.stored import MergedTable
 from mirante.sources.tables import stream_table
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,6 +35,22 @@ class Pace:
             query.stop()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB, for state that would outgrow the heap."""
+    before = {key: spark.conf.get(key, None) for key in _DISK_STATE}
+    for key, value in _DISK_STATE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
     """Run a streaming aggregate, upsert the groups that each batch changes, and return the stored table."""
     table = MergedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toNullable().toDDL(), keys)
