@@ -56,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
         command.add_argument("--result", metavar="DIR", help="save the job's result here instead of showing its start")
         command.add_argument("--result-format", choices=RESULT_WRITERS, default="parquet")

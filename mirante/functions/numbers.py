@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
-MONEY_TOTAL = "decimal(28,2)"
 
 
 def _is_number(text: Column | str, marks: str) -> Column:
@@ -36,6 +35,11 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def sums_of(*names: str) -> list[Column]:
+    """The sum of each column under its own name, for adding up partial totals."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide in double precision, since decimal division would cut digits. Null for a zero divisor."""
     as_double = [(F.col(side) if isinstance(side, str) else side).cast("double") for side in (numerator, denominator)]

@@ -43,8 +43,8 @@ def decoded(code: str, labels: Mapping, otherwise: str = "NULL") -> str:
 
 
 def banded(value: str, edges: Iterable, labels: Iterable) -> str:
-    bands = zip(edges, list(edges)[1:], labels)
-    branches = " ".join(f"WHEN {value} > {low} AND {value} <= {high} THEN {literal(label)}" for low, high, label in bands)
+    bands = zip(edges, list(edges)[1:], map(literal, labels))
+    branches = " ".join(f"WHEN {value} > {low} AND {value} <= {high} THEN {label}" for low, high, label in bands)
     return f"CASE {branches} END"
 
 

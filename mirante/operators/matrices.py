@@ -1,4 +1,4 @@
-"""Fits with one parameter per row and per column of a sparse table of counts."""
+"""Numerical fits. Spark reduces the rows to sums, and only vectors of parameters are iterated on."""
 
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirante.functions.numbers import sums_of
 from mirante.operators.lookups import lookup
 from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import materialize
@@ -44,7 +45,7 @@ class CountMatrix:
             return np.bincount(cells[result], cells["count"] * values[cells[along]], len(self._keys[result]))
         vector = self._cells.sparkSession.createDataFrame(pa.table({along: self._keys[along], "value": values}))
         sums = lookup(self._cells, vector, along, "inner").groupBy(result).agg(F.expr("sum(count * value) AS total"))
-        return sums.toArrow().to_pandas().set_index(result)["total"].reindex(self._keys[result], fill_value=0).to_numpy()
+        return fetch_parameters(sums, result)["total"].reindex(self._keys[result], fill_value=0).to_numpy()
 
     def row_sums(self, column_values: np.ndarray) -> np.ndarray:
         """For each row, its counts weighted by one value per column."""
@@ -63,7 +64,7 @@ def fetch_parameters(totals: DataFrame, key: str) -> pd.DataFrame:
     return table.to_pandas().set_index(key).sort_index()
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(multiply: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     """Solve a positive definite system, given as a product and an approximation of its diagonal."""
     solution, residual = np.zeros(len(target)), target
     direction = residual / diagonal
@@ -80,7 +81,9 @@ def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: n
     raise ArithmeticError("The effects did not converge.")
 
 
-def two_way_effects(rows: DataFrame, first: str, second: str, value: Column, penalty: float) -> tuple[DataFrame, DataFrame]:
+def two_way_effects(
+    rows: DataFrame, first: str, second: str, value: Column, penalty: float
+) -> tuple[DataFrame, DataFrame]:
     """Explain ``value`` minus its mean by one effect per code of each of two integer columns.
 
     The effects minimise the squared errors plus ``penalty`` times their own squares. Counts and sums per pair
@@ -88,8 +91,9 @@ def two_way_effects(rows: DataFrame, first: str, second: str, value: Column, pen
     """
     pairs = rows.dropna(subset=[first, second]).groupBy(first, second).agg(F.count("*"), F.sum(value))
     cells = materialize(pairs.toDF("row", "column", "count", "total"), "cells")
-    sums = (F.sum("count").alias("count"), F.sum("total").alias("total"))
-    margins = [fetch_parameters(cells.groupBy(axis).agg(*sums), axis) for axis in ("row", "column")]
+    margins = [
+        fetch_parameters(cells.groupBy(axis).agg(*sums_of("count", "total")), axis) for axis in ("row", "column")
+    ]
     mean = margins[0]["total"].sum() / max(margins[0]["count"].sum(), 1)
     row_totals, column_totals = ((margin["total"] - mean * margin["count"]).to_numpy() for margin in margins)
     row_weights, column_weights = (margin["count"].to_numpy() + penalty for margin in margins)
@@ -108,7 +112,9 @@ def two_way_effects(rows: DataFrame, first: str, second: str, value: Column, pen
     )
 
 
-def fit_margins(counts: CountMatrix, row_targets: np.ndarray, column_targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_margins(
+    counts: CountMatrix, row_targets: np.ndarray, column_targets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Row and column factors that make the table ``1 + count`` sum to positive targets of equal total.
 
     This is iterative proportional fitting. The added 1 is never stored, so the table stays sparse.
@@ -130,11 +136,15 @@ def sum_over_batches(rows: DataFrame, shape: tuple[int, ...], statistic: Callabl
     """
     send_with_tasks(__name__, statistic.__module__)
 
+    def as_matrix(column: pa.ListArray) -> np.ndarray:
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            total += statistic(*(c.flatten().to_numpy(zero_copy_only=False).reshape(len(c), -1) for c in batch.columns))
+            total += statistic(*map(as_matrix, batch.columns))
         yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
 
-    sums = rows.mapInArrow(add_up, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    return fetch_parameters(sums, "place")["value"].reindex(range(np.prod(shape)), fill_value=0.0).to_numpy().reshape(shape)
+    partial_sums = rows.mapInArrow(add_up, "place bigint, value double")
+    sums = fetch_parameters(partial_sums.groupBy("place").agg(*sums_of("value")), "place")["value"]
+    return sums.reindex(range(np.prod(shape)), fill_value=0.0).to_numpy().reshape(shape)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 32_768
 
 
 def block_of(position: str) -> Column:

@@ -23,10 +23,10 @@ def differs_from(value: Column, *markers: str) -> Column:
     return F.isnull(value) | ~value.isin(*markers)
 
 
-def with_headings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows below row 1 of each sheet, with that row's cells as ``headings``."""
+def with_headings(rows: DataFrame, keys: Sequence[str], first_row: int = 2) -> DataFrame:
+    """Each sheet's rows from ``first_row`` on, with the cells of its row 1 as ``headings``."""
     headings = rows.where("row_no = 1").select(*keys, F.col("cells").alias("headings"))
-    return attach_by_block(rows.where("row_no > 1"), headings, keys, block_of("row_no"))
+    return attach_by_block(rows.where(F.col("row_no") >= first_row), headings, keys, block_of("row_no"))
 
 
 def heading_positions(headings: Column | str, wanted: Sequence[str]) -> Column:
@@ -60,6 +60,13 @@ def unpivot_periods(rows: DataFrame, into: str, total_label: str) -> DataFrame:
     return periods.withColumns({"cell": F.get("cells", "col_no"), "col_no": F.col("col_no") + 1})
 
 
+def in_order_of_appearance(rows: DataFrame, label: str, order: Sequence[str]) -> list[str]:
+    """The distinct labels that are to become columns."""
+    firsts = rows.groupBy(label).agg(F.min(F.struct(*order)).alias("first"))
+    found = collect_bounded(firsts, MAX_COLUMNS, f"values of {label}")
+    return [row[label] for row in sorted(found, key=lambda row: row["first"])]
+
+
 def transpose_table(
     cells: DataFrame, keys: Sequence[str], label: str, value: str, order: Sequence[str]
 ) -> tuple[DataFrame, dict[str, str]]:
@@ -68,9 +75,7 @@ def transpose_table(
     Labels are data and may be any text, so the new columns are named "1", "2" and so on. The second
     result maps those names to the labels.
     """
-    firsts = cells.groupBy(label).agg(F.min(F.struct(*order)).alias("first"))
-    found = sorted(collect_bounded(firsts, MAX_COLUMNS, f"values of {label}"), key=lambda row: row["first"])
-    labels = [row[label] for row in found]
+    labels = in_order_of_appearance(cells, label, order)
     if not labels:
         return cells.select(*keys), {}
     numbers = range(1, len(labels) + 1)

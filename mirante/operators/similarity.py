@@ -95,7 +95,7 @@ def similar_sets(items: DataFrame, keys: Sequence[str], threshold: float) -> tup
     Jaccard similarity reaches ``threshold``. Candidates come from the lossless rare-token and position
     filters of Xiao, Wang, Lin and Yu (WWW 2008), and each is checked on its whole sets.
     """
-    items = materialize(items.where("size(tokens) > 0").select(*keys, "item", "tokens"), "token-items")
+    items = materialize(items.select(*keys, "item", "tokens"), "token-items").where("size(tokens) > 0")
     sets = items.groupBy(*keys, "tokens").agg(F.min("item").alias("set_id"), F.count("*").alias("members"))
     sets = materialize(sets, "token-sets")
     pairs = (
@@ -114,7 +114,8 @@ def similar_items(items: DataFrame, keys: Sequence[str], threshold: float) -> Da
     members, pairs = similar_sets(items, keys, threshold)
     sizes = members.where("item = set_id").selectExpr("set_id AS set_b", "members")
     equal = sizes.where("members > 1").selectExpr("set_b AS set_a", "set_b", "1D AS similarity", "members")
-    left = pairs.join(sizes, "set_b").unionByName(equal).join(members.selectExpr("set_id AS set_a", "item AS one"), "set_a")
+    set_pairs = pairs.join(sizes, "set_b").unionByName(equal)
+    left = set_pairs.join(members.selectExpr("set_id AS set_a", "item AS one"), "set_a")
     return (
         _salted_join(left, members.withColumnRenamed("set_id", "set_b"), ["set_b"], "members", "item")
         .where("set_a != set_b OR one < item")
@@ -157,11 +158,13 @@ def cosine_neighbours(profiles: DataFrame, count: int, decimals: int = 9) -> Dat
     tiled = (
         profiles.withColumn("block", F.expr(f"int(pmod(xxhash64(item), {blocks}))"))
         .withColumn("partner", F.expr(f"explode(array_remove(sequence(0, {blocks - 1}), block))"))
-        .selectExpr("item", "feature", "weight", f"least(block, partner) * {blocks}L + greatest(block, partner) AS tile")
+        .selectExpr("item", "feature", "weight", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
     send_with_tasks(__name__)
-    found = scatter(tiled, "tile").groupBy("tile").applyInArrow(
-        lambda tile: _tile_neighbours(tile, count, decimals), "item bigint, peer bigint, similarity double, score double"
+    tiles = scatter(tiled, "low", "high").groupBy("low", "high")
+    found = tiles.applyInArrow(
+        lambda tile: _tile_neighbours(tile, count, decimals),
+        "item bigint, peer bigint, similarity double, score double",
     )
     once = found.where("similarity > 0").repartition("item").dropDuplicates(["item", "peer"])
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "peer"))

@@ -45,7 +45,8 @@ def municipality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_providers(spark, data_dir)
     newest = registry.where(F.col("edition") == registry.agg(F.max("edition")).scalar())
     providers = in_listed_towns(newest, towns).groupBy("codibge").agg(F.count("*").alias("providers"))
-    revenue = town_revenue(read_current_rows(spark, data_dir), towns).groupBy("codibge").agg(F.sum("valor").alias("revenue"))
+    taxes = town_revenue(read_current_rows(spark, data_dir), towns)
+    revenue = taxes.groupBy("codibge").agg(F.sum("valor").alias("revenue"))
     wellbeing = (
         read_indicators(spark, data_dir)
         .groupBy("codibge", "ano")
@@ -84,7 +85,8 @@ def jobs_services_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the code lists lack, null among them, with the number and share of rows left unnamed."""
-    ledger_keys = read_ledger(spark, data_dir).select("municipio", "cbo2002ocupacao", "tipomovimentacao", pad_code("subclasse"))
+    ledger = read_ledger(spark, data_dir)
+    ledger_keys = ledger.select("municipio", "cbo2002ocupacao", "tipomovimentacao", pad_code("subclasse"))
     sources = (
         ledger_keys.toDF("town", "occupation", "movement_type", "activity"),
         read_indicators(spark, data_dir).selectExpr("codibge AS wellbeing_town"),

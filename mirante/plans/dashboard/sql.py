@@ -44,9 +44,11 @@ WHERE lag_months BETWEEN 0 AND 3 GROUP BY uf, lag_months
 LOOKUP_LOSSES = f"""
 WITH m AS {MOVEMENTS},
 tried AS (
-    SELECT 'town' AS lookup, municipio::VARCHAR AS lost_key, municipio IN (SELECT cdibge6d FROM municipalities) AS listed FROM m
+    SELECT 'town' AS lookup, municipio::VARCHAR AS lost_key,
+           municipio IN (SELECT cdibge6d FROM municipalities) AS listed FROM m
     UNION ALL SELECT 'occupation', cbo2002ocupacao::VARCHAR, cbo2002ocupacao IN (SELECT codigo FROM occupations) FROM m
-    UNION ALL SELECT 'movement_type', tipomovimentacao::VARCHAR, tipomovimentacao IN (SELECT codigo FROM movement_types) FROM m
+    UNION ALL SELECT 'movement_type', tipomovimentacao::VARCHAR,
+                     tipomovimentacao IN (SELECT codigo FROM movement_types) FROM m
     UNION ALL SELECT 'activity', activity, activity IN (SELECT subclasse FROM activity_subclasses) FROM m
     UNION ALL SELECT 'wellbeing_town', codibge::VARCHAR, codibge IN (SELECT codibge FROM municipalities)
               FROM wellbeing_indicators)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.codes import band_values, pad_code
 from mirante.functions.months import month_at
-from mirante.functions.numbers import to_number
+from mirante.functions.numbers import sums_of, to_number
 from mirante.operators.lookups import lookup
 from mirante.operators.series import by_month, fill_months, year_before, year_to_date
 from mirante.plans.activities.hierarchy import LEVELS, activity_hierarchy
@@ -39,7 +39,8 @@ def net_jobs_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tourism_jobs_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hirings and net balance per tourism group, town and month."""
-    tourism = with_tourism_group(read_ledger(spark, data_dir), read_table(spark, data_dir, "tourism_activities"), "inner")
+    ledger = read_ledger(spark, data_dir)
+    tourism = with_tourism_group(ledger, read_table(spark, data_dir, "tourism_activities"), "inner")
     return tourism.groupBy("atividade", "municipio", "competenciamov").agg(
         net_count(is_hiring()).alias("admissoes"), balance().alias("saldo")
     )
@@ -59,9 +60,8 @@ def workforce_profile_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*dimensions)
         .agg(net_count().alias("movements"), balance().alias("saldo"))
     )
-    cube = finest.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("summed_over"), F.sum("movements").alias("movements"), F.sum("saldo").alias("saldo")
-    )
+    summed_over = F.grouping_id().cast("int").alias("summed_over")
+    cube = finest.cube(*dimensions).agg(summed_over, *sums_of("movements", "saldo"))
     return cube.select("summed_over", *dimensions, "movements", "saldo")
 
 
@@ -74,7 +74,7 @@ def activity_tree_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tree = activity_hierarchy(spark, data_dir).select(F.col("subclasse").alias("activity"), *LEVELS)
     levels = lookup(leaves, tree, "activity").unpivot(["ano", "movements", "saldo"], list(LEVELS), "level", "code")
-    return levels.groupBy("ano", "level", "code").agg(F.sum("movements").alias("movements"), F.sum("saldo").alias("saldo"))
+    return levels.groupBy("ano", "level", "code").agg(*sums_of("movements", "saldo"))
 
 
 def cumulative_job_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ records the nth cancellation takes the nth report, both in order of arrival.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.lookups import join_null_safe, lookup
+from mirante.operators.lookups import lookup
 from mirante.operators.ordered import block_of, number_rows
 from mirante.plans.employment.ledger import LEDGER_COLUMNS, ROW_ID, read_movements, tag_feeds
 from mirante.plans.employment.measures import is_cancellation, reported
@@ -21,20 +21,20 @@ ARRIVAL_ORDER = ("received_at", *ROW_ID)
 def pair_cancellations(tagged: DataFrame) -> DataFrame:
     """One row per cancellation, with the file and line of the report it takes; null if none is left."""
     # A hash discards most of the ledger before anything is sorted. Equality is then decided on the columns.
-    hashed = tagged.select(
-        *ARRIVAL_ORDER, *MOVEMENT_COLUMNS, is_cancellation().alias("cancels"), F.xxhash64(*MOVEMENT_COLUMNS).alias("hash")
-    )
+    record = ["hash", *MOVEMENT_COLUMNS]
+    hashed = tagged.withColumns({"hash": F.xxhash64(*MOVEMENT_COLUMNS), "cancels": is_cancellation()})
     cancelled_hashes = hashed.where("cancels").select("hash").distinct()
-    contested = materialize(lookup(hashed, cancelled_hashes, "hash", "semi"), "contested-records")
+    contested = lookup(hashed, cancelled_hashes, "hash", "semi").select(*record, "cancels", *ARRIVAL_ORDER)
 
-    record = ["hash", *MOVEMENT_COLUMNS]
     block = F.struct("received_at", "source_file", block_of("line_no"))
-    queued = number_rows(contested, [*record, "cancels"], ARRIVAL_ORDER, block, into="turn")
-    reports = queued.where("NOT cancels").selectExpr(
-        *record, "turn", "source_file AS original_file", "line_no AS original_line"
+    queued = number_rows(materialize(contested, "contested"), [*record, "cancels"], ARRIVAL_ORDER, block, into="turn")
+    pairs = queued.groupBy(*record, "turn").agg(
+        F.expr("max(source_file) FILTER (WHERE cancels) AS source_file"),
+        F.expr("max(line_no) FILTER (WHERE cancels) AS line_no"),
+        F.expr("max(source_file) FILTER (WHERE NOT cancels) AS original_file"),
+        F.expr("max(line_no) FILTER (WHERE NOT cancels) AS original_line"),
     )
-    pairs = join_null_safe(queued.where("cancels"), reports, [*record, "turn"], "left")
-    return pairs.select(*ROW_ID, "competenciamov", "original_file", "original_line")
+    return pairs.dropna(subset="line_no").select(*ROW_ID, "competenciamov", "original_file", "original_line")
 
 
 def movements_in_force(tagged: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from mirante.operators.sizing import spread
 from mirante.plans.employment.enriched import enrich_ledger, publish_enriched, read_name_lists
 from mirante.plans.employment.ledger import (
     SOURCE_HEADINGS,
-    is_ambiguous,
     names_a_feed,
+    naming_problem,
     publish_ledger,
     reverse_cancelled,
     tag_feeds,
@@ -26,23 +26,21 @@ NULL_TOKENS = ("NA", "nan")
 
 
 def scan_movement_files(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The typed records of the sound files, tagged with their feed, and the feed files that were rejected."""
+    """The signed ledger of the sound files, and all feed files, each with its ``problem`` if it was rejected."""
     delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.txt"))
-    problem = F.when(is_ambiguous("file_path"), "names several feeds").otherwise(header_problem(SOURCE_HEADINGS.values()))
+    problem = F.coalesce(naming_problem("file_path"), header_problem(SOURCE_HEADINGS.values()))
     files = delivered.headers.where(names_a_feed("file_path")).withColumn("problem", problem)
     records = delivered.read(SOURCE_HEADINGS, tag_feeds(files.where("problem IS NULL"), "file_path"), NULL_TOKENS)
     typed = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in MOVEMENT_COLUMNS.items())
-    rejected = files.where("problem IS NOT NULL").select("file_path", "problem")
-    return records.selectExpr("file_path", *typed, "tipo"), rejected
+    return reverse_cancelled(records.selectExpr("file_path", *typed, "tipo")), files
 
 
 def employment_ledger_from_files(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the signed ledger straight from the text files below ``landing_dir/employment``."""
-    records, rejected = scan_movement_files(spark, landing_dir)
-    ledger = reverse_cancelled(records)
-    publish_ledger(ledger, rejected, output_root(spark, output_dir), run_date)
+    ledger, files = scan_movement_files(spark, landing_dir)
+    publish_ledger(ledger, files, output_root(spark, output_dir), run_date)
     return ledger
 
 
@@ -55,10 +53,10 @@ def employment_enriched_from_files(
     mirror_dirs: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish the labelled ledger straight from the text files below ``landing_dir/employment``."""
-    records, rejected = scan_movement_files(spark, landing_dir)
-    enriched = enrich_ledger(reverse_cancelled(records), read_name_lists(spark, data_dir), keep=["file_path"])
+    ledger, files = scan_movement_files(spark, landing_dir)
+    enriched = enrich_ledger(ledger, read_name_lists(spark, data_dir), keep=["file_path"])
     root = output_root(spark, output_dir)
-    sink_report(rejected, root, "employment_enriched")
+    sink_report(files, ["file_path"], root, "employment_enriched")
     publish_enriched(enriched, root, mirror_dirs, run_date)
     return enriched
 
@@ -66,7 +64,8 @@ def employment_enriched_from_files(
 def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Judge each ``file_path`` of ``files`` by its name, its header and the width of its ``lines``.
 
-    Lines are first counted per width, so a huge file sends only a handful of rows through the shuffle.
+    Lines are first counted per width, so a huge file sends only a handful of rows through the shuffle. The
+    width that holds the file's first line is the regular one.
     """
     separators = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(SEPARATOR)))
     widths = lines.groupBy("file_path", F.when(F.col("line") != "", separators).alias("width")).agg(
@@ -85,7 +84,7 @@ def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     status = (
         F.when(~names_a_feed("file_path"), "ignored")
-        .when(is_ambiguous("file_path"), "ambiguous")
+        .when(F.isnotnull(naming_problem("file_path")), "ambiguous")
         .when(F.isnull("header"), "empty")
         .when(F.col("missing") > 0, "missing_columns")
         .otherwise("ok")

@@ -1,7 +1,7 @@
 """Estimates of movements that have not happened, or have not been reported, yet."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.months import VALID_MONTHS, index_of, month_at
@@ -18,7 +18,9 @@ from mirante.workspace import materialize
 
 HORIZON_MONTHS = 6
 TREND_MONTHS = 36
-SHARE_HALF_LIFE_MONTHS = 24
+
+# A hiring counts half as much towards its town's share with every two years of age.
+MONTHLY_DECAY = 0.5 ** (1 / 24)
 
 # A town's own pattern for a calendar month weighs as much as the country's once it rests on this many hirings.
 OWN_SEASON_HIRINGS = 400
@@ -31,14 +33,36 @@ def _project_total(history: np.ndarray) -> np.ndarray:
     recent = history[-TREND_MONTHS:]
     if len(recent) < 24:
         return np.full(HORIZON_MONTHS, recent[-12:].mean())
-    past, ahead = np.arange(len(recent)), len(recent) + np.arange(HORIZON_MONTHS)
-    # Whole years are free of the season, so their means give the slope.
+    # Whole years are free of the season, so the trend runs through the means of the last two.
     last_year, year_before = recent[-12:].mean(), recent[-24:-12].mean()
-    trend = np.maximum(last_year + (last_year - year_before) / 12 * (np.append(past, ahead) - len(recent) + 6.5), 0)
+    months = np.arange(len(recent) + HORIZON_MONTHS)
+    past, ahead = np.split(months, [len(recent)])
+    trend = np.maximum(last_year + (last_year - year_before) / 12 * (months - past[-12:].mean()), 0)
     factors = (np.bincount(past % 12, recent) + 1) / (np.bincount(past % 12, trend[past]) + 1)
     return trend[ahead] * factors[ahead % 12]
 
 
+def _national_outlook(monthly: DataFrame) -> Column:
+    """One struct per ``step`` ahead, which relates that month to the country's weighted past hirings.
+
+    ``level`` is the month's forecast over those hirings, and ``usual`` the share of its calendar month in them.
+    """
+    by_age = dict(collect_bounded(monthly.where("age >= 0").groupBy("age").sum("count"), VALID_MONTHS, "months"))
+    ages = np.arange(max(by_age, default=0) + 1)
+    totals = np.array([by_age.get(age, 0) for age in ages], dtype=float)
+    weighted = totals * MONTHLY_DECAY**ages
+    whole = weighted.sum() or 1.0
+    steps = (
+        F.struct(
+            F.lit(step).alias("step"),
+            F.lit(total / whole).alias("level"),
+            F.lit(weighted[(ages + step) % 12 == 0].sum() / whole).alias("usual"),
+        )
+        for step, total in enumerate(_project_total(totals[::-1]), start=1)
+    )
+    return F.array(*steps)
+
+
 def hiring_forecast(spark: SparkSession, data_dir: str, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
     """Forecast each town's hirings for the six months after ``last_training_month``, beside what happened.
 
@@ -47,33 +71,26 @@ def hiring_forecast(spark: SparkSession, data_dir: str, last_training_month: int
     """
     last = index_of(last_training_month)
     hirings = in_valid_months(reported_hirings(read_ledger(spark, data_dir))).dropna(subset="municipio")
-    monthly = materialize(hirings.groupBy("municipio", F.expr(f"{last} - month AS age")).count(), "town-hirings")
-
-    national = dict(collect_bounded(monthly.where("age >= 0").groupBy("age").sum("count"), VALID_MONTHS, "months"))
-    ages = np.arange(max(national, default=0) + 1)
-    totals = np.array([national.get(age, 0) for age in ages], dtype=float)
-    decay = 0.5 ** (1 / SHARE_HALF_LIFE_MONTHS)
-    weighted = totals * decay**ages
-
-    def month_ahead(step: int, total: float) -> str:
-        share = f"sum(weighted) / {weighted.sum()}D"
-        expected = f"{share} * {weighted[(ages + step) % 12 == 0].sum()}D"
-        observed = f"sum(if((age + {step}) % 12 = 0, weighted, 0))"
-        return f"""struct(
-            {last + step} AS month,
-            sum(if(age = {-step}, count, 0)) AS actual,
-            sum(if(age = {12 - step}, count, 0)) AS year_before,
-            {total}D * {share} * ({observed} + {OWN_SEASON_HIRINGS}) / ({expected} + {OWN_SEASON_HIRINGS}) AS forecast
-        )"""
-
-    months = (F.expr(month_ahead(step, total)) for step, total in enumerate(_project_total(totals[::-1]), start=1))
-    return (
-        monthly.withColumn("weighted", F.expr(f"if(age >= 0, count * pow({decay}D, age), 0)"))
-        .groupBy("municipio")
-        .agg(F.max("age").alias("oldest"), F.array(*months).alias("months"))
-        .where("oldest >= 0")
-        .select("municipio", F.inline("months"))
-        .select("municipio", month_at(F.col("month")).alias("competenciamov"), "actual", "year_before", "forecast")
+    monthly = materialize(hirings.groupBy("municipio", (last - F.col("month")).alias("age")).count(), "town-hirings")
+    towns = (
+        monthly.withColumn("weighted", F.expr(f"if(age >= 0, count * pow({MONTHLY_DECAY}D, age), 0)"))
+        .select("*", F.inline(_national_outlook(monthly)))
+        .groupBy("municipio", "step", "level", "usual")
+        .agg(
+            F.expr("bool_or(age >= 0) AS has_history"),
+            F.expr("sum(weighted) AS past"),
+            F.expr("sum(if((age + step) % 12 = 0, weighted, 0)) AS past_in_month"),
+            F.expr("sum(if(age = -step, count, 0)) AS actual"),
+            F.expr("sum(if(age = 12 - step, count, 0)) AS year_before"),
+        )
+    )
+    own_season = f"(past_in_month + {OWN_SEASON_HIRINGS}) / (past * usual + {OWN_SEASON_HIRINGS})"
+    return towns.where("has_history").select(
+        "municipio",
+        month_at(last + F.col("step")).alias("competenciamov"),
+        "actual",
+        "year_before",
+        F.expr(f"past * level * {own_season} AS forecast"),
     )
 
 
@@ -83,7 +100,8 @@ def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the chain-ladder method: older months show by what factor the count grows from one lag to the
     next, and a young month is multiplied by the factors that still lie ahead of it.
     """
-    rows = with_release_lag(reported(read_ledger(spark, data_dir))).where(F.col("lag_months").between(0, MAX_LAG_MONTHS))
+    released = with_release_lag(reported(read_ledger(spark, data_dir)))
+    rows = released.where(F.col("lag_months").between(0, MAX_LAG_MONTHS))
     triangle = materialize(rows.groupBy("uf", "competenciamov", "month", "lag_months").count(), "reporting-delays")
     latest_release = triangle.agg(F.expr("max(month + lag_months)")).first()[0]
     aged = triangle.withColumn("age", F.lit(latest_release) - F.col("month"))

@@ -40,9 +40,9 @@ def names_a_feed(path: str) -> Column:
     return _is_text_file(path) & (_feed_tokens(path) != "")
 
 
-def is_ambiguous(path: str) -> Column:
-    """Whether a file names several feeds, so that its rows have no certain sign."""
-    return _is_text_file(path) & _feed_tokens(path).contains("+")
+def naming_problem(path: str) -> Column:
+    """Null unless a file names several feeds, so that its rows have no certain sign."""
+    return F.when(_is_text_file(path) & _feed_tokens(path).contains("+"), "names several feeds")
 
 
 def tag_feeds(rows: DataFrame, path: str = "source_file") -> DataFrame:
@@ -82,12 +82,12 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return signed_ledger(read_movements(spark, data_dir))
 
 
-def publish_ledger(ledger: DataFrame, rejected: DataFrame, root: str, run_date: date) -> None:
-    """Write the day's snapshot of the ledger and the list of files that were left out of it."""
+def publish_ledger(ledger: DataFrame, files: DataFrame, root: str, run_date: date) -> None:
+    """Write the day's snapshot of the ledger, and report those of the ``files`` that have a ``problem``."""
     run_together(
         ledger.sparkSession,
         lambda: sink_dated_snapshot(ledger, [f"{root}/employment_ledger"], run_date, headings=LEDGER_HEADINGS),
-        lambda: sink_report(rejected, root, "employment_ledger"),
+        lambda: sink_report(files, ["file_path"], root, "employment_ledger"),
     )
 
 
@@ -102,8 +102,8 @@ def employment_ledger(
     movements = read_movements(spark, data_dir)
     ledger = signed_ledger(movements, state).select(*LEDGER_COLUMNS)
     files = movements.select(F.col("source_file").alias("file_path")).distinct()
-    rejected = files.where(is_ambiguous("file_path")).withColumn("problem", F.lit("names several feeds"))
-    publish_ledger(ledger, rejected, output_root(spark, output_dir), run_date)
+    checked = files.withColumn("problem", naming_problem("file_path"))
+    publish_ledger(ledger, checked, output_root(spark, output_dir), run_date)
     return ledger
 
 

@@ -41,7 +41,9 @@ PRIOR_HIRINGS = 3
 WAGE_RANGE = 3
 
 
-def _movements(spark: SparkSession, data_dir: str, kind: Column, last_training_month: int) -> tuple[DataFrame, DataFrame]:
+def _movements(
+    spark: SparkSession, data_dir: str, kind: Column, last_training_month: int
+) -> tuple[DataFrame, DataFrame]:
     """The reported movements of one kind with their features: those to learn from, and the later ones."""
     rows = in_valid_months(reported(read_ledger(spark, data_dir).where(kind)))
     hours, months_ahead = F.col("hours"), F.col("month") - index_of(last_training_month)

@@ -26,8 +26,8 @@ def _town_hirings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_municipalities(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Each town's closest peers for benchmarking, by the cosine of their hirings per activity."""
-    profiles = _town_hirings(spark, data_dir).groupBy("municipio", "subclasse").count().toDF("item", "feature", "weight")
-    return cosine_neighbours(profiles, top).withColumnRenamed("item", "municipio")
+    profiles = _town_hirings(spark, data_dir).groupBy("municipio", "subclasse").count()
+    return cosine_neighbours(profiles.toDF("item", "feature", "weight"), top).withColumnRenamed("item", "municipio")
 
 
 def _sector_profiles(hirings: DataFrame, activities: DataFrame) -> DataFrame:
@@ -35,8 +35,12 @@ def _sector_profiles(hirings: DataFrame, activities: DataFrame) -> DataFrame:
     sectors = activities.dropna(subset="setor").select("subclasse", "setor")
     names = sorted(row["setor"] for row in collect_bounded(sectors.select("setor").distinct(), MAX_SECTORS, "sectors"))
     shares = F.array(*(F.avg((F.col("setor") == name).cast("double")) for name in names)).cast("array<double>")
-    towns = lookup(hirings, sectors, "subclasse", "inner").groupBy("municipio")
-    return towns.agg(F.count("*").alias("hirings"), shares.alias("shares")).where(F.col("hirings") >= MIN_PROFILE_HIRINGS)
+    return (
+        lookup(hirings, sectors, "subclasse", "inner")
+        .groupBy("municipio")
+        .agg(F.count("*").alias("hirings"), shares.alias("shares"))
+        .where(F.col("hirings") >= MIN_PROFILE_HIRINGS)
+    )
 
 
 def _fit_segments(profiles: DataFrame, segments: int) -> KMeansModel:

@@ -8,6 +8,14 @@ from mirante.sources.tables import MOVEMENT_COLUMNS
 
 RECORD = ", ".join(MOVEMENT_COLUMNS)
 
+
+def _feeds(path: str) -> str:
+    return f"list_filter(['MOV', 'FOR', 'EXC'], lambda feed: contains(split_part({path}, '/', -1), feed))"
+
+
+# Every month from the first to the last of a table named "monthly".
+ALL_MONTHS = "unnest((SELECT generate_series(min(data), max(data), INTERVAL 1 MONTH) FROM monthly))::DATE"
+
 # Ledger rows with their raw columns and everything that the statements below derive from them.
 MOVEMENTS = f"""(
 SELECT m.* EXCLUDE (feeds), feeds[1] AS tipo,
@@ -20,7 +28,7 @@ SELECT m.* EXCLUDE (feeds), feeds[1] AS tipo,
        {first_day("competenciamov")} AS data, year(data)::INT AS ano,
        {money("salario")} AS wage, {number("idade", marks=".")} AS years, {number("horascontratuais")} AS weekly_hours,
        {padded("subclasse")} AS activity, tourism.atividade, town.regiao_turistica, town.codibge, town.nome_mun
-FROM (SELECT *, list_filter(['MOV', 'FOR', 'EXC'], lambda feed: contains(split_part(source_file, '/', -1), feed)) AS feeds
+FROM (SELECT *, {_feeds("source_file")} AS feeds
       FROM job_movements WHERE source_file LIKE '%.txt') m
 LEFT JOIN ({TOURISM_GROUPS}) tourism ON tourism.codigo = {padded("subclasse")}
 LEFT JOIN municipalities town ON town.cdibge6d = m.municipio
@@ -78,7 +86,8 @@ UNION ALL SELECT source_file, line_no, 'wage', salario FROM m WHERE salario <> '
 """
 
 DUPLICATE_DELIVERIES = f"""
-SELECT source_file, first(source_file) OVER (PARTITION BY content ORDER BY received, source_file) AS original_file, records
+SELECT source_file, first(source_file) OVER (PARTITION BY content ORDER BY received, source_file) AS original_file,
+       records
 FROM (SELECT source_file, min(received_at) AS received, count(*) AS records,
              list_sort(list(to_json(row({RECORD}))::VARCHAR)) AS content
       FROM job_movements GROUP BY source_file)
@@ -128,8 +137,7 @@ GROUP BY ALL
 CUMULATIVE_JOB_BALANCE = f"""
 WITH monthly AS (SELECT municipio, data, sum(sign)::BIGINT AS total FROM {MOVEMENTS}
                  WHERE municipio IS NOT NULL AND data IS NOT NULL GROUP BY ALL),
-grid AS (SELECT municipio, unnest((SELECT generate_series(min(data), max(data), INTERVAL 1 MONTH) FROM monthly))::DATE AS data
-         FROM (SELECT DISTINCT municipio FROM monthly))
+grid AS (SELECT municipio, {ALL_MONTHS} AS data FROM (SELECT DISTINCT municipio FROM monthly))
 SELECT municipio, {month_of("data")} AS competenciamov, saldo,
        sum(saldo) OVER (PARTITION BY municipio ORDER BY data)::BIGINT AS running,
        sum(saldo) OVER (PARTITION BY municipio, year(data) ORDER BY data)::BIGINT AS year_to_date,
@@ -211,10 +219,10 @@ QUALIFY place <= 5
 TOURISM_SEASONALITY = f"""
 WITH monthly AS (SELECT atividade, data, count(*) AS total FROM {HIRINGS}
                  WHERE atividade IS NOT NULL AND data IS NOT NULL GROUP BY ALL),
-grid AS (SELECT atividade, unnest((SELECT generate_series(min(data), max(data), INTERVAL 1 MONTH) FROM monthly))::DATE AS data
-         FROM (SELECT DISTINCT atividade FROM monthly)),
+grid AS (SELECT atividade, {ALL_MONTHS} AS data FROM (SELECT DISTINCT atividade FROM monthly)),
 spans AS (SELECT atividade, data,
-                 list(coalesce(total, 0)) OVER (PARTITION BY atividade ORDER BY data ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS n
+                 list(coalesce(total, 0))
+                     OVER (PARTITION BY atividade ORDER BY data ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS n
           FROM grid LEFT JOIN monthly USING (atividade, data))
 SELECT atividade, month(data)::INT AS month_of_year, count(*)::INT AS year_count,
        avg(n[7] / ((list_sum(n) - n[1] / 2 - n[13] / 2) / 12)) AS factor
@@ -224,17 +232,18 @@ FROM spans WHERE len(n) = 13 AND list_sum(n) > 0 GROUP BY ALL
 LATE_REPORT_NOWCAST = f"""
 WITH reports AS (SELECT uf, competenciamov, lag_months, date_diff('month', data, max(released) OVER ())::INT AS age
                  FROM {RELEASES} WHERE tipo <> 'EXC' AND lag_months BETWEEN 0 AND 12),
-factors AS (SELECT k, coalesce(count(*) FILTER (lag_months <= k + 1) / nullif(count(*) FILTER (lag_months <= k), 0), 1) AS factor
-            FROM range(12) steps(k) JOIN reports ON age > k GROUP BY k)
+factors AS (
+    SELECT k, count(*) FILTER (lag_months <= k + 1) / nullif(count(*) FILTER (lag_months <= k), 0) AS factor
+    FROM range(12) steps(k) JOIN reports ON age > k GROUP BY k)
 SELECT *, reported * coalesce((SELECT product(factor) FROM factors WHERE k >= age), 1) AS expected
 FROM (SELECT uf, competenciamov, age, count(*) AS reported FROM reports GROUP BY ALL)
 """
 
 # Delivered employment files, split into their header and their non-empty data lines.
 DELIVERED_FILES = rf"""(
-SELECT file_path, list_filter(['MOV', 'FOR', 'EXC'], lambda feed: contains(split_part(file_path, '/', -1), feed)) AS feeds,
+SELECT file_path, {_feeds("file_path")} AS feeds,
        string_split(lines[1], ';') AS headings, list_filter(lines[2:], lambda line: line <> '') AS filled,
-       len(list_filter([{literals(SOURCE_HEADINGS.values())}], lambda wanted: list_contains(string_split(lines[1], ';'), wanted))) AS found,
+       len(list_intersect([{literals(SOURCE_HEADINGS.values())}], headings)) AS found,
        CASE WHEN file_path NOT LIKE '%.txt' OR len(feeds) = 0 THEN 'ignored' WHEN len(feeds) > 1 THEN 'ambiguous'
             WHEN octet_length(content) = 0 THEN 'empty' WHEN found < 22 THEN 'missing_columns' ELSE 'ok' END AS status
 FROM (SELECT *, regexp_split_to_array(ltrim(try(decode(content)), chr(65279)), '\r?\n') AS lines
@@ -243,7 +252,8 @@ FROM (SELECT *, regexp_split_to_array(ltrim(try(decode(content)), chr(65279)), '
 MOVEMENT_FILE_CHECK = f"""
 SELECT file_path, status, if(opened, 22 - found, NULL)::INT AS missing_headings,
        if(opened, len(headings) - found, NULL)::INT AS extra_headings, if(opened, len(filled), NULL) AS data_lines,
-       if(opened, len(list_filter(filled, lambda line: len(string_split(line, ';')) <> len(headings))), NULL) AS ragged_lines
+       if(opened, len(list_filter(filled, lambda line: len(string_split(line, ';')) <> len(headings))), NULL)
+           AS ragged_lines
 FROM (SELECT *, status IN ('ok', 'missing_columns') AS opened FROM {DELIVERED_FILES})
 """
 

@@ -29,7 +29,7 @@ def hiring_wage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = with_tourism_group(_dated_wages(spark, data_dir), read_table(spark, data_dir, "tourism_activities"))
     groups, fractions = ["municipio", "ano", "tourism"], {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     summary = exact_percentiles(tagged.withColumn("tourism", F.isnotnull("atividade")), groups, "salario", fractions)
-    return summary.select(*groups, F.col("count").alias("hirings"), ratio("total", "count").alias("mean_wage"), *fractions)
+    return summary.selectExpr(*groups, "count AS hirings", "double(total) / count AS mean_wage", *fractions)
 
 
 def approx_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def approx_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("hirings"),
         F.percentile_approx("salario", list(fractions.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return sketched.select("uf", "ano", "hirings", *(F.get("quantiles", i).alias(name) for i, name in enumerate(fractions)))
+    quantiles = (F.get("quantiles", index).alias(name) for index, name in enumerate(fractions))
+    return sketched.select("uf", "ano", "hirings", *quantiles)
 
 
 def wage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

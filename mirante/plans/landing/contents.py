@@ -36,6 +36,6 @@ def workbook_cells(
     ``sheets`` narrows this to tabs given by name or by place, so ``[1]`` is the first sheet.
     """
     rows = materialize(scan_workbook_sheets(_delivered(spark, data_dir, ".xlsx"), sheets), "sheet-rows")
-    sink_report(rows.dropna(subset="problem").select("file_path", "problem"), output_root(spark, output_dir), "workbook_cells")
+    sink_report(rows, ["file_path"], output_root(spark, output_dir), "workbook_cells")
     cells = rows.select("*", F.posexplode("cells").alias("index", "value")).dropna(subset="value")
     return cells.selectExpr("file_path", "sheet_no", "row_no", "index + 1 AS col_no", "sheet", "value")

@@ -61,3 +61,13 @@ def phone_key() -> Column:
 
 def email_key() -> Column:
     return F.when(F.contains("email", F.lit("@")), F.lower(F.trim("email")))
+
+
+def website_key() -> Column:
+    bare = F.regexp_replace(F.lower(F.trim("website")), r"^(https?://)?(www\.)?|/$", "")
+    return F.when(F.contains("website", F.lit(".")), bare)
+
+
+def street_key() -> Column:
+    """Street and house number, without the directions that may follow them; null if there is no number."""
+    return F.nullif(match_key(F.regexp_extract("endereco", r"^[^;\\\n]*\d", 0)), F.lit(""))

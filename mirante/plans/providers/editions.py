@@ -64,7 +64,8 @@ def provider_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Window.partitionBy("certificado").orderBy("edition")
     presence = (
         appearances(providers, ["member_name"])
-        .withColumns({"cohort": F.first("edition").over(timeline), "member_name": F.first("member_name").over(timeline)})
+        .withColumn("cohort", F.first("edition").over(timeline))
+        .withColumn("member_name", F.first("member_name").over(timeline))
         .groupBy("cohort", "member_name", "edition")
         .count()
     )
@@ -75,6 +76,6 @@ def provider_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("editions", _all_editions(providers))
         .withColumn("edition", F.explode("editions"))
         .where("edition >= cohort")
-        .selectExpr("cohort", "member_name", "edition", "listed[cohort] AS cohort_size", "nvl(listed[edition], 0) AS present")
-        .withColumn("rate", F.col("present") / F.col("cohort_size"))
+        .withColumns({"cohort_size": F.expr("listed[cohort]"), "present": F.expr("nvl(listed[edition], 0)")})
+        .selectExpr("cohort", "member_name", "edition", "cohort_size", "present", "present / cohort_size AS rate")
     )

@@ -32,7 +32,8 @@ def scan_registry_archives(archives: DataFrame) -> DataFrame:
     workbooks = members.where("member_name IS NULL OR NOT startswith(member_name, '~')")
     shuffled = scatter(workbooks.withColumnRenamed("problem", "archive_problem"), "file_path", "member_no")
     rows = scan_workbook_sheets(shuffled, FIRST_SHEET)
-    return rows.withColumn("problem", F.coalesce("archive_problem", "problem")).drop("archive_problem", "sheet", "sheet_no")
+    problem = F.coalesce("archive_problem", "problem").alias("problem")
+    return rows.select("file_path", "member_no", "member_name", "row_no", "cells", problem)
 
 
 def provider_registry_from_archives(
@@ -46,7 +47,7 @@ def provider_registry_from_archives(
     root = output_root(spark, output_dir)
     # The raw rows hold the guides' contacts, so they are cached but never written.
     with persisted(scan_registry_archives(FileTree(spark, landing_dir, AREA, "*.zip").binaries())) as rows:
-        sink_report(rows.dropna(subset="problem").select("file_path", "member_name", "problem"), root, "provider_registry")
+        sink_report(rows, ["file_path", "member_name"], root, "provider_registry")
         entries = promote_header(rows, ["file_path", "member_no"], ENTRY_HEADINGS)
         origin = ["file_path", "member_name", "row_no", "codibge"]
         towns = read_table(spark, data_dir, "municipalities")

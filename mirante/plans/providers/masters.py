@@ -6,7 +6,7 @@ similar name, the street address, or a contact. One sign is not enough, since ne
 strangers share a bookkeeper's e-mail, and common names recur.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.text import replace_whole_value, title_case, trigrams
@@ -21,7 +21,9 @@ from mirante.plans.providers.cleaning import (
     email_key,
     match_key,
     phone_key,
+    street_key,
     trade_name,
+    website_key,
 )
 from mirante.plans.providers.matching import plain_town_name, suggest_towns
 from mirante.plans.providers.registry import ENTRY_HEADINGS, read_providers
@@ -35,46 +37,53 @@ FIELDS = ("member_name", *ENTRY_HEADINGS)
 
 def _registrations(providers: DataFrame) -> DataFrame:
     """One row per registration. ``latest`` holds each field's newest filled value together with its age."""
-
-    def newest(field: str) -> str:
-        return f"max(if(trim({field}) IN ('', '-') OR {field} IS NULL, NULL, struct(edition, row_id, {field} AS value)))"
-
-    return blank_guides(providers).groupBy("certificado", F.expr("if(certificado IS NULL, row_id, NULL) AS own_row")).agg(
-        F.min("row_id").alias("item"),
-        F.count("*").alias("entries"),
-        F.min("edition").alias("first_edition"),
-        F.max("edition").alias("last_edition"),
-        F.struct(*(F.expr(f"{newest(field)} AS {field}") for field in FIELDS)).alias("latest"),
+    newest = (
+        F.expr(f"max(struct(edition, row_id, {field} AS value)) FILTER (WHERE trim({field}) NOT IN ('', '-'))")
+        for field in FIELDS
+    )
+    return (
+        blank_guides(providers)
+        .groupBy("certificado", F.expr("if(certificado IS NULL, row_id, NULL) AS own_row"))
+        .agg(
+            F.min("row_id").alias("item"),
+            F.count("*").alias("entries"),
+            F.min("edition").alias("first_edition"),
+            F.max("edition").alias("last_edition"),
+            F.struct(*(value.alias(field) for field, value in zip(FIELDS, newest))).alias("latest"),
+        )
     )
 
 
 def _with_best_values(rows: DataFrame, towns: DataFrame) -> DataFrame:
+    """Spread ``latest`` out into columns, and add the listed town that the name stands for."""
     values = rows.withColumns({field: F.col(f"latest.{field}.value") for field in FIELDS})
     return lookup(values.withColumn("municipio", replace_whole_value("municipio", TOWN_ALIASES)), towns, "municipio")
 
 
-def _street_key() -> Column:
-    """Street and house number, without the directions that may follow them."""
-    return F.nullif(match_key(F.regexp_extract("endereco", r"^[^;\\\n]*\d", 0)), F.lit(""))
-
-
-def _links(registrations: DataFrame) -> DataFrame:
-    """Edges between registrations that agree in two signs."""
-    site = F.when(F.contains("website", F.lit(".")), F.regexp_replace(F.lower(F.trim("website")), r"^(https?://)?(www\.)?|/$", ""))
-    signs = registrations.select(
+def _signs(registrations: DataFrame) -> DataFrame:
+    """What registrations are compared by: their town, name ``tokens``, ``street`` and ``contacts``."""
+    signs = registrations.dropna(subset="municipio").select(
         "item",
         F.coalesce(F.col("codibge").cast("string"), plain_town_name("municipio")).alias("town"),
         trigrams(match_key("nome_fantasia")).alias("tokens"),
-        _street_key().alias("street"),
-        F.array(phone_key(), email_key(), site).alias("contacts"),
+        street_key().alias("street"),
+        F.array(phone_key(), email_key(), website_key()).alias("contacts"),
     )
-    signs = materialize(signs.dropna(subset="town"), "signs")
-    by_street_and_contact = links_through(signs.withColumn("sign", F.explode("contacts")), "item", ["town", "street", "sign"])
+    return materialize(signs, "signs")
+
+
+def _links(signs: DataFrame) -> DataFrame:
+    """Edges between registrations that agree in two signs."""
+    contacts = signs.withColumn("contact", F.explode("contacts"))
+    same_street_and_contact = links_through(contacts, "item", ["town", "street", "contact"])
 
-    marked = signs.select("item", "town", "tokens", F.explode(F.array_distinct(F.array_append("contacts", F.col("street")))).alias("sign"))
-    shared = marked.groupBy("town", "sign").count().where("count > 1")
-    same_name, similar_name = similar_sets(marked.join(shared, ["town", "sign"], "semi"), ["town", "sign"], NAME_SIMILARITY)
-    return by_street_and_contact.union(same_name.select("item", "set_id")).union(similar_name.select("set_a", "set_b"))
+    # Names are compared only among those who share the second sign.
+    second_sign = ["town", "sign"]
+    marked = signs.withColumn("sign", F.expr("explode(array_union(contacts, array(street)))"))
+    shared = marked.groupBy(*second_sign).count().where("count > 1")
+    same_name, similar_name = similar_sets(marked.join(shared, second_sign, "semi"), second_sign, NAME_SIMILARITY)
+    by_name = same_name.select("item", "set_id").union(similar_name.select("set_a", "set_b"))
+    return same_street_and_contact.union(by_name)
 
 
 def resolve_establishments(providers: DataFrame, municipalities: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,10 +92,11 @@ def resolve_establishments(providers: DataFrame, municipalities: DataFrame) -> t
     spellings = registrations.select(replace_whole_value("latest.municipio.value", TOWN_ALIASES).alias("municipio"))
     towns = materialize(suggest_towns(spellings.distinct(), municipalities), "town-spellings")
 
-    components = connected_components(_links(_with_best_values(registrations, towns))).withColumnRenamed("node", "item")
+    links = _links(_signs(_with_best_values(registrations, towns)))
+    components = connected_components(links).withColumnRenamed("node", "item")
     resolved = registrations.join(components, "item", "left").withColumn("master_id", F.coalesce("component", "item"))
     merged = resolved.groupBy("master_id").agg(
-        F.max_by("certificado", F.when(F.isnotnull("certificado"), F.struct("last_edition", "item"))).alias("certificado"),
+        F.expr("max_by(certificado, struct(certificado IS NOT NULL, last_edition, item)) AS certificado"),
         F.count("*").alias("registrations"),
         F.sum("entries").alias("entries"),
         F.min("first_edition").alias("first_edition"),
@@ -120,7 +130,8 @@ def provider_master_records(spark: SparkSession, data_dir: str, output_dir: str
 
     ``master_id`` is the establishment's first ``row_id``. Guides stay separate and without contacts.
     """
-    masters, keys = resolve_establishments(read_providers(spark, data_dir), read_table(spark, data_dir, "municipalities"))
+    towns = read_table(spark, data_dir, "municipalities")
+    masters, keys = resolve_establishments(read_providers(spark, data_dir), towns)
     root = output_root(spark, output_dir)
     stored, _ = run_together(
         spark,

@@ -41,7 +41,7 @@ def similar_provider_names(spark: SparkSession, data_dir: str, threshold: float
     """All pairs of providers in one town whose latest trade names share most of their letter triples."""
     latest = latest_entries(read_providers(spark, data_dir), ["member_name", "nome_fantasia", "municipio"])
     names = latest.where(~is_guide()).dropna(subset=["municipio", "nome_fantasia"])
-    items = names.select("municipio", F.col("certificado").alias("item"), trigrams(match_key("nome_fantasia")).alias("tokens"))
+    items = names.withColumns({"item": F.col("certificado"), "tokens": trigrams(match_key("nome_fantasia"))})
     pairs = similar_items(items, ["municipio"], threshold)
     return pairs.selectExpr("item_a AS certificado_a", "item_b AS certificado_b", "municipio", "similarity")
 

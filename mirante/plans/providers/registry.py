@@ -42,7 +42,8 @@ def in_listed_towns(providers: DataFrame, municipalities: DataFrame) -> DataFram
     The registry names no state, so an entry counts for every town that bears the name.
     """
     towns = municipalities.selectExpr("nome_mun AS municipio", "codibge", "regiao_turistica")
-    return lookup(providers.withColumn("municipio", replace_whole_value("municipio", TOWN_ALIASES)), towns, "municipio", "inner")
+    renamed = providers.withColumn("municipio", replace_whole_value("municipio", TOWN_ALIASES))
+    return lookup(renamed, towns, "municipio", "inner")
 
 
 def build_directory(providers: DataFrame, municipalities: DataFrame, run_date: date, keep: Sequence[str]) -> DataFrame:

@@ -18,7 +18,8 @@ PROVIDER_REGISTRY = f"""
 SELECT row_id, codibge, edition,
        if({GUIDE}, '', {words_replaced("titled_name", TRADE_NAME_WORDS)}) AS nome_fantasia,
        situacao_cadastral, nome_mun AS municipio, if({GUIDE}, '', titled_address) AS endereco,
-       if({GUIDE}, '', telefone) AS telefone, if({GUIDE}, '', lower(email)) AS email, if({GUIDE}, '', website) AS website,
+       if({GUIDE}, '', telefone) AS telefone, if({GUIDE}, '', lower(email)) AS email,
+       if({GUIDE}, '', website) AS website,
        {words_replaced("titled_category", CATEGORY_WORDS)} AS categoria,
        '2024/07/31' AS data_atualizacao, 1 AS valor, regiao_turistica
 FROM {TITLED_ROWS} p JOIN municipalities ON nome_mun = {decoded("p.municipio", TOWN_ALIASES, "p.municipio")}
@@ -56,7 +57,8 @@ QUALIFY certificado IS NOT NULL AND row_number() OVER (PARTITION BY certificado
 PROVIDER_HISTORY = f"""
 SELECT certificado, row_number() OVER timeline::INT AS version, member_name, situacao_cadastral, municipio,
        valid_from, lead(valid_from) OVER timeline AS valid_to, last_seen
-FROM (SELECT certificado, member_name, situacao_cadastral, municipio, min(edition) AS valid_from, max(edition) AS last_seen
+FROM (SELECT certificado, member_name, situacao_cadastral, municipio,
+             min(edition) AS valid_from, max(edition) AS last_seen
       FROM (SELECT *, row_number() OVER (PARTITION BY certificado ORDER BY edition) - row_number() OVER (
                       PARTITION BY certificado, member_name, situacao_cadastral, municipio ORDER BY edition) AS run
             FROM {APPEARANCES})
@@ -83,7 +85,8 @@ FROM compared WHERE change IS NOT NULL
 
 PROVIDER_SURVIVAL = f"""
 WITH seen AS {APPEARANCES},
-starts AS (SELECT certificado, min(edition) AS cohort, arg_min(member_name, edition) AS member_name FROM seen GROUP BY 1)
+starts AS (SELECT certificado, min(edition) AS cohort, arg_min(member_name, edition) AS member_name
+           FROM seen GROUP BY 1)
 SELECT cohort, s.member_name, e.edition, count(*) AS cohort_size, count(seen.row_id) AS present,
        count(seen.row_id) / count(*) AS rate
 FROM starts s JOIN (SELECT DISTINCT edition FROM provider_rows) e ON e.edition >= cohort
@@ -117,7 +120,8 @@ WITH RECURSIVE public AS (SELECT * FROM provider_rows WHERE certificado IS NOT N
 contacts AS (
     SELECT certificado, regexp_replace(telefone, '[^0-9]', '', 'g') AS contact FROM public WHERE length(contact) >= 10
     UNION SELECT certificado, lower(trim(email, ' ')) FROM public WHERE contains(email, '@')),
-links AS (SELECT DISTINCT a.certificado AS a, b.certificado AS b FROM contacts a JOIN contacts b USING (contact)),
+links AS (SELECT DISTINCT unnest([certificado, hub]) AS a, unnest([hub, certificado]) AS b
+          FROM (SELECT certificado, min(certificado) OVER (PARTITION BY contact) AS hub FROM contacts)),
 reached(certificado, origin) AS (
     SELECT DISTINCT certificado, certificado FROM public
     UNION SELECT b, origin FROM reached JOIN links ON a = certificado WHERE origin < b)

@@ -22,7 +22,8 @@ class CurrentProviders:
 
     def __init__(self, spark: SparkSession, path: str):
         entry = f"row_id bigint, edition date, {_TRACKED_SCHEMA}"
-        self._table = MergedTable(spark, f"{path}/entries", f"certificado bigint, {entry}, first_edition date", ["certificado"])
+        schema = f"certificado bigint, {entry}, first_edition date"
+        self._table = MergedTable(spark, f"{path}/entries", schema, ["certificado"])
         self.quarantine = AppendTable(spark, f"{path}/without_certificate", entry)
 
     @staticmethod

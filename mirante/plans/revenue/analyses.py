@@ -1,7 +1,8 @@
 """Revenue figures across all offices. They use the latest version of each workbook, so nothing counts twice."""
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.codes import pad_code
@@ -68,37 +69,39 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _positive_totals(rows: DataFrame, key: Column | str, amount: str) -> pd.Series:
+    totals = rows.groupBy(key).agg(F.sum(amount).cast("double")).toDF("key", "total")
+    return fetch_parameters(totals.where("key IS NOT NULL AND total > 0"), "key")["total"]
+
+
 def revenue_town_activity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate revenue per town and activity division, of which the workbooks give only the two margins.
 
     Job movements show where each division is active. Their counts, plus one, are scaled by a factor per town
-    and a factor per division until both margins are met.
+    and a factor per division until both margins are met. The two code lists bound the size of the result.
     """
     rows, towns = read_current_rows(spark, data_dir), read_table(spark, data_dir, "municipalities")
     division = F.substring(pad_code("subclasse"), 1, 2)
-
-    def targets(amounts: DataFrame):
-        sums = amounts.toDF("key", "amount").groupBy("key").agg(F.expr("double(sum(amount)) AS target"))
-        return fetch_parameters(sums.where("key IS NOT NULL AND target > 0"), "key")["target"]
-
-    placed = lookup(read_ledger(spark, data_dir), towns.selectExpr("cdibge6d AS municipio", "codibge"), "municipio", "inner")
+    codes = towns.selectExpr("cdibge6d AS municipio", "codibge")
+    movements = lookup(read_ledger(spark, data_dir), codes, "municipio", "inner").groupBy("codibge", division).count()
     by_town, by_division, cells = run_together(
         spark,
-        lambda: targets(town_revenue(rows, towns).select("codibge", "valor")),
-        lambda: targets(activity_lines(rows).select(division, "valor_total")),
-        lambda: materialize(placed.groupBy("codibge", division).count().toDF("row", "column", "count"), "town-divisions"),
+        lambda: _positive_totals(town_revenue(rows, towns), "codibge", "valor"),
+        lambda: _positive_totals(activity_lines(rows), division, "valor_total"),
+        lambda: materialize(movements.toDF("row", "column", "count"), "town-divisions"),
     )
     if by_town.empty or by_division.empty:
         return spark.createDataFrame([], "codibge bigint, divisao string, weight bigint, revenue double")
 
-    scaled = by_division.to_numpy() * by_town.sum() / by_division.sum()
-    town_factors, division_factors = fit_margins(CountMatrix(cells, by_town.index, by_division.index), by_town.to_numpy(), scaled)
+    by_division *= by_town.sum() / by_division.sum()
+    counts = CountMatrix(cells, by_town.index, by_division.index)
+    town_factors, division_factors = fit_margins(counts, by_town.to_numpy(), by_division.to_numpy())
     divisions = F.map_from_arrays(F.lit(by_division.index.tolist()), F.lit(division_factors.tolist()))
-    grid = spark.createDataFrame(pa.table({"row": by_town.index, "town_factor": town_factors})).select(
-        "*", F.explode(divisions).alias("column", "division_factor")
-    )
     return (
-        grid.join(cells, ["row", "column"], "left")
+        spark.createDataFrame(pa.table({"row": by_town.index, "town_factor": town_factors}))
+        .select("*", F.explode(divisions).alias("column", "division_factor"))
+        .join(cells, ["row", "column"], "left")
         .withColumn("weight", F.expr("1 + nvl(count, 0)"))
-        .selectExpr("row AS codibge", "column AS divisao", "weight", "weight * town_factor * division_factor AS revenue")
+        .withColumn("revenue", F.expr("weight * town_factor * division_factor"))
+        .selectExpr("row AS codibge", "column AS divisao", "weight", "revenue")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.months import is_month_text
-from mirante.functions.numbers import MONEY_TOTAL, parse_money
+from mirante.functions.numbers import parse_money, sum_or_zero
 from mirante.operators.ordered import block_of, number_rows
 from mirante.operators.reshape import cell, differs_from, unpivot_periods, with_headings
 from mirante.plans.revenue.sheets import (
@@ -23,6 +23,10 @@ from mirante.plans.revenue.sheets import (
 )
 
 
+def _crosstabs(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("sheet").isin(BY_TOWN, BY_TAX))
+
+
 def report_lines_renumbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail lines below each activity report's first heading row, numbered from 0 without gaps."""
     report = sheet_of(read_sheet_rows(spark, data_dir), BY_ACTIVITY)
@@ -38,7 +42,8 @@ def revenue_filled_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line's months all sit in one sheet row, so carrying a value forward needs no window.
     """
-    lines = with_headings(sheet_of(read_sheet_rows(spark, data_dir), BY_TOWN), WORKBOOK).where(differs_from(cell(1), TOTAL))
+    sheet = sheet_of(read_sheet_rows(spark, data_dir), BY_TOWN)
+    lines = with_headings(sheet, WORKBOOK).where(differs_from(cell(1), TOTAL))
     amounts = F.transform(
         "headings", lambda heading, index: F.when((index > 0) & (heading != TOTAL), parse_money(F.get("cells", index)))
     )
@@ -58,46 +63,33 @@ def revenue_filled_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's printed total in the town and tax sheets, beside the sum of the lines above it."""
-    column = [*WORKBOOK, "sheet", "col_no"]
-    cells = (
-        read_sheet_rows(spark, data_dir)
-        .where(F.col("sheet").isin(BY_TOWN, BY_TAX))
-        .select(*WORKBOOK, "sheet", "row_no", cell(1).eqNullSafe(TOTAL).alias("is_total"), F.posexplode("cells"))
-        .withColumn("col_no", F.col("pos") + 1)
-    )
-    months = cells.where((F.col("row_no") == 1) & (F.col("col_no") > 1) & (F.col("col") != TOTAL))
-    lines = cells.where("row_no > 1").withColumn("amount", parse_money("col"))
-    sums = lines.groupBy(*column).agg(
-        F.expr("sum(amount) FILTER (WHERE NOT is_total) AS computed"),
-        F.expr("max_by(amount, row_no) FILTER (WHERE is_total) AS printed"),
-        F.expr("max(row_no) FILTER (WHERE is_total) AS printed_in"),
-    )
-    # The last total row counts even where it is too short to reach the column.
-    last_totals = lines.where("is_total").groupBy(*WORKBOOK, "sheet").agg(F.max("row_no").alias("last_total"))
-    return (
-        months.select(*column, F.col("col").alias("ano_mes"))
-        .join(sums, column, "left")
-        .join(last_totals, [*WORKBOOK, "sheet"], "left")
-        .selectExpr(*column, "ano_mes", "nvl(computed, 0) AS computed", "if(printed_in = last_total, printed, NULL) AS printed")
-        .withColumn("status", F.expr("CASE WHEN printed IS NULL THEN 'no_total' WHEN printed = computed THEN 'ok' ELSE 'differs' END"))
+    sheet = [*WORKBOOK, "sheet"]
+    # The heading row stays in, so that a sheet without any line still shows its months.
+    rows = with_headings(_crosstabs(read_sheet_rows(spark, data_dir)), sheet, first_row=1)
+    is_line, is_total = F.col("row_no") > 1, cell(1).eqNullSafe(TOTAL)
+    amount = parse_money("cell")
+    columns = unpivot_periods(rows, "ano_mes", TOTAL).groupBy(*sheet, "col_no", "ano_mes")
+    totals = columns.agg(
+        sum_or_zero(F.when(is_line & ~is_total, amount)).alias("computed"),
+        F.max_by(F.when(is_total, amount), F.when(is_line & is_total, F.col("row_no"))).alias("printed"),
     )
+    status = F.expr("CASE WHEN printed IS NULL THEN 'no_total' WHEN printed = computed THEN 'ok' ELSE 'differs' END")
+    return totals.withColumn("status", status)
 
 
 def revenue_cross_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's monthly revenue by its activity, town and tax sheet, which should be the same."""
     rows = read_sheet_rows(spark, data_dir)
-    crosstabs = with_headings(rows.where(F.col("sheet").isin(BY_TOWN, BY_TAX)), [*WORKBOOK, "sheet"])
     counted = F.when(F.col("sheet") == BY_TOWN, differs_from(cell(1), TOTAL)).otherwise(cell(1) == SALES_TAX)
-    amounts = (
-        unpivot_periods(crosstabs.where(counted), "periodo", TOTAL)
-        .select(*WORKBOOK, "periodo", "sheet", parse_money("cell").alias("valor_total"))
-        .unionByName(activity_lines(rows).select(*WORKBOOK, "periodo", F.lit(BY_ACTIVITY).alias("sheet"), "valor_total"))
+    cells = unpivot_periods(with_headings(_crosstabs(rows), [*WORKBOOK, "sheet"]).where(counted), "periodo", TOTAL)
+    amounts = cells.select(*WORKBOOK, "periodo", "sheet", parse_money("cell").alias("amount")).union(
+        activity_lines(rows).select(*WORKBOOK, "periodo", F.lit(BY_ACTIVITY), "valor_total")
     )
-    sums = {"by_activity": BY_ACTIVITY, "by_town": BY_TOWN, "by_tax": BY_TAX}
+    sources = {"by_activity": BY_ACTIVITY, "by_town": BY_TOWN, "by_tax": BY_TAX}
     return (
         amounts.where(is_month_text("periodo"))
         .groupBy(*WORKBOOK, F.col("periodo").try_cast("int").alias("ano_mes"))
-        .agg(*(F.sum(F.when(F.col("sheet") == sheet, F.col("valor_total"))).cast(MONEY_TOTAL).alias(name) for name, sheet in sums.items()))
-        .dropna(how="all", subset=list(sums))
+        .agg(*(F.expr(f"sum(amount) FILTER (WHERE sheet = '{sheet}') AS {name}") for name, sheet in sources.items()))
+        .dropna(how="all", subset=list(sources))
         .withColumn("agrees", F.expr("nvl(by_activity = by_town AND by_town = by_tax, false)"))
     )

@@ -51,7 +51,7 @@ def publish_by_town(rows: DataFrame, municipalities: DataFrame, root: str) -> Da
 def publish_by_tax(rows: DataFrame, root: str) -> DataFrame:
     """Write the wide table and the rejected workbooks. Its columns depend on the data, so its cells are returned."""
     verdicts = materialize(sheets.judge_tax_sheets(rows), "tax-sheets")
-    sink_report(verdicts.dropna(subset="problem").drop("headings"), root, "revenue_by_tax")
+    sink_report(verdicts, sheets.WORKBOOK, root, "revenue_by_tax")
 
     keys = list(TAX_KEY_HEADINGS)
     wide, taxes = transpose_table(sheets.tax_cells(rows, verdicts), keys, "imposto", "valor", ["workbook_id", "row_no"])
@@ -86,16 +86,16 @@ def revenue_from_workbooks(
 
     Returns the three stacked, as file_path, sheet, periodo, item, label and valor.
     """
-    workbooks = FileTree(spark, landing_dir, AREA, "*.xlsx").binaries().selectExpr("file_path AS workbook_id", "content")
-    rows = materialize(scan_workbook_sheets(workbooks, sheets.SHEETS, required=sheets.SHEETS), "sheet-rows")
-    rejected = rows.dropna(subset="problem").selectExpr("workbook_id AS file_path", "problem")
+    workbooks = FileTree(spark, landing_dir, AREA, "*.xlsx").binaries().select("file_path", "content")
+    decoded = materialize(scan_workbook_sheets(workbooks, sheets.SHEETS, required=sheets.SHEETS), "sheet-rows")
+    rows = decoded.where("problem IS NULL").withColumnRenamed("file_path", "workbook_id")
     root = output_root(spark, output_dir)
     by_activity, by_town, by_tax, _ = run_together(
         spark,
         lambda: publish_by_activity(rows, read_table(spark, data_dir, "activity_outline"), root),
         lambda: publish_by_town(rows, read_table(spark, data_dir, "municipalities"), root),
         lambda: publish_by_tax(rows, root),
-        lambda: sink_report(rejected, root, "revenue_from_workbooks"),
+        lambda: sink_report(decoded, ["file_path"], root, "revenue_from_workbooks"),
     )
 
     def stacked(sheet: str, result: DataFrame, *columns: str) -> DataFrame:

@@ -117,10 +117,10 @@ def town_revenue(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 
 def judge_tax_sheets(rows: DataFrame) -> DataFrame:
-    """Per workbook with a tax sheet, its ``headings`` and the ``problem`` that keeps it from being transposed."""
-    sheet = sheet_of(rows, BY_TAX).withColumn("tax", F.when((F.col("row_no") > 1) & (cell(1) != TOTAL), cell(1)))
-    taxes = sheet.groupBy(*WORKBOOK).agg(F.count("tax").alias("lines"), F.count_distinct("tax").alias("taxes"))
-    headings = sheet.where("row_no = 1").select(*WORKBOOK, F.col("cells").alias("headings"))
+    """Per workbook, the ``headings`` of its tax sheet and the ``problem`` that keeps it from being transposed."""
+    tax = F.when((F.col("sheet") == BY_TAX) & (F.col("row_no") > 1) & (cell(1) != TOTAL), cell(1))
+    taxes = rows.groupBy(*WORKBOOK).agg(F.count(tax).alias("lines"), F.count_distinct(tax).alias("taxes"))
+    headings = sheet_of(rows, BY_TAX).where("row_no = 1").select(*WORKBOOK, F.col("cells").alias("headings"))
     periods = F.filter("headings", lambda heading, index: (index > 0) & (heading != TOTAL))
     problem = F.expr("""
         CASE WHEN taxes = 0 THEN 'no tax'

@@ -22,7 +22,8 @@ FROM revenue_sheet_rows JOIN {PERIOD_COLUMNS} USING (workbook_id, sheet) WHERE r
 
 REVENUE_BY_ACTIVITY = f"""
 SELECT workbook_id, row_no, code AS subclasse, cells[2] AS descricao, {money("cells[3]")} AS valor_total,
-       CASE WHEN regexp_full_match(cells[4], '[0-9]{{1,18}}') THEN TRY_CAST(cells[4] AS BIGINT) END AS qtd_contribuintes,
+       CASE WHEN regexp_full_match(cells[4], '[0-9]{{1,18}}') THEN TRY_CAST(cells[4] AS BIGINT) END
+           AS qtd_contribuintes,
        periodo, secao_nome AS atividade
 FROM (SELECT *, {padded("cells[1]")} AS code,
              last_value(CASE WHEN {valid_month("cells[1]")} AND cells[2] IS NULL THEN cells[1] END IGNORE NULLS)
@@ -45,14 +46,17 @@ accepted AS (SELECT * FROM taxed WHERE workbook_id NOT IN (
                  SELECT workbook_id FROM taxed GROUP BY workbook_id, name, ano_mes HAVING count(*) > 1)),
 taxes AS (SELECT name, min([workbook_id, row_no]) AS appearance FROM accepted GROUP BY name),
 grid AS (SELECT workbook_id, ano_mes, unnest(names) AS name, generate_subscripts(names, 1)::INT AS column_no
-         FROM (SELECT DISTINCT workbook_id, ano_mes, (SELECT list(name ORDER BY appearance) FROM taxes) AS names FROM accepted))
-SELECT workbook_id, ano_mes, name AS imposto, column_no, valor FROM grid LEFT JOIN accepted USING (workbook_id, ano_mes, name)
+         FROM (SELECT DISTINCT workbook_id, ano_mes, (SELECT list(name ORDER BY appearance) FROM taxes) AS names
+               FROM accepted))
+SELECT workbook_id, ano_mes, name AS imposto, column_no, valor
+FROM grid LEFT JOIN accepted USING (workbook_id, ano_mes, name)
 """
 
 REPORT_LINES_RENUMBERED = f"""
 SELECT workbook_id, row_number() OVER (PARTITION BY workbook_id ORDER BY row_no) - 1 AS line_index, row_no,
        cells[1] AS codigo, cells[2] AS descricao
-FROM (SELECT *, bool_or(cells[1] = 'Subclasse Atual - Código') OVER (PARTITION BY workbook_id ORDER BY row_no) AS started
+FROM (SELECT *, bool_or(cells[1] = 'Subclasse Atual - Código')
+                    OVER (PARTITION BY workbook_id ORDER BY row_no) AS started
       FROM revenue_sheet_rows WHERE sheet = 'CNAE')
 WHERE started AND {IS_DETAIL}
 """
@@ -99,17 +103,22 @@ FROM (SELECT periodo, tourism.atividade, coalesce(sum(valor_total), 0)::DECIMAL(
 """
 
 REGIONAL_REVENUE_GROWTH = f"""
-WITH monthly AS (SELECT regiao_turistica, TRY_CAST(ano_mes AS INT) AS ano_mes, coalesce(sum(valor), 0)::DECIMAL(28,2) AS revenue
+WITH monthly AS (SELECT regiao_turistica, TRY_CAST(ano_mes AS INT) AS ano_mes,
+                        coalesce(sum(valor), 0)::DECIMAL(28,2) AS revenue
                  FROM {CURRENT_TOWN_REVENUE} WHERE {valid_month("ano_mes")} GROUP BY 1, 2)
 SELECT m.*, sum(m.revenue) OVER (PARTITION BY m.regiao_turistica, m.ano_mes // 100 ORDER BY m.ano_mes) AS year_to_date,
-       b.revenue AS year_before, CASE WHEN b.revenue > 0 THEN (m.revenue - b.revenue)::DOUBLE / b.revenue::DOUBLE END AS growth
-FROM monthly m LEFT JOIN monthly b ON b.regiao_turistica IS NOT DISTINCT FROM m.regiao_turistica AND b.ano_mes = m.ano_mes - 100
+       b.revenue AS year_before,
+       CASE WHEN b.revenue > 0 THEN (m.revenue - b.revenue)::DOUBLE / b.revenue::DOUBLE END AS growth
+FROM monthly m
+LEFT JOIN monthly b ON b.regiao_turistica IS NOT DISTINCT FROM m.regiao_turistica AND b.ano_mes = m.ano_mes - 100
 """
 
 REVENUE_CONCENTRATION = f"""
-SELECT *, row_number() OVER largest_first::INT AS place, revenue::DOUBLE / sum(revenue) OVER whole_year::DOUBLE AS share,
+SELECT *, row_number() OVER largest_first::INT AS place,
+       revenue::DOUBLE / sum(revenue) OVER whole_year::DOUBLE AS share,
        sum(revenue) OVER largest_first::DOUBLE / sum(revenue) OVER whole_year::DOUBLE AS cumulative_share
-FROM (SELECT TRY_CAST(ano_mes[:4] AS INT) AS ano, codibge, sum(valor)::DECIMAL(28,2) AS revenue FROM {CURRENT_TOWN_REVENUE}
+FROM (SELECT TRY_CAST(ano_mes[:4] AS INT) AS ano, codibge, sum(valor)::DECIMAL(28,2) AS revenue
+      FROM {CURRENT_TOWN_REVENUE}
       WHERE codibge IS NOT NULL AND {valid_month("ano_mes")} GROUP BY ALL HAVING revenue > 0)
 WINDOW whole_year AS (PARTITION BY ano), largest_first AS (PARTITION BY ano ORDER BY revenue DESC, codibge)
 """

@@ -27,7 +27,12 @@ def services_revisions(spark: SparkSession, data_dir: str, selection: Selection
     compared = previous_value(fetches, FIGURE, FETCH_ORDER, day, "valor", into="old_valor")
     revised = materialize(compared.where("valor != old_valor"), "revisions")
     return number_rows(revised, FIGURE, FETCH_ORDER, day, into="revision").selectExpr(
-        *FIGURE, "int(revision) AS revision_no", "response_id", "old_valor", "valor AS new_valor", "valor - old_valor AS change"
+        *FIGURE,
+        "int(revision) AS revision_no",
+        "response_id",
+        "old_valor",
+        "valor AS new_valor",
+        "valor - old_valor AS change",
     )
 
 
@@ -41,7 +46,8 @@ def services_series_gaps(spark: SparkSession, data_dir: str, selection: Selectio
         read_figures(spark, data_dir, selection)
         .groupBy(*SERIES)
         .agg(fences.alias("fences"))
-        .selectExpr(*SERIES, "inline(transform(fences, (fence, i) -> struct(fence + 1 AS first, get(fences, i + 1) - 1 AS last)))")
+        .select("*", F.posexplode("fences").alias("place", "fence"))
+        .selectExpr(*SERIES, "fence + 1 AS first", "get(fences, place + 1) - 1 AS last")
         .where("first <= last")
         .select(
             *SERIES,

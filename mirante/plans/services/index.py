@@ -72,10 +72,6 @@ def parse_selected(responses: DataFrame, selection: Selection = Selection()) ->
     return parse_responses(bodies, {**LABELS, **TERRITORY_LABELS})
 
 
-def unreadable(elements: DataFrame) -> DataFrame:
-    return elements.dropna(subset="problem").select("response_id", "fetched_at", "problem")
-
-
 def observations(elements: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The selected elements with one pair of territory columns, integer codes and tidy variable names."""
     typed = elements.where(is_month_text("mes")).withColumns(
@@ -111,7 +107,7 @@ def publish_index(responses: DataFrame, selection: Selection, root: str) -> Data
     run_together(
         responses.sparkSession,
         lambda: sink_delimited(table, f"{root}/services_index", PUBLISHED_HEADINGS),
-        lambda: sink_report(unreadable(elements), root, "services_index"),
+        lambda: sink_report(elements, ["response_id"], root, "services_index"),
     )
     return table
 

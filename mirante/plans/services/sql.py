@@ -44,7 +44,8 @@ QUALIFY row_number() OVER (PARTITION BY {SERIES}, mes ORDER BY fetched_at DESC,
 SERVICES_REVISIONS = f"""
 SELECT {SERIES}, mes, row_number() OVER (PARTITION BY {SERIES}, mes ORDER BY turn)::INT AS revision_no, response_id,
        old_valor, valor AS new_valor, (valor::DECIMAL(19,2) - old_valor)::DECIMAL(19,2) AS change
-FROM (SELECT *, lag(valor) OVER fetches AS old_valor, row_number() OVER fetches AS turn FROM {FETCHES} WHERE valor IS NOT NULL
+FROM (SELECT *, lag(valor) OVER fetches AS old_valor, row_number() OVER fetches AS turn
+      FROM {FETCHES} WHERE valor IS NOT NULL
       WINDOW fetches AS (PARTITION BY {SERIES}, mes ORDER BY fetched_at, response_id, element_no))
 WHERE valor <> old_valor
 """

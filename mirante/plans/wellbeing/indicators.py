@@ -47,12 +47,14 @@ def wellbeing_by_region(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish_indicators(read_indicators(spark, data_dir), towns, root).select(*PUBLISHED_HEADINGS)
 
 
-def wellbeing_from_files(spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str | None = None) -> DataFrame:
+def wellbeing_from_files(
+    spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the indicators straight from the Latin-1 files below ``landing_dir/wellbeing``."""
     delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.csv"), encoding="ISO-8859-1")
     files = delivered.headers.withColumn("problem", header_problem(INDICATOR_HEADINGS.values()))
     root = output_root(spark, output_dir)
-    sink_report(files.dropna(subset="problem").select("file_path", "problem"), root, "wellbeing_by_region")
+    sink_report(files, ["file_path"], root, "wellbeing_by_region")
 
     records = delivered.read(INDICATOR_HEADINGS, files.where("problem IS NULL"))
     typed = records.withColumns({"ano": F.col("ano").try_cast("int"), "codibge": F.col("codibge").try_cast("bigint")})

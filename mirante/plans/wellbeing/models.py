@@ -4,13 +4,13 @@ Both jobs turn the long table into one array of values per neighbourhood and yea
 those arrays, and only the small matrix of sums is fetched and solved.
 """
 
-import json
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.numbers import parse_decimal_comma
+from mirante.functions.numbers import clamp, parse_decimal_comma
 from mirante.operators.matrices import sum_over_batches
 from mirante.operators.sizing import collect_bounded
 from mirante.plans.wellbeing.indicators import read_indicators
@@ -43,12 +43,18 @@ def _per_variable(count: int, expression: str) -> Column:
     return F.expr(f"CAST(array({', '.join(map(expression.format, range(count)))}) AS array<double>)")
 
 
-def _doubles(values) -> Column:
-    return F.from_json(F.lit(json.dumps(np.asarray(values, float).tolist())), "array<" * np.ndim(values) + "double" + ">" * np.ndim(values))
+def _doubles(values: Iterable[float]) -> Column:
+    return F.lit([float(value) for value in values]).cast("array<double>")
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _dot(values: Column, weights: Column) -> Column:
+    """The sum of products of two arrays, in which null counts as 0."""
+    products = F.zip_with(values, weights, lambda value, weight: F.zeroifnull(value * weight))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _minus(values: str, means: Column) -> Column:
+    return F.zip_with(values, means, lambda value, mean: value - mean)
 
 
 def wellbeing_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,18 +65,26 @@ def wellbeing_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, variables = _value_arrays(read_indicators(spark, data_dir))
     rows = rows.withColumn("variables", F.size(F.array_compact("values"))).where("variables > 0")
     count = len(variables)
-    moments = rows.agg(_per_variable(count, "avg(values[{0}])"), _per_variable(count, "stddev_pop(values[{0}])")).first()
-    means, spreads = np.nan_to_num(np.array(moments, dtype=float))
+    moments = (_per_variable(count, moment) for moment in ("avg(values[{0}])", "stddev_pop(values[{0}])"))
+    means, spreads = np.nan_to_num(np.array(rows.agg(*moments).first(), dtype=float))
     scales = np.divide(1, spreads, out=np.zeros(count), where=spreads > CONSTANT_SPREAD * abs(means))
 
     def products(values: np.ndarray) -> np.ndarray:
         standard = np.nan_to_num((values - means) * scales)
         return standard.T @ standard
 
-    weights = np.linalg.eigh(sum_over_batches(rows.select("values"), (count, count), products))[1][:, -1:].ravel()
-    weights *= scales * (1 if weights.sum() >= 0 else -1)
-    terms = F.transform("values", lambda value, i: F.nvl((value - _doubles(means)[i]) * _doubles(weights)[i], F.lit(0.0)))
-    return rows.select(*AREA_YEAR, "variables", (100 + 10 * _total(terms)).alias("composite"))
+    components = np.linalg.eigh(sum_over_batches(rows.select("values"), (count, count), products)).eigenvectors
+    first = components[:, -1:].ravel()
+    weights = first if first.sum() >= 0 else -first
+    score = _dot(_minus("values", _doubles(means)), _doubles(weights * scales))
+    return rows.select(*AREA_YEAR, "variables", (100 + 10 * score).alias("composite"))
+
+
+def _mean_of_other_years(count: int) -> Column:
+    """Each variable's mean over the neighbourhood's other years, or 0. Its window has one row per year."""
+    total = "sum(known[{0}]) OVER (PARTITION BY area_id) - nvl(known[{0}], 0)"
+    years = "count(known[{0}]) OVER (PARTITION BY area_id) - int(known[{0}] IS NOT NULL)"
+    return _per_variable(count, f"nvl(try_divide({total}, {years}), 0)")
 
 
 def _normal_equations(known: np.ndarray, other_years: np.ndarray) -> np.ndarray:
@@ -96,23 +110,15 @@ def wellbeing_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     hidden = f"(area_id % {HIDE_ONE_IN} + ano + i) % {HIDE_ONE_IN} = 0"
     rows = rows.withColumn("known", F.expr(f"transform(values, (value, i) -> if({hidden}, NULL, value))"))
     means = _doubles(rows.agg(_per_variable(count, f"nvl(avg(known[{{0}}]), {SCALE_MIDDLE})")).first()[0])
-
-    # A neighbourhood has one row per year, so this window is small.
-    total, years = (f"{function}(known[{{0}}]) OVER (PARTITION BY area_id)" for function in ("sum", "count"))
-    other_years = f"nvl(try_divide({total} - nvl(known[{{0}}], 0), {years} - int(known[{{0}}] IS NOT NULL)), 0)"
-    rows = rows.withColumn("known", F.zip_with("known", means, lambda value, mean: value - mean))
-    rows = rows.withColumn("other_years", _per_variable(count, other_years))
+    rows = rows.withColumn("known", _minus("known", means)).withColumn("other_years", _mean_of_other_years(count))
 
     equations = sum_over_batches(rows.select("known", "other_years"), (count, count, count + 1), _normal_equations)
-    weights = _doubles(np.linalg.solve(equations[..., :-1] + RIDGE_PENALTY * np.eye(count), equations[..., -1:])[..., 0])
+    ridge = RIDGE_PENALTY * np.eye(count)
+    solutions = (np.linalg.solve(system[:, :-1] + ridge, system[:, -1]) for system in equations)
+    weights = F.array(*map(_doubles, solutions)).cast("array<array<double>>")
 
     gaps = rows.select("*", F.posexplode("values").alias("number", "actual")).where("known[number] IS NULL")
     number = F.col("number")
-    predictors = F.zip_with("known", "other_years", F.nvl)
-    estimate = means[number] + _total(F.zip_with(predictors, weights[number], lambda value, weight: value * weight))
-    return gaps.select(
-        *AREA_YEAR,
-        F.lit(variables).cast("array<string>")[number].alias("variavel"),
-        "actual",
-        F.greatest(F.lit(0.0), F.least(estimate, F.lit(1.0))).alias("estimate"),
-    )
+    estimate = means[number] + _dot(F.zip_with("known", "other_years", F.nvl), weights[number])
+    name = F.lit(variables).cast("array<string>")[number]
+    return gaps.select(*AREA_YEAR, name.alias("variavel"), "actual", clamp(estimate, 0, 1).alias("estimate"))

@@ -66,13 +66,10 @@ def sink_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
-def sink_report(rows: DataFrame, root: str, job: str) -> None:
-    """Publish the inputs that a job had to leave out, with the reasons, in ``root/rejected/job``."""
-    sink_delimited(rows.hint("rebalance"), f"{root}/rejected/{job}")
-
-
-def snapshot_path(destination: str, run_date: date) -> str:
-    return f"{destination}/run_date={run_date.isoformat()}"
+def sink_report(rows: DataFrame, inputs: Sequence[str], root: str, job: str) -> None:
+    """List in ``root/rejected/job`` the rows that have a ``problem``, by the columns that name their input."""
+    rejected = rows.dropna(subset="problem").select(*inputs, "problem")
+    sink_delimited(rejected.hint("rebalance"), f"{root}/rejected/{job}")
 
 
 def sink_dated_snapshot(
@@ -83,5 +80,5 @@ def sink_dated_snapshot(
     The day's folder is overwritten directly. A dynamic partition overwrite would keep the old snapshot
     when a rerun has no rows.
     """
-    writes = [partial(write, rows, snapshot_path(destination, run_date), **options) for destination in destinations]
-    run_together(rows.sparkSession, *writes)
+    paths = [f"{destination}/run_date={run_date.isoformat()}" for destination in destinations]
+    run_together(rows.sparkSession, *(partial(write, rows, path, **options) for path in paths))

@@ -85,8 +85,8 @@ class MergedTable:
         if not files or is_small(stored):
             return files
         located = stored.select(*self._keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
-        touched = join_null_safe(located, changes.select(*self._keys), self._keys, "semi").select("_file").distinct()
-        return [row["_file"] for row in collect_bounded(touched, len(files), "files")]
+        changed = join_null_safe(located.distinct(), changes.select(*self._keys).distinct(), self._keys, "semi")
+        return [row["_file"] for row in collect_bounded(changed.select("_file").distinct(), len(files), "files")]
 
     def has_batch(self, batch: Batch) -> bool:
         return str(batch) in self._latest()["batches"]
@@ -105,7 +105,8 @@ class MergedTable:
         """Replace the stored rows that have a key of ``changes`` and add the others, once per batch."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_null_safe(stored, new.select(*self._keys), self._keys, "anti").unionByName(new).hint("rebalance")
+            kept = join_null_safe(stored, new.select(*self._keys).distinct(), self._keys, "anti")
+            return kept.unionByName(new).hint("rebalance")
 
         self._rewrite(batch, changes, replace)
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from mirante.operators.lookups import attach_by_block
 from mirante.operators.ordered import block_of
-from mirante.operators.reshape import MAX_COLUMNS, cells_by_position, heading_positions
-from mirante.operators.sizing import collect_bounded
+from mirante.operators.reshape import cells_by_position, heading_positions, in_order_of_appearance
 from mirante.sources.tree import FileTree
 from mirante.workspace import materialize
 
@@ -64,8 +63,7 @@ class DelimitedFiles:
     def all_headings(self) -> list[str]:
         """Every heading of any file, in order of first appearance."""
         headings = self.headers.select("file_path", F.posexplode("headings").alias("position", "heading"))
-        firsts = headings.where("heading != ''").groupBy("heading").agg(F.min(F.struct("file_path", "position")))
-        return [row["heading"] for row in sorted(collect_bounded(firsts, MAX_COLUMNS, "headings"), key=lambda row: row[1])]
+        return in_order_of_appearance(headings.where("heading != ''"), "heading", ["file_path", "position"])
 
     def read(
         self,

@@ -67,7 +67,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``inbox``, oldest first, as a stream of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(inbox)
+def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere below ``inbox``, oldest first, as a stream of table ``name``.
+
+    By default Spark would skip a file that is a week older than the newest one, as a copied file may be.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)

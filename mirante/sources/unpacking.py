@@ -1,10 +1,10 @@
 """Runs a small Python decoder over the binary ``content`` of many files, inside Spark tasks."""
 
-import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from lzma import LZMAError
 from xml.etree.ElementTree import ParseError
+from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from mirante.operators.tasks import send_with_tasks
 
 # What the standard library raises on damaged ZIP or XML content that is already in memory.
-DAMAGED = (zipfile.BadZipFile, zlib.error, LZMAError, ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
+DAMAGED = (BadZipFile, zlib.error, LZMAError, ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
 
 BATCH_ROWS = 10_000
 BATCH_BYTES = 32 * 2**20

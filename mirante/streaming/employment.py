@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.months import is_valid_month
+from mirante.functions.numbers import sums_of
 from mirante.plans.activities.tourism import with_tourism_group
 from mirante.plans.employment.codebooks import LATE
 from mirante.plans.employment.ledger import (
@@ -16,7 +17,7 @@ from mirante.plans.employment.ledger import (
 )
 from mirante.plans.employment.measures import balance, in_valid_months, is_cancellation, with_region
 from mirante.sources.tables import read_table
-from mirante.streaming.runner import Pace, keep_current, state_on_disk
+from mirante.streaming.runner import LARGE_STATE, SMALL_STATE, Pace, keep_current
 
 
 def stream_ledger_append(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -34,12 +35,13 @@ def stream_region_balance(
     folder, keys = f"{output_dir}/stream_region_balance", ["regiao_turistica", "competenciamov"]
     ledger = in_valid_months(signed_ledger(pace.read(spark, inbox, "job_movements")))
     placed = with_region(ledger, read_table(spark, data_dir, "municipalities"))
-    balances = with_tourism_group(placed, read_table(spark, data_dir, "tourism_activities")).groupBy(*keys).agg(
+    tagged = with_tourism_group(placed, read_table(spark, data_dir, "tourism_activities"))
+    balances = tagged.groupBy(*keys).agg(
         balance().alias("saldo"),
         balance(F.isnotnull("atividade")).alias("tourism_saldo"),
         F.max("received_at").alias("last_received"),
     )
-    return keep_current(balances, keys, folder, pace)
+    return keep_current(balances, keys, folder, pace, SMALL_STATE)
 
 
 def stream_arrival_windows(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -58,10 +60,9 @@ def stream_arrival_windows(spark: SparkSession, inbox: str, output_dir: str, pac
             F.min(F.when(is_valid_month(month), month)).alias("oldest_month"),
         )
     )
-    stored = keep_current(weeks, ["week", "uf"], f"{output_dir}/stream_arrival_windows", pace)
-    return stored.groupBy(F.window("week", "28 days", "7 days")["start"].alias("window_start"), "uf").agg(
-        *(F.sum(name).alias(name) for name in ("movements", "late", "cancelled")), F.min("oldest_month").alias("oldest_month")
-    )
+    stored = keep_current(weeks, ["week", "uf"], f"{output_dir}/stream_arrival_windows", pace, SMALL_STATE)
+    windows = stored.groupBy(F.window("week", "28 days", "7 days")["start"].alias("window_start"), "uf")
+    return windows.agg(*sums_of("movements", "late", "cancelled"), F.min("oldest_month").alias("oldest_month"))
 
 
 def stream_open_cancellations(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -82,6 +83,6 @@ def stream_open_cancellations(spark: SparkSession, inbox: str, output_dir: str,
             F.min(F.when(is_cancellation(), F.struct("received_at", *details))).alias("first"),
         )
     )
-    with state_on_disk(spark):
-        stored = keep_current(tallies.where("cancelled > 0"), list(fingerprint), f"{output_dir}/stream_open_cancellations", pace)
+    folder = f"{output_dir}/stream_open_cancellations"
+    stored = keep_current(tallies.where("cancelled > 0"), list(fingerprint), folder, pace, LARGE_STATE)
     return stored.where("cancelled > reported").select(*(f"first.{name}" for name in details), "reported", "cancelled")

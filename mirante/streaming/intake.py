@@ -28,8 +28,12 @@ def stream_file_intake(spark: SparkSession, inbox: str, output_dir: str, pace: P
     contents = AppendTable(spark, f"{folder}/contents", CONTENT_SCHEMA)
 
     def process(files: DataFrame, batch: int) -> None:
-        digests = files.selectExpr(
-            "sha2(content, 256) AS sha256", "length(content) AS size_bytes", "file_path", "received_at", "1 AS deliveries"
+        digests = files.select(
+            F.sha2("content", 256).alias("sha256"),
+            F.length("content").alias("size_bytes"),
+            "file_path",
+            "received_at",
+            F.lit(1).alias("deliveries"),
         )
         with persisted(_earliest(digests)) as arrived:
             unseen = arrived.join(catalogue.read(), "sha256", "anti")

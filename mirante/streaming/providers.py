@@ -16,8 +16,8 @@ STATUS_SCHEMA = "certificado bigint, status string, valid_from date, last_seen d
 def stream_provider_status(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Store an alert whenever a provider's status differs from that of its previous appearance.
 
-    Editions must arrive in order, and no batch may end inside one. Case and outer spaces are no change.
-    Alerts are stored before the statuses advance, so a replayed batch finds the same alerts again.
+    Editions must arrive whole and in order, and ``files_per_batch`` must not cut one in two. Case and outer
+    spaces are no change. Alerts are stored before the statuses advance, so a replayed batch loses none.
     """
     folder = f"{output_dir}/stream_provider_status"
     alerts = AppendTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
@@ -31,7 +31,8 @@ def stream_provider_status(spark: SparkSession, inbox: str, output_dir: str, pac
             {"old_status": F.lag("status").over(timeline), "held_since": F.lag("valid_from").over(timeline)}
         )
         with persisted(runs):
-            alerts.append(batch, runs.where("version > 1").withColumnsRenamed({"valid_from": "edition", "status": "new_status"}))
+            changes = runs.where("version > 1").withColumnsRenamed({"valid_from": "edition", "status": "new_status"})
+            alerts.append(batch, changes)
             statuses.upsert(batch, runs.where("valid_to IS NULL"))
 
     pace.run(pace.read(spark, inbox, "provider_rows").writeStream.foreachBatch(process), folder)

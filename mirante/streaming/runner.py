@@ -1,18 +1,24 @@
-"""How a stream is paced, and how its updates reach a stored table."""
+"""How a stream is paced, where its state lives, and how its updates reach a stored table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mirante.sinks.stored import MergedTable
 from mirante.sources.tables import stream_table
 
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+_STORE = "spark.sql.streaming.stateStore"
+
+# State that the calendar and the code lists bound needs few partitions, however large the cluster is.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
+# State that grows with the data would outgrow the heap.
+LARGE_STATE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -20,28 +26,27 @@ _DISK_STATE = {
 class Pace:
     """By default a job works off the inbox and returns. With ``every``, such as "5 minutes", it keeps running."""
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     every: str | None = None
 
     def read(self, spark: SparkSession, inbox: str, table: str) -> DataFrame:
         return stream_table(spark, inbox, table, self.files_per_batch)
 
-    def run(self, writer: DataStreamWriter, folder: str) -> None:
+    def start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+    def run(self, writer: DataStreamWriter, folder: str) -> None:
+        self.start(writer, folder).awaitTermination()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams that start inside keep their state in RocksDB, for state that would outgrow the heap."""
-    before = {key: spark.conf.get(key, None) for key in _DISK_STATE}
-    for key, value in _DISK_STATE.items():
-        spark.conf.set(key, value)
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
@@ -51,9 +56,12 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
+def keep_current(
+    aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace, state: Mapping[str, str]
+) -> DataFrame:
     """Run a streaming aggregate, upsert the groups that each batch changes, and return the stored table."""
-    table = MergedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toNullable().toDDL(), keys)
+    spark = aggregate.sparkSession
+    table = MergedTable(spark, f"{folder}/table", aggregate.schema.toNullable().toDDL(), keys)
 
     def store(changed: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -62,5 +70,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, pace: P
         else:
             table.upsert(batch, changed)
 
-    pace.run(aggregate.writeStream.outputMode("update").foreachBatch(store), folder)
+    with _overridden(spark, state):
+        query = pace.start(aggregate.writeStream.outputMode("update").foreachBatch(store), folder)
+    query.awaitTermination()
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mirante.functions.numbers import MONEY
 from mirante.operators.ordered import keep_last
 from mirante.operators.tasks import run_together
-from mirante.plans.services.index import FETCH_ORDER, SERIES, Selection, figures, parse_selected, unreadable
+from mirante.plans.services.index import FETCH_ORDER, SERIES, Selection, figures, parse_selected
 from mirante.sinks.stored import AppendTable, MergedTable
 from mirante.streaming.runner import Pace
 from mirante.workspace import persisted
@@ -38,7 +38,7 @@ def stream_services_latest(
             numbers = figures(elements, selection).dropna(subset="valor").withColumn("observations", F.lit(1))
             run_together(
                 spark,
-                lambda: set_aside.append(batch, unreadable(elements)),
+                lambda: set_aside.append(batch, elements.dropna(subset="problem")),
                 lambda: newest.merge(batch, _newest(numbers.drop("territorio")), _newest),
             )
 

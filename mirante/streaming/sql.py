@@ -13,7 +13,8 @@ FROM {MOVEMENTS} WHERE data IS NOT NULL GROUP BY ALL
 STREAM_ARRIVAL_WINDOWS = f"""
 SELECT window_start, uf, count(*) AS movements, count(*) FILTER (tipo = 'FOR') AS late,
        count(*) FILTER (tipo = 'EXC') AS cancelled, min(competenciamov) FILTER (data IS NOT NULL) AS oldest_month
-FROM (SELECT *, time_bucket(INTERVAL 7 DAY, received_at, TIMESTAMP '1970-01-01') - to_days(unnest([0, 7, 14, 21])) AS window_start
+FROM (SELECT *, time_bucket(INTERVAL 7 DAY, received_at, TIMESTAMP '1970-01-01')
+                - to_days(unnest([0, 7, 14, 21])) AS window_start
       FROM {MOVEMENTS})
 GROUP BY ALL
 """
@@ -21,7 +22,8 @@ GROUP BY ALL
 STREAM_OPEN_CANCELLATIONS = f"""
 SELECT first(source_file ORDER BY received_at, source_file, line_no) FILTER (tipo = 'EXC') AS source_file,
        first(line_no ORDER BY received_at, source_file, line_no) FILTER (tipo = 'EXC') AS line_no,
-       competenciamov, municipio, count(*) FILTER (tipo <> 'EXC') AS reported, count(*) FILTER (tipo = 'EXC') AS cancelled
+       competenciamov, municipio, count(*) FILTER (tipo <> 'EXC') AS reported,
+       count(*) FILTER (tipo = 'EXC') AS cancelled
 FROM {MOVEMENTS} GROUP BY {RECORD} HAVING cancelled > reported
 """
 
@@ -37,11 +39,13 @@ WINDOW timeline AS (PARTITION BY certificado ORDER BY edition) QUALIFY held_sinc
 STREAM_SERVICES_LATEST = f"""
 SELECT {SERIES}, mes, valor, response_id, count(*) OVER (PARTITION BY {SERIES}) AS observations
 FROM {FETCHES} WHERE valor IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY mes DESC, fetched_at DESC, response_id DESC, element_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY {SERIES}
+                           ORDER BY mes DESC, fetched_at DESC, response_id DESC, element_no DESC) = 1
 """
 
 STREAM_FILE_INTAKE = """
 SELECT sha256(content) AS sha256, octet_length(content) AS size_bytes,
-       first(file_path ORDER BY received_at, file_path) AS file_path, min(received_at) AS received_at, count(*) AS deliveries
+       first(file_path ORDER BY received_at, file_path) AS file_path, min(received_at) AS received_at,
+       count(*) AS deliveries
 FROM landing_files GROUP BY content
 """

@@ -8,17 +8,20 @@ from itertools import product
 from random import Random
 
 from mirante.plans.employment.ledger import SOURCE_HEADINGS
-from tests.builders import ACTIVITY_HEADING, CODE_LISTS, GUIDES, answer, movements, providers, sheet_rows
+from tests.builders import ACTIVITY_HEADING, BOM, CODE_LISTS, GUIDES, answer, movements, providers, sheet_rows
 
 NUMBERS = ["1500", "1500,00", " 1500.0 ", "1,005", ",5", "7,", "+3", "-2,5", "0", "20000", "150", "999999999999,99"]
-JUNK = [None, "", " ", "-", "nan", "1.234,56", "1e3", "5\n", "١٢", "12345678901234567890"]
+JUNK = [None, "", " ", "-", "nan", "1.234,56", "1e3", "5\n", "\N{ARABIC-INDIC DIGIT ONE}", "12345678901234567890"]
 MONTHS = [year * 100 + month for year in (2022, 2023, 2024) for month in range(1, 13)][3:30]
 ACTIVITIES = ["5510801", "5510801", "5590602", "111301", "0111301", "55108", "12345678", "", None]
-TOWN_NAMES = ["Goiânia", "Goiânia", "Goiânia", "GOIANIA ", "Goiana", "Bom Jesus", "Anhangüera", "Ur", "", None]
+
+
+def _draw(random: Random, options: dict[str, list]) -> dict:
+    return {name: random.choice(values) for name, values in options.items()}
 
 
 def _movements(random: Random) -> list[dict]:
-    values = {
+    record = {
         "competenciamov": [*MONTHS, 202313, 2023, None],
         "uf": [52, 52, 52, 29, 99, None],
         "municipio": [520001, 520001, 520002, 520004, 290001, 290002, 290003, 290004, None],
@@ -32,13 +35,14 @@ def _movements(random: Random) -> list[dict]:
         "horascontratuais": ["-1", "0", "14", "39,5", "44,00", "49", "nan", None],
         "salario": NUMBERS * 3 + JUNK,
     }
-    records = [{name: random.choice(options) for name, options in values.items()} for _ in range(500)]
+    records = [_draw(random, record) for _ in range(500)]
     records += records[:1] * 250
     names = ["MOV1.txt", "EXC/MOV2.txt", "MOV3.txt", "FOR1.txt", "FOR2.txt", "EXC1.txt", "EXC2.txt", "MOVMOV.txt"]
     rows = []
     for name in [*names, "MOV.txt.bak", "mov.txt", "MOV_FOR.txt", "MOV/notes.txt"]:
-        file = {"source_file": f"in/{name}", "received_at": datetime(random.choice([2023, 2024]), 1, random.randint(3, 5))}
-        rows += movements(*({**random.choice(records), **file, "competenciadec": random.choice([*MONTHS, 0])} for _ in range(120)))
+        arrival = datetime(random.choice([2023, 2024]), 1, random.randint(3, 5))
+        file = {"source_file": [f"in/{name}"], "received_at": [arrival], "competenciadec": [*MONTHS, 0]}
+        rows += movements(*(random.choice(records) | _draw(random, file) for _ in range(120)))
     first = rows[:120]
     rows += [{**row, "source_file": "again/MOV1.txt", "line_no": 500 - row["line_no"]} for row in first]
     rows += [{**row, "source_file": "almost/MOV1.txt", "racacor": row["sexo"], "sexo": None} for row in first]
@@ -47,19 +51,19 @@ def _movements(random: Random) -> list[dict]:
 
 def _providers(random: Random) -> list[dict]:
     names = ["POUSADA ESTRELA DO SUL 123", "pousada estrela do sul", "Pousada Estrela do Sul II", "Pousada Estrela Sul"]
-    values = {
+    entry = {
         "edition": [date(2023, month, 30) for month in (3, 6, 9, 12)],
         "member_name": ["MEIOS DE POUSO E DESCANSO.xlsx"] * 3 + ["APOIO À PESCA OU AO MEI.xlsx.xlsx", GUIDES],
         "certificado": [*range(60), *[7] * 20, None, None],
         "nome_fantasia": [*names * 3, "olho d'água\xa012 E E EM", "24 HORAS 7B", "Da\tDA de-de", "ab", "-", "", None],
         "situacao_cadastral": ["Em Dia", "Em Dia", " EM DIA", "Vencido", None],
-        "municipio": [*TOWN_NAMES, *["Goiânia"] * 8],
+        "municipio": [*["Goiânia"] * 11, "GOIANIA ", "Goiana", "Bom Jesus", "Anhangüera", "Ur", "", None],
         "endereco": ['RUA A, Nº 1; "FUNDOS"\nTÉRREO', " av. b \\ km 7 ", "a\r\nb", "#1", '"', "", None],
         "telefone": [f"(00) 1234-00{number:02d}" for number in range(99)] + ["123", None] * 150,
         "email": ["A@um.example ", "a@um.example", "b@dois.example"] + ["-", None] * 40,
         "website": ["www.um.example", "", None],
     }
-    return providers(*({name: random.choice(options) for name, options in values.items()} for _ in range(240)))
+    return providers(*(_draw(random, entry) for _ in range(240)))
 
 
 def _workbooks(random: Random) -> list[tuple]:
@@ -68,59 +72,68 @@ def _workbooks(random: Random) -> list[tuple]:
 
     def crosstab(names: list, lines: int) -> list[list]:
         headings = [None, *random.sample(["202301", "202302", "202401", "202401", "2024", "Soma:", None], 4)]
-        return [headings] + [[random.choice(names), *amounts(5)][: random.choice([0, 3, 5, 5, 6])] for _ in range(lines)]
+        widths = random.choices([0, 3, 5, 5, 6], k=lines)
+        return [headings] + [[random.choice(names), *amounts(5)][:width] for width in widths]
 
     def report_row() -> list:
         marker = [random.choice(["202301", "202401", "202413"])]
-        detail = [random.choice([*ACTIVITIES, "202301"]), "Giro", *amounts(1), random.choice(["3", "07", "1.0", "9" * 19])]
+        taxpayers = random.choice(["3", "07", "1.0", "9" * 19])
+        detail = [random.choice([*ACTIVITIES, "202301"]), "Giro", *amounts(1), taxpayers]
         return random.choice([marker, marker, ACTIVITY_HEADING, [], [None, "Soma:", "1"], detail[:2], *[detail] * 8])
 
     towns = ["GOIANIA", "BOM JESUS", "ANHANGUERA", "Goiânia", "ESTADO DA BAHIA", "ESTADO DO ACRE", "Soma:", None]
+    taxes = ["ICMS", "icms", "IPVA", "Ano-Mês", "A.B `c`", "Soma:", None]
     rows = []
     for number in range(1, 25):
         sheets = {
             "CNAE": [report_row() for _ in range(random.choice([0, 3, 30]))],
             "Município": crosstab(towns, random.choice([0, 12])),
-            "Receita": crosstab(["ICMS", "icms", "IPVA", "Ano-Mês", "A.B `c`", "Soma:", None], random.choice([0, 2, 4])),
+            "Receita": crosstab(taxes, random.choice([0, 2, 4])),
         }
         rows += sheet_rows(number, sheets, f"office{number % 11}.xlsx", day=random.randint(1, 2))
     return [row for row in rows if random.random() > 0.03]
 
 
-def _outline(random: Random) -> list[tuple]:
-    codes = [["A", "I"], ["01", "55"], ["01.1", "55.1"], ["01.11-3", "55.10-8"], ["0111-3/01", "5510-8/01", "5510801"]]
-    codes[-1] += [f"9999-9/{number:02d}" for number in range(20)]
-    return [
-        (row_no * 2, *(random.choice(level) if random.random() < 0.25 else None for level in codes), random.choice(["ÁGUA e SAL", f"NOME {row_no}", "", None]))
-        for row_no in range(1, 150)
-    ]
-
+def _outline(random: Random) -> list[dict]:
+    subclasses = ["0111-3/01", "5510-8/01", "5510801", *(f"9999-9/{number:02d}" for number in range(20))]
+    line = {
+        "secao": ["A", "I", *[None] * 6],
+        "divisao": ["01", "55", *[None] * 6],
+        "grupo": ["01.1", "55.1", *[None] * 6],
+        "classe": ["01.11-3", "55.10-8", *[None] * 6],
+        "subclasse": [*subclasses, *[None] * 40],
+        "denominacao": ["ÁGUA e SAL", "HOTÉIS", "arroz", "(OUTROS)", "", None, None],
+    }
+    return [{"row_no": row_no, **_draw(random, line)} for row_no in range(2, 300, 2)]
 
-def _responses(random: Random) -> list[tuple]:
-    def element(places: list) -> dict:
-        return {
-            "place": random.choice(places),
-            "month": random.choice([*map(str, MONTHS[6:14]), "201501", "202406", "202407", "202313", None]),
-            "variable": random.choice(["11623", "11623", "11624", "11624", "1", None]),
-            "name": random.choice(["PMS - Taxa mês/mesmo mês (M/M-12)", "PMS - Taxa mês/mês (M/M-1)", None]),
-            "value": random.choice(["1.5", "1.50", "-2", "0", "30.125", "-100", "...", "X", None]),
-        }
 
-    bodies = [None, "[]", '{"erro": "tente mais tarde"}', "Consulta recusada", answer({})[:-9], answer({}) + "!", answer()]
-    for first_key in range(24):
-        territory, places = ("Brasil", ["1"]) if first_key % 4 == 0 else ("Unidade da Federação", ["52", "52", "29", None])
-        bodies.append(answer(*(element(places) for _ in range(30)), territory=territory, first_key=first_key))
-    return [
-        (number, datetime(2024, 8, random.randint(1, 4)), random.choice([8694] * 9 + [7001]), random.choice([1, 3] * 5 + [2]), body)
-        for number, body in enumerate(bodies)
-    ]
+def _responses(random: Random) -> list[dict]:
+    element = {
+        "month": [*map(str, MONTHS[6:14]), "201501", "202406", "202407", "202313", None],
+        "variable": ["11623", "11623", "11624", "11624", "1", None],
+        "name": ["PMS - Taxa mês/mesmo mês (M/M-12)", "PMS - Taxa mês/mês (M/M-1)", None],
+        "value": ["1.5", "1.50", "-2", "0", "30.125", "-100", "...", "X", None],
+    }
+    bodies = [None, "[]", '{"erro": "tente depois"}', "Consulta recusada", answer({})[:-9], answer({}) + "!", answer()]
+    territories = [("Brasil", ["1"])] * 6 + [("Unidade da Federação", ["52", "52", "29", None])] * 18
+    for first_key, (territory, places) in enumerate(territories):
+        elements = (_draw(random, {**element, "place": places}) for _ in range(30))
+        bodies.append(answer(*elements, territory=territory, first_key=first_key))
+    request = {
+        "fetched_at": [datetime(2024, 8, day) for day in range(1, 5)],
+        "table_code": [8694] * 9 + [7001],
+        "territorial_level": [1, 3] * 5 + [2],
+    }
+    return [{"response_id": number, "body": body, **_draw(random, request)} for number, body in enumerate(bodies)]
 
 
 def _indicators(random: Random) -> list[tuple]:
     towns = [5200011, 5200022, 5200044, 5200055, 1100011, 9999999, None]
+    categories = {"Água": "A", "Luz": "A", "Via": None}
+    values = ["0,5", "0.25", "0,1", "0,9", "1", "n/d", None]
     return [
-        (area, None, variable, random.choice(["0,5", "0.25", "0,1", "0,9", "1", "n/d", None]), year, towns[area % 7], category)
-        for area, year, (variable, category) in product(range(20), (2010, 2022), [("Água", "A"), ("Luz", "A"), ("Via", None)])
+        (area, None, variable, random.choice(values), year, towns[area % 7], categories[variable])
+        for area, year, variable in product(range(20), (2010, 2022), categories)
         for _ in range(random.choice([0, 1, 1, 3]))
     ]
 
@@ -129,16 +142,21 @@ def _deliveries(random: Random) -> list[tuple]:
     def text() -> bytes:
         headings = random.sample([*SOURCE_HEADINGS.values(), "seção"], random.choice([22, 23, 23, 23]))
         fields = ["1", "-1", "52", "007", "", "NA", "nan", "?", " x ", "99999999999"]
-        lines = [";".join(random.choices(fields, k=random.choice([0, 5, 23, 23, 25]))) for _ in range(random.randint(0, 6))]
-        return (random.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + random.choice(["\n", "\r\n"]).join([";".join(headings), *lines])).encode()
+        widths = random.choices([0, 5, 23, 23, 25], k=random.randint(0, 6))
+        lines = [";".join(headings), *(";".join(random.choices(fields, k=width)) for width in widths)]
+        return (random.choice(["", BOM]) + random.choice(["\n", "\r\n"]).join(lines)).encode()
 
     contents = [b"", b"\n", *(text() for _ in range(12))]
-    names = product(["a+b", "revisão 100%", "FOR/2024"], ["MOV.txt", "FOR (2).txt", "EXC.txt", "1EXC.txt", "MOVEXC.txt", "MOV.bak"])
-    return [(f"employment/{folder}/{name}", datetime(2024, 1, random.randint(1, 3)), random.choice(contents)) for folder, name in names]
+    names = ["MOV.txt", "FOR (2).txt", "EXC.txt", "1EXC.txt", "MOVEXC.txt", "MOV.bak"]
+    return [
+        (f"employment/{folder}/{name}", datetime(2024, 1, random.randint(1, 3)), random.choice(contents))
+        for folder, name in product(["a+b", "revisão 100%", "FOR/2024"], names)
+    ]
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
     random = Random(seed)
+    more_towns = [(1100011, 110001, "Goiânia", "Centro"), (5200055, 520005, "Uru", None)]
     tables = {
         "job_movements": _movements(random),
         "provider_rows": _providers(random),
@@ -147,7 +165,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "survey_responses": _responses(random),
         "wellbeing_indicators": _indicators(random),
         "landing_files": _deliveries(random),
-        "municipalities": [*CODE_LISTS["municipalities"], (1100011, 110001, "Goiânia", "Centro"), (5200055, 520005, "Uru", None)],
+        "municipalities": CODE_LISTS["municipalities"] + more_towns,
         "tourism_activities": [*CODE_LISTS["tourism_activities"], (4, "5590602", "Lazer", None)],
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -42,7 +42,11 @@ CODE_LISTS = {
         (7, None, None, None, "55.90-6", None, "OUTROS TIPOS"),
         (8, None, None, None, None, "5590-6/02", "CAMPINGS"),
     ],
-    "tourism_activities": [(1, "55108", "Outros", None), (2, "5510801", "Hospedagem", None), (3, "5510801", "Lazer", None)],
+    "tourism_activities": [
+        (1, "55108", "Outros", None),
+        (2, "5510801", "Hospedagem", None),
+        (3, "5510801", "Lazer", None),
+    ],
 }
 
 
@@ -131,13 +135,14 @@ def workbook(sheets: dict[str, list[list] | str], shared_strings: str = "") -> b
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        link = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        items = (link.format(number, kinds, kind, part) for number, (kind, part) in enumerate(targets))
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
     def row_xml(number: int, cells: list) -> str:
         filled = ((f"{chr(ord('A') + i)}{number}", text) for i, text in enumerate(cells) if text is not None)
-        inner = "".join(f'<c r="{address}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' for address, text in filled)
+        inner = "".join(f'<c r="{at}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' for at, text in filled)
         return f'<row r="{number}">{inner}</row>'
 
     names = {name: f"worksheets/sheet{len(sheets) - place}.xml" for place, name in enumerate(sheets)}

@@ -31,13 +31,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + doubles]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
         for found, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
             assert found == wanted, f"{found} != {wanted}"
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:

@@ -52,7 +52,8 @@ def test_approximate_quantiles_are_wages_near_the_true_rank(spark, any_dir):
 
 def test_distinct_job_kinds_are_close(spark, any_dir):
     counts = f"""SELECT uf, municipio, count(*) AS movements, count(DISTINCT (activity, cbo2002ocupacao)) AS kinds
-                 FROM {MOVEMENTS} WHERE tipo <> 'EXC' AND uf + municipio + cbo2002ocupacao + length(activity) IS NOT NULL
+                 FROM {MOVEMENTS} WHERE tipo <> 'EXC'
+                  AND COLUMNS(['uf', 'municipio', 'cbo2002ocupacao', 'activity']) IS NOT NULL
                  GROUP BY ROLLUP (uf, municipio)"""
     exact = {(row["uf"], row["municipio"]): row for row in query(any_dir, counts).to_pylist()}
     found = specialisation.approx_distinct_job_kinds(spark, any_dir).collect()
@@ -66,10 +67,10 @@ def test_distinct_job_kinds_are_close(spark, any_dir):
 def test_repeating_and_reversing_rows_leaves_the_kinds_alone(spark, tables):
     kinds = [{"cbo2002ocupacao": code} for code in range(6000)]
     once, twice = (
-        rows_of(specialisation.approx_distinct_job_kinds(spark, tables(job_movements=movements(*rows))), "level", "kinds")
+        specialisation.approx_distinct_job_kinds(spark, tables(job_movements=movements(*rows)))
         for rows in (kinds, kinds[::-1] * 2)
     )
-    assert once == twice
+    assert rows_of(once, "level", "kinds") == rows_of(twice, "level", "kinds")
 
 
 def test_the_sample_keeps_every_stratum_at_its_size(spark, any_dir):
@@ -169,12 +170,14 @@ def test_a_held_out_category_is_never_learned(spark, tables):
     names = ["Pousada Sol", "POUSADA LUA", "Cantina Sol", "123", "cantína nova", "Pousada Mar"]
     members = ["A.xlsx", "A.xlsx", "B.xlsx", "B.xlsx", "C.xlsx", "A.xlsx"]
     rows = providers(*({"nome_fantasia": name, "member_name": member} for name, member in zip(names, members)))
-    found = dict(provider_category_model(spark, tables(provider_rows=rows)).select("certificado", "predicted").collect())
+    result = provider_category_model(spark, tables(provider_rows=rows))
+    found = {row.certificado: row.predicted for row in result.collect()}
     assert found == {1: "A.xlsx", 2: "A.xlsx", 3: "B.xlsx", 5: "B.xlsx", 6: "A.xlsx"}
 
 
 def test_towns_lie_nearest_to_their_own_segment(spark, data_dir):
-    hirings = truth(data_dir, f"SELECT municipio, setor FROM {HIRINGS} JOIN activity_subclasses a ON a.subclasse = activity")
+    sectors = f"SELECT municipio, setor FROM {HIRINGS} JOIN activity_subclasses a ON a.subclasse = activity"
+    hirings = truth(data_dir, sectors)
     counts = pd.crosstab(hirings.municipio, hirings.setor)
     counts = counts[counts.sum(axis=1) >= 10]
     shares = counts.div(counts.sum(axis=1), axis=0).to_numpy()

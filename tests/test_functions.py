@@ -43,14 +43,15 @@ CASES = {
     "money": (
         numbers.parse_money,
         {
-            **{"1412,5": Decimal("1412.50"), " ,5 ": Decimal("0.5"), "1.005": Decimal("1.01"), "-1,005": Decimal("-1.01")},
+            **{"1412,5": Decimal("1412.50"), " ,5 ": Decimal("0.5")},
+            **{"1.005": Decimal("1.01"), "-1,005": Decimal("-1.01")},
             **dict.fromkeys(["1.234,56", "nan", "-", "", ",", "1e3", "5\n", "\t5", "1 2", "9" * 17]),
         },
     ),
     "age": (numbers.to_number, {"17.5": 17.5, " 33 ": 33.0, "17,5": None, "NaN": None, "Infinity": None, "1d": None}),
     "month text": (months.is_month_text, {"190001": True, "209912": True, "111301": False, "202401\n": False}),
     "period start": (months.period_start, {202401: date(2024, 1, 1), 202413: None, 202400: None, 2023: None, -1: None}),
-    "month arithmetic": (lambda month: months.month_at(months.month_index(month) + 1), {202312: 202401, 202401: 202402}),
+    "next month": (lambda month: months.month_at(months.month_index(month) + 1), {202312: 202401, 202401: 202402}),
     "code book": (
         lambda code: codes.decode_labels(code, codebooks.CODEBOOKS["graudeinstrucao"]),
         {9: "10-Superior Completo", 80: "13-Pós-Graduação completa", 12: None},
@@ -82,5 +83,6 @@ def test_title_case_agrees_with_python(spark, values):
 
 def test_strip_marks_agrees_with_unicode_decomposition(spark):
     values = ["São João", unicodedata.normalize("NFD", "Anhangüera"), "Ångström ệ ß ø Ωά"]
-    plain = ["".join(c for c in unicodedata.normalize("NFD", value) if not unicodedata.combining(c)) for value in values]
+    decomposed = (unicodedata.normalize("NFD", value) for value in values)
+    plain = ["".join(part for part in value if not unicodedata.combining(part)) for value in decomposed]
     assert evaluate(spark, text.strip_marks, values) == plain

@@ -17,8 +17,10 @@ NOON = datetime(2024, 1, 1, 12)
 
 
 def test_latin_1_indicators_are_published_as_utf_8_with_their_region(spark, tables, tmp_path):
-    text = 'Ano;CODIBGE;Área;Nome_Mun;Categoria;Variável;Valor\n2022;5200011;1;Goiânia;Serviços;"Água; luz";0,5\n?;9;2;;;;\n'
-    landing = write_files(tmp_path / "landing", {"wellbeing/a.csv": text.encode("latin-1"), "wellbeing/b.csv": "Ano\n1\n"})
+    text = "Ano;CODIBGE;Área;Nome_Mun;Categoria;Variável;Valor\n"
+    text += '2022;5200011;1;Goiânia;Serviços;"Água; luz";0,5\n?;9;2;;;;\n'
+    files = {"wellbeing/a.csv": text.encode("latin-1"), "wellbeing/b.csv": "Ano\n1\n"}
+    landing = write_files(tmp_path / "landing", files)
 
     assert rows_of(wellbeing_from_files(spark, tables(), landing, str(tmp_path))) == Counter(
         [
@@ -31,14 +33,16 @@ def test_latin_1_indicators_are_published_as_utf_8_with_their_region(spark, tabl
 
 
 def test_saved_answers_become_one_table_with_common_territory_columns(spark, tmp_path):
+    country = {"place": "1", "place_name": "Brasil", "value": "..."}
     saved = {
         "services/8694_3_1.json": answer({"month": "202412"}, {"month": "202501"}),
-        "services/8694_1_2.json": answer({"place": "1", "place_name": "Brasil", "value": "..."}, territory="Brasil", first_key=3),
+        "services/8694_1_2.json": answer(country, territory="Brasil", first_key=3),
         "services/8694_3_3.json": "Consulta recusada",
         "services/7001_3_4.json": answer({}),
         "services/notes.json": answer({}),
     }
-    services_index_from_files(spark, write_files(tmp_path / "landing", saved), str(tmp_path), Selection(last_month=202412))
+    landing = write_files(tmp_path / "landing", saved)
+    services_index_from_files(spark, landing, str(tmp_path), Selection(last_month=202412))
 
     shown = ("Brasil e Unidade da Federação", "Mês (Código)", "Variável", "Valor")
     assert sorted(tuple(map(record.get, shown)) for record in published(tmp_path / "services_index")) == [
@@ -49,7 +53,8 @@ def test_saved_answers_become_one_table_with_common_territory_columns(spark, tmp
 
 
 def test_archive_members_are_stored_with_their_bytes(spark, tables, tmp_path):
-    data = tables(landing_files=[("a.zip", NOON, archive({"é.txt": "olá"})), ("b.zip", NOON, b""), ("c.txt", NOON, b"x")])
+    files = {"a.zip": archive({"é.txt": "olá"}), "b.zip": b"", "c.txt": b"x"}
+    data = tables(landing_files=[(name, NOON, content) for name, content in files.items()])
     digest = sha256("olá".encode()).hexdigest()
     members = archive_members(spark, data, str(tmp_path))
     assert rows_of(members) == Counter([("a.zip", 1, "é.txt", 4, digest), ("b.zip", 0, None, None, None)])
@@ -59,7 +64,8 @@ def test_archive_members_are_stored_with_their_bytes(spark, tables, tmp_path):
 def test_workbook_cells_of_chosen_sheets(spark, tables, tmp_path):
     book = workbook({"Capa": [["x"]], "Dados": [[], [None, " y "]]})
     data = tables(landing_files=[("a.xlsx", NOON, book), ("b.xlsx", NOON, book[:50])])
-    assert rows_of(workbook_cells(spark, data, str(tmp_path), ["Dados"])) == Counter([("a.xlsx", 2, 2, 2, "Dados", " y ")])
+    cells = workbook_cells(spark, data, str(tmp_path), ["Dados"])
+    assert rows_of(cells) == Counter([("a.xlsx", 2, 2, 2, "Dados", " y ")])
     assert [record["file_path"] for record in published(tmp_path / "rejected" / "workbook_cells")] == ["b.xlsx"]
 
 
@@ -72,12 +78,17 @@ def list_files(**changed_rows):
     def code_sheet(name):
         return [["Código", "Descrição"], *([str(code), label] for code, label in lists[name]), ["Fonte: inventada"]]
 
+    towns = text("CODIBGE;CDIBGE6D;Nome_Mun;Regiao_Turistica", lists["municipalities"])
+    subclasses = text("Subclasse;Descrição;Setor", lists["activity_subclasses"])
+    tourism = text("Código CNAE;Atividade;Descrição", [row[1:] for row in lists["tourism_activities"]])
+    outline = [OUTLINE_HEADINGS.values(), *(row[1:] for row in lists["activity_outline"])]
+    layout = {"cbo2002ocupação": code_sheet("occupations"), "tipomovimentação": code_sheet("movement_types")}
     return {
-        "lists/municipalities.csv": text("CODIBGE;CDIBGE6D;Nome_Mun;Regiao_Turistica", lists["municipalities"]).encode("latin-1"),
-        "lists/activity_subclasses.csv": text(f"{BOM}Subclasse;Descrição;Setor", lists["activity_subclasses"]).replace("\n0", "\n"),
-        "lists/tourism_activities.csv": text(f"{BOM}Código CNAE;Atividade;Descrição", [r[1:] for r in lists["tourism_activities"]]),
-        "lists/activity_outline.xlsx": workbook({"Estrutura": [OUTLINE_HEADINGS.values(), *(r[1:] for r in lists["activity_outline"])]}),
-        "lists/employment_layout.xlsx": workbook({"cbo2002ocupação": code_sheet("occupations"), "tipomovimentação": code_sheet("movement_types")}),
+        "lists/municipalities.csv": towns.encode("latin-1"),
+        "lists/activity_subclasses.csv": BOM + subclasses.replace("0111301", "111301"),
+        "lists/tourism_activities.csv": BOM + tourism,
+        "lists/activity_outline.xlsx": workbook({"Estrutura": outline}),
+        "lists/employment_layout.xlsx": workbook(layout),
     }
 
 

@@ -95,7 +95,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, task_ed
     edges += [(501, 502), (502, 503), (503, 501), (502, 501), (600, 600)]
     expected = {**dict.fromkeys(chain, -100), **dict.fromkeys([2**62, *range(1000, 1150)], 1000)}
     expected |= dict.fromkeys([501, 502, 503], 501)
-    assert rows_of(components.connected_components(frame(spark, "a bigint, b bigint", edges))) == Counter(expected.items())
+    found = components.connected_components(frame(spark, "a bigint, b bigint", edges))
+    assert rows_of(found) == Counter(expected.items())
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -112,10 +113,10 @@ def test_nearest_name_misses_nothing(spark):
     names = sorted({"".join(random.choices("abçd", k=random.randint(0, 11))) for _ in range(700)})
     listed = list(enumerate(random.sample(names, 30)))
     nearest = {name: min((edit_distance(name, entry), code) for code, entry in listed) for name in names}
-    found = similarity.nearest_name(
-        frame(spark, "name string", [(name,) for name in names]), frame(spark, "code int, name string", listed), "name", 2, ["code"]
-    )
-    assert rows_of(found, "name", "distance", "code") == Counter((n, *best) for n, best in nearest.items() if best[0] <= 2)
+    asked = frame(spark, "name string", [(name,) for name in names])
+    found = similarity.nearest_name(asked, frame(spark, "code int, name string", listed), "name", 2, ["code"])
+    expected = [(name, distance, code) for name, (distance, code) in nearest.items() if distance <= 2]
+    assert rows_of(found, "name", "distance", "code") == Counter(expected)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
@@ -147,7 +148,8 @@ def test_two_way_effects_equal_the_direct_solution(spark, monkeypatch, local_cel
 
 
 def test_fitted_margins_meet_their_targets(spark):
-    cells = frame(spark, "row int, column string, count bigint", [(1, "a", 900), (2, "b", 3), (9, "a", 5), (1, None, 5)])
+    rows = [(1, "a", 900), (2, "b", 3), (9, "a", 5), (1, None, 5)]
+    cells = frame(spark, "row int, column string, count bigint", rows)
     counts = matrices.CountMatrix(cells, pd.Index([1, 2]), pd.Index(["a", "b", "c"]))
     by_row, by_column = matrices.fit_margins(counts, np.array([1.0, 99.0]), np.array([50.0, 20.0, 30.0]))
     table = np.outer(by_row, by_column) * [[901, 1, 1], [1, 4, 1]]

@@ -45,18 +45,22 @@ def test_the_directory_is_tidy_and_hides_guides(spark, tables, tmp_path):
 def test_the_same_directory_comes_out_of_archives(spark, tables, tmp_path):
     lodgings = workbook({"Lista": [["Nome Fantasia", "Município"], *ENTRIES], "Outra": [["Município"], ["Goiânia"]]})
     guides = workbook({"Lista": [["Idiomas", "Município", None, "Nome Fantasia"], ["pt", "Goiânia", "x", "Fulana"]]})
-    members = {"2024/MEIOS DE HOSPEDAGEM.xlsx": lodgings, GUIDES: guides, "2024/~$MEIOS.xlsx": lodgings, "RUIM.xlsx": "?"}
+    members = {"a/MEIOS DE HOSPEDAGEM.xlsx": lodgings, GUIDES: guides, "a/~$MEIOS.xlsx": lodgings, "RUIM.xlsx": "?"}
     landing = write_files(tmp_path / "landing", {"registry/a.zip": archive(members), "registry/cut.zip": "PK"})
 
     directory = provider_registry_from_archives(spark, tables(), landing, str(tmp_path), date(2025, 1, 2))
     assert_directory(directory, tmp_path)
     rejected = published(tmp_path / "rejected" / "provider_registry")
-    assert {(r["file_path"], r["member_name"]) for r in rejected} == {("registry/a.zip", "RUIM.xlsx"), ("registry/cut.zip", "")}
+    named = {record["file_path"]: record["member_name"] for record in rejected}
+    assert named == {"registry/a.zip": "RUIM.xlsx", "registry/cut.zip": ""} and len(rejected) == 2
     assert sorted(path.name for path in (tmp_path / "landing").rglob("*")) == ["a.zip", "cut.zip", "registry"]
 
 
 def test_the_stack_stores_headings_that_nobody_expected(spark, tmp_path):
-    files = {"registry/A.B.csv": 'Leitos;Nome Fantasia\n010;" Sol\n "\nNA;\n', "registry/C.csv": "Nº de U.H.;CATEGORIA\n4;Luxo\n"}
+    files = {
+        "registry/A.B.csv": 'Leitos;Nome Fantasia\n010;" Sol\n "\nNA;\n',
+        "registry/C.csv": "Nº de U.H.;CATEGORIA\n4;Luxo\n",
+    }
     stack = provider_csv_stack(spark, write_files(tmp_path / "landing", files), str(tmp_path))
 
     found = rows_of(stack, "categoria", "record_no", "nome_fantasia", "leitos")
@@ -87,7 +91,7 @@ def test_master_records_need_two_signs_to_merge(spark, tables, tmp_path):
         {"nome_fantasia": "POUSADA ESTRELA DO SUL", "telefone": phone, "website": "www.sul.example", "edition": old},
         {"certificado": 1, "nome_fantasia": "POUSADA ESTRELA DO SUL", "telefone": "-", "endereco": "RUA A, Nº 1"},
         {"nome_fantasia": "Pousada Estrela do Sul II", "telefone": "0012345678", "municipio": "GOIANA", "edition": old},
-        {"certificado": None, "nome_fantasia": "Outro Nome", "telefone": phone, "endereco": "Rua A, nº 1; fundos", "edition": old},
+        {"certificado": None, "nome_fantasia": "Lua", "telefone": phone, "endereco": "Rua A nº 1; B", "edition": old},
         {"nome_fantasia": "Pousada Estrela do Sul"},
         {"nome_fantasia": "Pousada Estrela do Sul", "telefone": phone, "municipio": "Bom Jesus"},
         {"nome_fantasia": "Cantina da Praça", "email": bookkeeper, "endereco": "RUA A, Nº 1"},
@@ -96,7 +100,8 @@ def test_master_records_need_two_signs_to_merge(spark, tables, tmp_path):
         {"nome_fantasia": "Viagens Cerrado", "email": bookkeeper, "member_name": GUIDES},
         {"municipio": None},
     )
-    masters = {row.master_id: row for row in provider_master_records(spark, tables(provider_rows=rows), str(tmp_path)).collect()}
+    result = provider_master_records(spark, tables(provider_rows=rows), str(tmp_path))
+    masters = {row.master_id: row for row in result.collect()}
 
     assert {key: row.entries for key, row in masters.items()} == {1: 4, 5: 1, 6: 1, 7: 1, 8: 2, 10: 1, 11: 1}
     best = masters[1]

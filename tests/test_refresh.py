@@ -30,7 +30,8 @@ def test_a_restart_completes_what_a_failure_left_open(spark, awkward_dir, tmp_pa
     stopped = files_by_output(tmp_path)
     assert set(stopped) == {"provider_registry", "revenue_by_activity", "revenue_by_municipality"}
 
-    assert_matches_sql(refresh.dashboard_refresh(spark, awkward_dir, str(tmp_path), DAY), sql.DASHBOARD_REFRESH, awkward_dir)
+    counts = refresh.dashboard_refresh(spark, awkward_dir, str(tmp_path), DAY)
+    assert_matches_sql(counts, sql.DASHBOARD_REFRESH, awkward_dir)
     finished = files_by_output(tmp_path)
     assert {name for name in stopped if stopped[name] != finished[name]} == {"revenue_by_municipality"}
 

@@ -49,7 +49,8 @@ def test_the_outline_gives_each_subclass_its_own_ancestors(spark, tables):
 
 
 def test_a_folder_of_workbooks_gives_the_three_tables(spark, tables, tmp_path):
-    books = {"revenue/a.xlsx": workbook(SHEETS), "revenue/b.xlsx": workbook({"CNAE": SHEETS["CNAE"]}), "revenue/c.xlsx": "?"}
+    incomplete = workbook({"CNAE": SHEETS["CNAE"]})
+    books = {"revenue/a.xlsx": workbook(SHEETS), "revenue/b.xlsx": incomplete, "revenue/c.xlsx": "?"}
     stacked = revenue_from_workbooks(spark, tables(), write_files(tmp_path / "landing", books), str(tmp_path))
 
     assert rows_of(stacked, "sheet") == {("CNAE",): 3, ("Município",): 6, ("Receita",): 3}

@@ -23,20 +23,23 @@ def failing(rows):
 
 
 def test_published_text_reads_back_exactly(spark, tmp_path):
-    texts = [" a ", 'say "x";', "a\nb", "a\r\nb", "a\rb", "c:\\", '\\"', '"', '""', "#1", "007", "NA", "é" * 50_000, None]
+    texts = [" a ", 'say "x";', "a\nb", "a\r\nb", "a\rb", "c:\\", '\\"', '"', '""', "#1", "007", "NA", None]
+    texts.append("é" * 50_000)
     rows = [(text, text, Decimal("12345678901.50")) for text in texts]
     schema = "first string, middle string, amount decimal(18,2)"
     sink_delimited(spark.range(50), str(tmp_path))
     sink_delimited(frame(spark, schema, rows).coalesce(1), str(tmp_path))
 
     assert rows_of(read_published(spark, str(tmp_path), schema)) == Counter(rows)
-    assert [tuple(record.values()) for record in published(tmp_path)] == [(t or "", t or "", "12345678901.50") for t in texts]
+    seen_by_others = [tuple(record.values()) for record in published(tmp_path)]
+    assert seen_by_others == [(text or "", text or "", "12345678901.50") for text in texts]
 
 
 def test_display_names_and_the_mark_start_every_file(spark, tmp_path):
     rows = spark.range(0, 4, 1, 2).selectExpr("id", "id AS copy", "id AS hidden")
     sink_delimited(rows, str(tmp_path), {"copy": "Salário", "id": "SALÁRIO"}, bom=True)
-    assert [part.read_text("utf-8").splitlines()[0] for part in tmp_path.glob("*.csv")] == [f"{BOM}Salário;SALÁRIO (2)"] * 2
+    headers = [part.read_text("utf-8").splitlines()[0] for part in tmp_path.glob("*.csv")]
+    assert headers == [f"{BOM}Salário;SALÁRIO (2)"] * 2
 
 
 def test_a_rerun_replaces_only_its_own_day_even_with_nothing(spark, tmp_path):

@@ -60,7 +60,7 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, tiny_s
 
 
 def test_records_with_line_breaks_are_numbered_per_file(spark, tmp_path, as_if_large):
-    files = {"in/1.csv": f'{BOM}a;b\r\n"x\ny";\\\r\n\r\n;z\r\n', "in/2.csv": "\nb\n" + "".join(f"{n}\n" for n in range(1, 10))}
+    files = {"in/1.csv": f'{BOM}a;b\r\n"x\ny";\\\r\n\r\n;z\r\n', "in/2.csv": "\nb\n" + "\n".join("123456789")}
     delivered = DelimitedFiles(FileTree(spark, write_files(tmp_path, files), "in"), multiline=True)
     records = delivered.read({"a": "a", "b": "b"}, numbered=True)
 
@@ -85,7 +85,8 @@ def test_archive_members_and_what_damage_does(spark):
 
 
 def test_workbook_cells_keep_their_stored_text_and_position(spark):
-    shared = "<si><t>plain</t></si><si><r><t> two </t></r><r><t>runs &amp;</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    runs = "<r><t> two </t></r><r><t>runs &amp;</t></r><rPh><t>hint</t></rPh>"
+    shared = f"<si><t>plain</t></si><si>{runs}</si><si><t/></si>"
     sparse = (
         '<row r="2"><c r="B2" t="s"><v>1</v></c><c t="s"><v>0</v></c><c t="s"><v>2</v></c><c r="F2" s="1"/></row>'
         '<row><c r="AB3"><f>1+1</f><v>2.50</v></c></row>'
@@ -121,7 +122,8 @@ def test_response_fields_are_found_by_label(spark):
         '[{"M": "Valor"}, {"M": "2", "V": "ignored"}]',
         '[{"V": "Valor"}]',
     ]
-    unreadable = [None, "", "[]", '{"V": "Valor"}', '[{"V": "Valor"}, {"V": "1', '[{"V": "Valor"}, 3]', '[{"V": "Valor"}] x']
+    legend = '{"V": "Valor"}'
+    unreadable = [None, "", "[]", legend, f'[{legend}, {{"V": "1', f"[{legend}, 3]", f"[{legend}] x"]
     responses = frame(spark, "id int, body string", enumerate(bodies + unreadable))
     elements = parse_responses(responses, {"value": "Valor", "month": "Mês"})
 
