@@ -9,6 +9,7 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from mirante import folders
 from mirante.jobs import JOBS
 from mirante.session import build_session
 from mirante.sinks.publish import sink_delimited, sink_table
@@ -59,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
-        command.add_argument("--result", metavar="DIR", help="save the job's result here instead of showing its start")
+        command.add_argument("--result", metavar="DIR", help="save the result in this new folder instead of showing it")
         command.add_argument("--result-format", choices=RESULT_WRITERS, default="parquet")
     return parser
 
@@ -68,8 +69,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("mirante").setLevel(logging.INFO)
-    job = JOBS[options.job]
-    result = job(build_session(), **_arguments(job, options))
+    spark, job = build_session(), JOBS[options.job]
+    if options.result and folders.exists(spark, options.result):
+        raise SystemExit(f"{options.result} exists already.")
+    result = job(spark, **_arguments(job, options))
     if options.result:
         RESULT_WRITERS[options.result_format](result, options.result)
     else:

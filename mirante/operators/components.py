@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirante.operators.lookups import with_group_totals
 from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import materialize
 
@@ -21,9 +22,8 @@ TASK_EDGES = 1_000_000
 
 def links_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes with equal ``shared`` values: a star each, never all pairs."""
-    members = rows.dropna(subset=list(shared)).select(F.col(node).alias("a"), *shared).distinct()
-    hubs = members.groupBy(*shared).agg(F.min("a").alias("b"), F.count("*").alias("size")).where("size > 1")
-    return members.join(hubs, list(shared)).where("a != b").select("a", "b")
+    members = with_group_totals(rows.select(F.col(node).alias("a"), *shared).distinct(), shared, "a")
+    return members.where("group_size > 1").selectExpr("a", "group_first AS b")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, its component's lowest node, for every node on a bigint edge ``(a, b)``."""
+    """Each ``node`` of the bigint edges ``(a, b)``, with its component's lowest node as ``component`` and ``size``."""
     edges, passes = _store(edges), []
     while edges.count() > TASK_EDGES:
         passes.append(materialize(_leaders(edges, seed=len(passes)), "leaders"))
@@ -73,8 +73,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    labels = materialize(labels, "components")
-    if not passes:
-        return labels
-    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return labels.join(lowest, "component").select("node", F.col("lowest").alias("component"))
+    grouped = with_group_totals(materialize(labels, "components"), ["component"], "node")
+    return grouped.selectExpr("node", "group_first AS component", "group_size AS size")

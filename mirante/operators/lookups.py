@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.text import fold_accents
@@ -10,12 +10,15 @@ from mirante.operators.sizing import broadcast_if_small, is_small
 from mirante.workspace import materialize
 
 FILTER_KEYS = 1000
+SALTS = 1024
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join a dimension on columns of the same name, without shuffling the facts if it is small.
 
-    A null key matches nothing, and a key that the dimension repeats gives one row per match.
+    A null key matches nothing, and a key that the dimension repeats gives one row per match. Materialise a
+    dimension that is an aggregate of large data: its size is then known, and if it is too large to broadcast,
+    adaptive execution can split a hot key, which it cannot do directly above an aggregation.
     """
     return facts.join(broadcast_if_small(dimension), on, how)
 
@@ -55,3 +58,17 @@ def attach_by_block(rows: DataFrame, per_group: DataFrame, keys: Sequence[str],
     blocked = rows.withColumn("_block", block)
     per_block = blocked.select(*keys, "_block").distinct().join(per_group, list(keys))
     return blocked.join(per_block, [*keys, "_block"]).drop("_block")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], member: Column | str) -> DataFrame:
+    """Add to each row its group's ``group_size`` and its lowest ``member`` as ``group_first``.
+
+    Rows with a null key are dropped. A window or a plain join would put a hot group in one task. Here rows are
+    salted by member, only the subtotals of a group meet, and each goes back to the rows of its own salt.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
+    group = Window.partitionBy(*keys)
+    totals = salted.groupBy(*keys, "_salt").agg(
+        F.sum(F.count("*")).over(group).alias("group_size"), F.min(F.min(member)).over(group).alias("group_first")
+    )
+    return salted.join(totals, [*keys, "_salt"]).drop("_salt")

@@ -15,7 +15,7 @@ from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import materialize
 
 MAX_PARAMETERS = 2_000_000
-LOCAL_CELLS = 2_000_000
+LOCAL_CELLS = 1_000_000
 TOLERANCE = 1e-11
 MAX_STEPS = 100_000
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirante.operators.lookups import lookup
+from mirante.operators.lookups import lookup, with_group_totals
 from mirante.operators.ordered import keep_first
 from mirante.operators.tasks import scatter, send_with_tasks
 from mirante.workspace import materialize
@@ -69,10 +69,10 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_r
 def _candidate_sets(sets: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """Pairs ``(set_a, set_b)`` that share one of their rarest tokens early enough to reach the threshold."""
     tokens = sets.select(*keys, "set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    frequencies = tokens.groupBy(*keys, "token").agg(F.count("*").alias("frequency"))
-    rarest_first = Window.partitionBy(*keys, "set_id").orderBy("frequency", "token")
-    ranked = tokens.join(frequencies, [*keys, "token"]).withColumn("place", F.row_number().over(rarest_first))
-    ranked = ranked.withColumn("rest", F.expr("size - place + 1")).drop("place")
+    counted = with_group_totals(tokens, [*keys, "token"], "set_id").withColumnRenamed("group_size", "frequency")
+    # With the rarest token first, "rest" counts a token and all that follow it in its set.
+    commonest_first = Window.partitionBy(*keys, "set_id").orderBy(F.desc("frequency"), "token")
+    ranked = counted.drop("group_first").withColumn("rest", F.row_number().over(commonest_first))
     prefixes = materialize(ranked.where(f"frequency > 1 AND rest >= {threshold}D * size - {_SLACK}"), "rare-tokens")
 
     overlap_share = f"{threshold / (1 + threshold)}D"
@@ -96,8 +96,9 @@ def similar_sets(items: DataFrame, keys: Sequence[str], threshold: float) -> tup
     filters of Xiao, Wang, Lin and Yu (WWW 2008), and each is checked on its whole sets.
     """
     items = materialize(items.select(*keys, "item", "tokens"), "token-items").where("size(tokens) > 0")
-    sets = items.groupBy(*keys, "tokens").agg(F.min("item").alias("set_id"), F.count("*").alias("members"))
-    sets = materialize(sets, "token-sets")
+    grouped = with_group_totals(items, [*keys, "tokens"], "item")
+    members = materialize(grouped.withColumnsRenamed({"group_first": "set_id", "group_size": "members"}), "token-sets")
+    sets = members.where("item = set_id")
     pairs = (
         _candidate_sets(sets, keys, threshold)
         .join(sets.selectExpr(*keys, "set_id AS set_a", "tokens AS tokens_a"), [*keys, "set_a"])
@@ -106,7 +107,7 @@ def similar_sets(items: DataFrame, keys: Sequence[str], threshold: float) -> tup
         .where(f"shared >= {threshold / (1 + threshold)}D * (size(tokens_a) + size(tokens_b)) - {_SLACK}")
         .selectExpr("set_a", "set_b", "shared / (size(tokens_a) + size(tokens_b) - shared) AS similarity")
     )
-    return items.join(sets, [*keys, "tokens"]).drop("tokens"), pairs
+    return members.drop("tokens"), pairs
 
 
 def similar_items(items: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:

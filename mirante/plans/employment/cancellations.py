@@ -23,7 +23,7 @@ def pair_cancellations(tagged: DataFrame) -> DataFrame:
     # A hash discards most of the ledger before anything is sorted. Equality is then decided on the columns.
     record = ["hash", *MOVEMENT_COLUMNS]
     hashed = tagged.withColumns({"hash": F.xxhash64(*MOVEMENT_COLUMNS), "cancels": is_cancellation()})
-    cancelled_hashes = hashed.where("cancels").select("hash").distinct()
+    cancelled_hashes = materialize(hashed.where("cancels").select("hash").distinct(), "cancelled-hashes")
     contested = lookup(hashed, cancelled_hashes, "hash", "semi").select(*record, "cancels", *ARRIVAL_ORDER)
 
     block = F.struct("received_at", "source_file", block_of("line_no"))

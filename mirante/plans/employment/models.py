@@ -37,7 +37,8 @@ MAX_DRIFT_YEARS = 10
 # A town's or an occupation's own evidence counts half once it rests on this many hirings.
 PRIOR_HIRINGS = 3
 
-# No wage counts as further than this factor from its expectation, which tames hourly rates and lost commas.
+# For those two, no wage counts as further than this factor from its expectation. That tames hourly rates
+# and lost commas, one of which could otherwise decide a small town's effect.
 WAGE_RANGE = 3
 
 

@@ -1,5 +1,8 @@
 """Compares towns by what they hire in."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from mirante.functions.codes import pad_code
 from mirante.operators.lookups import lookup
 from mirante.operators.similarity import cosine_neighbours
 from mirante.operators.sizing import collect_bounded
+from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import read_ledger
 from mirante.plans.employment.measures import reported_hirings
 from mirante.sources.tables import read_table
@@ -16,7 +20,7 @@ from mirante.workspace import materialize
 
 MIN_PROFILE_HIRINGS = 10
 MAX_SECTORS = 1000
-MAX_STARTS = 10
+STARTS = 3
 
 
 def _town_hirings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +48,13 @@ def _sector_profiles(hirings: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def _fit_segments(profiles: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means until it has settled, and start afresh in the rare case that a segment stays empty."""
-    for seed in range(MAX_STARTS):
-        kmeans = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3, predictionCol="segment")
-        model = kmeans.fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+    """K-means can settle in a poor optimum, so it starts several times and the tightest full set of segments wins."""
+    starts = (
+        KMeans(k=segments, seed=seed, initSteps=segments, maxIter=200, tol=1e-3, predictionCol="segment")
+        for seed in range(STARTS)
+    )
+    models = run_together(profiles.sparkSession, *(partial(start.fit, profiles) for start in starts))
+    return min(models, key=lambda model: (-np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost))
 
 
 def municipality_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.months import is_valid_month
 from mirante.functions.numbers import parse_money
-from mirante.operators.lookups import restrict_to
+from mirante.operators.lookups import restrict_to, with_group_totals
 from mirante.operators.statistics import value_counts
 from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import LEDGER_COLUMNS, ROW_ID, read_movements, reverse_cancelled, tag_feeds
@@ -67,12 +67,9 @@ def _files_with_twins(movements: DataFrame, digests: Sequence[Column]) -> DataFr
     files = movements.groupBy("source_file").agg(
         F.count("*").alias("records"), sums.alias("fingerprint"), F.min("received_at").alias("received_at")
     )
-    files = materialize(files, "file-fingerprints")
-    twins = files.groupBy("records", "fingerprint").agg(
-        F.count("*").alias("files"),
-        F.min_by("source_file", F.struct("received_at", "source_file")).alias("original_file"),
-    )
-    return files.join(twins.where("files > 1"), ["records", "fingerprint"])
+    arrival = F.struct("received_at", "source_file")
+    grouped = with_group_totals(materialize(files, "file-fingerprints"), ["records", "fingerprint"], arrival)
+    return grouped.where("group_size > 1").withColumn("original_file", F.col("group_first.source_file"))
 
 
 def find_duplicate_files(movements: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ def provider_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cohort", "member_name", "edition")
         .count()
     )
+    # One entry per edition, so the map stays small.
     by_edition = F.map_from_entries(F.collect_list(F.struct("edition", "count")))
     return (
         presence.groupBy("cohort", "member_name")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.text import replace_whole_value, title_case, trigrams
 from mirante.operators.components import connected_components, links_through
-from mirante.operators.lookups import lookup
+from mirante.operators.lookups import lookup, with_group_totals
 from mirante.operators.similarity import similar_sets
 from mirante.operators.tasks import run_together
 from mirante.plans.providers.cleaning import (
@@ -80,8 +80,8 @@ def _links(signs: DataFrame) -> DataFrame:
     # Names are compared only among those who share the second sign.
     second_sign = ["town", "sign"]
     marked = signs.withColumn("sign", F.expr("explode(array_union(contacts, array(street)))"))
-    shared = marked.groupBy(*second_sign).count().where("count > 1")
-    same_name, similar_name = similar_sets(marked.join(shared, second_sign, "semi"), second_sign, NAME_SIMILARITY)
+    shared = with_group_totals(marked, second_sign, "item").where("group_size > 1")
+    same_name, similar_name = similar_sets(shared, second_sign, NAME_SIMILARITY)
     by_name = same_name.select("item", "set_id").union(similar_name.select("set_a", "set_b"))
     return same_street_and_contact.union(by_name)
 

@@ -55,10 +55,9 @@ def provider_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     written = rows.select("certificado", "telefone", "email").distinct()
     contacts = written.select("certificado", F.explode(F.array(phone_key(), email_key())).alias("contact"))
     linked = connected_components(links_through(contacts, "certificado", ["contact"]))
-    sizes = linked.groupBy("component").count()
     return (
         rows.select("certificado")
         .distinct()
-        .join(linked.join(sizes, "component").withColumnRenamed("node", "certificado"), "certificado", "left")
-        .selectExpr("certificado", "nvl(component, certificado) AS group_id", "nvl(count, 1) AS group_size")
+        .join(linked.withColumnRenamed("node", "certificado"), "certificado", "left")
+        .selectExpr("certificado", "nvl(component, certificado) AS group_id", "nvl(size, 1) AS group_size")
     )

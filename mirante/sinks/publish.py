@@ -1,11 +1,13 @@
 """Publishing: delimited text for the dashboard, Parquet for analysts, and dated snapshots of either."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from mirante import folders
 from mirante.operators.tasks import run_together
 from mirante.sources.delimited import DIALECT
 from mirante.workspace import new_folder
@@ -35,6 +37,15 @@ def distinct_headings(headings: Iterable[str]) -> list[str]:
     return result
 
 
+def _overwriter(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. A mistyped path must not cost anyone other files."""
+    spark = rows.sparkSession
+    finished = folders.exists(spark, f"{path}/_SUCCESS")
+    if not finished and any(not re.match(r"part-|\w+=", name) for name in folders.names_in(spark, path)):
+        raise FileExistsError(f"{path} holds something other than an earlier output.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def sink_delimited(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None, bom: bool = False) -> None:
     """Overwrite ``path`` with headed, semicolon-separated UTF-8 files, one per task.
 
@@ -46,7 +57,7 @@ def sink_delimited(rows: DataFrame, path: str, headings: Mapping[str, str] | Non
     if bom:
         names[0] = _BYTE_ORDER_MARK + names[0]
     shown = (rows.select(*headings) if headings else rows).toDF(*names)
-    shown.write.mode("overwrite").options(**_LOSSLESS, emptyValue="").csv(path)
+    _overwriter(shown, path).options(**_LOSSLESS, emptyValue="").csv(path)
 
 
 def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -60,9 +71,9 @@ def sink_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     Rebalancing on ``partition_by`` avoids a sliver of a file per task and folder, and splits a hot folder.
     """
     if partition_by:
-        rows.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        _overwriter(rows.hint("rebalance", partition_by), path).partitionBy(partition_by).parquet(path)
     else:
-        rows.write.mode("overwrite").parquet(path)
+        _overwriter(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 

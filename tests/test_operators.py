@@ -25,6 +25,13 @@ def sparse_rows(spark):
     return frame(spark, "key string, position bigint, value bigint", rows).repartition(3)
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_block_wise_operators_equal_plain_windows(sparse_rows, as_if_large):
     whole = Window.partitionBy("key").orderBy("position")
     block = ordered.block_of("position")
@@ -52,6 +59,30 @@ def test_restriction_is_a_semi_join_either_way(spark, sparse_rows, monkeypatch,
     assert lookups.restrict_to(sparse_rows, wanted.limit(0), "key").isEmpty()
 
 
+def test_group_totals_equal_a_plain_window(sparse_rows):
+    group = Window.partitionBy("key")
+    expected = sparse_rows.dropna(subset="key").select("*", F.count("*").over(group), F.min("position").over(group))
+    assert rows_of(lookups.with_group_totals(sparse_rows, ["key"], "position")) == rows_of(expected)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        pytest.param(lambda rows: lookups.with_group_totals(rows, ["key"], "id"), id="group totals"),
+        pytest.param(lambda rows: ordered.forward_fill(rows, ["key"], "id", ["value"]), id="forward fill"),
+        pytest.param(
+            lambda rows: lookups.attach_by_block(rows, rows.groupBy("key").count(), ["key"], ordered.block_of("id")),
+            id="attach by block",
+        ),
+    ],
+)
+def test_a_hot_key_is_shared_between_tasks(spark, as_if_large, uncoalesced, operator):
+    rows = spark.range(4000, numPartitions=2).selectExpr("id", "id AS value", "if(id < 3600, -1, id) AS key")
+    tasks = Counter(row.task for row in operator(rows).withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 4000
+    assert max(tasks.values()) < 800
+
+
 def test_collecting_too_much_is_an_error_and_not_a_shorter_list(spark):
     assert len(collect_bounded(spark.range(3), 3, "labels")) == 3
     with pytest.raises(ValueError, match="more than 3 labels"):
@@ -96,7 +127,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, task_ed
     expected = {**dict.fromkeys(chain, -100), **dict.fromkeys([2**62, *range(1000, 1150)], 1000)}
     expected |= dict.fromkeys([501, 502, 503], 501)
     found = components.connected_components(frame(spark, "a bigint, b bigint", edges))
-    assert rows_of(found) == Counter(expected.items())
+    sizes = Counter(expected.values())
+    assert rows_of(found) == Counter((node, lowest, sizes[lowest]) for node, lowest in expected.items())
 
 
 def edit_distance(one: str, other: str) -> int:

@@ -42,6 +42,14 @@ def test_display_names_and_the_mark_start_every_file(spark, tmp_path):
     assert headers == [f"{BOM}Salário;SALÁRIO (2)"] * 2
 
 
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            sink_delimited(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_rerun_replaces_only_its_own_day_even_with_nothing(spark, tmp_path):
     destinations = [tmp_path / "here", tmp_path / "there"]
     for day, rows in [(1, 2), (2, 3), (2, 0)]:
