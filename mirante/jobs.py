@@ -19,7 +19,7 @@ from mirante.plans.employment import (
 )
 from mirante.plans.employment import files as employment_files
 from mirante.plans.employment import models as employment_models
-from mirante.plans.landing import code_lists, contents
+from mirante.plans.landing import code_lists, contents, imports
 from mirante.plans.providers import categories, editions, masters, matching, registry
 from mirante.plans.providers import files as provider_files
 from mirante.plans.providers import stored as stored_providers
@@ -126,6 +126,7 @@ _JOBS = (
     overview.lookup_losses,
     hierarchy.activity_hierarchy,
     code_lists.import_code_lists,
+    imports.import_deliveries,
     contents.archive_members,
     contents.workbook_cells,
     # Streams

@@ -62,8 +62,9 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, ranks: Ma
     ranked = join_null_safe(tallies, wanted, [*keys, "_bucket"])
     ranked = ranked.withColumn("_reached", F.col("_before") + F.sum("_times").over(ascending))
     reached, candidate = F.col("_reached"), F.col(value)
-    return ranked.groupBy(*keys, "count", "total").agg(
-        *(F.min(F.when(reached >= rank, candidate)).alias(name) for name, rank in ranks.items())
+    return ranked.groupBy(*keys, "count").agg(
+        F.max("total").alias("total"),
+        *(F.min(F.when(reached >= rank, candidate)).alias(name) for name, rank in ranks.items()),
     )
 
 

@@ -13,7 +13,7 @@ from mirante.plans.providers.registry import provider_registry
 from mirante.plans.revenue.outputs import revenue_by_activity, revenue_by_municipality, revenue_by_tax
 from mirante.plans.services.index import services_index
 from mirante.plans.wellbeing.indicators import wellbeing_by_region
-from mirante.sinks.publish import DEFAULT_RUN_DATE, read_published
+from mirante.sinks.publish import DEFAULT_RUN_DATE, count_published
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +49,7 @@ def dashboard_refresh(
     """Refresh the registry, revenue, well-being and services outputs, and count the records in their files."""
     finished = list(refresh_outputs(spark, data_dir, output_dir, run_date))
     counts = (
-        read_published(spark, f"{output_dir}/{name}", "first_field string").agg(
-            F.lit(step).alias("step"), F.lit(name).alias("job"), F.count("*").alias("records")
-        )
+        count_published(spark, f"{output_dir}/{name}").select(F.lit(step).alias("step"), F.lit(name).alias("job"), "*")
         for step, name in enumerate(finished, start=1)
     )
     return reduce(DataFrame.union, counts)

@@ -25,21 +25,25 @@ AREA = "employment"
 NULL_TOKENS = ("NA", "nan")
 
 
-def scan_movement_files(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The signed ledger of the sound files, and all feed files, each with its ``problem`` if it was rejected."""
+def open_movement_files(spark: SparkSession, landing_dir: str) -> tuple[DelimitedFiles, DataFrame]:
+    """The delivered files, and the headers of those that name a feed, with the ``problem`` of each unsound one."""
     delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.txt"))
     problem = F.coalesce(naming_problem("file_path"), header_problem(SOURCE_HEADINGS.values()))
-    files = delivered.headers.where(names_a_feed("file_path")).withColumn("problem", problem)
+    return delivered, delivered.headers.where(names_a_feed("file_path")).withColumn("problem", problem)
+
+
+def _ledger_of(delivered: DelimitedFiles, files: DataFrame) -> DataFrame:
     records = delivered.read(SOURCE_HEADINGS, tag_feeds(files.where("problem IS NULL"), "file_path"), NULL_TOKENS)
     typed = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in MOVEMENT_COLUMNS.items())
-    return reverse_cancelled(records.selectExpr("file_path", *typed, "tipo")), files
+    return reverse_cancelled(records.selectExpr("file_path", *typed, "tipo"))
 
 
 def employment_ledger_from_files(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the signed ledger straight from the text files below ``landing_dir/employment``."""
-    ledger, files = scan_movement_files(spark, landing_dir)
+    delivered, files = open_movement_files(spark, landing_dir)
+    ledger = _ledger_of(delivered, files)
     publish_ledger(ledger, files, output_root(spark, output_dir), run_date)
     return ledger
 
@@ -53,8 +57,8 @@ def employment_enriched_from_files(
     mirror_dirs: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish the labelled ledger straight from the text files below ``landing_dir/employment``."""
-    ledger, files = scan_movement_files(spark, landing_dir)
-    enriched = enrich_ledger(ledger, read_name_lists(spark, data_dir), keep=["file_path"])
+    delivered, files = open_movement_files(spark, landing_dir)
+    enriched = enrich_ledger(_ledger_of(delivered, files), read_name_lists(spark, data_dir), keep=["file_path"])
     root = output_root(spark, output_dir)
     sink_report(files, ["file_path"], root, "employment_enriched")
     publish_enriched(enriched, root, mirror_dirs, run_date)
@@ -62,7 +66,7 @@ def employment_enriched_from_files(
 
 
 def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Judge each ``file_path`` of ``files`` by its name, its header and the width of its ``lines``.
+    """Check each ``file_path`` of ``files`` by its name, its header and the width of its ``lines``.
 
     Lines are first counted per width, so a huge file sends only a handful of rows through the shuffle. The
     width that holds the file's first line is the regular one.

@@ -55,8 +55,8 @@ def wage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     norms = materialize(medians.select(*groups, "median_wage"), "median-wages")
     wage, median = F.col("salario"), F.col("median_wage")
     side = F.when(wage > median * OUTLIER_FACTOR, "high").when(wage * OUTLIER_FACTOR < median, "low")
-    judged = lookup(hirings, norms, groups, "inner").select(*ROW_ID, *groups, wage, median, side.alias("side"))
-    return judged.dropna(subset="side")
+    compared = lookup(hirings, norms, groups, "inner").select(*ROW_ID, *groups, wage, median, side.alias("side"))
+    return compared.dropna(subset="side")
 
 
 def wage_gap_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:

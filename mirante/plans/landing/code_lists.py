@@ -5,13 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mirante.functions.codes import pad_code
 from mirante.operators.reshape import cell, promote_header
 from mirante.sinks.publish import sink_table
 from mirante.sources.delimited import DelimitedFiles
-from mirante.sources.tables import SCHEMAS, table_path
+from mirante.sources.tables import as_table, table_path
 from mirante.sources.tree import FileTree
 from mirante.sources.workbooks import FIRST_SHEET, scan_workbook_sheets
 from mirante.workspace import materialize
@@ -74,8 +73,7 @@ def _read_lists(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
 def _checked(name: str, rows: DataFrame) -> DataFrame:
     """The list with its declared types. Notes and blank rows, which have no key, are left out."""
     keys = UNIQUE_KEYS[name]
-    typed = rows.select(*(F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
-    listed = materialize(typed.dropna(subset=keys), "code-list")
+    listed = materialize(as_table(rows, name).dropna(subset=keys), "code-list")
     entries, *distinct = listed.agg(F.count("*"), *map(F.count_distinct, keys)).first()
     if not entries:
         raise ValueError(f"The list of {name} is missing, unreadable or empty.")
@@ -88,7 +86,7 @@ def import_code_lists(spark: SparkSession, data_dir: str, landing_dir: str) -> D
     """Replace the six code lists in ``data_dir`` with those in ``landing_dir/lists``, if all of them are sound."""
     lists = {name: _checked(name, rows) for name, rows in _read_lists(spark, landing_dir).items()}
     counts = [
-        sink_table(rows, table_path(data_dir, name)).agg(F.lit(name).alias("list"), F.count("*").alias("entries"))
+        sink_table(rows, table_path(data_dir, name)).agg(F.lit(name).alias("table"), F.count("*").alias("rows"))
         for name, rows in lists.items()
     ]
     return reduce(DataFrame.union, counts)

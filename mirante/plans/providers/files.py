@@ -22,18 +22,18 @@ NULL_TOKENS = ("NA",)
 KNOWN_HEADINGS = {"certificado": "Número do Certificado", **ENTRY_HEADINGS, "leitos": "Leitos", "idiomas": "Idiomas"}
 
 
-def scan_registry_archives(archives: DataFrame) -> DataFrame:
+def scan_registry_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The first-sheet rows of every workbook in the archives, and a ``problem`` row for whatever is unreadable.
 
     The members are shuffled between the two steps, so that one large archive is decoded by many tasks.
     """
-    members = scan_zip_members(archives.select("file_path", "content"), suffix=".xlsx")
+    members = scan_zip_members(FileTree(spark, landing_dir, AREA, "*.zip").binaries(), suffix=".xlsx")
     members = members.withColumn("member_name", base_name("member_name"))
     workbooks = members.where("member_name IS NULL OR NOT startswith(member_name, '~')")
     shuffled = scatter(workbooks.withColumnRenamed("problem", "archive_problem"), "file_path", "member_no")
     rows = scan_workbook_sheets(shuffled, FIRST_SHEET)
     problem = F.coalesce("archive_problem", "problem").alias("problem")
-    return rows.select("file_path", "member_no", "member_name", "row_no", "cells", problem)
+    return rows.select("file_path", "received_at", "member_no", "member_name", "row_no", "cells", problem)
 
 
 def provider_registry_from_archives(
@@ -46,7 +46,7 @@ def provider_registry_from_archives(
     """Publish the provider directory straight from the ZIP archives below ``landing_dir/registry``."""
     root = output_root(spark, output_dir)
     # The raw rows hold the guides' contacts, so they are cached but never written.
-    with persisted(scan_registry_archives(FileTree(spark, landing_dir, AREA, "*.zip").binaries())) as rows:
+    with persisted(scan_registry_archives(spark, landing_dir)) as rows:
         sink_report(rows, ["file_path", "member_name"], root, "provider_registry")
         entries = promote_header(rows, ["file_path", "member_no"], ENTRY_HEADINGS)
         origin = ["file_path", "member_name", "row_no", "codibge"]

@@ -50,11 +50,11 @@ def publish_by_town(rows: DataFrame, municipalities: DataFrame, root: str) -> Da
 
 def publish_by_tax(rows: DataFrame, root: str) -> DataFrame:
     """Write the wide table and the rejected workbooks. Its columns depend on the data, so its cells are returned."""
-    verdicts = materialize(sheets.judge_tax_sheets(rows), "tax-sheets")
-    sink_report(verdicts, sheets.WORKBOOK, root, "revenue_by_tax")
+    checked = materialize(sheets.check_tax_sheets(rows), "tax-sheets")
+    sink_report(checked, sheets.WORKBOOK, root, "revenue_by_tax")
 
     keys = list(TAX_KEY_HEADINGS)
-    wide, taxes = transpose_table(sheets.tax_cells(rows, verdicts), keys, "imposto", "valor", ["workbook_id", "row_no"])
+    wide, taxes = transpose_table(sheets.tax_cells(rows, checked), keys, "imposto", "valor", ["workbook_id", "row_no"])
     sink_delimited(wide, f"{root}/revenue_by_tax", {**TAX_KEY_HEADINGS, **taxes})
 
     cells = wide.select(*keys, F.posexplode(F.array(*taxes).cast(f"array<{MONEY}>")).alias("index", "valor"))
@@ -79,15 +79,20 @@ def revenue_by_tax(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_by_tax(sheets.read_sheet_rows(spark, data_dir), output_root(spark, output_dir))
 
 
+def scan_revenue_workbooks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The rows of the three sheets by ``file_path``, decoded once; a workbook that lacks one has a ``problem``."""
+    workbooks = FileTree(spark, landing_dir, AREA, "*.xlsx").binaries()
+    return materialize(scan_workbook_sheets(workbooks, sheets.SHEETS, required=sheets.SHEETS), "sheet-rows")
+
+
 def revenue_from_workbooks(
     spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish all three revenue tables from the workbooks below ``landing_dir/revenue``, decoding each once.
+    """Publish all three revenue tables from the workbooks below ``landing_dir/revenue``.
 
     Returns the three stacked, as file_path, sheet, periodo, item, label and valor.
     """
-    workbooks = FileTree(spark, landing_dir, AREA, "*.xlsx").binaries().select("file_path", "content")
-    decoded = materialize(scan_workbook_sheets(workbooks, sheets.SHEETS, required=sheets.SHEETS), "sheet-rows")
+    decoded = scan_revenue_workbooks(spark, landing_dir)
     rows = decoded.where("problem IS NULL").withColumnRenamed("file_path", "workbook_id")
     root = output_root(spark, output_dir)
     by_activity, by_town, by_tax, _ = run_together(

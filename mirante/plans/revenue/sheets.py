@@ -116,7 +116,7 @@ def town_revenue(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
-def judge_tax_sheets(rows: DataFrame) -> DataFrame:
+def check_tax_sheets(rows: DataFrame) -> DataFrame:
     """Per workbook, the ``headings`` of its tax sheet and the ``problem`` that keeps it from being transposed."""
     tax = F.when((F.col("sheet") == BY_TAX) & (F.col("row_no") > 1) & (cell(1) != TOTAL), cell(1))
     taxes = rows.groupBy(*WORKBOOK).agg(F.count(tax).alias("lines"), F.count_distinct(tax).alias("taxes"))
@@ -128,13 +128,13 @@ def judge_tax_sheets(rows: DataFrame) -> DataFrame:
              WHEN taxes < lines THEN 'repeated tax'
              WHEN size(array_distinct(periods)) < size(periods) THEN 'repeated period' END
     """)
-    judged = taxes.join(headings, WORKBOOK, "left").withColumn("periods", periods)
-    return judged.select(*WORKBOOK, "headings", problem.alias("problem"))
+    checked = taxes.join(headings, WORKBOOK, "left").withColumn("periods", periods)
+    return checked.select(*WORKBOOK, "headings", problem.alias("problem"))
 
 
-def tax_cells(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row per tax and month of the sheets that ``judge_tax_sheets`` found sound."""
+def tax_cells(rows: DataFrame, checked: DataFrame) -> DataFrame:
+    """One row per tax and month of the sheets that ``check_tax_sheets`` found sound."""
     lines = sheet_of(rows, BY_TAX).where((F.col("row_no") > 1) & (cell(1) != TOTAL))
-    return unpivot_periods(of_workbooks(lines, verdicts.where("problem IS NULL")), "ano_mes", TOTAL).select(
+    return unpivot_periods(of_workbooks(lines, checked.where("problem IS NULL")), "ano_mes", TOTAL).select(
         *WORKBOOK, "row_no", "ano_mes", cell(1).alias("imposto"), parse_money("cell").alias("valor")
     )

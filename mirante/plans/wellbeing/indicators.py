@@ -47,12 +47,17 @@ def wellbeing_by_region(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish_indicators(read_indicators(spark, data_dir), towns, root).select(*PUBLISHED_HEADINGS)
 
 
+def open_indicator_files(spark: SparkSession, landing_dir: str) -> tuple[DelimitedFiles, DataFrame]:
+    """The delivered files, and their headers with the ``problem`` of each unsound one."""
+    delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.csv"), encoding="ISO-8859-1")
+    return delivered, delivered.headers.withColumn("problem", header_problem(INDICATOR_HEADINGS.values()))
+
+
 def wellbeing_from_files(
     spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the indicators straight from the Latin-1 files below ``landing_dir/wellbeing``."""
-    delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.csv"), encoding="ISO-8859-1")
-    files = delivered.headers.withColumn("problem", header_problem(INDICATOR_HEADINGS.values()))
+    delivered, files = open_indicator_files(spark, landing_dir)
     root = output_root(spark, output_dir)
     sink_report(files, ["file_path"], root, "wellbeing_by_region")
 

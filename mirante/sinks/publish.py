@@ -6,8 +6,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from mirante import folders
+from mirante.functions.numbers import sum_or_zero
 from mirante.operators.tasks import run_together
 from mirante.sources.delimited import DIALECT
 from mirante.workspace import new_folder
@@ -65,6 +67,13 @@ def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_LOSSLESS, multiLine=True).csv(path)
 
 
+def count_published(spark: SparkSession, path: str) -> DataFrame:
+    """The number of ``records`` that ``sink_delimited`` wrote, whatever their columns."""
+    records = spark.read.schema("first string").options(**_LOSSLESS).csv(path, header=False, multiLine=True)
+    files = records.groupBy("_metadata.file_name").count()
+    return files.agg(sum_or_zero(F.col("count") - 1).alias("records"))
+
+
 def sink_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite ``path`` with a Parquet table and return the stored rows.
 

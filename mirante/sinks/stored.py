@@ -5,6 +5,7 @@ Readers see a batch whole or not at all, so a job that is stopped at any point c
 
 import json
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,13 +116,13 @@ class MergedTable:
         if str(batch) in latest["batches"]:
             return
         number, schema = latest["number"] + 1, StructType.fromDDL(self._schema)
-        folder = f"{number:010d}"
+        folder = f"{number}-{uuid4().hex}"
         with persisted(changes.to(schema)) as new:
             touched = self._files_with_keys(latest["files"], new)
-            apply(self._read(touched), new).to(schema).write.mode("overwrite").parquet(f"{self._path}/data/{folder}")
+            apply(self._read(touched), new).to(schema).write.parquet(f"{self._path}/data/{folder}")
         files = sorted(set(latest["files"]) - set(touched)) + self._files_in(folder)
         version = {"number": number, "batches": [*latest["batches"], str(batch)], "files": files}
-        folders.create_text(self._spark, f"{self._path}/versions/{folder}.json", json.dumps(version))
+        folders.create_text(self._spark, f"{self._path}/versions/{number:010d}.json", json.dumps(version))
 
     def unused_files(self) -> list[str]:
         """Paths of the data files that the latest version no longer lists."""

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirante.operators.lookups import attach_by_block
@@ -52,12 +52,14 @@ class DelimitedFiles:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """One row per file: ``file_path``, ``uri`` and ``headings``, the last two null for an empty file."""
+        """One row per file: ``file_path``, and unless it is empty its ``uri``, ``received_at`` and ``headings``."""
         lines = self._tree.lines(self._encoding)
         if self._multiline:
             lines = lines.where("line != ''")
-        first_lines = lines.groupBy("uri").agg(F.min_by("line", "position").alias("line"))
-        found = first_lines.select(self._tree.relative_path("uri"), "uri", split_header("line").alias("headings"))
+        first_lines = lines.groupBy("uri", "received_at").agg(F.min_by("line", "position").alias("line"))
+        found = first_lines.select(
+            self._tree.relative_path("uri"), "uri", "received_at", split_header("line").alias("headings")
+        )
         return materialize(self._tree.listing().join(found, "file_path", "left").hint("rebalance"), "headers")
 
     def all_headings(self) -> list[str]:
@@ -76,10 +78,8 @@ class DelimitedFiles:
 
         ``files`` selects rows of ``headers``; columns added to it reach every record of the file. Absent
         headings, missing or empty fields and ``null_tokens`` give null, and surplus fields are ignored.
-        ``numbered`` adds ``record_no``, from 1 in each file, and needs ``multiline``.
+        ``numbered`` adds ``record_no``, from 1 in each file.
         """
-        if numbered and not self._multiline:
-            raise ValueError("Records can be numbered only in files that are read from start to end.")
         files = self.headers if files is None else files
         layouts = files.withColumn("positions", heading_positions("headings", headings.values())).drop("headings")
         last_position = layouts.agg(F.max(F.array_max("positions"))).first()[0]
@@ -103,8 +103,9 @@ class DelimitedFiles:
 
 
 def _number_records(records: DataFrame) -> DataFrame:
-    """A file that one task reads has consecutive row ids, so subtracting the first numbers it without a sort."""
+    """Row ids are consecutive within a split of a file, so one offset per split numbers the file without a sort."""
     stored = materialize(records.withColumn("record_no", F.monotonically_increasing_id()), "records")
-    starts = stored.groupBy("uri").agg(F.min("record_no").alias("_start"))
-    placed = attach_by_block(stored, starts, ["uri"], block_of("record_no"))
-    return placed.withColumn("record_no", F.expr("record_no - _start + 1")).drop("_start")
+    through_split = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("_split"))
+    offsets = stored.groupBy("uri", "_split").agg((through_split - F.max("record_no")).alias("_offset"))
+    placed = attach_by_block(stored, offsets, ["uri", "_split"], block_of("record_no"))
+    return placed.withColumn("record_no", F.expr("record_no + _offset")).drop("_offset")

@@ -21,7 +21,7 @@ def scan_saved_responses(tree: FileTree) -> DataFrame:
 
     responses = tree.binaries().select(
         name_part(3, "bigint").alias("response_id"),
-        F.col("modified_at").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("received_at").alias("fetched_at"),
         name_part(1, "int").alias("table_code"),
         name_part(2, "int").alias("territorial_level"),
         F.col("content").cast("string").alias("body"),

@@ -1,6 +1,8 @@
 """The input tables: one Parquet file or folder per table, read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The 22 source columns of an employment record, in their usual order.
 MOVEMENT_COLUMNS = {
@@ -67,6 +69,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """The columns of table ``name`` with their declared types; a value that does not fit becomes null."""
+    return rows.select(*(F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, oldest first, as a stream of table ``name``.
 

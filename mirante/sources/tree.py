@@ -23,11 +23,15 @@ def _decoded(content: Column, encoding: str) -> Column:
     return F.decode(content.cast("binary"), encoding)
 
 
+def _received_at() -> Column:
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
+
+
 class FileTree:
     """The files at any depth of ``root/area`` whose names match ``glob``.
 
-    Every ``file_path`` is relative to ``root``. As everywhere in Spark, names that start with a dot
-    or an underscore are hidden.
+    Every ``file_path`` is relative to ``root``, and ``received_at`` is when the file was last changed. As
+    everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
 
     def __init__(self, spark: SparkSession, root: str, area: str, glob: str = "*"):
@@ -54,19 +58,18 @@ class FileTree:
         return self.spark.createDataFrame(uris).select(self.relative_path("uri"))
 
     def binaries(self) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``content`` of the non-empty files, for formats that cannot be split."""
+        """``file_path``, ``received_at`` and ``content`` of the non-empty files, for formats that cannot be split."""
         files = self.reader().format("binaryFile").load(self.folder)
-        return files.select(
-            self.relative_path("_metadata.file_path"), F.col("modificationTime").alias("modified_at"), "content"
-        )
+        return files.select(self.relative_path("_metadata.file_path"), _received_at(), "content")
 
     def lines(self, encoding: str = "UTF-8") -> DataFrame:
-        """Every ``line`` with the ``uri`` of its file and a ``position`` that sorts in file order.
+        """Every ``line`` with its file's ``uri`` and ``received_at``, and a ``position`` that sorts in file order.
 
         Large files are read by many tasks.
         """
         return self._text.select(
             F.col("_metadata.file_path").alias("uri"),
+            _received_at(),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
             _without_carriage_return(_decoded(F.col("value"), encoding)).alias("line"),
         )

@@ -1,17 +1,20 @@
 """Jobs that start from delivered files of the smaller subjects. The damaged files are made up for the tests."""
 
+import os
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from hashlib import sha256
 
 import pytest
 
+from mirante.plans.employment.ledger import SOURCE_HEADINGS
 from mirante.plans.landing.code_lists import OUTLINE_HEADINGS, import_code_lists
 from mirante.plans.landing.contents import archive_members, workbook_cells
+from mirante.plans.landing.imports import import_deliveries
 from mirante.plans.services.index import Selection, services_index_from_files
 from mirante.plans.wellbeing.indicators import wellbeing_from_files
 from mirante.sources.tables import read_table
-from tests.builders import BOM, CODE_LISTS, answer, archive, published, rows_of, workbook, write_files
+from tests.builders import BOM, CODE_LISTS, GUIDES, answer, archive, published, rows_of, workbook, write_files
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -69,6 +72,46 @@ def test_workbook_cells_of_chosen_sheets(spark, tables, tmp_path):
     assert [record["file_path"] for record in published(tmp_path / "rejected" / "workbook_cells")] == ["b.xlsx"]
 
 
+def test_deliveries_become_the_input_tables_in_order_of_arrival(spark, tmp_path):
+    entries = workbook({"Lista": [["Nome Fantasia", "Número do Certificado"], ["Sol", "7"], ["Lua", "?"]]})
+    sheets = workbook(dict.fromkeys(["CNAE", "Município", "Receita"], [["x"]]))
+    files = {
+        "employment/MOV.txt": ";".join(["competênciadec", *SOURCE_HEADINGS.values()]) + "\n202402;202401;52\n\n;;x\n",
+        "employment/EXC.txt": "uf\n52\n",
+        "registry/z.zip": archive({"POUSADAS.xlsx": entries}),
+        "registry/2023-06-30/a.zip": archive({GUIDES: entries}),
+        "revenue/z/posto.xlsx": sheets,
+        "revenue/a/posto.xlsx": sheets,
+        "wellbeing/a.csv": "CODIBGE;Ano;Variável;Valor;Nome_Mun;Categoria\n5200011;2022;Luz;0,5".encode("latin-1"),
+        "services/8694_3_9.json": "[]",
+    }
+    landing = write_files(tmp_path / "landing", files)
+    for day, name in enumerate(files, start=1):
+        os.utime(f"{landing}/{name}", (0, NOON.replace(day=day).timestamp()))
+    assert import_deliveries(spark, str(tmp_path), landing).count() == 5
+
+    def imported(table, *columns):
+        return sorted(rows_of(read_table(spark, str(tmp_path), table), *columns))
+
+    assert imported("job_movements", "line_no", "source_file", "received_at", "competenciadec", "uf") == [
+        (1, "employment/MOV.txt", NOON, 202402, 52),
+        (2, "employment/MOV.txt", NOON, None, None),
+    ]
+    assert imported("provider_rows", "row_id", "edition", "certificado", "nome_fantasia") == [
+        (1, date(2024, 1, 3), 7, "Sol"),
+        (2, date(2024, 1, 3), None, "Lua"),
+        (3, date(2023, 6, 30), 7, ""),
+        (4, date(2023, 6, 30), None, ""),
+    ]
+    assert imported("revenue_sheet_rows", "workbook_id", "file_name", "received_at") == [
+        (1, "posto.xlsx", NOON.replace(day=5)),
+        (2, "posto.xlsx", NOON.replace(day=6)),
+    ]
+    assert imported("wellbeing_indicators") == [(5200011, None, "Luz", "0,5", 2022, 5200011, None)]
+    assert imported("survey_responses") == [(9, NOON.replace(day=8), 8694, 3, "[]")]
+    assert [r["file_path"] for r in published(tmp_path / "rejected" / "job_movements")] == ["employment/EXC.txt"]
+
+
 def list_files(**changed_rows):
     lists = CODE_LISTS | changed_rows
 

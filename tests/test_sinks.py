@@ -90,7 +90,7 @@ def test_a_large_table_rewrites_only_the_files_with_changed_keys(spark, tmp_path
         table.upsert(batch, frame(spark, SCHEMA, rows))
 
     assert rows_of(table.read()) == Counter([("a", 1), ("b", 1), (None, 5)])
-    assert {path.split("/")[-2] for path in table.unused_files()} == {"0000000002"}
+    assert table.unused_files() and all("/data/2-" in path for path in table.unused_files())
 
 
 def test_a_version_file_is_never_replaced(spark, tmp_path):

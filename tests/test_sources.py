@@ -35,7 +35,8 @@ def test_columns_are_bound_by_heading_in_every_file(spark, tmp_path):
     }
     delivered = DelimitedFiles(FileTree(spark, write_files(tmp_path / "my root", files), "in", "*.txt"))
 
-    assert rows_of(delivered.read({"one": "a", "two": "b"}, null_tokens=["NA"])) == Counter(
+    records = delivered.read({"one": "a", "two": "b"}, null_tokens=["NA"])
+    assert rows_of(records, "file_path", "one", "two") == Counter(
         [
             ("in/a+b 100%/é.txt", "1", "2"),
             ("in/a+b 100%/é.txt", "3", None),
@@ -53,10 +54,12 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, tiny_s
     lines = "".join(f"São {number};{number}\n" for number in range(300))
     root = write_files(tmp_path, {"in/big.csv": f"Município;n\n{lines}".encode("latin-1")})
     tree = FileTree(spark, root, "in")
-    records = DelimitedFiles(tree, "ISO-8859-1").read({"n": "n", "town": "Município"})
+    delivered, headings = DelimitedFiles(tree, "ISO-8859-1"), {"n": "n", "town": "Município"}
 
     assert tree.lines().select("position.file_block_start").distinct().count() > 3
-    assert rows_of(records, "n", "town") == Counter((str(number), f"São {number}") for number in range(300))
+    assert rows_of(delivered.read(headings), "n", "town") == Counter((str(n), f"São {n}") for n in range(300))
+    numbered = delivered.read(headings, numbered=True)
+    assert rows_of(numbered, "n", "record_no") == Counter((str(n), n + 1) for n in range(300))
 
 
 def test_records_with_line_breaks_are_numbered_per_file(spark, tmp_path, as_if_large):
