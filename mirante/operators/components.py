@@ -48,6 +48,7 @@ def _store(edges: DataFrame) -> DataFrame:
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root under the lowest root next to it, point every node at its root, and repeat until settled."""
     ends = [np.column_stack([batch["a"], batch["b"]]).ravel() for batch in batches]
     if not ends:
         return

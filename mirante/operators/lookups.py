@@ -9,7 +9,10 @@ from mirante.functions.text import fold_accents
 from mirante.operators.sizing import broadcast_if_small, is_small
 from mirante.workspace import materialize
 
+# The most keys that are written into a filter.
 FILTER_KEYS = 1000
+
+# The number of tasks over which one hot group can spread.
 SALTS = 1024
 
 

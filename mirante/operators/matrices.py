@@ -14,8 +14,10 @@ from mirante.operators.lookups import lookup
 from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import materialize
 
+# The most numbers and the most aggregated cells that a fit may fetch, each some 30 MB.
 MAX_PARAMETERS = 2_000_000
 LOCAL_CELLS = 1_000_000
+
 TOLERANCE = 1e-11
 MAX_STEPS = 100_000
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# With blocks of this size, a group of a billion rows needs no window over more than some 30,000.
 BLOCK_ROWS = 32_768
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mirante.workspace import materialize
 
+# A slight ridge penalty, which keeps the fit defined where terms are redundant or never occur.
 PENALTY = 0.005
 
 

@@ -1,56 +1,28 @@
-"""Exact similarity searches. None of them caps its candidates, and none makes a row of every pair."""
+"""Exact search for sets with a high Jaccard similarity, with no cap on candidates.
+
+Two sets that overlap enough must share one of their rarest tokens, early enough to leave room for the rest
+of the overlap (Xiao, Wang, Lin and Yu, WWW 2008). Only such pairs are compared, each on its whole sets.
+"""
 
 from collections.abc import Sequence
-from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirante.operators.lookups import lookup, with_group_totals
-from mirante.operators.ordered import keep_first
-from mirante.operators.tasks import scatter, send_with_tasks
+from mirante.operators.lookups import with_group_totals
+from mirante.operators.tasks import scatter
 from mirante.workspace import materialize
 
+# In a many-to-many join, a row meets at most about this many partners under one salt.
 SALT_ROWS = 500
-TILE_ITEMS = 1024
-TILE_FEATURES = 4096
 
 # Keeps products such as 0.7 * 10 from landing just above a whole number.
 _SLACK = "1e-9D"
 
 
-def nearest_name(names: DataFrame, listed: DataFrame, name: str, max_edits: int, ties: Sequence[str]) -> DataFrame:
-    """For each distinct ``name`` the nearest row of ``listed`` within ``max_edits``, with its ``distance``.
-
-    Cut a listed name into ``max_edits + 1`` pieces and one of them survives the edits, moved by
-    ``max_edits`` places at most (Li, Deng, Wang and Feng, VLDB 2012). So an equi-join on pieces finds
-    every candidate. Names without a match give no row.
-    """
-
-    def piece(text: str, shift: str = "0") -> str:
-        start, end = (f"(_length * ({number}) div {max_edits + 1})" for number in ("_part", "_part + 1"))
-        return f"substr({text}, int(greatest({start} + {shift}, 0) + 1), int({end} - {start}))"
-
-    parts, slack = F.expr(f"explode(sequence(0, {max_edits}))"), F.expr(f"explode(sequence(-{max_edits}, {max_edits}))")
-    index = (
-        listed.withColumnRenamed(name, "_listed")
-        .withColumn("_length", F.length("_listed"))
-        .withColumn("_part", parts)
-        .withColumn("_piece", F.expr(piece("_listed")))
-    )
-    probes = (
-        names.select(name, slack.alias("_longer"))
-        .withColumn("_length", F.length(name) + F.col("_longer"))
-        .withColumn("_part", parts)
-        .withColumn("_shift", slack)
-        .where(f"abs(_shift) + abs(_shift + _longer) <= {max_edits}")
-        .withColumn("_piece", F.expr(piece(name, "_shift")))
-    )
-    candidates = lookup(probes, index, ["_length", "_part", "_piece"], "inner")
-    measured = candidates.select(*listed.columns, F.levenshtein(name, "_listed", max_edits).alias("distance"))
-    return keep_first(measured.where("distance >= 0"), [name], ["distance", *ties])
+def _overlap_needed(threshold: float, size_a: str, size_b: str) -> str:
+    """SQL for the number of tokens that two sets of these sizes must share to reach the threshold."""
+    return f"{threshold / (1 + threshold)}D * ({size_a} + {size_b}) - {_SLACK}"
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_rows: str, right_id: str) -> DataFrame:
@@ -75,13 +47,12 @@ def _candidate_sets(sets: DataFrame, keys: Sequence[str], threshold: float) -> D
     ranked = counted.drop("group_first").withColumn("rest", F.row_number().over(commonest_first))
     prefixes = materialize(ranked.where(f"frequency > 1 AND rest >= {threshold}D * size - {_SLACK}"), "rare-tokens")
 
-    overlap_share = f"{threshold / (1 + threshold)}D"
     larger = prefixes.withColumnsRenamed({"set_id": "set_a", "size": "size_a", "rest": "rest_a"})
-    smaller = prefixes.where(f"rest >= 2 * {overlap_share} * size - {_SLACK}").withColumnRenamed("set_id", "set_b")
+    smaller = prefixes.where(f"rest >= {_overlap_needed(threshold, 'size', 'size')}")
     return (
-        _salted_join(larger, smaller, [*keys, "token"], "frequency", "set_b")
+        _salted_join(larger, smaller.withColumnRenamed("set_id", "set_b"), [*keys, "token"], "frequency", "set_b")
         .where("size < size_a OR (size = size_a AND set_b < set_a)")
-        .where(f"least(rest_a, rest) >= {overlap_share} * (size_a + size) - {_SLACK}")
+        .where(f"least(rest_a, rest) >= {_overlap_needed(threshold, 'size_a', 'size')}")
         .select(*keys, "set_a", "set_b")
         .distinct()
     )
@@ -92,8 +63,7 @@ def similar_sets(items: DataFrame, keys: Sequence[str], threshold: float) -> tup
 
     Items with the same tokens form one set, named after its lowest item. Returns the members
     ``(keys, item, set_id, members)`` and all pairs of different sets ``(set_a, set_b, similarity)`` whose
-    Jaccard similarity reaches ``threshold``. Candidates come from the lossless rare-token and position
-    filters of Xiao, Wang, Lin and Yu (WWW 2008), and each is checked on its whole sets.
+    Jaccard similarity reaches ``threshold``.
     """
     items = materialize(items.select(*keys, "item", "tokens"), "token-items").where("size(tokens) > 0")
     grouped = with_group_totals(items, [*keys, "tokens"], "item")
@@ -104,7 +74,7 @@ def similar_sets(items: DataFrame, keys: Sequence[str], threshold: float) -> tup
         .join(sets.selectExpr(*keys, "set_id AS set_a", "tokens AS tokens_a"), [*keys, "set_a"])
         .join(sets.selectExpr(*keys, "set_id AS set_b", "tokens AS tokens_b"), [*keys, "set_b"])
         .withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
-        .where(f"shared >= {threshold / (1 + threshold)}D * (size(tokens_a) + size(tokens_b)) - {_SLACK}")
+        .where(f"shared >= {_overlap_needed(threshold, 'size(tokens_a)', 'size(tokens_b)')}")
         .selectExpr("set_a", "set_b", "shared / (size(tokens_a) + size(tokens_b) - shared) AS similarity")
     )
     return members.drop("tokens"), pairs
@@ -122,51 +92,3 @@ def similar_items(items: DataFrame, keys: Sequence[str], threshold: float) -> Da
         .where("set_a != set_b OR one < item")
         .selectExpr(*keys, "least(one, item) AS item_a", "greatest(one, item) AS item_b", "similarity")
     )
-
-
-def _tile_neighbours(tile: pa.Table, count: int, decimals: int) -> pa.Table:
-    """Each item's best peers within one tile, from a matrix product taken in slices of features."""
-    items, rows = np.unique(tile["item"], return_inverse=True)
-    columns = tile["feature"].combine_chunks().dictionary_encode().indices.to_numpy()
-    weights = tile["weight"].to_numpy()
-    products = np.zeros((len(items), len(items)))
-    for start in range(0, columns.max() + 1, TILE_FEATURES):
-        inside = (columns >= start) & (columns < start + TILE_FEATURES)
-        dense = np.zeros((len(items), columns[inside].max() - start + 1))
-        dense[rows[inside], columns[inside] - start] = weights[inside]
-        products += dense @ dense.T
-    lengths = np.sqrt(products.diagonal())
-    cosines = products / np.outer(lengths, lengths)
-    np.fill_diagonal(cosines, 0)
-    scores = np.where(cosines > 0, cosines.round(decimals), -1)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    own, peers = np.repeat(np.arange(len(items)), best.shape[1]), best.ravel()
-    return pa.table(
-        {"item": items[own], "peer": items[peers], "similarity": cosines[own, peers], "score": scores[own, peers]}
-    )
-
-
-def cosine_neighbours(profiles: DataFrame, count: int, decimals: int = 9) -> DataFrame:
-    """Each item's ``count`` nearest peers by positive cosine: item, place, peer, similarity.
-
-    ``profiles`` has one row per bigint ``item`` and ``feature``, with a non-zero ``weight``. Items are
-    hashed into blocks, and every two blocks meet in one task, which multiplies them as matrices and
-    returns only each item's best peers. Similarities that agree to ``decimals`` tie; the lower peer wins.
-    """
-    profiles = materialize(profiles.select("item", "feature", F.col("weight").cast("double")), "profiles")
-    items = profiles.agg(F.approx_count_distinct("item")).first()[0]
-    blocks = max(4, ceil(2 * items / TILE_ITEMS))
-    tiled = (
-        profiles.withColumn("block", F.expr(f"int(pmod(xxhash64(item), {blocks}))"))
-        .withColumn("partner", F.expr(f"explode(array_remove(sequence(0, {blocks - 1}), block))"))
-        .selectExpr("item", "feature", "weight", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    )
-    send_with_tasks(__name__)
-    tiles = scatter(tiled, "low", "high").groupBy("low", "high")
-    found = tiles.applyInArrow(
-        lambda tile: _tile_neighbours(tile, count, decimals),
-        "item bigint, peer bigint, similarity double, score double",
-    )
-    once = found.where("similarity > 0").repartition("item").dropDuplicates(["item", "peer"])
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "peer"))
-    return once.select("item", place.alias("place"), "peer", "similarity").where(F.col("place") <= count)

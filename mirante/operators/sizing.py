@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+# A limit on the size in files; in memory the same rows may take some twenty times as much.
 BROADCAST_BYTES = 10 * 2**20
+
+# By default Spark gives no task less of a file than this.
 MIN_SPLIT_BYTES = 4 * 2**20
 
 

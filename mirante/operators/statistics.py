@@ -14,6 +14,8 @@ from mirante.workspace import materialize
 
 # A bucket of values spans about 6% of its lower edge, so all doubles fit in some 23,000 buckets.
 BUCKETS_PER_LOG_UNIT = 16
+
+# The leading bits of a lot that name its range.
 LOT_BITS = 12
 
 

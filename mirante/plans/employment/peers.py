@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.codes import pad_code
 from mirante.operators.lookups import lookup
-from mirante.operators.similarity import cosine_neighbours
+from mirante.operators.neighbours import cosine_neighbours
 from mirante.operators.sizing import collect_bounded
 from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import read_ledger

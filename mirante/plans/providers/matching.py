@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mirante.functions.text import strip_marks, trigrams
 from mirante.operators.components import connected_components, links_through
-from mirante.operators.similarity import nearest_name, similar_items
+from mirante.operators.similarity import similar_items
+from mirante.operators.spelling import nearest_name
 from mirante.plans.providers.cleaning import email_key, is_guide, match_key, phone_key
 from mirante.plans.providers.editions import latest_entries
 from mirante.plans.providers.registry import read_providers

@@ -18,6 +18,8 @@ from mirante.workspace import persisted
 
 Batch = int | str
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
     if paths:
@@ -42,7 +44,8 @@ class AppendTable:
         return [batch for batch in started if self.has_batch(batch)]
 
     def write(self, batch: Batch, rows: DataFrame) -> None:
-        rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
+        writer = rows.to(StructType.fromDDL(self._schema)).write.option(_MARK_SUCCESS, True)
+        writer.mode("overwrite").parquet(f"{self._path}/batch={batch}")
 
     def append(self, batch: Batch, rows: DataFrame) -> None:
         """Write a batch unless it is complete already."""

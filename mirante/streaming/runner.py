@@ -1,12 +1,12 @@
 """How a stream is paced, where its state lives, and how its updates reach a stored table."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mirante.session import overridden
 from mirante.sinks.stored import MergedTable
 from mirante.sources.tables import stream_table
 
@@ -40,22 +40,6 @@ class Pace:
         self.start(writer, folder).awaitTermination()
 
 
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def keep_current(
     aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace, state: Mapping[str, str]
 ) -> DataFrame:
@@ -70,7 +54,8 @@ def keep_current(
         else:
             table.upsert(batch, changed)
 
-    with _overridden(spark, state):
+    # A stream copies the session's settings when it starts, so they need to hold only for that moment.
+    with overridden(spark, state):
         query = pace.start(aggregate.writeStream.outputMode("update").foreachBatch(store), folder)
     query.awaitTermination()
     return table.read()

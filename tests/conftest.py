@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from mirante.operators import components, ordered, similarity, sizing
-from mirante.session import build_session
+from mirante.operators import components, neighbours, ordered, similarity, sizing
+from mirante.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -14,7 +15,9 @@ from tests.builders import write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         # Tests run many short plans, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": (
@@ -48,15 +51,20 @@ def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Changes session settings until the end of the test."""
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(overridden(spark, settings))
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[dict], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes small inputs take the paths meant for large ones: no broadcast, many blocks, salts and passes."""
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(sizing, "MIN_SPLIT_BYTES", 0)
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 4)
     monkeypatch.setattr(similarity, "SALT_ROWS", 2)
-    monkeypatch.setattr(similarity, "TILE_ITEMS", 6)
-    monkeypatch.setattr(similarity, "TILE_FEATURES", 3)
+    monkeypatch.setattr(neighbours, "TILE_ITEMS", 6)
+    monkeypatch.setattr(neighbours, "TILE_FEATURES", 3)
     monkeypatch.setattr(components, "TASK_EDGES", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mirante.operators import components, lookups, matrices, ordered, series, similarity, statistics
+from mirante.operators import components, lookups, matrices, ordered, series, similarity, spelling, statistics
 from mirante.operators.regression import Design, fit_mean, fit_probability
 from mirante.operators.sizing import collect_bounded
 from tests.builders import frame, rows_of
@@ -25,13 +25,6 @@ def sparse_rows(spark):
     return frame(spark, "key string, position bigint, value bigint", rows).repartition(3)
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_block_wise_operators_equal_plain_windows(sparse_rows, as_if_large):
     whole = Window.partitionBy("key").orderBy("position")
     block = ordered.block_of("position")
@@ -76,7 +69,8 @@ def test_group_totals_equal_a_plain_window(sparse_rows):
         ),
     ],
 )
-def test_a_hot_key_is_shared_between_tasks(spark, as_if_large, uncoalesced, operator):
+def test_a_hot_key_is_shared_between_tasks(spark, as_if_large, configure, operator):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(4000, numPartitions=2).selectExpr("id", "id AS value", "if(id < 3600, -1, id) AS key")
     tasks = Counter(row.task for row in operator(rows).withColumn("task", F.spark_partition_id()).collect())
     assert tasks.total() == 4000
@@ -146,7 +140,7 @@ def test_nearest_name_misses_nothing(spark):
     listed = list(enumerate(random.sample(names, 30)))
     nearest = {name: min((edit_distance(name, entry), code) for code, entry in listed) for name in names}
     asked = frame(spark, "name string", [(name,) for name in names])
-    found = similarity.nearest_name(asked, frame(spark, "code int, name string", listed), "name", 2, ["code"])
+    found = spelling.nearest_name(asked, frame(spark, "code int, name string", listed), "name", 2, ["code"])
     expected = [(name, distance, code) for name, (distance, code) in nearest.items() if distance <= 2]
     assert rows_of(found, "name", "distance", "code") == Counter(expected)
 

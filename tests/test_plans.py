@@ -7,6 +7,7 @@ import pytest
 from mirante.jobs import JOBS
 from mirante.operators import sizing
 from mirante.operators.lookups import lookup
+from mirante.plans.employment.ledger import read_ledger
 from mirante.sources.tables import read_table
 
 
@@ -34,6 +35,11 @@ def test_the_main_table_reads_five_columns_and_shuffles_once(spark, data_dir):
     assert len(scanned.split(",")) == 5
 
 
+def test_the_choice_of_state_reaches_the_parquet_reader(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "EqualTo(uf,52)" in final_plan(read_ledger(spark, data_dir).where("uf = 52").select("tipo"))
+
+
 @pytest.mark.parametrize("name", ["hiring_wage_percentiles", "tourism_location_quotient"])
 def test_two_level_aggregates_share_one_scan_of_the_ledger(spark, data_dir, name):
     assert final_plan(JOBS[name](spark, data_dir)).count("FileScan parquet [source_file") == 1

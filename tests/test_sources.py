@@ -3,8 +3,6 @@
 import zipfile
 from collections import Counter
 
-import pytest
-
 from mirante.sources.archives import scan_zip_members
 from mirante.sources.delimited import DelimitedFiles, header_problem
 from mirante.sources.responses import parse_responses
@@ -17,13 +15,6 @@ def binaries(spark, **contents):
     return frame(spark, "name string, content binary", contents.items())
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_columns_are_bound_by_heading_in_every_file(spark, tmp_path):
     files = {
         "in/a+b 100%/é.txt": f"{BOM}a;b\r\n1;2\r\n\r\n3\r\n",
@@ -50,7 +41,8 @@ def test_columns_are_bound_by_heading_in_every_file(spark, tmp_path):
     assert rows_of(problems) == Counter([("in/lacking.txt", "missing headings: b"), ("in/empty.txt", "empty file")])
 
 
-def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, tiny_splits, as_if_large):
+def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, configure, as_if_large):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
     lines = "".join(f"São {number};{number}\n" for number in range(300))
     root = write_files(tmp_path, {"in/big.csv": f"Município;n\n{lines}".encode("latin-1")})
     tree = FileTree(spark, root, "in")
