@@ -10,6 +10,7 @@ from mirante.plans.employment import (
     ledger,
     loads,
     peers,
+    profiles,
     quality,
     sample,
     seasons,
@@ -48,8 +49,10 @@ _JOBS = (
     cancellations.cancellation_pairing,
     quality.movement_quarantine,
     quality.duplicate_deliveries,
-    quality.movement_column_profile,
-    quality.distinct_wages,
+    profiles.movement_column_profile,
+    profiles.distinct_wages,
+    profiles.unknown_movement_codes,
+    profiles.employment_release_check,
     balances.net_jobs_by_region_month,
     balances.tourism_jobs_by_group,
     balances.workforce_profile_cube,
@@ -60,9 +63,11 @@ _JOBS = (
     wages.approx_wage_quantiles,
     wages.wage_outliers,
     wages.wage_gap_by_sex,
+    wages.tourism_wage_pressure,
     wages.wage_place_premium,
     specialisation.top_occupations_by_region,
     specialisation.tourism_location_quotient,
+    specialisation.tourism_shift_share,
     specialisation.frequent_job_kinds,
     specialisation.approx_distinct_job_kinds,
     peers.similar_municipalities,

@@ -46,9 +46,13 @@ def reported_hirings(ledger: DataFrame) -> DataFrame:
     return reported(ledger.where(is_hiring()))
 
 
+def with_positive_wage(ledger: DataFrame) -> DataFrame:
+    """The rows with a positive wage, which replaces the text in ``salario``."""
+    return with_costly_column(ledger, "salario", parse_money("salario")).where("salario > 0")
+
+
 def paid_hirings(ledger: DataFrame) -> DataFrame:
-    """Reported hirings with a positive wage, which replaces the text in ``salario``."""
-    return with_costly_column(reported_hirings(ledger), "salario", parse_money("salario")).where("salario > 0")
+    return with_positive_wage(reported_hirings(ledger))
 
 
 def in_valid_months(ledger: DataFrame) -> DataFrame:

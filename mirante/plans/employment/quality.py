@@ -1,4 +1,4 @@
-"""Checks on the employment records as they were delivered, before any sign is reversed."""
+"""Finds the employment rows and files that should not count, by their values as delivered."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from mirante.functions.months import is_valid_month
 from mirante.functions.numbers import parse_money
 from mirante.operators.lookups import restrict_to, with_group_totals
-from mirante.operators.statistics import value_counts
 from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import LEDGER_COLUMNS, ROW_ID, read_movements, reverse_cancelled, tag_feeds
 from mirante.plans.employment.measures import is_hiring, is_separation
@@ -88,23 +87,3 @@ def find_duplicate_files(movements: DataFrame) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment files that were sent again under another path, which the ledger would count twice."""
     return find_duplicate_files(read_movements(spark, data_dir))
-
-
-def movement_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed and source column: rows, nulls, the exact distinct count and the commonest value."""
-    counts = value_counts(tag_feeds(read_movements(spark, data_dir)), ["tipo"], list(MOVEMENT_COLUMNS))
-    return counts.groupBy("tipo", "column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-        F.count("value").alias("distinct_count"),
-        F.expr("min_by(value, struct(-count, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
-        F.expr("max(if(value IS NULL, 0, count)) AS top_count"),
-    )
-
-
-def distinct_wages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wage that occurs, with its rows and its number of spellings. Unreadable ones share the null row."""
-    spellings = tag_feeds(read_movements(spark, data_dir)).groupBy(F.col("salario").alias("text")).count()
-    return spellings.groupBy(parse_money("text").alias("salario")).agg(
-        F.sum("count").alias("movements"), F.count("text").alias("spellings")
-    )

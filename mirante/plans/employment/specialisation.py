@@ -1,9 +1,10 @@
 """Which work is done where. A job kind is an activity together with an occupation."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.codes import pad_code
+from mirante.functions.numbers import ratio, sums_of
 from mirante.operators.lookups import lookup
 from mirante.plans.activities.tourism import with_tourism_group
 from mirante.plans.employment.ledger import read_ledger
@@ -49,7 +50,7 @@ def tourism_location_quotient(spark: SparkSession, data_dir: str) -> DataFrame:
     towns = tagged.groupBy("uf", "municipio", "atividade").agg(F.count("*").alias("hirings"))
     states = towns.groupBy("uf", "atividade").agg(F.sum("hirings").alias("hirings"))
 
-    def share_within(*place: str):
+    def share_within(*place: str) -> Column:
         return F.col("hirings") / F.sum("hirings").over(Window.partitionBy(*place))
 
     state_shares = states.select("uf", "atividade", share_within("uf").alias("state_share"))
@@ -60,6 +61,35 @@ def tourism_location_quotient(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tourism_shift_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each region's tourism hirings changed on the year before, in three parts that add up to the change.
+
+    ``overall`` is what the growth of all regions would have brought, ``mix`` what the region's own blend of
+    tourism groups added to that, and ``local`` the rest: how it did against the same groups elsewhere.
+    """
+    hirings = in_valid_months(reported_hirings(read_ledger(spark, data_dir)))
+    tourism = with_tourism_group(hirings, read_table(spark, data_dir, "tourism_activities"), "inner")
+    placed = with_region(tourism, read_table(spark, data_dir, "municipalities")).dropna(subset="regiao_turistica")
+    cell = ["regiao_turistica", "atividade"]
+    this_and_next_year = "stack(2, ano, count, 0L, ano + 1, 0L, count) AS (ano, hirings, year_before)"
+
+    def growth(*scope: str) -> Column:
+        peers = Window.partitionBy("ano", *scope)
+        return ratio(F.sum("hirings").over(peers), F.sum("year_before").over(peers)) - 1
+
+    return (
+        placed.groupBy(*cell, "ano")
+        .count()
+        .selectExpr(*cell, this_and_next_year)
+        .withColumns({"of_all": growth(), "of_group": F.coalesce(growth("atividade"), growth())})
+        .where("of_all > -1")
+        .withColumns({"overall": F.expr("year_before * of_all"), "mix": F.expr("year_before * (of_group - of_all)")})
+        .groupBy("regiao_turistica", "ano")
+        .agg(*sums_of("hirings", "year_before", "overall", "mix"))
+        .withColumn("local", F.expr("hirings - year_before - overall - mix"))
+    )
+
+
 def _with_job_kind(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=JOB_KIND).withColumn("subclasse", pad_code("subclasse"))
 

@@ -1,6 +1,6 @@
 """The employment jobs restated in DuckDB SQL."""
 
-from mirante.functions.sql import banded, decoded, first_day, literals, money, month_of, number, padded
+from mirante.functions.sql import banded, decoded, first_day, literals, money, month_of, number, padded, valid_month
 from mirante.plans.activities.sql import ACTIVITY_HIERARCHY, TOURISM_GROUPS
 from mirante.plans.employment import codebooks
 from mirante.plans.employment.ledger import SOURCE_HEADINGS
@@ -108,6 +108,27 @@ DISTINCT_WAGES = f"""
 SELECT wage AS salario, count(*) AS movements, count(DISTINCT m.salario) AS spellings FROM {MOVEMENTS} m GROUP BY wage
 """
 
+UNKNOWN_MOVEMENT_CODES = f"WITH m AS {MOVEMENTS} " + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, {name} AS code, count(*) AS movements,
+       min(competenciadec) FILTER ({valid_month("competenciadec")}) AS first_release,
+       max(competenciadec) FILTER ({valid_month("competenciadec")}) AS last_release
+FROM m WHERE {name} NOT IN ({literals(labels)}) GROUP BY {name}
+"""
+    for name, labels in {"uf": codebooks.STATES, **codebooks.CODEBOOKS}.items()
+)
+
+EMPLOYMENT_RELEASE_CHECK = f"""
+WITH monthly AS (SELECT tipo, {first_day("competenciadec")} AS data, count(*) AS total
+                 FROM {MOVEMENTS} WHERE {valid_month("competenciadec")} GROUP BY 1, 2),
+grid AS (SELECT tipo, {ALL_MONTHS} AS data FROM (SELECT DISTINCT tipo FROM monthly))
+SELECT tipo, {month_of("data")} AS competenciadec, coalesce(total, 0) AS movements,
+       avg(total) OVER (PARTITION BY tipo ORDER BY data ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS usual,
+       CASE WHEN total IS NULL THEN 'missing' WHEN total * 1.5 < usual THEN 'low'
+            WHEN total > usual * 1.5 THEN 'high' ELSE 'ok' END AS status
+FROM grid LEFT JOIN monthly USING (tipo, data)
+"""
+
 NET_JOBS_BY_REGION_MONTH = f"""
 SELECT regiao_turistica, competenciamov, sum(weight * hiring::INT)::BIGINT AS admissoes,
        sum(weight * separation::INT)::BIGINT AS desligamentos, sum(sign)::BIGINT AS saldo
@@ -180,6 +201,13 @@ FROM (SELECT *, avg(wage) FILTER (sexo = 1) OVER (PARTITION BY uf, ano, cbo2002o
 GROUP BY uf, ano HAVING women > 0 AND men > 0
 """
 
+TOURISM_WAGE_PRESSURE = f"""
+SELECT atividade, competenciamov, median(wage::DOUBLE) FILTER (hiring) AS hiring_wage,
+       median(wage::DOUBLE) FILTER (separation) AS leaving_wage, hiring_wage / leaving_wage AS pressure
+FROM {MOVEMENTS} WHERE tipo <> 'EXC' AND data IS NOT NULL AND wage > 0 AND (hiring OR separation)
+GROUP BY atividade, competenciamov
+"""
+
 TOP_OCCUPATIONS_BY_REGION = f"""
 SELECT regiao_turistica, ano,
        row_number() OVER (PARTITION BY regiao_turistica, ano ORDER BY admissoes DESC, cbo2002ocupacao)::INT AS place,
@@ -199,6 +227,21 @@ FROM (SELECT uf, municipio, atividade, count(*) AS hirings FROM {HIRINGS}
 QUALIFY atividade IS NOT NULL
 """
 
+TOURISM_SHIFT_SHARE = f"""
+WITH cells AS (SELECT regiao_turistica, atividade, ano, count(*) AS n FROM {HIRINGS}
+               WHERE regiao_turistica IS NOT NULL AND atividade IS NOT NULL AND ano IS NOT NULL GROUP BY ALL),
+paired AS (SELECT regiao_turistica, atividade, ano, coalesce(n, 0) AS now, coalesce(earlier, 0) AS before
+           FROM cells FULL JOIN (SELECT regiao_turistica, atividade, ano + 1 AS ano, n AS earlier FROM cells)
+           USING (regiao_turistica, atividade, ano)
+           WHERE ano IN (SELECT ano FROM cells) AND ano - 1 IN (SELECT ano FROM cells)),
+expected AS (SELECT *, before * sum(now) OVER everyone / sum(before) OVER everyone AS like_all,
+                    before * sum(now) OVER peers / greatest(sum(before) OVER peers, 1) AS like_peers
+             FROM paired WINDOW everyone AS (PARTITION BY ano), peers AS (PARTITION BY ano, atividade))
+SELECT regiao_turistica, ano, sum(now)::BIGINT AS hirings, sum(before)::BIGINT AS year_before,
+       sum(like_all - before) AS overall, sum(like_peers - like_all) AS mix, sum(now - like_peers) AS "local"
+FROM expected GROUP BY ALL
+"""
+
 FREQUENT_JOB_KINDS = f"""
 SELECT activity AS subclasse, cbo2002ocupacao, count(*) AS hirings FROM {HIRINGS}
 WHERE activity IS NOT NULL AND cbo2002ocupacao IS NOT NULL

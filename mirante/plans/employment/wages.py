@@ -10,7 +10,14 @@ from mirante.operators.statistics import exact_percentiles, order_statistics
 from mirante.plans.activities.tourism import with_tourism_group
 from mirante.plans.employment.codebooks import FEMALE, MALE
 from mirante.plans.employment.ledger import ROW_ID, read_ledger
-from mirante.plans.employment.measures import in_valid_months, paid_hirings
+from mirante.plans.employment.measures import (
+    in_valid_months,
+    is_hiring,
+    is_separation,
+    paid_hirings,
+    reported,
+    with_positive_wage,
+)
 from mirante.sources.tables import read_table
 from mirante.workspace import materialize
 
@@ -83,6 +90,23 @@ def wage_gap_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.where("women > 0 AND men > 0")
 
 
+def tourism_wage_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median wage of those hired over that of those who left, per tourism group and month.
+
+    Above 1, employers pay newcomers more than the people they replace, a sign that labour is scarce. The null
+    group is all other activities.
+    """
+    moves = reported(in_valid_months(read_ledger(spark, data_dir))).where(is_hiring() | is_separation())
+    tagged = with_tourism_group(with_positive_wage(moves), read_table(spark, data_dir, "tourism_activities"))
+    group = ["atividade", "competenciamov"]
+    medians = exact_percentiles(tagged.withColumn("hired", is_hiring()), [*group, "hired"], "salario", {"wage": 0.5})
+    sides = medians.groupBy(*group).agg(
+        F.expr("max(wage) FILTER (WHERE hired) AS hiring_wage"),
+        F.expr("max(wage) FILTER (WHERE NOT hired) AS leaving_wage"),
+    )
+    return sides.withColumn("pressure", F.col("hiring_wage") / F.col("leaving_wage"))
+
+
 def wage_place_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each town pays more or less than others for the same occupations.
 

@@ -49,10 +49,20 @@ TERRITORY_LABELS = {
     "country_code": "Brasil (Código)",
     "country": "Brasil",
 }
+
+# Fields that only the published table carries along.
+DESCRIPTIVE_LABELS = {
+    "month_name": "Mês",
+    "level_code": "Nível Territorial (Código)",
+    "level": "Nível Territorial",
+    "unit_code": "Unidade de Medida (Código)",
+    "unit": "Unidade de Medida",
+}
 PUBLISHED_HEADINGS = {
     "territorio_codigo": "Brasil e Unidade da Federação (Código)",
     "territorio": "Brasil e Unidade da Federação",
     **LABELS,
+    **DESCRIPTIVE_LABELS,
 }
 
 # Replacements that shorten a variable's name for the dashboard's legend.
@@ -69,7 +79,7 @@ def parse_selected(responses: DataFrame, selection: Selection = Selection()) ->
     """The elements, or the ``problem``, of every answer for the selected table and levels."""
     wanted = (F.col("table_code") == selection.table) & F.col("territorial_level").isin(*selection.levels)
     bodies = spread(responses.where(wanted).select("response_id", "fetched_at", "body"), "response_id")
-    return parse_responses(bodies, {**LABELS, **TERRITORY_LABELS})
+    return parse_responses(bodies, LABELS | TERRITORY_LABELS | DESCRIPTIVE_LABELS)
 
 
 def observations(elements: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -103,13 +113,13 @@ def read_figures(spark: SparkSession, data_dir: str, selection: Selection = Sele
 def publish_index(responses: DataFrame, selection: Selection, root: str) -> DataFrame:
     """Write the table and the list of unreadable answers, parsing each answer once."""
     elements = materialize(parse_selected(responses, selection), "elements")
-    table = observations(elements, selection).drop("fetched_at")
+    table = observations(elements, selection)
     run_together(
         responses.sparkSession,
         lambda: sink_delimited(table, f"{root}/services_index", PUBLISHED_HEADINGS),
         lambda: sink_report(elements, ["response_id"], root, "services_index"),
     )
-    return table
+    return table.drop("fetched_at", *DESCRIPTIVE_LABELS)
 
 
 def services_index(
