@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from mirante.operators.lookups import attach_by_block
 from mirante.operators.ordered import block_of
-from mirante.operators.reshape import cells_by_position, heading_positions, in_order_of_appearance
-from mirante.sources.tree import FileTree
+from mirante.operators.reshape import cell, cells_by_position, differs_from, heading_positions, in_order_of_appearance
+from mirante.sources.tree import FileTree, without_carriage_return
 from mirante.workspace import materialize
 
 SEPARATOR = ";"
@@ -78,29 +78,38 @@ class DelimitedFiles:
 
         ``files`` selects rows of ``headers``; columns added to it reach every record of the file. Absent
         headings, missing or empty fields and ``null_tokens`` give null, and surplus fields are ignored.
-        ``numbered`` adds ``record_no``, from 1 in each file.
+        ``numbered`` adds ``record_no``, from 1 in each file; ``multiline`` files always get it.
         """
         files = self.headers if files is None else files
         layouts = files.withColumn("positions", heading_positions("headings", headings.values())).drop("headings")
         last_position = layouts.agg(F.max(F.array_max("positions"))).first()[0]
-        records = self._scan(width=max(last_position or 0, 0) + 1)
-        if numbered:
-            records = _number_records(records)
-        block = block_of("record_no") if numbered else F.col("_split")
+        width = max(last_position or 0, 0) + 1
+        if self._multiline:
+            records = self._scan_with_line_breaks(width)
+        else:
+            records = _number_records(self._scan(width)) if numbered else self._scan(width)
+        block = block_of("record_no") if "record_no" in records.columns else F.col("_split")
         named = cells_by_position(attach_by_block(records, layouts, ["uri"], block), headings).drop("uri", "_split")
         return named.replace(list(null_tokens), None, list(headings)) if null_tokens else named
 
-    def _scan(self, width: int) -> DataFrame:
+    def _scan(self, width: int, **options) -> DataFrame:
         # One spare column makes Spark prune, and a pruned scan takes short and long lines in its stride.
         fields = [f"_c{index}" for index in range(width + 1)]
         reader = self._tree.reader().schema(", ".join(f"{field} string" for field in fields))
-        records = reader.options(**DIALECT, encoding=self._encoding, multiLine=self._multiline).csv(self._tree.folder)
+        records = reader.options(**DIALECT, encoding=self._encoding).csv(self._tree.folder, **options)
         return records.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.array(*fields[:width]).alias("cells"),
         )
 
+    def _scan_with_line_breaks(self, width: int) -> DataFrame:
+        """Ends records at LF. Left to detect CRLF by itself, the parser would also change it inside quoted fields."""
+        records = self._scan(width, multiLine=True, lineSep="\n", header=False).where(differs_from(cell(1), "\r"))
+        cells = F.transform("cells", lambda field: F.nullif(without_carriage_return(field), F.lit("")))
+        with_header = _number_records(records.withColumn("cells", cells))
+        return with_header.withColumn("record_no", F.col("record_no") - 1).where("record_no > 0")
+
 
 def _number_records(records: DataFrame) -> DataFrame:
     """Row ids are consecutive within a split of a file, so one offset per split numbers the file without a sort."""

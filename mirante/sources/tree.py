@@ -12,7 +12,8 @@ from mirante import folders
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 
 
-def _without_carriage_return(line: Column | str) -> Column:
+def without_carriage_return(line: Column | str) -> Column:
+    """Drop what is left of a CRLF after splitting at the LF."""
     return F.left(line, F.length(line) - F.endswith(line, F.lit("\r")).cast("int"))
 
 
@@ -71,7 +72,7 @@ class FileTree:
             F.col("_metadata.file_path").alias("uri"),
             _received_at(),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-            _without_carriage_return(_decoded(F.col("value"), encoding)).alias("line"),
+            without_carriage_return(_decoded(F.col("value"), encoding)).alias("line"),
         )
 
 
@@ -81,4 +82,4 @@ def split_lines(files: DataFrame) -> DataFrame:
     lines = files.where("length(content) > 0").select(
         "file_path", F.posexplode(F.split(text, "\n")).alias("position", "line")
     )
-    return lines.withColumn("line", _without_carriage_return("line"))
+    return lines.withColumn("line", without_carriage_return("line"))

@@ -55,11 +55,13 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, config
 
 
 def test_records_with_line_breaks_are_numbered_per_file(spark, tmp_path, as_if_large):
-    files = {"in/1.csv": f'{BOM}a;b\r\n"x\ny";\\\r\n\r\n;z\r\n', "in/2.csv": "\nb\n" + "\n".join("123456789")}
+    crlf = f'{BOM}a;b\r\n"x\ny";\\\r\n\r\n;"z\r\n""q"""\r\n5" pipe;\r\n"";""\r\n'
+    files = {"in/1.csv": crlf, "in/2.csv": "\nb\n" + "\n".join("123456789"), "in/3.csv": "\r\na\r\nlast"}
     delivered = DelimitedFiles(FileTree(spark, write_files(tmp_path, files), "in"), multiline=True)
     records = delivered.read({"a": "a", "b": "b"}, numbered=True)
 
-    expected = [("in/1.csv", 1, "x\ny", "\\"), ("in/1.csv", 2, None, "z")]
+    expected = [("in/1.csv", 1, "x\ny", "\\"), ("in/1.csv", 2, None, 'z\r\n"q"'), ("in/1.csv", 3, '5" pipe', None)]
+    expected += [("in/1.csv", 4, None, None), ("in/3.csv", 1, "last", None)]
     expected += [("in/2.csv", n, None, str(n)) for n in range(1, 10)]
     assert rows_of(records, "file_path", "record_no", "a", "b") == Counter(expected)
 
