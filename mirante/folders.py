@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can read."""
 
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_readable_names(spark: SparkSession, folder: str) -> None:
+    """Fail where Java would silently overlook files: local ones with accents, under the plain C locale."""
+    if spark._jvm.System.getProperty("sun.jnu.encoding") != "ANSI_X3.4-1968":
+        return
+    scheme, _, path = qualified(spark, folder).partition(":")
+    if scheme == "file" and not all(entry.name.isascii() for entry in Path(path).rglob("*")):
+        raise RuntimeError(f"{folder} has names with accents. Start Spark under a UTF-8 locale, such as C.UTF-8.")
+
+
 def input_files(scan: DataFrame) -> list[str]:
     """The URIs of a scan's files, fetched at once; ``DataFrame.inputFiles`` calls the JVM twice per file."""
     return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles()).split()

@@ -17,6 +17,8 @@ from mirante.plans.wellbeing.indicators import read_indicators
 from mirante.workspace import materialize
 
 AREA_YEAR = ("area_id", "ano")
+
+# The sums behind the gap filling grow with the cube of this number.
 MAX_VARIABLES = 120
 
 # A spread below this share of the mean is left over from averaging, and the variable is constant.
@@ -24,9 +26,12 @@ CONSTANT_SPREAD = 1e-12
 
 # One cell in this many is hidden from learning, so that the estimates can be measured against it.
 HIDE_ONE_IN = 10
-RIDGE_PENALTY = 0.01
+
+# The estimate for a variable of which nothing is known.
 SCALE_MIDDLE = 0.5
 
+RIDGE_PENALTY = 0.01
+
 
 def _value_arrays(indicators: DataFrame) -> tuple[DataFrame, list[str]]:
     """Per area and year the mean ``values`` of the variables, null where missing; and those variables, sorted."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mirante.sources.tree import FileTree
 
-_FILE_NAME = r"(?:^|/)(\d+)_(\d+)_(\d+)\.json\z"
+_FILE_NAME = r"(?:^|/)(\d+)_(\d+)_(-?\d+)\.json\z"
 
 
 def scan_saved_responses(tree: FileTree) -> DataFrame:

@@ -40,6 +40,7 @@ class FileTree:
         self.folder = f"{root}/{area}"
         self._glob = glob
         self._root_path = re.sub(_SCHEME_AND_HOST, "", folders.qualified(spark, root)).rstrip("/")
+        folders.require_readable_names(spark, self.folder)
 
     def reader(self) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self._glob)

@@ -56,6 +56,15 @@ def test_region_balance(feed, awkward_dir):
     assert_matches_sql(feed(job, "job_movements", "line_no % 3"), sql.STREAM_REGION_BALANCE, awkward_dir)
 
 
+def test_a_batch_that_is_lost_from_the_cache_is_not_counted_twice(spark, feed, awkward_dir, monkeypatch):
+    def compute_and_lose(rows):
+        rows.write.format("noop").mode("overwrite").save()
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", compute_and_lose)
+    windows = feed(employment.stream_arrival_windows, "job_movements", "line_no % 3")
+    assert_matches_sql(windows, sql.STREAM_ARRIVAL_WINDOWS, awkward_dir)
+
+
 def test_status_alerts(feed, awkward_dir):
     alerts = feed(stream_provider_status, "provider_rows", "greatest(quarter(edition) - 2, 0)")
     assert_matches_sql(alerts, sql.STREAM_PROVIDER_STATUS, awkward_dir)
