@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from mirante.operators import components, neighbours, ordered, similarity, sizing
 from mirante.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.large import plans_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -58,13 +58,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes small inputs take the paths meant for large ones: no broadcast, many blocks, salts and passes."""
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(sizing, "MIN_SPLIT_BYTES", 0)
-    monkeypatch.setattr(ordered, "BLOCK_ROWS", 4)
-    monkeypatch.setattr(similarity, "SALT_ROWS", 2)
-    monkeypatch.setattr(neighbours, "TILE_ITEMS", 6)
-    monkeypatch.setattr(neighbours, "TILE_FEATURES", 3)
-    monkeypatch.setattr(components, "TASK_EDGES", 3)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with plans_for_large_data(spark):
+        yield
