@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that ``create_scratch`` made in this run. Nothing else is ever removed.
+_SCRATCH: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -72,4 +75,12 @@ def create_scratch(spark: SparkSession, parent: str, label: str) -> str:
     system, location = _locate(spark, f"{parent}/{label}-{uuid4().hex}")
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    _SCRATCH.add(folder := system.makeQualified(location).toString())
+    return folder
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of ``create_scratch`` before the application ends. Any other folder is a ``KeyError``."""
+    _SCRATCH.remove(folder)
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -1,23 +1,22 @@
-"""Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by random contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass merges every node into the neighbour with the lowest hash. That removes a constant share of
-the nodes whatever the shape of the graph, long chains included, and needs only joins and minima, which
-Spark splits and pre-aggregates even around a hub.
+Each pass gives every node a fresh random rank, brings each node's edges together, and merges whatever is
+connected within one batch of edges into its node of lowest rank. A node that was merged in several batches ties
+their roots together; those ties are the edges of the next pass, and the passes go on until no edge is left.
+That removes a constant share of the nodes whatever the shape of the graph, long chains included. The result
+does not depend on which edges share a batch, so Spark is free to split the edges of a hub between tasks.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirante.operators.lookups import with_group_totals
 from mirante.operators.tasks import send_with_tasks
-from mirante.workspace import materialize
-
-# A graph that has shrunk to this many edges (16 MB) is finished by a single task.
-TASK_EDGES = 1_000_000
+from mirante.workspace import materialize, release
 
 
 def links_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -26,53 +25,48 @@ def links_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFram
     return members.where("group_size > 1").selectExpr("a", "group_first AS b")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node the one with the lowest hash among itself and its neighbours."""
-    own, others = f"xxhash64({seed}, node)", f"xxhash64({seed}, other)"
-    leader = F.expr(f"min_by(if({own} <= {others}, node, other), least({own}, {others}))")
-    return _both_ways(edges).groupBy("node").agg(leader.alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-    return edges
-
-
-def _store(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _roots_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook each root under the lowest root next to it, point every node at its root, and repeat until settled."""
-    ends = [np.column_stack([batch["a"], batch["b"]]).ravel() for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-    a, b = places[0::2], places[1::2]
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        places, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        ranks[places] = np.concatenate([batch["rank_a"], batch["rank_b"]])
+        by_rank = np.argsort(ranks)
+        a, b = np.argsort(by_rank)[places].reshape(2, -1)
+        root = np.arange(len(ranks))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        nodes = ends.dictionary.take(by_rank)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """One pass: each ``root`` that a ``node`` got, and the lowest of them as ``leader``, on the ``first`` row."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    together = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+    ranked = together.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    roots = ranked.mapInArrow(_roots_by_batch, f"node {node_type}, root {node_type}")
+    by_rank = Window.partitionBy("node").orderBy(F.expr(f"xxhash64({seed}, root)"), "root")
+    return roots.withColumns({"leader": F.first("root").over(by_rank), "first": F.row_number().over(by_rank) == 1})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the bigint edges ``(a, b)``, with its component's lowest node as ``component`` and ``size``."""
-    edges, passes = _store(edges), []
-    while edges.count() > TASK_EDGES:
-        passes.append(materialize(_leaders(edges, seed=len(passes)), "leaders"))
-        edges = _store(_contract(edges, passes[-1]))
+    """Each ``node`` of the edges ``(a, b)``, with its component's lowest node as ``component``, and its ``size``.
 
+    Nodes are numbers or strings. An edge from a node to itself or to null is ignored.
+    """
     send_with_tasks(__name__)
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
-    for leaders in reversed(passes):
-        followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    grouped = with_group_totals(materialize(labels, "components"), ["component"], "node")
+    passes = [materialize(_contract(edges.where("a != b"), seed=0), "roots")]
+    while not (ties := passes[-1].where("root != leader").selectExpr("root AS a", "leader AS b")).isEmpty():
+        passes.append(materialize(_contract(ties, seed=len(passes)), "roots"))
+
+    *earlier, labels = (roots.where("first").select("node", "leader") for roots in passes)
+    for leaders in reversed(earlier):
+        followed = leaders.join(labels.toDF("leader", "next"), "leader", "left")
+        labels = followed.select("node", F.coalesce("next", "leader").alias("leader"))
+    grouped = with_group_totals(materialize(labels, "components"), ["leader"], "node")
+    release(*passes)
     return grouped.selectExpr("node", "group_first AS component", "group_size AS size")

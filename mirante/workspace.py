@@ -3,19 +3,23 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mirante import folders
 
+# The folder that ``materialize`` made for each table that it returned.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session without separate executors may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="mirante-"))
     return context.getCheckpointDir()
@@ -33,9 +37,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     that a small aggregate of a huge table can be broadcast before the other side is shuffled.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        folders.remove_scratch(table.sparkSession, _FOLDERS.pop(table))
 
 
 @contextmanager

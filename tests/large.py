@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from mirante.operators import components, neighbours, ordered, similarity, sizing
+from mirante.operators import neighbours, ordered, similarity, sizing
 from mirante.session import overridden
 
 
@@ -19,5 +19,4 @@ def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
         patch.setattr(similarity, "SALT_ROWS", 2)
         patch.setattr(neighbours, "TILE_ITEMS", 6)
         patch.setattr(neighbours, "TILE_FEATURES", 3)
-        patch.setattr(components, "TASK_EDGES", 3)
         yield

@@ -112,9 +112,9 @@ def test_sample_takes_the_lowest_lots_of_each_stratum_however_rows_are_split(spa
     assert rows_of(sample) == Counter(expected)
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, task_edges):
-    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
+@pytest.mark.parametrize("batch_edges", [3, 40, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, configure, batch_edges):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_edges)})
     chain = Random(3).sample(range(-100, 200), 300)
     edges = [*zip(chain, chain[1:]), *((2**62, spoke) for spoke in range(1000, 1150))]
     edges += [(501, 502), (502, 503), (503, 501), (502, 501), (600, 600)]
@@ -125,6 +125,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, task_ed
     assert rows_of(found) == Counter((node, lowest, sizes[lowest]) for node, lowest in expected.items())
 
 
+def test_components_of_named_nodes_and_of_no_edges(spark):
+    edges = frame(spark, "a string, b string", [("b", "c"), ("c", "a"), ("x", None), ("y", "y")])
+    assert rows_of(components.connected_components(edges)) == Counter([("a", "a", 3), ("b", "a", 3), ("c", "a", 3)])
+    assert components.connected_components(edges.where("false")).isEmpty()
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, letter in enumerate(one, start=1):
