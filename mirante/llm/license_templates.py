@@ -11,7 +11,7 @@ class Template(NamedTuple):
     text: str
 
 
-MIT = """Permission is hereby granted, [free of charge], to any person obtaining a copy of this software and associated
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
@@ -21,7 +21,7 @@ merchantability, fitness for a particular purpose and noninfringement. In no eve
 holders be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise,
 arising from, out of or in connection with the Software or the use or other dealings in the Software."""
 
-ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies. The software
 is provided "as is" and the author disclaims all warranties with regard to this software including all implied
 warranties of merchantability and fitness. In no event shall the author be liable for any special, direct, indirect, or
@@ -60,7 +60,7 @@ warranty; without even the implied warranty of merchantability or fitness for a
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]. If a copy
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-UNLICENSE = """This is free and [unencumbered] software released into the public domain. Anyone is free to copy,
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means."""
 

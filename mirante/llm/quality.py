@@ -24,7 +24,10 @@ GRAM_SIZES = (2, 3, 4)
 
 # The most labelled rows that a model is fitted on, and how many of them one task takes.
 SAMPLE_ROWS, SHARD_ROWS = 12_000, 2_000
-ROUNDS, LEARNING_RATE = 3, 2.0
+ROUNDS = 4
+
+# Learning rates. A vector has a tiny weight in any one text, while the output layer takes part in full.
+VECTOR_RATE, OUTPUT_RATE = 40.0, 0.02
 
 # The multiplier of Knuth's hashing for 32 bits.
 SPREAD = np.uint32(2654435761)
@@ -97,20 +100,19 @@ def bags(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def descend(start: Model, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, done: int) -> Model:
-    """One round of ``SHARD_ROWS`` steps after ``done`` others. The rate falls to zero by the end of the last."""
+    """One round of ``SHARD_ROWS`` steps after ``done`` others. The rates fall to zero by the end of the last."""
     vectors, output, bias = (values.copy() for values in start)
     order = np.random.default_rng(done).permutation(max(SHARD_ROWS, len(examples))) % len(examples)
     for step, example in enumerate(order):
-        rate = LEARNING_RATE * (1 - (done + step / len(order)) / ROUNDS)
+        remaining = 1 - (done + step / len(order)) / ROUNDS
         rows, weights = examples[example]
         own = vectors.take(rows, axis=0)
         average = weights @ own
         error = softmax(average @ output + bias)
         error[labels[example]] -= 1
-        vectors[rows] = own - np.outer(weights, rate * output @ error)
-        # These few parameters take part in every step, and would swing about at the rate that the vectors need.
-        output -= rate / 100 * np.outer(average, error)
-        bias -= rate / 100 * error
+        vectors[rows] = own - np.outer(weights, remaining * VECTOR_RATE * output @ error)
+        output -= remaining * OUTPUT_RATE * np.outer(average, error)
+        bias -= remaining * OUTPUT_RATE * error
     return Model(vectors, output, bias)
 
 
