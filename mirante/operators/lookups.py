@@ -9,9 +9,6 @@ from mirante.functions.text import fold_accents
 from mirante.operators.sizing import broadcast_if_small, is_small
 from mirante.workspace import materialize
 
-# The most keys that are written into a filter.
-FILTER_KEYS = 1000
-
 # The number of tasks over which one hot group can spread.
 SALTS = 1024
 
@@ -32,15 +29,8 @@ def lookup_by_folded_name(facts: DataFrame, dimension: DataFrame, name: str, lis
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Semi join for keys that are stored together, such as the files that rows came from.
-
-    A few keys become a filter, with which the Parquet reader skips the other row groups unread.
-    """
-    keys = wanted.select(key)
-    few = keys.limit(FILTER_KEYS + 1).collect()
-    if len(few) > FILTER_KEYS:
-        return lookup(rows, materialize(keys, "wanted-keys"), key, "semi")
-    return rows.where(F.col(key).isin([row[key] for row in few]))
+    """Semi join with keys that are stored first, so that their size is known."""
+    return lookup(rows, materialize(wanted.select(key), "wanted-keys"), key, "semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,152 +1,128 @@
-"""Numerical fits. Spark reduces the rows to sums, and only vectors of parameters are iterated on."""
+"""Numerical fits on matrices that are tables of cells, with vectors that are tables too.
 
-from collections.abc import Callable, Iterator
-from functools import cached_property
+Every step is a join or a window and a sum. Only single numbers, such as a step size, are ever fetched.
+"""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.numbers import sums_of
 from mirante.operators.lookups import lookup
-from mirante.operators.tasks import send_with_tasks
-from mirante.workspace import materialize
+from mirante.workspace import materialize, release
 
-# The most numbers and the most aggregated cells that a fit may fetch, each some 30 MB.
-MAX_PARAMETERS = 2_000_000
-LOCAL_CELLS = 1_000_000
+TOLERANCE = 1e-10
+MAX_STEPS = 10_000
 
-TOLERANCE = 1e-11
-MAX_STEPS = 100_000
+# Proportional fitting looks whether it is done after this many sweeps.
+SWEEPS_PER_STEP = 4
 
 
-class CountMatrix:
-    """Stored cells ``(row, column, count)`` that can be multiplied with a vector of parameters.
+def _advance(previous: DataFrame, following: DataFrame) -> DataFrame:
+    """Store the next state of an iteration and free the last one."""
+    stored = materialize(following, "iteration")
+    release(previous)
+    return stored
 
-    Cells outside the given row and column keys are ignored. Up to ``LOCAL_CELLS`` cells are fetched
-    once; beyond that they stay where they are and every product is a join and a sum.
-    """
 
-    def __init__(self, cells: DataFrame, rows: pd.Index, columns: pd.Index):
-        self._cells = cells.select("row", "column", "count")
-        self._keys = {"row": rows, "column": columns}
-
-    @cached_property
-    def _local(self) -> dict[str, np.ndarray] | None:
-        if self._cells.count() > LOCAL_CELLS:
-            return None
-        cells = self._cells.toArrow().to_pandas()
-        places = {axis: keys.get_indexer(cells[axis]) for axis, keys in self._keys.items()}
-        known = (places["row"] >= 0) & (places["column"] >= 0)
-        return {name: values[known] for name, values in {**places, "count": cells["count"].to_numpy()}.items()}
-
-    def _product(self, values: np.ndarray, along: str, result: str) -> np.ndarray:
-        if (cells := self._local) is not None:
-            return np.bincount(cells[result], cells["count"] * values[cells[along]], len(self._keys[result]))
-        vector = self._cells.sparkSession.createDataFrame(pa.table({along: self._keys[along], "value": values}))
-        sums = lookup(self._cells, vector, along, "inner").groupBy(result).agg(F.expr("sum(count * value) AS total"))
-        return fetch_parameters(sums, result)["total"].reindex(self._keys[result], fill_value=0).to_numpy()
-
-    def row_sums(self, column_values: np.ndarray) -> np.ndarray:
-        """For each row, its counts weighted by one value per column."""
-        return self._product(column_values, "column", "row")
-
-    def column_sums(self, row_values: np.ndarray) -> np.ndarray:
-        """For each column, its counts weighted by one value per row."""
-        return self._product(row_values, "row", "column")
-
-
-def fetch_parameters(totals: DataFrame, key: str) -> pd.DataFrame:
-    """One aggregate row per parameter as a pandas table, indexed and sorted by ``key``."""
-    table = totals.limit(MAX_PARAMETERS + 1).toArrow()
-    if table.num_rows > MAX_PARAMETERS:
-        raise ValueError(f"The fit would need more than {MAX_PARAMETERS:,} parameters.")
-    return table.to_pandas().set_index(key).sort_index()
-
-
-def _conjugate_gradients(multiply: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Solve a positive definite system, given as a product and an approximation of its diagonal."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
-    size = residual @ direction
-    enough = size * TOLERANCE**2
+def _product(cells: DataFrame, vector: DataFrame, along: str, result: str) -> DataFrame:
+    """The matrix of the cells' ``entry`` times a vector with one ``value`` per key of the column ``along``."""
+    weighted = lookup(cells, vector.select(along, "value"), along, "inner")
+    return weighted.groupBy(result).agg(F.expr("sum(entry * value) AS value"))
+
+
+def _conjugate_gradients(equations: DataFrame, coupling: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the ``solution`` of a positive definite system with a ``weight`` and a ``target`` for each ``row``.
+
+    Its matrix is the diagonal of the weights minus the one that ``coupling`` multiplies by. The steps are those of
+    Chronopoulos and Gear, each of which needs one product and one pair of sums.
+    """
+    zeros = dict.fromkeys(["solution", "direction", "image"], F.lit(0.0))
+    state = stored = materialize(equations.withColumns({"residual": F.col("target"), **zeros}), "iteration")
+    first_size = last_size = step = None
     for _ in range(MAX_STEPS):
-        if size <= enough:
-            return solution
-        image = multiply(direction)
-        step = size / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        size, previous = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / previous * direction
+        guess = state.withColumn("value", F.expr("residual / weight")).drop("coupled")
+        stored = _advance(stored, lookup(coupling(guess).toDF("row", "coupled"), guess, "row", "inner"))
+        state = stored.withColumn("response", F.expr("residual - coupled"))
+        size, curvature = state.selectExpr("nvl(sum(residual * value), 0)", "sum(response * value)").first()
+        first_size = first_size or size
+        if size <= first_size * TOLERANCE**2:
+            return state.select(*equations.columns, "solution")
+        turn = size / last_size if last_size else 0.0
+        step, last_size = size / (curvature - (turn and turn * size / step)), size
+        direction, image = F.col("value") + turn * F.col("direction"), F.col("response") + turn * F.col("image")
+        moved = {"solution": F.col("solution") + step * direction, "residual": F.col("residual") - step * image}
+        state = state.withColumns({"direction": direction, "image": image, **moved})
     raise ArithmeticError("The effects did not converge.")
 
 
 def two_way_effects(
     rows: DataFrame, first: str, second: str, value: Column, penalty: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Explain ``value`` minus its mean by one effect per code of each of two integer columns.
+    """Explain ``value`` minus its mean by one effect per code of each of two columns.
 
     The effects minimise the squared errors plus ``penalty`` times their own squares. Counts and sums per pair
     of codes are all that this needs. Returns a table per column: its code, ``count`` and ``effect``.
     """
     pairs = rows.dropna(subset=[first, second]).groupBy(first, second).agg(F.count("*"), F.sum(value))
     cells = materialize(pairs.toDF("row", "column", "count", "total"), "cells")
-    margins = [
-        fetch_parameters(cells.groupBy(axis).agg(*sums_of("count", "total")), axis) for axis in ("row", "column")
-    ]
-    mean = margins[0]["total"].sum() / max(margins[0]["count"].sum(), 1)
-    row_totals, column_totals = ((margin["total"] - mean * margin["count"]).to_numpy() for margin in margins)
-    row_weights, column_weights = (margin["count"].to_numpy() + penalty for margin in margins)
+    mean = cells.selectExpr("nvl(sum(total) / sum(count), 0)").first()[0]
+    terms = {"weight": F.col("count") + float(penalty), "target": F.col("total") - mean * F.col("count")}
+    by_row, by_column = (cells.groupBy(by).agg(*sums_of("count", "total")).withColumns(terms) for by in ("row", "column"))
+    by_column = materialize(by_column, "margins")
+    counts = cells.selectExpr("row", "column", "count AS entry")
+    shares = lookup(counts, by_column.select("column", "weight"), "column").withColumn("entry", F.expr("entry / weight"))
 
     # The column effects follow from the row effects, which leaves a system in the latter alone.
-    counts = CountMatrix(cells, *(margin.index for margin in margins))
+    explained = _product(shares, by_column.selectExpr("column", "target AS value"), "column", "row")
+    equations = by_row.join(explained, "row").selectExpr("row", "count", "weight", "target - value AS target")
     row_effects = _conjugate_gradients(
-        lambda effects: row_weights * effects - counts.row_sums(counts.column_sums(effects) / column_weights),
-        row_totals - counts.row_sums(column_totals / column_weights),
-        row_weights,
+        equations, lambda effects: _product(shares, _product(counts, effects, "row", "column"), "column", "row")
     )
-    column_effects = (column_totals - counts.column_sums(row_effects)) / column_weights
-    return tuple(
-        rows.sparkSession.createDataFrame(pa.table({key: margin.index, "count": margin["count"], "effect": effects}))
-        for key, margin, effects in zip((first, second), margins, (row_effects, column_effects))
+    taken = _product(counts, row_effects.selectExpr("row", "solution AS value"), "row", "column")
+    column_effects = by_column.join(taken, "column").selectExpr("column", "count", "(target - value) / weight")
+    return (
+        row_effects.select("row", "count", "solution").toDF(first, "count", "effect"),
+        column_effects.toDF(second, "count", "effect"),
     )
 
 
-def fit_margins(
-    counts: CountMatrix, row_targets: np.ndarray, column_targets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column factors that make the table ``1 + count`` sum to positive targets of equal total.
+def fit_margins(cells: DataFrame) -> DataFrame:
+    """Add ``fitted``: each cell's ``weight`` times a factor for its ``row`` and one for its ``column``, such that
+    rows sum to their ``row_target`` and columns to their ``column_target``.
 
-    This is iterative proportional fitting. The added 1 is never stored, so the table stays sparse.
+    This is iterative proportional fitting. Weights and targets must be positive, and both sets of targets must
+    have the same total. One task holds one row or one column at a time.
     """
-    column_factors = np.ones(len(column_targets))
+    stored = materialize(cells.withColumn("fitted", F.col("weight").cast("double")), "iteration")
+    rescaling = {axis: F.col(f"{axis}_target") / F.sum("fitted").over(Window.partitionBy(axis)) for axis in ("row", "column")}
     for _ in range(MAX_STEPS):
-        row_factors = row_targets / (column_factors.sum() + counts.row_sums(column_factors))
-        fitted = column_targets / (row_factors.sum() + counts.column_sums(row_factors))
-        if np.allclose(fitted, column_factors, rtol=TOLERANCE, atol=0):
-            return row_factors, fitted
-        column_factors = fitted
+        table = stored
+        for factor in [*rescaling.values()] * SWEEPS_PER_STEP:
+            table = table.withColumns({"fitted": F.col("fitted") * factor, "last_factor": factor})
+        stored = _advance(stored, table)
+        if stored.where(F.abs(F.col("last_factor") - 1) > TOLERANCE).isEmpty():
+            return stored.drop("last_factor")
     raise ArithmeticError("The margins did not converge.")
 
 
-def sum_over_batches(rows: DataFrame, shape: tuple[int, ...], statistic: Callable[..., np.ndarray]) -> np.ndarray:
-    """Add up an array that ``statistic`` computes from each batch of rows, such as a Gram matrix.
+def leading_eigenvector(cells: DataFrame) -> DataFrame:
+    """``row`` and ``value`` of the unit eigenvector with the largest eigenvalue, signed to a sum of at least 0.
 
-    Every column of ``rows`` holds arrays of one length and reaches ``statistic`` as a matrix, null as NaN.
+    The cells ``(row, column, entry)`` form a positive semidefinite matrix. Squaring it again and again leaves only
+    that vector in its columns, within a few steps even if the next eigenvalue is close. A zero matrix has none.
     """
-    send_with_tasks(__name__, statistic.__module__)
-
-    def as_matrix(column: pa.ListArray) -> np.ndarray:
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            total += statistic(*map(as_matrix, batch.columns))
-        yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
-
-    partial_sums = rows.mapInArrow(add_up, "place bigint, value double")
-    sums = fetch_parameters(partial_sums.groupBy("place").agg(*sums_of("value")), "place")["value"]
-    return sums.reindex(range(np.prod(shape)), fill_value=0.0).to_numpy().reshape(shape)
+    stored, settled = materialize(cells.where("entry != 0"), "iteration"), 0.0
+    while True:
+        trace, squares = stored.selectExpr("sum(if(row = column, entry, 0))", "sum(entry * entry)").first()
+        if not trace or squares / trace**2 - settled < TOLERANCE:
+            break
+        settled, scaled = squares / trace**2, stored.withColumn("entry", F.col("entry") / trace)
+        paths = scaled.toDF("row", "middle", "first").join(scaled.toDF("middle", "column", "second"), "middle")
+        stored = _advance(stored, paths.groupBy("row", "column").agg(F.expr("sum(first * second) AS entry")))
+
+    strongest = stored.where("row = column").agg(F.max_by("column", F.struct("entry", "column"))).first()[0]
+    vector = stored.where(F.col("column") == strongest)
+    length = vector.selectExpr("if(sum(entry) < 0, -1, 1) * sqrt(sum(entry * entry))").first()[0]
+    return vector.select("row", (F.col("entry") / (length or 1)).alias("value"))

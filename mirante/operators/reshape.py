@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from mirante.operators.lookups import attach_by_block
 from mirante.operators.ordered import block_of, forward_fill, keep_first
-from mirante.operators.sizing import collect_bounded
-
-# The widest table that a spreadsheet program opens.
-MAX_COLUMNS = 16_384
 
 
 def cell(number: int) -> Column:
@@ -63,8 +59,7 @@ def unpivot_periods(rows: DataFrame, into: str, total_label: str) -> DataFrame:
 def in_order_of_appearance(rows: DataFrame, label: str, order: Sequence[str]) -> list[str]:
     """The distinct labels that are to become columns."""
     firsts = rows.groupBy(label).agg(F.min(F.struct(*order)).alias("first"))
-    found = collect_bounded(firsts, MAX_COLUMNS, f"values of {label}")
-    return [row[label] for row in sorted(found, key=lambda row: row["first"])]
+    return [row[label] for row in sorted(firsts.collect(), key=lambda row: row["first"])]
 
 
 def transpose_table(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from mirante.functions.codes import pad_code
 from mirante.operators.lookups import lookup
 from mirante.operators.neighbours import cosine_neighbours
-from mirante.operators.sizing import collect_bounded
 from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import read_ledger
 from mirante.plans.employment.measures import reported_hirings
@@ -19,7 +18,6 @@ from mirante.sources.tables import read_table
 from mirante.workspace import materialize
 
 MIN_PROFILE_HIRINGS = 10
-MAX_SECTORS = 1000
 STARTS = 3
 
 
@@ -35,9 +33,9 @@ def similar_municipalities(spark: SparkSession, data_dir: str, top: int = 5) ->
 
 
 def _sector_profiles(hirings: DataFrame, activities: DataFrame) -> DataFrame:
-    """Per town with enough hirings: their number and the array of their shares by sector."""
+    """Per town with enough hirings: their number and the array of their shares by the code list's sectors."""
     sectors = activities.dropna(subset="setor").select("subclasse", "setor")
-    names = sorted(row["setor"] for row in collect_bounded(sectors.select("setor").distinct(), MAX_SECTORS, "sectors"))
+    names = sorted(row["setor"] for row in sectors.select("setor").distinct().collect())
     shares = F.array(*(F.avg((F.col("setor") == name).cast("double")) for name in names)).cast("array<double>")
     return (
         lookup(hirings, sectors, "subclasse", "inner")

@@ -1,20 +1,17 @@
 """Learns a provider's category from its trade name, to spot entries filed in the wrong workbook."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.text import strip_marks
-from mirante.operators.sizing import collect_bounded
+from mirante.operators.bayes import likeliest_labels
+from mirante.operators.lookups import lookup
 from mirante.plans.providers.cleaning import is_guide
 from mirante.plans.providers.editions import latest_entries
 from mirante.plans.providers.registry import read_providers
 from mirante.workspace import materialize
 
-WORD_SLOTS = 2**16
 SMOOTHING = 0.05
-MAX_CATEGORIES = 500
 
 # One provider in this many is kept out of training, so that the accuracy can be measured.
 HOLD_OUT_ONE_IN = 5
@@ -23,22 +20,15 @@ HOLD_OUT_ONE_IN = 5
 def provider_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named provider's workbook, and the one that naive Bayes expects from the words of its name."""
     latest = latest_entries(read_providers(spark, data_dir), ["member_name", "nome_fantasia"])
+    words = F.regexp_extract_all(strip_marks(F.upper("nome_fantasia")), F.lit(r"\p{L}+"), 0)
     named = latest.where(~is_guide() & F.col("nome_fantasia").rlike(r"\p{L}")).select(
         "certificado",
         "member_name",
         (F.col("certificado") % HOLD_OUT_ONE_IN == 0).alias("held_out"),
-        F.regexp_extract_all(strip_marks(F.upper("nome_fantasia")), F.lit(r"\p{L}+"), 0).alias("words"),
+        F.sort_array(F.array_distinct(words)).alias("words"),
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    providers = hashing.transform(materialize(named, "provider-words"))
-
-    training = providers.where("NOT held_out")
-    seen = collect_bounded(training.select("member_name").distinct(), MAX_CATEGORIES, "categories")
-    categories = F.lit(sorted(row["member_name"] for row in seen)).cast("array<string>")
-    if seen:
-        labelled = training.withColumn("label", F.array_position(categories, F.col("member_name")) - 1)
-        providers = NaiveBayes(smoothing=SMOOTHING).fit(labelled).transform(providers)
-        predicted = F.get(categories, F.col("prediction").cast("int"))
-    else:
-        predicted = F.raise_error("There is no provider to learn from.").cast("string")
-    return providers.select("certificado", "member_name", "held_out", predicted.alias("predicted"))
+    providers = materialize(named, "provider-words")
+    training = providers.where("NOT held_out").selectExpr("words", "member_name AS label")
+    predictions = materialize(likeliest_labels(training, providers, SMOOTHING), "predictions")
+    predicted = F.coalesce("predicted", F.raise_error("There is no provider to learn from.")).alias("predicted")
+    return lookup(providers, predictions, "words").select("certificado", "member_name", "held_out", predicted)

@@ -1,7 +1,5 @@
 """Revenue figures across all offices. They use the latest version of each workbook, so nothing counts twice."""
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from mirante.functions.codes import pad_code
 from mirante.functions.months import is_month_text, month_index, year_of
 from mirante.functions.numbers import ratio, sum_or_zero
 from mirante.operators.lookups import lookup
-from mirante.operators.matrices import CountMatrix, fetch_parameters, fit_margins
+from mirante.operators.matrices import fit_margins
 from mirante.operators.series import year_before, year_to_date
 from mirante.operators.tasks import run_together
 from mirante.plans.activities.tourism import with_tourism_group
@@ -69,9 +67,9 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _positive_totals(rows: DataFrame, key: Column | str, amount: str) -> pd.Series:
-    totals = rows.groupBy(key).agg(F.sum(amount).cast("double")).toDF("key", "total")
-    return fetch_parameters(totals.where("key IS NOT NULL AND total > 0"), "key")["total"]
+def _targets(rows: DataFrame, key: Column | str, amount: str, axis: str) -> DataFrame:
+    totals = rows.groupBy(key).agg(F.sum(amount).cast("double")).toDF(axis, f"{axis}_target")
+    return materialize(totals.where(f"{axis} IS NOT NULL AND {axis}_target > 0"), "targets")
 
 
 def revenue_town_activity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,22 +84,16 @@ def revenue_town_activity_estimate(spark: SparkSession, data_dir: str) -> DataFr
     movements = lookup(read_ledger(spark, data_dir), codes, "municipio", "inner").groupBy("codibge", division).count()
     by_town, by_division, cells = run_together(
         spark,
-        lambda: _positive_totals(town_revenue(rows, towns), "codibge", "valor"),
-        lambda: _positive_totals(activity_lines(rows), division, "valor_total"),
+        lambda: _targets(town_revenue(rows, towns), "codibge", "valor", "row"),
+        lambda: _targets(activity_lines(rows), division, "valor_total", "column"),
         lambda: materialize(movements.toDF("row", "column", "count"), "town-divisions"),
     )
-    if by_town.empty or by_division.empty:
-        return spark.createDataFrame([], "codibge bigint, divisao string, weight bigint, revenue double")
-
-    by_division *= by_town.sum() / by_division.sum()
-    counts = CountMatrix(cells, by_town.index, by_division.index)
-    town_factors, division_factors = fit_margins(counts, by_town.to_numpy(), by_division.to_numpy())
-    divisions = F.map_from_arrays(F.lit(by_division.index.tolist()), F.lit(division_factors.tolist()))
-    return (
-        spark.createDataFrame(pa.table({"row": by_town.index, "town_factor": town_factors}))
-        .select("*", F.explode(divisions).alias("column", "division_factor"))
+    scale = by_town.agg(F.sum("row_target")).scalar() / by_division.agg(F.sum("column_target")).scalar()
+    divisions = by_division.agg(F.collect_list(F.struct("column", "column_target"))).scalar()
+    table = (
+        by_town.withColumn("divisions", divisions)
+        .select("row", "row_target", F.inline("divisions"))
         .join(cells, ["row", "column"], "left")
-        .withColumn("weight", F.expr("1 + nvl(count, 0)"))
-        .withColumn("revenue", F.expr("weight * town_factor * division_factor"))
-        .selectExpr("row AS codibge", "column AS divisao", "weight", "revenue")
+        .withColumns({"weight": F.expr("1 + nvl(count, 0)"), "column_target": F.col("column_target") * scale})
     )
+    return fit_margins(table).selectExpr("row AS codibge", "column AS divisao", "weight", "fitted AS revenue")

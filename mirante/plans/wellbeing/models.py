@@ -1,26 +1,22 @@
-"""What the indicators say about each other.
+"""What the indicators say about each other. Both jobs keep the table long, so it may have any number of variables."""
 
-Both jobs turn the long table into one array of values per neighbourhood and year. Tasks add up products of
-those arrays, and only the small matrix of sums is fetched and solved.
-"""
-
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.numbers import clamp, parse_decimal_comma
-from mirante.operators.matrices import sum_over_batches
-from mirante.operators.sizing import collect_bounded
+from mirante.operators.lookups import lookup
+from mirante.operators.matrices import leading_eigenvector
+from mirante.operators.ordered import number_rows
+from mirante.operators.tasks import send_with_tasks
 from mirante.plans.wellbeing.indicators import read_indicators
 from mirante.workspace import materialize
 
 AREA_YEAR = ("area_id", "ano")
 
-# The sums behind the gap filling grow with the cube of this number.
-MAX_VARIABLES = 120
-
 # A spread below this share of the mean is left over from averaging, and the variable is constant.
 CONSTANT_SPREAD = 1e-12
 
@@ -30,36 +26,16 @@ HIDE_ONE_IN = 10
 # The estimate for a variable of which nothing is known.
 SCALE_MIDDLE = 0.5
 
-RIDGE_PENALTY = 0.01
-
-
-def _value_arrays(indicators: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per area and year the mean ``values`` of the variables, null where missing; and those variables, sorted."""
-    found = collect_bounded(indicators.select("variavel").distinct(), MAX_VARIABLES, "variables")
-    variables = sorted(row["variavel"] for row in found)
-    number = F.array_position(F.lit(variables).cast("array<string>"), F.col("variavel")) - 1
-    cells = indicators.select(*AREA_YEAR, number.alias("number"), parse_decimal_comma("valor").alias("value"))
-    means = _per_variable(len(variables), "avg(if(number = {0}, value, NULL))")
-    return materialize(cells.groupBy(*AREA_YEAR).agg(means.alias("values")), "indicator-values"), variables
-
+# A cell is predicted from the means of the other cells with which it shares these columns.
+NEIGHBOURS = (("area_id", "variavel"), (*AREA_YEAR, "categoria"), ("area_id", "categoria"), AREA_YEAR, ("area_id",))
 
-def _per_variable(count: int, expression: str) -> Column:
-    """An array with the SQL ``expression`` for each variable's number."""
-    return F.expr(f"CAST(array({', '.join(map(expression.format, range(count)))}) AS array<double>)")
-
-
-def _doubles(values: Iterable[float]) -> Column:
-    return F.lit([float(value) for value in values]).cast("array<double>")
-
-
-def _dot(values: Column, weights: Column) -> Column:
-    """The sum of products of two arrays, in which null counts as 0."""
-    products = F.zip_with(values, weights, lambda value, weight: F.zeroifnull(value * weight))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+RIDGE_PENALTY = 0.01
 
 
-def _minus(values: str, means: Column) -> Column:
-    return F.zip_with(values, means, lambda value, mean: value - mean)
+def _cell_values(indicators: DataFrame) -> DataFrame:
+    """The mean ``value`` of each area, year and variable, null if it has no number."""
+    means = indicators.groupBy(*AREA_YEAR, "variavel").agg(F.avg(parse_decimal_comma("valor")).alias("value"))
+    return materialize(means, "indicator-values")
 
 
 def wellbeing_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,63 +43,66 @@ def wellbeing_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Variables are standardised first. A missing value counts as average.
     """
-    rows, variables = _value_arrays(read_indicators(spark, data_dir))
-    rows = rows.withColumn("variables", F.size(F.array_compact("values"))).where("variables > 0")
-    count = len(variables)
-    moments = (_per_variable(count, moment) for moment in ("avg(values[{0}])", "stddev_pop(values[{0}])"))
-    means, spreads = np.nan_to_num(np.array(rows.agg(*moments).first(), dtype=float))
-    scales = np.divide(1, spreads, out=np.zeros(count), where=spreads > CONSTANT_SPREAD * abs(means))
-
-    def products(values: np.ndarray) -> np.ndarray:
-        standard = np.nan_to_num((values - means) * scales)
-        return standard.T @ standard
-
-    components = np.linalg.eigh(sum_over_batches(rows.select("values"), (count, count), products)).eigenvectors
-    first = components[:, -1:].ravel()
-    weights = first if first.sum() >= 0 else -first
-    score = _dot(_minus("values", _doubles(means)), _doubles(weights * scales))
-    return rows.select(*AREA_YEAR, "variables", (100 + 10 * score).alias("composite"))
-
-
-def _mean_of_other_years(count: int) -> Column:
-    """Each variable's mean over the neighbourhood's other years, or 0. Its window has one row per year."""
-    total = "sum(known[{0}]) OVER (PARTITION BY area_id) - nvl(known[{0}], 0)"
-    years = "count(known[{0}]) OVER (PARTITION BY area_id) - int(known[{0}] IS NOT NULL)"
-    return _per_variable(count, f"nvl(try_divide({total}, {years}), 0)")
-
-
-def _normal_equations(known: np.ndarray, other_years: np.ndarray) -> np.ndarray:
-    """For each variable, the products of its predictors with each other and, in the last column, with it."""
-    filled = np.where(np.isnan(known), other_years, known)
-    equations = []
-    for number in range(known.shape[1]):
-        seen = ~np.isnan(known[:, number])
-        predictors = filled[seen]
-        predictors[:, number] = other_years[seen, number]
-        equations.append(predictors.T @ np.column_stack([predictors, known[seen, number]]))
-    return np.array(equations)
+    values = _cell_values(read_indicators(spark, data_dir)).dropna(subset="value")
+    moments = values.groupBy("variavel").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("spread"))
+    score = f"if(spread > {CONSTANT_SPREAD} * abs(mean), (value - mean) / spread, 0) AS score"
+    scores = lookup(values, materialize(moments, "moments"), "variavel").selectExpr(*AREA_YEAR, "variavel", score)
+
+    together = scores.groupBy(*AREA_YEAR).agg(F.collect_list(F.struct("variavel", "score")).alias("scores"))
+    pairs = together.selectExpr("scores", "inline(scores) AS (row, first)").selectExpr("*", "inline(scores) AS (column, second)")
+    products = pairs.groupBy("row", "column").agg(F.expr("sum(first * second) AS entry"))
+    weighted = lookup(scores, leading_eigenvector(products).toDF("variavel", "weight"), "variavel")
+    return weighted.groupBy(*AREA_YEAR).agg(
+        F.expr("int(count(*)) AS variables"), F.expr("100 + 10 * nvl(sum(weight * score), 0) AS composite")
+    )
+
+
+def _all_cells(indicators: DataFrame) -> DataFrame:
+    """Every variable for every area and year, with its ``actual`` value and, unless that is hidden, as ``known``."""
+    variables = indicators.groupBy("variavel").agg(F.mode("categoria", deterministic=True).alias("categoria"))
+    variables = materialize(number_rows(variables, [], ["variavel"], F.left("variavel", F.lit(2)), "number"), "variables")
+    values = _cell_values(indicators)
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(variables.count()).cast("bigint"))).alias("number")
+    grid = lookup(values.select(*AREA_YEAR).distinct().select("*", numbers), variables, "number", "inner")
+    hidden = f"(area_id % {HIDE_ONE_IN} + ano + number - 1) % {HIDE_ONE_IN} = 0"
+    cells = grid.join(values, [*AREA_YEAR, "variavel"], "left")
+    return cells.selectExpr(*AREA_YEAR, "variavel", "categoria", "value AS actual", f"if({hidden}, NULL, value) AS known")
+
+
+def _mean_of_others(shared: tuple[str, ...]) -> Column:
+    """The mean deviation of the other known cells with the same ``shared`` columns, or 0."""
+    group, own = Window.partitionBy(*shared), F.col("deviation")
+    others = F.count(own).over(group) - F.isnotnull(own).cast("int")
+    return F.zeroifnull(F.try_divide(F.sum(own).over(group) - F.zeroifnull(own), others))
+
+
+def _solve_ridge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each variable's ``weights``, from the products of its predictors with each other and with itself."""
+    size = len(NEIGHBOURS) + 1
+    for batch in batches:
+        systems = batch["products"].flatten().to_numpy().reshape(-1, size, size + 1)
+        weights = np.linalg.solve(systems[:, :, :-1] + RIDGE_PENALTY * np.eye(size), systems[:, :, -1:])
+        yield pa.record_batch({"variavel": batch["variavel"], "weights": weights[:, :, 0].tolist()})
 
 
 def wellbeing_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every missing indicator, and a hidden tenth of the known ones as proof.
 
-    Each variable has its own ridge regression on the neighbourhood's other variables of that year and on
-    its own mean in the other years. All are taken as deviations from the variable's overall mean.
+    Each variable has its own ridge regression on five means within the neighbourhood: of itself in other years, and
+    of its category and of all variables, in that year and in all. Values count as deviations from their variable's mean.
     """
-    rows, variables = _value_arrays(read_indicators(spark, data_dir))
-    count = len(variables)
-    hidden = f"(area_id % {HIDE_ONE_IN} + ano + i) % {HIDE_ONE_IN} = 0"
-    rows = rows.withColumn("known", F.expr(f"transform(values, (value, i) -> if({hidden}, NULL, value))"))
-    means = _doubles(rows.agg(_per_variable(count, f"nvl(avg(known[{{0}}]), {SCALE_MIDDLE})")).first()[0])
-    rows = rows.withColumn("known", _minus("known", means)).withColumn("other_years", _mean_of_other_years(count))
-
-    equations = sum_over_batches(rows.select("known", "other_years"), (count, count, count + 1), _normal_equations)
-    ridge = RIDGE_PENALTY * np.eye(count)
-    solutions = (np.linalg.solve(system[:, :-1] + ridge, system[:, -1]) for system in equations)
-    weights = F.array(*map(_doubles, solutions)).cast("array<array<double>>")
-
-    gaps = rows.select("*", F.posexplode("values").alias("number", "actual")).where("known[number] IS NULL")
-    number = F.col("number")
-    estimate = means[number] + _dot(F.zip_with("known", "other_years", F.nvl), weights[number])
-    name = F.lit(variables).cast("array<string>")[number]
-    return gaps.select(*AREA_YEAR, name.alias("variavel"), "actual", clamp(estimate, 0, 1).alias("estimate"))
+    cells = _all_cells(read_indicators(spark, data_dir))
+    means = materialize(cells.groupBy("variavel").agg(F.expr(f"nvl(avg(known), {SCALE_MIDDLE}) AS mean")), "means")
+    centred = lookup(cells, means, "variavel").withColumn("deviation", F.expr("known - mean")).repartition("area_id")
+    predictors = {f"predictor_{place}": _mean_of_others(shared) for place, shared in enumerate(NEIGHBOURS)}
+    predictors["intercept"] = F.lit(1.0)
+    described = materialize(centred.withColumns(predictors), "predictors")
+
+    send_with_tasks(__name__)
+    products = F.array(*(F.expr(f"sum({one} * {other})") for one in predictors for other in [*predictors, "deviation"]))
+    systems = described.dropna(subset="known").groupBy("variavel").agg(products.alias("products"))
+    weights = materialize(systems.mapInArrow(_solve_ridge, "variavel string, weights array<double>"), "weights")
+
+    terms = (f"nvl(weights[{place}] * {predictor}, 0)" for place, predictor in enumerate(predictors))
+    estimate = clamp(F.expr(" + ".join(["mean", *terms])), 0, 1).alias("estimate")
+    return lookup(described.where("known IS NULL"), weights, "variavel").select(*AREA_YEAR, "variavel", "actual", estimate)

@@ -1,5 +1,7 @@
 """Jobs without one exact SQL answer, held against brute force or against rows kept out of training."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -175,6 +177,14 @@ def test_a_held_out_category_is_never_learned(spark, tables):
     assert found == {1: "A.xlsx", 2: "A.xlsx", 3: "B.xlsx", 5: "B.xlsx", 6: "A.xlsx"}
 
 
+def test_six_hundred_categories_and_an_unseen_name(spark, tables):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)][:600]
+    rows = [{"certificado": 5 * n + 1, "nome_fantasia": f"Casa {word}", "member_name": word} for n, word in enumerate(words)]
+    rows += [{"certificado": 2, "nome_fantasia": "abc", "member_name": "abc"}, {"certificado": 5, "nome_fantasia": "Nova"}]
+    found = {row.certificado: row.predicted for row in provider_category_model(spark, tables(provider_rows=providers(*rows))).collect()}
+    assert found == {2: "abc", 5: "abc", **{5 * n + 1: word for n, word in enumerate(words)}}
+
+
 def test_towns_lie_nearest_to_their_own_segment(spark, data_dir):
     sectors = f"SELECT municipio, setor FROM {HIRINGS} JOIN activity_subclasses a ON a.subclasse = activity"
     hirings = truth(data_dir, sectors)
@@ -234,6 +244,17 @@ def test_a_constant_variable_has_no_weight(spark, tables):
     assert [row.composite for row in found] == pytest.approx([90, 110])
 
 
+def test_a_hundred_and_fifty_variables(spark, tables):
+    rows = [(area, None, f"v{n:03}", f"0,{2 + area % 2 * 6}", 2020, None, None) for area in range(20) for n in range(144)]
+    rows += [(0, None, f"without a number {n}", "n/d", 2020, None, None) for n in range(6)]
+    data = tables(wellbeing_indicators=rows)
+    composite = wellbeing_composite_index(spark, data).orderBy("area_id").collect()
+    assert [row.composite for row in composite] == pytest.approx([-20, 220] * 10)
+    gaps = as_pandas(wellbeing_gap_fill(spark, data))
+    assert len(gaps) == 2 * 144 + 20 * 6
+    np.testing.assert_allclose(gaps.estimate, gaps.actual.fillna(0.5), atol=0.01)
+
+
 def hidden_and_missing_cells(data_dir: str) -> pd.DataFrame:
     values = indicator_matrix(data_dir)
     cells = values.melt(ignore_index=False).reset_index()

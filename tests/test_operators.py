@@ -6,7 +6,6 @@ from math import ceil
 from random import Random
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -44,9 +43,7 @@ def test_keep_first_and_last_take_whole_rows_with_their_nulls(spark):
     assert rows_of(last) == Counter([("a", 2, "x", 2), (None, 1, "y", 1)])
 
 
-@pytest.mark.parametrize("filter_keys", [0, 1000])
-def test_restriction_is_a_semi_join_either_way(spark, sparse_rows, monkeypatch, filter_keys):
-    monkeypatch.setattr(lookups, "FILTER_KEYS", filter_keys)
+def test_restriction_is_a_semi_join(spark, sparse_rows):
     wanted = frame(spark, "key string", [("a",), ("a",), ("z",), (None,)])
     assert rows_of(lookups.restrict_to(sparse_rows, wanted, "key")) == rows_of(sparse_rows.where("key = 'a'"))
     assert lookups.restrict_to(sparse_rows, wanted.limit(0), "key").isEmpty()
@@ -165,9 +162,7 @@ def test_similar_items_finds_every_pair_once(spark, as_if_large, threshold):
     assert rows_of(similarity.similar_items(rows, ["town"], threshold)) == Counter(expected)
 
 
-@pytest.mark.parametrize("local_cells", [0, 1000])
-def test_two_way_effects_equal_the_direct_solution(spark, monkeypatch, local_cells):
-    monkeypatch.setattr(matrices, "LOCAL_CELLS", local_cells)
+def test_two_way_effects_equal_the_direct_solution(spark):
     random = Random(6)
     rows = [(random.choice([0, 0, 1, 2]), random.randrange(4), random.gauss(7, 1)) for _ in range(200)] + [(3, 4, 12.0)]
     design = np.array([np.concatenate([np.eye(4)[town], np.eye(5)[job]]) for town, job, _ in rows])
@@ -180,12 +175,21 @@ def test_two_way_effects_equal_the_direct_solution(spark, monkeypatch, local_cel
 
 
 def test_fitted_margins_meet_their_targets(spark):
-    rows = [(1, "a", 900), (2, "b", 3), (9, "a", 5), (1, None, 5)]
-    cells = frame(spark, "row int, column string, count bigint", rows)
-    counts = matrices.CountMatrix(cells, pd.Index([1, 2]), pd.Index(["a", "b", "c"]))
-    by_row, by_column = matrices.fit_margins(counts, np.array([1.0, 99.0]), np.array([50.0, 20.0, 30.0]))
-    table = np.outer(by_row, by_column) * [[901, 1, 1], [1, 4, 1]]
-    assert [*table.sum(axis=1), *table.sum(axis=0)] == pytest.approx([1, 99, 50, 20, 30])
+    weights, by_row, by_column = np.array([[901, 1, 1], [1, 4, 1]]), [1.0, 99.0], [50.0, 20.0, 30.0]
+    rows = [(row, column, weight, by_row[row], by_column[column]) for (row, column), weight in np.ndenumerate(weights)]
+    cells = frame(spark, "row int, column int, weight bigint, row_target double, column_target double", rows)
+    table = np.reshape([cell.fitted for cell in sorted(matrices.fit_margins(cells).collect())], (2, 3))
+    assert [*table.sum(axis=1), *table.sum(axis=0)] == pytest.approx(by_row + by_column)
+    assert np.linalg.matrix_rank(table / weights, tol=1e-9) == 1
+
+
+def test_the_leading_eigenvector_with_a_close_second(spark):
+    vectors = np.linalg.qr(np.random.default_rng(1).normal(size=(4, 4))).Q
+    matrix = vectors @ np.diag([10, 9.5, 1, 0]) @ vectors.T
+    cells = frame(spark, "row int, column int, entry double", [(*place, x) for place, x in np.ndenumerate(matrix)])
+    found = [row.value for row in sorted(matrices.leading_eigenvector(cells).collect())]
+    assert found == pytest.approx(vectors[:, 0] * np.sign(vectors[:, 0].sum()))
+    assert matrices.leading_eigenvector(cells.withColumn("entry", F.lit(0.0))).isEmpty()
 
 
 def test_decomposition_recovers_the_season_and_isolates_a_shock(spark):
