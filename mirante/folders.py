@@ -1,12 +1,11 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can read."""
 
-from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-# The folders that ``create_scratch`` made in this run. Nothing else is ever removed.
-_SCRATCH: set[str] = set()
+# The folders that ``create_folder`` made in this run. Nothing outside them is ever removed.
+_OWN: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,20 +33,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def require_readable_names(spark: SparkSession, folder: str) -> None:
-    """Fail where Java would silently overlook files: local ones with accents, under the plain C locale."""
-    if spark._jvm.System.getProperty("sun.jnu.encoding") != "ANSI_X3.4-1968":
-        return
-    scheme, _, path = qualified(spark, folder).partition(":")
-    if scheme == "file" and not all(entry.name.isascii() for entry in Path(path).rglob("*")):
-        raise RuntimeError(f"{folder} has names with accents. Start Spark under a UTF-8 locale, such as C.UTF-8.")
-
-
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs of a scan's files, fetched at once; ``DataFrame.inputFiles`` calls the JVM twice per file."""
-    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles()).split()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -66,21 +51,29 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft.toString(), path)
 
 
-def create_scratch(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a new name inside ``parent``; it is removed when the application ends."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its file system. The target must not exist yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(target)
+
+
+def create_folder(spark: SparkSession, parent: str, label: str, temporary: bool) -> str:
+    """Create a folder with a new name inside ``parent``. A temporary one is removed when the application ends."""
     system, location = _locate(spark, f"{parent}/{label}-{uuid4().hex}")
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    _SCRATCH.add(folder := system.makeQualified(location).toString())
+    if temporary:
+        system.deleteOnExit(location)
+    _OWN.add(folder := system.makeQualified(location).toString())
     return folder
 
 
-def remove_scratch(spark: SparkSession, folder: str) -> None:
-    """Remove a folder of ``create_scratch`` before the application ends. Any other folder is a ``KeyError``."""
-    _SCRATCH.remove(folder)
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``create_folder`` made in this run, or a file in one. Anything else is left alone."""
+    path = qualified(spark, path)
+    if path in _OWN or path.rpartition("/")[0] in _OWN:
+        system, location = _locate(spark, path)
+        system.delete(location, True)

@@ -22,17 +22,17 @@ def strip_suffix(text: Column | str, suffix: str) -> Column:
 
 
 def sentence_case(text: Column | str) -> Column:
-    """First character in upper case, the rest in lower case."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    """First character in title case, the rest in lower case."""
+    return F.concat(F.initcap(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
 
 
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters: ``olho d'água`` gives ``Olho D'Água``.
 
-    ``initcap`` would not do, because it starts a word only after a space.
+    ``initcap`` on the whole text would not do, because it starts a word only after a space.
     """
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, sentence_case), "")
+    return F.array_join(F.transform(runs, F.initcap), "")
 
 
 def replace_in_order(text: Column | str, rules: Rules) -> Column:

@@ -1,7 +1,7 @@
 """Every job that the command line offers."""
 
 from mirante.plans.activities import hierarchy
-from mirante.plans.dashboard import overview, refresh
+from mirante.plans.dashboard import overview, refresh, star
 from mirante.plans.employment import (
     balances,
     cancellations,
@@ -27,7 +27,7 @@ from mirante.plans.providers import stored as stored_providers
 from mirante.plans.revenue import audits, outputs
 from mirante.plans.revenue import analyses as revenue_analyses
 from mirante.plans.revenue import stored as stored_revenue
-from mirante.plans.services import index
+from mirante.plans.services import index, requests
 from mirante.plans.services import analyses as services_analyses
 from mirante.plans.services import stored as stored_services
 from mirante.plans.wellbeing import indicators
@@ -119,6 +119,8 @@ _JOBS = (
     index.services_index,
     index.services_index_from_files,
     index.services_distinct_labels,
+    requests.survey_request_extract,
+    requests.survey_request,
     stored_services.services_index_upsert,
     services_analyses.services_revisions,
     services_analyses.services_series_gaps,
@@ -126,6 +128,7 @@ _JOBS = (
     services_analyses.services_chained_index,
     # Across subjects
     refresh.dashboard_refresh,
+    star.dashboard_star_schema,
     overview.municipality_scorecard,
     overview.jobs_services_correlation,
     overview.lookup_losses,

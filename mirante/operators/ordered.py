@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # With blocks of this size, a group of a billion rows needs no window over more than some 30,000.
 BLOCK_ROWS = 32_768
 
+# The order in which delivered files count.
+ARRIVAL = ("received_at", "file_path")
+
 
 def block_of(position: str) -> Column:
     """The block of a row whose position in its group is a whole number."""
@@ -57,6 +60,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bloc
     return _evaluate_seeded(blocked, seeds, {into: F.sum(into).over(_so_far(_within_block(keys, order)))})
 
 
+def number_arrivals(rows: DataFrame, into: str) -> DataFrame:
+    """The files that these rows come from, numbered from 1 in order of arrival."""
+    return number_rows(rows.select(*ARRIVAL).distinct(), [], ARRIVAL, F.to_date("received_at"), into)
+
+
 def previous_value(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, column: str, into: str
 ) -> DataFrame:

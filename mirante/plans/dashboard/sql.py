@@ -1,9 +1,15 @@
 """The jobs that span several subjects, restated in DuckDB SQL."""
 
-from mirante.functions.sql import first_day, number
+from mirante.functions.sql import first_day, month_of, number, valid_month
 from mirante.plans.employment.sql import MOVEMENTS
 from mirante.plans.providers.sql import PROVIDER_REGISTRY
-from mirante.plans.revenue.sql import CURRENT_TOWN_REVENUE, REVENUE_BY_ACTIVITY, REVENUE_BY_MUNICIPALITY, REVENUE_BY_TAX
+from mirante.plans.revenue.sql import (
+    CURRENT_TOWN_REVENUE,
+    CURRENT_WORKBOOKS,
+    REVENUE_BY_ACTIVITY,
+    REVENUE_BY_MUNICIPALITY,
+    REVENUE_BY_TAX,
+)
 from mirante.plans.services.sql import SERVICES_INDEX, SERVICES_INDEX_UPSERT
 from mirante.plans.wellbeing.sql import WELLBEING_BY_REGION
 
@@ -16,6 +22,28 @@ UNION ALL SELECT 5, 'wellbeing_by_region', count(*) FROM ({WELLBEING_BY_REGION})
 UNION ALL SELECT 6, 'services_index', count(*) FROM ({SERVICES_INDEX})
 """
 
+DASHBOARD_STAR_SCHEMA = f"""
+WITH facts(fact, town, code, period, measure) AS (
+    SELECT 'jobs', codibge, activity, competenciamov::VARCHAR, sign FROM {MOVEMENTS}
+    UNION ALL SELECT 'providers', codibge, NULL, strftime(edition, '%Y%m'), valor FROM ({PROVIDER_REGISTRY})
+    UNION ALL SELECT 'town_revenue', codibge, NULL, ano_mes, valor FROM {CURRENT_TOWN_REVENUE}
+    UNION ALL SELECT 'activity_revenue', NULL, subclasse, periodo, valor_total
+              FROM ({REVENUE_BY_ACTIVITY}) SEMI JOIN {CURRENT_WORKBOOKS} USING (workbook_id)),
+towns AS (SELECT codibge, row_number() OVER (ORDER BY codibge) AS town_no FROM municipalities),
+activities AS (SELECT subclasse, row_number() OVER (ORDER BY subclasse) AS activity_no
+               FROM (SELECT subclasse FROM activity_subclasses UNION SELECT code FROM facts)
+               WHERE regexp_full_match(subclasse, '[0-9]{{7}}')),
+days AS (SELECT {first_day("period")} AS day FROM facts WHERE {valid_month("period")}),
+months AS (SELECT {month_of("day")} AS mes, row_number() OVER (ORDER BY day) AS month_no
+           FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 MONTH)) AS day FROM days))
+SELECT fact, if(fact = 'activity_revenue', -1, coalesce(town_no, 0))::INT AS town_key,
+       if(fact IN ('providers', 'town_revenue'), -1, coalesce(activity_no, 0))::INT AS activity_key,
+       coalesce(month_no, 0)::INT AS month_key, codibge, subclasse, mes, count(*) AS records,
+       coalesce(sum(measure), 0)::DECIMAL(28,2) AS amount
+FROM facts LEFT JOIN towns ON town = codibge LEFT JOIN activities ON code = subclasse
+LEFT JOIN months ON period = mes::VARCHAR GROUP BY ALL
+"""
+
 MUNICIPALITY_SCORECARD = f"""
 SELECT codibge, nome_mun, regiao_turistica, coalesce(saldo, 0)::BIGINT AS saldo,
        coalesce(tourism_saldo, 0)::BIGINT AS tourism_saldo, coalesce(providers, 0) AS providers,

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.sizing import spread
 from mirante.plans.employment.enriched import enrich_ledger, publish_enriched, read_name_lists
 from mirante.plans.employment.ledger import (
     SOURCE_HEADINGS,
@@ -17,9 +16,11 @@ from mirante.plans.employment.ledger import (
     tag_feeds,
 )
 from mirante.sinks.publish import DEFAULT_RUN_DATE, output_root, sink_report
-from mirante.sources.delimited import SEPARATOR, DelimitedFiles, header_problem, missing_headings, split_header
+from mirante.sources.delimited import SEPARATOR, DelimitedFiles, header_problem, missing_headings, split_fields
+from mirante.sources.lines import cut_blocks, decoded, filled_lines, first_line, first_lines, read_blocks
 from mirante.sources.tables import MOVEMENT_COLUMNS, read_table
-from mirante.sources.tree import FileTree, split_lines
+from mirante.sources.tree import FileTree
+from mirante.workspace import materialize
 
 AREA = "employment"
 NULL_TOKENS = ("NA", "nan")
@@ -65,25 +66,24 @@ def employment_enriched_from_files(
     return enriched
 
 
-def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Check each ``file_path`` of ``files`` by its name, its header and the width of its ``lines``.
+def _separators(line: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
 
-    Lines are first counted per width, so a huge file sends only a handful of rows through the shuffle. The
-    width that holds the file's first line is the regular one.
-    """
-    separators = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(SEPARATOR)))
-    widths = lines.groupBy("file_path", F.when(F.col("line") != "", separators).alias("width")).agg(
-        F.count_if(F.col("line") != "").alias("lines"), F.min(F.struct("position", "line")).alias("first")
-    )
-    measured = widths.groupBy("file_path").agg(
-        F.min("first")["line"].alias("header"),
-        F.sum("lines").alias("filled_lines"),
-        F.min_by("lines", "first").alias("regular_lines"),
-    )
+
+def _to_measure(files: DataFrame) -> DataFrame:
+    """The files whose lines are counted, with the ``width`` of their header."""
+    return tag_feeds(files, "file_path").withColumn("width", _separators("header")).drop("header")
+
+
+def check_movement_files(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Check each ``file_path`` by its name, its ``header``, and the lines in its blocks against their ``width``."""
+    ragged = F.count_if(_separators("line") != F.col("width")).alias("ragged_lines")
+    measured = filled_lines(blocks).groupBy("file_path").agg(F.count("*").alias("filled_lines"), ragged)
     checked = (
-        files.select("file_path")
+        files.select("file_path", "header")
         .join(measured, "file_path", "left")
-        .withColumn("headings", split_header("header"))
+        .fillna(0)
+        .withColumn("headings", split_fields("header"))
         .withColumn("missing", F.size(missing_headings(SOURCE_HEADINGS.values())))
     )
     status = (
@@ -97,7 +97,7 @@ def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         "missing_headings": "missing",
         "extra_headings": f"size(headings) - ({len(SOURCE_HEADINGS)} - missing)",
         "data_lines": "filled_lines - if(header = '', 0, 1)",
-        "ragged_lines": "filled_lines - regular_lines",
+        "ragged_lines": "ragged_lines",
     }
     return checked.withColumn("status", status).selectExpr(
         "file_path",
@@ -109,10 +109,12 @@ def check_movement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 def movement_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the employment files in the table of deliveries before they are loaded."""
     files = read_table(spark, data_dir, "landing_files").where(F.col("file_path").startswith(f"{AREA}/"))
-    return check_movement_files(files, split_lines(spread(tag_feeds(files, "file_path"), "file_path")))
+    texts = files.select("file_path", decoded("content").alias("text")).withColumn("header", first_line("text"))
+    return check_movement_files(texts, cut_blocks(_to_measure(texts)))
 
 
 def movement_folder_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check the files below ``landing_dir/employment`` before they are loaded."""
     tree = FileTree(spark, landing_dir, AREA)
-    return check_movement_files(tree.listing(), tree.lines().select(tree.relative_path("uri"), "position", "line"))
+    files = materialize(first_lines(tree), "headers")
+    return check_movement_files(files, read_blocks(tree, _to_measure(files)))

@@ -7,7 +7,7 @@ from mirante.functions.months import is_valid_month, month_at, month_index
 from mirante.functions.numbers import parse_money
 from mirante.operators.series import by_month, fill_months
 from mirante.operators.statistics import value_counts
-from mirante.plans.employment.codebooks import CODEBOOKS, STATES
+from mirante.plans.employment.codebooks import CODEBOOKS, FEEDS, STATES
 from mirante.plans.employment.ledger import read_movements, tag_feeds
 from mirante.sources.tables import MOVEMENT_COLUMNS
 
@@ -64,6 +64,7 @@ def employment_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
     release = F.col("competenciadec")
     released = tag_feeds(read_movements(spark, data_dir)).where(is_valid_month(release))
     monthly = released.groupBy("tipo", month_index(release).alias("month")).agg(F.count("*").alias("movements"))
+    every_feed = monthly.select(F.explode(F.lit(list(FEEDS))), "month", F.lit(0))
     status = F.expr(f"""
         CASE WHEN movements = 0 THEN 'missing'
              WHEN movements * {UNUSUAL_FACTOR}D < usual THEN 'low'
@@ -71,7 +72,7 @@ def employment_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
              ELSE 'ok' END
     """)
     return (
-        fill_months(monthly, ["tipo"], "movements")
+        fill_months(monthly.union(every_feed), ["tipo"], "movements")
         .withColumn("usual", F.avg(F.nullifzero("movements")).over(by_month(["tipo"]).rowsBetween(-USUAL_RELEASES, -1)))
         .select("tipo", month_at(F.col("month")).alias("competenciadec"), "movements", "usual", status.alias("status"))
     )

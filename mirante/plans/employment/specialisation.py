@@ -17,6 +17,7 @@ from mirante.plans.employment.measures import (
     with_region,
 )
 from mirante.sources.tables import read_table
+from mirante.workspace import materialize
 
 JOB_KIND = ("subclasse", "cbo2002ocupacao")
 
@@ -65,26 +66,28 @@ def tourism_shift_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each region's tourism hirings changed on the year before, in three parts that add up to the change.
 
     ``overall`` is what the growth of all regions would have brought, ``mix`` what the region's own blend of
-    tourism groups added to that, and ``local`` the rest: how it did against the same groups elsewhere.
+    tourism groups added to that, and ``local`` the rest: how it did against the same groups elsewhere. Only the
+    calendar ``months`` in which both years have tourism hirings are compared, so a part year meets its like.
     """
     hirings = in_valid_months(reported_hirings(read_ledger(spark, data_dir)))
     tourism = with_tourism_group(hirings, read_table(spark, data_dir, "tourism_activities"), "inner")
     placed = with_region(tourism, read_table(spark, data_dir, "municipalities")).dropna(subset="regiao_turistica")
     cell = ["regiao_turistica", "atividade"]
-    this_and_next_year = "stack(2, ano, count, 0L, ano + 1, 0L, count) AS (ano, hirings, year_before)"
+    monthly = materialize(placed.groupBy(*cell, "month").count(), "tourism-hirings")
+    in_both_years = monthly.select("month").intersect(monthly.selectExpr("month + 12"))
+    compared = in_both_years.selectExpr("month", "int(month div 12) AS ano")
+    compared = compared.withColumn("months", F.count("*").over(Window.partitionBy("ano")))
 
     def growth(*scope: str) -> Column:
         peers = Window.partitionBy("ano", *scope)
         return ratio(F.sum("hirings").over(peers), F.sum("year_before").over(peers)) - 1
 
     return (
-        placed.groupBy(*cell, "ano")
-        .count()
-        .selectExpr(*cell, this_and_next_year)
+        monthly.selectExpr(*cell, "stack(2, month, count, 0L, month + 12, 0L, count) AS (month, hirings, year_before)")
+        .join(compared, "month")
         .withColumns({"of_all": growth(), "of_group": F.coalesce(growth("atividade"), growth())})
-        .where("of_all > -1")
         .withColumns({"overall": F.expr("year_before * of_all"), "mix": F.expr("year_before * (of_group - of_all)")})
-        .groupBy("regiao_turistica", "ano")
+        .groupBy("regiao_turistica", "ano", "months")
         .agg(*sums_of("hirings", "year_before", "overall", "mix"))
         .withColumn("local", F.expr("hirings - year_before - overall - mix"))
     )

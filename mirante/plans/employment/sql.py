@@ -121,7 +121,7 @@ FROM m WHERE {name} NOT IN ({literals(labels)}) GROUP BY {name}
 EMPLOYMENT_RELEASE_CHECK = f"""
 WITH monthly AS (SELECT tipo, {first_day("competenciadec")} AS data, count(*) AS total
                  FROM {MOVEMENTS} WHERE {valid_month("competenciadec")} GROUP BY 1, 2),
-grid AS (SELECT tipo, {ALL_MONTHS} AS data FROM (SELECT DISTINCT tipo FROM monthly))
+grid AS (SELECT tipo, {ALL_MONTHS} AS data FROM (VALUES ('MOV'), ('FOR'), ('EXC')) feeds(tipo))
 SELECT tipo, {month_of("data")} AS competenciadec, coalesce(total, 0) AS movements,
        avg(total) OVER (PARTITION BY tipo ORDER BY data ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS usual,
        CASE WHEN total IS NULL THEN 'missing' WHEN total * 1.5 < usual THEN 'low'
@@ -228,16 +228,17 @@ QUALIFY atividade IS NOT NULL
 """
 
 TOURISM_SHIFT_SHARE = f"""
-WITH cells AS (SELECT regiao_turistica, atividade, ano, count(*) AS n FROM {HIRINGS}
+WITH cells AS (SELECT regiao_turistica, atividade, ano, month(data) AS mes, count(*) AS n FROM {HIRINGS}
                WHERE regiao_turistica IS NOT NULL AND atividade IS NOT NULL AND ano IS NOT NULL GROUP BY ALL),
-paired AS (SELECT regiao_turistica, atividade, ano, coalesce(n, 0) AS now, coalesce(earlier, 0) AS before
-           FROM cells FULL JOIN (SELECT regiao_turistica, atividade, ano + 1 AS ano, n AS earlier FROM cells)
-           USING (regiao_turistica, atividade, ano)
-           WHERE ano IN (SELECT ano FROM cells) AND ano - 1 IN (SELECT ano FROM cells)),
+compared AS (SELECT *, count(*) OVER (PARTITION BY ano) AS months
+             FROM (SELECT ano, mes FROM cells INTERSECT SELECT ano + 1, mes FROM cells)),
+paired AS (SELECT regiao_turistica, atividade, ano, months, coalesce(n, 0) AS now, coalesce(earlier, 0) AS before
+           FROM cells FULL JOIN (SELECT regiao_turistica, atividade, ano + 1 AS ano, mes, n AS earlier FROM cells)
+           USING (regiao_turistica, atividade, ano, mes) JOIN compared USING (ano, mes)),
 expected AS (SELECT *, before * sum(now) OVER everyone / sum(before) OVER everyone AS like_all,
                     before * sum(now) OVER peers / greatest(sum(before) OVER peers, 1) AS like_peers
              FROM paired WINDOW everyone AS (PARTITION BY ano), peers AS (PARTITION BY ano, atividade))
-SELECT regiao_turistica, ano, sum(now)::BIGINT AS hirings, sum(before)::BIGINT AS year_before,
+SELECT regiao_turistica, ano, months, sum(now)::BIGINT AS hirings, sum(before)::BIGINT AS year_before,
        sum(like_all - before) AS overall, sum(like_peers - like_all) AS mix, sum(now - like_peers) AS "local"
 FROM expected GROUP BY ALL
 """

@@ -1,92 +1,170 @@
-"""Turns the published code lists into the tables that the other jobs read."""
+"""Turns the published releases of the code lists into the tables that the other jobs read.
 
-from collections.abc import Mapping
-from functools import reduce
+A *version* is one list in one file. All versions of all lists are decoded and checked by one plan.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO, NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.codes import pad_code
-from mirante.operators.reshape import cell, promote_header
-from mirante.sinks.publish import sink_table
-from mirante.sources.delimited import DelimitedFiles
-from mirante.sources.tables import as_table, table_path
+from mirante.functions.text import base_name
+from mirante.operators.lookups import attach_by_block, lookup
+from mirante.operators.ordered import block_of, number_rows
+from mirante.operators.tasks import run_together, send_with_tasks
+from mirante.sinks.publish import sink_report, sink_table
+from mirante.sources.delimited import RECORDS, parse_records
+from mirante.sources.tables import table_fields, table_path
 from mirante.sources.tree import FileTree
-from mirante.sources.workbooks import FIRST_SHEET, scan_workbook_sheets
+from mirante.sources.unpacking import DAMAGED, describe
+from mirante.sources.workbooks import sheet_rows
 from mirante.workspace import materialize
 
 AREA = "lists"
+VERSION = ["list_name", "file_path"]
 
-# The headings under which each list publishes its columns.
-TOWN_HEADINGS = {
-    "codibge": "CODIBGE",
-    "cdibge6d": "CDIBGE6D",
-    "nome_mun": "Nome_Mun",
-    "regiao_turistica": "Regiao_Turistica",
-}
-SUBCLASS_HEADINGS = {"subclasse": "Subclasse", "descricao": "Descrição", "setor": "Setor"}
-TOURISM_HEADINGS = {"codigo": "Código CNAE", "atividade": "Atividade", "descricao": "Descrição"}
-OUTLINE_HEADINGS = {
-    "secao": "Seção",
-    "divisao": "Divisão",
-    "grupo": "Grupo",
-    "classe": "Classe",
-    "subclasse": "Subclasse",
-    "denominacao": "Denominação",
-}
 
-# Lookups rely on these columns holding no value twice.
-UNIQUE_KEYS = {
-    "municipalities": ("codibge", "cdibge6d"),
-    "activity_subclasses": ("subclasse",),
-    "tourism_activities": ("row_no",),
-    "activity_outline": ("row_no",),
-    "movement_types": ("codigo",),
-    "occupations": ("codigo",),
+class CodeList(NamedTuple):
+    """How a list is published: as text in an ``encoding``, or on a ``sheet`` given by name or place.
+
+    ``headings`` are those of the table's columns, in their order; without any, the columns count by position.
+    """
+
+    file_name: str
+    headings: tuple[str, ...] = ()
+    encoding: str | None = None
+    sheet: str | int | None = None
+    keeps_further: bool = False
+
+
+CODE_LISTS = {
+    "municipalities": CodeList(
+        "regioes.csv", ("CODIBGE", "CDIBGE6D", "Nome_Mun", "Regiao_Turistica"), "ISO-8859-1", keeps_further=True
+    ),
+    "activity_subclasses": CodeList("subclasses.csv", ("Subclasse", "Descrição", "Setor"), "UTF-8", keeps_further=True),
+    "tourism_activities": CodeList("turismo.csv", ("Código CNAE", "Atividade", "Descrição"), "UTF-8"),
+    "activity_outline": CodeList(
+        "estrutura.xlsx", ("Seção", "Divisão", "Grupo", "Classe", "Subclasse", "Denominação"), sheet=1
+    ),
+    "movement_types": CodeList("layout.xlsx", sheet="tipomovimentação"),
+    "occupations": CodeList("layout.xlsx", sheet="cbo2002ocupação"),
 }
 
 
-def _read_lists(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
-    def text(name: str, headings: Mapping[str, str], encoding: str = "UTF-8") -> DataFrame:
-        files = DelimitedFiles(FileTree(spark, landing_dir, AREA, name), encoding, multiline=True)
-        return files.read(headings, numbered=True).withColumnRenamed("record_no", "row_no")
+def _decode(stream: BinaryIO, list_name: str) -> Iterator[dict]:
+    published = CODE_LISTS[list_name]
+    try:
+        if published.encoding:
+            yield from parse_records(stream, published.encoding, strict=True)
+        else:
+            yield from sheet_rows(stream.read(), [published.sheet])
+    except DAMAGED as error:
+        yield {"problem": describe(error)}
+
 
-    def sheet(name: str, tab: str | int) -> DataFrame:
-        return scan_workbook_sheets(FileTree(spark, landing_dir, AREA, name).binaries(), [tab])
+def _versions(tree: FileTree) -> DataFrame:
+    """Every version, with what its list asks of it."""
+    wanted = []
+    for name, published in CODE_LISTS.items():
+        types = {column: data_type for column, data_type in table_fields(name).items() if column != "row_no"}
+        wanted.append(
+            {
+                "list_name": name,
+                "file_name": published.file_name,
+                "named": list(published.headings),
+                "keeps_further": published.keeps_further,
+                "is_keyed": "row_no" not in table_fields(name),
+                "columns": list(types),
+                "is_whole": [data_type == "bigint" for data_type in types.values()],
+            }
+        )
+    files = tree.listing.withColumn("file_name", base_name("file_path"))
+    return lookup(files, files.sparkSession.createDataFrame(pa.Table.from_pylist(wanted)), "file_name", "inner")
 
-    def code_sheet(tab: str) -> DataFrame:
-        rows = sheet("employment_layout.xlsx", tab).where("row_no > 1")
-        return rows.select(cell(1).alias("codigo"), cell(2).alias("descricao"))
 
-    subclasses = text("activity_subclasses.csv", SUBCLASS_HEADINGS)
-    outline = sheet("activity_outline.xlsx", *FIRST_SHEET)
-    return {
-        "municipalities": text("municipalities.csv", TOWN_HEADINGS, "ISO-8859-1"),
-        "activity_subclasses": subclasses.withColumn("subclasse", pad_code("subclasse")),
-        "tourism_activities": text("tourism_activities.csv", TOURISM_HEADINGS),
-        "activity_outline": promote_header(outline, ["file_path"], OUTLINE_HEADINGS),
-        "movement_types": code_sheet("tipomovimentação"),
-        "occupations": code_sheet("cbo2002ocupação"),
-    }
+def _layouts(versions: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the ``names`` and ``positions`` of each version's columns, and any ``problem`` of its file or heading row."""
+    firsts = records.where("row_no = 1 OR problem IS NOT NULL").groupBy(*VERSION)
+    firsts = firsts.agg(F.max("cells").alias("headings"), F.max("problem").alias("problem"))
+    further = "transform(headings, (text, at) -> if(keeps_further AND NOT array_contains(named, text), at, NULL))"
+    own = "transform(columns, (name, at) -> if(size(named) = 0, at, int(array_position(headings, named[at]) - 1)))"
+    problem = """
+        CASE WHEN problem IS NOT NULL THEN problem
+             WHEN size(missing) > 0 THEN 'missing headings: ' || array_join(missing, ', ')
+             WHEN size(filter(headings, text -> array_contains(named, text))) > size(named)
+               OR size(array_distinct(transform(names, name -> lower(name)))) < size(names) THEN 'repeated column' END
+    """
+    return (
+        versions.join(firsts, VERSION, "left")
+        .withColumn("headings", F.expr("nvl(headings, array())"))
+        .withColumns({"further": F.array_compact(F.expr(further)), "missing": F.array_except("named", "headings")})
+        .withColumn("names", F.expr("concat(columns, transform(further, at -> headings[at]))"))
+        .withColumns({"positions": F.concat(F.expr(own), "further"), "problem": F.expr(problem)})
+        .select(*VERSION, "received_at", "is_keyed", "is_whole", "names", "positions", "problem")
+    )
 
 
-def _checked(name: str, rows: DataFrame) -> DataFrame:
-    """The list with its declared types. Notes and blank rows, which have no key, are left out."""
-    keys = UNIQUE_KEYS[name]
-    listed = materialize(as_table(rows, name).dropna(subset=keys), "code-list")
-    entries, *distinct = listed.agg(F.count("*"), *map(F.count_distinct, keys)).first()
-    if not entries:
-        raise ValueError(f"The list of {name} is missing, unreadable or empty.")
-    if min(distinct) < entries:
-        raise ValueError(f"The list of {name} repeats a key, which would multiply the rows that look it up.")
-    return listed
+def _data_rows(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows that are not blank, numbered anew, with the ``values`` of their columns as text."""
+    readable = layouts.where("problem IS NULL").select(*VERSION, "is_whole", "positions")
+    placed = attach_by_block(records.where("row_no > 1"), readable, VERSION, block_of("row_no"))
+    texts = placed.withColumn("texts", F.expr("transform(positions, at -> get(cells, at))"))
+    values = F.transform(
+        "texts",
+        lambda text, at: F.when(F.get("is_whole", at), text.try_cast("bigint").cast("string"))
+        .when((at == 0) & (F.col("list_name") == "activity_subclasses"), pad_code(text))
+        .otherwise(text),
+    )
+    filled = texts.where(F.exists("texts", F.isnotnull))
+    rows = filled.select(*VERSION, F.col("row_no").alias("place"), values.alias("values"))
+    return number_rows(rows, VERSION, ["place"], block_of("place"), into="row_no").drop("place")
+
+
+def _judged(layouts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the problems of each version's rows, and ``is_current`` for the last sound version of each list."""
+    counts = rows.groupBy(*VERSION).agg(F.count("*").alias("entries"), F.expr("count(DISTINCT values[0]) AS codes"))
+    problem = F.expr("""
+        CASE WHEN problem IS NOT NULL THEN problem
+             WHEN entries IS NULL THEN 'no such sheet, or no rows'
+             WHEN is_keyed AND codes < entries THEN 'missing or repeated code' END
+    """)
+    best_first = Window.partitionBy("list_name").orderBy("problem", F.desc("received_at"), F.desc("file_path"))
+    checked = layouts.join(counts, VERSION, "left").withColumn("problem", problem)
+    is_current = F.isnull("problem") & (F.row_number().over(best_first) == 1)
+    return checked.select(*VERSION, "names", "problem", is_current.alias("is_current"))
+
+
+def _store(rows: DataFrame, name: str, file_path: str, columns: list[str], data_dir: str) -> None:
+    types = table_fields(name)
+    own = rows.where((F.col("list_name") == name) & (F.col("file_path") == file_path))
+    typed = [F.col("values")[at].cast(types.get(column, "string")).alias(column) for at, column in enumerate(columns)]
+    sink_table(own.select(*types.keys() & {"row_no"}, *typed).hint("rebalance"), table_path(data_dir, name))
 
 
 def import_code_lists(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
-    """Replace the six code lists in ``data_dir`` with those in ``landing_dir/lists``, if all of them are sound."""
-    lists = {name: _checked(name, rows) for name, rows in _read_lists(spark, landing_dir).items()}
-    counts = [
-        sink_table(rows, table_path(data_dir, name)).agg(F.lit(name).alias("table"), F.count("*").alias("rows"))
-        for name, rows in lists.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    """Store in ``data_dir`` the newest sound version of each code list below ``landing_dir/lists``.
+
+    A version is rejected and reported if it is unreadable, lacks a heading or rows, repeats a column, or has a
+    missing or repeated code. A list without a sound version stays as it is. The town and activity lists keep any
+    further columns. Returns the cells of all sound versions, each with whether it ``is_current``.
+    """
+    send_with_tasks(__name__)
+    tree = FileTree(spark, landing_dir, AREA)
+    versions = _versions(tree)
+    records = tree.read(versions.select(*VERSION), _decode, f"{RECORDS}, problem string", "list_name")
+    records = materialize(records, "list-records")
+    layouts = materialize(_layouts(versions, records), "list-layouts")
+    rows = materialize(_data_rows(records, layouts), "list-rows")
+    judged = materialize(_judged(layouts, rows), "list-versions")
+
+    current = judged.where("is_current").select(*VERSION, "names").collect()
+    stores = (partial(_store, rows, *version, data_dir) for version in current)
+    run_together(spark, partial(sink_report, judged, VERSION, data_dir, "code_lists"), *stores)
+
+    accepted = attach_by_block(rows, judged.where("problem IS NULL"), VERSION, block_of("row_no"))
+    cells = F.inline(F.arrays_zip("names", "values")).alias("column_name", "value")
+    return accepted.select(*VERSION, "row_no", cells, "is_current")

@@ -9,7 +9,7 @@ from mirante.operators.sizing import spread
 from mirante.sinks.publish import output_root, sink_report, sink_table
 from mirante.sources.archives import scan_zip_members
 from mirante.sources.tables import read_table
-from mirante.sources.workbooks import scan_workbook_sheets
+from mirante.sources.workbooks import scan_workbook_sheets, sound_rows
 from mirante.workspace import materialize
 
 
@@ -37,5 +37,6 @@ def workbook_cells(
     """
     rows = materialize(scan_workbook_sheets(_delivered(spark, data_dir, ".xlsx"), sheets), "sheet-rows")
     sink_report(rows, ["file_path"], output_root(spark, output_dir), "workbook_cells")
-    cells = rows.select("*", F.posexplode("cells").alias("index", "value")).dropna(subset="value")
+    cells = sound_rows(rows, ["file_path"]).select("*", F.posexplode("cells").alias("index", "value"))
+    cells = cells.dropna(subset="value")
     return cells.selectExpr("file_path", "sheet_no", "row_no", "index + 1 AS col_no", "sheet", "value")

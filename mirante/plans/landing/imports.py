@@ -1,19 +1,21 @@
 """Turns the delivered files into the input tables, so that they are decoded once for all jobs."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante import folders
-from mirante.functions.text import base_name
+from mirante.functions.months import is_month_text
+from mirante.functions.text import base_name, strip_suffix
 from mirante.operators.lookups import attach_by_block
-from mirante.operators.ordered import block_of, number_rows
+from mirante.operators.ordered import ARRIVAL, block_of, number_arrivals, number_rows
 from mirante.operators.reshape import promote_header
+from mirante.operators.tasks import run_together
 from mirante.plans.employment import files as employment
 from mirante.plans.employment.ledger import SOURCE_HEADINGS
 from mirante.plans.providers import files as registry
-from mirante.plans.providers.cleaning import blank_guides
+from mirante.plans.providers.registry import ENTRY_HEADINGS
 from mirante.plans.revenue import outputs as revenue
 from mirante.plans.services import index as services
 from mirante.plans.wellbeing import indicators as wellbeing
@@ -21,73 +23,89 @@ from mirante.sinks.publish import sink_report, sink_table
 from mirante.sources.responses import scan_saved_responses
 from mirante.sources.tables import as_table, table_path
 from mirante.sources.tree import FileTree
-from mirante.workspace import materialize, persisted
+from mirante.sources.workbooks import scan_workbook_sheets, sound_rows
+from mirante.workspace import materialize
 
 
 def _movements(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+    """The month of release is the first number of exactly six digits in the file's name."""
     delivered, files = employment.open_movement_files(spark, landing_dir)
     sink_report(files, ["file_path"], root, "job_movements")
-    headings = {**SOURCE_HEADINGS, "competenciadec": "competênciadec"}
-    records = delivered.read(headings, files.where("problem IS NULL"), employment.NULL_TOKENS, numbered=True)
-    return records.withColumnsRenamed({"file_path": "source_file", "record_no": "line_no"})
+    digits = F.regexp_extract(base_name("file_path"), r"(?<!\d)\d{6}(?!\d)", 0)
+    sound = files.where("problem IS NULL").withColumn("competenciadec", F.when(is_month_text(digits), digits))
+    records = delivered.read(SOURCE_HEADINGS, sound, employment.NULL_TOKENS, numbered=True)
+    return records.withColumns({"source_file": F.col("file_path"), "line_no": F.col("record_no")})
 
 
-def _edition() -> Column:
-    """The date in an archive's path, such as ``registry/2024-06-30/all.zip``, or else the day it arrived."""
-    named = F.regexp_extract("file_path", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
-    return F.coalesce(named, F.to_date("received_at"))
+def _last_quarter_end(moment: str) -> Column:
+    return F.trunc(F.to_date(moment) + 1, "quarter") - 1
 
 
 def _providers(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    with persisted(registry.scan_registry_archives(spark, landing_dir)) as rows:
-        sink_report(rows, ["file_path", "member_name"], root, "provider_rows")
-        entries = promote_header(rows, ["file_path", "member_no"], registry.KNOWN_HEADINGS)
-        entries = materialize(blank_guides(entries).withColumn("edition", _edition()), "entries")
-    workbook = ["received_at", "file_path", "member_no"]
+    """Entries from workbooks and from text files. They belong to the last quarter that had ended when they came."""
+    sheets = materialize(registry.scan_registry_archives(spark, landing_dir), "sheet-rows")
+    sink_report(sheets, ["file_path", "member_name"], root, "provider_rows")
+    in_archives = promote_header(sound_rows(sheets, registry.MEMBER), registry.MEMBER, registry.KNOWN_HEADINGS)
+    in_text = registry.open_category_files(spark, landing_dir).read(registry.KNOWN_HEADINGS, None, registry.NULL_TOKENS)
+    as_member = F.concat(strip_suffix(base_name("file_path"), ".csv"), F.lit(".xlsx"))
+    in_text = in_text.withColumns({"member_no": F.lit(0), "member_name": as_member, "row_no": F.col("record_no")})
+
+    typed = {"certificado": F.col("certificado").try_cast("bigint"), "edition": _last_quarter_end("received_at")}
+    entries = in_archives.unionByName(in_text, allowMissingColumns=True).withColumns(typed)
+    entries = materialize(entries.dropna(how="all", subset=["certificado", *ENTRY_HEADINGS]), "entries")
+    workbook = [*ARRIVAL, "member_no"]
     return number_rows(entries, [], [*workbook, "row_no"], F.struct(*workbook, block_of("row_no")), into="row_id")
 
 
 def _revenue(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    decoded = revenue.scan_revenue_workbooks(spark, landing_dir)
+    workbooks = FileTree(spark, landing_dir, revenue.AREA, "*.xlsx").binaries()
+    decoded = materialize(scan_workbook_sheets(workbooks), "sheet-rows")
     sink_report(decoded, ["file_path"], root, "revenue_sheet_rows")
-    rows, arrival = decoded.where("problem IS NULL"), ["received_at", "file_path"]
-    workbooks = number_rows(rows.select(*arrival).distinct(), [], arrival, F.col("received_at"), into="workbook_id")
-    named = workbooks.withColumn("file_name", base_name("file_path"))
-    return attach_by_block(rows, materialize(named, "workbooks"), arrival, block_of("row_no"))
+    rows = sound_rows(decoded, ["file_path"]).where("size(cells) > 0")
+    named = number_arrivals(rows, "workbook_id").withColumn("file_name", base_name("file_path"))
+    return attach_by_block(rows, materialize(named, "workbooks"), ARRIVAL, block_of("row_no"))
 
 
 def _indicators(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    """Files without a column for the neighbourhood describe whole towns, so the town's code stands in."""
     delivered, files = wellbeing.open_indicator_files(spark, landing_dir)
     sink_report(files, ["file_path"], root, "wellbeing_indicators")
-    records = delivered.read({**wellbeing.INDICATOR_HEADINGS, "area_id": "Área"}, files.where("problem IS NULL"))
-    return records.withColumn("area_id", F.coalesce("area_id", "codibge"))
+    return delivered.read({**wellbeing.INDICATOR_HEADINGS, "area_id": "Área"}, files.where("problem IS NULL"))
 
 
 def _responses(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    return scan_saved_responses(FileTree(spark, landing_dir, services.AREA, "*.json"))
+    files = scan_saved_responses(FileTree(spark, landing_dir, services.AREA, "*.json"))
+    sink_report(files, ["file_path"], root, "survey_responses")
+    return files.where("problem IS NULL")
 
 
-_IMPORTS = (
-    ("job_movements", employment.AREA, _movements),
-    ("provider_rows", registry.AREA, _providers),
-    ("revenue_sheet_rows", revenue.AREA, _revenue),
-    ("wellbeing_indicators", wellbeing.AREA, _indicators),
-    ("survey_responses", services.AREA, _responses),
-)
+# Each table with its id column, the folder that it comes from, and its reader.
+_IMPORTS = {
+    "job_movements": ("line_no", employment.AREA, _movements),
+    "provider_rows": ("row_id", registry.AREA, _providers),
+    "revenue_sheet_rows": ("workbook_id", revenue.AREA, _revenue),
+    "wellbeing_indicators": ("area_id", wellbeing.AREA, _indicators),
+    "survey_responses": ("response_id", services.AREA, _responses),
+}
+
+
+def _import_table(spark: SparkSession, data_dir: str, landing_dir: str, name: str) -> DataFrame:
+    id_column, _, read = _IMPORTS[name]
+    table = sink_table(as_table(read(spark, landing_dir, data_dir), name, *ARRIVAL), table_path(data_dir, name))
+    shown = table.drop(id_column, "source_file", "fetched_at", *ARRIVAL).columns
+    fields = F.concat(*(F.col(name) if name == "cells" else F.array(F.col(name).cast("string")) for name in shown))
+    rows = table.select(F.lit(name), "file_path", "received_at", id_column, F.array_join(fields, "|", ""))
+    return rows.toDF("target", "file_path", "received_at", "id", "record")
 
 
 def import_deliveries(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
-    """Build in ``data_dir`` the table of each subject that has a folder in ``landing_dir``, and count its rows.
+    """Build in ``data_dir`` the table of each subject that has a folder in ``landing_dir``.
 
-    A file was received when it was last changed, and ids follow that order. Unreadable files are reported in
-    ``data_dir/rejected``. The names and contacts of guides are not imported.
+    A file was received when it was last changed, and ids follow that order, so a rerun gives the same tables. Rows
+    are stored uncleaned, with their file's path and arrival after the table's own columns. Unreadable files are
+    reported in ``data_dir/rejected``. Returns every stored row: its table, file, id, and other fields joined by ``|``.
     """
-    counts = []
-    for name, area, read in _IMPORTS:
-        if folders.exists(spark, f"{landing_dir}/{area}"):
-            table = sink_table(as_table(read(spark, landing_dir, data_dir), name), table_path(data_dir, name))
-            counts.append(table.agg(F.lit(name).alias("table"), F.count("*").alias("rows")))
-    if not counts:
+    present = [name for name, (_, area, _) in _IMPORTS.items() if folders.exists(spark, f"{landing_dir}/{area}")]
+    if not present:
         raise FileNotFoundError(f"{landing_dir} has no folder of deliveries.")
-    return reduce(DataFrame.union, counts)
+    imports = (partial(_import_table, spark, data_dir, landing_dir, name) for name in present)
+    return reduce(DataFrame.union, run_together(spark, *imports))

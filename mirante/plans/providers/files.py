@@ -14,10 +14,11 @@ from mirante.sources.archives import scan_zip_members
 from mirante.sources.delimited import DelimitedFiles
 from mirante.sources.tables import read_table
 from mirante.sources.tree import FileTree
-from mirante.sources.workbooks import FIRST_SHEET, scan_workbook_sheets
+from mirante.sources.workbooks import FIRST_SHEET, scan_workbook_sheets, sound_rows
 from mirante.workspace import materialize, persisted
 
 AREA = "registry"
+MEMBER = ("file_path", "member_no")
 NULL_TOKENS = ("NA",)
 KNOWN_HEADINGS = {"certificado": "Número do Certificado", **ENTRY_HEADINGS, "leitos": "Leitos", "idiomas": "Idiomas"}
 
@@ -30,7 +31,7 @@ def scan_registry_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
     members = scan_zip_members(FileTree(spark, landing_dir, AREA, "*.zip").binaries(), suffix=".xlsx")
     members = members.withColumn("member_name", base_name("member_name"))
     workbooks = members.where("member_name IS NULL OR NOT startswith(member_name, '~')")
-    shuffled = scatter(workbooks.withColumnRenamed("problem", "archive_problem"), "file_path", "member_no")
+    shuffled = scatter(workbooks.withColumnRenamed("problem", "archive_problem"), *MEMBER)
     rows = scan_workbook_sheets(shuffled, FIRST_SHEET)
     problem = F.coalesce("archive_problem", "problem").alias("problem")
     return rows.select("file_path", "received_at", "member_no", "member_name", "row_no", "cells", problem)
@@ -48,7 +49,7 @@ def provider_registry_from_archives(
     # The raw rows hold the guides' contacts, so they are cached but never written.
     with persisted(scan_registry_archives(spark, landing_dir)) as rows:
         sink_report(rows, ["file_path", "member_name"], root, "provider_registry")
-        entries = promote_header(rows, ["file_path", "member_no"], ENTRY_HEADINGS)
+        entries = promote_header(sound_rows(rows, MEMBER), MEMBER, ENTRY_HEADINGS)
         origin = ["file_path", "member_name", "row_no", "codibge"]
         towns = read_table(spark, data_dir, "municipalities")
         directory = materialize(build_directory(entries, towns, run_date, keep=origin), "directory")
@@ -56,12 +57,16 @@ def provider_registry_from_archives(
     return directory
 
 
+def open_category_files(spark: SparkSession, landing_dir: str) -> DelimitedFiles:
+    return DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.csv"), multiline=True)
+
+
 def provider_csv_stack(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the category files below ``landing_dir/registry`` into one table with every heading of any file.
 
     The known headings get their usual column names and are returned. Others are stored under their own.
     """
-    delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.csv"), multiline=True)
+    delivered = open_category_files(spark, landing_dir)
     known = ["file_path", "record_no", "categoria", *KNOWN_HEADINGS]
     new_headings = [heading for heading in delivered.all_headings() if heading not in KNOWN_HEADINGS.values()]
     others = {f"other_{number}": heading for number, heading in enumerate(new_headings)}

@@ -1,17 +1,18 @@
 """Stored provider tables that are kept up to date batch by batch."""
 
-from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.operators.history import as_spans, collapse_spans
+from mirante.operators.lookups import join_null_safe
 from mirante.operators.ordered import keep_last
 from mirante.operators.tasks import run_together
-from mirante.plans.providers.editions import appearances
 from mirante.plans.providers.registry import read_providers
 from mirante.sinks.publish import output_root
 from mirante.sinks.stored import AppendTable, MergedTable
+from mirante.workspace import materialize, release
 
 TRACKED = ("member_name", "situacao_cadastral", "municipio")
 _TRACKED_SCHEMA = ", ".join(f"{name} string" for name in TRACKED)
@@ -46,25 +47,38 @@ class CurrentProviders:
 
 
 class ProviderHistory:
-    """Versions of each provider's category, status and town, with the editions in which they held."""
+    """Versions of each provider's category, status and town, with the editions in which they held.
+
+    A late row can split a version or join two, so every appearance is stored too, and the versions of the
+    providers in a delivery are built anew from those.
+    """
 
     SCHEMA = f"certificado bigint, version int, {_TRACKED_SCHEMA}, valid_from date, valid_to date, last_seen date"
+    APPEARANCE = f"certificado bigint, edition date, row_id bigint, {_TRACKED_SCHEMA}"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, self.SCHEMA, ["certificado"])
-
-    def extend(self, providers: DataFrame, through: date) -> None:
-        """Add the editions after the last stored one, up to ``through``, closing the versions that they change."""
-        new = providers.where(F.col("edition") <= through)
-        if stored := self.read().agg(F.max("last_seen")).first()[0]:
-            if stored >= through:
-                return
-            new = new.where(F.col("edition") > stored)
-        spans = as_spans(appearances(new, TRACKED), "certificado", TRACKED, "edition")
-        self._table.merge(through.isoformat(), spans, lambda rows: collapse_spans(rows, "certificado", TRACKED))
+        self._versions = MergedTable(spark, f"{path}/history", self.SCHEMA, ["certificado"])
+        self._appearances = MergedTable(spark, f"{path}/appearances", self.APPEARANCE, ["certificado", "edition"])
+
+    def extend(self, providers: DataFrame) -> None:
+        """Take in rows of any editions. Rows that are already known change nothing, so a delivery may be repeated.
+
+        The appearances are stored last: after a stop in between, the same rows are still new.
+        """
+        keys, stored = ["certificado", "edition"], self._appearances.read()
+        delivered = keep_last(providers.dropna(subset="certificado").select(*stored.columns), keys, ["row_id"])
+        rivals = stored.join(delivered, keys, "semi").withColumn("is_new", F.lit(False))
+        winners = keep_last(rivals.unionByName(delivered.withColumn("is_new", F.lit(True))), keys, ["row_id", "is_new"])
+        changes = materialize(join_null_safe(winners.drop("is_new"), stored, stored.columns, "anti"), "appearances")
+        if not changes.isEmpty():
+            unchanged = stored.join(changes, "certificado", "semi").join(changes, keys, "anti")
+            spans = as_spans(unchanged.unionByName(changes), "certificado", TRACKED, "edition")
+            self._versions.upsert(batch := uuid4().hex, collapse_spans(spans, "certificado", TRACKED))
+            self._appearances.upsert(batch, changes)
+        release(changes)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._versions.read()
 
 
 def provider_current_upsert(spark: SparkSession, data_dir: str, output_dir: str, batch: int) -> DataFrame:
@@ -79,6 +93,6 @@ def provider_history(spark: SparkSession, data_dir: str, output_dir: str | None
     providers = read_providers(spark, data_dir)
     history = ProviderHistory(spark, f"{output_root(spark, output_dir)}/provider_history")
     if newest := providers.agg(F.max("edition")).first()[0]:
-        history.extend(providers, through=newest - timedelta(days=1))
-        history.extend(providers, through=newest)
+        history.extend(providers.where(F.col("edition") < newest))
+        history.extend(providers.where(F.col("edition") == newest))
     return history.read()

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.numbers import MONEY
 from mirante.operators.reshape import transpose_table
 from mirante.operators.tasks import run_together
 from mirante.plans.revenue import sheets
 from mirante.sinks.publish import output_root, sink_delimited, sink_report
-from mirante.sources.tables import read_table
+from mirante.sources.tables import further_headings, read_code_list, read_table
 from mirante.sources.tree import FileTree
-from mirante.sources.workbooks import scan_workbook_sheets
+from mirante.sources.workbooks import scan_workbook_sheets, sound_rows
 from mirante.workspace import materialize
 
 AREA = "revenue"
@@ -44,7 +43,7 @@ def publish_by_activity(rows: DataFrame, outline: DataFrame, root: str) -> DataF
 
 def publish_by_town(rows: DataFrame, municipalities: DataFrame, root: str) -> DataFrame:
     revenue = sheets.town_revenue(rows, municipalities)
-    sink_delimited(revenue, f"{root}/revenue_by_municipality", TOWN_HEADINGS)
+    sink_delimited(revenue, f"{root}/revenue_by_municipality", TOWN_HEADINGS | further_headings(revenue))
     return revenue
 
 
@@ -53,13 +52,13 @@ def publish_by_tax(rows: DataFrame, root: str) -> DataFrame:
     checked = materialize(sheets.check_tax_sheets(rows), "tax-sheets")
     sink_report(checked, sheets.WORKBOOK, root, "revenue_by_tax")
 
-    keys = list(TAX_KEY_HEADINGS)
-    wide, taxes = transpose_table(sheets.tax_cells(rows, checked), keys, "imposto", "valor", ["workbook_id", "row_no"])
+    keys, cells = list(TAX_KEY_HEADINGS), sheets.tax_cells(rows, checked)
+    wide, taxes = transpose_table(cells, keys, "imposto", "valor", ["workbook_id", "row_no"])
     sink_delimited(wide, f"{root}/revenue_by_tax", {**TAX_KEY_HEADINGS, **taxes})
 
-    cells = wide.select(*keys, F.posexplode(F.array(*taxes).cast(f"array<{MONEY}>")).alias("index", "valor"))
-    tax = F.get(F.lit(list(taxes.values())).cast("array<string>"), "index")
-    return cells.select(*keys, tax.alias("imposto"), F.expr("index + 1 AS column_no"), "valor")
+    amounts = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("imposto", "valor"))).alias("amounts"))
+    columns = F.posexplode(F.lit(list(taxes.values())).cast("array<string>")).alias("index", "imposto")
+    return amounts.select("*", columns).selectExpr(*keys, "imposto", "index + 1 AS column_no", "amounts[imposto] AS valor")
 
 
 def revenue_by_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +69,7 @@ def revenue_by_activity(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def revenue_by_municipality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish revenue per town and month with the tourism region, without totals and other states."""
-    towns = read_table(spark, data_dir, "municipalities")
+    towns = read_code_list(spark, data_dir, "municipalities")
     return publish_by_town(sheets.read_sheet_rows(spark, data_dir), towns, output_root(spark, output_dir))
 
 
@@ -93,12 +92,12 @@ def revenue_from_workbooks(
     Returns the three stacked, as file_path, sheet, periodo, item, label and valor.
     """
     decoded = scan_revenue_workbooks(spark, landing_dir)
-    rows = decoded.where("problem IS NULL").withColumnRenamed("file_path", "workbook_id")
+    rows = sound_rows(decoded, ["file_path"]).withColumnRenamed("file_path", "workbook_id")
     root = output_root(spark, output_dir)
     by_activity, by_town, by_tax, _ = run_together(
         spark,
         lambda: publish_by_activity(rows, read_table(spark, data_dir, "activity_outline"), root),
-        lambda: publish_by_town(rows, read_table(spark, data_dir, "municipalities"), root),
+        lambda: publish_by_town(rows, read_code_list(spark, data_dir, "municipalities"), root),
         lambda: publish_by_tax(rows, root),
         lambda: sink_report(decoded, ["file_path"], root, "revenue_from_workbooks"),
     )

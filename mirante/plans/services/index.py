@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.months import is_month_text
@@ -19,7 +19,10 @@ from mirante.workspace import materialize
 
 @dataclass(frozen=True)
 class Selection:
-    """The slice of the statistical table to use. The defaults are the dashboard's."""
+    """The slice of a statistical table to use. The defaults are the dashboard's.
+
+    No variables, index types or territories means all of them, and month 0 means no limit.
+    """
 
     table: int = 8694
     levels: tuple[int, ...] = (1, 3)
@@ -27,9 +30,23 @@ class Selection:
     last_month: int = 202406
     variables: tuple[int, ...] = (11623, 11624, 11625, 11626)
     index_types: tuple[int, ...] = (56727, 56728)
-
-
-AREA = "services"
+    territories: tuple[str, ...] = ()
+
+    def takes_element(self) -> Column:
+        """Whether an element of ``parse_selected`` lies in the slice."""
+        month, taken = F.when(is_month_text("mes"), F.col("mes").try_cast("int")), F.lit(True)
+        for choice, condition in (
+            (self.first_month, month >= self.first_month),
+            (self.last_month, month <= self.last_month),
+            (self.variables, F.col("variavel_codigo").try_cast("int").isin(*self.variables)),
+            (self.index_types, F.col("tipo_codigo").try_cast("int").isin(*self.index_types)),
+            (self.territories, F.coalesce("state_code", "country_code").isin(*self.territories)),
+        ):
+            taken = taken & condition if choice else taken
+        return taken
+
+
+AREA = "survey"
 SERIES = ("territorio_codigo", "variavel_codigo", "tipo_codigo")
 FIGURE = (*SERIES, "mes")
 FETCH_ORDER = ("fetched_at", "response_id", "element_no")
@@ -84,7 +101,7 @@ def parse_selected(responses: DataFrame, selection: Selection = Selection()) ->
 
 def observations(elements: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The selected elements with one pair of territory columns, integer codes and tidy variable names."""
-    typed = elements.where(is_month_text("mes")).withColumns(
+    typed = elements.where(is_month_text("mes") & selection.takes_element()).withColumns(
         {
             "territorio_codigo": F.coalesce("state_code", "country_code"),
             "territorio": F.coalesce("state", "country"),
@@ -92,12 +109,7 @@ def observations(elements: DataFrame, selection: Selection = Selection()) -> Dat
             **{code: F.expr(f"try_cast({code} AS int)") for code in ("mes", "variavel_codigo", "tipo_codigo")},
         }
     )
-    selected = typed.where(
-        F.col("mes").between(selection.first_month, selection.last_month)
-        & F.col("variavel_codigo").isin(*selection.variables)
-        & F.col("tipo_codigo").isin(*selection.index_types)
-    )
-    return selected.select(*FETCH_ORDER, *PUBLISHED_HEADINGS)
+    return typed.select(*FETCH_ORDER, *PUBLISHED_HEADINGS)
 
 
 def figures(elements: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -112,7 +124,8 @@ def read_figures(spark: SparkSession, data_dir: str, selection: Selection = Sele
 
 def publish_index(responses: DataFrame, selection: Selection, root: str) -> DataFrame:
     """Write the table and the list of unreadable answers, parsing each answer once."""
-    elements = materialize(parse_selected(responses, selection), "elements")
+    wanted = parse_selected(responses, selection).where(F.isnotnull("problem") | selection.takes_element())
+    elements = materialize(wanted.drop("fields"), "elements")
     table = observations(elements, selection)
     run_together(
         responses.sparkSession,
@@ -132,9 +145,10 @@ def services_index(
 def services_index_from_files(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, selection: Selection = Selection()
 ) -> DataFrame:
-    """Publish the services table straight from the answers saved below ``landing_dir/services``."""
-    responses = scan_saved_responses(FileTree(spark, landing_dir, AREA, "*.json"))
-    return publish_index(responses, selection, output_root(spark, output_dir))
+    """Publish the services table straight from the answers saved below ``landing_dir/survey``."""
+    files, root = scan_saved_responses(FileTree(spark, landing_dir, AREA, "*.json")), output_root(spark, output_dir)
+    sink_report(files, ["file_path"], root, "survey_files")
+    return publish_index(files.where("problem IS NULL"), selection, root)
 
 
 def services_distinct_labels(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:

@@ -1,18 +1,21 @@
 """Publishing: delimited text for the dashboard, Parquet for analysts, and dated snapshots of either."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
-from functools import partial
 
+from pyarrow.fs import copy_files
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from mirante import folders
 from mirante.functions.numbers import sum_or_zero
-from mirante.operators.tasks import run_together
+from mirante.operators.tasks import scatter
 from mirante.sources.delimited import DIALECT
-from mirante.workspace import new_folder
+from mirante.sources.tree import open_file_system
+from mirante.sources.unpacking import unpack
+from mirante.workspace import materialize, new_folder, release
 
 # Calls that name no run date use this one, so that they repeat exactly. The command line passes today.
 DEFAULT_RUN_DATE = date(2024, 7, 31)
@@ -39,13 +42,20 @@ def distinct_headings(headings: Iterable[str]) -> list[str]:
     return result
 
 
-def _overwriter(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``. A mistyped path must not cost anyone other files."""
-    spark = rows.sparkSession
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """A mistyped path must not cost anyone other files."""
     finished = folders.exists(spark, f"{path}/_SUCCESS")
     if not finished and any(not re.match(r"part-|\w+=", name) for name in folders.names_in(spark, path)):
         raise FileExistsError(f"{path} holds something other than an earlier output.")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+@contextmanager
+def _overwriter(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer for ``path``. If an earlier output lies there, the rows are computed in full before it is touched."""
+    _require_replaceable(rows.sparkSession, path)
+    computed = [materialize(rows, "output")] if folders.exists(rows.sparkSession, f"{path}/_SUCCESS") else []
+    yield next(iter(computed), rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    release(*computed)
 
 
 def sink_delimited(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None, bom: bool = False) -> None:
@@ -59,7 +69,8 @@ def sink_delimited(rows: DataFrame, path: str, headings: Mapping[str, str] | Non
     if bom:
         names[0] = _BYTE_ORDER_MARK + names[0]
     shown = (rows.select(*headings) if headings else rows).toDF(*names)
-    _overwriter(shown, path).options(**_LOSSLESS, emptyValue="").csv(path)
+    with _overwriter(shown, path) as writer:
+        writer.options(**_LOSSLESS, emptyValue="").csv(path)
 
 
 def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -79,10 +90,8 @@ def sink_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
 
     Rebalancing on ``partition_by`` avoids a sliver of a file per task and folder, and splits a hot folder.
     """
-    if partition_by:
-        _overwriter(rows.hint("rebalance", partition_by), path).partitionBy(partition_by).parquet(path)
-    else:
-        _overwriter(rows, path).parquet(path)
+    with _overwriter(rows.hint("rebalance", partition_by) if partition_by else rows, path) as writer:
+        writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
@@ -92,13 +101,36 @@ def sink_report(rows: DataFrame, inputs: Sequence[str], root: str, job: str) ->
     sink_delimited(rejected.hint("rebalance"), f"{root}/rejected/{job}")
 
 
+def _copy_parts(spark: SparkSession, source: str, targets: Sequence[str]) -> None:
+    """Have tasks copy the files of a finished output, byte for byte."""
+
+    def copy(name: str) -> Iterator[dict]:
+        origin, folder = open_file_system(source)
+        for system, target in map(open_file_system, targets):
+            copy_files(f"{folder}/{name}", f"{target}/{name}", origin, system, use_threads=False)
+            yield {"path": f"{target}/{name}"}
+
+    names = spark.range(0, 1, 1, 1).select(F.explode(F.lit([*folders.names_in(spark, source), "_SUCCESS"])).alias("name"))
+    unpack(scatter(names, "name"), copy, "path string", "name").write.format("noop").mode("overwrite").save()
+
+
 def sink_dated_snapshot(
     rows: DataFrame, destinations: Sequence[str], run_date: date, write: Callable = sink_delimited, **options
 ) -> None:
-    """Write ``rows`` as the snapshot of one day in every destination; other days stay as they are.
+    """Make ``rows`` the snapshot of one day in every destination; other days stay as they are.
 
-    The day's folder is overwritten directly. A dynamic partition overwrite would keep the old snapshot
-    when a rerun has no rows.
+    The rows are written once, out of sight, and the files are copied to the other destinations. Only then do they
+    take the day's place, so a run that fails changes nothing. A snapshot that they replace moves to ``_replaced``.
     """
-    paths = [f"{destination}/run_date={run_date.isoformat()}" for destination in destinations]
-    run_together(rows.sparkSession, *(partial(write, rows, path, **options) for path in paths))
+    spark, day = rows.sparkSession, f"run_date={run_date.isoformat()}"
+    for destination in destinations:
+        _require_replaceable(spark, f"{destination}/{day}")
+    drafts = [folders.create_folder(spark, destination, "_draft", temporary=True) for destination in destinations]
+    write(rows, drafts[0], **options)
+    if drafts[1:]:
+        _copy_parts(spark, drafts[0], drafts[1:])
+    for destination, draft in zip(destinations, drafts):
+        if folders.exists(spark, f"{destination}/{day}"):
+            kept = folders.create_folder(spark, f"{destination}/_replaced", run_date.isoformat(), temporary=False)
+            folders.move(spark, f"{destination}/{day}", f"{kept}/{day}")
+        folders.move(spark, draft, f"{destination}/{day}")

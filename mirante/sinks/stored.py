@@ -5,7 +5,6 @@ Readers see a batch whole or not at all, so a job that is stopped at any point c
 
 import json
 from collections.abc import Callable, Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from mirante import folders
 from mirante.operators.lookups import join_null_safe
-from mirante.operators.sizing import collect_bounded, is_small
 from mirante.workspace import persisted
 
 Batch = int | str
@@ -61,9 +59,9 @@ class AppendTable:
 class MergedTable:
     """A keyed table for upserts, which plain Parquet lacks.
 
-    A merge rewrites only the files that hold a key of the batch, unless the table is too small to be worth
-    searching. It takes effect when a version file appears that lists the table's files and the batches merged
-    so far. Replaced files are left for readers that still use them; ``unused_files`` names them for housekeeping.
+    A merge rewrites only the files that hold a key of the batch. It takes effect when a version file appears that
+    lists the table's files and the batches merged so far. Replaced files stay for the readers of one more version.
+    Then they are removed if this run wrote them; ``unused_files`` names those of earlier runs for housekeeping.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -85,12 +83,11 @@ class MergedTable:
         return [f"{folder}/{name}" for name in folders.names_in(self._spark, f"{self._path}/data/{folder}")]
 
     def _files_with_keys(self, files: list[str], changes: DataFrame) -> list[str]:
-        stored = self._read(files)
-        if not files or is_small(stored):
-            return files
-        located = stored.select(*self._keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+        if not files:
+            return []
+        located = self._read(files).select(*self._keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
         changed = join_null_safe(located.distinct(), changes.select(*self._keys).distinct(), self._keys, "semi")
-        return [row["_file"] for row in collect_bounded(changed.select("_file").distinct(), len(files), "files")]
+        return [row["_file"] for row in changed.select("_file").distinct().collect()]
 
     def has_batch(self, batch: Batch) -> bool:
         return str(batch) in self._latest()["batches"]
@@ -110,7 +107,7 @@ class MergedTable:
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             kept = join_null_safe(stored, new.select(*self._keys).distinct(), self._keys, "anti")
-            return kept.unionByName(new).hint("rebalance")
+            return kept.unionByName(new).hint("rebalance", *self._keys)
 
         self._rewrite(batch, changes, replace)
 
@@ -119,13 +116,15 @@ class MergedTable:
         if str(batch) in latest["batches"]:
             return
         number, schema = latest["number"] + 1, StructType.fromDDL(self._schema)
-        folder = f"{number}-{uuid4().hex}"
+        folder = folders.create_folder(self._spark, f"{self._path}/data", str(number), temporary=False)
         with persisted(changes.to(schema)) as new:
             touched = self._files_with_keys(latest["files"], new)
-            apply(self._read(touched), new).to(schema).write.parquet(f"{self._path}/data/{folder}")
-        files = sorted(set(latest["files"]) - set(touched)) + self._files_in(folder)
-        version = {"number": number, "batches": [*latest["batches"], str(batch)], "files": files}
+            apply(self._read(touched), new).to(schema).write.mode("append").parquet(folder)
+        files = sorted(set(latest["files"]) - set(touched)) + self._files_in(folder.rpartition("/")[2])
+        version = {"number": number, "batches": [*latest["batches"], str(batch)], "files": files, "replaced": touched}
         folders.create_text(self._spark, f"{self._path}/versions/{number:010d}.json", json.dumps(version))
+        for file in latest.get("replaced", []):
+            folders.remove_if_own(self._spark, f"{self._path}/data/{file}")
 
     def unused_files(self) -> list[str]:
         """Paths of the data files that the latest version no longer lists."""

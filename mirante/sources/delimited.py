@@ -1,25 +1,50 @@
 """Headed, semicolon-separated files whose columns differ from file to file."""
 
-from collections.abc import Collection, Mapping
-from functools import cached_property
+import csv
+import io
+from collections.abc import Collection, Iterator, Mapping
+from functools import cached_property, partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirante.operators.lookups import attach_by_block
-from mirante.operators.ordered import block_of
-from mirante.operators.reshape import cell, cells_by_position, differs_from, heading_positions, in_order_of_appearance
-from mirante.sources.tree import FileTree, without_carriage_return
+from mirante.operators.reshape import cells_by_position, heading_positions, in_order_of_appearance
+from mirante.sources.lines import filled_lines, first_lines, read_blocks
+from mirante.sources.tree import FileTree
 from mirante.workspace import materialize
 
 SEPARATOR = ";"
 DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "header": True}
+RECORDS = "row_no bigint, cells array<string>"
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
-def split_header(line: Column | str) -> Column:
-    """The headings of a header line, without their quotes."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(r'("(?:[^"]++|"")*+"|[^;]*+);'), 1)
-    return F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
+
+def split_fields(line: Column | str) -> Column:
+    """The fields of a line, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(rf"({_QUOTED}|[^;]*+);"), 1)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+
+    return F.when(F.contains(line, F.lit('"')), F.transform(fields, unquoted)).otherwise(F.split(line, SEPARATOR))
+
+
+def parse_records(stream: BinaryIO, encoding: str, strict: bool = False) -> Iterator[dict]:
+    """The ``RECORDS`` of a file whose quoted fields may hold line breaks, from 1. Empty lines are no records.
+
+    With ``strict``, bytes that are not in the encoding and a quote that is left open are errors.
+    """
+    csv.field_size_limit(2**31 - 1)
+    codec = "utf-8-sig" if encoding == "UTF-8" else encoding
+    text = io.TextIOWrapper(stream, codec, "strict" if strict else "replace", newline="")
+    try:
+        for row_no, fields in enumerate(filter(None, csv.reader(text, delimiter=SEPARATOR, strict=strict)), start=1):
+            yield {"row_no": row_no, "cells": [field or None for field in fields]}
+    finally:
+        text.detach()
 
 
 def missing_headings(required: Collection[str]) -> Column:
@@ -38,11 +63,10 @@ def header_problem(required: Collection[str]) -> Column:
 class DelimitedFiles:
     """Reads a tree of delimited files by heading.
 
-    Spark binds the columns of a multi-file scan by position, and one scan per layout would make the
-    plan grow with the deliveries. So a first pass finds each file's header, a single scan then reads
-    all files by position, and a join tells every record where its own file keeps each column.
+    Each file's first record is read by itself. The positions of the wanted columns then travel with the requests
+    for the file's blocks, so one plan reads any number of layouts in one pass and without a join.
 
-    Set ``multiline`` only if quoted fields may hold line breaks: Spark cannot split such files.
+    Set ``multiline`` only if quoted fields may hold line breaks: such a file cannot be split between tasks.
     """
 
     def __init__(self, tree: FileTree, encoding: str = "UTF-8", multiline: bool = False):
@@ -52,15 +76,14 @@ class DelimitedFiles:
 
     @cached_property
     def headers(self) -> DataFrame:
-        """One row per file: ``file_path``, and unless it is empty its ``uri``, ``received_at`` and ``headings``."""
-        lines = self._tree.lines(self._encoding)
+        """The listing of the tree with each file's ``headings``, which are null if it is empty."""
         if self._multiline:
-            lines = lines.where("line != ''")
-        first_lines = lines.groupBy("uri", "received_at").agg(F.min_by("line", "position").alias("line"))
-        found = first_lines.select(
-            self._tree.relative_path("uri"), "uri", "received_at", split_header("line").alias("headings")
-        )
-        return materialize(self._tree.listing().join(found, "file_path", "left").hint("rebalance"), "headers")
+            parse = partial(parse_records, encoding=self._encoding)
+            firsts = self._tree.read(self._tree.listing, lambda stream: [next(parse(stream), {})], RECORDS)
+        else:
+            firsts = first_lines(self._tree, self._encoding).withColumn("cells", split_fields("header"))
+        headers = firsts.select(*self._tree.listing.columns, F.col("cells").alias("headings"))
+        return materialize(headers.hint("rebalance"), "headers")
 
     def all_headings(self) -> list[str]:
         """Every heading of any file, in order of first appearance."""
@@ -74,7 +97,7 @@ class DelimitedFiles:
         null_tokens: Collection[str] = (),
         numbered: bool = False,
     ) -> DataFrame:
-        """One row per record, with a text column for each name in ``headings``.
+        """One row per record, with a text column for each name in ``headings``. Only empty lines are no records.
 
         ``files`` selects rows of ``headers``; columns added to it reach every record of the file. Absent
         headings, missing or empty fields and ``null_tokens`` give null, and surplus fields are ignored.
@@ -82,39 +105,20 @@ class DelimitedFiles:
         """
         files = self.headers if files is None else files
         layouts = files.withColumn("positions", heading_positions("headings", headings.values())).drop("headings")
-        last_position = layouts.agg(F.max(F.array_max("positions"))).first()[0]
-        width = max(last_position or 0, 0) + 1
         if self._multiline:
-            records = self._scan_with_line_breaks(width)
+            rows = self._tree.read(layouts, partial(parse_records, encoding=self._encoding), RECORDS)
+            records = rows.where("row_no > 1").withColumn("record_no", F.col("row_no") - 1).drop("row_no")
         else:
-            records = _number_records(self._scan(width)) if numbered else self._scan(width)
-        block = block_of("record_no") if "record_no" in records.columns else F.col("_split")
-        named = cells_by_position(attach_by_block(records, layouts, ["uri"], block), headings).drop("uri", "_split")
-        return named.replace(list(null_tokens), None, list(headings)) if null_tokens else named
-
-    def _scan(self, width: int, **options) -> DataFrame:
-        # One spare column makes Spark prune, and a pruned scan takes short and long lines in its stride.
-        fields = [f"_c{index}" for index in range(width + 1)]
-        reader = self._tree.reader().schema(", ".join(f"{field} string" for field in fields))
-        records = reader.options(**DIALECT, encoding=self._encoding).csv(self._tree.folder, **options)
-        return records.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.array(*fields[:width]).alias("cells"),
-        )
-
-    def _scan_with_line_breaks(self, width: int) -> DataFrame:
-        """Ends records at LF. Left to detect CRLF by itself, the parser would also change it inside quoted fields."""
-        records = self._scan(width, multiLine=True, lineSep="\n", header=False).where(differs_from(cell(1), "\r"))
-        cells = F.transform("cells", lambda field: F.nullif(without_carriage_return(field), F.lit("")))
-        with_header = _number_records(records.withColumn("cells", cells))
-        return with_header.withColumn("record_no", F.col("record_no") - 1).where("record_no > 0")
-
-
-def _number_records(records: DataFrame) -> DataFrame:
-    """Row ids are consecutive within a split of a file, so one offset per split numbers the file without a sort."""
-    stored = materialize(records.withColumn("record_no", F.monotonically_increasing_id()), "records")
-    through_split = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("_split"))
-    offsets = stored.groupBy("uri", "_split").agg((through_split - F.max("record_no")).alias("_offset"))
-    placed = attach_by_block(stored, offsets, ["uri", "_split"], block_of("record_no"))
-    return placed.withColumn("record_no", F.expr("record_no + _offset")).drop("_offset")
+            blocks = read_blocks(self._tree, layouts, self._encoding)
+            lines = _numbered_lines(blocks) if numbered else filled_lines(blocks)
+            records = lines.where("start > 0 OR index > 0").withColumn("cells", split_fields("line"))
+        named = cells_by_position(records.drop("size", "start", "index", "line"), headings)
+        return named.replace(["", *null_tokens], None, list(headings))
+
+
+def _numbered_lines(blocks: DataFrame) -> DataFrame:
+    """Lines with a ``record_no`` that is 0 for the header. One count per block numbers a file without a sort."""
+    blocks = materialize(blocks, "blocks")
+    through_block = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("start"))
+    offsets = filled_lines(blocks).groupBy("file_path", "start").agg((through_block - F.count("*")).alias("record_no"))
+    return filled_lines(blocks.join(offsets, ["file_path", "start"])).withColumn("record_no", F.expr("record_no + index"))

@@ -5,53 +5,72 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirante.functions.text import base_name
+from mirante.operators.ordered import number_arrivals
 from mirante.sources.tree import FileTree
+from mirante.workspace import materialize
 
-_FILE_NAME = r"(?:^|/)(\d+)_(\d+)_(-?\d+)\.json\z"
+_FILE_NAME = r"(?s)\At(\d{1,9})_n(\d{1,9})_.*\.json\z"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Each label of the first element with its key; of several keys, the one that sorts first.
+_LEGEND = """map_from_entries(filter(_pairs, (pair, index) -> index = 0 OR pair.label != _pairs[index - 1].label))"""
+_PAIRS = """array_sort(transform(
+    filter(map_entries(get(_elements, 0)), entry -> entry.value IS NOT NULL),
+    entry -> struct(entry.value AS label, entry.key AS key)))"""
 
 
 def scan_saved_responses(tree: FileTree) -> DataFrame:
-    """Answers saved as ``<table>_<level>_<id>.json``, each fetched when its file was last changed.
+    """Answers saved as ``t<table>_n<level>_*.json``, since the body does not say what was asked for.
 
-    The body does not say what was asked for, so the name must. Files named otherwise are ignored.
+    An answer was fetched when its file was last changed, and ``response_id`` counts in that order. A file that is
+    named otherwise or is not UTF-8 has a ``problem`` instead.
     """
+    table, level = (F.regexp_extract(base_name("file_path"), _FILE_NAME, part).try_cast("int") for part in (1, 2))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    problem = F.when(F.isnull(table), "name lacks table or level").when(F.isnull(text), "not UTF-8")
+    columns = {"fetched_at": F.col("received_at"), "table_code": table, "territorial_level": level, "problem": problem}
+    files = tree.binaries().withColumns({**columns, "body": F.regexp_replace(text, r"\A\uFEFF", "")})
+    files = materialize(files.drop("content"), "saved-answers")
+    numbers = number_arrivals(files.where("problem IS NULL"), "response_id")
+    return files.join(numbers, ["received_at", "file_path"], "left")
 
-    def name_part(number: int, data_type: str) -> Column:
-        return F.regexp_extract("file_path", _FILE_NAME, number).try_cast(data_type)
-
-    responses = tree.binaries().select(
-        name_part(3, "bigint").alias("response_id"),
-        F.col("received_at").alias("fetched_at"),
-        name_part(1, "int").alias("table_code"),
-        name_part(2, "int").alias("territorial_level"),
-        F.col("content").cast("string").alias("body"),
-    )
-    return responses.dropna(subset="response_id")
 
+def _strict_array(body: str) -> Column:
+    """The objects of a body that is exactly one strict JSON array, else null.
 
-def _key_of(label: Column) -> Column:
-    legend = F.get("_elements", 0)
-    return F.get(F.map_keys(legend), (F.array_position(F.map_values(legend), label) - 1).cast("int"))
+    The parser stops at the end of a value and would overlook what follows. So the body is parsed inside an array
+    whose only other member is a mark that no body can imitate, being a hash of it.
+    """
+    mark = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',[{"end":"'), mark, F.lit('"}]]'))
+    parsed = F.array(F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT))
+    whole = F.filter(parsed, lambda both: (F.size(both) == 2) & (F.get(F.get(both, 1), 0)["end"] == mark))
+    return F.get(F.get(whole, 0), 0)
 
 
 def parse_responses(responses: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """Replace each ``body`` with its elements: ``element_no``, ``problem`` and a column per name in ``labels``.
+    """Replace each ``body`` with its elements: ``element_no``, ``problem``, a column per name in ``labels``, and
+    as ``fields`` a map with every label of the answer.
 
     Keys differ between answers, so fields are found by label; absent ones are null. Data elements count
     from 1. A body that is not an array of objects gives a single row with its ``problem``.
     """
-    # The parser stops at the end of the array and would overlook text that follows it.
-    closed = F.expr("string(substring(binary(body), -64))").rlike(r"(^|\])\s*\z")
-    parsed = responses.withColumn("_elements", F.when(closed, F.from_json("body", "array<map<string,string>>")))
+    parsed = responses.withColumn("_elements", _strict_array("body")).withColumn("_pairs", F.expr(_PAIRS))
     problem = (
         F.when(F.isnull("body"), "no body")
         .when(F.isnull("_elements") | F.exists("_elements", F.isnull), "not a JSON array of objects")
         .when(F.size("_elements") == 0, "no labels")
     )
-    checked = parsed.withColumns({"problem": problem, "_keys": F.transform(F.lit(list(labels.values())), _key_of)})
+    keys = F.transform(F.lit(list(labels.values())), lambda label: F.col("_legend")[label])
+    checked = parsed.withColumns({"problem": problem, "_legend": F.expr(_LEGEND)}).withColumn("_keys", keys)
     others = [name for name in responses.columns if name != "body"]
-    elements = checked.selectExpr(
-        *others, "problem", "_keys", "posexplode_outer(if(problem IS NULL, _elements, NULL)) AS (element_no, _element)"
+    each_element = "posexplode_outer(if(problem IS NULL, _elements, NULL)) AS (element_no, _element)"
+    elements = checked.selectExpr(*others, "problem", "_legend", "_keys", each_element)
+    return elements.where("element_no > 0 OR problem IS NOT NULL").selectExpr(
+        *others,
+        "element_no",
+        "problem",
+        *(f"_element[_keys[{index}]] AS {name}" for index, name in enumerate(labels)),
+        "transform_values(_legend, (label, key) -> _element[key]) AS fields",
     )
-    fields = (f"_element[_keys[{index}]] AS {name}" for index, name in enumerate(labels))
-    return elements.where("element_no > 0 OR problem IS NOT NULL").selectExpr(*others, "element_no", "problem", *fields)

@@ -30,6 +30,7 @@ MOVEMENT_COLUMNS = {
     "indicadordeforadoprazo": "int",
 }
 MOVEMENT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in MOVEMENT_COLUMNS.items())
+FILE_SCHEMA = "file_path string, received_at timestamp_ntz, content binary"
 
 SCHEMAS = {
     "job_movements": (
@@ -49,7 +50,9 @@ SCHEMAS = {
     "survey_responses": (
         "response_id bigint, fetched_at timestamp_ntz, table_code int, territorial_level int, body string"
     ),
-    "landing_files": "file_path string, received_at timestamp_ntz, content binary",
+    "landing_files": FILE_SCHEMA,
+    "landing_extras": FILE_SCHEMA,
+    "code_list_files": FILE_SCHEMA,
     "municipalities": "codibge bigint, cdibge6d bigint, nome_mun string, regiao_turistica string",
     "movement_types": "codigo bigint, descricao string",
     "occupations": "codigo bigint, descricao string",
@@ -69,9 +72,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def as_table(rows: DataFrame, name: str) -> DataFrame:
-    """The columns of table ``name`` with their declared types; a value that does not fit becomes null."""
-    return rows.select(*(F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+def table_fields(name: str) -> dict[str, str]:
+    """The declared columns of a table with their types."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+
+
+def read_code_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A code list with any further columns that it was published with.
+
+    Their headings may be any text, so they get numbered names; ``further_headings`` gives the headings back.
+    """
+    stored, declared = spark.read.parquet(table_path(data_dir, name)), table_fields(name)
+    further = (
+        F.col(f"`{heading.replace('`', '``')}`").alias(f"{name}_{place}", metadata={"heading": heading})
+        for place, heading in enumerate(stored.columns)
+        if heading not in declared
+    )
+    return stored.select(*declared, *further)
+
+
+def further_headings(rows: DataFrame) -> dict[str, str]:
+    """The columns that ``read_code_list`` added, with their headings."""
+    return {field.name: field.metadata["heading"] for field in rows.schema if "heading" in field.metadata}
+
+
+def as_table(rows: DataFrame, name: str, *also: str) -> DataFrame:
+    """The columns of table ``name`` with their declared types, then ``also``. A value that does not fit is null."""
+    declared = table_fields(name)
+    typed = (F.col(column).try_cast(data_type).alias(column) for column, data_type in declared.items())
+    return rows.select(*typed, *(column for column in also if column not in declared))
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:

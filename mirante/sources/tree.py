@@ -1,86 +1,80 @@
-"""Delivered files in a folder tree."""
+"""Delivered files in a folder tree.
 
-import re
+Spark's own readers hide every name that starts with a dot or an underscore, but a delivery counts whatever it is
+called. So tasks list and read the files through Arrow's file systems, which reach local disks, HDFS and the usual
+object stores.
+"""
+
+import io
+from collections.abc import Callable, Iterable, Iterator
+from fnmatch import fnmatchcase
 from functools import cached_property
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante import folders
+from mirante.operators.tasks import scatter
+from mirante.sources.unpacking import unpack
+from mirante.workspace import materialize
 
-_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
-
-
-def without_carriage_return(line: Column | str) -> Column:
-    """Drop what is left of a CRLF after splitting at the LF."""
-    return F.left(line, F.length(line) - F.endswith(line, F.lit("\r")).cast("int"))
-
-
-def _decoded(content: Column, encoding: str) -> Column:
-    """Bytes as text. A file that was cut off inside a character must not fail the job."""
-    if encoding == "UTF-8":
-        return F.make_valid_utf8(content.cast("string"))
-    return F.decode(content.cast("binary"), encoding)
 
-
-def _received_at() -> Column:
-    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
+def open_file_system(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder in Hadoop's notation."""
+    system, path = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
+    return system, path.rstrip("/")
 
 
 class FileTree:
-    """The files at any depth of ``root/area`` whose names match ``glob``.
-
-    Every ``file_path`` is relative to ``root``, and ``received_at`` is when the file was last changed. As
-    everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
+    """The files at any depth of ``root/area`` whose names match ``glob``. Every ``file_path`` is relative to ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, area: str, glob: str = "*"):
-        self.spark = spark
-        self.folder = f"{root}/{area}"
+        if not folders.exists(spark, f"{root}/{area}"):
+            raise FileNotFoundError(f"{root}/{area} does not exist.")
+        self._spark = spark
+        self._root = folders.qualified(spark, root)
+        self._area = area
         self._glob = glob
-        self._root_path = re.sub(_SCHEME_AND_HOST, "", folders.qualified(spark, root)).rstrip("/")
-        folders.require_readable_names(spark, self.folder)
 
-    def reader(self) -> DataFrameReader:
-        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self._glob)
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Each ``file_path`` with its ``size``, and as ``received_at`` the time when it was last changed.
 
-    def relative_path(self, uri: Column | str) -> Column:
-        """The readable path of a file that Spark names by its percent-encoded URI."""
-        encoded = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-        return F.substr(F.url_decode(encoded), F.lit(len(self._root_path) + 2)).alias("file_path")
+        One task lists the top of the tree, and the others share out what lies below.
+        """
+        root, glob = self._root, self._glob
 
-    @cached_property
-    def _text(self) -> DataFrame:
-        return self.reader().text(self.folder, lineSep="\n")
+        def top(area: str) -> Iterator[dict]:
+            system, base = open_file_system(root)
+            return ({"entry": entry.path} for entry in system.get_file_info(FileSelector(f"{base}/{area}".rstrip("/"))))
 
-    def listing(self) -> DataFrame:
-        """One ``file_path`` per file. This includes empty files, which no scan shows."""
-        uris = pa.table({"uri": pa.array(folders.input_files(self._text), pa.string())})
-        return self.spark.createDataFrame(uris).select(self.relative_path("uri"))
+        def below(path: str) -> Iterator[dict]:
+            system, base = open_file_system(root)
+            entry = system.get_file_info(path)
+            is_folder = entry.type == FileType.Directory
+            for file in system.get_file_info(FileSelector(path, recursive=True)) if is_folder else [entry]:
+                if file.is_file and fnmatchcase(file.base_name, glob):
+                    yield {"file_path": file.path[len(base) + 1 :], "size": file.size, "changed": file.mtime_ns // 1000}
 
-    def binaries(self) -> DataFrame:
-        """``file_path``, ``received_at`` and ``content`` of the non-empty files, for formats that cannot be split."""
-        files = self.reader().format("binaryFile").load(self.folder)
-        return files.select(self.relative_path("_metadata.file_path"), _received_at(), "content")
+        entries = unpack(self._spark.sql("SELECT :area AS area", {"area": self._area}), top, "entry string", "area")
+        files = unpack(scatter(entries, "entry"), below, "file_path string, size bigint, changed bigint", "entry")
+        received_at = F.timestamp_micros("changed").cast("timestamp_ntz").alias("received_at")
+        return materialize(files.select("file_path", "size", received_at).hint("rebalance"), "listing")
 
-    def lines(self, encoding: str = "UTF-8") -> DataFrame:
-        """Every ``line`` with its file's ``uri`` and ``received_at``, and a ``position`` that sorts in file order.
+    def read(self, files: DataFrame, decode: Callable[..., Iterable[dict]], schema: str, *arguments: str) -> DataFrame:
+        """Each row of ``files`` with every record of ``decode(stream, *arguments)`` for its ``file_path``."""
+        root = self._root
 
-        Large files are read by many tasks.
-        """
-        return self._text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            _received_at(),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-            without_carriage_return(_decoded(F.col("value"), encoding)).alias("line"),
-        )
-
-
-def split_lines(files: DataFrame) -> DataFrame:
-    """``file_path``, ``position`` and ``line`` of UTF-8 files whose ``content`` is held in a table."""
-    text = F.regexp_replace(_decoded(F.col("content"), "UTF-8"), r"\A\uFEFF", "")
-    lines = files.where("length(content) > 0").select(
-        "file_path", F.posexplode(F.split(text, "\n")).alias("position", "line")
-    )
-    return lines.withColumn("line", without_carriage_return("line"))
+        def decode_file(request: dict) -> Iterator[dict]:
+            system, base = open_file_system(root)
+            with io.BufferedReader(system.open_input_file(f"{base}/{request.pop('file_path')}")) as stream:
+                yield from decode(stream, *request.values())
+
+        requests = scatter(files, "file_path", *arguments).withColumn("_request", F.struct("file_path", *arguments))
+        return unpack(requests, decode_file, schema, "_request")
+
+    def binaries(self) -> DataFrame:
+        """``file_path``, ``received_at`` and the whole ``content``, for formats that cannot be split."""
+        return self.read(self.listing.drop("size"), lambda stream: [{"content": stream.read()}], "content binary")

@@ -1,5 +1,6 @@
-"""Runs a small Python decoder over the binary ``content`` of many files, inside Spark tasks."""
+"""Runs a small Python decoder over many files, inside Spark tasks."""
 
+import csv
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from lzma import LZMAError
@@ -13,29 +14,33 @@ from pyspark.sql.types import StructType
 
 from mirante.operators.tasks import send_with_tasks
 
-# What the standard library raises on damaged ZIP or XML content that is already in memory.
-DAMAGED = (BadZipFile, zlib.error, LZMAError, ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
+# What the standard library raises on damaged ZIP, XML or delimited content.
+DAMAGED = (
+    BadZipFile, zlib.error, LZMAError, ParseError, csv.Error, EOFError, LookupError, ValueError, RuntimeError, OSError
+)
 
 BATCH_ROWS = 10_000
-BATCH_BYTES = 32 * 2**20
+BATCH_BYTES = 8 * 2**20
 
-Decoder = Callable[[bytes], Iterable[dict]]
+Decoder = Callable[..., Iterable[dict]]
 
 
 def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def _decoded_batches(files: pa.RecordBatch, decode: Decoder, fields: pa.StructType) -> Iterator[pa.RecordBatch]:
-    others = files.drop_columns("content")
+def _decoded_batches(
+    files: pa.RecordBatch, source: str, decode: Decoder, fields: pa.StructType
+) -> Iterator[pa.RecordBatch]:
+    others = files.drop_columns(source)
 
     def as_batch(origins: list[int], records: list[dict]) -> pa.RecordBatch:
-        columns = others.take(origins).columns + pa.array(records, fields).flatten()
+        columns = [column.take(origins) for column in others.columns] + pa.array(records, fields).flatten()
         return pa.RecordBatch.from_arrays(columns, others.schema.names + fields.names)
 
     origins, records, size = [], [], 0
-    for origin, content in enumerate(files["content"]):
-        for record in decode(content.as_py() or b""):
+    for origin, value in enumerate(files[source]):
+        for record in decode(value.as_py()):
             origins.append(origin)
             records.append(record)
             size += len(record.get("content", b""))
@@ -46,17 +51,17 @@ def _decoded_batches(files: pa.RecordBatch, decode: Decoder, fields: pa.StructTy
         yield as_batch(origins, records)
 
 
-def unpack(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
-    """Replace each file's ``content`` with the records that ``decode`` finds in it.
+def unpack(files: DataFrame, decode: Decoder, schema: str, source: str = "content") -> DataFrame:
+    """Replace each row's ``source`` column with the records that ``decode`` makes of its value.
 
     The other columns are repeated on every record. Results leave the task in batches of bounded size.
     """
-    send_with_tasks(__name__, decode.__module__)
+    send_with_tasks(__package__)
     added = StructType.fromDDL(schema)
     fields = to_arrow_type(added)
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _decoded_batches(batch, decode, fields)
+            yield from _decoded_batches(batch, source, decode, fields)
 
-    return files.mapInArrow(decode_partition, StructType(files.drop("content").schema.fields + added.fields))
+    return files.mapInArrow(decode_partition, StructType(files.drop(source).schema.fields + added.fields))

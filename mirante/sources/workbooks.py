@@ -1,14 +1,16 @@
 """The stored cell values of XLSX workbooks (ECMA-376). Styles are ignored and nothing is recalculated."""
 
 import posixpath
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from io import BytesIO
 from xml.etree.ElementTree import Element, iterparse
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
 
+from mirante.operators.lookups import lookup
 from mirante.sources.unpacking import DAMAGED, describe, unpack
+from mirante.workspace import materialize
 
 FIRST_SHEET = (1,)
 
@@ -64,7 +66,8 @@ def _rows(book: ZipFile, part: str, shared: list[str]) -> Iterator[dict]:
         yield {"row_no": row_no, "cells": [values.get(number) for number in range(1, max(values, default=0) + 1)]}
 
 
-def _sheet_rows(content: bytes, sheets: Collection[str | int] | None, required: Collection[str]) -> Iterator[dict]:
+def sheet_rows(content: bytes, sheets: Collection[str | int] | None, required: Collection[str] = ()) -> Iterator[dict]:
+    """The stored rows of one workbook, one at a time."""
     book = ZipFile(BytesIO(content))
     main = _related_parts(book, "")["officeDocument"] if "_rels/.rels" in book.namelist() else "xl/workbook.xml"
     parts = _related_parts(book, main)
@@ -83,15 +86,21 @@ def scan_workbook_sheets(
 ) -> DataFrame:
     """One row per stored sheet row: sheet_no, sheet, row_no, cells (blank ones null) and problem.
 
-    ``sheets`` holds tab names or places in tab order, from 1; None means all. A workbook that is damaged
-    or lacks a ``required`` sheet gives a single row that has only its ``problem``. One task decodes a
-    workbook, whose sheets the format limits to 1,048,576 rows.
+    ``sheets`` holds tab names or places in tab order, from 1; None means all. Rows leave the task as they are
+    read. If a workbook proves damaged or lacks a ``required`` sheet, its last row has only a ``problem``, by which
+    ``sound_rows`` removes the earlier ones.
     """
 
-    def decode(content: bytes) -> list[dict]:
+    def decode(content: bytes | None) -> Iterator[dict]:
         try:
-            return list(_sheet_rows(content, sheets, required))
+            yield from sheet_rows(content or b"", sheets, required)
         except DAMAGED as error:
-            return [{"problem": describe(error)}]
+            yield {"problem": describe(error)}
 
     return unpack(workbooks, decode, "sheet_no int, sheet string, row_no bigint, cells array<string>, problem string")
+
+
+def sound_rows(rows: DataFrame, workbook: Sequence[str]) -> DataFrame:
+    """The rows of the workbooks that have no ``problem``. They are read twice, so store them first."""
+    failed = materialize(rows.dropna(subset="problem").select(*workbook).hint("rebalance"), "failed-workbooks")
+    return lookup(rows, failed, list(workbook), "anti").drop("problem")

@@ -26,7 +26,8 @@ def stream_provider_status(spark: SparkSession, inbox: str, output_dir: str, pac
 
     def process(rows: DataFrame, batch: int) -> None:
         seen = appearances(rows.withColumn("status", F.upper(F.trim("situacao_cadastral"))), ["status"])
-        spans = statuses.read().unionByName(as_spans(seen, "certificado", ["status"], "edition"))
+        before = statuses.read().join(seen, "certificado", "semi")
+        spans = before.unionByName(as_spans(seen, "certificado", ["status"], "edition"))
         runs = collapse_spans(spans, "certificado", ["status"]).withColumns(
             {"old_status": F.lag("status").over(timeline), "held_since": F.lag("valid_from").over(timeline)}
         )

@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder in the workspace that lasts as long as the application."""
-    return folders.create_scratch(spark, shared_root(spark), f"mirante-{label}")
+    return folders.create_folder(spark, shared_root(spark), f"mirante-{label}", temporary=True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:
-        folders.remove_scratch(table.sparkSession, _FOLDERS.pop(table))
+        folders.remove_if_own(table.sparkSession, _FOLDERS.pop(table))
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import zipfile
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -177,6 +178,16 @@ def published(folder: Path) -> list[dict[str, str]]:
     return records
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """The result has exactly these rows in some order. Numbers of any type need to agree to nine decimals."""
+
+    def rounded(row: tuple) -> tuple:
+        return tuple(round(float(value), 9) if isinstance(value, float | Decimal) else value for value in row)
+
+    found = Counter(map(rounded, result.collect()))
+    assert found == Counter(map(rounded, expected)), f"found {sorted(found.elements(), key=str)}"
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))

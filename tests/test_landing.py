@@ -1,24 +1,45 @@
 """Jobs that start from delivered files of the smaller subjects. The damaged files are made up for the tests."""
 
 import os
+import shutil
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from hashlib import sha256
 
-import pytest
-
+from mirante.plans.employment.enriched import employment_enriched
 from mirante.plans.employment.ledger import SOURCE_HEADINGS
-from mirante.plans.landing.code_lists import OUTLINE_HEADINGS, import_code_lists
+from mirante.plans.landing.code_lists import import_code_lists
 from mirante.plans.landing.contents import archive_members, workbook_cells
 from mirante.plans.landing.imports import import_deliveries
+from mirante.plans.revenue.outputs import revenue_by_municipality
 from mirante.plans.services.index import Selection, services_index_from_files
 from mirante.plans.wellbeing.indicators import wellbeing_from_files
 from mirante.sources.tables import read_table
-from tests.builders import BOM, CODE_LISTS, GUIDES, answer, archive, published, rows_of, workbook, write_files
+from tests.builders import (
+    BOM,
+    CODE_LISTS,
+    GUIDES,
+    answer,
+    archive,
+    movements,
+    published,
+    rows_of,
+    sheet_rows,
+    workbook,
+    write_files,
+)
 
 NOON = datetime(2024, 1, 1, 12)
 
 
+def delivered_daily(folder, files: dict, first: datetime = NOON) -> str:
+    """A landing folder whose files arrived on consecutive days."""
+    landing = write_files(folder / "landing", files)
+    for day, name in enumerate(files):
+        os.utime(f"{landing}/{name}", (0, (first + timedelta(day)).timestamp()))
+    return landing
+
+
 def test_latin_1_indicators_are_published_as_utf_8_with_their_region(spark, tables, tmp_path):
     text = "Ano;CODIBGE;Área;Nome_Mun;Categoria;Variável;Valor\n"
     text += '2022;5200011;1;Goiânia;Serviços;"Água; luz";0,5\n?;9;2;;;;\n'
@@ -38,14 +59,13 @@ def test_latin_1_indicators_are_published_as_utf_8_with_their_region(spark, tabl
 def test_saved_answers_become_one_table_with_common_territory_columns(spark, tmp_path):
     country = {"place": "1", "place_name": "Brasil", "value": "..."}
     saved = {
-        "services/8694_3_1.json": answer({"month": "202412"}, {"month": "202501"}),
-        "services/8694_1_2.json": answer(country, territory="Brasil", first_key=3),
-        "services/8694_3_3.json": "Consulta recusada",
-        "services/7001_3_4.json": answer({}),
-        "services/notes.json": answer({}),
+        "survey/t8694_n3_a.json": answer({"month": "202412"}, {"month": "202501"}),
+        "survey/_old/t8694_n1_b.json": answer(country, territory="Brasil", first_key=3),
+        "survey/t8694_n3_c.json": "Consulta recusada",
+        "survey/t7001_n3_d.json": answer({}),
+        "survey/notes.json": answer({}),
     }
-    landing = write_files(tmp_path / "landing", saved)
-    services_index_from_files(spark, landing, str(tmp_path), Selection(last_month=202412))
+    services_index_from_files(spark, delivered_daily(tmp_path, saved), str(tmp_path), Selection(last_month=202412))
 
     shown = ("Brasil e Unidade da Federação", "Mês (Código)", "Variável", "Valor")
     assert sorted(tuple(map(record.get, shown)) for record in published(tmp_path / "services_index")) == [
@@ -73,43 +93,43 @@ def test_workbook_cells_of_chosen_sheets(spark, tables, tmp_path):
 
 
 def test_deliveries_become_the_input_tables_in_order_of_arrival(spark, tmp_path):
-    entries = workbook({"Lista": [["Nome Fantasia", "Número do Certificado"], ["Sol", "7"], ["Lua", "?"]]})
-    sheets = workbook(dict.fromkeys(["CNAE", "Município", "Receita"], [["x"]]))
+    entries = workbook({"Lista": [["Nome Fantasia", "Número do Certificado"], ["Sol", " 07"], [None, "?"], ["Lua", "?"]]})
     files = {
-        "employment/MOV.txt": ";".join(["competênciadec", *SOURCE_HEADINGS.values()]) + "\n202402;202401;52\n\n;;x\n",
-        "employment/EXC.txt": "uf\n52\n",
+        "employment/_1234567 MOV202402.txt": ";".join(SOURCE_HEADINGS.values()) + "\n202401;52\n\n;x",
         "registry/z.zip": archive({"POUSADAS.xlsx": entries}),
-        "registry/2023-06-30/a.zip": archive({GUIDES: entries}),
-        "revenue/z/posto.xlsx": sheets,
-        "revenue/a/posto.xlsx": sheets,
+        "registry/a.zip": archive({GUIDES: entries}),
+        "registry/.BARES.csv": "Leitos;Nome Fantasia\n9;NA\n;Mar",
+        "revenue/z/posto.xlsx": workbook({"Capa": [[], [None, "x"]]}),
+        "revenue/blank.xlsx": workbook({"CNAE": []}),
+        "revenue/a/posto.xlsx": workbook({"CNAE": [["y"]]}),
         "wellbeing/a.csv": "CODIBGE;Ano;Variável;Valor;Nome_Mun;Categoria\n5200011;2022;Luz;0,5".encode("latin-1"),
-        "services/8694_3_9.json": "[]",
+        "survey/t1_n1_latin.json": "é".encode("latin-1"),
+        "survey/t8694_n3_.json": f"{BOM}[",
+        "survey/t7_n1_empty.json": "",
+        "employment/EXC.txt": "uf\n52\n",
     }
-    landing = write_files(tmp_path / "landing", files)
-    for day, name in enumerate(files, start=1):
-        os.utime(f"{landing}/{name}", (0, NOON.replace(day=day).timestamp()))
-    assert import_deliveries(spark, str(tmp_path), landing).count() == 5
-
-    def imported(table, *columns):
-        return sorted(rows_of(read_table(spark, str(tmp_path), table), *columns))
-
-    assert imported("job_movements", "line_no", "source_file", "received_at", "competenciadec", "uf") == [
-        (1, "employment/MOV.txt", NOON, 202402, 52),
-        (2, "employment/MOV.txt", NOON, None, None),
+    landing, first = delivered_daily(tmp_path, files, datetime(2024, 3, 29)), datetime(2024, 3, 29)
+    for _ in range(2):
+        stored = import_deliveries(spark, str(tmp_path), landing)
+    assert sorted(rows_of(stored, "target", "id", "record")) == [
+        ("job_movements", 1, "202402|202401|52" + "|" * 20),
+        ("job_movements", 2, "202402" + "|" * 22),
+        ("provider_rows", 1, "2023-12-31|POUSADAS.xlsx|7|Sol||||||"),
+        ("provider_rows", 2, "2023-12-31|POUSADAS.xlsx||Lua||||||"),
+        ("provider_rows", 3, f"2024-03-31|{GUIDES}|7|Sol||||||"),
+        ("provider_rows", 4, f"2024-03-31|{GUIDES}||Lua||||||"),
+        ("provider_rows", 5, "2024-03-31|.BARES.xlsx||Mar||||||"),
+        ("revenue_sheet_rows", 1, "posto.xlsx|Capa|2||x"),
+        ("revenue_sheet_rows", 2, "posto.xlsx|CNAE|1|y"),
+        ("survey_responses", 1, "8694|3|["),
+        ("survey_responses", 2, "7|1|"),
+        ("wellbeing_indicators", None, "|Luz|0,5|2022|5200011|"),
     ]
-    assert imported("provider_rows", "row_id", "edition", "certificado", "nome_fantasia") == [
-        (1, date(2024, 1, 3), 7, "Sol"),
-        (2, date(2024, 1, 3), None, "Lua"),
-        (3, date(2023, 6, 30), 7, ""),
-        (4, date(2023, 6, 30), None, ""),
-    ]
-    assert imported("revenue_sheet_rows", "workbook_id", "file_name", "received_at") == [
-        (1, "posto.xlsx", NOON.replace(day=5)),
-        (2, "posto.xlsx", NOON.replace(day=6)),
-    ]
-    assert imported("wellbeing_indicators") == [(5200011, None, "Luz", "0,5", 2022, 5200011, None)]
-    assert imported("survey_responses") == [(9, NOON.replace(day=8), 8694, 3, "[]")]
-    assert [r["file_path"] for r in published(tmp_path / "rejected" / "job_movements")] == ["employment/EXC.txt"]
+    arrivals = {name: first + timedelta(day) for day, name in enumerate(files)}
+    assert set(rows_of(stored, "file_path", "received_at")) < set(arrivals.items())
+    assert read_table(spark, str(tmp_path), "provider_rows").where("row_id = 1").first().edition == date(2023, 12, 31)
+    for table, name in {"job_movements": "employment/EXC.txt", "survey_responses": "survey/t1_n1_latin.json"}.items():
+        assert [record["file_path"] for record in published(tmp_path / "rejected" / table)] == [name]
 
 
 def list_files(**changed_rows):
@@ -119,31 +139,69 @@ def list_files(**changed_rows):
         return "\n".join([header, *(";".join(str(value or "") for value in row) for row in rows)])
 
     def code_sheet(name):
-        return [["Código", "Descrição"], *([str(code), label] for code, label in lists[name]), ["Fonte: inventada"]]
+        return [["Código", "Descrição"], *([str(code), label] for code, label in lists[name])]
 
     towns = text("CODIBGE;CDIBGE6D;Nome_Mun;Regiao_Turistica", lists["municipalities"])
     subclasses = text("Subclasse;Descrição;Setor", lists["activity_subclasses"])
     tourism = text("Código CNAE;Atividade;Descrição", [row[1:] for row in lists["tourism_activities"]])
-    outline = [OUTLINE_HEADINGS.values(), *(row[1:] for row in lists["activity_outline"])]
+    outline = ["Seção Divisão Grupo Classe Subclasse Denominação".split(), *(row[1:] for row in lists["activity_outline"])]
     layout = {"cbo2002ocupação": code_sheet("occupations"), "tipomovimentação": code_sheet("movement_types")}
     return {
-        "lists/municipalities.csv": towns.encode("latin-1"),
-        "lists/activity_subclasses.csv": BOM + subclasses.replace("0111301", "111301"),
-        "lists/tourism_activities.csv": BOM + tourism,
-        "lists/activity_outline.xlsx": workbook({"Estrutura": outline}),
-        "lists/employment_layout.xlsx": workbook(layout),
+        "lists/regioes.csv": towns.encode("latin-1"),
+        "lists/subclasses.csv": BOM + subclasses.replace("0111301", "111301"),
+        "lists/turismo.csv": BOM + tourism,
+        "lists/estrutura.xlsx": workbook({"Estrutura": outline}),
+        "lists/layout.xlsx": workbook(layout),
     }
 
 
 def test_code_lists_make_a_round_trip_through_their_published_formats(spark, tmp_path):
     import_code_lists(spark, str(tmp_path), write_files(tmp_path / "landing", list_files()))
-    below_heading = [(row_no + 1, *cells) for row_no, *cells in CODE_LISTS["activity_outline"]]
-    for name, rows in (CODE_LISTS | {"activity_outline": below_heading}).items():
-        assert rows_of(read_table(spark, str(tmp_path), name)) == Counter(rows)
+    for name, rows in CODE_LISTS.items():
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{name}.parquet")) == Counter(rows)
+
+
+def test_the_newest_sound_version_of_a_code_list_counts(spark, tmp_path):
+    heading = "Subclasse;Descrição;Setor"
+    files = {
+        "lists/b/subclasses.csv": f"{heading}\n1;Old;",
+        "lists/a/subclasses.csv": f"Cód. Novo;;{heading}\n;;;;\n\nNA;unheaded;2; New ",
+        "lists/1/subclasses.csv": f"{heading}\n3;;\n003;;",
+        "lists/2/subclasses.csv": f"{heading}\n;A footnote",
+        "lists/3/subclasses.csv": f"{heading};SETOR\n4",
+        "lists/4/subclasses.csv": "Subclasse;Setor\n5",
+        "lists/5/subclasses.csv": heading,
+        "lists/6/subclasses.csv": "",
+        "lists/7/subclasses.csv": f'{heading}\n6;"cut off',
+        "lists/layout.xlsx": workbook({"tipomovimentação": [[], [" 010"]]}),
+        "lists/~$layout.xlsx": "lock",
+    }
+    cells = import_code_lists(spark, str(tmp_path), delivered_daily(tmp_path, files))
+    old = {"subclasse": "0000001", "descricao": "Old", "setor": None}
+    new = {"subclasse": "0000002", "descricao": " New ", "setor": None, "Cód. Novo": "NA"}
+    assert rows_of(cells.drop("list_name")) == Counter(
+        [("lists/b/subclasses.csv", 1, *cell, False) for cell in old.items()]
+        + [("lists/a/subclasses.csv", 1, *cell, True) for cell in new.items()]
+        + [("lists/layout.xlsx", 1, "codigo", "10", True), ("lists/layout.xlsx", 1, "descricao", None, True)]
+    )
+    rejected = sorted((r["list_name"], r["file_path"].split("/")[1]) for r in published(tmp_path / "rejected/code_lists"))
+    assert rejected == [*(("activity_subclasses", str(n)) for n in range(1, 8)), ("occupations", "layout.xlsx")]
+    assert spark.read.parquet(f"{tmp_path}/activity_subclasses.parquet").first().asDict() == new
 
 
-def test_no_code_list_is_replaced_if_one_repeats_a_key(spark, tmp_path):
-    landing = write_files(tmp_path / "landing", list_files(occupations=[(1, "Garçom"), (1, "Guia")]))
-    with pytest.raises(ValueError, match="occupations repeats a key"):
-        import_code_lists(spark, f"{tmp_path}/data", landing)
-    assert not (tmp_path / "data").exists()
+def test_further_columns_of_the_lists_reach_the_published_tables(spark, tables, tmp_path):
+    files = list_files() | {
+        "lists/regioes.csv": "Cód. `Postal`;CODIBGE;CDIBGE6D;Nome_Mun;Regiao_Turistica\n074;1;520001;Sol".encode("latin-1"),
+        "lists/subclasses.csv": "Subclasse;Descrição;Setor;Valor\n5510801;Hotéis;;alto",
+    }
+    import_code_lists(spark, str(tmp_path), write_files(tmp_path / "landing", files))
+    revenue = sheet_rows(1, {"Município": [[None, "202401"], ["SOL", "5"]]})
+    facts = tables(job_movements=movements({}), revenue_sheet_rows=revenue)
+    for name in ("job_movements", "revenue_sheet_rows"):
+        shutil.copy(f"{facts}/{name}.parquet", tmp_path)
+
+    employment_enriched(spark, str(tmp_path), str(tmp_path), date(2024, 7, 1), mirror_dirs=[])
+    revenue_by_municipality(spark, str(tmp_path), str(tmp_path))
+    (job,) = published(tmp_path / "employment_enriched/run_date=2024-07-01")
+    (town,) = published(tmp_path / "revenue_by_municipality")
+    assert (job["Cód. `Postal`"], job["Valor"], town["Cód. `Postal`"], town["Valor"]) == ("074", "alto", "074", "5.00")

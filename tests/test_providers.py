@@ -78,13 +78,31 @@ def test_current_providers_do_not_depend_on_the_batches(spark, awkward_dir, tmp_
     assert rows_of(current.quarantine.read(), "row_id") == rows_of(rows.where("certificado IS NULL"), "row_id")
 
 
-def test_history_grows_edition_by_edition(spark, awkward_dir, tmp_path):
+def test_history_does_not_depend_on_the_order_or_the_parts_of_deliveries(spark, awkward_dir, tmp_path):
     history = ProviderHistory(spark, f"{tmp_path}/provider_history")
-    for month in (3, 6, 3):
-        history.extend(read_providers(spark, awkward_dir), through=date(2023, month, 30))
+    for part in ("quarter(edition) = 4", "row_id % 2 = 1", "quarter(edition) = 4"):
+        history.extend(read_providers(spark, awkward_dir).where(part))
     assert_matches_sql(provider_history(spark, awkward_dir, str(tmp_path)), sql.PROVIDER_HISTORY, awkward_dir)
 
 
+def test_a_late_edition_splits_a_stored_version(spark, tables, tmp_path):
+    march, june, september = date(2023, 3, 31), date(2023, 6, 30), date(2023, 9, 30)
+    rows = providers(
+        {"certificado": 1, "edition": march},
+        {"certificado": 1, "edition": september},
+        {"certificado": 1, "edition": june, "municipio": "Anhanguera"},
+        {"certificado": 2, "edition": march},
+    )
+    for delivery in (rows[:2], rows[2:]):
+        history = provider_history(spark, tables(provider_rows=delivery), str(tmp_path))
+    assert sorted(rows_of(history, "certificado", "version", "municipio", "valid_from", "valid_to")) == [
+        (1, 1, "Goiânia", march, june),
+        (1, 2, "Anhanguera", june, september),
+        (1, 3, "Goiânia", september, None),
+        (2, 1, "Goiânia", march, None),
+    ]
+
+
 def test_master_records_need_two_signs_to_merge(spark, tables, tmp_path):
     old, phone, bookkeeper = date(2023, 6, 30), "(00) 1234-5678", "contas@escritorio.example"
     rows = providers(

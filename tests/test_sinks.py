@@ -58,6 +58,28 @@ def test_a_rerun_replaces_only_its_own_day_even_with_nothing(spark, tmp_path):
         assert [len(published(folder / f"run_date=2024-07-0{day}")) for day in (1, 2)] == [2, 0]
 
 
+def test_a_snapshot_is_computed_once_for_all_destinations(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda value: computed.add(1) or value, "bigint")
+    destinations = [tmp_path / name for name in ("a b", "é+%", "c")]
+    sink_dated_snapshot(spark.range(10).select(counting("id").alias("n")), list(map(str, destinations)), date(2024, 7, 1))
+    assert computed.value == 10
+    for folder in destinations:
+        assert published(folder / "run_date=2024-07-01") == [{"n": str(n)} for n in range(10)]
+
+
+@pytest.mark.parametrize("dated", [False, True])
+def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path, dated):
+    def write(rows):
+        sink_dated_snapshot(rows, [str(tmp_path)], date(2024, 7, 1)) if dated else sink_delimited(rows, str(tmp_path))
+
+    rows = frame(spark, SCHEMA, [("a", 1)]).repartition(1)
+    write(rows)
+    with pytest.raises(Exception, match="stopped for the test"):
+        write(failing(rows))
+    assert published(tmp_path / "run_date=2024-07-01" if dated else tmp_path) == [{"key": "a", "total": "1"}]
+
+
 def test_an_appended_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert table.read().isEmpty()
@@ -84,13 +106,26 @@ def test_a_merge_survives_failure_and_repetition(spark, tmp_path):
     assert rows_of(table.read()) == Counter([("a", 1), ("b", 2), (None, 3)])
 
 
-def test_a_large_table_rewrites_only_the_files_with_changed_keys(spark, tmp_path, as_if_large):
+def test_a_batch_rewrites_only_the_files_with_its_keys(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch, rows in enumerate([[("a", 1)], [(None, 1), (None, 2), ("b", 1)], [(None, 5)]]):
         table.upsert(batch, frame(spark, SCHEMA, rows))
 
     assert rows_of(table.read()) == Counter([("a", 1), ("b", 1), (None, 5)])
     assert table.unused_files() and all("/data/2-" in path for path in table.unused_files())
+    table.upsert(3, frame(spark, SCHEMA, [("c", 1)]))
+    assert table.unused_files() == []
+
+
+def test_only_what_this_run_made_is_removed(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path / "notes.txt", tmp_path):
+        folders.remove_if_own(spark, str(path))
+    assert (tmp_path / "notes.txt").exists()
+
+    stored = workspace.materialize(spark.range(3), "numbers")
+    workspace.release(stored)
+    assert not folders.exists(spark, stored.inputFiles()[0])
 
 
 def test_a_version_file_is_never_replaced(spark, tmp_path):

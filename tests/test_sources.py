@@ -3,11 +3,15 @@
 import zipfile
 from collections import Counter
 
+import pyarrow as pa
+import pytest
+
+from mirante.sources import lines, unpacking
 from mirante.sources.archives import scan_zip_members
 from mirante.sources.delimited import DelimitedFiles, header_problem
 from mirante.sources.responses import parse_responses
 from mirante.sources.tree import FileTree
-from mirante.sources.workbooks import FIRST_SHEET, scan_workbook_sheets
+from mirante.sources.workbooks import FIRST_SHEET, scan_workbook_sheets, sheet_rows, sound_rows
 from tests.builders import BOM, archive, frame, rows_of, workbook, write_files
 
 
@@ -41,14 +45,52 @@ def test_columns_are_bound_by_heading_in_every_file(spark, tmp_path):
     assert rows_of(problems) == Counter([("in/lacking.txt", "missing headings: b"), ("in/empty.txt", "empty file")])
 
 
-def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, configure, as_if_large):
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
-    lines = "".join(f"São {number};{number}\n" for number in range(300))
-    root = write_files(tmp_path, {"in/big.csv": f"Município;n\n{lines}".encode("latin-1")})
+def test_hidden_names_and_lines_of_spaces_count(spark, tmp_path):
+    names = ["in/_old/1.txt", "in/a/_2.txt", "in/a/.3.txt", "in/.b/_c/4.txt", "in/_5.txt"]
+    tree = FileTree(spark, write_files(tmp_path, dict.fromkeys(names, "a;b\n  \n\r\n1;2")), "in")
+    records = DelimitedFiles(tree).read({"a": "a", "b": "b"})
+    expected = Counter((name, *fields) for name in names for fields in [("  ", None), ("1", "2")])
+    assert rows_of(records, "file_path", "a", "b") == expected
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_long_header_is_found_without_reading_on_and_rows_in_one_pass(spark, tmp_path, monkeypatch, multiline):
+    long, read = "b" * 200_000, FileTree.read
+    bytes_read = spark.sparkContext.accumulator(0)
+
+    def counting_read(tree, files, decode, *details):
+        def counted(stream, *arguments):
+            yield from decode(stream, *arguments)
+            bytes_read.add(stream.tell())
+
+        return read(tree, files, counted, *details)
+
+    monkeypatch.setattr(FileTree, "read", counting_read)
+    root = write_files(tmp_path, {"in/big.csv": f"a;{long}\n" + "1;2\n" * 500_000})
+    delivered = DelimitedFiles(FileTree(spark, root, "in"), multiline=multiline)
+    assert delivered.headers.first().headings == ["a", long]
+    assert bytes_read.value < 2 * len(long)
+
+    plan = delivered.read({"a": "a"})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Sort" not in plan and "Join" not in plan
+
+
+def test_a_heading_with_a_line_break_and_a_quoted_carriage_return(spark, tmp_path):
+    files = {"in/1.csv": '"two\r\nlines";a;b\r\n-;"x\r";"y\r"\r\n'}
+    delivered = DelimitedFiles(FileTree(spark, write_files(tmp_path, files), "in"), multiline=True)
+    assert delivered.all_headings() == ["two\r\nlines", "a", "b"]
+    assert rows_of(delivered.read({"a": "a", "b": "b"}), "a", "b") == Counter([("x\r", "y\r")])
+
+
+@pytest.mark.parametrize("block_bytes", [5, 700])
+def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path, monkeypatch, as_if_large, block_bytes):
+    monkeypatch.setattr(lines, "BLOCK_BYTES", block_bytes)
+    text = "".join(f"São {number};{number}\r\n" for number in range(300))
+    root = write_files(tmp_path, {"in/big.csv": f"Município;n\n{text}".encode("latin-1")})
     tree = FileTree(spark, root, "in")
     delivered, headings = DelimitedFiles(tree, "ISO-8859-1"), {"n": "n", "town": "Município"}
 
-    assert tree.lines().select("position.file_block_start").distinct().count() > 3
+    assert lines.read_blocks(tree, tree.listing).count() > 3
     assert rows_of(delivered.read(headings), "n", "town") == Counter((str(n), f"São {n}") for n in range(300))
     numbered = delivered.read(headings, numbered=True)
     assert rows_of(numbered, "n", "record_no") == Counter((str(n), n + 1) for n in range(300))
@@ -108,9 +150,20 @@ def test_a_damaged_or_incomplete_workbook_gives_only_its_problem(spark):
         bad_string=workbook({"A": '<row><c t="s"><v>5</v></c></row>'}),
         lacks_sheet=workbook({"B": [["x"]]}),
     )
-    found = scan_workbook_sheets(files, required=["A"]).collect()
-    assert len(found) == files.count()
-    assert all(row.problem and row.cells is None for row in found)
+    found = scan_workbook_sheets(files, required=["A"])
+    assert rows_of(found.dropna(subset="problem"), "name") == rows_of(files, "name")
+    assert sound_rows(found, ["name"]).isEmpty()
+
+
+def test_a_large_workbook_leaves_the_decoder_in_batches(monkeypatch):
+    monkeypatch.setattr(unpacking, "BATCH_ROWS", 10)
+    files, decoded = pa.record_batch({"content": [workbook({"A": [["x"]] * 95})]}), []
+
+    def decode(content):
+        return (decoded.append(row) or row for row in sheet_rows(content, None))
+
+    batches = unpacking._decoded_batches(files, "content", decode, pa.struct({"row_no": pa.int64()}))
+    assert [len(decoded) for _ in batches] == [*range(10, 100, 10), 95]
 
 
 def test_response_fields_are_found_by_label(spark):
@@ -121,9 +174,11 @@ def test_response_fields_are_found_by_label(spark):
     ]
     legend = '{"V": "Valor"}'
     unreadable = [None, "", "[]", legend, f'[{legend}, {{"V": "1', f"[{legend}, 3]", f"[{legend}] x"]
+    sound = f'[{legend}, {{"V": "1"}}]'
+    unreadable += [sound * 2, f"{sound},{sound}", f"{sound}]", sound.replace('"', "'"), f"{sound} junk{' ' * 70}"]
     responses = frame(spark, "id int, body string", enumerate(bodies + unreadable))
     elements = parse_responses(responses, {"value": "Valor", "month": "Mês"})
 
     found = rows_of(elements.where("problem IS NULL"), "id", "element_no", "value", "month")
     assert found == Counter([(0, 1, "1", "jan"), (0, 2, None, "fev"), (1, 1, "2", None)])
-    assert sorted(row.id for row in elements.dropna(subset="problem").collect()) == list(range(3, 10))
+    assert sorted(row.id for row in elements.dropna(subset="problem").collect()) == list(range(3, 15))

@@ -1,5 +1,8 @@
 """Each stream, fed in pieces and made to repeat a batch, ends with what SQL gives for the whole table."""
 
+import json
+import shutil
+from datetime import date
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,7 +14,7 @@ from mirante.streaming.intake import stream_file_intake
 from mirante.streaming.providers import stream_provider_status
 from mirante.streaming.runner import Pace
 from mirante.streaming.services import stream_services_latest
-from tests.builders import rows_of
+from tests.builders import providers, rows_of
 from tests.compare import assert_matches_sql, query
 
 
@@ -70,6 +73,17 @@ def test_status_alerts(feed, awkward_dir):
     assert_matches_sql(alerts, sql.STREAM_PROVIDER_STATUS, awkward_dir)
 
 
+def test_a_batch_of_one_provider_rewrites_only_its_file(spark, tables, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for month, certificate in [(3, 1), (6, 2), (9, 2)]:
+        delivery = tables(provider_rows=providers({"certificado": certificate, "edition": date(2023, month, 30)}))
+        shutil.copy(f"{delivery}/provider_rows.parquet", tmp_path / "inbox" / f"{month}.parquet")
+        stream_provider_status(spark, f"{tmp_path}/inbox", str(tmp_path))
+    latest = json.loads(max(tmp_path.glob("*/statuses/versions/0*.json")).read_text())
+    assert {file.partition("-")[0] for file in latest["replaced"]} == {"2"}
+    assert any(file.startswith("1-") for file in latest["files"])
+
+
 def test_latest_figures_and_the_answers_set_aside(spark, feed, awkward_dir, tmp_path):
     newest = feed(stream_services_latest, "survey_responses", "response_id % 3")
     assert_matches_sql(newest, sql.STREAM_SERVICES_LATEST, awkward_dir)
