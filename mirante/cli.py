@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -52,10 +52,10 @@ def _arguments(target: Callable, options: argparse.Namespace) -> dict:
     return {parameter.name: value(parameter) for parameter in _parameters(target)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="mirante", description="Spark jobs for a regional tourism dashboard.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="mirante", description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -65,11 +65,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("mirante").setLevel(logging.INFO)
-    spark, job = build_session(), JOBS[options.job]
+    spark, job = build_session(), jobs[options.job]
     if options.result and folders.exists(spark, options.result):
         raise SystemExit(f"{options.result} exists already.")
     result = job(spark, **_arguments(job, options))

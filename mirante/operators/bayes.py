@@ -14,10 +14,12 @@ def likeliest_labels(training: DataFrame, texts: DataFrame, smoothing: float) ->
     Among the labels without any gain only the best can win, so no text is ever paired with all labels. Words that
     the training never saw are ignored, and a tie goes to the label that sorts first.
     """
-    counts = materialize(training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count(), "counts")
+    occurrences = training.select("label", F.explode("words").alias("word"))
+    counts = materialize(occurrences.groupBy("word", "label").count(), "counts")
     vocabulary = materialize(counts.select("word").distinct(), "vocabulary")
     unseen = F.log(smoothing / (F.sum(F.size("words")) + smoothing * max(vocabulary.count(), 1)))
-    labels = materialize(training.groupBy("label").agg(F.log(F.count("*")).alias("prior"), unseen.alias("unseen")), "labels")
+    prior = F.log(F.count("*"))
+    labels = materialize(training.groupBy("label").agg(prior.alias("prior"), unseen.alias("unseen")), "labels")
 
     distinct = texts.select("words").distinct()
     known = lookup(distinct.withColumn("word", F.explode("words")), vocabulary, "word", "semi")
@@ -25,8 +27,8 @@ def likeliest_labels(training: DataFrame, texts: DataFrame, smoothing: float) ->
     best = F.min_by("label", F.expr("struct(-(prior + count * unseen + gain), label)"))
 
     sizes = F.lit([row["count"] for row in sized.select("count").distinct().collect()]).cast("array<bigint>")
-    by_size = labels.withColumns({"count": F.explode(sizes), "gain": F.lit(0.0)}).groupBy("count").agg(best.alias("label"))
-    without_gain = lookup(sized, materialize(by_size, "default-labels"), "count", "inner").withColumn("gain", F.lit(0.0))
+    by_size = labels.withColumns({"count": F.explode(sizes), "gain": F.lit(0.0)}).groupBy("count", "gain")
+    without_gain = lookup(sized, materialize(by_size.agg(best.alias("label")), "default-labels"), "count", "inner")
     gains = counts.select("word", "label", F.log1p(F.col("count") / smoothing).alias("gain"))
     with_gain = lookup(sized.withColumn("word", F.explode("words")), gains, "word", "inner").drop("word")
     candidates = with_gain.unionByName(without_gain).groupBy("words", "count", "label").agg(F.sum("gain").alias("gain"))

@@ -12,6 +12,7 @@ from mirante.functions.numbers import sums_of
 from mirante.operators.lookups import lookup
 from mirante.workspace import materialize, release
 
+AXES = ("row", "column")
 TOLERANCE = 1e-10
 MAX_STEPS = 10_000
 
@@ -69,10 +70,11 @@ def two_way_effects(
     cells = materialize(pairs.toDF("row", "column", "count", "total"), "cells")
     mean = cells.selectExpr("nvl(sum(total) / sum(count), 0)").first()[0]
     terms = {"weight": F.col("count") + float(penalty), "target": F.col("total") - mean * F.col("count")}
-    by_row, by_column = (cells.groupBy(by).agg(*sums_of("count", "total")).withColumns(terms) for by in ("row", "column"))
+    by_row, by_column = (cells.groupBy(axis).agg(*sums_of("count", "total")).withColumns(terms) for axis in AXES)
     by_column = materialize(by_column, "margins")
     counts = cells.selectExpr("row", "column", "count AS entry")
-    shares = lookup(counts, by_column.select("column", "weight"), "column").withColumn("entry", F.expr("entry / weight"))
+    weighted = lookup(counts, by_column.select("column", "weight"), "column")
+    shares = weighted.selectExpr("row", "column", "entry / weight AS entry")
 
     # The column effects follow from the row effects, which leaves a system in the latter alone.
     explained = _product(shares, by_column.selectExpr("column", "target AS value"), "column", "row")
@@ -96,10 +98,10 @@ def fit_margins(cells: DataFrame) -> DataFrame:
     have the same total. One task holds one row or one column at a time.
     """
     stored = materialize(cells.withColumn("fitted", F.col("weight").cast("double")), "iteration")
-    rescaling = {axis: F.col(f"{axis}_target") / F.sum("fitted").over(Window.partitionBy(axis)) for axis in ("row", "column")}
+    sweep = [F.col(f"{axis}_target") / F.sum("fitted").over(Window.partitionBy(axis)) for axis in AXES]
     for _ in range(MAX_STEPS):
         table = stored
-        for factor in [*rescaling.values()] * SWEEPS_PER_STEP:
+        for factor in sweep * SWEEPS_PER_STEP:
             table = table.withColumns({"fitted": F.col("fitted") * factor, "last_factor": factor})
         stored = _advance(stored, table)
         if stored.where(F.abs(F.col("last_factor") - 1) > TOLERANCE).isEmpty():

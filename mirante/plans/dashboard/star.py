@@ -43,7 +43,8 @@ def _totals(fact: str, rows: DataFrame, measure: Column | str, month: Column | s
 def _fact_totals(spark: SparkSession, data_dir: str, towns: DataFrame) -> DataFrame:
     """Records and amounts of all facts by their own codes. Keys are looked up for these, not for every row."""
     sheets, providers = read_current_rows(spark, data_dir), in_listed_towns(read_providers(spark, data_dir), towns)
-    jobs = _totals("jobs", read_ledger(spark, data_dir), "saldomovimentacao", "competenciamov", "municipio", "subclasse")
+    ledger = read_ledger(spark, data_dir)
+    jobs = _totals("jobs", ledger, "saldomovimentacao", "competenciamov", "municipio", "subclasse")
     codes = towns.groupBy(F.col("cdibge6d").alias("municipio")).agg(F.min("codibge").alias("codibge"))
     facts = (
         lookup(jobs, codes, "municipio").drop("municipio").withColumn("subclasse", pad_code("subclasse")),

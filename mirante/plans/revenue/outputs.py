@@ -56,9 +56,10 @@ def publish_by_tax(rows: DataFrame, root: str) -> DataFrame:
     wide, taxes = transpose_table(cells, keys, "imposto", "valor", ["workbook_id", "row_no"])
     sink_delimited(wide, f"{root}/revenue_by_tax", {**TAX_KEY_HEADINGS, **taxes})
 
-    amounts = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("imposto", "valor"))).alias("amounts"))
+    periods = cells.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(imposto, valor))) AS amounts"))
     columns = F.posexplode(F.lit(list(taxes.values())).cast("array<string>")).alias("index", "imposto")
-    return amounts.select("*", columns).selectExpr(*keys, "imposto", "index + 1 AS column_no", "amounts[imposto] AS valor")
+    every_tax = periods.select("*", columns)
+    return every_tax.selectExpr(*keys, "imposto", "index + 1 AS column_no", "amounts[imposto] AS valor")
 
 
 def revenue_by_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

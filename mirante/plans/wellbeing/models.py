@@ -49,7 +49,8 @@ def wellbeing_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = lookup(values, materialize(moments, "moments"), "variavel").selectExpr(*AREA_YEAR, "variavel", score)
 
     together = scores.groupBy(*AREA_YEAR).agg(F.collect_list(F.struct("variavel", "score")).alias("scores"))
-    pairs = together.selectExpr("scores", "inline(scores) AS (row, first)").selectExpr("*", "inline(scores) AS (column, second)")
+    firsts = together.selectExpr("scores", "inline(scores) AS (row, first)")
+    pairs = firsts.selectExpr("row", "first", "inline(scores) AS (column, second)")
     products = pairs.groupBy("row", "column").agg(F.expr("sum(first * second) AS entry"))
     weighted = lookup(scores, leading_eigenvector(products).toDF("variavel", "weight"), "variavel")
     return weighted.groupBy(*AREA_YEAR).agg(
@@ -60,13 +61,15 @@ def wellbeing_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_cells(indicators: DataFrame) -> DataFrame:
     """Every variable for every area and year, with its ``actual`` value and, unless that is hidden, as ``known``."""
     variables = indicators.groupBy("variavel").agg(F.mode("categoria", deterministic=True).alias("categoria"))
-    variables = materialize(number_rows(variables, [], ["variavel"], F.left("variavel", F.lit(2)), "number"), "variables")
+    initials = F.substring("variavel", 1, 2)
+    variables = materialize(number_rows(variables, [], ["variavel"], initials, into="number"), "variables")
     values = _cell_values(indicators)
     numbers = F.explode(F.sequence(F.lit(1), F.lit(variables.count()).cast("bigint"))).alias("number")
     grid = lookup(values.select(*AREA_YEAR).distinct().select("*", numbers), variables, "number", "inner")
     hidden = f"(area_id % {HIDE_ONE_IN} + ano + number - 1) % {HIDE_ONE_IN} = 0"
     cells = grid.join(values, [*AREA_YEAR, "variavel"], "left")
-    return cells.selectExpr(*AREA_YEAR, "variavel", "categoria", "value AS actual", f"if({hidden}, NULL, value) AS known")
+    known = f"if({hidden}, NULL, value) AS known"
+    return cells.selectExpr(*AREA_YEAR, "variavel", "categoria", "value AS actual", known)
 
 
 def _mean_of_others(shared: tuple[str, ...]) -> Column:
@@ -89,7 +92,7 @@ def wellbeing_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every missing indicator, and a hidden tenth of the known ones as proof.
 
     Each variable has its own ridge regression on five means within the neighbourhood: of itself in other years, and
-    of its category and of all variables, in that year and in all. Values count as deviations from their variable's mean.
+    of its category and of all variables, in that year and in all. Each value counts as a deviation from the mean.
     """
     cells = _all_cells(read_indicators(spark, data_dir))
     means = materialize(cells.groupBy("variavel").agg(F.expr(f"nvl(avg(known), {SCALE_MIDDLE}) AS mean")), "means")
@@ -105,4 +108,5 @@ def wellbeing_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     terms = (f"nvl(weights[{place}] * {predictor}, 0)" for place, predictor in enumerate(predictors))
     estimate = clamp(F.expr(" + ".join(["mean", *terms])), 0, 1).alias("estimate")
-    return lookup(described.where("known IS NULL"), weights, "variavel").select(*AREA_YEAR, "variavel", "actual", estimate)
+    gaps = lookup(described.where("known IS NULL"), weights, "variavel")
+    return gaps.select(*AREA_YEAR, "variavel", "actual", estimate)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
+import pyarrow as pa
 from pyarrow.fs import copy_files
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ def _copy_parts(spark: SparkSession, source: str, targets: Sequence[str]) -> Non
             copy_files(f"{folder}/{name}", f"{target}/{name}", origin, system, use_threads=False)
             yield {"path": f"{target}/{name}"}
 
-    names = spark.range(0, 1, 1, 1).select(F.explode(F.lit([*folders.names_in(spark, source), "_SUCCESS"])).alias("name"))
+    names = spark.createDataFrame(pa.table({"name": [*folders.names_in(spark, source), "_SUCCESS"]}))
     unpack(scatter(names, "name"), copy, "path string", "name").write.format("noop").mode("overwrite").save()
 
 

@@ -85,7 +85,8 @@ class MergedTable:
     def _files_with_keys(self, files: list[str], changes: DataFrame) -> list[str]:
         if not files:
             return []
-        located = self._read(files).select(*self._keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        located = self._read(files).select(*self._keys, file.alias("_file"))
         changed = join_null_safe(located.distinct(), changes.select(*self._keys).distinct(), self._keys, "semi")
         return [row["_file"] for row in changed.select("_file").distinct().collect()]
 

@@ -121,4 +121,5 @@ def _numbered_lines(blocks: DataFrame) -> DataFrame:
     blocks = materialize(blocks, "blocks")
     through_block = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("start"))
     offsets = filled_lines(blocks).groupBy("file_path", "start").agg((through_block - F.count("*")).alias("record_no"))
-    return filled_lines(blocks.join(offsets, ["file_path", "start"])).withColumn("record_no", F.expr("record_no + index"))
+    lines = filled_lines(blocks.join(offsets, ["file_path", "start"]))
+    return lines.withColumn("record_no", F.expr("record_no + index"))

@@ -28,7 +28,7 @@ def open_file_system(folder: str) -> tuple[FileSystem, str]:
 
 
 class FileTree:
-    """The files at any depth of ``root/area`` whose names match ``glob``. Every ``file_path`` is relative to ``root``."""
+    """The files at any depth of ``root/area`` whose names match ``glob``. Paths are relative to ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, area: str, glob: str = "*"):
         if not folders.exists(spark, f"{root}/{area}"):

@@ -34,7 +34,8 @@ def test_a_part_year_is_compared_with_the_same_months(run):
 
 
 def test_a_feed_that_never_came_is_missing(run):
-    rows = [{}] * 2 + [{"competenciadec": 202403}] * 4 + [{"feed": "FOR"}] * 2 + [{"feed": "FOR", "competenciadec": 202402}]
+    rows = [{}] * 2 + [{"competenciadec": 202403}] * 4
+    rows += [{"feed": "FOR"}] * 2 + [{"feed": "FOR", "competenciadec": 202402}]
     assert_rows(
         run("employment_release_check", *rows),
         *[("MOV", 202401, 2, None, "ok"), ("MOV", 202402, 0, 2, "missing"), ("MOV", 202403, 4, 2, "high")],
@@ -64,7 +65,8 @@ def test_recent_months_grow_as_earlier_ones_did(run):
 
 def test_the_wage_gap_raw_and_like_for_like(run):
     hired = [(1, 1, "1000"), (1, 1, "3000"), (3, 1, "1800"), (1, 2, "8000"), (3, 3, "1200"), (9, 1, "5")]
-    rows = [{"sexo": sex, "cbo2002ocupacao": job, "salario": wage} for sex, job, wage in hired] + [{"sexo": 1, "uf": 53}]
+    rows = [{"sexo": sex, "cbo2002ocupacao": job, "salario": wage} for sex, job, wage in hired]
+    rows += [{"sexo": 1, "uf": 53}]
     assert_rows(run("wage_gap_by_sex", *rows), (52, 2024, 2, 3, 0.375, 0.9))
 
 
@@ -86,7 +88,9 @@ def test_a_profile_breaks_ties_by_text(run):
     profile = run("movement_column_profile", {"sexo": 10}, {"sexo": 9}, {})
     assert profile.count() == 22
     assert_rows(
-        profile.where("column_name IN ('sexo', 'idade')"), ("MOV", "sexo", 3, 1, 2, "10", 1), ("MOV", "idade", 3, 3, 0, None, 0)
+        profile.where("column_name IN ('sexo', 'idade')"),
+        ("MOV", "sexo", 3, 1, 2, "10", 1),
+        ("MOV", "idade", 3, 3, 0, None, 0),
     )
 
 
@@ -133,7 +137,8 @@ def test_running_balances_across_a_year_end(run):
 
 def test_a_balance_from_release_to_release(run):
     rows = [{}, {}, *[{"feed": "FOR", "competenciadec": 202403}] * 3, {"feed": "EXC", "competenciadec": 202403}]
-    assert_rows(run("balance_by_release", *rows), (52, 202401, 202401, 0, 2, 0, 0, 2), (52, 202401, 202403, 2, 0, 3, -1, 4))
+    releases = run("balance_by_release", *rows)
+    assert_rows(releases, (52, 202401, 202401, 0, 2, 0, 0, 2), (52, 202401, 202403, 2, 0, 3, -1, 4))
 
 
 def test_top_occupations_with_a_tie_and_a_cancelled_one(run):

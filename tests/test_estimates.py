@@ -179,9 +179,10 @@ def test_a_held_out_category_is_never_learned(spark, tables):
 
 def test_six_hundred_categories_and_an_unseen_name(spark, tables):
     words = ["".join(letters) for letters in product("abcdefghij", repeat=3)][:600]
-    rows = [{"certificado": 5 * n + 1, "nome_fantasia": f"Casa {word}", "member_name": word} for n, word in enumerate(words)]
-    rows += [{"certificado": 2, "nome_fantasia": "abc", "member_name": "abc"}, {"certificado": 5, "nome_fantasia": "Nova"}]
-    found = {row.certificado: row.predicted for row in provider_category_model(spark, tables(provider_rows=providers(*rows))).collect()}
+    rows = [{"certificado": 5 * n + 1, "nome_fantasia": f"Casa {w}", "member_name": w} for n, w in enumerate(words)]
+    rows += [{"certificado": 2, "nome_fantasia": "abc", "member_name": "abc"}]
+    data = tables(provider_rows=providers(*rows, {"certificado": 5, "nome_fantasia": "Nova"}))
+    found = {row.certificado: row.predicted for row in provider_category_model(spark, data).collect()}
     assert found == {2: "abc", 5: "abc", **{5 * n + 1: word for n, word in enumerate(words)}}
 
 
@@ -245,7 +246,8 @@ def test_a_constant_variable_has_no_weight(spark, tables):
 
 
 def test_a_hundred_and_fifty_variables(spark, tables):
-    rows = [(area, None, f"v{n:03}", f"0,{2 + area % 2 * 6}", 2020, None, None) for area in range(20) for n in range(144)]
+    values = ["0,2", "0,8"] * 10
+    rows = [(area, None, f"v{n:03}", value, 2020, None, None) for area, value in enumerate(values) for n in range(144)]
     rows += [(0, None, f"without a number {n}", "n/d", 2020, None, None) for n in range(6)]
     data = tables(wellbeing_indicators=rows)
     composite = wellbeing_composite_index(spark, data).orderBy("area_id").collect()

@@ -93,7 +93,8 @@ def test_workbook_cells_of_chosen_sheets(spark, tables, tmp_path):
 
 
 def test_deliveries_become_the_input_tables_in_order_of_arrival(spark, tmp_path):
-    entries = workbook({"Lista": [["Nome Fantasia", "Número do Certificado"], ["Sol", " 07"], [None, "?"], ["Lua", "?"]]})
+    headings = ["Nome Fantasia", "Número do Certificado"]
+    entries = workbook({"Lista": [headings, ["Sol", " 07"], [None, "?"], ["Lua", "?"]]})
     files = {
         "employment/_1234567 MOV202402.txt": ";".join(SOURCE_HEADINGS.values()) + "\n202401;52\n\n;x",
         "registry/z.zip": archive({"POUSADAS.xlsx": entries}),
@@ -144,7 +145,8 @@ def list_files(**changed_rows):
     towns = text("CODIBGE;CDIBGE6D;Nome_Mun;Regiao_Turistica", lists["municipalities"])
     subclasses = text("Subclasse;Descrição;Setor", lists["activity_subclasses"])
     tourism = text("Código CNAE;Atividade;Descrição", [row[1:] for row in lists["tourism_activities"]])
-    outline = ["Seção Divisão Grupo Classe Subclasse Denominação".split(), *(row[1:] for row in lists["activity_outline"])]
+    levels = ["Seção", "Divisão", "Grupo", "Classe", "Subclasse", "Denominação"]
+    outline = [levels, *(row[1:] for row in lists["activity_outline"])]
     layout = {"cbo2002ocupação": code_sheet("occupations"), "tipomovimentação": code_sheet("movement_types")}
     return {
         "lists/regioes.csv": towns.encode("latin-1"),
@@ -184,14 +186,15 @@ def test_the_newest_sound_version_of_a_code_list_counts(spark, tmp_path):
         + [("lists/a/subclasses.csv", 1, *cell, True) for cell in new.items()]
         + [("lists/layout.xlsx", 1, "codigo", "10", True), ("lists/layout.xlsx", 1, "descricao", None, True)]
     )
-    rejected = sorted((r["list_name"], r["file_path"].split("/")[1]) for r in published(tmp_path / "rejected/code_lists"))
+    report = published(tmp_path / "rejected/code_lists")
+    rejected = sorted((record["list_name"], record["file_path"].split("/")[1]) for record in report)
     assert rejected == [*(("activity_subclasses", str(n)) for n in range(1, 8)), ("occupations", "layout.xlsx")]
     assert spark.read.parquet(f"{tmp_path}/activity_subclasses.parquet").first().asDict() == new
 
 
 def test_further_columns_of_the_lists_reach_the_published_tables(spark, tables, tmp_path):
     files = list_files() | {
-        "lists/regioes.csv": "Cód. `Postal`;CODIBGE;CDIBGE6D;Nome_Mun;Regiao_Turistica\n074;1;520001;Sol".encode("latin-1"),
+        "lists/regioes.csv": b"C\xf3d. `Postal`;CODIBGE;CDIBGE6D;Nome_Mun;Regiao_Turistica\n074;1;520001;Sol",
         "lists/subclasses.csv": "Subclasse;Descrição;Setor;Valor\n5510801;Hotéis;;alto",
     }
     import_code_lists(spark, str(tmp_path), write_files(tmp_path / "landing", files))

@@ -62,7 +62,8 @@ def test_a_snapshot_is_computed_once_for_all_destinations(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
     counting = F.udf(lambda value: computed.add(1) or value, "bigint")
     destinations = [tmp_path / name for name in ("a b", "é+%", "c")]
-    sink_dated_snapshot(spark.range(10).select(counting("id").alias("n")), list(map(str, destinations)), date(2024, 7, 1))
+    rows = spark.range(10).select(counting("id").alias("n"))
+    sink_dated_snapshot(rows, list(map(str, destinations)), date(2024, 7, 1))
     assert computed.value == 10
     for folder in destinations:
         assert published(folder / "run_date=2024-07-01") == [{"n": str(n)} for n in range(10)]

@@ -71,7 +71,8 @@ def test_entries_add_up_but_providers_need_not(run):
 
 
 def test_literal_rules_fire_inside_words(run):
-    rows = providers({"nome_fantasia": "ESTRELA DO SUL 12", "municipio": "Bom Jesus de Goiás"}, {"nome_fantasia": "ﬁlial"})
+    entry = {"nome_fantasia": "ESTRELA DO SUL 12", "municipio": "Bom Jesus de Goiás"}
+    rows = providers(entry, {"nome_fantasia": "ﬁlial"})
     assert_rows(
         run("provider_names_literal_rules", provider_rows=rows),
         (1, "estrela do Sul", "MEIos de Hospedagem", "Bom Jesus de Goiás de Goiás"),
@@ -170,7 +171,8 @@ def test_labels_for_the_filters(run):
     rows = responses(answer({}, {"place": "53"}, {"kind_name": None}))
     assert_rows(
         run("services_distinct_labels", survey_responses=rows),
-        *[("variavel", "Variação mês a mês anterior", 3, 2), ("tipo_indice", "Volume", 2, 2), ("tipo_indice", None, 1, 1)],
+        ("variavel", "Variação mês a mês anterior", 3, 2),
+        *[("tipo_indice", "Volume", 2, 2), ("tipo_indice", None, 1, 1)],
     )
 
 
@@ -211,12 +213,12 @@ def test_requests_keep_every_labelled_column(run, tmp_path):
 
 
 ALL_SUBJECTS = {
-    "job_movements": movements({}, {}, {"subclasse": "5"}, {"municipio": 9, "subclasse": "x", "competenciamov": 202413}),
+    "job_movements": movements({}, {}, {"subclasse": "5"}, {"municipio": 9, "subclasse": "x", "competenciamov": 13}),
     "provider_rows": providers(*[{"edition": date(2024, 3, 31)}] * 2, {"edition": date(2023, 12, 31)}),
     "revenue_sheet_rows": sheet_rows(
         1, {"Município": [[None, "202401"], ["GOIANIA", "7,5"], ["FORA", "-"]], "CNAE": [["111301", "Arroz", "4"]]}
     ),
-    "wellbeing_indicators": [(1, None, "Luz", value, year, 5200011, None) for value, year in [("0,5", 2016), ("?", 2022)]],
+    "wellbeing_indicators": [(1, None, "Luz", "0,5", 2016, 5200011, None), (1, None, "Luz", "?", 2022, 5200011, None)],
 }
 
 
