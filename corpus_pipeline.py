@@ -7,6 +7,7 @@ text counts as empty, and no documents give no rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirante.cli import main
 from mirante.llm.decontamination import drop_contaminated
 from mirante.llm.exact_dedup import drop_exact_copies
 from mirante.llm.jaccard import drop_near_copies
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*spent)
         spent = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -124,7 +124,8 @@ def search(tables: Tables, texts: Texts) -> pa.StructArray:
             is_hit[starts + step] = True
         owners, windows = np.divmod(np.unique(run_of(words.offsets, starts) << 32 | windows), 2**32)
         counts = patterns.item_offsets[windows + 1] - patterns.item_offsets[windows]
-        sightings.append(np.repeat(owners, counts) << 32 | patterns.items[ranges(patterns.item_offsets[windows], counts)])
+        items = patterns.items[ranges(patterns.item_offsets[windows], counts)]
+        sightings.append(np.repeat(owners, counts) << 32 | items)
 
     hits = np.flatnonzero(is_hit)
     places = (hits - words.offsets[run_of(words.offsets, hits)]).astype(np.int32)

@@ -115,7 +115,8 @@ def _seats(sets: DataFrame, percent: int) -> DataFrame:
     A document is at ``home`` in the tiles of its own band and a visitor in those of the band below.
     """
     held = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("doc_id")).alias("holders"))
+    holders = F.bit_xor(F.xxhash64("doc_id")).alias("holders")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("frequency"), holders)
     shared = stored(spread.where("frequency > 1"), "shared-shingles")
     passages = held.join(shared, "shingle").groupBy("doc_id", "size", "frequency", "holders").count()
     frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "holders")
@@ -243,7 +244,8 @@ def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> Jac
     equal = stored(equal, "equal-sets")
     seats = _seats(linkable.join(equal.selectExpr("b AS doc_id"), "doc_id", "anti"), percent)
 
-    links = equal.union(_search_tiles(seats.withColumn("component", F.col("doc_id")), linkable, percent, thorough=False))
+    unlinked = seats.withColumn("component", F.col("doc_id"))
+    links = equal.union(_search_tiles(unlinked, linkable, percent, thorough=False))
     components = _components(links)
     further = _search_tiles(_with_component(seats, components), linkable, percent, thorough=True)
     if not further.isEmpty():

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from mirante.llm.arrays import gram_hashes, ranges, run_of
+from mirante.llm.arrays import differs_from_previous, gram_hashes, ranges, run_of
 from mirante.llm.license_templates import TEMPLATES, Template
 from mirante.llm.texts import LETTERS_AND_DIGITS, Texts, Words, per_text, per_worker, split_words, texts_of
 
@@ -29,6 +29,9 @@ GRAM, WINDOW = 3, 3
 # The band reaches this many words beyond the hits, and hits further apart belong to different candidates.
 SLACK = 24
 
+# The most words by which one match may gain on its template, or fall behind it.
+WIDEST_DRIFT = 256
+
 # The share of a template's fingerprints that a candidate needs.
 LEAST_HITS = 0.1
 
@@ -37,7 +40,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # The index takes less than four times the templates' text, which is limited to this.
 TEMPLATE_BYTES = 32 * 2**20
 
-MATCHES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+MATCHES = pa.list_(
+    pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+)
 
 
 class Wording(NamedTuple):
@@ -100,13 +105,16 @@ def _candidates(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> Iterat
     words = np.flatnonzero(index.seen[grams & len(index.seen) - 1])
     firsts, lasts = (np.searchsorted(index.fingerprints, grams[words], side) for side in ("left", "right"))
     postings, words = ranges(firsts, lasts - firsts), np.repeat(words, lasts - firsts)
-    hits = np.stack([words - index.places[postings], index.templates[postings], run_of(offsets, words)])
-    starts, templates, owners = hits[:, np.lexsort(hits)]
-    reach = np.array([min(SLACK, len(wording.words) // 2) for wording in index.wordings])[templates]
-    opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(templates, prepend=-1) != 0) | (np.diff(starts, prepend=0) > reach)
+    hits = np.stack([postings, words - index.places[postings], index.templates[postings], run_of(offsets, words)])
+    postings, starts, templates, owners = hits[:, np.lexsort(hits)]
+    lengths = np.array([len(wording.words) for wording in index.wordings])[templates]
+    apart = np.diff(starts, prepend=0) > np.minimum(SLACK, lengths // 2)
+    opens = differs_from_previous(owners) | differs_from_previous(templates) | apart
+    # A phrase that is repeated over and over must not widen one band without end.
+    opens |= differs_from_previous((starts - starts[opens][np.cumsum(opens) - 1]) // WIDEST_DRIFT)
     for first, end in pairwise([*np.flatnonzero(opens).tolist(), len(opens)]):
         wording = index.wordings[templates[first]]
-        if end - first >= LEAST_HITS * len(wording.fingerprints):
+        if len(set(postings[first:end].tolist())) >= LEAST_HITS * len(wording.fingerprints):
             yield int(owners[first]), wording, int(starts[first]), int(starts[end - 1])
 
 

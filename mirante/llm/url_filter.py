@@ -88,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     conventional = urls.select("url", plain_address(F.col("url")))
     aliases = stored(connected_components(edges.union(conventional)).selectExpr("node AS url", "component"), "aliases")
-    culprits = aliases.join(decided.where("action = 'block'"), "url").groupBy("component").agg(F.min("url").alias("via"))
+    blocked = aliases.join(decided.where("action = 'block'"), "url")
+    culprits = blocked.groupBy("component").agg(F.min("url").alias("via"))
     tainted = aliases.join(stored(culprits, "blocked-pages"), "component")
     inherited = tainted.join(decided, "url", "anti").selectExpr("url", "'block' AS action", "via")
     verdicts = stored(decided.unionByName(inherited, allowMissingColumns=True), "url-verdicts")

@@ -72,7 +72,8 @@ def test_null_and_repeated_ids(spark):
 
 @given(st.lists(st.text("abAÉé \n\x0b\x1c\xa0", max_size=30), max_size=6), st.integers(1, 5))
 def test_set_sizes(texts, width):
-    assert np.diff(shingle_sets(width, texts_of(texts)).offsets).tolist() == [len(shingles(one, width)) for one in texts]
+    sizes = np.diff(shingle_sets(width, texts_of(texts)).offsets)
+    assert sizes.tolist() == [len(shingles(text, width)) for text in texts]
 
 
 @given(st.lists(st.sets(st.integers(-300, 300), min_size=1), min_size=2, max_size=2))

@@ -64,12 +64,18 @@ def test_coverage_of_edited_and_partial_texts():
     assert matches("Released under the Other License. Some rights reserved.") == []
 
 
+def test_an_endlessly_repeated_phrase_is_no_license_and_hides_none():
+    phrase = "in connection with the software or the use " * 20_000
+    assert [match["license"] for match in matches(f"{phrase}{plain(MIT)} {phrase}")] == ["MIT"]
+
+
 def test_odd_rows(spark):
     notice = "All rights reserved."
     rows = [(1, None), (2, ""), (None, notice), (3, f"{notice} " * 3), (4, "All rights"), (4, "reserved")]
     rows += [(5, f"{prose(Random(1), 200_000)} Licensed under CC BY-SA 4.0. {notice}")]
     found = scan_licenses(documents(spark, rows)).collect()
-    assert [(row.doc_id, len(row.matches)) for row in found] == [(1, 0), (2, 0), (None, 1), (3, 3), (4, 0), (4, 0), (5, 2)]
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+    assert [len(row.matches) for row in found] == [0, 0, 1, 3, 0, 0, 2]
     assert found[-1].licenses == ["CC-BY-SA-4.0", "LicenseRef-All-Rights-Reserved"]
     assert scan_licenses(documents(spark, [])).collect() == []
 

@@ -40,7 +40,8 @@ def hard_corpus(length: int) -> dict:
     plain = "".join(random.choices("abcdefgh", k=3 * length))
     texts = [None, "", "short", "a" * length, "a" * (length + 1), "ab" * 400, "é" * 150, passage * 3]
     texts += [f"<{plain[: length - 1]}>", f"[{plain[: length - 1]}]", f"1{plain[-length:]}2", f"3{plain[-length:]}4"]
-    texts += [plain[length : length + length // 2], plain[length + length // 2 : 2 * length], plain[length : 2 * length]]
+    middle = plain[length : 2 * length]
+    texts += [middle[: length // 2], middle[length // 2 :], middle]
     texts += [f"{prose(random, 9)} {passage[random.randrange(200) :]} {prose(random, 9)}" for _ in range(25)]
     texts += [edited(random, original, random.randint(0, 20)) for _ in range(15)]
     texts += ["".join(random.choices("ab", [40, 1], k=600)) for _ in range(10)]
