@@ -4,6 +4,7 @@ A corpus repeats a small stock of words, so looking them up is many times faster
 """
 
 import os
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +14,12 @@ from tokenizers import Tokenizer
 
 from mirante.llm.texts import Texts, texts_of
 
-# What a worker's cache may take before it starts afresh, and what Python needs for an entry besides its bytes.
+# What a worker's cache may take, and what Python needs for an entry besides its bytes.
 CACHE_BYTES = 96 * 2**20
 ENTRY_BYTES = 120
 
 # The library keeps some hundred bytes per token until a call returns.
-CALL_PRETOKENS = 4096
+CALL_PRETOKENS = 256
 
 _SPACE, _ALPHANUMERIC, _STOP = 1, 2, 4
 _KINDS = bytes(
@@ -49,6 +50,15 @@ def cut(texts: Texts) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def _as_list(strings: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, but many times faster."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
+def _size(entries: dict[bytes, bytes]) -> int:
+    return sum(map(len, entries)) + sum(map(len, entries.values())) + ENTRY_BYTES * len(entries)
+
+
 class Encoder:
     """A ``tokenizers`` (.json) or SentencePiece (.model) file with a cache of what it has encoded.
 
@@ -58,10 +68,10 @@ class Encoder:
 
     def __init__(self, path: str | Path) -> None:
         self.definition, self.is_json = Path(path).read_bytes(), Path(path).suffix == ".json"
-        self.library, self.cache, self.cache_bytes = None, {}, 0
+        self.library, self.cache, self.cache_bytes, self.may_cut = None, {}, 0, True
         probe = texts_of([_PROBE])
         pieces = Texts(probe.data, cut(probe)).to_arrow().to_pylist()
-        self.may_cut = [b"".join(self._encode(pieces))] == self._encode([probe.data])
+        self.may_cut = b"".join(self._encode(pieces)) == self._ids_of(probe.data).tobytes()
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "library": None}
@@ -76,16 +86,31 @@ class Encoder:
         tokenizer.no_truncation()
         return tokenizer
 
+    def _encode_together(self, pretokens: tuple[bytes, ...]) -> list[bytes] | None:
+        """One call for all, which costs half as much: a special token between them keeps them apart.
+
+        None if the tokenizer has no such token, or if a pre-token holds it too.
+        """
+        added = self.library.get_added_tokens_decoder() if self.is_json else {}
+        for number, token in added.items():
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized):
+                ids = self._ids_of(token.content.encode().join([*pretokens, b""]))
+                ends = np.flatnonzero(ids == number)
+                parts = Texts(np.delete(ids, ends).tobytes(), 4 * np.append(0, ends - np.arange(len(ends))))
+                return _as_list(parts.to_arrow()) if parts.count == len(pretokens) else None
+        return None
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        string = text.decode(errors="replace")
+        if self.is_json:
+            return np.array(self.library.encode_batch_fast([string], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(self.library.encode(string), "<u4")
+
     def _encode(self, pretokens: list[bytes]) -> list[bytes]:
-        self.library = self.library or self._load()
-        encoded = []
-        for first in range(0, len(pretokens), CALL_PRETOKENS):
-            strings = [pretoken.decode(errors="replace") for pretoken in pretokens[first : first + CALL_PRETOKENS]]
-            if self.is_json:
-                id_lists = [one.ids for one in self.library.encode_batch_fast(strings, add_special_tokens=False)]
-            else:
-                id_lists = self.library.encode(strings, num_threads=1)
-            encoded += (np.array(ids, "<u4").tobytes() for ids in id_lists)
+        self.library, encoded = self.library or self._load(), []
+        for some in batched(pretokens, CALL_PRETOKENS):
+            together = self._encode_together(some) if self.may_cut else None
+            encoded += together or [self._ids_of(pretoken).tobytes() for pretoken in some]
         return encoded
 
     def pretokens(self, texts: Texts) -> tuple[Texts, np.ndarray]:
@@ -96,12 +121,15 @@ class Encoder:
     def ids(self, pretokens: pa.Array) -> pa.DictionaryArray:
         """Each pre-token's ids as little-endian 32-bit numbers. Only those that the cache lacks are encoded."""
         if self.cache_bytes > CACHE_BYTES:
-            self.cache, self.cache_bytes = {}, 0
+            # Frequent pre-tokens are met early, so the older half is the one worth keeping.
+            self.cache = dict(islice(self.cache.items(), len(self.cache) // 2))
+            self.cache_bytes = _size(self.cache)
         numbered = pretokens.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = _as_list(numbered.dictionary)
         found = list(map(self.cache.get, distinct))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode([distinct[place] for place in missing])):
-            found[place] = self.cache[distinct[place]] = ids
-            self.cache_bytes += len(distinct[place]) + len(ids) + ENTRY_BYTES
-        return pa.DictionaryArray.from_arrays(numbered.indices, pa.array(found, pa.large_binary()))
+        missing = [pretoken for pretoken, ids in zip(distinct, found) if ids is None]
+        fresh = dict(zip(missing, self._encode(missing)))
+        self.cache.update(fresh)
+        self.cache_bytes += _size(fresh)
+        encodings = pa.array(map(fresh.get, distinct, found), pa.large_binary())
+        return pa.DictionaryArray.from_arrays(numbered.indices, encodings)

@@ -46,12 +46,12 @@ def test_pretokens_encode_like_the_whole_text(name, text):
     assert np.frombuffer(ids, "<u4").tolist() == library(name)(text)
 
 
-def test_a_full_cache_starts_afresh(monkeypatch):
+def test_a_full_cache_keeps_its_oldest_entries(monkeypatch):
     monkeypatch.setattr(pretokens, "CACHE_BYTES", 1000)
     encoder = Encoder(tokenizer_file(FILES[0]))
     for number in range(100):
         encoder.ids(texts_of([f"word{number}"]).to_arrow())
-    assert 0 < len(encoder.cache) < 10
+    assert len(encoder.cache) < 10 and b"word0" in encoder.cache
 
 
 @given(st.dictionaries(st.integers(-40, 40).map(lambda key: 64 * key + 1), st.integers(0, 255)))
@@ -101,7 +101,8 @@ def test_planning_on_counts_equals_placing_piece_by_piece(histogram):
 
 def test_odd_rows_come_back_out_of_their_sequences(spark):
     packed = best_fit_pack(token_pieces(documents(spark, ROWS), tokenizer_file(FILES[1]), 64, 2), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert max(map(len, sequences.values())) == 64
     found = Counter(
         (row.doc_id, row.start, *sequences[row.sequence_id][row.offset : row.offset + row.length])
