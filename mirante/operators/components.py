@@ -1,10 +1,10 @@
 """Connected components by random contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass gives every node a fresh random rank, brings each node's edges together, and merges whatever is
-connected within one batch of edges into its node of lowest rank. A node that was merged in several batches ties
-their roots together; those ties are the edges of the next pass, and the passes go on until no edge is left.
-That removes a constant share of the nodes whatever the shape of the graph, long chains included. The result
-does not depend on which edges share a batch, so Spark is free to split the edges of a hub between tasks.
+Every node gets a random rank. Each pass brings each node's edges together, and merges whatever is connected
+within one batch of edges into its node of lowest rank. A node that was merged in several batches ties their roots
+together; those ties are the edges of the next pass, and the passes go on until no edge is left. A star of any size
+takes two passes, and a chain loses a constant share of its nodes in each. The result does not depend on which edges
+share a batch, so Spark is free to split the edges of a hub between tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -42,31 +42,38 @@ def _roots_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame) -> DataFrame:
     """One pass: each ``root`` that a ``node`` got, and the lowest of them as ``leader``, on the ``first`` row."""
     node_type = edges.schema["a"].dataType.simpleString()
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    together = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-    ranked = together.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    # The full order makes a task that is run again form the same batches.
+    together = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
+    ranked = together.selectExpr("a", "b", "xxhash64(a) AS rank_a", "xxhash64(b) AS rank_b")
     roots = ranked.mapInArrow(_roots_by_batch, f"node {node_type}, root {node_type}")
-    by_rank = Window.partitionBy("node").orderBy(F.expr(f"xxhash64({seed}, root)"), "root")
+    by_rank = Window.partitionBy("node").orderBy(F.xxhash64("root"), "root")
     return roots.withColumns({"leader": F.first("root").over(by_rank), "first": F.row_number().over(by_rank) == 1})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``(a, b)``, with its component's lowest node as ``component``, and its ``size``.
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` of the edges ``(a, b)``, with one node of its component as ``leader``.
 
     Nodes are numbers or strings. An edge from a node to itself or to null is ignored.
     """
     send_with_tasks(__name__)
-    passes = [materialize(_contract(edges.where("a != b"), seed=0), "roots")]
+    passes = [materialize(_contract(edges.where("a != b")), "roots")]
     while not (ties := passes[-1].where("root != leader").selectExpr("root AS a", "leader AS b")).isEmpty():
-        passes.append(materialize(_contract(ties, seed=len(passes)), "roots"))
+        passes.append(materialize(_contract(ties), "roots"))
 
     *earlier, labels = (roots.where("first").select("node", "leader") for roots in passes)
     for leaders in reversed(earlier):
         followed = leaders.join(labels.toDF("leader", "next"), "leader", "left")
         labels = followed.select("node", F.coalesce("next", "leader").alias("leader"))
-    grouped = with_group_totals(materialize(labels, "components"), ["leader"], "node")
+    labels = materialize(labels, "components")
     release(*passes)
+    return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Like ``component_leaders``, but with each component's lowest node as ``component``, and its ``size``."""
+    grouped = with_group_totals(component_leaders(edges), ["leader"], "node")
     return grouped.selectExpr("node", "group_first AS component", "group_size AS size")
