@@ -1,4 +1,4 @@
-"""Size checks. Nothing in the library is broadcast or collected as a list without passing one."""
+"""Size checks, which choose a physical plan and never change a result."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
