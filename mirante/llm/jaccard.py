@@ -30,7 +30,7 @@ from mirante.llm.arrays import as_lists, differs_from_previous, gram_hashes, off
 from mirante.llm.repeats import Fingerprints, repeated_fingerprints
 from mirante.llm.tables import one_text_per_id, stored
 from mirante.llm.texts import BETWEEN_SPACES, Texts, in_slices, split_words
-from mirante.operators.components import connected_components
+from mirante.operators.components import component_leaders, connected_components
 from mirante.operators.lookups import with_group_totals
 from mirante.workspace import release
 
@@ -100,9 +100,10 @@ def _describe(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> It
 def _sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Every document's ``size``, and for those that may link their ``shingles``, ``bitmap`` and ``digest``."""
     repeats = repeated_fingerprints(texts, partial(shingle_sets, width), np.int8, BYTES_PER_WORD)
-    counts = stored(repeats.groupBy("doc_id").agg(F.sum(F.size("notes")).alias("repeated")), "repeated-shingles")
+    counts = stored(repeats.select("doc_id", F.size("notes").cast("bigint").alias("repeated")), "repeated-shingles")
     schema = "doc_id bigint, size bigint, shingles array<bigint>, bitmap binary, digest binary"
-    counted = texts.join(counts, "doc_id", "left").fillna(0, "repeated")
+    # A count is tiny beside its text, so a hash join always fits, and spares sorting the corpus.
+    counted = texts.join(counts.hint("shuffle_hash"), "doc_id", "left").fillna(0, "repeated")
     sets = stored(counted.mapInArrow(partial(_describe, width, percent), schema), "shingle-sets")
     release(counts)
     return sets
@@ -130,33 +131,38 @@ def _seats(sets: DataFrame, percent: int) -> DataFrame:
     return seats
 
 
-def _open_tiles(seats: DataFrame) -> DataFrame:
-    """The tiles whose members are not all in one component yet."""
-    parts = seats.groupBy("tile", "component").agg(
+def _hopeful(seats: DataFrame, percent: int) -> DataFrame:
+    """The seats with enough shingles left to link, with their tile's number of ``members`` and ``typical`` one."""
+    tiles = seats.groupBy("tile").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
-        F.max("home").alias("home"),
-        F.max(F.struct((F.col("rest") / F.col("size")).alias("share"), "doc_id")).alias("typical"),
+        F.max("home").alias("inhabited"),
+        F.expr("max_by(doc_id, struct(rest / size, doc_id)) AS typical"),
     )
+    shared = seats.join(stored(tiles.where("members > 1 AND inhabited"), "tiles"), "tile")
+    return shared.where(reaches(F.col("rest"), F.col("size"), F.col("smallest"), percent))
+
+
+def _typical_as_probe(seats: DataFrame) -> DataFrame:
+    return seats.selectExpr("*", "doc_id AS component", "doc_id = typical AS probe", "1 AS probes")
+
+
+def _outsiders_as_probes(seats: DataFrame) -> DataFrame:
+    """The tiles that still hold several components. All members outside the largest one become probes."""
+    parts = seats.groupBy("tile", "component").count()
     tiles = parts.groupBy("tile").agg(
-        F.sum("members").alias("members"),
-        (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.max_by("component", F.struct("members", "component")).alias("main_component"),
-        F.min("smallest").alias("smallest"),
-        F.max("typical")["doc_id"].alias("typical"),
-        F.max("home").alias("inhabited"),
+        F.expr("sum(count) - max(count) AS probes"), F.max_by("component", "count").alias("largest")
     )
-    return tiles.where("outsiders > 0 AND inhabited").drop("inhabited")
+    unsettled = seats.join(stored(tiles.where("probes > 0"), "open-tiles"), "tile")
+    return unsettled.withColumn("probe", F.col("component") != F.col("largest"))
 
 
-def _blocks(seats: DataFrame, tiles: DataFrame, sets: DataFrame, percent: int, thorough: bool) -> DataFrame:
+def _blocks(seats: DataFrame, sets: DataFrame) -> DataFrame:
     """Cut each tile into a grid of blocks, with some of its probes as rows and some of its members as columns."""
-    hopeful = seats.join(tiles, "tile").where(reaches(F.col("rest"), F.col("size"), F.col("smallest"), percent))
-    is_probe, n_probes = ("component != main_component", "outsiders") if thorough else ("doc_id = typical", "1")
-    placed = hopeful.join(sets.select("doc_id", "bitmap"), "doc_id").selectExpr(
+    placed = seats.join(sets.select("doc_id", "bitmap"), "doc_id").selectExpr(
         "tile",
-        f"struct(doc_id, component, size, rest, home, {is_probe} AS probe, bitmap) AS member",
-        f"ceil({n_probes} / {BLOCK_MEMBERS}) AS n_rows",
+        "struct(doc_id, component, size, rest, home, probe, bitmap) AS member",
+        f"ceil(probes / {BLOCK_MEMBERS}) AS n_rows",
         f"ceil(members / {BLOCK_MEMBERS}) AS n_columns",
         "xxhash64(doc_id) AS draw",
     )
@@ -207,25 +213,19 @@ def _intersect(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield links.filter(reaches(overlap, size_a, size_b, percent))
 
 
-def _search_tiles(seats: DataFrame, sets: DataFrame, percent: int, thorough: bool) -> DataFrame:
+def _search_tiles(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links from the probes of each tile to its members in other components."""
-    tiles = stored(_open_tiles(seats), "open-tiles")
-    blocks = _blocks(seats, tiles, sets, percent, thorough)
-    pairs = blocks.mapInArrow(partial(_candidates, percent), "a bigint, b bigint").distinct()
+    pairs = _blocks(seats, sets).mapInArrow(partial(_candidates, percent), "a bigint, b bigint").distinct()
     # A probe may have very many partners. Its set is joined last, so that the copies of it are never shuffled.
     for side in ("b", "a"):
         pairs = pairs.join(sets.select("doc_id", "shingles").toDF(side, f"set_{side}"), side)
-    links = stored(pairs.mapInArrow(partial(_intersect, percent), "a bigint, b bigint, similarity double"), "links")
-    release(tiles)
-    return links
-
+    return stored(pairs.mapInArrow(partial(_intersect, percent), "a bigint, b bigint, similarity double"), "links")
 
-def _components(links: DataFrame) -> DataFrame:
-    return stored(connected_components(links).selectExpr("node AS doc_id", "component"), "similar-groups")
 
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each document's label from a table of nodes and labels. One without links is its own component."""
+    labelled = rows.join(labels.toDF("doc_id", "component"), "doc_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> JaccardJoin:
@@ -242,18 +242,14 @@ def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> Jac
     grouped = with_group_totals(linkable.select("doc_id", "digest"), ["digest"], "doc_id")
     equal = grouped.where("doc_id != group_first").selectExpr("group_first AS a", "doc_id AS b", "1D AS similarity")
     equal = stored(equal, "equal-sets")
-    seats = _seats(linkable.join(equal.selectExpr("b AS doc_id"), "doc_id", "anti"), percent)
-
-    unlinked = seats.withColumn("component", F.col("doc_id"))
-    links = equal.union(_search_tiles(unlinked, linkable, percent, thorough=False))
-    components = _components(links)
-    further = _search_tiles(_with_component(seats, components), linkable, percent, thorough=True)
-    if not further.isEmpty():
-        release(components)
-        components = _components(links := links.union(further))
-    release(seats)
+    seats = _hopeful(_seats(linkable.join(equal.selectExpr("b AS doc_id"), "doc_id", "anti"), percent), percent)
+
+    links = equal.union(_search_tiles(_typical_as_probe(seats), linkable, percent))
+    leaders = component_leaders(links)
+    further = _search_tiles(_outsiders_as_probes(_with_component(seats, leaders)), linkable, percent)
+    components = connected_components(further.select("a", "b").union(leaders)).drop("size")
     members = _with_component(sets.select("doc_id", "size"), components).toDF("doc_id", "n_shingles", "component_id")
-    return JaccardJoin(members, links)
+    return JaccardJoin(members, links.union(further))
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

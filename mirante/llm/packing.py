@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mirante.llm.arrays import offsets_of, ranges
 from mirante.llm.pretokens import Encoder
-from mirante.llm.tables import stored
+from mirante.llm.tables import shuffle_partitions, stored
 from mirante.llm.texts import Texts, in_slices, per_worker
 from mirante.operators.ordered import number_rows
 
@@ -104,13 +104,14 @@ def best_fit_pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    table = stored(pieces.select("length", F.xxhash64(F.struct("*")).alias("draw"), F.struct("*").alias("row")), "pieces")
+    row = F.struct("*")
+    table = stored(pieces.select("length", F.xxhash64(row).alias("draw"), row.alias("row")), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(table.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]:,} pieces have no length from 1 to {capacity}.")
 
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), max(histogram.values(), default=0) // RANK_BLOCK)
+    blocks = max(shuffle_partitions(spark), max(histogram.values(), default=0) // RANK_BLOCK)
     table = table.withColumn("block", F.pmod("draw", F.lit(blocks)))
     ranked = number_rows(table, ["length"], ["block", "draw"], F.col("block"), "number")
     slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))

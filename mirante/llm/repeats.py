@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mirante.llm.arrays import as_lists, differs_from_previous, mix
-from mirante.llm.tables import bucket_count, total
+from mirante.llm.tables import bucket_count, by_bucket, total
 from mirante.llm.texts import Texts, in_slices
 from mirante.operators.tasks import send_with_tasks
 
 BUCKET_FINGERPRINTS = 2**20
 SLICES_PER_PARCEL = 16
+PARCEL = "bucket int, owners binary, notes binary"
 
 
 class Fingerprints(NamedTuple):
@@ -42,29 +43,32 @@ def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, surplus
 
 
-def _parcels(owners: np.ndarray, values: np.ndarray, notes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. The high half of a fingerprint chooses the bucket, so only the low half travels.
-
-    Its last bit says that it is already known to repeat. One such occurrence is enough to tell the bucket; the
-    others go wherever their document's id sends them, so that no bucket is crowded by a frequent fingerprint.
-    """
-    repeated, surplus = _repeats(values)
-    tails = values.astype(np.uint32) << 1 | repeated
-    values[surplus] = mix(owners[surplus].view(np.uint64))
-    bucket = ((values >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+def _pack(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
+    """One parcel for each bucket that the high halves of the hashes choose, with its share of every column."""
+    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = np.flatnonzero(differs_from_previous(bucket[order]))
     offsets = np.append(firsts, len(order))
-    packed = {
+    shares = {
         name: Texts(column[order].tobytes(), offsets * column.itemsize).to_arrow().cast(pa.binary())
-        for name, column in {"owners": owners, "tails": tails, "notes": notes}.items()
+        for name, column in columns.items()
     }
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), **packed})
+    return pa.table({"bucket": bucket[order[firsts]].astype(np.int32), **shares})
+
+
+def _unpack(parcels: pa.Table, **dtypes: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(parcels[name].to_pylist()), dtype) for name, dtype in dtypes.items()]
 
 
 def _send(
     fingerprint: Callable[[Texts], Fingerprints], buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The high half of a fingerprint chooses its bucket, so only its ``tail`` travels.
+
+    The tail's last bit says that it is already known to repeat. One such occurrence is enough to tell the bucket;
+    the others go wherever their document's id sends them, so that no frequent fingerprint crowds a bucket.
+    """
+
     def by_slice() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for rows, texts in in_slices(batch["text"]):
@@ -72,30 +76,38 @@ def _send(
                 yield np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(found.offsets)), found.values, found.notes
 
     for slices in batched(by_slice(), SLICES_PER_PARCEL):
-        yield _parcels(*map(np.concatenate, zip(*slices)), buckets)
+        owners, values, notes = map(np.concatenate, zip(*slices))
+        repeated, surplus = _repeats(values)
+        tails = values.astype(np.uint32) << 1 | repeated
+        values[surplus] = mix(owners[surplus].view(np.uint64))
+        yield from _pack(values, buckets, owners=owners, notes=notes, tails=tails).to_batches()
 
 
 def repeated_fingerprints(
     texts: DataFrame, fingerprint: Callable[[Texts], Fingerprints], note_type: type, bytes_each: float
 ) -> DataFrame:
-    """Rows of ``doc_id`` and ``notes``, several per document, with the note of every fingerprint that repeats.
+    """Each ``doc_id`` that has repeated fingerprints, with their ``notes``.
 
     ``bytes_each`` is the expected length of text per fingerprint, from which the number of buckets follows.
     """
+    send_with_tasks(__package__)
+    buckets = bucket_count(texts.sparkSession, total(texts, "octet_length(text)") / bytes_each, BUCKET_FINGERPRINTS)
 
-    def compare(parcels: pa.Table) -> pa.Table:
-        owners, tails, notes = (
-            np.frombuffer(b"".join(parcels[name].to_pylist()), dtype)
-            for name, dtype in {"owners": np.int64, "tails": np.uint32, "notes": note_type}.items()
-        )
+    def answer(parcels: pa.Table) -> pa.Table:
+        owners, notes, tails = _unpack(parcels, owners=np.int64, notes=note_type, tails=np.uint32)
         repeated = _repeats(tails >> 1)[0] | (tails & 1).astype(bool)
-        owners, notes = owners[repeated], notes[repeated]
-        firsts = np.flatnonzero(differs_from_previous(owners))
-        return pa.table({"doc_id": owners[firsts], "notes": as_lists(notes, np.append(firsts, len(notes)))})
-
-    send_with_tasks(__package__)
-    expected = int(total(texts, "octet_length(text)") / bytes_each)
-    send = partial(_send, fingerprint, bucket_count(texts.sparkSession, expected, BUCKET_FINGERPRINTS))
-    parcels = texts.mapInArrow(send, "bucket bigint, owners binary, tails binary, notes binary")
+        return _pack(mix(owners[repeated].view(np.uint64)), buckets, owners=owners[repeated], notes=notes[repeated])
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        owners, notes = _unpack(parcels, owners=np.int64, notes=note_type)
+        order = np.argsort(owners)
+        firsts = np.flatnonzero(differs_from_previous(owners[order]))
+        lists = as_lists(notes[order], np.append(firsts, len(order)))
+        return pa.table({"doc_id": owners[order[firsts]], "notes": lists})
+
+    # The order makes a task that is run again pack the same parcels.
+    ordered = texts.sortWithinPartitions("doc_id")
+    questions = ordered.mapInArrow(partial(_send, fingerprint, buckets), f"{PARCEL}, tails binary")
+    answers = by_bucket(questions).applyInArrow(answer, PARCEL)
     note = from_arrow_type(pa.from_numpy_dtype(note_type)).simpleString()
-    return parcels.groupBy("bucket").applyInArrow(compare, f"doc_id bigint, notes array<{note}>")
+    return by_bucket(answers).applyInArrow(gather, f"doc_id bigint, notes array<{note}>")

@@ -39,7 +39,7 @@ from mirante.llm.arrays import (
 )
 from mirante.llm.repeats import Fingerprints, repeated_fingerprints
 from mirante.llm.suffix_runs import Suffix, common_prefixes, front_code, merge_runs, read_run
-from mirante.llm.tables import bucket_count, one_text_per_id, stored, total
+from mirante.llm.tables import bucket_count, by_bucket, one_text_per_id, stored, total
 from mirante.llm.texts import Texts, in_slices
 from mirante.operators.lookups import lookup
 from mirante.workspace import release
@@ -176,12 +176,12 @@ def _merged_spans(sorted_runs: DataFrame, length: int) -> list[DataFrame]:
     sizes = runs.groupBy("bucket").agg(F.sum("suffixes").alias("suffixes"), F.sum("windows").alias("windows"))
     crowded = stored(sizes.where(F.col("suffixes") > CROWDING * RUN_SUFFIXES), "crowded-buckets")
 
-    buckets = lookup(runs, crowded, "bucket", "anti").groupBy("bucket")
+    buckets = by_bucket(lookup(runs, crowded, "bucket", "anti"))
     found = buckets.applyInArrow(lambda bucket: _repeated_windows(length, bucket), from_arrow_schema(SPANS))
     spans = [stored(found.union(table.where("bucket IS NULL").select(*SPANS.names)), "repeated-spans")]
     if windows := total(crowded, "windows"):
         count = -(-windows // RUN_SUFFIXES)
-        dealt = lookup(runs, crowded, "bucket", "semi").repartition(count, "heads")
+        dealt = lookup(runs, crowded, "bucket", "semi").repartition(count, "heads").sortWithinPartitions("heads")
         dense_runs = dealt.mapInArrow(
             lambda batches: _sorted_runs(_window_suffixes(length, batches), length, length, count),
             from_arrow_schema(RUNS_OR_SPANS),
@@ -194,9 +194,10 @@ def _merged_spans(sorted_runs: DataFrame, length: int) -> list[DataFrame]:
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Overlapping spans that together cover exactly the bytes to remove."""
     repeats = repeated_fingerprints(texts, partial(_anchored_cores, length), np.int64, (length - _core(length)) / 2)
-    anchors = stored(repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("notes")).alias("notes")), "anchors")
+    anchors = stored(repeats, "anchors")
     buckets = bucket_count(texts.sparkSession, total(anchors, "size(notes)"), RUN_SUFFIXES)
-    sorted_runs = texts.join(anchors, "doc_id").mapInArrow(
+    # The order makes a task that is run again form the same runs.
+    sorted_runs = texts.join(anchors, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
         lambda batches: _sorted_runs(_noted_suffixes(batches), length, _core(length), buckets),
         from_arrow_schema(RUNS_OR_SPANS),
     )
@@ -237,6 +238,6 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
     if not 24 <= length <= 255:
         raise ValueError("The length must be between 24 and 255 bytes.")
     texts = one_text_per_id(documents)
-    spans = _repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _repeated_spans(texts, length).groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS spans"))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut, schema)

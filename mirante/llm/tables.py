@@ -1,6 +1,8 @@
 """The corpus tables, and the intermediate tables of the operators."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.session import overridden
@@ -36,9 +38,20 @@ def total(rows: DataFrame, expression: str) -> int:
     return rows.selectExpr(f"coalesce(sum({expression}), 0)").first()[0]
 
 
-def bucket_count(spark: SparkSession, items: int, per_bucket: int) -> int:
-    """Enough buckets to hold ``per_bucket`` items each, and no fewer than there are shuffle partitions."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-items // per_bucket))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_count(spark: SparkSession, items: float, per_bucket: int) -> int:
+    """Enough buckets to hold at most ``per_bucket`` items each, and equally many for every shuffle partition."""
+    partitions = shuffle_partitions(spark)
+    return partitions * max(math.ceil(items / per_bucket / partitions), 1)
+
+
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group by ``bucket``, dealing the buckets out to the tasks in turn. Hashing would give some tasks several."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
 
 
 def one_text_per_id(documents: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mirante.llm.markup import attributes, tags
 from mirante.llm.tables import stored
 from mirante.llm.urls import host_of, path_of, plain_address
-from mirante.operators.components import connected_components
+from mirante.operators.components import component_leaders
 from mirante.operators.lookups import lookup
 from mirante.operators.tasks import send_with_tasks
 
@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     decided = stored(matching_rules(urls, rules), "url-rules")
 
     conventional = urls.select("url", plain_address(F.col("url")))
-    aliases = stored(connected_components(edges.union(conventional)).selectExpr("node AS url", "component"), "aliases")
+    aliases = component_leaders(edges.union(conventional)).toDF("url", "component")
     blocked = aliases.join(decided.where("action = 'block'"), "url")
     culprits = blocked.groupBy("component").agg(F.min("url").alias("via"))
     tainted = aliases.join(stored(culprits, "blocked-pages"), "component")
