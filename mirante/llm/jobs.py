@@ -10,12 +10,12 @@ from mirante.llm.html_text import extract_main_text
 from mirante.llm.jaccard import jaccard_join
 from mirante.llm.licenses import scan_licenses
 from mirante.llm.packing import best_fit_pack, token_pieces
-from mirante.llm.pretokens import tokenizer_file
 from mirante.llm.quality import Model, quality_score, train
 from mirante.llm.suffix_dedup import remove_repeated_passages
 from mirante.llm.tables import read_corpus
 from mirante.llm.token_counts import count_tokens
 from mirante.llm.url_filter import judge_urls
+from mirante.llm.vocabularies import tokenizer_file
 
 # Action, host and start of the path.
 URL_RULES = (

@@ -3,22 +3,20 @@
 A corpus repeats a small stock of words, so looking them up is many times faster than encoding whole texts.
 """
 
-import os
-from itertools import batched, islice
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from mirante.llm.texts import Texts, texts_of
+from mirante.llm.vocabularies import Vocabulary
 
 # What a worker's cache may take, and what Python needs for an entry besides its bytes.
 CACHE_BYTES = 96 * 2**20
 ENTRY_BYTES = 120
 
-# The library keeps some hundred bytes per token until a call returns.
+# The pre-tokens that are encoded by one call.
 CALL_PRETOKENS = 256
 
 _SPACE, _ALPHANUMERIC, _STOP = 1, 2, 4
@@ -34,11 +32,6 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _PROBE = "One two,  three.\n\nIt's 42% (or 4.2)!\tÉté   ΟΔΟΣ: a\r\nb; \"c\"? #1 d&e* f$ g#  \n "
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """A file in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def cut(texts: Texts) -> np.ndarray:
     """Where pre-tokens start: with each text, with each run of white space, and with punctuation after a word."""
     codes, kinds = np.frombuffer(texts.data, np.uint8), np.frombuffer(texts.data.translate(_KINDS), np.uint8)
@@ -50,68 +43,30 @@ def cut(texts: Texts) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def _as_list(strings: pa.Array) -> list[bytes]:
-    """Like ``to_pylist``, but many times faster."""
-    return strings.to_numpy(zero_copy_only=False).tolist()
-
-
 def _size(entries: dict[bytes, bytes]) -> int:
     return sum(map(len, entries)) + sum(map(len, entries.values())) + ENTRY_BYTES * len(entries)
 
 
 class Encoder:
-    """A ``tokenizers`` (.json) or SentencePiece (.model) file with a cache of what it has encoded.
+    """A tokenizer file with a cache of what it has encoded.
 
-    It adds no special tokens, and neither pads nor truncates. The file is read where the job is submitted. A
-    tokenizer whose tokens depend on what lies beyond a cut gets whole texts as its pre-tokens.
+    A tokenizer whose tokens depend on what lies beyond a cut gets whole texts as its pre-tokens.
     """
 
     def __init__(self, path: str | Path) -> None:
-        self.definition, self.is_json = Path(path).read_bytes(), Path(path).suffix == ".json"
-        self.library, self.cache, self.cache_bytes, self.may_cut = None, {}, 0, True
+        self.vocabulary, self.cache, self.cache_bytes = Vocabulary(path), {}, 0
         probe = texts_of([_PROBE])
-        pieces = Texts(probe.data, cut(probe)).to_arrow().to_pylist()
-        self.may_cut = b"".join(self._encode(pieces)) == self._ids_of(probe.data).tobytes()
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "library": None}
-
-    def _load(self) -> Tokenizer | SentencePieceProcessor:
-        if not self.is_json:
-            return SentencePieceProcessor(model_proto=self.definition)
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self.definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
-
-    def _encode_together(self, pretokens: tuple[bytes, ...]) -> list[bytes] | None:
-        """One call for all, which costs half as much: a special token between them keeps them apart.
-
-        None if the tokenizer has no such token, or if a pre-token holds it too.
-        """
-        added = self.library.get_added_tokens_decoder() if self.is_json else {}
-        for number, token in added.items():
-            if not (token.lstrip or token.rstrip or token.single_word or token.normalized):
-                ids = self._ids_of(token.content.encode().join([*pretokens, b""]))
-                ends = np.flatnonzero(ids == number)
-                parts = Texts(np.delete(ids, ends).tobytes(), 4 * np.append(0, ends - np.arange(len(ends))))
-                return _as_list(parts.to_arrow()) if parts.count == len(pretokens) else None
-        return None
-
-    def _ids_of(self, text: bytes) -> np.ndarray:
-        string = text.decode(errors="replace")
-        if self.is_json:
-            return np.array(self.library.encode_batch_fast([string], add_special_tokens=False)[0].ids, "<u4")
-        return np.array(self.library.encode(string), "<u4")
-
-    def _encode(self, pretokens: list[bytes]) -> list[bytes]:
-        self.library, encoded = self.library or self._load(), []
-        for some in batched(pretokens, CALL_PRETOKENS):
-            together = self._encode_together(some) if self.may_cut else None
-            encoded += together or [self._ids_of(pretoken).tobytes() for pretoken in some]
-        return encoded
+        in_pieces = np.concatenate([self.vocabulary.ids(piece) for piece in Texts(probe.data, cut(probe)).to_list()])
+        self.may_cut = np.array_equal(in_pieces, self.vocabulary.ids(probe.data))
+
+    def _encode(self, pretokens: tuple[bytes, ...]) -> list[bytes]:
+        """Calls are costly, so one serves for all where a separator can keep them apart and none of them holds it."""
+        if self.may_cut and self.vocabulary.separator:
+            separator, separator_id = self.vocabulary.separator
+            ids = self.vocabulary.ids(separator.join([*pretokens, b""]))
+            if len(ends := np.flatnonzero(ids == separator_id)) == len(pretokens):
+                return Texts(np.delete(ids, ends).tobytes(), 4 * np.append(0, ends - np.arange(len(ends)))).to_list()
+        return [self.vocabulary.ids(pretoken).tobytes() for pretoken in pretokens]
 
     def pretokens(self, texts: Texts) -> tuple[Texts, np.ndarray]:
         """The pre-tokens of all texts, and the offsets that divide them among the texts."""
@@ -125,10 +80,10 @@ class Encoder:
             self.cache = dict(islice(self.cache.items(), len(self.cache) // 2))
             self.cache_bytes = _size(self.cache)
         numbered = pretokens.dictionary_encode()
-        distinct = _as_list(numbered.dictionary)
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.cache.get, distinct))
         missing = [pretoken for pretoken, ids in zip(distinct, found) if ids is None]
-        fresh = dict(zip(missing, self._encode(missing)))
+        fresh = dict(zip(missing, chain.from_iterable(map(self._encode, batched(missing, CALL_PRETOKENS)))))
         self.cache.update(fresh)
         self.cache_bytes += _size(fresh)
         encodings = pa.array(map(fresh.get, distinct, found), pa.large_binary())

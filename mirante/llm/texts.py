@@ -30,6 +30,9 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), self.count, buffers)
 
+    def to_list(self) -> list[bytes]:
+        return self.to_arrow().to_numpy(zero_copy_only=False).tolist()
+
 
 def in_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, Texts]]:
     """Consecutive rows of a string column with their texts: up to ``size`` bytes, or one whole longer text.

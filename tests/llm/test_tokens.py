@@ -1,5 +1,6 @@
 """Token counts and packing, against the tokenizer libraries on whole texts."""
 
+import json
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -14,9 +15,10 @@ from tokenizers import Tokenizer
 
 from mirante.llm import jobs, pretokens
 from mirante.llm.packing import assemble_sequences, best_fit_pack, plan_slots, token_pieces
-from mirante.llm.pretokens import Encoder, tokenizer_file
+from mirante.llm.pretokens import Encoder
 from mirante.llm.texts import texts_of
 from mirante.llm.token_counts import LengthTable, count_tokens
+from mirante.llm.vocabularies import Vocabulary, tokenizer_file
 from tests.llm.corpus import documents, prose, sample_texts
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
@@ -46,6 +48,14 @@ def test_pretokens_encode_like_the_whole_text(name, text):
     assert np.frombuffer(ids, "<u4").tolist() == library(name)(text)
 
 
+def test_ranks_are_used_only_where_they_give_the_same_ids(tmp_path):
+    assert [encoder_of(name).vocabulary.by_rank for name in FILES] == [False, True, False]
+    settings = json.loads(tokenizer_file(FILES[1]).read_bytes())
+    settings["model"]["merges"].reverse()
+    (tmp_path / "reordered.json").write_text(json.dumps(settings))
+    assert not Vocabulary(tmp_path / "reordered.json").by_rank
+
+
 def test_a_full_cache_keeps_its_oldest_entries(monkeypatch):
     monkeypatch.setattr(pretokens, "CACHE_BYTES", 1000)
     encoder = Encoder(tokenizer_file(FILES[0]))
