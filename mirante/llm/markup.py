@@ -23,6 +23,9 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
+# The id of a heading is made from its text, and says nothing about its part in the layout.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 # The open elements that the start of another one ends. Every block also ends an open paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -75,7 +78,8 @@ def tags(html: str) -> Iterator[tuple[str, str]]:
 def _names(markup: str) -> str:
     found = attributes(markup)
     names = " ".join(found[name] for name in ("class", "id", "role") if name in found)
-    return f"{names} hidden".lower().strip() if "hidden" in found else names.lower()
+    is_hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
+    return f"{names} hidden".lower().strip() if is_hidden else names.lower()
 
 
 def parse(html: str, stands_apart: re.Pattern) -> Page:
@@ -117,7 +121,7 @@ def parse(html: str, stands_apart: re.Pattern) -> Page:
                 end_elements(depth or len(path))
         else:
             in_link = "href" in markup.lower() if tag == "a" else in_link
-            names = _names(markup) if markup else ""
+            names = _names(markup) if markup and tag not in HEADINGS else ""
             if tag in INLINE and (tag in VOID or not stands_apart.search(names)):
                 continue
             end_block()

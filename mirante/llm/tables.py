@@ -9,13 +9,6 @@ from mirante.session import overridden
 from mirante.sources.tables import table_path
 from mirante.workspace import materialize
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
 # Shuffle files are as large as the corpus, and Spark would keep them until it next collects garbage.
 SPACE_SAVING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -24,7 +17,7 @@ SPACE_SAVING = {
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, with any further columns that its files have."""
+    """The ``documents``, ``pages``, ``labels`` or ``benchmark`` of a folder, with all columns that their files have."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -14,19 +14,21 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from mirante.llm.markup import Element, Page, parse
+from mirante.llm.markup import HEADINGS, Element, Page, parse
 
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = set("aside button dialog footer form menu nav object select svg template".split())
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?<!category-)(?<!tag-)(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent"
     r"|contentinfo|cookies?|footer|hidden|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
-    r"|popup|promo|related|share|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
+    r"|popup|promo|related|replies|respond|share|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
 )
 HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])")
+ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|entry|post|story)(?![a-z])")
 
 # Running text. Neighbours of these kinds fill one slot, so a stock phrase inside an article is never template.
-PROSE_TAGS = set("#text blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+PROSE = "#prose"
+PROSE_TAGS = {"#text", "blockquote", "dd", "dt", "li", "p", "pre", *HEADINGS}
 
 # Matching takes quadratic time. An element with more children than this, or beyond this many parts of a page, is a
 # list of data and not layout; all of its text fills one slot.
@@ -85,15 +87,34 @@ def _frames_article(element: Element, page: Page) -> bool:
 
 
 def _strip_furniture(element: Element, page: Page, in_article: bool = False) -> None:
-    def is_furniture(child: Element) -> bool:
-        is_site_header = not in_article and (child.tag == "header" or HEADER_NAMES.search(child.names))
-        is_marked = is_site_header or child.tag in FURNITURE_TAGS or FURNITURE_NAMES.search(child.names)
-        return bool(is_marked) and not _frames_article(child, page)
-
-    element.children = [child for child in element.children if child.end > child.start and not is_furniture(child)]
+    """Remove the marked children. Inside the article a header stays, since it holds the title."""
+    kept = []
     for child in element.children:
-        if child.children:
-            _strip_furniture(child, page, in_article or child.tag in ("article", "main"))
+        inside = in_article or child.tag in ("article", "main") or bool(ARTICLE_NAMES.search(child.names))
+        is_site_header = not inside and (child.tag == "header" or HEADER_NAMES.search(child.names))
+        is_marked = is_site_header or child.tag in FURNITURE_TAGS or FURNITURE_NAMES.search(child.names)
+        if child.end > child.start and (not is_marked or _frames_article(child, page)):
+            _strip_furniture(child, page, inside)
+            kept.append(child)
+    element.children = kept
+
+
+def _label(element: Element) -> str:
+    """What two elements must share to be matched. Numbers in names differ from page to page."""
+    if element.tag in PROSE_TAGS and not element.names:
+        return PROSE
+    return re.sub(r"\d+", "", f"{element.tag} {element.names}")
+
+
+def _child_parts(element: Element) -> Iterator[tuple[Part, list[Element]]]:
+    """A part for each child with its elements. A run of prose, or of like-named paragraphs, makes a single leaf."""
+    for label, alike in groupby(element.children, _label):
+        run = list(alike)
+        paragraphs = len(run) > 1 and all(one.names and one.end - one.start == 1 for one in run)
+        if label == PROSE or paragraphs:
+            yield Part(PROSE, label), run
+        else:
+            yield from ((Part(one.tag, label), [one]) for one in run)
 
 
 def layout_of(html: str) -> Part:
@@ -102,18 +123,12 @@ def layout_of(html: str) -> Part:
     _strip_furniture(page.root, page)
     waiting = [(root := Part("body", "body"), [page.root])]
     for part, elements in waiting:
-        children = []
-        for is_prose, run in groupby(elements[0].children, lambda child: child.tag in PROSE_TAGS and not child.names):
-            if is_prose:
-                children.append((Part("#prose", "#prose"), list(run)))
-            else:
-                children += ((Part(one.tag, re.sub(r"\d+", "", f"{one.tag} {one.names}")), [one]) for one in run)
-        if part.tag != "#prose" and len(children) <= min(MOST_CHILDREN, MOST_PARTS - len(waiting)):
+        children = [] if part.tag == PROSE else list(_child_parts(elements[0]))
+        if 0 < len(children) <= min(MOST_CHILDREN, MOST_PARTS - len(waiting)):
             part.children = [child for child, _ in children]
             waiting += children
         else:
-            inner = [node for element in elements for node in walk(element)]
-            blocks = [node.start for node in inner if node.tag == "#text"]
+            blocks = [node.start for element in elements for node in walk(element) if node.tag == "#text"]
             part.text = " ".join(page.blocks[block] for block in blocks)
             part.linked = sum(page.linked[block] for block in blocks)
         part.has_title = any(element.tag == "h1" for element in elements)

@@ -38,6 +38,13 @@ def test_what_pages_have_in_common_is_template():
     assert "small print" in main_texts(htmls[:1])[0]
 
 
+def test_a_stock_phrase_among_like_paragraphs_is_content():
+    random = Random(3)
+    articles = [[prose(random, 20), prose(random, 20), "A stock phrase."] for _ in range(6)]
+    htmls = ["".join(f"<div class=text>{block}</div>" for block in blocks) + "<p class=end>Bye" for blocks in articles]
+    assert main_texts(htmls) == [" ".join(blocks) for blocks in articles]
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     slots = Slot("r", [Slot("a"), Slot("b", [Slot("x"), Slot("y")]), Slot("c")])
     parts = Part("", "r", [Part("", "b", [Part("", "x"), Part("", "z"), Part("", "y")]), Part("", "a"), Part("", "c")])
@@ -56,6 +63,7 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
         ("<article><p>x</article><div id=comments><article><p>a far longer comment</article></div>", "x"),
         ("<form><div class=has-sidebar><h1>T</h1><p>the text</div><div class=sidebar>s</div></form>", "T the text"),
         ("<p>a <span class=share>like</span> b</span></div><p hidden>c<table><tr><td>d<td>e</table>", "a b d e"),
+        ("<div class=post><header><h1>T</h1></header><h2 id=related-work>R</h2><p style='display: none'>n", "T R"),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
         ("<div>a</div><p>b</p>" * 5000, " ".join(["a b"] * 5000)),
     ],

@@ -58,13 +58,13 @@ def test_the_result_equals_looking_at_every_window(spark, length):
 
 def test_crowded_buckets_are_dealt_out_again(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "RUN_SUFFIXES", 50)
-    rounds, merge = [], suffix_dedup._merged_spans
-    monkeypatch.setattr(suffix_dedup, "_merged_spans", lambda *arguments: rounds.append(1) or merge(*arguments))
+    merges, merge = [], suffix_dedup._merged_spans
+    monkeypatch.setattr(suffix_dedup, "_merged_spans", lambda *arguments: merges.append(1) or merge(*arguments))
     random = Random(3)
     core = prose(random, 3)[:14]
     texts = {n: f"{''.join(random.choices('xy', k=7))}{core}{''.join(random.choices('xy', k=7))}" for n in range(400)}
     assert found_by_spark(documents(spark, texts), 24) == brute_force(texts, 24)
-    assert len(rounds) > 1
+    assert len(merges) > 1
 
 
 def test_null_and_repeated_ids_and_no_documents(spark):
