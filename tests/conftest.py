@@ -10,6 +10,11 @@ from mirante.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.large import plans_for_large_data
+from tests.parallel import run_in_processes
+
+
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    return run_in_processes(session)
 
 
 @pytest.fixture(scope="session")
