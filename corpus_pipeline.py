@@ -18,8 +18,8 @@ from mirante.workspace import release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that the model rejects. Without labels all stay."""
-    return drop_low_quality(docs, quality_model(docs, sf_dir), LEAST_QUALITY)
+    """Drop what a model of the folder's labelled documents rejects. Without labels all stay."""
+    return drop_low_quality(docs, quality_model(spark, sf_dir), LEAST_QUALITY)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

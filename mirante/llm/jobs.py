@@ -53,15 +53,16 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def quality_model(documents: DataFrame, data_dir: str) -> Model:
-    labels = read_corpus(documents.sparkSession, data_dir, "labels").selectExpr("doc_id", "quality AS label")
-    return train(documents, labels.where(~is_held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> Model:
+    """The model that the folder's labelled documents give."""
+    labels = read_corpus(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    return train(read_corpus(spark, data_dir, "documents"), labels.where(~is_held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and score every document."""
     documents = read_corpus(spark, data_dir, "documents")
-    score = quality_score(spark, quality_model(documents, data_dir), F.col("text"))
+    score = quality_score(spark, quality_model(spark, data_dir), F.col("text"))
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 

@@ -26,7 +26,8 @@ from mirante.llm.texts import LETTERS_AND_DIGITS, Texts, Words, per_text, per_wo
 # Any GRAM + WINDOW - 1 consecutive words of a template contain one of its fingerprints.
 GRAM, WINDOW = 3, 3
 
-# The band reaches this many words beyond the hits, and hits further apart belong to different candidates.
+# The band reaches this many words beyond the hits, or half a short template. Hits further apart are different
+# candidates.
 SLACK = 24
 
 # The most words by which one match may gain on its template, or fall behind it.
@@ -100,22 +101,21 @@ def build_index(templates: Sequence[Template]) -> Index:
 
 
 def _candidates(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, Wording, int, int]]:
-    """A text, a template, and the lowest and highest word at which the hits of a candidate let the template start."""
+    """A text, a template, and the band: the lowest and highest word at which the template may start."""
     grams = gram_hashes(hashes, GRAM).view(np.int64)
     words = np.flatnonzero(index.seen[grams & len(index.seen) - 1])
     firsts, lasts = (np.searchsorted(index.fingerprints, grams[words], side) for side in ("left", "right"))
     postings, words = ranges(firsts, lasts - firsts), np.repeat(words, lasts - firsts)
     hits = np.stack([postings, words - index.places[postings], index.templates[postings], run_of(offsets, words)])
     postings, starts, templates, owners = hits[:, np.lexsort(hits)]
-    lengths = np.array([len(wording.words) for wording in index.wordings])[templates]
-    apart = np.diff(starts, prepend=0) > np.minimum(SLACK, lengths // 2)
-    opens = differs_from_previous(owners) | differs_from_previous(templates) | apart
+    slack = np.array([min(SLACK, len(wording.words) // 2) for wording in index.wordings])[templates]
+    opens = differs_from_previous(owners) | differs_from_previous(templates) | (np.diff(starts, prepend=0) > slack)
     # A phrase that is repeated over and over must not widen one band without end.
     opens |= differs_from_previous((starts - starts[opens][np.cumsum(opens) - 1]) // WIDEST_DRIFT)
     for first, end in pairwise([*np.flatnonzero(opens).tolist(), len(opens)]):
         wording = index.wordings[templates[first]]
         if len(set(postings[first:end].tolist())) >= LEAST_HITS * len(wording.fingerprints):
-            yield int(owners[first]), wording, int(starts[first]), int(starts[end - 1])
+            yield int(owners[first]), wording, int(starts[first] - slack[first]), int(starts[end - 1] + slack[first])
 
 
 def align(template: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, list[tuple[int, int]]]:
@@ -149,10 +149,10 @@ def _matches(index: Index, least_coverage: float, words: Words) -> list[Match]:
     """The matches in text order. Where related templates fit the same words, only the best one is kept."""
     hashes, found = words.hashes(), []
     for owner, wording, low, high in _candidates(index, hashes, words.offsets):
-        first = max(low - SLACK, words.offsets[owner])
-        nearby = hashes[first : min(high + SLACK + len(wording.words), words.offsets[owner + 1])]
+        first = max(low, words.offsets[owner])
+        nearby = hashes[first : min(high + len(wording.words), words.offsets[owner + 1])]
         if all(wording.words[place] in nearby for place in wording.required):
-            score, pairs = align(wording.words, nearby, low - SLACK - first, high + SLACK - first)
+            score, pairs = align(wording.words, nearby, low - first, high - first)
             coverage = len(pairs) / len(wording.words)
             if pairs and coverage >= least_coverage and wording.required <= {place for place, _ in pairs}:
                 found.append(Match(score, coverage, wording.license, first + pairs[0][1], first + pairs[-1][1]))
