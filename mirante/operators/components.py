@@ -1,10 +1,10 @@
 """Connected components by random contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-Every node gets a random rank. Each pass brings each node's edges together, and merges whatever is connected
-within one batch of edges into its node of lowest rank. A node that was merged in several batches ties their roots
-together; those ties are the edges of the next pass, and the passes go on until no edge is left. A star of any size
-takes two passes, and a chain loses a constant share of its nodes in each. The result does not depend on which edges
-share a batch, so Spark is free to split the edges of a hub between tasks.
+Every node gets a random rank. Each pass merges whatever is connected within one batch of edges into its node of
+lowest rank. A node that was merged in several batches ties their roots together; those ties are the edges of the
+next pass, and the passes go on until no edge is left. The first pass takes the edges where they lie. Later ones
+bring each node's edges together, so that a chain loses most of its nodes in each. The result does not depend on
+which edges share a batch, so Spark is free to split the edges of a hub between tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -42,13 +42,16 @@ def _roots_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
+def _by_node(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").hint("rebalance", "a")
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     """One pass: each ``root`` that a ``node`` got, and the lowest of them as ``leader``, on the ``first`` row."""
     node_type = edges.schema["a"].dataType.simpleString()
-    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     # The full order makes a task that is run again form the same batches.
-    together = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
-    ranked = together.selectExpr("a", "b", "xxhash64(a) AS rank_a", "xxhash64(b) AS rank_b")
+    ordered = edges.sortWithinPartitions("a", "b")
+    ranked = ordered.selectExpr("a", "b", "xxhash64(a) AS rank_a", "xxhash64(b) AS rank_b")
     roots = ranked.mapInArrow(_roots_by_batch, f"node {node_type}, root {node_type}")
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64("root"), "root")
     return roots.withColumns({"leader": F.first("root").over(by_rank), "first": F.row_number().over(by_rank) == 1})
@@ -62,7 +65,7 @@ def component_leaders(edges: DataFrame) -> DataFrame:
     send_with_tasks(__name__)
     passes = [materialize(_contract(edges.where("a != b")), "roots")]
     while not (ties := passes[-1].where("root != leader").selectExpr("root AS a", "leader AS b")).isEmpty():
-        passes.append(materialize(_contract(ties), "roots"))
+        passes.append(materialize(_contract(_by_node(ties)), "roots"))
 
     *earlier, labels = (roots.where("first").select("node", "leader") for roots in passes)
     for leaders in reversed(earlier):
