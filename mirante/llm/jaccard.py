@@ -30,7 +30,7 @@ from mirante.llm.arrays import as_lists, differs_from_previous, gram_hashes, off
 from mirante.llm.repeats import Fingerprints, repeated_fingerprints
 from mirante.llm.tables import one_text_per_id, stored
 from mirante.llm.texts import BETWEEN_SPACES, Texts, in_slices, split_words
-from mirante.operators.components import component_leaders, connected_components
+from mirante.operators.components import component_leaders
 from mirante.operators.lookups import with_group_totals
 from mirante.workspace import release
 
@@ -228,6 +228,18 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _final_components(leaders: DataFrame, further: DataFrame) -> DataFrame:
+    """Each linked document with the smallest id that it reaches once ``further`` links have joined the components."""
+    between = further.select("a", "b")
+    for side in ("a", "b"):
+        between = between.join(leaders.toDF(side, "leader"), side, "left")
+        between = between.withColumn(side, F.coalesce("leader", side)).drop("leader")
+    merged = component_leaders(between)
+    followers = leaders.join(merged.toDF("leader", "next"), "leader", "left")
+    labels = merged.join(leaders, "node", "anti").union(followers.selectExpr("node", "coalesce(next, leader)"))
+    return with_group_totals(labels, ["leader"], "node").select("node", "group_first")
+
+
 def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> JaccardJoin:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -247,7 +259,7 @@ def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> Jac
     links = equal.union(_search_tiles(_typical_as_probe(seats), linkable, percent))
     leaders = component_leaders(links)
     further = _search_tiles(_outsiders_as_probes(_with_component(seats, leaders)), linkable, percent)
-    components = connected_components(further.select("a", "b").union(leaders)).drop("size")
+    components = _final_components(leaders, further)
     members = _with_component(sets.select("doc_id", "size"), components).toDF("doc_id", "n_shingles", "component_id")
     return JaccardJoin(members, links.union(further))
 
@@ -255,5 +267,5 @@ def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> Jac
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Of each component the document with the smallest id, with all its columns. Rows without an id stay."""
     members = jaccard_join(documents, width, percent).members
-    surplus = stored(members.where("doc_id != component_id").select("doc_id"), "near-copies")
+    surplus = members.where("doc_id != component_id").select("doc_id")
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "anti")

@@ -4,7 +4,7 @@ Classification", 2017).
 Words, word pairs and character n-grams are hashed to rows of a table of learned vectors. A text is the average of
 its vectors, and a softmax layer turns that into the probability of each label. Training is stochastic gradient
 descent in NumPy on a bounded sample: shards of it descend in parallel, and their models are averaged after each
-round. Scoring needs no shuffle.
+epoch. Scoring needs no shuffle.
 """
 
 from typing import NamedTuple
@@ -24,7 +24,7 @@ GRAM_SIZES = (2, 3, 4)
 
 # The most labelled rows that a model is fitted on, and how many of them one task takes.
 SAMPLE_ROWS, SHARD_ROWS = 12_000, 2_000
-ROUNDS = 4
+EPOCHS = 4
 
 # Learning rates. A vector has a tiny weight in any one text, while the output layer takes part in full.
 VECTOR_RATE, OUTPUT_RATE = 40.0, 0.02
@@ -94,17 +94,19 @@ def bags(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
     for text in range(texts.count):
         own = [rows[offsets[text] : offsets[text + 1]] for rows, offsets in kinds]
         sizes = np.array([len(rows) for rows in own])
-        rows, which = np.unique(np.concatenate(own).astype(np.int32), return_inverse=True)
-        found.append((rows, np.bincount(which, np.repeat(1 / sizes.clip(1) / len(kinds), sizes)).astype(np.float32)))
+        shares = np.repeat(1 / sizes.clip(1) / len(kinds), sizes)
+        weights = np.bincount(np.concatenate(own).astype(np.int64), shares)
+        rows = np.flatnonzero(weights > 0).astype(np.int32)
+        found.append((rows, weights[rows].astype(np.float32)))
     return found
 
 
 def descend(start: Model, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, done: int) -> Model:
-    """One round of ``SHARD_ROWS`` steps after ``done`` others. The rates fall to zero by the end of the last."""
+    """One epoch of at least ``SHARD_ROWS`` steps, after ``done`` others. The rates fall to zero over all epochs."""
     vectors, output, bias = (values.copy() for values in start)
     order = np.random.default_rng(done).permutation(max(SHARD_ROWS, len(examples))) % len(examples)
     for step, example in enumerate(order):
-        remaining = 1 - (done + step / len(order)) / ROUNDS
+        remaining = 1 - (done + step / len(order)) / EPOCHS
         rows, weights = examples[example]
         own = vectors.take(rows, axis=0)
         average = weights @ own
@@ -116,7 +118,7 @@ def descend(start: Model, examples: list[tuple[np.ndarray, np.ndarray]], labels:
     return Model(vectors, output, bias)
 
 
-def _training_round(sample: DataFrame, shards: int, model: Model, done: int) -> Model:
+def _epoch(sample: DataFrame, shards: int, model: Model, done: int) -> Model:
     start = per_worker(sample.sparkSession, model)
 
     def fit_shard(shard: pa.Table) -> pa.Table:
@@ -125,9 +127,9 @@ def _training_round(sample: DataFrame, shards: int, model: Model, done: int) ->
         fitted = descend(start(), examples, shard["label"].to_numpy(), done)
         return pa.table({name: [values.tobytes()] for name, values in fitted._asdict().items()})
 
-    sharded = sample.withColumn("shard", F.pmod("draw", F.lit(shards))).repartitionByRange(shards, "shard")
+    sharded = sample.withColumn("shard", F.expr(f"int(pmod(draw, {shards}))")).repartitionById(shards, "shard")
     fitted = sharded.groupBy("shard").applyInArrow(fit_shard, "vectors binary, output binary, bias binary").collect()
-    means = (np.mean([np.frombuffer(one, np.float32) for one in copies], axis=0) for copies in zip(*fitted))
+    means = (np.mean([np.frombuffer(one, np.float32) for one in copies], axis=0) for copies in zip(*sorted(fitted)))
     return Model(*(mean.reshape(before.shape) for mean, before in zip(means, model)))
 
 
@@ -142,8 +144,8 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = stored(labelled.groupBy("draw", "label").agg(F.max("text").alias("text")), "training-sample")
     model, shards = Model.untrained(), -(-sample.count() // SHARD_ROWS)
-    for done in range(ROUNDS if shards else 0):
-        model = _training_round(sample, shards, model, done)
+    for done in range(EPOCHS if shards else 0):
+        model = _epoch(sample, shards, model, done)
     release(sample)
     return model
 
