@@ -13,7 +13,7 @@ from mirante.llm.texts import Texts, texts_of
 from mirante.llm.vocabularies import Vocabulary
 
 # What a worker's cache may take, and what Python needs for an entry besides its bytes.
-CACHE_BYTES = 96 * 2**20
+CACHE_BYTES = 32 * 2**20
 ENTRY_BYTES = 120
 
 # The pre-tokens that are encoded by one call.
