@@ -1,7 +1,7 @@
 """An exact Jaccard join on word shingles: size-banded tiles, bitmap signatures, sorted-array intersection.
 
 1. A document of which too few shingles occur anywhere else can link with nothing, and drops out. Documents with
-   equal sets are linked at once, and one of them stands for all.
+   equal sets are combined: the first stands for all, and the others only take its component at the end.
 2. Shingles are ordered from rare to frequent. Two similar sets have their first common shingle near the start of
    both, and their sizes lie in the same or in neighbouring bands. A *tile* holds the documents that have one such
    shingle and belong to one band or the next, so every similar pair meets in some tile.
@@ -10,8 +10,8 @@
 4. The pairs that remain are decided by intersecting their sorted arrays.
 
 Tiles are searched twice. First each member is compared with the tile's most typical one, which joins a group of
-near copies in linear time. Then every pair is compared that is still in different groups, in blocks of bounded
-size. Links inside a group may thus go unreported, but no link between groups does.
+near copies in linear time. Then every other pair is compared that is still in different groups, in blocks of
+bounded size. Links inside a group may thus go unreported, but no link between groups does.
 """
 
 import hashlib
@@ -109,6 +109,12 @@ def _sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return sets
 
 
+def _distinct_sets(linkable: DataFrame) -> DataFrame:
+    """Each set once, under the smallest id that has it. A task sends one row for all its copies of a set."""
+    shared = (F.first(name).alias(name) for name in ("size", "shingles", "bitmap"))
+    return stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared), "distinct-sets")
+
+
 def _seats(sets: DataFrame, percent: int) -> DataFrame:
     """A row for each ``tile`` of a document, with the number of shingles from the tile's one on as ``rest``.
 
@@ -147,8 +153,12 @@ def _typical_as_probe(seats: DataFrame) -> DataFrame:
     return seats.selectExpr("*", "doc_id AS component", "doc_id = typical AS probe", "1 AS probes")
 
 
-def _outsiders_as_probes(seats: DataFrame) -> DataFrame:
-    """The tiles that still hold several components. All members outside the largest one become probes."""
+def _outsiders_as_probes(seats: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The tiles that still hold several components. All members outside the largest one become probes.
+
+    The typical member has met all others and leaves, which settles every tile of two.
+    """
+    seats = _with_component(seats.where("members > 2 AND doc_id != typical"), leaders)
     parts = seats.groupBy("tile", "component").count()
     tiles = parts.groupBy("tile").agg(
         F.expr("sum(count) - max(count) AS probes"), F.max_by("component", "count").alias("largest")
@@ -228,16 +238,29 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _final_components(leaders: DataFrame, further: DataFrame) -> DataFrame:
-    """Each linked document with the smallest id that it reaches once ``further`` links have joined the components."""
+def _joined_leaders(leaders: DataFrame, further: DataFrame) -> DataFrame:
+    """Each linked document with its leader once ``further`` links have joined the components."""
+    if further.isEmpty():
+        return leaders
     between = further.select("a", "b")
     for side in ("a", "b"):
         between = between.join(leaders.toDF(side, "leader"), side, "left")
         between = between.withColumn(side, F.coalesce("leader", side)).drop("leader")
     merged = component_leaders(between)
     followers = leaders.join(merged.toDF("leader", "next"), "leader", "left")
-    labels = merged.join(leaders, "node", "anti").union(followers.selectExpr("node", "coalesce(next, leader)"))
-    return with_group_totals(labels, ["leader"], "node").select("node", "group_first")
+    return merged.join(leaders, "node", "anti").union(followers.selectExpr("node", "coalesce(next, leader)"))
+
+
+def _members(sets: DataFrame, distinct: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Every document with the smallest id of its component. Those that cannot link are not shuffled.
+
+    The copies of a set find its component in a plain join by digest, in which Spark can split a hot one.
+    """
+    smallest = with_group_totals(leaders, ["leader"], "node").select("node", "group_first")
+    by_digest = _with_component(distinct.select("doc_id", "digest"), smallest).drop("doc_id")
+    linkable = sets.select("doc_id", "size", "digest").join(by_digest, "digest").select("doc_id", "size", "component")
+    alone = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS component")
+    return linkable.union(alone).toDF("doc_id", "n_shingles", "component_id")
 
 
 def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> JaccardJoin:
@@ -251,17 +274,16 @@ def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> Jac
         raise ValueError("The width must be positive and the percentage between 1 and 100.")
     sets = _sets(one_text_per_id(documents), width, percent)
     linkable = sets.where("digest IS NOT NULL")
-    grouped = with_group_totals(linkable.select("doc_id", "digest"), ["digest"], "doc_id")
-    equal = grouped.where("doc_id != group_first").selectExpr("group_first AS a", "doc_id AS b", "1D AS similarity")
-    equal = stored(equal, "equal-sets")
-    seats = _hopeful(_seats(linkable.join(equal.selectExpr("b AS doc_id"), "doc_id", "anti"), percent), percent)
+    distinct = _distinct_sets(linkable)
+    seats = _hopeful(_seats(distinct, percent), percent)
 
-    links = equal.union(_search_tiles(_typical_as_probe(seats), linkable, percent))
+    links = _search_tiles(_typical_as_probe(seats), distinct, percent)
     leaders = component_leaders(links)
-    further = _search_tiles(_outsiders_as_probes(_with_component(seats, leaders)), linkable, percent)
-    components = _final_components(leaders, further)
-    members = _with_component(sets.select("doc_id", "size"), components).toDF("doc_id", "n_shingles", "component_id")
-    return JaccardJoin(members, links.union(further))
+    further = _search_tiles(_outsiders_as_probes(seats, leaders), distinct, percent)
+
+    copies = distinct.selectExpr("digest", "doc_id AS a").join(linkable.selectExpr("digest", "doc_id AS b"), "digest")
+    equal = copies.where("a != b").selectExpr("a", "b", "1D AS similarity")
+    return JaccardJoin(_members(sets, distinct, _joined_leaders(leaders, further)), equal.union(links).union(further))
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

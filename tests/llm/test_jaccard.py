@@ -62,6 +62,19 @@ def test_a_large_group_of_near_copies_needs_few_links(spark):
     assert links.count() < 10 * 400
 
 
+def test_equal_sets_take_the_component_of_the_one_that_stands_for_them(spark, as_if_large):
+    random = Random(4)
+    original, other = prose(random, 100), prose(random, 100)
+    texts = {1: f"{original} more", 2: other, 3: other.replace(" ", "\n"), 4: prose(random, 100)}
+    texts |= {copy: original + " " * copy for copy in range(10, 60)}
+    members, links = jaccard_join(documents(spark, texts).repartition(5))
+    assert sorted((row.doc_id, row.component_id) for row in members.collect()) == [
+        *[(1, 1), (2, 2), (3, 2), (4, 4)],
+        *((copy, 1) for copy in range(10, 60)),
+    ]
+    assert sorted(sorted(link[:2]) for link in links.collect()) == [[1, 10], [2, 3], *([10, b] for b in range(11, 60))]
+
+
 def test_null_and_repeated_ids(spark):
     text = prose(Random(3), 30)
     rows = documents(spark, [(1, text), (1, text), (2, text), (2, ""), (None, text), (3, None)])
