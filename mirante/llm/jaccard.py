@@ -138,15 +138,22 @@ def _seats(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _hopeful(seats: DataFrame, percent: int) -> DataFrame:
-    """The seats with enough shingles left to link, with their tile's number of ``members`` and ``typical`` one."""
+    """The seats with enough shingles left to link, with their tile's number of ``members`` and ``typical`` one.
+
+    They are stored in place of ``seats``. A later count per tile would otherwise build on the partitioning of this
+    join, and so keep Spark from splitting a hot tile.
+    """
     tiles = seats.groupBy("tile").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
         F.max("home").alias("inhabited"),
         F.expr("max_by(doc_id, struct(rest / size, doc_id)) AS typical"),
     )
-    shared = seats.join(stored(tiles.where("members > 1 AND inhabited"), "tiles"), "tile")
-    return shared.where(reaches(F.col("rest"), F.col("size"), F.col("smallest"), percent))
+    shared = stored(tiles.where("members > 1 AND inhabited"), "tiles")
+    may_link = reaches(F.col("rest"), F.col("size"), F.col("smallest"), percent)
+    hopeful = stored(seats.join(shared, "tile").where(may_link).drop("smallest", "inhabited"), "hopeful-seats")
+    release(seats, shared)
+    return hopeful
 
 
 def _typical_as_probe(seats: DataFrame) -> DataFrame:
