@@ -9,9 +9,10 @@ to be such furniture is template from the start.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import groupby
 
 from mirante.llm.markup import HEADINGS, Element, Page, parse
@@ -30,9 +31,9 @@ ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|entry|post|story)(?![a-z])")
 PROSE = "#prose"
 PROSE_TAGS = {"#text", "blockquote", "dd", "dt", "li", "p", "pre", *HEADINGS}
 
-# Matching takes quadratic time. An element with more children than this, or beyond this many parts of a page, is a
-# list of data and not layout; all of its text fills one slot.
-MOST_CHILDREN, MOST_PARTS = 48, 1000
+# Trying every pair of siblings takes quadratic time. The children of a part that is wider or larger than this are
+# paired in one sweep instead. Either way each of them gets a slot, and matching goes on below it.
+WIDE_CHILDREN, LARGE_PARTS = 48, 1000
 
 # The share of the varying text that an article must have to be the content, and that any other part must have.
 ARTICLE_SHARE, CONTAINER_SHARE = 0.25, 0.75
@@ -69,6 +70,10 @@ class Part:
     has_title: bool = False
     slot: Slot | None = None
 
+    @cached_property
+    def n_parts(self) -> int:
+        return 1 + sum(child.n_parts for child in self.children)
+
 
 def walk[Node: (Element, Part)](node: Node) -> Iterator[Node]:
     """A node and all below it, in page order."""
@@ -124,7 +129,7 @@ def layout_of(html: str) -> Part:
     waiting = [(root := Part("body", "body"), [page.root])]
     for part, elements in waiting:
         children = [] if part.tag == PROSE else list(_child_parts(elements[0]))
-        if 0 < len(children) <= min(MOST_CHILDREN, MOST_PARTS - len(waiting)):
+        if children:
             part.children = [child for child, _ in children]
             waiting += children
         else:
@@ -135,10 +140,37 @@ def layout_of(html: str) -> Part:
     return root
 
 
+def _kind(node: Slot | Part) -> tuple[str, ...]:
+    """A node's label and those of its children, which tell like-named siblings apart."""
+    return node.label, *sorted({child.label for child in node.children})
+
+
+def _pair_in_order(slot: Slot, part: Part) -> list[tuple[Slot, Part]]:
+    """Pair the children in linear time: those that are alike at both ends, then the rest by label in order."""
+    slots, parts, leading, trailing = deque(slot.children), deque(part.children), [], []
+    for key in (_kind, lambda node: node.label):
+        while slots and parts and key(slots[0]) == key(parts[0]):
+            leading.append((slots.popleft(), parts.popleft()))
+        while slots and parts and key(slots[-1]) == key(parts[-1]):
+            trailing.append((slots.pop(), parts.pop()))
+    free = defaultdict(deque)
+    for child in slots:
+        free[child.label].append(child)
+    for child in parts:
+        while free[child.label]:
+            passed = free[slots.popleft().label].popleft()
+            if passed.label == child.label:
+                leading.append((passed, child))
+                break
+    return leading + trailing[::-1]
+
+
 def match_trees(slot: Slot, part: Part) -> list[tuple[Slot, Part]]:
     """Simple tree matching: the most pairs of equally labelled nodes that keep parents and the order of siblings."""
     if slot.label != part.label:
         return []
+    if len(part.children) > WIDE_CHILDREN or part.n_parts > LARGE_PARTS:
+        return [(slot, part), *(pair for partners in _pair_in_order(slot, part) for pair in match_trees(*partners))]
     above = [[]] * (len(part.children) + 1)
     for slot_child in slot.children:
         row = [[]]

@@ -45,6 +45,23 @@ def test_a_stock_phrase_among_like_paragraphs_is_content():
     assert main_texts(htmls) == [" ".join(blocks) for blocks in articles]
 
 
+@pytest.mark.parametrize("frame", ["{}", "<article>{}</article>"])
+@pytest.mark.parametrize(("sections", "pairs"), [(1, 19), (1, 30), (1, 600), (30, 19)])
+def test_the_template_is_removed_from_pages_of_any_width_and_size(frame, sections, pairs):
+    random, htmls, articles = Random(4), [], []
+    for number in range(6):
+        bodies, blocks = [], []
+        for _ in range(sections):
+            own = [(prose(random, 9), prose(random, 5)) for _ in range(pairs + number % 3)]
+            body = "".join(f"<p>{paragraph}<ul><li>{item}</ul>" for paragraph, item in own)
+            warning = "<div class=w>Mind the gap</div>" * (number % 2)
+            bodies.append(f"{warning}{body}<div class=x>Print this</div><ul><li><a href=/a>{prose(random, 3)}</a></ul>")
+            blocks += map(" ".join, own)
+        htmls.append(frame.format("".join(f"<div>{body}</div>" if sections > 1 else body for body in bodies)))
+        articles.append(" ".join(blocks))
+    assert main_texts(htmls) == articles
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     slots = Slot("r", [Slot("a"), Slot("b", [Slot("x"), Slot("y")]), Slot("c")])
     parts = Part("", "r", [Part("", "b", [Part("", "x"), Part("", "z"), Part("", "y")]), Part("", "a"), Part("", "c")])
