@@ -1,32 +1,62 @@
 """Extracts the main text of web pages by wrapper induction.
 
-Pages are shuffled once, by host, and cut into cohorts of a few dozen. Each cohort induces a wrapper and applies it
-to its own pages, so every page is parsed once and has a say, and a host of any size spreads over many tasks.
+Pages are shuffled by host and aligned in cohorts of a few dozen, so a host of any size spreads over many tasks.
+What is template, menu or content is then decided from sums over all pages of the host, by the rules of
+``wrappers.main_texts``. Only hashes and lengths are stored for that. The pages are parsed again for their texts,
+which would take about as much space as the input.
 """
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import batched, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from mirante.llm.tables import stored
 from mirante.llm.urls import host_of
-from mirante.llm.wrappers import main_texts
+from mirante.llm.wrappers import (
+    MENU_SHARE,
+    TEXTS_PER_SHOWING,
+    Part,
+    Slot,
+    aligned_layouts,
+    hash_of,
+    key_slots,
+    layout_of,
+    main_text,
+    walk,
+)
 from mirante.operators.tasks import scatter, send_with_tasks
+from mirante.workspace import release
 
 COHORT_PAGES, COHORT_CHARACTERS = 32, 4 * 2**20
 
 # A host is split into shares of one part in ``SHARES`` of all pages, so at most that many hosts are ever split.
 SHARES, SMALLEST_SHARE = 100_000, 2 * COHORT_PAGES
 
+# A part's ``path`` is the slots from the root down to its own. Only leaves have more than a ``slot``.
+PART = pa.struct(
+    {
+        "slot": pa.int64(),
+        "path": pa.list_(pa.int64()),
+        "text": pa.int64(),
+        "characters": pa.int32(),
+        "length": pa.int32(),
+        "linked": pa.int32(),
+        "has_title": pa.bool_(),
+    }
+)
+OUTLINE = pa.schema({"page": pa.binary(), "content": pa.binary(), "parts": pa.list_(PART)})
 RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
 class WebPage(NamedTuple):
-    page_id: int | None
-    url: str | None
+    key: bytes
+    site: int
     html: str
     share: int
 
@@ -43,14 +73,94 @@ def cohorts(pages: Iterable[WebPage]) -> Iterator[list[WebPage]]:
     yield full + growing
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (WebPage(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _describe(part: Part, above: tuple[int, ...] = ()) -> Iterator[dict]:
+    """A ``PART`` for this part and all below it, in page order."""
+    path, described = (*above, part.slot.key), {"slot": part.slot.key}
+    if part.text:
+        described |= {"path": path, "text": hash_of(part.text), "has_title": part.has_title}
+        described |= {"characters": len(part.text), "length": part.length, "linked": part.linked}
+    yield described
+    for child in part.children:
+        yield from _describe(child, path)
+
+
+def _outlines(cohort: list[WebPage]) -> Iterator[tuple]:
+    """An ``OUTLINE`` for each page. Copies on one site have the same ``content``."""
+    layouts = aligned_layouts([page.html for page in cohort])
+    key_slots(layouts, cohort[0].site)
+    for page, layout in zip(cohort, layouts):
+        parts = list(_describe(layout))
+        content = repr((page.site, [part.get("text") for part in parts]))
+        yield page.key, blake2b(content.encode(), digest_size=16).digest(), pa.array(parts, PART)
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages = (WebPage(*row) for row, _ in groupby(_rows(batches)))
     rows = (
-        (page.page_id, page.url, text)
+        outline
         for _, share in groupby(pages, lambda page: page.share)
-        for cohort in cohorts(share)
-        for page, text in zip(cohort, main_texts([page.html for page in cohort]))
+        for cohort in filter(None, cohorts(share))
+        for outline in _outlines(cohort)
     )
+    for some in batched(rows, 8 * COHORT_PAGES):
+        yield pa.record_batch(list(zip(*some)), schema=OUTLINE)
+
+
+def _judge_texts(outlines: DataFrame) -> DataFrame:
+    """A stored row for each slot and text, judged by all pages of the site. Copies of a page count once."""
+    distinct = outlines.groupBy("content").agg(F.min("parts").alias("parts"))
+    leaves = distinct.select(F.inline("parts")).dropna(subset="text")
+    counts = leaves.groupBy("slot", "path", "text").agg(
+        F.count("*").alias("shown"),
+        F.sum(F.expr("IF(has_title, characters, 0)")).alias("in_titles"),
+        *(F.sum(name).alias(name) for name in ("characters", "length", "linked")),
+    )
+    texts = stored(counts, "slot-texts")
+    totals = texts.groupBy("slot").agg(
+        F.count("*").alias("n_texts"),
+        F.sum("shown").alias("filled"),
+        (F.sum("linked") >= MENU_SHARE * F.sum("length")).alias("in_menu"),
+    )
+    slots = stored(totals, "slots")
+    is_constant = F.expr(f"shown > 1 AND n_texts <= {TEXTS_PER_SHOWING} * shown AND 2 * n_texts <= filled")
+    varying = F.when(is_constant, 0).otherwise(F.expr("IF(in_menu, in_titles, characters)"))
+    columns = ["slot", "path", "text", "in_menu", is_constant.alias("is_constant"), varying.alias("varying")]
+    judged = stored(texts.join(slots, "slot").select(columns), "judged-texts")
+    release(texts, slots)
+    return judged
+
+
+def _verdicts(outlines: DataFrame) -> DataFrame:
+    """A stored row for each page, with what its site says about each of its parts, in page order."""
+    judged = _judge_texts(outlines)
+    below = judged.selectExpr("slot AS leaf", "explode(path) AS slot", "varying", "in_menu")
+    in_menu = F.bool_or(F.expr("in_menu AND slot = leaf")).alias("in_menu")
+    weights = stored(below.groupBy("slot").agg(F.sum("varying").alias("varying"), in_menu), "slot-weights")
+    constants = stored(judged.where("is_constant").select("slot", "text", "is_constant"), "constant-texts")
+    parts = outlines.select("page", F.posexplode("parts")).select("page", "pos", "col.*")
+    known = parts.join(weights, "slot", "left").join(constants, ["slot", "text"], "left")
+    known = known.withColumn("is_menu", F.expr("in_menu AND NOT has_title"))
+    known = known.fillna({"varying": 0, "is_constant": False, "is_menu": False})
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "varying", "is_constant", "is_menu")))
+    verdicts = stored(known.groupBy("page").agg(in_order.alias("verdicts")), "page-verdicts")
+    release(judged, weights, constants)
+    return verdicts
+
+
+def _text(html: str, verdicts: list[dict]) -> str:
+    layout = layout_of(html)
+    for part, verdict in zip(walk(layout), verdicts, strict=True):
+        part.slot = Slot(part.label, varying=verdict["varying"])
+        part.is_constant, part.is_menu = verdict["is_constant"], verdict["is_menu"]
+    return main_text(layout)
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ((page_id, url, _text(html, verdicts)) for page_id, url, html, verdicts in _rows(batches))
     for some in batched(rows, 8 * COHORT_PAGES):
         yield pa.record_batch(list(zip(*some)), schema=RESULT)
 
@@ -60,6 +170,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Null or empty markup gives the empty text. A page without a host has no others to learn from, and is judged by
     its markup alone. Ids may be null or repeated. The result does not depend on how the pages are partitioned.
+    They are read more than once, and must be the same each time.
     """
     send_with_tasks(__package__)
     host, draw = host_of(F.col("url")), F.xxhash64("page_id", "url")
@@ -69,9 +180,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
         F.when(host == "", draw).otherwise(F.xxhash64(host)).alias("site"),
     )
+    keyed = keyed.withColumn("page", F.unhex(F.sha2(F.concat_ws(" ", "site", draw, "html"), 256).substr(1, 32)))
     n_shares = F.floor(F.count("*") / max(SMALLEST_SHARE, pages.count() // SHARES))
     large_sites = keyed.groupBy("site").agg(n_shares.alias("n_shares")).where("n_shares > 1")
     share = F.xxhash64("site", F.pmod(draw, F.coalesce("n_shares", F.lit(1))))
-    shared = keyed.join(F.broadcast(large_sites), "site", "left").select("page_id", "url", "html", share.alias("share"))
-    ordered = scatter(shared, "share").sortWithinPartitions("share", draw, "html")
-    return ordered.mapInArrow(_extract, "page_id bigint, url string, text string")
+    shared = keyed.join(F.broadcast(large_sites), "site", "left").select("page", "site", "html", share.alias("share"))
+    # Repeated rows become neighbours here, and get one outline between them.
+    ordered = scatter(shared, "share").sortWithinPartitions("share", "page")
+    outlines = stored(ordered.mapInArrow(_outline, from_arrow_schema(OUTLINE)), "page-outlines")
+    verdicts = _verdicts(outlines)
+    release(outlines)
+    # The verdicts grow with the pages and are far larger in memory than in their files, so they are never broadcast.
+    judged = keyed.join(verdicts.hint("merge"), "page", "left").select("page_id", "url", "html", "verdicts")
+    return judged.mapInArrow(_extract, "page_id bigint, url string, text string")

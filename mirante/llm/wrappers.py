@@ -13,6 +13,7 @@ from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from hashlib import blake2b
 from itertools import groupby
 
 from mirante.llm.markup import HEADINGS, Element, Page, parse
@@ -41,6 +42,10 @@ ARTICLE_SHARE, CONTAINER_SHARE = 0.25, 0.75
 # A slot with this share of its text in links is a menu.
 MENU_SHARE = 0.9
 
+# A slot may have this many texts for each page that shows a constant one. On a large site, articles that were all
+# fetched twice recur too, but they are far more.
+TEXTS_PER_SHOWING = 16
+
 
 @dataclass
 class Slot:
@@ -52,10 +57,12 @@ class Slot:
     length: int = 0
     linked: int = 0
     varying: int = 0
+    key: int = 0
 
     def is_constant(self, text: str) -> bool:
         """Whether the text recurs, in a slot that shows one text or a few by turns."""
-        return self.texts[text] > 1 and 2 * len(self.texts) <= self.texts.total()
+        shown, n_texts = self.texts[text], len(self.texts)
+        return shown > 1 and n_texts <= TEXTS_PER_SHOWING * shown and 2 * n_texts <= self.texts.total()
 
 
 @dataclass
@@ -69,6 +76,12 @@ class Part:
     linked: int = 0
     has_title: bool = False
     slot: Slot | None = None
+    is_constant: bool = False
+    is_menu: bool = False
+
+    @property
+    def length(self) -> int:
+        return len(self.text) - self.text.count(" ")
 
     @cached_property
     def n_parts(self) -> int:
@@ -194,13 +207,46 @@ def _align(wrapper: Slot, layout: Part) -> None:
             place = 1 + next(index for index in range(place, len(slots)) if slots[index] is part.slot)
 
 
+def aligned_layouts(htmls: Sequence[str]) -> list[Part]:
+    """The layouts of the pages, with their parts in the slots of one wrapper."""
+    wrapper, layouts = Slot("body"), [layout_of(html) for html in htmls]
+    for layout in layouts:
+        _align(wrapper, layout)
+    return layouts
+
+
+def hash_of(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def key_slots(parts: list[Part], key: int) -> None:
+    """Give ``key`` to the slot of these parts, and to each slot below it a hash of its path from there.
+
+    A step of the path is the place that the slot has on most pages. Its place in the wrapper would shift with one
+    odd page, and then differ from that in the site's other wrappers.
+    """
+    parts[0].slot.key = key
+    members, steps, taken = defaultdict(list), defaultdict(Counter), Counter()
+    for parent in (part for part in parts if part.children):
+        labels, seen = Counter(child.label for child in parent.children), Counter()
+        for child in parent.children:
+            kind = _kind(child) if labels[child.label] > 1 else child.label
+            seen[kind] += 1
+            members[id(child.slot)].append(child)
+            steps[id(child.slot)][kind, seen[kind]] += 1
+    for alike in sorted(members.values(), key=len, reverse=True):
+        [(step, _)] = steps[id(alike[0].slot)].most_common(1)
+        taken[step] += 1
+        key_slots(alike, hash_of(repr((key, step, taken[step]))))
+
+
 def _is_menu(leaf: Part) -> bool:
     return not leaf.has_title and leaf.slot.linked >= MENU_SHARE * leaf.slot.length
 
 
 def _weigh(part: Part) -> int:
     """Add the length of the page's varying text to each of its slots."""
-    own = len(part.text) if part.text and not (part.slot.is_constant(part.text) or _is_menu(part)) else 0
+    own = 0 if part.is_constant or part.is_menu else len(part.text)
     varying = own + sum(map(_weigh, part.children))
     part.slot.varying += varying
     return varying
@@ -226,25 +272,27 @@ def _content_parts(layout: Part) -> list[Part]:
     return [part]
 
 
+def main_text(layout: Part) -> str:
+    """The content of a page whose leaves are judged and whose slots are weighed."""
+    leaves = [leaf for part in _content_parts(layout) for leaf in walk(part) if leaf.text and not leaf.is_menu]
+    varying = [leaf for leaf in leaves if not leaf.is_constant]
+    return " ".join(leaf.text for leaf in varying or leaves)
+
+
 def main_texts(htmls: Sequence[str]) -> list[str]:
-    """The main text of each page, by the wrapper that they induce together.
+    """The main text of each page of a site that fits in memory, by the wrapper that they induce together.
 
     Copies of a page count once. A page whose content would be all template is one more copy, and keeps it.
     """
-    wrapper, layouts, distinct = Slot("body"), [layout_of(html) for html in htmls], {}
+    layouts, distinct = aligned_layouts(htmls), {}
     for layout in layouts:
-        _align(wrapper, layout)
         distinct.setdefault(tuple(part.text for part in walk(layout)), layout)
     for leaf in (part for layout in distinct.values() for part in walk(layout) if part.text):
         leaf.slot.texts[leaf.text] += 1
-        leaf.slot.length += len(leaf.text) - leaf.text.count(" ")
+        leaf.slot.length += leaf.length
         leaf.slot.linked += leaf.linked
+    for leaf in (part for layout in layouts for part in walk(layout) if part.text):
+        leaf.is_constant, leaf.is_menu = leaf.slot.is_constant(leaf.text), _is_menu(leaf)
     for layout in distinct.values():
         _weigh(layout)
-
-    texts = []
-    for layout in layouts:
-        leaves = [leaf for part in _content_parts(layout) for leaf in walk(part) if leaf.text and not _is_menu(leaf)]
-        varying = [leaf for leaf in leaves if not leaf.slot.is_constant(leaf.text)]
-        texts.append(" ".join(leaf.text for leaf in varying or leaves))
-    return texts
+    return [main_text(layout) for layout in layouts]

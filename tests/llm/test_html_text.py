@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mirante.llm import jobs
+from mirante.llm import html_text, jobs
 from mirante.llm.html_text import extract_main_text
 from mirante.llm.wrappers import Part, Slot, main_texts, match_trees
 from tests.llm.corpus import pages, prose, sample_rows
@@ -111,6 +111,42 @@ def test_a_large_host_and_odd_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+def texts_on_one_host(spark, htmls: list[str]) -> list[str]:
+    rows = [(number, f"https://big.test/{number}", html) for number, html in enumerate(htmls)]
+    return [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())]
+
+
+def test_a_rare_layout_and_a_rotating_notice_are_learned_from_the_whole_host(spark):
+    random = Random(5)
+    articles = [prose(random, 30) for _ in range(600)]
+    common = "<article><p>{}<div class=y>Offer number {}</div></article>"
+    rare = "<div class=top>Old site</div><div class=old><p>{}</div><div class=end>Visitor {}</div>"
+    htmls = [common.format(text, n % 20) if n % 100 else rare.format(text, n) for n, text in enumerate(articles)]
+    # No container of the rare layout holds most of the host's varying text, so all that varies there is content.
+    texts = [text if n % 100 else f"{text} Visitor {n}" for n, text in enumerate(articles)]
+    assert main_texts(htmls) == texts
+    assert texts_on_one_host(spark, htmls + htmls[1:2] * 700) == texts + texts[1:2] * 700
+
+
+def test_a_page_that_fills_a_cohort_learns_from_the_others(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "COHORT_CHARACTERS", 1)
+    htmls, articles = unmarked_site(8)
+    assert texts_on_one_host(spark, htmls) == articles
+
+
+def test_an_extra_element_in_one_cohort_does_not_shift_its_slots(spark):
+    htmls, articles = unmarked_site(200)
+    htmls[7] = "<div><ul><li><a href=/c>Breaking</a></ul></div>" + htmls[7]
+    assert texts_on_one_host(spark, htmls) == articles
+
+
+def test_articles_that_were_all_fetched_twice_are_not_template(spark):
+    random = Random(6)
+    fetched = list(enumerate([prose(random, 30) for _ in range(150)] * 2))
+    htmls = [f"<div class=a><p>{text}</div><div class=b>Visitor {number}</div>" for number, text in fetched]
+    assert texts_on_one_host(spark, htmls) == main_texts(htmls) == [text for _, text in fetched]
+
+
 def test_the_job_returns_the_articles_of_the_sample_pages(spark, data_dir):
     expected = {}
     for page in sample_rows(data_dir, "pages"):
