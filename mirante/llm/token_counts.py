@@ -1,4 +1,4 @@
-"""Counts tokens where the texts lie, with a two-tier lookup of pre-token lengths and no shuffle.
+"""Counts tokens where the texts lie, with a two-tier lookup of pre-token lengths. No text is shuffled.
 
 The first tier is a compact hash table of the corpus's frequent pre-tokens, which is broadcast. Whatever it lacks
 goes to the second, each worker's cache, and only what that lacks too goes to the tokenizer. The tiers decide how
@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,9 @@ MOST_TOKENS = 255
 
 COUNT_BYTES = 2**20
 
+# A task sums its tallies whenever they have this many rows, and passes the sums on once they fill half of that.
+TALLY_ROWS = 2**19
+
 
 class LengthTable(NamedTuple):
     """Token counts by 64-bit hash of the pre-token, with linear probing. The key of an empty slot is 0."""
@@ -71,38 +73,42 @@ def _lengths(encoder: Encoder, pretokens: pa.Array) -> np.ndarray:
     return pc.binary_length(ids.dictionary).to_numpy()[ids.indices.to_numpy()] // 4
 
 
-def _most_frequent(tallies: list[pa.Table], count: int) -> pa.Table:
+def _summed(tallies: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(tallies).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-    return sums.rename_columns({"counts_sum": "counts"}).sort_by([("counts", "descending")]).slice(0, count)
-
+    return sums.rename_columns({"counts_sum": "counts"})
 
-def _nominate(
-    encoder: Callable[[], Encoder], tasks: int, entries: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """This task's share of the table: the commonest pre-tokens of its texts among those whose hash falls to it.
 
-    A frequent pre-token is frequent in any task, so the shares add up to a good table without being merged.
-    """
-    task = TaskContext.get().partitionId()
-    share = len(range(task, entries, tasks))
-    tallies = [pa.Table.from_struct_array(pa.array([], pa.large_binary()).value_counts())]
+def _tally(encoder: Callable[[], Encoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pre-token occurs in a task's texts. Its count may be spread over several rows."""
+    tallies = []
     for batch in batches:
         for _, texts in in_slices(batch["text"], COUNT_BYTES):
             pretokens, _ = encoder().pretokens(texts)
-            own = ((_keys(pretokens) >> 32) % tasks == task) & (np.diff(pretokens.offsets) <= LONGEST_ENTRY)
-            tallies.append(pa.Table.from_struct_array(pretokens.to_arrow().filter(own).value_counts()))
-        tallies = [_most_frequent(tallies, 4 * share)]
-    chosen = _most_frequent(tallies, share)["values"].combine_chunks()
-    for _, pretokens in in_slices(chosen):
-        yield pa.record_batch({"key": _keys(pretokens), "length": _lengths(encoder(), pretokens.to_arrow())})
+            short = pretokens.to_arrow().filter(np.diff(pretokens.offsets) <= LONGEST_ENTRY)
+            tallies.append(pa.Table.from_struct_array(short.cast(pa.binary()).value_counts()))
+            if sum(map(len, tallies)) >= TALLY_ROWS:
+                tallies = [_summed(tallies)]
+                if 2 * len(tallies[0]) >= TALLY_ROWS:
+                    yield from tallies.pop().to_batches()
+    if tallies:
+        yield from _summed(tallies).to_batches()
+
+
+def _entries(encoder: Callable[[], Encoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, pretokens in in_slices(batch["values"]):
+            yield pa.record_batch({"key": _keys(pretokens), "length": _lengths(encoder(), pretokens.to_arrow())})
 
 
 def frequent_lengths(documents: DataFrame, encoder: Callable[[], Encoder], entries: int) -> LengthTable:
-    """The table of at most ``entries`` frequent pre-tokens, from one pass over all texts."""
+    """The table of the ``entries`` most frequent pre-tokens, by their counts in all texts."""
     texts = documents.selectExpr("CAST(text AS string) AS text")
-    nominate = partial(_nominate, encoder, max(texts.rdd.getNumPartitions(), 1), entries)
-    nominated = texts.mapInArrow(nominate, "key bigint, length bigint").where(F.col("length") <= MOST_TOKENS).toArrow()
-    return LengthTable.of(nominated["key"].to_numpy(), nominated["length"].to_numpy())
+    tallies = texts.mapInArrow(partial(_tally, encoder), "values binary, counts bigint")
+    counts = tallies.groupBy("values").agg(F.sum("counts").alias("counts"))
+    frequent = counts.orderBy(F.desc("counts"), "values").limit(entries)
+    found = frequent.mapInArrow(partial(_entries, encoder), "key bigint, length bigint")
+    table = found.where(F.col("length") <= MOST_TOKENS).toArrow()
+    return LengthTable.of(table["key"].to_numpy(), table["length"].to_numpy())
 
 
 def count_tokens(documents: DataFrame, tokenizer: str | Path, table_entries: int = TABLE_ENTRIES) -> DataFrame:

@@ -13,11 +13,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from mirante.llm import jobs, pretokens
+from mirante.llm import jobs, pretokens, token_counts
 from mirante.llm.packing import assemble_sequences, best_fit_pack, plan_slots, token_pieces
 from mirante.llm.pretokens import Encoder
-from mirante.llm.texts import texts_of
-from mirante.llm.token_counts import LengthTable, count_tokens
+from mirante.llm.texts import per_worker, texts_of
+from mirante.llm.token_counts import LengthTable, _keys, count_tokens, frequent_lengths
 from mirante.llm.vocabularies import Vocabulary, tokenizer_file
 from tests.llm.corpus import documents, prose, sample_texts
 
@@ -79,6 +79,18 @@ def test_counts_of_odd_rows_need_no_shuffle(spark, name, entries):
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("tally_rows", [1000, 2])
+def test_the_table_holds_the_most_frequent_pretokens_of_all_partitions(spark, monkeypatch, tally_rows):
+    monkeypatch.setattr(token_counts, "TALLY_ROWS", tally_rows)
+    texts = [" red" * 9, " green" * 8, " blue" * 3 + " pink" * 4]
+    rows = [(text + " all" * 2,) for text in texts]
+    corpus = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "text string")
+    table = frequent_lengths(corpus, per_worker(spark, Encoder(tokenizer_file(FILES[0]))), 3)
+    frequent = [" red", " green", " all"]
+    found = table.find(_keys(texts_of([*frequent, " pink", " blue"])))
+    assert found.tolist() == [*(len(library(FILES[0])(word)) for word in frequent), -1, -1]
+
+
 def test_the_counting_job_on_the_sample_table(spark, data_dir):
     expected = {doc_id: len(library(FILES[0])(text)) for doc_id, text in sample_texts(data_dir).items()}
     found = jobs.document_token_counts(spark, data_dir).collect()
