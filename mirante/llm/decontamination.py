@@ -5,26 +5,38 @@ looked up in a shift table, which says how far the window can move on before any
 zero, the block's hash selects the patterns that end that way, and these are compared word by word. Words are
 replaced by their exact numbers in the benchmark's vocabulary first, so no result rests on a hash.
 
-The corpus is never shuffled. The tables go to the tasks, for a bounded part of the benchmark at a time.
+The corpus is never shuffled. Tasks build the tables for bounded parts of the benchmark and store them in the shared
+folder. Each pass over the corpus broadcasts those of one part, and frees them before the next.
 """
 
-from collections.abc import Callable, Iterator
+import math
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.llm.arrays import GOLDEN, as_lists, as_structs, offsets_of, ranges, run_of
-from mirante.llm.tables import stored
-from mirante.llm.texts import LETTERS_AND_DIGITS, Texts, per_text, per_worker, split_words, texts_of
+from mirante.llm.tables import stored, total
+from mirante.llm.texts import LETTERS_AND_DIGITS, Texts, per_text, split_words, texts_of
+from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import release
 
 # The benchmark text whose tables are broadcast together. They take up to some forty times as much.
 PART_BYTES = 4 * 2**20
 
+# Tasks are dealt a little less than a part, since one that gets more makes two, and each part costs a pass.
+PART_FILL = 0.9
+
+# A part's tables are stored in rows of this size.
+PIECE_BYTES = 2**20
+
 # The search advances through many stretches of this many words at once.
 LANE_WORDS = 512
 
@@ -137,27 +149,72 @@ def search(tables: Tables, texts: Texts) -> pa.StructArray:
     )
 
 
-def _parts(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in lists of at most ``PART_BYTES``, or one longer item. There is always at least one list."""
-    items = benchmark.selectExpr("CAST(item_id AS string) AS item_id", "CAST(text AS binary) AS text")
+def _parts(items: Iterable[tuple[str | None, bytes]]) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The items in lists of at most ``PART_BYTES``, or one longer item."""
     part, size = [], 0
-    for item_id, text in items.dropna(subset="text").distinct().toLocalIterator():
+    for item_id, text in items:
         cost = len(text) + len(item_id or "")
-        if part and size + cost > PART_BYTES:
+        if size and cost and size + cost > PART_BYTES:
             yield part
             part, size = [], 0
-        part.append((item_id, bytes(text)))
+        part.append((item_id, text))
         size += cost
-    yield part
+    if part:
+        yield part
+
+
+def _build(window: int, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    items = (item for batch in batches for item in zip(*batch.to_pydict().values()))
+    for index, part in enumerate(_parts(items)):
+        number = index * tasks + TaskContext.get().partitionId()
+        packed = zlib.compress(cloudpickle.dumps(build_tables(part, window)), 1)
+        for start in range(0, len(packed), PIECE_BYTES):
+            yield pa.record_batch({"part": [number], "start": [start], "piece": [packed[start : start + PIECE_BYTES]]})
+
+
+def _stored_tables(benchmark: DataFrame, window: int) -> DataFrame:
+    """The packed tables of every part, in pieces. An added item without words makes sure that there is a part."""
+    send_with_tasks(__package__)
+    items = benchmark.selectExpr("CAST(item_id AS string) AS item_id", "CAST(text AS binary) AS text")
+    blank = benchmark.sparkSession.sql("SELECT CAST(NULL AS string), X''")
+    items = items.dropna(subset="text").union(blank).distinct()
+    size = total(items, "length(text) + coalesce(length(item_id), 0)")
+    tasks = 1 if size <= PART_BYTES else math.ceil(size / (PART_FILL * PART_BYTES))
+    built = items.repartition(tasks).mapInArrow(partial(_build, window, tasks), "part long, start long, piece binary")
+    return stored(built, "benchmark-tables")
+
 
+def _broadcast(tables: DataFrame, part: int) -> Broadcast:
+    pieces = tables.where(F.col("part") == part).toArrow().sort_by("start")["piece"]
+    return tables.sparkSession.sparkContext.broadcast({"packed": b"".join(pieces.to_pylist())})
 
-def _searches(benchmark: DataFrame, window: int) -> list[Column]:
-    """What each part of the benchmark finds in the column ``text``."""
 
-    def findings(tables: Callable[[], Tables]) -> Column:
-        return per_text(F.col("text"), lambda texts: search(tables(), texts), FINDINGS, SEARCH_BYTES)
+def _findings(sent: Broadcast) -> Column:
+    """What a part of the benchmark finds in the column ``text``. Each Python worker unpacks its tables once."""
 
-    return [findings(per_worker(benchmark.sparkSession, build_tables(part, window))) for part in _parts(benchmark)]
+    def find(texts: Texts) -> pa.StructArray:
+        if "packed" in sent.value:
+            sent.value["tables"] = cloudpickle.loads(zlib.decompress(sent.value.pop("packed")))
+        return search(sent.value["tables"], texts)
+
+    return per_text(F.col("text"), find, FINDINGS, SEARCH_BYTES)
+
+
+def _in_passes(
+    rows: DataFrame, benchmark: DataFrame, window: int, step: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """The rows after a ``step`` with the findings of each part of the benchmark."""
+    tables, earlier = _stored_tables(benchmark, window), []
+    *others, last = sorted(row.part for row in tables.where("start = 0").select("part").collect())
+    for part in others:
+        sent = _broadcast(tables, part)
+        rows = stored(step(rows, _findings(sent)), "benchmark-pass")
+        sent.destroy()
+        release(*earlier)
+        earlier = [rows]
+    sent = _broadcast(tables, last)
+    release(tables)
+    return step(rows, _findings(sent))
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -167,23 +224,19 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     shorter item. Words are runs of ASCII letters, digits and non-ASCII characters, and A-Z equal a-z. Null texts
     have no words. Ids are distinct and sorted as strings; an item without one hits words but is not listed.
     """
-    first, *others = _searches(benchmark, window)
-    rows, earlier = documents.select("doc_id", "text", first.alias("found")).select("doc_id", "text", "found.*"), []
-    for found in others:
-        table = stored(rows, "benchmark-overlap")
-        release(*earlier)
+
+    def unite(rows: DataFrame, found: Column) -> DataFrame:
+        searched = rows.withColumn("found", found)
+        if "hit_words" not in rows.columns:
+            return searched.select("doc_id", "text", "found.*")
         united = {name: F.array_union(name, f"found.{name}") for name in ("hit_words", "item_ids")}
-        rows, earlier = table.withColumn("found", found).withColumns(united).drop("found"), [table]
+        return searched.withColumns(united).drop("found")
+
+    rows = _in_passes(documents.select("doc_id", "text"), benchmark, window, unite)
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
     return rows.select("doc_id", "n_words", F.sort_array("hit_words").alias("hit_words"), item_ids.alias("item_ids"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows without any hit word, with all their columns."""
-    first, *others = _searches(benchmark, window)
-    rows, earlier = documents.where(F.size(first["hit_words"]) == 0), []
-    for found in others:
-        table = stored(rows, "decontaminated")
-        release(*earlier)
-        rows, earlier = table.where(F.size(found["hit_words"]) == 0), [table]
-    return rows
+    return _in_passes(documents, benchmark, window, lambda rows, found: rows.where(F.size(found["hit_words"]) == 0))
