@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from mirante.llm.decontamination import benchmark_overlap
 from mirante.llm.exact_dedup import exact_copies
 from mirante.llm.html_text import extract_main_text
+from mirante.llm.infilling import fill_in_middle, restored
 from mirante.llm.jaccard import jaccard_join
 from mirante.llm.licenses import scan_licenses
+from mirante.llm.line_dedup import remove_repeated_lines
+from mirante.llm.negatives import mine_hard_negatives
 from mirante.llm.packing import best_fit_pack, token_pieces
 from mirante.llm.quality import Model, quality_score, train
 from mirante.llm.suffix_dedup import remove_repeated_passages
@@ -30,6 +33,9 @@ LEAST_QUALITY = 0.3
 COUNTING_TOKENIZER, TOKEN_LIMIT = "word_bpe_49k.json", 2048
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 2
 
+# One embedding in this many is an anchor.
+ANCHOR_SPACING = 100
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the URL rules, and block the aliases of blocked pages."""
@@ -119,6 +125,31 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies(read_corpus(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of every document without the long lines that five or more documents share."""
+    return remove_repeated_lines(read_corpus(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_lines", "bigint(size(dropped)) AS n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange nine in ten documents for fill-in-the-middle training, with digests that show nothing was lost."""
+    samples = fill_in_middle(read_corpus(spark, data_dir, "documents"))
+    original = restored(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(original, 256)}
+    return samples.withColumns(digests).drop("output")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Anchors, positives and hard negatives for every hundredth id."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every hundredth embedding its best matches, and the rows of other labels that come close to them."""
+    return training_triples(read_corpus(spark, data_dir, "embeddings"))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -132,5 +163,8 @@ JOBS = {
         contamination_report,
         document_token_counts,
         packed_pieces,
+        repeated_lines,
+        infilling_samples,
+        hard_negatives,
     )
 }

@@ -52,3 +52,62 @@ SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n
        count(word) > 0 AS contaminated
 FROM worded LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id
 """
+
+REPEATED_LINES = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), shared AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id != keeper) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (doc_id = coalesce(keeper, doc_id)), ''))
+           AS kept_sha256
+FROM keyed LEFT JOIN shared USING (key) GROUP BY doc_id
+"""
+
+INFILLING_SAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens,
+           len(tokens) AS n, [('0x' || sha256('1:' || doc_id)[pos:pos + 7])::BIGINT FOR pos IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(tokens[1:low], ''), '') AS prefix,
+           coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(tokens[high + 1:], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same,
+           list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id % 100 = 0 AND anchor.vec_id != other.vec_id
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT same AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score QUALIFY rank <= 5
+"""

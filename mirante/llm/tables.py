@@ -17,7 +17,7 @@ SPACE_SAVING = {
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``documents``, ``pages``, ``labels`` or ``benchmark`` of a folder, with all columns that their files have."""
+    """The ``documents``, ``pages``, ``labels``, ``benchmark`` or ``embeddings`` of a folder, with all their columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -9,6 +9,6 @@ from tests.compare import assert_same_table
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         assert_same_table(result.toArrow(), connection.sql(statement).to_arrow_table())
