@@ -25,6 +25,11 @@ def to_number(text: Column | str) -> Column:
     return F.when(_is_number(text, "."), F.trim(text).try_cast("double"))
 
 
+def whole_number(text: Column | str, data_type: str = "bigint") -> Column:
+    """Read an optional sign and ASCII digits between spaces. A bare cast would also overlook tabs and line breaks."""
+    return F.when(F.rlike(text, F.lit(r"^ *+[+-]?\d++ *+\z")), F.trim(text).try_cast(data_type))
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """Hold a value, which must not be null, within two bounds."""
     return F.greatest(F.lit(lowest), F.least(value, F.lit(highest)))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,16 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
+def counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
+    """Count rows, or those that meet a condition, while they pass by, instead of in a scan of their own.
+
+    Returns the rows, and a function that gives the count once an action on them has ended.
+    """
+    observation = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return rows.observe(observation, count.alias("rows")), lambda: observation.get["rows"]
+
+
 def scatter(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are few but costly. Adaptive execution goes by bytes and would put them in one task."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

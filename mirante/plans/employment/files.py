@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.plans.employment.codebooks import HOME_STATE
 from mirante.plans.employment.enriched import enrich_ledger, publish_enriched, read_name_lists
 from mirante.plans.employment.ledger import (
     SOURCE_HEADINGS,
@@ -15,9 +16,11 @@ from mirante.plans.employment.ledger import (
     reverse_cancelled,
     tag_feeds,
 )
+from mirante.plans.employment.measures import balance
 from mirante.sinks.publish import DEFAULT_RUN_DATE, output_root, sink_report
-from mirante.sources.delimited import SEPARATOR, DelimitedFiles, header_problem, missing_headings, split_fields
+from mirante.sources.delimited import DelimitedFiles, header_problem, missing_headings, split_fields
 from mirante.sources.lines import cut_blocks, decoded, filled_lines, first_line, first_lines, read_blocks
+from mirante.sources.records import SEPARATOR
 from mirante.sources.tables import MOVEMENT_COLUMNS, read_table
 from mirante.sources.tree import FileTree
 from mirante.workspace import materialize
@@ -26,25 +29,31 @@ AREA = "employment"
 NULL_TOKENS = ("NA", "nan")
 
 
-def open_movement_files(spark: SparkSession, landing_dir: str) -> tuple[DelimitedFiles, DataFrame]:
+def open_movement_files(landing: FileTree) -> tuple[DelimitedFiles, DataFrame]:
     """The delivered files, and the headers of those that name a feed, with the ``problem`` of each unsound one."""
-    delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.txt"))
+    delivered = DelimitedFiles(landing.part(AREA, ".txt"))
     problem = F.coalesce(naming_problem("file_path"), header_problem(SOURCE_HEADINGS.values()))
     return delivered, delivered.headers.where(names_a_feed("file_path")).withColumn("problem", problem)
 
 
-def _ledger_of(delivered: DelimitedFiles, files: DataFrame) -> DataFrame:
-    records = delivered.read(SOURCE_HEADINGS, tag_feeds(files.where("problem IS NULL"), "file_path"), NULL_TOKENS)
-    typed = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in MOVEMENT_COLUMNS.items())
-    return reverse_cancelled(records.selectExpr("file_path", *typed, "tipo"))
+def ledger_of(delivered: DelimitedFiles, files: DataFrame, state: int | None) -> DataFrame:
+    """The signed ledger of the sound files. The records of other states never leave the reader."""
+    sound = tag_feeds(files.where("problem IS NULL"), "file_path")
+    in_state = None if state is None else F.col("uf") == state
+    records = delivered.read(SOURCE_HEADINGS, sound, NULL_TOKENS, types=MOVEMENT_COLUMNS, where=in_state)
+    return reverse_cancelled(records.select("file_path", *MOVEMENT_COLUMNS, "tipo"))
 
 
 def employment_ledger_from_files(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    state: int | None = None,
 ) -> DataFrame:
-    """Publish the signed ledger straight from the text files below ``landing_dir/employment``."""
-    delivered, files = open_movement_files(spark, landing_dir)
-    ledger = _ledger_of(delivered, files)
+    """Publish the signed ledger, of all states or of one, from the files below ``landing_dir/employment``."""
+    delivered, files = open_movement_files(FileTree(spark, landing_dir, AREA))
+    ledger = ledger_of(delivered, files, state)
     publish_ledger(ledger, files, output_root(spark, output_dir), run_date)
     return ledger
 
@@ -56,16 +65,24 @@ def employment_enriched_from_files(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     mirror_dirs: Sequence[str] | None = None,
+    state: int | None = None,
 ) -> DataFrame:
-    """Publish the labelled ledger straight from the text files below ``landing_dir/employment``."""
-    delivered, files = open_movement_files(spark, landing_dir)
-    enriched = enrich_ledger(_ledger_of(delivered, files), read_name_lists(spark, data_dir), keep=["file_path"])
+    """Publish the labelled ledger, of all states or of one, from the files below ``landing_dir/employment``."""
+    delivered, files = open_movement_files(FileTree(spark, landing_dir, AREA))
+    enriched = enrich_ledger(ledger_of(delivered, files, state), read_name_lists(spark, data_dir), keep=["file_path"])
     root = output_root(spark, output_dir)
     sink_report(files, ["file_path"], root, "employment_enriched")
     publish_enriched(enriched, root, mirror_dirs, run_date)
     return enriched
 
 
+def delivery_balance_preview(spark: SparkSession, landing_dir: str, state: int = HOME_STATE) -> DataFrame:
+    """Show what each file below ``landing_dir/employment`` would add to one state's months, before it is imported."""
+    ledger = ledger_of(*open_movement_files(FileTree(spark, landing_dir, AREA)), state)
+    months = ledger.groupBy("file_path", "tipo", "competenciamov")
+    return months.agg(F.count("*").alias("movements"), balance().alias("saldo"))
+
+
 def _separators(line: str) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
 

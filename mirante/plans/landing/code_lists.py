@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.codes import pad_code
+from mirante.functions.numbers import whole_number
 from mirante.functions.text import base_name
 from mirante.operators.lookups import attach_by_block, lookup
 from mirante.operators.ordered import block_of, number_rows
@@ -115,7 +116,7 @@ def _data_rows(records: DataFrame, layouts: DataFrame) -> DataFrame:
     texts = placed.withColumn("texts", F.expr("transform(positions, at -> get(cells, at))"))
     values = F.transform(
         "texts",
-        lambda text, at: F.when(F.get("is_whole", at), text.try_cast("bigint").cast("string"))
+        lambda text, at: F.when(F.get("is_whole", at), whole_number(text).cast("string"))
         .when((at == 0) & (F.col("list_name") == "activity_subclasses"), pad_code(text))
         .otherwise(text),
     )

@@ -7,33 +7,31 @@ from pyspark.sql import functions as F
 
 from mirante import folders
 from mirante.functions.months import is_month_text
-from mirante.functions.text import base_name, strip_suffix
+from mirante.functions.text import base_name
 from mirante.operators.lookups import attach_by_block
 from mirante.operators.ordered import ARRIVAL, block_of, number_arrivals, number_rows
-from mirante.operators.reshape import promote_header
 from mirante.operators.tasks import run_together
 from mirante.plans.employment import files as employment
 from mirante.plans.employment.ledger import SOURCE_HEADINGS
 from mirante.plans.providers import files as registry
-from mirante.plans.providers.registry import ENTRY_HEADINGS
 from mirante.plans.revenue import outputs as revenue
 from mirante.plans.services import index as services
 from mirante.plans.wellbeing import indicators as wellbeing
 from mirante.sinks.publish import sink_report, sink_table
 from mirante.sources.responses import scan_saved_responses
-from mirante.sources.tables import as_table, table_path
+from mirante.sources.tables import MOVEMENT_COLUMNS, as_table, table_path
 from mirante.sources.tree import FileTree
-from mirante.sources.workbooks import scan_workbook_sheets, sound_rows
+from mirante.sources.workbooks import sound_rows
 from mirante.workspace import materialize
 
 
-def _movements(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+def _movements(landing: FileTree, root: str) -> DataFrame:
     """The month of release is the first number of exactly six digits in the file's name."""
-    delivered, files = employment.open_movement_files(spark, landing_dir)
+    delivered, files = employment.open_movement_files(landing)
     sink_report(files, ["file_path"], root, "job_movements")
     digits = F.regexp_extract(base_name("file_path"), r"(?<!\d)\d{6}(?!\d)", 0)
     sound = files.where("problem IS NULL").withColumn("competenciadec", F.when(is_month_text(digits), digits))
-    records = delivered.read(SOURCE_HEADINGS, sound, employment.NULL_TOKENS, numbered=True)
+    records = delivered.read(SOURCE_HEADINGS, sound, employment.NULL_TOKENS, numbered=True, types=MOVEMENT_COLUMNS)
     return records.withColumns({"source_file": F.col("file_path"), "line_no": F.col("record_no")})
 
 
@@ -41,39 +39,34 @@ def _last_quarter_end(moment: str) -> Column:
     return F.trunc(F.to_date(moment) + 1, "quarter") - 1
 
 
-def _providers(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+def _providers(landing: FileTree, root: str) -> DataFrame:
     """Entries from workbooks and from text files. They belong to the last quarter that had ended when they came."""
-    sheets = materialize(registry.scan_registry_archives(spark, landing_dir), "sheet-rows")
+    sheets = materialize(registry.scan_registry_archives(landing), "sheet-rows")
     sink_report(sheets, ["file_path", "member_name"], root, "provider_rows")
-    in_archives = promote_header(sound_rows(sheets, registry.MEMBER), registry.MEMBER, registry.KNOWN_HEADINGS)
-    in_text = registry.open_category_files(spark, landing_dir).read(registry.KNOWN_HEADINGS, None, registry.NULL_TOKENS)
-    as_member = F.concat(strip_suffix(base_name("file_path"), ".csv"), F.lit(".xlsx"))
-    in_text = in_text.withColumns({"member_no": F.lit(0), "member_name": as_member, "row_no": F.col("record_no")})
-
-    typed = {"certificado": F.col("certificado").try_cast("bigint"), "edition": _last_quarter_end("received_at")}
-    entries = in_archives.unionByName(in_text, allowMissingColumns=True).withColumns(typed)
-    entries = materialize(entries.dropna(how="all", subset=["certificado", *ENTRY_HEADINGS]), "entries")
-    workbook = [*ARRIVAL, "member_no"]
+    entries = registry.registry_entries(landing, sheets).withColumn("edition", _last_quarter_end("received_at"))
+    entries, workbook = materialize(entries, "entries"), [*ARRIVAL, "member_no"]
     return number_rows(entries, [], [*workbook, "row_no"], F.struct(*workbook, block_of("row_no")), into="row_id")
 
 
-def _revenue(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    workbooks = FileTree(spark, landing_dir, revenue.AREA, "*.xlsx").binaries()
-    decoded = materialize(scan_workbook_sheets(workbooks), "sheet-rows")
+def delivered_sheet_rows(landing: FileTree, root: str) -> DataFrame:
+    """The filled rows of all revenue workbooks, which are numbered in order of arrival. Reports the unreadable ones."""
+    decoded = revenue.scan_revenue_workbooks(landing)
     sink_report(decoded, ["file_path"], root, "revenue_sheet_rows")
     rows = sound_rows(decoded, ["file_path"]).where("size(cells) > 0")
     named = number_arrivals(rows, "workbook_id").withColumn("file_name", base_name("file_path"))
     return attach_by_block(rows, materialize(named, "workbooks"), ARRIVAL, block_of("row_no"))
 
 
-def _indicators(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    delivered, files = wellbeing.open_indicator_files(spark, landing_dir)
+def delivered_indicators(landing: FileTree, root: str) -> DataFrame:
+    """The rows of all well-being files. Reports those that lack a heading."""
+    indicators, files = wellbeing.scan_indicator_files(landing)
     sink_report(files, ["file_path"], root, "wellbeing_indicators")
-    return delivered.read({**wellbeing.INDICATOR_HEADINGS, "area_id": "Área"}, files.where("problem IS NULL"))
+    return indicators
 
 
-def _responses(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
-    files = scan_saved_responses(FileTree(spark, landing_dir, services.AREA, "*.json"))
+def delivered_responses(landing: FileTree, root: str) -> DataFrame:
+    """All saved answers, numbered in order of arrival. Reports the files that are none."""
+    files = scan_saved_responses(landing.part(services.AREA, ".json"))
     sink_report(files, ["file_path"], root, "survey_responses")
     return files.where("problem IS NULL")
 
@@ -82,15 +75,23 @@ def _responses(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
 _IMPORTS = {
     "job_movements": ("line_no", employment.AREA, _movements),
     "provider_rows": ("row_id", registry.AREA, _providers),
-    "revenue_sheet_rows": ("workbook_id", revenue.AREA, _revenue),
-    "wellbeing_indicators": ("area_id", wellbeing.AREA, _indicators),
-    "survey_responses": ("response_id", services.AREA, _responses),
+    "revenue_sheet_rows": ("workbook_id", revenue.AREA, delivered_sheet_rows),
+    "wellbeing_indicators": ("area_id", wellbeing.AREA, delivered_indicators),
+    "survey_responses": ("response_id", services.AREA, delivered_responses),
 }
 
 
-def _import_table(spark: SparkSession, data_dir: str, landing_dir: str, name: str) -> DataFrame:
+def delivered_areas(spark: SparkSession, landing_dir: str) -> dict[str, str]:
+    """The folder of each table that has one in ``landing_dir``. To have none at all is an error."""
+    areas = {name: area for name, (_, area, _) in _IMPORTS.items() if folders.exists(spark, f"{landing_dir}/{area}")}
+    if not areas:
+        raise FileNotFoundError(f"{landing_dir} has no folder of deliveries.")
+    return areas
+
+
+def _import_table(landing: FileTree, data_dir: str, name: str) -> DataFrame:
     id_column, _, read = _IMPORTS[name]
-    table = sink_table(as_table(read(spark, landing_dir, data_dir), name, *ARRIVAL), table_path(data_dir, name))
+    table = sink_table(as_table(read(landing, data_dir), name, *ARRIVAL), table_path(data_dir, name))
     shown = table.drop(id_column, "source_file", "fetched_at", *ARRIVAL).columns
     fields = F.concat(*(F.col(name) if name == "cells" else F.array(F.col(name).cast("string")) for name in shown))
     rows = table.select(F.lit(name), "file_path", "received_at", id_column, F.array_join(fields, "|", ""))
@@ -104,8 +105,6 @@ def import_deliveries(spark: SparkSession, data_dir: str, landing_dir: str) -> D
     are stored uncleaned, with their file's path and arrival after the table's own columns. Unreadable files are
     reported in ``data_dir/rejected``. Returns every stored row: its table, file, id, and other fields joined by ``|``.
     """
-    present = [name for name, (_, area, _) in _IMPORTS.items() if folders.exists(spark, f"{landing_dir}/{area}")]
-    if not present:
-        raise FileNotFoundError(f"{landing_dir} has no folder of deliveries.")
-    imports = (partial(_import_table, spark, data_dir, landing_dir, name) for name in present)
+    trees = {name: FileTree(spark, landing_dir, area) for name, area in delivered_areas(spark, landing_dir).items()}
+    imports = (partial(_import_table, landing, data_dir, name) for name, landing in trees.items())
     return reduce(DataFrame.union, run_together(spark, *imports))

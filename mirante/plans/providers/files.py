@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.functions.numbers import whole_number
 from mirante.functions.text import base_name, strip_suffix
 from mirante.operators.reshape import promote_header
 from mirante.operators.tasks import scatter
 from mirante.plans.providers.registry import ENTRY_HEADINGS, build_directory, publish_directory
 from mirante.sinks.publish import DEFAULT_RUN_DATE, distinct_headings, output_root, sink_report, sink_table
-from mirante.sources.archives import scan_zip_members
+from mirante.sources.archives import list_zip_members, tree_sources
 from mirante.sources.delimited import DelimitedFiles
 from mirante.sources.tables import read_table
 from mirante.sources.tree import FileTree
@@ -23,18 +24,17 @@ NULL_TOKENS = ("NA",)
 KNOWN_HEADINGS = {"certificado": "Número do Certificado", **ENTRY_HEADINGS, "leitos": "Leitos", "idiomas": "Idiomas"}
 
 
-def scan_registry_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
+def scan_registry_archives(landing: FileTree) -> DataFrame:
     """The first-sheet rows of every workbook in the archives, and a ``problem`` row for whatever is unreadable.
 
-    The members are shuffled between the two steps, so that one large archive is decoded by many tasks.
+    Only the places of the members are shuffled, and each is fetched by the task that decodes it.
     """
-    members = scan_zip_members(FileTree(spark, landing_dir, AREA, "*.zip").binaries(), suffix=".xlsx")
-    members = members.withColumn("member_name", base_name("member_name"))
-    workbooks = members.where("member_name IS NULL OR NOT startswith(member_name, '~')")
-    shuffled = scatter(workbooks.withColumnRenamed("problem", "archive_problem"), *MEMBER)
-    rows = scan_workbook_sheets(shuffled, FIRST_SHEET)
-    problem = F.coalesce("archive_problem", "problem").alias("problem")
-    return rows.select("file_path", "received_at", "member_no", "member_name", "row_no", "cells", problem)
+    archives = scatter(tree_sources(landing.part(AREA, ".zip")), "file_path")
+    members = list_zip_members(archives, ".xlsx").drop("size_bytes").withColumn("member_name", base_name("member_name"))
+    members = materialize(members.where("member_name IS NULL OR NOT startswith(member_name, '~')"), "members")
+    rows = scan_workbook_sheets(scatter(members.where("problem IS NULL").drop("problem"), *MEMBER), FIRST_SHEET)
+    unlisted = members.dropna(subset="problem").drop("source")
+    return rows.drop("sheet_no", "sheet").unionByName(unlisted, allowMissingColumns=True)
 
 
 def provider_registry_from_archives(
@@ -47,7 +47,7 @@ def provider_registry_from_archives(
     """Publish the provider directory straight from the ZIP archives below ``landing_dir/registry``."""
     root = output_root(spark, output_dir)
     # The raw rows hold the guides' contacts, so they are cached but never written.
-    with persisted(scan_registry_archives(spark, landing_dir)) as rows:
+    with persisted(scan_registry_archives(FileTree(spark, landing_dir, AREA))) as rows:
         sink_report(rows, ["file_path", "member_name"], root, "provider_registry")
         entries = promote_header(sound_rows(rows, MEMBER), MEMBER, ENTRY_HEADINGS)
         origin = ["file_path", "member_name", "row_no", "codibge"]
@@ -57,8 +57,18 @@ def provider_registry_from_archives(
     return directory
 
 
-def open_category_files(spark: SparkSession, landing_dir: str) -> DelimitedFiles:
-    return DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.csv"), multiline=True)
+def open_category_files(landing: FileTree) -> DelimitedFiles:
+    return DelimitedFiles(landing.part(AREA, ".csv"), multiline=True)
+
+
+def registry_entries(landing: FileTree, sheet_rows: DataFrame) -> DataFrame:
+    """The entries that are not blank, from the rows of ``scan_registry_archives`` and from the category files."""
+    in_archives = promote_header(sound_rows(sheet_rows, MEMBER), MEMBER, KNOWN_HEADINGS)
+    in_text = open_category_files(landing).read(KNOWN_HEADINGS, None, NULL_TOKENS)
+    as_member = F.concat(strip_suffix(base_name("file_path"), ".csv"), F.lit(".xlsx"))
+    in_text = in_text.withColumns({"member_no": F.lit(0), "member_name": as_member, "row_no": F.col("record_no")})
+    entries = in_archives.unionByName(in_text.drop("record_no")).withColumn("certificado", whole_number("certificado"))
+    return entries.dropna(how="all", subset=["certificado", *ENTRY_HEADINGS])
 
 
 def provider_csv_stack(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +76,7 @@ def provider_csv_stack(spark: SparkSession, landing_dir: str, output_dir: str |
 
     The known headings get their usual column names and are returned. Others are stored under their own.
     """
-    delivered = open_category_files(spark, landing_dir)
+    delivered = open_category_files(FileTree(spark, landing_dir, AREA))
     known = ["file_path", "record_no", "categoria", *KNOWN_HEADINGS]
     new_headings = [heading for heading in delivered.all_headings() if heading not in KNOWN_HEADINGS.values()]
     others = {f"other_{number}": heading for number, heading in enumerate(new_headings)}

@@ -1,12 +1,15 @@
 """The three published revenue tables, from stored sheet rows or straight from workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.operators.reshape import transpose_table
-from mirante.operators.tasks import run_together
+from mirante.operators.tasks import run_together, scatter
 from mirante.plans.revenue import sheets
 from mirante.sinks.publish import output_root, sink_delimited, sink_report
+from mirante.sources.archives import tree_sources
 from mirante.sources.tables import further_headings, read_code_list, read_table
 from mirante.sources.tree import FileTree
 from mirante.sources.workbooks import scan_workbook_sheets, sound_rows
@@ -79,10 +82,10 @@ def revenue_by_tax(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_by_tax(sheets.read_sheet_rows(spark, data_dir), output_root(spark, output_dir))
 
 
-def scan_revenue_workbooks(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The rows of the three sheets by ``file_path``, decoded once; a workbook that lacks one has a ``problem``."""
-    workbooks = FileTree(spark, landing_dir, AREA, "*.xlsx").binaries()
-    return materialize(scan_workbook_sheets(workbooks, sheets.SHEETS, required=sheets.SHEETS), "sheet-rows")
+def scan_revenue_workbooks(landing: FileTree, only: Sequence[str] | None = None) -> DataFrame:
+    """The rows of all sheets by ``file_path``, decoded once, or ``only`` those of some that each workbook must have."""
+    workbooks = scatter(tree_sources(landing.part(AREA, ".xlsx")), "file_path")
+    return materialize(scan_workbook_sheets(workbooks, only, required=only or ()), "sheet-rows")
 
 
 def revenue_from_workbooks(
@@ -92,7 +95,7 @@ def revenue_from_workbooks(
 
     Returns the three stacked, as file_path, sheet, periodo, item, label and valor.
     """
-    decoded = scan_revenue_workbooks(spark, landing_dir)
+    decoded = scan_revenue_workbooks(FileTree(spark, landing_dir, AREA), sheets.SHEETS)
     rows = sound_rows(decoded, ["file_path"]).withColumnRenamed("file_path", "workbook_id")
     root = output_root(spark, output_dir)
     by_activity, by_town, by_tax, _ = run_together(

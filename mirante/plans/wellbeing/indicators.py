@@ -7,7 +7,7 @@ from mirante.functions.numbers import parse_decimal_comma
 from mirante.operators.lookups import lookup
 from mirante.sinks.publish import output_root, sink_delimited, sink_report
 from mirante.sources.delimited import DelimitedFiles, header_problem
-from mirante.sources.tables import read_table
+from mirante.sources.tables import read_table, table_fields
 from mirante.sources.tree import FileTree
 
 AREA = "wellbeing"
@@ -47,23 +47,22 @@ def wellbeing_by_region(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish_indicators(read_indicators(spark, data_dir), towns, root).select(*PUBLISHED_HEADINGS)
 
 
-def open_indicator_files(spark: SparkSession, landing_dir: str) -> tuple[DelimitedFiles, DataFrame]:
-    """The delivered files, and their headers with the ``problem`` of each unsound one."""
-    delivered = DelimitedFiles(FileTree(spark, landing_dir, AREA, "*.csv"), encoding="ISO-8859-1")
-    return delivered, delivered.headers.withColumn("problem", header_problem(INDICATOR_HEADINGS.values()))
+def scan_indicator_files(landing: FileTree) -> tuple[DataFrame, DataFrame]:
+    """The indicators in the sound files, and the headers of all files with the ``problem`` of each unsound one."""
+    delivered = DelimitedFiles(landing.part(AREA, ".csv"), encoding="ISO-8859-1")
+    files = delivered.headers.withColumn("problem", header_problem(INDICATOR_HEADINGS.values()))
+    headings, types = {**INDICATOR_HEADINGS, "area_id": "Área"}, table_fields("wellbeing_indicators")
+    return delivered.read(headings, files.where("problem IS NULL"), types=types), files
 
 
 def wellbeing_from_files(
     spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the indicators straight from the Latin-1 files below ``landing_dir/wellbeing``."""
-    delivered, files = open_indicator_files(spark, landing_dir)
+    indicators, files = scan_indicator_files(FileTree(spark, landing_dir, AREA))
     root = output_root(spark, output_dir)
     sink_report(files, ["file_path"], root, "wellbeing_by_region")
-
-    records = delivered.read(INDICATOR_HEADINGS, files.where("problem IS NULL"))
-    typed = records.withColumns({"ano": F.col("ano").try_cast("int"), "codibge": F.col("codibge").try_cast("bigint")})
-    published = publish_indicators(typed, read_table(spark, data_dir, "municipalities"), root)
+    published = publish_indicators(indicators, read_table(spark, data_dir, "municipalities"), root)
     return published.select("file_path", *PUBLISHED_HEADINGS)
 
 

@@ -14,7 +14,7 @@ from mirante import folders
 from mirante.functions.numbers import sum_or_zero
 from mirante.operators.tasks import scatter
 from mirante.sources.delimited import DIALECT
-from mirante.sources.tree import open_file_system
+from mirante.sources.storage import open_file_system
 from mirante.sources.unpacking import unpack
 from mirante.workspace import materialize, new_folder, release
 

@@ -1,14 +1,89 @@
-"""Members of ZIP archives, unpacked in memory so that no file is left behind."""
+"""ZIP archives, read by range: one task reads an archive's directory, and any task can then fetch any member.
 
+Both steps pass a ``source`` column, which says where some bytes are: in a file, or in a value at hand, and there
+within a chain of ``members``. A member's source is as good as a file's, so a workbook inside an archive is opened
+like any other. Nothing is unpacked to disk.
+"""
+
+import io
 from collections.abc import Iterator
-from io import BytesIO
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from contextlib import contextmanager
+from typing import BinaryIO
+from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mirante.operators.lookups import lookup
+from mirante.operators.tasks import scatter
+from mirante.sources.storage import open_file
+from mirante.sources.tree import FileTree
 from mirante.sources.unpacking import DAMAGED, describe, unpack
+from mirante.workspace import materialize
+
+SOURCE = """struct<folder: string, path: string, content: binary,
+    members: array<struct<offset: bigint, packed: bigint, size: bigint, method: int, flags: int, crc: bigint>>>"""
+
+# A member that is itself an archive is held in memory up to this size. A larger one is unpacked anew to seek back.
+BUFFERED_BYTES = 32 * 2**20
+
+# From the ZIP specification: a member's header, and the flags for encryption and for a name in UTF-8.
+_HEADER_MARK, _HEADER_BYTES = b"PK\3\4", 30
+_ENCRYPTED_FLAG, _UTF8_NAME_FLAG = 0x1, 0x800
+
+
+def tree_sources(tree: FileTree) -> DataFrame:
+    """``file_path``, ``received_at`` and the ``source`` of every file of a tree. No file is read."""
+    source = F.struct(F.lit(tree.root), "file_path", F.lit(None), F.array()).cast(SOURCE)
+    return tree.listing.select("file_path", "received_at", source.alias("source"))
+
+
+def as_sources(files: DataFrame) -> DataFrame:
+    """Files that have a ``source`` already, or whose ``content`` becomes one."""
+    source = F.struct(F.lit(None), F.lit(None), "content", F.array()).cast(SOURCE)
+    return files if "source" in files.columns else files.withColumn("source", source).drop("content")
+
+
+def _read_header(archive: BinaryIO, offset: int) -> bytes:
+    """The header before a member's data. Its fixed part ends in the lengths of the two fields that follow."""
+    archive.seek(offset)
+    header = archive.read(_HEADER_BYTES)
+    if len(header) < _HEADER_BYTES or not header.startswith(_HEADER_MARK):
+        raise BadZipFile("a member is not where the directory says")
+    return header + archive.read(int.from_bytes(header[-4:-2], "little") + int.from_bytes(header[-2:], "little"))
+
+
+def _open_member(archive: BinaryIO, offset: int, packed: int, size: int, method: int, flags: int, crc: int) -> BinaryIO:
+    if flags & _ENCRYPTED_FLAG:
+        raise BadZipFile("a member is encrypted")
+    _read_header(archive, offset)
+    entry = ZipInfo("member")
+    entry.compress_size, entry.file_size, entry.compress_type, entry.CRC = packed, size, method, crc
+    return ZipExtFile(archive, "rb", entry)
+
 
-_UTF8_NAME_FLAG = 0x800
+@contextmanager
+def open_source(source: dict, seeking: bool = False) -> Iterator[BinaryIO]:
+    """The bytes of a source as a stream. A member's checksum is verified when its end is read."""
+    content = source["content"]
+    with open_file(source["folder"], source["path"]) if content is None else io.BytesIO(content) as stream:
+        for member in source["members"]:
+            stream = _open_member(stream, **member)
+            if seeking and member["size"] <= BUFFERED_BYTES:
+                stream = io.BytesIO(stream.read())
+        yield stream
+
+
+def member_source(source: dict, archive: BinaryIO, entry: ZipInfo) -> dict:
+    """The source of a member of an open archive. Without a file to go back to, it takes its packed bytes along."""
+    place = {"packed": entry.compress_size, "size": entry.file_size, "crc": entry.CRC}
+    place |= {"offset": entry.header_offset, "method": entry.compress_type, "flags": entry.flag_bits}
+    if max(place.values()) >= 2**62:
+        raise BadZipFile("the directory holds an impossible size")
+    if source["content"] is None:
+        return source | {"members": [*source["members"], place]}
+    packed = _read_header(archive, entry.header_offset) + archive.read(entry.compress_size)
+    return {"content": packed, "members": [place | {"offset": 0}]}
 
 
 def _stored_name(entry: ZipInfo) -> str:
@@ -21,32 +96,61 @@ def _stored_name(entry: ZipInfo) -> str:
         return entry.filename
 
 
-def _members(content: bytes, suffix: str, all_or_nothing: bool) -> Iterator[dict]:
+def _directory(source: dict) -> Iterator[dict]:
     try:
-        archive = ZipFile(BytesIO(content))
-        if all_or_nothing and (damaged := archive.testzip()):
-            raise BadZipFile(f"member {damaged} is damaged")
+        with open_source(source, seeking=True) as archive:
+            files = (entry for entry in ZipFile(archive).infolist() if not entry.is_dir())
+            for number, entry in enumerate(files, start=1):
+                member = {"member_no": number, "member_name": _stored_name(entry)}
+                try:
+                    member |= {"source": member_source(source, archive, entry), "size_bytes": entry.file_size}
+                except DAMAGED as error:
+                    member["problem"] = describe(error)
+                yield member
     except DAMAGED as error:
         yield {"member_no": 0, "problem": describe(error)}
-        return
-    for number, entry in enumerate((entry for entry in archive.infolist() if not entry.is_dir()), start=1):
-        member = {"member_no": number, "member_name": _stored_name(entry)}
-        if member["member_name"].endswith(suffix):
-            try:
-                member["content"] = archive.read(entry)
-            except DAMAGED as error:
-                member["problem"] = describe(error)
-            yield member
+
+
+def list_zip_members(archives: DataFrame, suffix: str = "") -> DataFrame:
+    """The files whose names end in ``suffix`` in each archive: member_no, member_name, size_bytes, source, problem.
+
+    Only the directory at an archive's end is read. If that fails, there is one row with ``member_no`` 0.
+    """
+    columns = f"member_no int, member_name string, size_bytes bigint, source {SOURCE}, problem string"
+    members = unpack(as_sources(archives), _directory, columns, "source")
+    return members.where(F.isnull("member_name") | F.col("member_name").endswith(suffix))
+
+
+def _fetch(member: dict, keep: bool) -> Iterator[dict]:
+    found = {"problem": member["problem"]}
+    try:
+        if member["source"]:
+            with open_source(member["source"]) as stream:
+                found["content"] = stream.read() if keep else None
+                while stream.read(2**20):
+                    pass
+    except DAMAGED as error:
+        found = {"problem": describe(error)}
+    yield found
+
+
+def _fetched(members: DataFrame, archive: list[str], keep: bool) -> DataFrame:
+    requests = members.select(*archive, "member_no", "member_name", F.struct("source", "problem").alias("_member"))
+    dealt = scatter(requests, *archive, "member_no")
+    return unpack(dealt, lambda member: _fetch(member, keep), "content binary, problem string", "_member")
 
 
 def scan_zip_members(archives: DataFrame, suffix: str = "", all_or_nothing: bool = False) -> DataFrame:
     """One row per file in each archive whose name ends in ``suffix``: member_no, member_name, content, problem.
 
-    An unreadable archive gives one row with ``member_no`` 0 and its ``problem``. A damaged member has a
-    ``problem`` instead of content, or with ``all_or_nothing`` makes its whole archive unreadable.
+    Archives have a ``source`` or a ``content``, and other columns that tell them apart. An unreadable archive gives
+    one row with ``member_no`` 0 and its ``problem``. A damaged member has a ``problem`` instead of content, or with
+    ``all_or_nothing`` makes its whole archive unreadable; all members are then verified first.
     """
-    return unpack(
-        archives,
-        lambda content: _members(content, suffix, all_or_nothing),
-        "member_no int, member_name string, content binary, problem string",
-    )
+    members, archive = list_zip_members(archives, suffix), archives.drop("source", "content").columns
+    if not all_or_nothing:
+        return _fetched(members, archive, keep=True)
+    damaged = _fetched(members, archive, keep=False).dropna(subset="problem").groupBy(*archive)
+    failed = materialize(damaged.agg(F.lit(0).alias("member_no"), F.min("problem").alias("problem")), "failed-archives")
+    sound = _fetched(lookup(members, failed.select(*archive), archive, "anti"), archive, keep=True)
+    return sound.unionByName(failed, allowMissingColumns=True)

@@ -1,50 +1,40 @@
 """Headed, semicolon-separated files whose columns differ from file to file."""
 
-import csv
-import io
 from collections.abc import Collection, Iterator, Mapping
 from functools import cached_property, partial
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mirante.operators.reshape import cells_by_position, heading_positions, in_order_of_appearance
-from mirante.sources.lines import filled_lines, first_lines, read_blocks
+from mirante.operators.reshape import heading_positions, in_order_of_appearance
+from mirante.operators.tasks import scatter
+from mirante.sources.lines import block_ranges, first_lines
+from mirante.sources.pushdown import load_blocks
+from mirante.sources.records import QUOTED, SEPARATOR, read_records, record_layout, surveyed
 from mirante.sources.tree import FileTree
 from mirante.workspace import materialize
 
-SEPARATOR = ";"
 DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "header": True}
 RECORDS = "row_no bigint, cells array<string>"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-
 
 def split_fields(line: Column | str) -> Column:
     """The fields of a line, without their quotes."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(rf"({_QUOTED}|[^;]*+);"), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(rf"({QUOTED}|[^;]*+);"), 1)
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+        return F.when(field.startswith('"') & field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)
 
     return F.when(F.contains(line, F.lit('"')), F.transform(fields, unquoted)).otherwise(F.split(line, SEPARATOR))
 
 
 def parse_records(stream: BinaryIO, encoding: str, strict: bool = False) -> Iterator[dict]:
-    """The ``RECORDS`` of a file whose quoted fields may hold line breaks, from 1. Empty lines are no records.
-
-    With ``strict``, bytes that are not in the encoding and a quote that is left open are errors.
-    """
-    csv.field_size_limit(2**31 - 1)
-    codec = "utf-8-sig" if encoding == "UTF-8" else encoding
-    text = io.TextIOWrapper(stream, codec, "strict" if strict else "replace", newline="")
-    try:
-        for row_no, fields in enumerate(filter(None, csv.reader(text, delimiter=SEPARATOR, strict=strict)), start=1):
-            yield {"row_no": row_no, "cells": [field or None for field in fields]}
-    finally:
-        text.detach()
+    """A whole file as ``RECORDS``, numbered from 1, in which empty fields are null."""
+    for row_no, fields in enumerate(read_records(stream, encoding, strict), start=1):
+        yield {"row_no": row_no, "cells": [field or None for field in fields]}
 
 
 def missing_headings(required: Collection[str]) -> Column:
@@ -66,7 +56,8 @@ class DelimitedFiles:
     Each file's first record is read by itself. The positions of the wanted columns then travel with the requests
     for the file's blocks, so one plan reads any number of layouts in one pass and without a join.
 
-    Set ``multiline`` only if quoted fields may hold line breaks: such a file cannot be split between tasks.
+    Set ``multiline`` if quoted fields may hold line breaks. Such files are split between tasks too, at the price of
+    a pass that finds where their records start.
     """
 
     def __init__(self, tree: FileTree, encoding: str = "UTF-8", multiline: bool = False):
@@ -96,30 +87,35 @@ class DelimitedFiles:
         files: DataFrame | None = None,
         null_tokens: Collection[str] = (),
         numbered: bool = False,
+        types: Mapping[str, str] | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
-        """One row per record, with a text column for each name in ``headings``. Only empty lines are no records.
+        """One row per record, with a column for each name in ``headings``. Only empty lines are no records.
 
         ``files`` selects rows of ``headers``; columns added to it reach every record of the file. Absent
         headings, missing or empty fields and ``null_tokens`` give null, and surplus fields are ignored.
         ``numbered`` adds ``record_no``, from 1 in each file; ``multiline`` files always get it.
+
+        Columns are text unless ``types`` makes them int or bigint, where all but a whole number that fits is null.
+        ``where`` keeps only some records, and the reader applies as much of it as it can.
         """
         files = self.headers if files is None else files
-        layouts = files.withColumn("positions", heading_positions("headings", headings.values())).drop("headings")
-        if self._multiline:
-            rows = self._tree.read(layouts, partial(parse_records, encoding=self._encoding), RECORDS)
-            records = rows.where("row_no > 1").withColumn("record_no", F.col("row_no") - 1).drop("row_no")
-        else:
-            blocks = read_blocks(self._tree, layouts, self._encoding)
-            lines = _numbered_lines(blocks) if numbered else filled_lines(blocks)
-            records = lines.where("start > 0 OR index > 0").withColumn("cells", split_fields("line"))
-        named = cells_by_position(records.drop("size", "start", "index", "line"), headings)
-        return named.replace(["", *null_tokens], None, list(headings))
-
-
-def _numbered_lines(blocks: DataFrame) -> DataFrame:
-    """Lines with a ``record_no`` that is 0 for the header. One count per block numbers a file without a sort."""
-    blocks = materialize(blocks, "blocks")
-    through_block = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("start"))
-    offsets = filled_lines(blocks).groupBy("file_path", "start").agg((through_block - F.count("*")).alias("record_no"))
-    lines = filled_lines(blocks.join(offsets, ["file_path", "start"]))
-    return lines.withColumn("record_no", F.expr("record_no + index"))
+        positions = heading_positions("headings", headings.values())
+        blocks = block_ranges(files.dropna(subset="headings").withColumn("positions", positions).drop("headings"))
+        columns = [f"`{name}` {(types or {}).get(name, 'string')}" for name in headings]
+        if self._multiline or numbered:
+            blocks = surveyed(self._tree, blocks, record_layout(self._encoding, self._multiline))
+            columns.append("record_no bigint")
+
+        of_file = files.drop("size", "headings").columns
+        dealt = scatter(blocks, "file_path", "start")
+        return load_blocks(
+            dealt.select(*of_file, F.struct(*blocks.drop(*of_file).columns).alias("_block")),
+            StructType.fromDDL(", ".join(columns)),
+            where,
+            root=self._tree.root,
+            fields=list(headings),
+            encoding=self._encoding,
+            multiline=self._multiline,
+            null_tokens=list(null_tokens),
+        )

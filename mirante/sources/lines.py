@@ -1,5 +1,6 @@
 """Text files as blocks of whole lines, so that many tasks can work on one large file."""
 
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -33,19 +34,37 @@ def first_lines(tree: FileTree, encoding: str = "UTF-8") -> DataFrame:
     return starts.withColumn("header", first_line(decoded("content", encoding))).drop("content")
 
 
-def _lines_starting_in(stream: BinaryIO, start: int, end: int) -> Iterator[dict]:
-    if start:
-        stream.seek(start - 1)
-        stream.readline()
-    content = stream.read(max(end - stream.tell(), 0))
-    yield {"content": content if content[-1:] in b"\n" else content + stream.readline()}
+def _rest_of_line(stream: BinaryIO, breaks: bytes) -> bytes:
+    rest, line = bytearray(), re.compile(b"[^%b]*+(.?)" % breaks, re.DOTALL)
+    while piece := stream.read(2**12):
+        rest += (found := line.match(piece))[0]
+        if found[1]:
+            break
+    return bytes(rest)
+
+
+def lines_starting_in(stream: BinaryIO, start: int, end: int, breaks: bytes = b"\n") -> tuple[int, bytes]:
+    """The offset and the bytes of the whole lines that start in a range. Any byte of ``breaks`` ends a line."""
+    stream.seek(max(start - 1, 0))
+    content = stream.read(end - stream.tell())
+    skipped = re.match(b"[^%b]*+.?" % breaks, content, re.DOTALL).end() if start else 0
+    offset, content = max(start - 1, 0) + skipped, content[skipped:]
+    return offset, content if content[-1:] in breaks else content + _rest_of_line(stream, breaks)
+
+
+def block_ranges(files: DataFrame) -> DataFrame:
+    """Each of these rows of a listing once for every block of its file, with the ``start`` and ``end`` in bytes."""
+    starts = files.where("size > 0").withColumn("start", F.expr(f"explode(sequence(0, size - 1, {BLOCK_BYTES}))"))
+    return starts.withColumn("end", F.col("start") + BLOCK_BYTES)
 
 
 def read_blocks(tree: FileTree, files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     """For each of these rows of the listing, the ``start`` and ``text`` of every block of its file."""
-    starts = files.where("size > 0").withColumn("start", F.expr(f"explode(sequence(0, size - 1, {BLOCK_BYTES}))"))
-    ranges = starts.withColumn("end", F.col("start") + BLOCK_BYTES)
-    blocks = tree.read(ranges, _lines_starting_in, "content binary", "start", "end")
+
+    def block(stream: BinaryIO, start: int, end: int) -> Iterator[dict]:
+        yield {"content": lines_starting_in(stream, start, end)[1]}
+
+    blocks = tree.read(block_ranges(files), block, "content binary", "start", "end")
     return blocks.withColumn("text", decoded("content", encoding)).drop("content", "end")
 
 

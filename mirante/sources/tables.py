@@ -97,9 +97,9 @@ def further_headings(rows: DataFrame) -> dict[str, str]:
 
 
 def as_table(rows: DataFrame, name: str, *also: str) -> DataFrame:
-    """The columns of table ``name`` with their declared types, then ``also``. A value that does not fit is null."""
+    """The columns of table ``name`` with their declared types, then ``also``."""
     declared = table_fields(name)
-    typed = (F.col(column).try_cast(data_type).alias(column) for column, data_type in declared.items())
+    typed = (F.col(column).cast(data_type).alias(column) for column, data_type in declared.items())
     return rows.select(*typed, *(column for column in also if column not in declared))
 
 

@@ -5,71 +5,91 @@ called. So tasks list and read the files through Arrow's file systems, which rea
 object stores.
 """
 
-import io
-from collections.abc import Callable, Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
 from fnmatch import fnmatchcase
-from functools import cached_property
-from urllib.parse import quote
+from functools import cached_property, partial, reduce
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante import folders
-from mirante.operators.tasks import scatter
+from mirante.operators.tasks import counted, scatter
+from mirante.sources.storage import open_file, open_file_system
 from mirante.sources.unpacking import unpack
 from mirante.workspace import materialize
 
+# How many folders a task lists from one starting point, level by level, before it hands the rest back. On an object
+# store that takes about as long as dealing them out again.
+FOLDERS_PER_TURN = 32
 
-def open_file_system(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder in Hadoop's notation."""
-    system, path = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
-    return system, path.rstrip("/")
+_ENTRIES = "file_path string, is_folder boolean, size bigint, changed bigint"
+
+
+def _walk(root: str, glob: str, turn: int, start: str) -> Iterator[dict]:
+    """The files in the first ``turn`` folders from ``start`` down, then the folders that are still unlisted."""
+    (system, base), waiting = open_file_system(root), deque([start])
+    while waiting and (turn := turn - 1) >= 0:
+        for entry in system.get_file_info(FileSelector(f"{base}/{waiting.popleft()}".rstrip("/"))):
+            path = entry.path[len(base) + 1 :]
+            if entry.type == FileType.Directory:
+                waiting.append(path)
+            elif entry.is_file and fnmatchcase(entry.base_name, glob):
+                yield {"file_path": path, "is_folder": False, "size": entry.size, "changed": entry.mtime_ns // 1000}
+    yield from ({"file_path": path, "is_folder": True} for path in waiting)
 
 
 class FileTree:
-    """The files at any depth of ``root/area`` whose names match ``glob``. Paths are relative to ``root``."""
+    """The files at any depth of one or several ``areas`` of ``root`` whose names match ``glob``.
+
+    Paths are relative to ``root``, and the area ``""`` is all of it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, area: str, glob: str = "*"):
-        if not folders.exists(spark, f"{root}/{area}"):
-            raise FileNotFoundError(f"{root}/{area} does not exist.")
+    def __init__(self, spark: SparkSession, root: str, areas: str | Sequence[str], glob: str = "*"):
+        self._areas = [areas] if isinstance(areas, str) else list(areas)
+        for area in self._areas:
+            if not folders.exists(spark, f"{root}/{area}"):
+                raise FileNotFoundError(f"{root}/{area} does not exist.")
         self._spark = spark
-        self._root = folders.qualified(spark, root)
-        self._area = area
         self._glob = glob
+        self.root = folders.qualified(spark, root)
 
     @cached_property
     def listing(self) -> DataFrame:
         """Each ``file_path`` with its ``size``, and as ``received_at`` the time when it was last changed.
 
-        One task lists the top of the tree, and the others share out what lies below.
+        The unlisted folders form a frontier that is dealt out over all tasks again and again as it moves down. So
+        the work spreads wherever the tree branches, however deep below a single folder that is.
         """
-        root, glob = self._root, self._glob
-
-        def top(area: str) -> Iterator[dict]:
-            system, base = open_file_system(root)
-            return ({"entry": entry.path} for entry in system.get_file_info(FileSelector(f"{base}/{area}".rstrip("/"))))
-
-        def below(path: str) -> Iterator[dict]:
-            system, base = open_file_system(root)
-            entry = system.get_file_info(path)
-            is_folder = entry.type == FileType.Directory
-            for file in system.get_file_info(FileSelector(path, recursive=True)) if is_folder else [entry]:
-                if file.is_file and fnmatchcase(file.base_name, glob):
-                    yield {"file_path": file.path[len(base) + 1 :], "size": file.size, "changed": file.mtime_ns // 1000}
-
-        entries = unpack(self._spark.sql("SELECT :area AS area", {"area": self._area}), top, "entry string", "area")
-        files = unpack(scatter(entries, "entry"), below, "file_path string, size bigint, changed bigint", "entry")
+        walk, found = partial(_walk, self.root, self._glob, FOLDERS_PER_TURN), []
+        frontier = self._spark.sql("SELECT explode(:areas) AS folder", {"areas": self._areas})
+        while True:
+            entries, unlisted = counted(unpack(frontier, walk, _ENTRIES, "folder"), F.col("is_folder"))
+            found.append(materialize(entries, "listing"))
+            if not unlisted():
+                break
+            frontier = scatter(found[-1].where("is_folder").selectExpr("file_path AS folder"), "folder")
         received_at = F.timestamp_micros("changed").cast("timestamp_ntz").alias("received_at")
-        return materialize(files.select("file_path", "size", received_at).hint("rebalance"), "listing")
+        return reduce(DataFrame.union, found).where("NOT is_folder").select("file_path", "size", received_at)
+
+    def where(self, condition: Column) -> "FileTree":
+        """The files that meet a condition on the listing, which is not made again."""
+        narrowed = copy(self)
+        narrowed.listing = self.listing.where(condition)
+        return narrowed
+
+    def part(self, area: str, suffix: str) -> "FileTree":
+        """The files of one area whose names end in ``suffix``."""
+        return self.where(F.col("file_path").startswith(f"{area}/") & F.col("file_path").endswith(suffix))
 
     def read(self, files: DataFrame, decode: Callable[..., Iterable[dict]], schema: str, *arguments: str) -> DataFrame:
         """Each row of ``files`` with every record of ``decode(stream, *arguments)`` for its ``file_path``."""
-        root = self._root
+        root = self.root
 
         def decode_file(request: dict) -> Iterator[dict]:
-            system, base = open_file_system(root)
-            with io.BufferedReader(system.open_input_file(f"{base}/{request.pop('file_path')}")) as stream:
+            with open_file(root, request.pop("file_path")) as stream:
                 yield from decode(stream, *request.values())
 
         requests = scatter(files, "file_path", *arguments).withColumn("_request", F.struct("file_path", *arguments))

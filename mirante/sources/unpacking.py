@@ -21,6 +21,7 @@ DAMAGED = (
 
 BATCH_ROWS = 10_000
 BATCH_BYTES = 8 * 2**20
+ITEM_BYTES = 128
 
 Decoder = Callable[..., Iterable[dict]]
 
@@ -29,6 +30,27 @@ def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def reporting_damage(decode: Decoder) -> Decoder:
+    """A decoder whose records end in one with a ``problem`` if the content proves damaged."""
+
+    def guarded(*arguments: object) -> Iterator[dict]:
+        try:
+            yield from decode(*arguments)
+        except DAMAGED as error:
+            yield {"problem": describe(error)}
+
+    return guarded
+
+
+def _weight(record: dict) -> int:
+    """Roughly the bytes of a record: those of its binary values, and a guess for the items of its lists."""
+    return sum(
+        _weight(value) if type(value) is dict else len(value) if type(value) is bytes else ITEM_BYTES * len(value)
+        for value in record.values()
+        if type(value) in (dict, bytes, list)
+    )
+
+
 def _decoded_batches(
     files: pa.RecordBatch, source: str, decode: Decoder, fields: pa.StructType
 ) -> Iterator[pa.RecordBatch]:
@@ -43,7 +65,7 @@ def _decoded_batches(
         for record in decode(value.as_py()):
             origins.append(origin)
             records.append(record)
-            size += len(record.get("content", b""))
+            size += _weight(record)
             if len(records) >= BATCH_ROWS or size >= BATCH_BYTES:
                 yield as_batch(origins, records)
                 origins, records, size = [], [], 0

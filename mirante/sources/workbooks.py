@@ -1,50 +1,101 @@
-"""The stored cell values of XLSX workbooks (ECMA-376). Styles are ignored and nothing is recalculated."""
+"""The stored cell values of XLSX workbooks (ECMA-376). Styles are ignored and nothing is recalculated.
 
+A workbook is an archive of parts. One task reads only its list of tabs, and each sheet is then fetched by range and
+decoded by a task of its own. Cells name most texts by their number in a part of *shared strings*. That part is a
+table that the sheets are joined with; like any dimension, it is given to their tasks instead only while it is small.
+"""
+
+import math
 import posixpath
-from collections.abc import Collection, Iterator, Sequence
-from io import BytesIO
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
+from itertools import batched
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, iterparse
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirante.operators.lookups import lookup
-from mirante.sources.unpacking import DAMAGED, describe, unpack
+from mirante.operators.tasks import counted, scatter
+from mirante.sources.archives import SOURCE, as_sources, member_source, open_source
+from mirante.sources.unpacking import reporting_damage, unpack
 from mirante.workspace import materialize
 
 FIRST_SHEET = (1,)
 
+# The size up to which each sheet's task reads the shared strings for itself.
+SMALL_STRINGS_BYTES = 2**20
+
+# Rows ask for their shared strings in blocks of this many, so a string that fills a column is asked for seldom.
+BLOCK_ROWS = 256
+
+_SHEET = "sheet_no int, sheet string"
+_BLOCK = "block_no int, wanted array<bigint>, rows array<struct<row_no bigint, cells array<string>, asks array<int>>>"
+
 
-def _elements(book: ZipFile, part: str, name: str) -> Iterator[Element]:
+def _elements(part: BinaryIO, name: str) -> Iterator[Element]:
     """Stream the elements of one name out of a part, without keeping its tree."""
-    with book.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
-                yield element
-                element.clear()
+    for _, element in iterparse(part):
+        if element.tag.rpartition("}")[2] == name:
+            yield element
+            element.clear()
 
 
 def _related_parts(book: ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` refers to, each under its relationship id and under its kind."""
     folder, name = posixpath.split(part)
     parts = {}
-    for link in _elements(book, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+    for link in _elements(book.open(posixpath.join(folder, "_rels", f"{name}.rels")), "Relationship"):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
     return parts
 
 
+def _parts(sheets: Collection | None, required: Collection[str], small: float, source: dict) -> Iterator[dict]:
+    """Where the chosen sheets lie. Shared strings that are to be ``joined`` are a part of their own, numbered 0."""
+    with open_source(source, seeking=True) as stream:
+        book = ZipFile(stream)
+        main = _related_parts(book, "")["officeDocument"] if "_rels/.rels" in book.namelist() else "xl/workbook.xml"
+        names, listed = _related_parts(book, main), _elements(book.open(main), "sheet")
+        tabs = [{key.rpartition("}")[2]: text for key, text in tab.items()} for tab in listed]
+        if missing := set(required) - {tab["name"] for tab in tabs}:
+            raise LookupError(f"missing sheets: {', '.join(sorted(missing))}")
+
+        def locate(link: str) -> dict:
+            return member_source(source, stream, book.getinfo(names[link]))
+
+        strings = locate("sharedStrings") if "sharedStrings" in names else None
+        if joined := bool(strings) and strings["members"][-1]["size"] > small:
+            yield {"sheet_no": 0, "joined": True, "part": {"strings": strings}}
+        for number, tab in enumerate(tabs, start=1):
+            if sheets is None or number in sheets or tab["name"] in sheets:
+                part = {"source": locate(tab["id"]), "strings": None if joined else strings}
+                yield {"sheet_no": number, "sheet": tab["name"], "joined": joined, "part": part}
+
+
 def _text(item: Element) -> str:
     """A string item's plain text or joined runs, without its phonetic hints."""
     return "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
 
-def _value(cell: Element, shared: list[str]) -> str | None:
+def _shared_strings(part: dict) -> Iterator[dict]:
+    with open_source(part["strings"]) as stream:
+        yield from ({"number": number, "text": _text(item)} for number, item in enumerate(_elements(stream, "si")))
+
+
+def _value(cell: Element) -> str | int | None:
+    """A cell's own text, or the number of its shared string."""
     for child in cell:
         if child.tag.endswith("}is"):
             return _text(child) or None
         if child.tag.endswith("}v") and child.text:
-            return (shared[int(child.text)] or None) if cell.get("t") == "s" else child.text
+            if cell.get("t") != "s":
+                return child.text
+            if not 0 <= int(child.text) < 2**32:
+                raise ValueError(f"bad string number {child.text}")
+            return int(child.text)
     return None
 
 
@@ -55,30 +106,67 @@ def _column_number(address: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
-def _rows(book: ZipFile, part: str, shared: list[str]) -> Iterator[dict]:
+def _stored_rows(source: dict) -> Iterator[tuple[int, list[str | int | None]]]:
     row_no = 0
-    for row in _elements(book, part, "row"):
-        row_no, column, values = int(row.get("r", row_no + 1)), 0, {}
-        for cell in row:
-            column = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-            if (value := _value(cell, shared)) is not None:
-                values[column] = value
-        yield {"row_no": row_no, "cells": [values.get(number) for number in range(1, max(values, default=0) + 1)]}
-
-
-def sheet_rows(content: bytes, sheets: Collection[str | int] | None, required: Collection[str] = ()) -> Iterator[dict]:
-    """The stored rows of one workbook, one at a time."""
-    book = ZipFile(BytesIO(content))
-    main = _related_parts(book, "")["officeDocument"] if "_rels/.rels" in book.namelist() else "xl/workbook.xml"
-    parts = _related_parts(book, main)
-    tabs = [{key.rpartition("}")[2]: value for key, value in tab.items()} for tab in _elements(book, main, "sheet")]
-    if missing := set(required) - {tab["name"] for tab in tabs}:
-        raise LookupError(f"missing sheets: {', '.join(sorted(missing))}")
-    shared = [_text(item) for item in _elements(book, parts["sharedStrings"], "si")] if "sharedStrings" in parts else []
-    for number, tab in enumerate(tabs, start=1):
-        if sheets is None or number in sheets or tab["name"] in sheets:
-            for row in _rows(book, parts[tab["id"]], shared):
-                yield {"sheet_no": number, "sheet": tab["name"], **row}
+    with open_source(source) as part:
+        for row in _elements(part, "row"):
+            row_no, column, values = int(row.get("r", row_no + 1)), 0, {}
+            for cell in row:
+                column = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+                if (value := _value(cell)) is not None:
+                    values[column] = value
+            yield row_no, [values.get(number) for number in range(1, max(values, default=0) + 1)]
+
+
+def _whole_rows(part: dict) -> Iterator[dict]:
+    """A sheet's rows, from a task that reads the shared strings too."""
+    shared = [string["text"] or None for string in _shared_strings(part)] if part["strings"] else []
+    for row_no, values in _stored_rows(part["source"]):
+        cells = [shared[value] if isinstance(value, int) else value for value in values]
+        while cells and cells[-1] is None:
+            cells.pop()
+        yield {"row_no": row_no, "cells": cells}
+
+
+def _asking_blocks(size: int, part: dict) -> Iterator[dict]:
+    """A sheet's rows in blocks, each with its ``wanted`` shared strings. A cell ``asks`` for one by its place."""
+    for block_no, block in enumerate(batched(_stored_rows(part["source"]), size)):
+        wanted, rows = {}, []
+        for row_no, values in block:
+            asks = [wanted.setdefault(value, len(wanted)) if isinstance(value, int) else None for value in values]
+            cells = [None if isinstance(value, int) else value for value in values]
+            rows.append({"row_no": row_no, "cells": cells, "asks": asks})
+        yield {"block_no": block_no, "wanted": list(wanted), "rows": rows}
+
+
+def _decoded(parts: DataFrame, decode: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    dealt = scatter(parts.select("workbook", "sheet_no", "sheet", "part"), "workbook", "sheet_no")
+    return unpack(dealt, reporting_damage(decode), f"{schema}, problem string", "part")
+
+
+def _joined_rows(parts: DataFrame) -> DataFrame:
+    """The rows of the sheets whose strings are joined. Every part is decoded once, and no cell is stored.
+
+    A block's rows ride on the first of its requests. Damage to the strings has no number and so meets no request,
+    which is why the join is a full one.
+    """
+    strings = _decoded(parts.where("sheet_no = 0"), _shared_strings, "number bigint, text string")
+    blocks = _decoded(parts.where("sheet_no > 0"), partial(_asking_blocks, BLOCK_ROWS), _BLOCK)
+    block = ["workbook", "sheet_no", "sheet", "block_no"]
+    requests = blocks.selectExpr("*", "posexplode_outer(wanted) AS (place, number)")
+    requests = requests.selectExpr(*block, "place", "number", "if(place > 0, NULL, rows) AS rows", "problem")
+    listed = strings.selectExpr("workbook", "number", "text", "problem AS damage")
+    answered = requests.join(listed, ["workbook", "number"], "full").where("sheet_no > 0 OR damage IS NOT NULL")
+    unlisted = "if(place >= 0 AND text IS NULL, 'no shared string ' || number, NULL)"
+    filled = answered.groupBy(*block).agg(
+        F.expr("flatten(collect_list(rows)) AS rows"),
+        F.expr("sort_array(collect_list((place, text))).text AS texts"),
+        F.expr(f"min(coalesce(problem, damage, {unlisted})) AS problem"),
+    )
+    cells = "transform(cells, (cell, at) -> nvl(cell, nullif(texts[asks[at]], '')))"
+    last_filled = "nvl(array_max(transform(cells, (cell, at) -> nvl2(cell, at + 1, 0))), 0)"
+    rows = filled.selectExpr("*", "inline_outer(if(problem IS NULL, rows, NULL))").withColumn("cells", F.expr(cells))
+    return rows.selectExpr(*block[:3], "row_no", f"slice(cells, 1, {last_filled}) AS cells", "problem")
 
 
 def scan_workbook_sheets(
@@ -86,18 +174,28 @@ def scan_workbook_sheets(
 ) -> DataFrame:
     """One row per stored sheet row: sheet_no, sheet, row_no, cells (blank ones null) and problem.
 
-    ``sheets`` holds tab names or places in tab order, from 1; None means all. Rows leave the task as they are
-    read. If a workbook proves damaged or lacks a ``required`` sheet, its last row has only a ``problem``, by which
-    ``sound_rows`` removes the earlier ones.
+    Workbooks have a ``source`` or a ``content``, and other columns that tell them apart. ``sheets`` holds tab names
+    or places in tab order, from 1; None means all. Rows leave a task as they are read. If a workbook proves damaged
+    or lacks a ``required`` sheet, it gets a row with a ``problem``, by which ``sound_rows`` removes its others.
     """
-
-    def decode(content: bytes | None) -> Iterator[dict]:
-        try:
-            yield from sheet_rows(content or b"", sheets, required)
-        except DAMAGED as error:
-            yield {"problem": describe(error)}
-
-    return unpack(workbooks, decode, "sheet_no int, sheet string, row_no bigint, cells array<string>, problem string")
+    sources = as_sources(workbooks)
+    named = sources.select(F.struct(*sources.drop("source").columns).alias("workbook"), "source")
+    columns = f"{_SHEET}, joined boolean, part struct<source: {SOURCE}, strings: {SOURCE}>, problem string"
+    find_parts = reporting_damage(partial(_parts, sheets, required, SMALL_STRINGS_BYTES))
+    parts, joined_parts = counted(unpack(named, find_parts, columns, "source"), F.col("joined"))
+    parts = materialize(parts, "workbook-parts")
+
+    rows = _decoded(parts.where("NOT joined"), _whole_rows, "row_no bigint, cells array<string>")
+    if joined_parts():
+        rows = rows.union(_joined_rows(parts.where("joined")))
+    unopened = parts.dropna(subset="problem").select("workbook", "problem")
+    return rows.unionByName(unopened, allowMissingColumns=True).select("workbook.*", *rows.columns[1:])
+
+
+def sheet_rows(content: bytes, sheets: Collection[str | int] | None) -> Iterator[dict]:
+    """The rows of a small workbook, for a task that holds it anyway."""
+    for sheet in _parts(sheets, (), math.inf, {"content": content, "members": []}):
+        yield from _whole_rows(sheet["part"])
 
 
 def sound_rows(rows: DataFrame, workbook: Sequence[str]) -> DataFrame:

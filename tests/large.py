@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from mirante.operators import neighbours, ordered, similarity, sizing
 from mirante.session import overridden
+from mirante.sources import archives, tree, workbooks
 
 
 @contextmanager
@@ -19,4 +20,8 @@ def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
         patch.setattr(similarity, "SALT_ROWS", 2)
         patch.setattr(neighbours, "TILE_ITEMS", 6)
         patch.setattr(neighbours, "TILE_FEATURES", 3)
+        patch.setattr(tree, "FOLDERS_PER_TURN", 1)
+        patch.setattr(archives, "BUFFERED_BYTES", 0)
+        patch.setattr(workbooks, "SMALL_STRINGS_BYTES", 0)
+        patch.setattr(workbooks, "BLOCK_ROWS", 3)
         yield

@@ -72,7 +72,7 @@ def test_a_long_header_is_found_without_reading_on_and_rows_in_one_pass(spark, t
     assert bytes_read.value < 2 * len(long)
 
     plan = delivered.read({"a": "a"})._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInArrow") == 1 and "Sort" not in plan and "Join" not in plan
+    assert plan.count("BatchScan") == 1 and "Sort" not in plan and "Join" not in plan
 
 
 def test_a_heading_with_a_line_break_and_a_quoted_carriage_return(spark, tmp_path):
