@@ -45,7 +45,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid4().hex}")
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -57,6 +57,8 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within its file system. The target must not exist yet."""
     system, location = _locate(spark, target)
+    if not system.exists(location.getParent()):
+        system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
         raise FileExistsError(target)
 

@@ -1,7 +1,7 @@
 """Every job that the command line offers."""
 
 from mirante.plans.activities import hierarchy
-from mirante.plans.dashboard import overview, refresh, star
+from mirante.plans.dashboard import overview, refresh, release, star
 from mirante.plans.employment import (
     balances,
     cancellations,
@@ -12,6 +12,7 @@ from mirante.plans.employment import (
     peers,
     profiles,
     quality,
+    restatement,
     sample,
     seasons,
     snapshots,
@@ -20,11 +21,11 @@ from mirante.plans.employment import (
 )
 from mirante.plans.employment import files as employment_files
 from mirante.plans.employment import models as employment_models
-from mirante.plans.landing import code_lists, contents, imports
+from mirante.plans.landing import code_lists, contents, imports, inventory
 from mirante.plans.providers import categories, editions, masters, matching, registry
 from mirante.plans.providers import files as provider_files
 from mirante.plans.providers import stored as stored_providers
-from mirante.plans.revenue import audits, outputs
+from mirante.plans.revenue import audits, disclosure, outputs
 from mirante.plans.revenue import analyses as revenue_analyses
 from mirante.plans.revenue import stored as stored_revenue
 from mirante.plans.services import index, requests
@@ -43,7 +44,9 @@ _JOBS = (
     employment_files.employment_enriched_from_files,
     employment_files.movement_file_check,
     employment_files.movement_folder_check,
+    employment_files.delivery_balance_preview,
     snapshots.ledger_dated_snapshots,
+    snapshots.ledger_snapshot_recovery,
     loads.ledger_incremental_load,
     loads.monthly_balance_merge,
     cancellations.cancellation_pairing,
@@ -59,6 +62,7 @@ _JOBS = (
     balances.activity_tree_balance,
     balances.cumulative_job_balance,
     balances.balance_by_release,
+    restatement.code_list_restatement,
     wages.hiring_wage_percentiles,
     wages.approx_wage_quantiles,
     wages.wage_outliers,
@@ -86,6 +90,7 @@ _JOBS = (
     registry.provider_text_export,
     provider_files.provider_registry_from_archives,
     provider_files.provider_csv_stack,
+    provider_files.provider_text_import,
     stored_providers.provider_current_upsert,
     stored_providers.provider_history,
     editions.provider_edition_changes,
@@ -100,6 +105,7 @@ _JOBS = (
     outputs.revenue_by_municipality,
     outputs.revenue_by_tax,
     outputs.revenue_from_workbooks,
+    disclosure.revenue_disclosure_control,
     stored_revenue.revenue_resend_replace,
     audits.report_lines_renumbered,
     audits.revenue_filled_months,
@@ -127,6 +133,8 @@ _JOBS = (
     services_analyses.services_state_vs_national,
     services_analyses.services_chained_index,
     # Across subjects
+    release.dashboard_release,
+    release.dashboard_release_changes,
     refresh.dashboard_refresh,
     star.dashboard_star_schema,
     overview.municipality_scorecard,
@@ -135,6 +143,9 @@ _JOBS = (
     hierarchy.activity_hierarchy,
     code_lists.import_code_lists,
     imports.import_deliveries,
+    inventory.landing_inventory,
+    inventory.archive_folder_check,
+    inventory.workbook_sheet_inventory,
     contents.archive_members,
     contents.workbook_cells,
     # Streams

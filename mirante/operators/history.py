@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mirante.operators.ordered import forward_fill
+
 
 def as_spans(sightings: DataFrame, key: str, attributes: Sequence[str], seen: str) -> DataFrame:
     """Sightings, one per entity and date, as spans that start and end on that date."""
@@ -27,3 +29,17 @@ def collapse_spans(spans: DataFrame, key: str, attributes: Sequence[str]) -> Dat
     )
     valid_to = F.lead("valid_from").over(timeline).alias("valid_to")
     return versions.select(key, "version", *attributes, "valid_from", valid_to, "last_seen")
+
+
+def versions_in_force(moments: DataFrame, releases: DataFrame, time: str, version: str) -> DataFrame:
+    """An as-of join: each of the distinct ``moments`` with the ``version`` that was released last by then.
+
+    Of versions released at the same time the greatest counts, and the first one to count also holds for all earlier
+    moments. Without releases the version is null. Both tables go into one timeline, which is filled day by day.
+    """
+    newest = releases.groupBy(time).agg(F.max(version).alias(version))
+    first = newest.agg(F.lit(None).cast(moments.schema[time].dataType).alias(time), F.min_by(version, time))
+    timeline = newest.union(first).unionByName(moments.select(time), allowMissingColumns=True)
+    placed = timeline.withColumn("_place", F.struct(time, F.isnull(version).alias("is_moment")))
+    filled = forward_fill(placed, [], "_place", [version], block=F.to_date(time))
+    return filled.where(F.col("_place.is_moment") & F.isnotnull(time)).select(time, version)

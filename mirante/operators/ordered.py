@@ -41,9 +41,14 @@ def _evaluate_seeded(blocked: DataFrame, seeds: DataFrame, results: dict[str, Co
     return seeded.withColumns(results).where("_seed IS NULL").drop("_seed", "_block")
 
 
-def forward_fill(rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
-    """Fill each column's nulls with its last value at an earlier ``position`` of the same group."""
-    blocked = rows.withColumn("_block", block_of(position))
+def forward_fill(
+    rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str], block: Column | None = None
+) -> DataFrame:
+    """Fill each column's nulls with its last value at an earlier ``position`` of the same group.
+
+    A position that is not a whole number needs a ``block`` that never decreases along it.
+    """
+    blocked = rows.withColumn("_block", block_of(position) if block is None else block)
     ends = blocked.groupBy(*keys, "_block").agg(
         *(F.max_by(name, F.when(F.isnotnull(name), F.col(position))).alias(name) for name in columns)
     )

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirante.operators.lookups import attach_by_block
+from mirante.operators.lookups import attach_by_block, lookup
 from mirante.operators.ordered import block_of, forward_fill, keep_first
 
 
@@ -62,21 +63,34 @@ def in_order_of_appearance(rows: DataFrame, label: str, order: Sequence[str]) ->
     return [row[label] for row in sorted(firsts.collect(), key=lambda row: row["first"])]
 
 
-def transpose_table(
+def gather_by_label(
     cells: DataFrame, keys: Sequence[str], label: str, value: str, order: Sequence[str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Make one column per label, in order of first appearance, and one row per ``keys``.
+) -> tuple[DataFrame, list[str]]:
+    """One row per ``keys`` with ``values``, an array with a place for each label, and the labels in that order.
+
+    Labels stand in order of first appearance, and of two values for one place the greater counts. A row's cells are
+    sorted by place and the gaps are filled with nulls. Spark searches a map from its start, so a lookup in one would
+    cost as much as all labels; a place in this array is reached at once.
+    """
+    labels = in_order_of_appearance(cells, label, order)
+    places = pa.table({label: pa.array(labels, pa.string()), "_place": pa.array(range(len(labels)), pa.int32())})
+    placed = lookup(cells, cells.sparkSession.createDataFrame(places), label, "inner")
+    filled = placed.groupBy(*keys).agg(F.expr(f"sort_array(collect_list((_place, `{value}` AS value))) AS _cells"))
+    gap = f"nvl(get(_cells, at + 1)._place, {len(labels)}) - cell._place - 1"
+    spaced = f"(cell, at) -> if({gap} < 0, array(), concat(array(cell.value), array_repeat(NULL, {gap})))"
+    values = f"concat(array_repeat(NULL, _cells[0]._place), flatten(transform(_cells, {spaced})))"
+    return filled.select(*keys, F.explode(F.array(F.expr(values))).alias("values")), labels
+
+
+def spread_labels(gathered: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Replace the ``values`` of ``gather_by_label`` with one column per label.
 
     Labels are data and may be any text, so the new columns are named "1", "2" and so on. The second
     result maps those names to the labels.
     """
-    labels = in_order_of_appearance(cells, label, order)
-    if not labels:
-        return cells.select(*keys), {}
-    numbers = range(1, len(labels) + 1)
-    numbered = cells.withColumn("_column", F.array_position(F.lit(labels), F.col(label)))
-    wide = numbered.groupBy(*keys).agg(*(F.expr(f"max(if(_column = {n}, `{value}`, NULL)) AS `{n}`") for n in numbers))
-    return wide, dict(zip(map(str, numbers), labels))
+    names = {str(number): label for number, label in enumerate(labels, start=1)}
+    columns = (f"values[{place}] AS `{name}`" for place, name in enumerate(names))
+    return gathered.selectExpr(*gathered.drop("values").columns, *columns), names
 
 
 def flatten_banded_report(

@@ -3,17 +3,17 @@
 import logging
 from collections.abc import Iterator
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mirante import folders
 from mirante.plans.providers.registry import provider_registry
 from mirante.plans.revenue.outputs import revenue_by_activity, revenue_by_municipality, revenue_by_tax
 from mirante.plans.services.index import services_index
 from mirante.plans.wellbeing.indicators import wellbeing_by_region
-from mirante.sinks.publish import DEFAULT_RUN_DATE, count_published
+from mirante.sinks.publish import DEFAULT_RUN_DATE, receipt
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ def refresh_outputs(spark: SparkSession, data_dir: str, output_dir: str, run_dat
     """Publish, in turn, the outputs that are not yet finished for ``run_date``; yields each finished name.
 
     An output is finished once it holds the stamp of the day. The stamp is written last, and inside the
-    output's folder, so the next overwrite takes it away before it writes anything. A failure ends the run.
+    output's folder, so it goes when that folder is replaced. A failure ends the run.
     """
     jobs = {
         "provider_registry": partial(provider_registry, run_date=run_date),
@@ -46,10 +46,8 @@ def refresh_outputs(spark: SparkSession, data_dir: str, output_dir: str, run_dat
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Refresh the registry, revenue, well-being and services outputs, and count the records in their files."""
-    finished = list(refresh_outputs(spark, data_dir, output_dir, run_date))
-    counts = (
-        count_published(spark, f"{output_dir}/{name}").select(F.lit(step).alias("step"), F.lit(name).alias("job"), "*")
-        for step, name in enumerate(finished, start=1)
-    )
-    return reduce(DataFrame.union, counts)
+    """Refresh the registry, revenue, well-being and services outputs, and give the records counted in each write."""
+    finished = refresh_outputs(spark, data_dir, output_dir, run_date)
+    records = {name: receipt(spark, f"{output_dir}/{name}").records for name in finished}
+    steps = pa.array(range(1, len(records) + 1), pa.int32())
+    return spark.createDataFrame(pa.table({"step": steps, "job": list(records), "records": list(records.values())}))

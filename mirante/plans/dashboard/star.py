@@ -1,5 +1,6 @@
 """Jobs, providers and tax revenue as facts over shared dimensions, so that one dashboard filter drives them all."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import read_ledger
 from mirante.plans.providers.registry import in_listed_towns, read_providers
 from mirante.plans.revenue.sheets import activity_lines, read_current_rows, town_revenue
-from mirante.sinks.publish import output_root, sink_table
+from mirante.sinks.publish import DEFAULT_RUN_DATE, output_root, sink_table
+from mirante.sinks.releases import ReleaseDraft
 from mirante.sources.tables import read_table
 from mirante.workspace import materialize
 
@@ -65,12 +67,21 @@ def _members(totals: DataFrame, towns: DataFrame, activities: DataFrame) -> dict
     }
 
 
-def _write_dimension(name: str, members: DataFrame, root: str) -> DataFrame:
+def _dimension(name: str, members: DataFrame) -> DataFrame:
     code, _ = DIMENSIONS[name]
     numbered = number_rows(members, [], [code], F.expr(f"bigint({code}) div 10000"), into=f"{name}_key")
     special = members.sparkSession.range(NOT_APPLICABLE, UNKNOWN + 1, numPartitions=1).toDF(f"{name}_key")
-    rows = special.unionByName(numbered, allowMissingColumns=True).withColumn(f"{name}_key", F.expr(f"int({name}_key)"))
-    return sink_table(rows, f"{root}/dim_{name}")
+    return special.unionByName(numbered, allowMissingColumns=True).withColumn(f"{name}_key", F.expr(f"int({name}_key)"))
+
+
+def _add_tables(spark: SparkSession, draft: ReleaseDraft, kind: str, tables: dict[str, DataFrame]) -> dict:
+    """Write these tables into the release, and return them as stored."""
+
+    def add(name: str, rows: DataFrame) -> DataFrame:
+        draft.add(f"{kind}_{name}", lambda root: sink_table(rows, f"{root}/{kind}_{name}"))
+        return spark.read.schema(rows.schema).parquet(f"{draft.folder}/{kind}_{name}")
+
+    return dict(zip(tables, run_together(spark, *(partial(add, *table) for table in tables.items()))))
 
 
 def _with_keys(totals: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
@@ -89,25 +100,26 @@ def check_keys(facts: DataFrame, dimensions: dict[str, DataFrame]) -> None:
             raise ValueError(f"Key {stray[f'{name}_key']} of {stray['fact']} does not find exactly one {name}.")
 
 
-def dashboard_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Store town, activity and month dimensions, and the four facts with nothing but their keys and measures.
 
     No row is lost: an unknown value has key 0, and a dimension that a fact lacks has key -1. Revenue comes from the
-    latest version of each workbook. Returns the stored facts with the codes that their keys stand for.
+    latest version of each workbook. Keys change from run to run, so the seven tables are one release, which is
+    published only when its keys have been checked. Returns the stored facts with the codes that their keys stand for.
     """
-    root, towns = f"{output_root(spark, output_dir)}/star_schema", read_table(spark, data_dir, "municipalities")
+    draft = ReleaseDraft(spark, [f"{output_root(spark, output_dir)}/star_schema"], run_date)
+    towns = read_table(spark, data_dir, "municipalities")
     totals = materialize(_fact_totals(spark, data_dir, towns), "fact-totals")
     members = _members(totals, towns, read_table(spark, data_dir, "activity_subclasses"))
-    written = run_together(spark, *(partial(_write_dimension, *member, root) for member in members.items()))
-    dimensions = dict(zip(members, written))
+    dimensions = _add_tables(spark, draft, "dim", {name: _dimension(name, rows) for name, rows in members.items()})
     keyed = _with_keys(totals, dimensions)
+    stored = _add_tables(spark, draft, "fact", {fact: keyed.where(keyed.fact == fact).drop("fact") for fact in FACTS})
 
-    def write_fact(fact: str) -> DataFrame:
-        table = sink_table(keyed.where(F.col("fact") == fact).drop("fact"), f"{root}/fact_{fact}")
-        return table.withColumn("fact", F.lit(fact))
-
-    facts = reduce(DataFrame.union, run_together(spark, *(partial(write_fact, fact) for fact in FACTS)))
+    facts = reduce(DataFrame.union, (rows.withColumn("fact", F.lit(fact)) for fact, rows in stored.items()))
     check_keys(facts, dimensions)
+    draft.publish([*(f"dim_{name}" for name in dimensions), *(f"fact_{name}" for name in stored)])
     for name, (code, _) in DIMENSIONS.items():
         facts = lookup(facts, dimensions[name].select(f"{name}_key", code), f"{name}_key")
     return facts.select("fact", *KEYS, *(code for code, _ in DIMENSIONS.values()), "records", "amount")

@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.operators.tasks import run_together
 from mirante.plans.employment.codebooks import HOME_STATE
 from mirante.plans.employment.enriched import enrich_ledger, publish_enriched, read_name_lists
 from mirante.plans.employment.ledger import (
     SOURCE_HEADINGS,
+    in_state,
     names_a_feed,
     naming_problem,
     publish_ledger,
@@ -39,8 +41,7 @@ def open_movement_files(landing: FileTree) -> tuple[DelimitedFiles, DataFrame]:
 def ledger_of(delivered: DelimitedFiles, files: DataFrame, state: int | None) -> DataFrame:
     """The signed ledger of the sound files. The records of other states never leave the reader."""
     sound = tag_feeds(files.where("problem IS NULL"), "file_path")
-    in_state = None if state is None else F.col("uf") == state
-    records = delivered.read(SOURCE_HEADINGS, sound, NULL_TOKENS, types=MOVEMENT_COLUMNS, where=in_state)
+    records = delivered.read(SOURCE_HEADINGS, sound, NULL_TOKENS, types=MOVEMENT_COLUMNS, where=in_state(state))
     return reverse_cancelled(records.select("file_path", *MOVEMENT_COLUMNS, "tipo"))
 
 
@@ -53,8 +54,12 @@ def employment_ledger_from_files(
 ) -> DataFrame:
     """Publish the signed ledger, of all states or of one, from the files below ``landing_dir/employment``."""
     delivered, files = open_movement_files(FileTree(spark, landing_dir, AREA))
-    ledger = ledger_of(delivered, files, state)
-    publish_ledger(ledger, files, output_root(spark, output_dir), run_date)
+    ledger, root = ledger_of(delivered, files, state), output_root(spark, output_dir)
+    run_together(
+        spark,
+        lambda: publish_ledger(ledger, root, run_date),
+        lambda: sink_report(files, ["file_path"], root, "employment_ledger"),
+    )
     return ledger
 
 

@@ -13,7 +13,7 @@ from mirante.functions.codes import pad_code
 from mirante.functions.months import period_start
 from mirante.functions.numbers import parse_decimal_comma, parse_money, to_number
 from mirante.functions.text import base_name
-from mirante.operators.tasks import run_together, with_costly_column
+from mirante.operators.tasks import counted, with_costly_column
 from mirante.plans.employment.codebooks import ACCENTED_HEADINGS, CANCELLED, FEEDS, HOME_STATE
 from mirante.sinks.publish import DEFAULT_RUN_DATE, output_root, sink_dated_snapshot, sink_report, sink_table
 from mirante.sources.tables import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA, read_table
@@ -25,6 +25,8 @@ LEDGER_SCHEMA = f"source_file string, line_no bigint, {MOVEMENT_SCHEMA}, tipo st
 SOURCE_HEADINGS = {name: ACCENTED_HEADINGS.get(name, name) for name in MOVEMENT_COLUMNS}
 LEDGER_HEADINGS = {**SOURCE_HEADINGS, "tipo": "Tipo"}
 
+_HAS_FEED = f"tipo IN {FEEDS}"
+
 
 def _feed_tokens(path: str) -> Column:
     """The feed tokens in a file's own name, joined by "+". Folder names do not count."""
@@ -45,9 +47,13 @@ def naming_problem(path: str) -> Column:
     return F.when(_is_text_file(path) & _feed_tokens(path).contains("+"), "names several feeds")
 
 
+def _with_tokens(rows: DataFrame, path: str) -> DataFrame:
+    return with_costly_column(rows.where(_is_text_file(path)), "tipo", _feed_tokens(path))
+
+
 def tag_feeds(rows: DataFrame, path: str = "source_file") -> DataFrame:
     """Keep the rows whose file belongs to exactly one feed, and add that feed as ``tipo``."""
-    return with_costly_column(rows.where(_is_text_file(path)), "tipo", _feed_tokens(path)).where(f"tipo IN {FEEDS}")
+    return _with_tokens(rows, path).where(_HAS_FEED)
 
 
 def reverse_cancelled(tagged: DataFrame) -> DataFrame:
@@ -59,10 +65,14 @@ def reverse_cancelled(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("saldomovimentacao", sign)
 
 
+def in_state(state: int | None) -> Column:
+    """Whether a movement belongs to the given state; true for all without one."""
+    return F.lit(True) if state is None else F.col("uf") == state
+
+
 def signed_ledger(movements: DataFrame, state: int | None = None) -> DataFrame:
     """The ledger of all states, or of one. It needs no shuffle and works on streams too."""
-    chosen = movements if state is None else movements.where(F.col("uf") == state)
-    return reverse_cancelled(tag_feeds(chosen))
+    return reverse_cancelled(tag_feeds(movements.where(in_state(state))))
 
 
 def record_fingerprint() -> dict[str, Column]:
@@ -82,13 +92,8 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return signed_ledger(read_movements(spark, data_dir))
 
 
-def publish_ledger(ledger: DataFrame, files: DataFrame, root: str, run_date: date) -> None:
-    """Write the day's snapshot of the ledger, and report those of the ``files`` that have a ``problem``."""
-    run_together(
-        ledger.sparkSession,
-        lambda: sink_dated_snapshot(ledger, [f"{root}/employment_ledger"], run_date, headings=LEDGER_HEADINGS),
-        lambda: sink_report(files, ["file_path"], root, "employment_ledger"),
-    )
+def publish_ledger(ledger: DataFrame, root: str, run_date: date) -> None:
+    sink_dated_snapshot(ledger, [f"{root}/employment_ledger"], run_date, headings=LEDGER_HEADINGS)
 
 
 def employment_ledger(
@@ -98,13 +103,19 @@ def employment_ledger(
     run_date: date = DEFAULT_RUN_DATE,
     state: int | None = None,
 ) -> DataFrame:
-    """Publish the signed ledger as the snapshot of the run date, and report files that name several feeds."""
-    movements = read_movements(spark, data_dir)
-    ledger = signed_ledger(movements, state).select(*LEDGER_COLUMNS)
-    files = movements.select(F.col("source_file").alias("file_path")).distinct()
-    checked = files.withColumn("problem", naming_problem("file_path"))
-    publish_ledger(ledger, checked, output_root(spark, output_dir), run_date)
-    return ledger
+    """Publish the signed ledger as the snapshot of the run date, and report files that name several feeds.
+
+    The rows of such files are counted while the snapshot is written. Only if there are any is the column of file names
+    read again, so a clean ledger takes one scan.
+    """
+    movements, root = read_movements(spark, data_dir).where(in_state(state)), output_root(spark, output_dir)
+    passing, unsigned_rows = counted(_with_tokens(movements, "source_file"), F.col("tipo").contains("+"))
+    publish_ledger(reverse_cancelled(passing.where(_HAS_FEED)), root, run_date)
+
+    files = movements.where(F.lit(unsigned_rows() > 0)).select(F.col("source_file").alias("file_path")).distinct()
+    checked = with_costly_column(files, "problem", naming_problem("file_path"))
+    sink_report(checked, ["file_path"], root, "employment_ledger")
+    return signed_ledger(movements).select(*LEDGER_COLUMNS)
 
 
 def employment_state_extract(

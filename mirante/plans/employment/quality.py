@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from mirante.functions.months import is_valid_month
 from mirante.functions.numbers import parse_money
 from mirante.operators.lookups import restrict_to, with_group_totals
-from mirante.operators.tasks import run_together
 from mirante.plans.employment.ledger import LEDGER_COLUMNS, ROW_ID, read_movements, reverse_cancelled, tag_feeds
 from mirante.plans.employment.measures import is_hiring, is_separation
-from mirante.sinks.publish import output_root, sink_table
+from mirante.sinks.publish import output_root, sink_tables
 from mirante.sources.tables import MOVEMENT_COLUMNS
 from mirante.workspace import materialize
 
@@ -49,11 +48,7 @@ def movement_quarantine(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the sound ledger rows and quarantine the rest; returns one row per broken rule."""
     clean, quarantined = split_by_rules(tag_feeds(read_movements(spark, data_dir)))
     root = output_root(spark, output_dir)
-    _, stored = run_together(
-        spark,
-        lambda: sink_table(clean, f"{root}/clean_movements"),
-        lambda: sink_table(quarantined, f"{root}/quarantined_movements"),
-    )
+    _, stored = sink_tables(spark, {f"{root}/clean_movements": clean, f"{root}/quarantined_movements": quarantined})
     return stored.select(*ROW_ID, F.inline("broken_rules"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mirante.plans.employment.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, read_movements, signed_ledger
 from mirante.plans.employment.measures import balance
-from mirante.sinks.publish import sink_dated_snapshot, sink_table
+from mirante.sinks.publish import recover_snapshots, sink_dated_snapshot, write_table
 
 
 def snapshot_totals(spark: SparkSession, destinations: Sequence[str]) -> DataFrame:
@@ -33,5 +33,14 @@ def ledger_dated_snapshots(
     """
     next_day = F.lit(run_date + timedelta(days=1)).cast("timestamp_ntz")
     known = read_movements(spark, data_dir).where(F.col("received_at") < next_day)
-    sink_dated_snapshot(signed_ledger(known, state).select(*LEDGER_COLUMNS), destinations, run_date, sink_table)
+    sink_dated_snapshot(signed_ledger(known, state).select(*LEDGER_COLUMNS), destinations, run_date, write_table)
+    return snapshot_totals(spark, destinations)
+
+
+def ledger_snapshot_recovery(spark: SparkSession, destinations: Sequence[str]) -> DataFrame:
+    """Finish the snapshot of a run that stopped among its renames, without reading the movements again.
+
+    Where no run was stopped nothing changes. Returns what the destinations then hold.
+    """
+    recover_snapshots(spark, destinations)
     return snapshot_totals(spark, destinations)

@@ -322,3 +322,8 @@ SELECT source_file AS file_path, * EXCLUDE (source_file, line_no) FROM ({stateme
 
 EMPLOYMENT_LEDGER_FROM_FILES = _from_files(EMPLOYMENT_LEDGER)
 EMPLOYMENT_ENRICHED_FROM_FILES = _from_files(EMPLOYMENT_ENRICHED)
+
+DELIVERY_BALANCE_PREVIEW = f"""
+SELECT file_path, tipo, competenciamov, count(*) AS movements, coalesce(sum(saldomovimentacao), 0)::BIGINT AS saldo
+FROM ({EMPLOYMENT_LEDGER_FROM_FILES}) WHERE uf = 52 GROUP BY ALL
+"""

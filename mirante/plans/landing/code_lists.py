@@ -3,12 +3,11 @@
 A *version* is one list in one file. All versions of all lists are decoded and checked by one plan.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.codes import pad_code
@@ -16,12 +15,13 @@ from mirante.functions.numbers import whole_number
 from mirante.functions.text import base_name
 from mirante.operators.lookups import attach_by_block, lookup
 from mirante.operators.ordered import block_of, number_rows
-from mirante.operators.tasks import run_together, send_with_tasks
-from mirante.sinks.publish import sink_report, sink_table
+from mirante.operators.tasks import scatter, send_with_tasks
+from mirante.sinks.publish import sink_report, sink_tables
+from mirante.sources.archives import as_sources, open_source, tree_sources
 from mirante.sources.delimited import RECORDS, parse_records
 from mirante.sources.tables import table_fields, table_path
 from mirante.sources.tree import FileTree
-from mirante.sources.unpacking import DAMAGED, describe
+from mirante.sources.unpacking import reporting_damage, unpack
 from mirante.sources.workbooks import sheet_rows
 from mirante.workspace import materialize
 
@@ -56,21 +56,20 @@ CODE_LISTS = {
 }
 
 
-def _decode(stream: BinaryIO, list_name: str) -> Iterator[dict]:
-    published = CODE_LISTS[list_name]
-    try:
+def _decode(version: dict) -> Iterator[dict]:
+    published = CODE_LISTS[version["list_name"]]
+    with open_source(version["source"]) as stream:
         if published.encoding:
             yield from parse_records(stream, published.encoding, strict=True)
         else:
             yield from sheet_rows(stream.read(), [published.sheet])
-    except DAMAGED as error:
-        yield {"problem": describe(error)}
 
 
-def _versions(tree: FileTree) -> DataFrame:
-    """Every version, with what its list asks of it."""
+def _versions(files: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Every version of these lists, with what its list asks of it."""
     wanted = []
-    for name, published in CODE_LISTS.items():
+    for name in names:
+        published = CODE_LISTS[name]
         types = {column: data_type for column, data_type in table_fields(name).items() if column != "row_no"}
         wanted.append(
             {
@@ -83,7 +82,7 @@ def _versions(tree: FileTree) -> DataFrame:
                 "is_whole": [data_type == "bigint" for data_type in types.values()],
             }
         )
-    files = tree.listing.withColumn("file_name", base_name("file_path"))
+    files = files.withColumn("file_name", base_name("file_path"))
     return lookup(files, files.sparkSession.createDataFrame(pa.Table.from_pylist(wanted)), "file_name", "inner")
 
 
@@ -136,14 +135,52 @@ def _judged(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("list_name").orderBy("problem", F.desc("received_at"), F.desc("file_path"))
     checked = layouts.join(counts, VERSION, "left").withColumn("problem", problem)
     is_current = F.isnull("problem") & (F.row_number().over(best_first) == 1)
-    return checked.select(*VERSION, "names", "problem", is_current.alias("is_current"))
+    return checked.select(*VERSION, "received_at", "names", "problem", is_current.alias("is_current"))
 
 
-def _store(rows: DataFrame, name: str, file_path: str, columns: list[str], data_dir: str) -> None:
+def _typed(name: str, columns: Iterable[str]) -> list[Column]:
     types = table_fields(name)
-    own = rows.where((F.col("list_name") == name) & (F.col("file_path") == file_path))
-    typed = [F.col("values")[at].cast(types.get(column, "string")).alias(column) for at, column in enumerate(columns)]
-    sink_table(own.select(*types.keys() & {"row_no"}, *typed).hint("rebalance"), table_path(data_dir, name))
+    return [F.col("values")[at].cast(types.get(column, "string")).alias(column) for at, column in enumerate(columns)]
+
+
+class ListVersions:
+    """All versions of some code lists, decoded and judged.
+
+    ``files`` have a ``file_path``, a ``received_at`` and their ``content`` or ``source``. ``judged`` has a row per
+    version, with its column ``names``, its ``problem`` if it is rejected, and whether it ``is_current``.
+    """
+
+    def __init__(self, files: DataFrame, names: Iterable[str] = tuple(CODE_LISTS)):
+        send_with_tasks(__name__)
+        versions = _versions(as_sources(files), names)
+        requests = scatter(versions.select(*VERSION, F.struct("list_name", "source").alias("version")), *VERSION)
+        records = unpack(requests, reporting_damage(_decode), f"{RECORDS}, problem string", "version")
+        records = materialize(records, "list-records")
+        layouts = materialize(_layouts(versions, records), "list-layouts")
+        self._rows = materialize(_data_rows(records, layouts), "list-rows")
+        self.judged = materialize(_judged(layouts, self._rows), "list-versions")
+
+    def accepted(self, *names: str) -> DataFrame:
+        """The rows of ``judged`` for the sound versions of these lists."""
+        return self.judged.where(F.isnull("problem") & F.col("list_name").isin(*names))
+
+    def accepted_rows(self, *names: str) -> DataFrame:
+        """The data rows of those versions, each with its ``row_no`` and its ``values`` as text."""
+        own = self._rows.where(F.col("list_name").isin(*names))
+        return attach_by_block(own, self.accepted(*names), VERSION, block_of("row_no"))
+
+    def entries(self, name: str) -> DataFrame:
+        """The rows of one list's sound versions: the table's own columns, ``file_path`` and ``is_current``."""
+        columns = [column for column in table_fields(name) if column != "row_no"]
+        return self.accepted_rows(name).select(*_typed(name, columns), "file_path", "is_current")
+
+    def current_tables(self) -> dict[str, DataFrame]:
+        """Each list that has a sound version as its current one, further columns included."""
+        tables = {}
+        for name, file_path, columns in self.judged.where("is_current").select(*VERSION, "names").collect():
+            own = self._rows.where((F.col("list_name") == name) & (F.col("file_path") == file_path))
+            tables[name] = own.select(*table_fields(name).keys() & {"row_no"}, *_typed(name, columns)).hint("rebalance")
+        return tables
 
 
 def import_code_lists(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
@@ -153,19 +190,8 @@ def import_code_lists(spark: SparkSession, data_dir: str, landing_dir: str) -> D
     missing or repeated code. A list without a sound version stays as it is. The town and activity lists keep any
     further columns. Returns the cells of all sound versions, each with whether it ``is_current``.
     """
-    send_with_tasks(__name__)
-    tree = FileTree(spark, landing_dir, AREA)
-    versions = _versions(tree)
-    records = tree.read(versions.select(*VERSION), _decode, f"{RECORDS}, problem string", "list_name")
-    records = materialize(records, "list-records")
-    layouts = materialize(_layouts(versions, records), "list-layouts")
-    rows = materialize(_data_rows(records, layouts), "list-rows")
-    judged = materialize(_judged(layouts, rows), "list-versions")
-
-    current = judged.where("is_current").select(*VERSION, "names").collect()
-    stores = (partial(_store, rows, *version, data_dir) for version in current)
-    run_together(spark, partial(sink_report, judged, VERSION, data_dir, "code_lists"), *stores)
-
-    accepted = attach_by_block(rows, judged.where("problem IS NULL"), VERSION, block_of("row_no"))
+    lists = ListVersions(tree_sources(FileTree(spark, landing_dir, AREA)))
+    sink_report(lists.judged, VERSION, data_dir, "code_lists")
+    sink_tables(spark, {table_path(data_dir, name): rows for name, rows in lists.current_tables().items()})
     cells = F.inline(F.arrays_zip("names", "values")).alias("column_name", "value")
-    return accepted.select(*VERSION, "row_no", cells, "is_current")
+    return lists.accepted_rows(*CODE_LISTS).select(*VERSION, "row_no", cells, "is_current")

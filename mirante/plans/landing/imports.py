@@ -17,7 +17,7 @@ from mirante.plans.providers import files as registry
 from mirante.plans.revenue import outputs as revenue
 from mirante.plans.services import index as services
 from mirante.plans.wellbeing import indicators as wellbeing
-from mirante.sinks.publish import sink_report, sink_table
+from mirante.sinks.publish import sink_report, sink_tables
 from mirante.sources.responses import scan_saved_responses
 from mirante.sources.tables import MOVEMENT_COLUMNS, as_table, table_path
 from mirante.sources.tree import FileTree
@@ -89,9 +89,13 @@ def delivered_areas(spark: SparkSession, landing_dir: str) -> dict[str, str]:
     return areas
 
 
-def _import_table(landing: FileTree, data_dir: str, name: str) -> DataFrame:
-    id_column, _, read = _IMPORTS[name]
-    table = sink_table(as_table(read(landing, data_dir), name, *ARRIVAL), table_path(data_dir, name))
+def _delivered_table(spark: SparkSession, data_dir: str, landing_dir: str, name: str) -> DataFrame:
+    _, area, read = _IMPORTS[name]
+    return as_table(read(FileTree(spark, landing_dir, area), data_dir), name, *ARRIVAL)
+
+
+def _as_records(name: str, table: DataFrame) -> DataFrame:
+    id_column = _IMPORTS[name][0]
     shown = table.drop(id_column, "source_file", "fetched_at", *ARRIVAL).columns
     fields = F.concat(*(F.col(name) if name == "cells" else F.array(F.col(name).cast("string")) for name in shown))
     rows = table.select(F.lit(name), "file_path", "received_at", id_column, F.array_join(fields, "|", ""))
@@ -102,9 +106,11 @@ def import_deliveries(spark: SparkSession, data_dir: str, landing_dir: str) -> D
     """Build in ``data_dir`` the table of each subject that has a folder in ``landing_dir``.
 
     A file was received when it was last changed, and ids follow that order, so a rerun gives the same tables. Rows
-    are stored uncleaned, with their file's path and arrival after the table's own columns. Unreadable files are
-    reported in ``data_dir/rejected``. Returns every stored row: its table, file, id, and other fields joined by ``|``.
+    are stored uncleaned, with their file's path and arrival after the table's own columns, and no table is replaced
+    before all are written. Unreadable files are reported in ``data_dir/rejected``. Returns every stored row: its
+    table, file, id, and other fields joined by ``|``.
     """
-    trees = {name: FileTree(spark, landing_dir, area) for name, area in delivered_areas(spark, landing_dir).items()}
-    imports = (partial(_import_table, landing, data_dir, name) for name, landing in trees.items())
-    return reduce(DataFrame.union, run_together(spark, *imports))
+    names = list(delivered_areas(spark, landing_dir))
+    tables = run_together(spark, *(partial(_delivered_table, spark, data_dir, landing_dir, name) for name in names))
+    stored = sink_tables(spark, {table_path(data_dir, name): rows for name, rows in zip(names, tables)})
+    return reduce(DataFrame.union, map(_as_records, names, stored))

@@ -12,8 +12,8 @@ from mirante.operators.tasks import scatter
 from mirante.plans.providers.registry import ENTRY_HEADINGS, build_directory, publish_directory
 from mirante.sinks.publish import DEFAULT_RUN_DATE, distinct_headings, output_root, sink_report, sink_table
 from mirante.sources.archives import list_zip_members, tree_sources
-from mirante.sources.delimited import DelimitedFiles
-from mirante.sources.tables import read_table
+from mirante.sources.delimited import DelimitedFiles, header_problem
+from mirante.sources.tables import as_table, read_table, table_fields, table_path
 from mirante.sources.tree import FileTree
 from mirante.sources.workbooks import FIRST_SHEET, scan_workbook_sheets, sound_rows
 from mirante.workspace import materialize, persisted
@@ -85,3 +85,17 @@ def provider_csv_stack(spark: SparkSession, landing_dir: str, output_dir: str |
     records = delivered.read({**KNOWN_HEADINGS, **others}, files, NULL_TOKENS, numbered=True)
     stacked = records.select(*known, *others).toDF(*distinct_headings([*known, *new_headings]))
     return sink_table(stacked, f"{output_root(spark, output_dir)}/provider_csv_stack").select(*known)
+
+
+def provider_text_import(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
+    """Rebuild the table ``provider_rows`` in ``data_dir`` from a text export of it, whose files may have any size.
+
+    Columns are found by their names. A file that lacks one is reported and left out.
+    """
+    delivered = DelimitedFiles(FileTree(spark, export_dir, "", "*.csv"), multiline=True)
+    types = table_fields("provider_rows") | {"edition": "string"}
+    files = delivered.headers.withColumn("problem", header_problem(types))
+    sink_report(files, ["file_path"], data_dir, "provider_text_import")
+    records = delivered.read(dict(zip(types, types)), files.where("problem IS NULL"), types=types)
+    rows = as_table(records.withColumn("edition", F.col("edition").try_cast("date")), "provider_rows")
+    return sink_table(rows, table_path(data_dir, "provider_rows"))

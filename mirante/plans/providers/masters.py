@@ -13,7 +13,6 @@ from mirante.functions.text import replace_whole_value, title_case, trigrams
 from mirante.operators.components import connected_components, links_through
 from mirante.operators.lookups import lookup, with_group_totals
 from mirante.operators.similarity import similar_sets
-from mirante.operators.tasks import run_together
 from mirante.plans.providers.cleaning import (
     TOWN_ALIASES,
     blank_guides,
@@ -27,7 +26,7 @@ from mirante.plans.providers.cleaning import (
 )
 from mirante.plans.providers.matching import plain_town_name, suggest_towns
 from mirante.plans.providers.registry import ENTRY_HEADINGS, read_providers
-from mirante.sinks.publish import output_root, sink_table
+from mirante.sinks.publish import output_root, sink_tables
 from mirante.sources.tables import read_table
 from mirante.workspace import materialize
 
@@ -133,9 +132,5 @@ def provider_master_records(spark: SparkSession, data_dir: str, output_dir: str
     towns = read_table(spark, data_dir, "municipalities")
     masters, keys = resolve_establishments(read_providers(spark, data_dir), towns)
     root = output_root(spark, output_dir)
-    stored, _ = run_together(
-        spark,
-        lambda: sink_table(masters, f"{root}/provider_master_records"),
-        lambda: sink_table(keys, f"{root}/provider_master_keys"),
-    )
+    stored, _ = sink_tables(spark, {f"{root}/provider_master_records": masters, f"{root}/provider_master_keys": keys})
     return stored

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.reshape import transpose_table
+from mirante.operators.reshape import gather_by_label, spread_labels
 from mirante.operators.tasks import run_together, scatter
 from mirante.plans.revenue import sheets
 from mirante.sinks.publish import output_root, sink_delimited, sink_report
@@ -56,13 +56,13 @@ def publish_by_tax(rows: DataFrame, root: str) -> DataFrame:
     sink_report(checked, sheets.WORKBOOK, root, "revenue_by_tax")
 
     keys, cells = list(TAX_KEY_HEADINGS), sheets.tax_cells(rows, checked)
-    wide, taxes = transpose_table(cells, keys, "imposto", "valor", ["workbook_id", "row_no"])
-    sink_delimited(wide, f"{root}/revenue_by_tax", {**TAX_KEY_HEADINGS, **taxes})
+    periods, taxes = gather_by_label(cells, keys, "imposto", "valor", ["workbook_id", "row_no"])
+    wide, headings = spread_labels(periods, taxes)
+    sink_delimited(wide, f"{root}/revenue_by_tax", TAX_KEY_HEADINGS | headings)
 
-    periods = cells.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(imposto, valor))) AS amounts"))
-    columns = F.posexplode(F.lit(list(taxes.values())).cast("array<string>")).alias("index", "imposto")
-    every_tax = periods.select("*", columns)
-    return every_tax.selectExpr(*keys, "imposto", "index + 1 AS column_no", "amounts[imposto] AS valor")
+    every_tax = periods.select(*keys, F.posexplode("values").alias("place", "valor"))
+    tax = F.lit(taxes).cast("array<string>")[F.col("place")].alias("imposto")
+    return every_tax.select(*keys, tax, F.expr("place + 1 AS column_no"), "valor")
 
 
 def revenue_by_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -122,3 +122,42 @@ FROM (SELECT TRY_CAST(ano_mes[:4] AS INT) AS ano, codibge, sum(valor)::DECIMAL(2
       WHERE codibge IS NOT NULL AND {valid_month("ano_mes")} GROUP BY ALL HAVING revenue > 0)
 WINDOW whole_year AS (PARTITION BY ano), largest_first AS (PARTITION BY ano ORDER BY revenue DESC, codibge)
 """
+
+
+def _costs_above(level: int, parent_code: str) -> str:
+    """The nodes of one level with their parents, and those parents with the least hidden nodes below each."""
+    return f"""
+children_{level} AS (
+    SELECT * REPLACE (if(taxpayers < 3, 'inf'::DOUBLE, shown) AS shown), {parent_code} AS parent,
+           row_number() OVER (PARTITION BY workbook_id, periodo, {parent_code}
+                              ORDER BY taxpayers >= 3, if(taxpayers < 3, 0, hiding - shown), code) AS turn
+    FROM (FROM nodes_{level} UNION ALL BY NAME FROM leaves WHERE code = 'other' AND {level} = 1)),
+nodes_{level - 1} AS (
+    SELECT *, with_two < with_none AS hides_two, least(with_two, with_none) AS shown
+    FROM (SELECT workbook_id, periodo, parent AS code, sum(taxpayers) AS taxpayers, sum(revenue) AS revenue,
+                 if(count(*) > 1, sum(if(turn <= 2, c.hiding, least(c.hiding, shown))), 'inf'::DOUBLE) AS with_two,
+                 sum(shown) AS with_none, 1 + sum(if(turn = 1, c.hiding, least(c.hiding, shown))) AS hiding
+          FROM children_{level} c GROUP BY workbook_id, periodo, parent)),"""
+
+
+def _decisions(level: int) -> str:
+    return f"""
+decided_{level} AS (
+    SELECT c.*, (p.hidden OR p.hides_two) AND (c.hiding < c.shown OR c.turn <= if(p.hidden, 1, 2)) AS hidden
+    FROM children_{level} c JOIN decided_{level - 1} p USING (workbook_id, periodo) WHERE c.parent = p.code)"""
+
+
+REVENUE_DISCLOSURE_CONTROL = f"""
+WITH leaves AS (
+    SELECT workbook_id, periodo, if(regexp_full_match(subclasse, '[0-9]{{7}}'), subclasse, 'other') AS code,
+           coalesce(max(qtd_contribuintes), 0) AS taxpayers, coalesce(sum(valor_total), 0) AS revenue,
+           0::DOUBLE AS shown, 1::DOUBLE AS hiding
+    FROM ({REVENUE_BY_ACTIVITY}) SEMI JOIN {CURRENT_WORKBOOKS} USING (workbook_id)
+    WHERE periodo IS NOT NULL GROUP BY ALL),
+nodes_4 AS (FROM leaves WHERE code <> 'other'),
+{"".join(map(_costs_above, (4, 3, 2, 1), ("code[:5]", "code[:3]", "code[:2]", "'total'")))}
+decided_0 AS (SELECT *, taxpayers < 3 AS hidden FROM nodes_0), {",".join(map(_decisions, (1, 2, 3, 4)))}
+SELECT workbook_id, periodo, code, TRY_CAST(taxpayers AS BIGINT) AS taxpayers, hidden,
+       if(hidden, NULL, revenue)::DECIMAL(28,2) AS revenue
+FROM ({" UNION ALL BY NAME ".join(f"FROM decided_{level}" for level in range(5))})
+"""

@@ -1,5 +1,6 @@
 """State and national answers as one monthly table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from mirante.functions.months import is_month_text
 from mirante.functions.numbers import parse_money
 from mirante.functions.text import replace_in_order
+from mirante.operators.reshape import in_order_of_appearance
 from mirante.operators.sizing import spread
-from mirante.operators.tasks import run_together
+from mirante.operators.tasks import counted, run_together
 from mirante.sinks.publish import output_root, sink_delimited, sink_report
 from mirante.sources.responses import parse_responses, scan_saved_responses
 from mirante.sources.tables import read_table
@@ -99,7 +101,7 @@ def parse_selected(responses: DataFrame, selection: Selection = Selection()) ->
     return parse_responses(bodies, LABELS | TERRITORY_LABELS | DESCRIPTIVE_LABELS)
 
 
-def observations(elements: DataFrame, selection: Selection = Selection()) -> DataFrame:
+def observations(elements: DataFrame, selection: Selection = Selection(), keep: Sequence[str] = ()) -> DataFrame:
     """The selected elements with one pair of territory columns, integer codes and tidy variable names."""
     typed = elements.where(is_month_text("mes") & selection.takes_element()).withColumns(
         {
@@ -109,7 +111,7 @@ def observations(elements: DataFrame, selection: Selection = Selection()) -> Dat
             **{code: F.expr(f"try_cast({code} AS int)") for code in ("mes", "variavel_codigo", "tipo_codigo")},
         }
     )
-    return typed.select(*FETCH_ORDER, *PUBLISHED_HEADINGS)
+    return typed.select(*FETCH_ORDER, *PUBLISHED_HEADINGS, *keep)
 
 
 def figures(elements: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -123,16 +125,24 @@ def read_figures(spark: SparkSession, data_dir: str, selection: Selection = Sele
 
 
 def publish_index(responses: DataFrame, selection: Selection, root: str) -> DataFrame:
-    """Write the table and the list of unreadable answers, parsing each answer once."""
+    """Write the table and the list of unreadable answers, parsing each answer once.
+
+    The usual labels always come first, in a fixed order. Any others that the answers have follow in sorted order.
+    """
     wanted = parse_selected(responses, selection).where(F.isnotnull("problem") | selection.takes_element())
-    elements = materialize(wanted.drop("fields"), "elements")
-    table = observations(elements, selection)
+    passing, unusual_elements = counted(wanted.drop("fields"), F.size("other_fields") > 0)
+    elements = materialize(passing, "elements")
+    table = observations(elements, selection, keep=["other_fields"])
+
+    cells = table.where(F.lit(unusual_elements() > 0)).select(F.explode("other_fields"))
+    others = {f"other_{place}": label for place, label in enumerate(in_order_of_appearance(cells, "key", ["key"]))}
+    wide = table.withColumns({name: F.col("other_fields")[label] for name, label in others.items()})
     run_together(
         responses.sparkSession,
-        lambda: sink_delimited(table, f"{root}/services_index", PUBLISHED_HEADINGS),
+        lambda: sink_delimited(wide, f"{root}/services_index", PUBLISHED_HEADINGS | others),
         lambda: sink_report(elements, ["response_id"], root, "services_index"),
     )
-    return table.drop("fetched_at", *DESCRIPTIVE_LABELS)
+    return table.drop("fetched_at", "other_fields", *DESCRIPTIVE_LABELS)
 
 
 def services_index(

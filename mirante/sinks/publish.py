@@ -1,22 +1,24 @@
-"""Publishing: delimited text for the dashboard, Parquet for analysts, and dated snapshots of either."""
+"""Publishing: delimited text for the dashboard, Parquet for analysts, and dated snapshots of either.
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+A ``write_`` function fills an empty folder and counts the rows as they pass. A ``sink_`` function does so in a draft,
+which then takes the place of the earlier output.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow.fs import copy_files
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mirante import folders
-from mirante.functions.numbers import sum_or_zero
-from mirante.operators.tasks import scatter
+from mirante.operators.tasks import counted, run_together
+from mirante.sinks.mirrors import mirror
+from mirante.sinks.swaps import recover, replacing
 from mirante.sources.delimited import DIALECT
-from mirante.sources.storage import open_file_system
-from mirante.sources.unpacking import unpack
-from mirante.workspace import materialize, new_folder, release
+from mirante.workspace import new_folder
 
 # Calls that name no run date use this one, so that they repeat exactly. The command line passes today.
 DEFAULT_RUN_DATE = date(2024, 7, 31)
@@ -43,24 +45,26 @@ def distinct_headings(headings: Iterable[str]) -> list[str]:
     return result
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """A mistyped path must not cost anyone other files."""
-    finished = folders.exists(spark, f"{path}/_SUCCESS")
-    if not finished and any(not re.match(r"part-|\w+=", name) for name in folders.names_in(spark, path)):
-        raise FileExistsError(f"{path} holds something other than an earlier output.")
+class Receipt(NamedTuple):
+    """What a write leaves in its folder: the number of ``records``, and each column's name with its heading."""
 
+    records: int
+    headings: dict[str, str]
 
-@contextmanager
-def _overwriter(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
-    """A writer for ``path``. If an earlier output lies there, the rows are computed in full before it is touched."""
-    _require_replaceable(rows.sparkSession, path)
-    computed = [materialize(rows, "output")] if folders.exists(rows.sparkSession, f"{path}/_SUCCESS") else []
-    yield next(iter(computed), rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    release(*computed)
 
+def receipt(spark: SparkSession, path: str) -> Receipt:
+    return Receipt(**json.loads(folders.read_text(spark, f"{path}/_RECEIPT")))
 
-def sink_delimited(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None, bom: bool = False) -> None:
-    """Overwrite ``path`` with headed, semicolon-separated UTF-8 files, one per task.
+
+def _write(rows: DataFrame, folder: str, names: Iterable[str], save: Callable[[DataFrameWriter], None]) -> None:
+    passing, records = counted(rows)
+    save(passing.write.mode("append"))
+    written = Receipt(records(), {name: text.removeprefix(_BYTE_ORDER_MARK) for name, text in zip(names, rows.columns)})
+    folders.create_text(rows.sparkSession, f"{folder}/_RECEIPT", json.dumps(written._asdict()))
+
+
+def write_delimited(rows: DataFrame, folder: str, headings: Mapping[str, str] | None = None, bom: bool = False) -> None:
+    """Write headed, semicolon-separated UTF-8 files, one per task.
 
     ``headings`` selects columns and gives their display names. Null and empty text both become an empty
     field; all other text reads back exactly. ``bom`` starts each file with the mark that spreadsheet
@@ -70,68 +74,70 @@ def sink_delimited(rows: DataFrame, path: str, headings: Mapping[str, str] | Non
     if bom:
         names[0] = _BYTE_ORDER_MARK + names[0]
     shown = (rows.select(*headings) if headings else rows).toDF(*names)
-    with _overwriter(shown, path) as writer:
-        writer.options(**_LOSSLESS, emptyValue="").csv(path)
+    _write(shown, folder, headings or rows.columns, lambda writer: writer.csv(folder, **_LOSSLESS, emptyValue=""))
 
 
-def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what ``sink_delimited`` wrote, binding the columns of ``schema`` by position."""
-    return spark.read.schema(schema).options(**_LOSSLESS, multiLine=True).csv(path)
+def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write Parquet. Rebalancing on ``partition_by`` avoids a sliver of a file per task, and splits a hot folder."""
+    placed = rows.hint("rebalance", partition_by) if partition_by else rows
+    _write(placed, folder, rows.columns, lambda writer: writer.parquet(folder, partitionBy=partition_by))
 
 
-def count_published(spark: SparkSession, path: str) -> DataFrame:
-    """The number of ``records`` that ``sink_delimited`` wrote, whatever their columns."""
-    records = spark.read.schema("first string").options(**_LOSSLESS).csv(path, header=False, multiLine=True)
-    files = records.groupBy("_metadata.file_name").count()
-    return files.agg(sum_or_zero(F.col("count") - 1).alias("records"))
+def sink_delimited(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None, bom: bool = False) -> None:
+    """Replace ``path`` with the files of ``write_delimited``."""
+    with replacing(rows.sparkSession, path) as (draft,):
+        write_delimited(rows, draft, headings, bom)
 
 
-def sink_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Overwrite ``path`` with a Parquet table and return the stored rows.
+def read_published(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read what ``sink_delimited`` wrote, binding the columns of ``schema`` by position.
 
-    Rebalancing on ``partition_by`` avoids a sliver of a file per task and folder, and splits a hot folder.
+    Without a schema the columns are text. They have the names they were written from, and a ``heading`` as metadata.
     """
-    with _overwriter(rows.hint("rebalance", partition_by) if partition_by else rows, path) as writer:
-        writer.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    if schema is None:
+        headings = receipt(spark, path).headings.items()
+        schema = StructType([StructField(name, StringType(), metadata={"heading": text}) for name, text in headings])
+    return spark.read.schema(schema).options(**_LOSSLESS, multiLine=True).csv(path)
+
+
+def sink_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], partition_by: str | None = None
+) -> list[DataFrame]:
+    """Replace these paths with Parquet tables, all of them or none, and return the stored rows."""
+    with replacing(spark, *tables) as drafts:
+        run_together(spark, *(partial(write_table, *table, partition_by) for table in zip(tables.values(), drafts)))
+    return [spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable()) for path, rows in tables.items()]
+
+
+def sink_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace ``path`` with a Parquet table and return the stored rows."""
+    return sink_tables(rows.sparkSession, {path: rows}, partition_by)[0]
 
 
 def sink_report(rows: DataFrame, inputs: Sequence[str], root: str, job: str) -> None:
     """List in ``root/rejected/job`` the rows that have a ``problem``, by the columns that name their input."""
     rejected = rows.dropna(subset="problem").select(*inputs, "problem")
-    sink_delimited(rejected.hint("rebalance"), f"{root}/rejected/{job}")
+    sink_delimited(rejected.distinct(), f"{root}/rejected/{job}")
 
 
-def _copy_parts(spark: SparkSession, source: str, targets: Sequence[str]) -> None:
-    """Have tasks copy the files of a finished output, byte for byte."""
-
-    def copy(name: str) -> Iterator[dict]:
-        origin, folder = open_file_system(source)
-        for system, target in map(open_file_system, targets):
-            copy_files(f"{folder}/{name}", f"{target}/{name}", origin, system, use_threads=False)
-            yield {"path": f"{target}/{name}"}
-
-    names = spark.createDataFrame(pa.table({"name": [*folders.names_in(spark, source), "_SUCCESS"]}))
-    unpack(scatter(names, "name"), copy, "path string", "name").write.format("noop").mode("overwrite").save()
+def _days(destinations: Sequence[str], run_date: date) -> list[str]:
+    return [f"{destination}/run_date={run_date.isoformat()}" for destination in destinations]
 
 
 def sink_dated_snapshot(
-    rows: DataFrame, destinations: Sequence[str], run_date: date, write: Callable = sink_delimited, **options
+    rows: DataFrame, destinations: Sequence[str], run_date: date, write: Callable = write_delimited, **options
 ) -> None:
     """Make ``rows`` the snapshot of one day in every destination; other days stay as they are.
 
     The rows are written once, out of sight, and the files are copied to the other destinations. Only then do they
-    take the day's place, so a run that fails changes nothing. A snapshot that they replace moves to ``_replaced``.
+    take the day's place, so a run that fails changes nothing, and one that stops among the renames can be completed.
     """
-    spark, day = rows.sparkSession, f"run_date={run_date.isoformat()}"
-    for destination in destinations:
-        _require_replaceable(spark, f"{destination}/{day}")
-    drafts = [folders.create_folder(spark, destination, "_draft", temporary=True) for destination in destinations]
-    write(rows, drafts[0], **options)
-    if drafts[1:]:
-        _copy_parts(spark, drafts[0], drafts[1:])
-    for destination, draft in zip(destinations, drafts):
-        if folders.exists(spark, f"{destination}/{day}"):
-            kept = folders.create_folder(spark, f"{destination}/_replaced", run_date.isoformat(), temporary=False)
-            folders.move(spark, f"{destination}/{day}", f"{kept}/{day}")
-        folders.move(spark, draft, f"{destination}/{day}")
+    with replacing(rows.sparkSession, *_days(destinations, run_date)) as (first, *others):
+        write(rows, first, **options)
+        if others:
+            mirror(rows.sparkSession, first, others)
+
+
+def recover_snapshots(spark: SparkSession, destinations: Sequence[str]) -> list[str]:
+    """Complete the snapshot of whichever day a stop interrupted, as the next run would. Returns its folders."""
+    return recover(spark, *_days(destinations, date.min))

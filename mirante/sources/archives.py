@@ -8,6 +8,7 @@ like any other. Nothing is unpacked to disk.
 import io
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
@@ -134,10 +135,15 @@ def _fetch(member: dict, keep: bool) -> Iterator[dict]:
     yield found
 
 
-def _fetched(members: DataFrame, archive: list[str], keep: bool) -> DataFrame:
-    requests = members.select(*archive, "member_no", "member_name", F.struct("source", "problem").alias("_member"))
-    dealt = scatter(requests, *archive, "member_no")
-    return unpack(dealt, lambda member: _fetch(member, keep), "content binary, problem string", "_member")
+def _fetched(members: DataFrame, keep: bool) -> DataFrame:
+    requests = members.withColumn("_member", F.struct("source", "problem")).drop("source", "problem")
+    dealt = scatter(requests, *requests.drop("_member").columns)
+    return unpack(dealt, partial(_fetch, keep=keep), "content binary, problem string", "_member")
+
+
+def verify_zip_members(archives: DataFrame, suffix: str = "") -> DataFrame:
+    """Like ``list_zip_members``, after each member has been streamed to its end to find any ``problem`` in it."""
+    return _fetched(list_zip_members(archives, suffix), keep=False).drop("content")
 
 
 def scan_zip_members(archives: DataFrame, suffix: str = "", all_or_nothing: bool = False) -> DataFrame:
@@ -147,10 +153,10 @@ def scan_zip_members(archives: DataFrame, suffix: str = "", all_or_nothing: bool
     one row with ``member_no`` 0 and its ``problem``. A damaged member has a ``problem`` instead of content, or with
     ``all_or_nothing`` makes its whole archive unreadable; all members are then verified first.
     """
-    members, archive = list_zip_members(archives, suffix), archives.drop("source", "content").columns
+    members, archive = list_zip_members(archives, suffix).drop("size_bytes"), archives.drop("source", "content").columns
     if not all_or_nothing:
-        return _fetched(members, archive, keep=True)
-    damaged = _fetched(members, archive, keep=False).dropna(subset="problem").groupBy(*archive)
+        return _fetched(members, keep=True)
+    damaged = verify_zip_members(archives).dropna(subset="problem").groupBy(*archive)
     failed = materialize(damaged.agg(F.lit(0).alias("member_no"), F.min("problem").alias("problem")), "failed-archives")
-    sound = _fetched(lookup(members, failed.select(*archive), archive, "anti"), archive, keep=True)
+    sound = _fetched(lookup(members, failed.select(*archive), archive, "anti"), keep=True)
     return sound.unionByName(failed, allowMissingColumns=True)

@@ -51,7 +51,7 @@ def _strict_array(body: str) -> Column:
 
 def parse_responses(responses: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Replace each ``body`` with its elements: ``element_no``, ``problem``, a column per name in ``labels``, and
-    as ``fields`` a map with every label of the answer.
+    two maps by label: ``fields`` with every label of the answer, and ``other_fields`` with those not in ``labels``.
 
     Keys differ between answers, so fields are found by label; absent ones are null. Data elements count
     from 1. A body that is not an array of objects gives a single row with its ``problem``.
@@ -63,14 +63,17 @@ def parse_responses(responses: DataFrame, labels: Mapping[str, str]) -> DataFram
         .when(F.size("_elements") == 0, "no labels")
     )
     keys = F.transform(F.lit(list(labels.values())), lambda label: F.col("_legend")[label])
-    checked = parsed.withColumns({"problem": problem, "_legend": F.expr(_LEGEND)}).withColumn("_keys", keys)
+    checked = parsed.withColumns({"problem": problem, "_legend": F.expr(_LEGEND)})
+    unasked = F.map_filter("_legend", lambda label, _: ~label.isin(*labels.values()))
+    checked = checked.withColumns({"_keys": keys, "_unasked": unasked})
     others = [name for name in responses.columns if name != "body"]
     each_element = "posexplode_outer(if(problem IS NULL, _elements, NULL)) AS (element_no, _element)"
-    elements = checked.selectExpr(*others, "problem", "_legend", "_keys", each_element)
+    elements = checked.selectExpr(*others, "problem", "_legend", "_keys", "_unasked", each_element)
     return elements.where("element_no > 0 OR problem IS NOT NULL").selectExpr(
         *others,
         "element_no",
         "problem",
         *(f"_element[_keys[{index}]] AS {name}" for index, name in enumerate(labels)),
         "transform_values(_legend, (label, key) -> _element[key]) AS fields",
+        "transform_values(_unasked, (label, key) -> _element[key]) AS other_fields",
     )

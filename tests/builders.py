@@ -3,10 +3,11 @@
 import csv
 import io
 import json
+import os
 import zipfile
 from collections import Counter
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from mirante.sources.tables import MOVEMENT_COLUMNS, SCHEMAS, table_path
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
+NOON = datetime(2024, 1, 1, 12)
 GUIDES = "GUIA DE TURISMO - PESSOA FÍSICA.xlsx"
 ACTIVITY_HEADING = ["Subclasse Atual - Código", "Subclasse Atual - Descrição", "Valor Total", "Qtd Contribuintes"]
 
@@ -169,6 +171,14 @@ def write_files(root: Path, files: dict[str, bytes | str]) -> str:
     return str(root)
 
 
+def delivered_daily(folder: Path, files: dict[str, bytes | str], first: datetime = NOON) -> str:
+    """A landing folder whose files arrived on consecutive days."""
+    landing = write_files(folder / "landing", files)
+    for day, name in enumerate(files):
+        os.utime(f"{landing}/{name}", (0, (first + timedelta(day)).timestamp()))
+    return landing
+
+
 def published(folder: Path) -> list[dict[str, str]]:
     """The records of a published folder, as a reader other than Spark sees them."""
     records = []

@@ -110,6 +110,26 @@ def test_a_folder_of_files_gives_the_same_as_their_bytes_in_sql(spark, awkward_d
     assert sorted(record["file_path"] for record in reported) == sorted(refused["file_path"].to_pylist())
 
 
+def test_the_file_loads_can_keep_one_state(spark, awkward_dir, landing_dir):
+    ledger = files.employment_ledger_from_files(spark, landing_dir, state=52)
+    assert_matches_sql(ledger, f"FROM ({sql.EMPLOYMENT_LEDGER_FROM_FILES}) WHERE uf = 52", awkward_dir)
+    reader = ledger._jdf.queryExecution().executedPlan().collectLeaves().head()
+    all_states = query(awkward_dir, sql.EMPLOYMENT_LEDGER_FROM_FILES).num_rows
+    assert 0 < reader.longMetric("numOutputRows").value() == ledger.count() < all_states
+    assert_matches_sql(files.delivery_balance_preview(spark, landing_dir), sql.DELIVERY_BALANCE_PREVIEW, awkward_dir)
+
+
+@pytest.mark.parametrize("feed, scans", [("EXC", 1), ("MOV_FOR", 2)])
+def test_only_a_misnamed_file_costs_a_second_scan(spark, tables, tmp_path, monkeypatch, feed, scans):
+    data, seen = tables(job_movements=movements({}, {"feed": feed})), spark.sparkContext.accumulator(0)
+    rows = read_movements(spark, data)
+    watched = rows.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), rows.schema)
+    monkeypatch.setattr("mirante.plans.employment.ledger.read_movements", lambda *_: watched)
+    employment_ledger(spark, data, str(tmp_path))
+    assert seen.value == 2 * scans
+    assert len(published(tmp_path / "rejected" / "employment_ledger")) == scans - 1
+
+
 def test_files_are_labelled_like_the_same_rows_in_a_table(spark, awkward_dir, landing_dir):
     labelled = files.employment_enriched_from_files(spark, awkward_dir, landing_dir)
     assert_matches_sql(labelled, sql.EMPLOYMENT_ENRICHED_FROM_FILES, awkward_dir)

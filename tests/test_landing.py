@@ -1,7 +1,8 @@
 """Jobs that start from delivered files of the smaller subjects. The damaged files are made up for the tests."""
 
-import os
+import json
 import shutil
+import zipfile
 from collections import Counter
 from datetime import date, datetime, timedelta
 from hashlib import sha256
@@ -11,6 +12,8 @@ from mirante.plans.employment.ledger import SOURCE_HEADINGS
 from mirante.plans.landing.code_lists import import_code_lists
 from mirante.plans.landing.contents import archive_members, workbook_cells
 from mirante.plans.landing.imports import import_deliveries
+from mirante.plans.landing.inventory import archive_folder_check, landing_inventory, workbook_sheet_inventory
+from mirante.plans.landing.sql import LANDING_INVENTORY
 from mirante.plans.revenue.outputs import revenue_by_municipality
 from mirante.plans.services.index import Selection, services_index_from_files
 from mirante.plans.wellbeing.indicators import wellbeing_from_files
@@ -19,8 +22,10 @@ from tests.builders import (
     BOM,
     CODE_LISTS,
     GUIDES,
+    NOON,
     answer,
     archive,
+    delivered_daily,
     movements,
     published,
     rows_of,
@@ -28,16 +33,7 @@ from tests.builders import (
     workbook,
     write_files,
 )
-
-NOON = datetime(2024, 1, 1, 12)
-
-
-def delivered_daily(folder, files: dict, first: datetime = NOON) -> str:
-    """A landing folder whose files arrived on consecutive days."""
-    landing = write_files(folder / "landing", files)
-    for day, name in enumerate(files):
-        os.utime(f"{landing}/{name}", (0, (first + timedelta(day)).timestamp()))
-    return landing
+from tests.compare import assert_matches_sql
 
 
 def test_latin_1_indicators_are_published_as_utf_8_with_their_region(spark, tables, tmp_path):
@@ -208,3 +204,48 @@ def test_further_columns_of_the_lists_reach_the_published_tables(spark, tables,
     (job,) = published(tmp_path / "employment_enriched/run_date=2024-07-01")
     (town,) = published(tmp_path / "revenue_by_municipality")
     assert (job["Cód. `Postal`"], job["Valor"], town["Cód. `Postal`"], town["Valor"]) == ("074", "alto", "074", "5.00")
+
+
+def test_the_services_table_keeps_labels_that_nobody_expected(spark, tmp_path):
+    legend, first, second = json.loads(answer({}, {"month": "202402"}))
+    unusual = [legend | {"n": "Nota", "v": "VALOR", "x": "a.`b`"}, first | {"n": "revisto", "x": "7"}, second]
+    saved = {"survey/t8694_n3_a.json": json.dumps(unusual), "survey/t8694_n3_b.json": answer({"month": "202403"})}
+    services_index_from_files(spark, delivered_daily(tmp_path, saved), str(tmp_path))
+
+    records = {record["Mês (Código)"]: record for record in published(tmp_path / "services_index")}
+    assert list(records["202401"].items())[-3:] == [("Nota", "revisto"), ("VALOR (2)", ""), ("a.`b`", "7")]
+    assert [records[month]["Nota"] for month in ("202402", "202403")] == ["", ""]
+
+
+def test_only_spaces_may_surround_a_whole_number(spark, tables, tmp_path):
+    text = "Ano;CODIBGE;Nome_Mun;Categoria;Variável;Valor\n 2022 ;\t5200011\n2022\x01;+5200011\n"
+    layout = workbook({"tipomovimentação": [[], ["10\t"]], "cbo2002ocupação": [[], [" 10 "]]})
+    landing = delivered_daily(tmp_path, {"wellbeing/a.csv": text.encode("latin-1"), "lists/layout.xlsx": layout})
+    indicators = wellbeing_from_files(spark, tables(), landing)
+    assert rows_of(indicators, "ano", "codibge") == Counter([(2022, None), (None, 5200011)])
+    assert set(rows_of(import_code_lists(spark, str(tmp_path), landing), "list_name")) == {("occupations",)}
+
+
+def test_the_inventories_of_a_landing_folder(spark, tables, tmp_path):
+    book = workbook({"Capa": [["x"]], "Dados": [["a", None, "b"], [], ["c"]]})
+    packed = archive({"d/A.xlsx": book, "~$A.xlsx": "lock", "b.txt": "original"}, zipfile.ZIP_STORED)
+    files = {
+        "registry/_old/a.zip": packed.replace(b"original", b"tampered"),
+        "registry/cut.zip": b"",
+        "revenue/v1.0/b.xlsx": book,
+        "revenue/v1.0/c.xlsx": b"?",
+        ".notes": b"x",
+    }
+    first = datetime(2024, 1, 29)
+    landing = delivered_daily(tmp_path, files, first)
+    data = tables(landing_files=[(name, first + timedelta(day), files[name]) for day, name in enumerate(files)])
+    assert_matches_sql(landing_inventory(spark, landing), LANDING_INVENTORY, data)
+
+    members = rows_of(archive_folder_check(spark, landing), "member_no", "size_bytes", "is_sound")
+    assert members == Counter([(1, len(book), True), (2, 4, True), (3, 8, False), (0, None, False)])
+    sizes = [(1, "Capa", 1, 1, 1), (2, "Dados", 2, 3, 3)]
+    sheets = workbook_sheet_inventory(spark, landing).drop("file_path")
+    assert rows_of(sheets.withColumn("problem", sheets.problem.isNotNull())) == Counter(
+        [(*origin, *sheet, False) for origin in [(1, "A.xlsx"), (0, "b.xlsx")] for sheet in sizes]
+        + [(0, "c.xlsx", None, None, 0, 0, None, True)]
+    )

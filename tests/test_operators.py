@@ -1,6 +1,7 @@
 """The operators against brute force, on random rows in which one key is hot."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 from math import ceil
 from random import Random
@@ -11,7 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mirante.operators import components, lookups, matrices, ordered, series, similarity, spelling, statistics
+from mirante.operators.history import versions_in_force
 from mirante.operators.regression import Design, fit_mean, fit_probability
+from mirante.operators.reshape import gather_by_label, spread_labels
 from mirante.operators.sizing import collect_bounded
 from tests.builders import frame, rows_of
 
@@ -221,3 +224,25 @@ def test_a_regression_without_rows_refuses_to_predict(spark):
     prediction = fit_mean(rows.limit(0), Design({"kind": [1]}), F.col("kind"))
     with pytest.raises(Exception, match="no rows to learn from"):
         rows.select(prediction).collect()
+
+
+def test_gathering_by_label_does_no_work_per_label_and_cell(spark):
+    rows = [(1, "b", 5, 1), (1, "a", 6, 2), (1, "a", 7, 3), (2, "c", None, 4), (3, "a", 8, 5)]
+    rows += [(4, f"x{place}", 0, place) for place in range(6, 300)]
+    cells = frame(spark, "key int, label string, value int, place int", rows)
+    gathered, labels = gather_by_label(cells, ["key"], "label", "value", ["place"])
+    wide, names = spread_labels(gathered, labels)
+    assert list(names.items())[:3] == [("1", "b"), ("2", "a"), ("3", "c")]
+    expected = [(1, 5, 7, None, None), (2, None, None, None, None), (3, None, 8, None, None), (4, None, None, None, 0)]
+    assert rows_of(wide, "key", "1", "2", "3", str(len(labels))) == Counter(expected)
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("collect_list") == 1
+
+
+def test_each_moment_gets_the_version_in_force(spark):
+    released = [(datetime(2024, 1, 2), "a"), (datetime(2024, 1, 2), "b"), (datetime(2024, 3, 1, 12), "0")]
+    expected = {datetime(1999, 1, 1): "b", datetime(2024, 1, 2): "b", datetime(2024, 3, 1, 11): "b"}
+    expected |= {datetime(2024, 3, 1, 12): "0", datetime(2030, 1, 1): "0"}
+    moments = frame(spark, "t timestamp_ntz", zip(expected))
+    releases = frame(spark, "t timestamp_ntz, v string", released)
+    assert dict(versions_in_force(moments, releases, "t", "v").collect()) == expected
+    assert dict(versions_in_force(moments, releases.limit(0), "t", "v").collect()) == dict.fromkeys(expected)

@@ -4,9 +4,9 @@ from collections import Counter
 from datetime import date
 
 from mirante.plans.providers import sql
-from mirante.plans.providers.files import provider_csv_stack, provider_registry_from_archives
+from mirante.plans.providers.files import provider_csv_stack, provider_registry_from_archives, provider_text_import
 from mirante.plans.providers.masters import provider_master_records
-from mirante.plans.providers.registry import DIRECTORY_HEADINGS, provider_registry, read_providers
+from mirante.plans.providers.registry import DIRECTORY_HEADINGS, provider_registry, provider_text_export, read_providers
 from mirante.plans.providers.stored import CurrentProviders, ProviderHistory, provider_history
 from tests.builders import GUIDES, archive, providers, published, rows_of, workbook, write_files
 from tests.compare import assert_matches_sql
@@ -134,3 +134,11 @@ def test_every_entry_belongs_to_one_master_record(spark, awkward_dir):
     masters = provider_master_records(spark, awkward_dir).collect()
     assert len({row.master_id for row in masters}) == len(masters)
     assert sum(row.entries for row in masters) == read_providers(spark, awkward_dir).count()
+
+
+def test_a_text_export_is_imported_in_blocks_without_loss(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("mirante.sources.lines.BLOCK_BYTES", 200)
+    provider_text_export(spark, awkward_dir, str(tmp_path))
+    export = write_files(tmp_path / "provider_text_export", {"stray.csv": "row_id\n1"})
+    assert_matches_sql(provider_text_import(spark, str(tmp_path), export), sql.PROVIDER_TEXT_EXPORT, awkward_dir)
+    assert [record["file_path"] for record in published(tmp_path / "rejected/provider_text_import")] == ["stray.csv"]

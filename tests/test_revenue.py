@@ -107,3 +107,17 @@ def test_stored_revenue_does_not_depend_on_the_batches(spark, awkward_dir, tmp_p
     for batch, half in enumerate((1, 0, 1)):
         revenue.replace(batch, read_sheet_rows(spark, awkward_dir).where(f"workbook_id % 2 = {half}"))
     assert_matches_sql(revenue.read(), sql.REVENUE_RESEND_REPLACE, awkward_dir)
+
+
+def test_two_thousand_taxes_are_transposed_by_one_aggregate(spark, tables, tmp_path):
+    every = [[None, "202401", "202402"], *([f"T{n}", str(n), "-"] for n in range(2000))]
+    some = [[None, "202403"], ["T1999", "1"], ["NEW", "2"], ["T7", "3"]]
+    rows = sheet_rows(1, {"Receita": every}) + sheet_rows(2, {"Receita": some})
+    cells = revenue_by_tax(spark, tables(revenue_sheet_rows=rows), str(tmp_path))
+    assert cells.count() == 3 * 2001
+    last_month = rows_of(cells.where("ano_mes = 202403").dropna(), "imposto", "column_no", "valor")
+    assert last_month == Counter([("T1999", 2000, 1), ("NEW", 2001, 2), ("T7", 8, 3)])
+
+    wide = {record.pop("Ano-Mês"): record for record in published(tmp_path / "revenue_by_tax")}
+    assert list(wide["202401"].items())[1:] == [*((f"T{n}", f"{n}.00") for n in range(2000)), ("NEW", "")]
+    assert set(wide["202402"].values()) == {"1", ""}

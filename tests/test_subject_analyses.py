@@ -7,6 +7,7 @@ import pytest
 
 from mirante.jobs import JOBS
 from mirante.plans.dashboard.star import check_keys
+from mirante.sinks.releases import current_release
 from tests.builders import GUIDES, answer, assert_rows, frame, movements, providers, published, sheet_rows
 
 MARCH, JUNE, SEPTEMBER = date(2023, 3, 31), date(2023, 6, 30), date(2023, 9, 30)
@@ -242,9 +243,10 @@ def test_facts_over_shared_dimensions(spark, run, tmp_path):
         ("town_revenue", 0, -1, 2, None, None, 202401, 1, 0),
         ("activity_revenue", -1, 2, 0, None, "0111301", None, 1, 4),
     )
-    months = spark.read.parquet(f"{tmp_path}/star_schema/dim_month")
+    release = current_release(spark, f"{tmp_path}/star_schema")
+    months = spark.read.parquet(release.path("dim_month"))
     assert_rows(months, (-1, None), (0, None), (1, 202312), (2, 202401), (3, 202402), (4, 202403))
-    stored = spark.read.parquet(f"{tmp_path}/star_schema/fact_jobs")
+    stored = spark.read.parquet(release.path("fact_jobs"))
     assert stored.columns == ["town_key", "activity_key", "month_key", "records", "amount"]
 
 
