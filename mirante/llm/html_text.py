@@ -1,176 +1,136 @@
 """Extracts the main text of web pages by wrapper induction.
 
-Pages are shuffled by host and aligned in cohorts of a few dozen, so a host of any size spreads over many tasks.
-What is template, menu or content is then decided from sums over all pages of the host, by the rules of
-``wrappers.main_texts``. Only hashes and lengths are stored for that. The pages are parsed again for their texts,
-which would take about as much space as the input.
+Pages are reduced, where they lie, to *outlines*: the shape of their layout and the hashes and lengths of their texts.
+Each distinct shape of a host is aligned once with the host's seed. What is template, menu or content is then decided
+from sums over all pages of the host, by the rules of ``wrappers.main_texts``. No step brings a host's pages together.
+They are parsed again for their texts, which would take about as much space as the input.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
-from itertools import batched, groupby
-from typing import NamedTuple
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from mirante.llm.layouts import layout_of, walk
 from mirante.llm.tables import stored
+from mirante.llm.tree_matching import Tree
 from mirante.llm.urls import host_of
-from mirante.llm.wrappers import (
-    MENU_SHARE,
-    TEXTS_PER_SHOWING,
-    Part,
-    Slot,
-    aligned_layouts,
-    hash_of,
-    key_slots,
-    layout_of,
-    main_text,
-    walk,
-)
-from mirante.operators.tasks import scatter, send_with_tasks
+from mirante.llm.wrappers import MENU_SHARE, TEXTS_PER_SHOWING, hash_of, main_text, slots_of, tree_of
+from mirante.operators.lookups import SALTS, lookup
+from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import release
 
-COHORT_PAGES, COHORT_CHARACTERS = 32, 4 * 2**20
-
-# A host is split into shares of one part in ``SHARES`` of all pages, so at most that many hosts are ever split.
-SHARES, SMALLEST_SHARE = 100_000, 2 * COHORT_PAGES
-
-# A part's ``path`` is the slots from the root down to its own. Only leaves have more than a ``slot``.
-PART = pa.struct(
-    {
-        "slot": pa.int64(),
-        "path": pa.list_(pa.int64()),
-        "text": pa.int64(),
-        "characters": pa.int32(),
-        "length": pa.int32(),
-        "linked": pa.int32(),
-        "has_title": pa.bool_(),
-    }
-)
-OUTLINE = pa.schema({"page": pa.binary(), "content": pa.binary(), "parts": pa.list_(PART)})
-RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-
-
-class WebPage(NamedTuple):
-    key: bytes
-    site: int
-    html: str
-    share: int
-
-
-def cohorts(pages: Iterable[WebPage]) -> Iterator[list[WebPage]]:
-    """Consecutive pages in lists of bounded size. What is left at the end joins the last full list."""
-    full, growing, size = [], [], 0
-    for page in pages:
-        growing.append(page)
-        size += len(page.html)
-        if len(growing) == COHORT_PAGES or size >= COHORT_CHARACTERS:
-            yield full
-            full, growing, size = growing, [], 0
-    yield full + growing
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-
-
-def _describe(part: Part, above: tuple[int, ...] = ()) -> Iterator[dict]:
-    """A ``PART`` for this part and all below it, in page order."""
-    path, described = (*above, part.slot.key), {"slot": part.slot.key}
-    if part.text:
-        described |= {"path": path, "text": hash_of(part.text), "has_title": part.has_title}
-        described |= {"characters": len(part.text), "length": part.length, "linked": part.linked}
-    yield described
-    for child in part.children:
-        yield from _describe(child, path)
-
-
-def _outlines(cohort: list[WebPage]) -> Iterator[tuple]:
-    """An ``OUTLINE`` for each page. Copies on one site have the same ``content``."""
-    layouts = aligned_layouts([page.html for page in cohort])
-    key_slots(layouts, cohort[0].site)
-    for page, layout in zip(cohort, layouts):
-        parts = list(_describe(layout))
-        content = repr((page.site, [part.get("text") for part in parts]))
-        yield page.key, blake2b(content.encode(), digest_size=16).digest(), pa.array(parts, PART)
-
-
-def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (WebPage(*row) for row, _ in groupby(_rows(batches)))
-    rows = (
-        outline
-        for _, share in groupby(pages, lambda page: page.share)
-        for cohort in filter(None, cohorts(share))
-        for outline in _outlines(cohort)
-    )
-    for some in batched(rows, 8 * COHORT_PAGES):
-        yield pa.record_batch(list(zip(*some)), schema=OUTLINE)
-
-
-def _judge_texts(outlines: DataFrame) -> DataFrame:
-    """A stored row for each slot and text, judged by all pages of the site. Copies of a page count once."""
-    distinct = outlines.groupBy("content").agg(F.min("parts").alias("parts"))
-    leaves = distinct.select(F.inline("parts")).dropna(subset="text")
-    counts = leaves.groupBy("slot", "path", "text").agg(
-        F.count("*").alias("shown"),
-        F.sum(F.expr("IF(has_title, characters, 0)")).alias("in_titles"),
-        *(F.sum(name).alias(name) for name in ("characters", "length", "linked")),
-    )
-    texts = stored(counts, "slot-texts")
-    totals = texts.groupBy("slot").agg(
-        F.count("*").alias("n_texts"),
-        F.sum("shown").alias("filled"),
-        (F.sum("linked") >= MENU_SHARE * F.sum("length")).alias("in_menu"),
+BATCH_PAGES = 256
+
+_PART = "size: int, text: bigint, characters: int, length: int, linked: int, has_title: boolean"
+_OUTLINE = f"page binary, site bigint, shape binary, layout binary, content binary, parts array<struct<{_PART}>>"
+
+
+def _map_rows(rows: DataFrame, function: Callable[..., tuple], columns: str) -> DataFrame:
+    schema, size = to_arrow_schema(StructType.fromDDL(columns)), BATCH_PAGES
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (function(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))
+        yield from (pa.record_batch(list(zip(*some)), schema=schema) for some in batched(results, size))
+
+    return rows.mapInArrow(apply, columns)
+
+
+def _outline(page: bytes, site: int, html: str) -> tuple:
+    """Pages of one site with the same shape have the same ``layout``, and copies the same ``content``."""
+    tree = tree_of(root := layout_of(html))
+    parts = [
+        (size, hash_of(part.text) if part.text else None, len(part.text), part.length, part.linked, part.has_title)
+        for size, part in zip(tree.sizes, walk(root))
+    ]
+    layout = blake2b(b"%d %b" % (site, tree.pack()), digest_size=16).digest()
+    content = blake2b(b"%b %a" % (layout, [part[1] for part in parts]), digest_size=16).digest()
+    return page, site, tree.pack(), layout, content, parts
+
+
+def _align(layout: bytes, salts: list[int], site: int, shape: bytes, seed: bytes) -> tuple:
+    return layout, salts, slots_of(Tree.unpack(shape), Tree.unpack(seed), site)
+
+
+def _placed_parts(outlines: DataFrame) -> DataFrame:
+    """A stored row for each ``page`` with its ``content``, its ``parts`` and their ``slots``.
+
+    A seed goes back to its host's layouts, and a layout's slots to its pages, once for each salt that these have. So
+    neither a huge host nor a very common layout meets in one task.
+    """
+    pages = outlines.withColumn("salt", F.pmod(F.xxhash64("page"), F.lit(SALTS)))
+    layouts = pages.groupBy("layout", "site", "shape").agg(F.count_distinct("content"), F.collect_set("salt"))
+    layouts = stored(layouts.toDF("layout", "site", "shape", "pages", "salts"), "layouts")
+    salted = layouts.withColumn("salt", F.pmod(F.xxhash64("layout"), F.lit(SALTS)))
+    seeds = salted.groupBy("site").agg(
+        F.expr("max((pages, length(shape), shape)).shape AS seed"), F.explode(F.collect_set("salt")).alias("salt")
     )
-    slots = stored(totals, "slots")
-    is_constant = F.expr(f"shown > 1 AND n_texts <= {TEXTS_PER_SHOWING} * shown AND 2 * n_texts <= filled")
-    varying = F.when(is_constant, 0).otherwise(F.expr("IF(in_menu, in_titles, characters)"))
-    columns = ["slot", "path", "text", "in_menu", is_constant.alias("is_constant"), varying.alias("varying")]
-    judged = stored(texts.join(slots, "slot").select(columns), "judged-texts")
-    release(texts, slots)
+    paired = salted.join(seeds.hint("merge"), ["site", "salt"]).select("layout", "salts", "site", "shape", "seed")
+    aligned = _map_rows(paired, _align, "layout binary, salts array<bigint>, slots array<bigint>")
+    slots = aligned.selectExpr("layout", "slots", "explode(salts) AS salt").hint("merge")
+    once_each = pages.join(slots, ["layout", "salt"]).dropDuplicates(["layout", "salt", "page"])
+    placed = stored(once_each.select("page", "content", "parts", "slots"), "placed-parts")
+    release(layouts)
+    return placed
+
+
+def _judged_parts(placed: DataFrame) -> DataFrame:
+    """The same rows, with what the site says of each part's text, and the length of the ``varying`` text below it."""
+    distinct = placed.dropDuplicates(["content"]).select(F.inline(F.arrays_zip("slots", "parts")))
+    leaves = distinct.selectExpr("slots AS slot", "parts.*").dropna(subset="text").groupBy("slot", "text")
+    texts = stored(leaves.agg(*map(F.expr, ["count(*) shown", "sum(length) length", "sum(linked) linked"])), "texts")
+    totals = ["count(*) n_texts", "sum(shown) filled", f"sum(linked) >= {MENU_SHARE}D * sum(length) in_menu"]
+    slots = stored(texts.groupBy("slot").agg(*map(F.expr, totals)), "slots")
+    recurring = lookup(texts.where("shown > 1"), slots, "slot")
+    constant = recurring.where(f"n_texts <= {TEXTS_PER_SHOWING} * shown AND 2 * n_texts <= filled")
+    constants = stored(constant.selectExpr("slot", "text", "n_texts > 1 AS rotates"), "constant-texts")
+
+    parts = placed.selectExpr("page", "content", "posexplode(arrays_zip(slots, parts))")
+    parts = parts.selectExpr("page", "content", "pos", "col.slots AS slot", "col.parts.*")
+    known = lookup(lookup(parts, slots.where("in_menu"), "slot"), constants, ["slot", "text"])
+    known = known.withColumn("is_menu", F.expr("in_menu IS NOT NULL AND NOT has_title"))
+    known = known.withColumn("own", F.expr("if(is_menu OR rotates IS NOT NULL, 0, characters)"))
+    summed = known.withColumn("so_far", F.expr("sum(own) OVER (PARTITION BY page, content ORDER BY pos)"))
+    in_order = "sort_array(collect_list((pos, slot, size, own, so_far, rotates, is_menu))) AS parts"
+    varying = "parts[part.pos + part.size - 1].so_far - part.so_far + part.own AS varying"
+    weighed = f"transform(parts, part -> (part.slot, part.rotates, part.is_menu, {varying})) AS parts"
+    by_page = summed.groupBy("page", "content").agg(F.expr(in_order)).withColumn("parts", F.explode(F.array("parts")))
+    judged = stored(by_page.selectExpr("page", "content", weighed), "judged-parts")
+    release(texts, slots, constants)
     return judged
 
 
-def _verdicts(outlines: DataFrame) -> DataFrame:
-    """A stored row for each page, with what its site says about each of its parts, in page order."""
-    judged = _judge_texts(outlines)
-    below = judged.selectExpr("slot AS leaf", "explode(path) AS slot", "varying", "in_menu")
-    in_menu = F.bool_or(F.expr("in_menu AND slot = leaf")).alias("in_menu")
-    weights = stored(below.groupBy("slot").agg(F.sum("varying").alias("varying"), in_menu), "slot-weights")
-    constants = stored(judged.where("is_constant").select("slot", "text", "is_constant"), "constant-texts")
-    parts = outlines.select("page", F.posexplode("parts")).select("page", "pos", "col.*")
-    known = parts.join(weights, "slot", "left").join(constants, ["slot", "text"], "left")
-    known = known.withColumn("is_menu", F.expr("in_menu AND NOT has_title"))
-    known = known.fillna({"varying": 0, "is_constant": False, "is_menu": False})
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "varying", "is_constant", "is_menu")))
-    verdicts = stored(known.groupBy("page").agg(in_order.alias("verdicts")), "page-verdicts")
-    release(judged, weights, constants)
+def _verdicts(judged: DataFrame) -> DataFrame:
+    """A stored row for each page, in which each part also has its slot's ``weight``: its varying text on all pages."""
+    distinct = judged.dropDuplicates(["content"]).select(F.inline("parts"))
+    weights = stored(distinct.groupBy("slot").agg(F.sum("varying").alias("weight")), "slot-weights")
+    parts = lookup(judged.select("page", F.posexplode("parts")).select("page", "pos", "col.*"), weights, "slot")
+    in_order = F.expr("sort_array(collect_list((pos, rotates, is_menu, weight))) AS verdicts")
+    verdicts = stored(parts.groupBy("page").agg(in_order), "page-verdicts")
+    release(weights)
     return verdicts
 
 
-def _text(html: str, verdicts: list[dict]) -> str:
+def _extract(page_id: int | None, url: str | None, html: str, verdicts: list[dict]) -> tuple:
     layout = layout_of(html)
     for part, verdict in zip(walk(layout), verdicts, strict=True):
-        part.slot = Slot(part.label, varying=verdict["varying"])
-        part.is_constant, part.is_menu = verdict["is_constant"], verdict["is_menu"]
-    return main_text(layout)
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ((page_id, url, _text(html, verdicts)) for page_id, url, html, verdicts in _rows(batches))
-    for some in batched(rows, 8 * COHORT_PAGES):
-        yield pa.record_batch(list(zip(*some)), schema=RESULT)
+        part.is_constant, part.rotates = verdict["rotates"] is not None, bool(verdict["rotates"])
+        part.is_menu, part.weight = verdict["is_menu"], verdict["weight"]
+    return page_id, url, main_text(layout)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For every row its ``page_id``, ``url`` and ``text``: the article's blocks in page order, joined by spaces.
 
-    Null or empty markup gives the empty text. A page without a host has no others to learn from, and is judged by
-    its markup alone. Ids may be null or repeated. The result does not depend on how the pages are partitioned.
-    They are read more than once, and must be the same each time.
+    Null or empty markup gives the empty text, and a page may have any size, width and depth. A page without a host
+    has no others to learn from, and is judged by its markup alone. Of equally common layouts the larger is the seed.
+    Ids may be null or repeated. A page's text depends only on the pages of its own host, not on how they are
+    partitioned. They are read twice, and must be the same each time.
     """
     send_with_tasks(__package__)
     host, draw = host_of(F.col("url")), F.xxhash64("page_id", "url")
@@ -181,15 +141,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.when(host == "", draw).otherwise(F.xxhash64(host)).alias("site"),
     )
     keyed = keyed.withColumn("page", F.unhex(F.sha2(F.concat_ws(" ", "site", draw, "html"), 256).substr(1, 32)))
-    n_shares = F.floor(F.count("*") / max(SMALLEST_SHARE, pages.count() // SHARES))
-    large_sites = keyed.groupBy("site").agg(n_shares.alias("n_shares")).where("n_shares > 1")
-    share = F.xxhash64("site", F.pmod(draw, F.coalesce("n_shares", F.lit(1))))
-    shared = keyed.join(F.broadcast(large_sites), "site", "left").select("page", "site", "html", share.alias("share"))
-    # Repeated rows become neighbours here, and get one outline between them.
-    ordered = scatter(shared, "share").sortWithinPartitions("share", "page")
-    outlines = stored(ordered.mapInArrow(_outline, from_arrow_schema(OUTLINE)), "page-outlines")
-    verdicts = _verdicts(outlines)
-    release(outlines)
+    table = stored(_map_rows(keyed.select("page", "site", "html"), _outline, _OUTLINE), "page-outlines")
+    for step in (_placed_parts, _judged_parts, _verdicts):
+        table, spent = step(table), table
+        release(spent)
     # The verdicts grow with the pages and are far larger in memory than in their files, so they are never broadcast.
-    judged = keyed.join(verdicts.hint("merge"), "page", "left").select("page_id", "url", "html", "verdicts")
-    return judged.mapInArrow(_extract, "page_id bigint, url string, text string")
+    judged = keyed.join(table.hint("merge"), "page", "left").select("page_id", "url", "html", "verdicts")
+    return _map_rows(judged, _extract, "page_id bigint, url string, text string")

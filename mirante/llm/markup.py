@@ -1,7 +1,8 @@
 """Reads HTML, however broken, into its blocks of text and the tree of the elements around them."""
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -14,7 +15,10 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+
+# Python refuses to read very long numbers. Eight digits after any zeros are beyond Unicode already.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements that do not interrupt a block of text, and those that never have content.
 INLINE = set(
@@ -37,11 +41,8 @@ IMPLIED_ENDS = {
     "option": {"option"},
 }
 
-# Elements nested deeper than this give their text to the last one above them.
-DEEPEST = 120
-
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     """An element with its classes, id and role as ``names``. It holds the page's blocks from ``start`` to ``end``."""
 
@@ -62,7 +63,7 @@ class Page:
 
 
 def decode(text: str) -> str:
-    return unescape(ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def attributes(markup: str) -> dict[str, str]:
@@ -82,14 +83,14 @@ def _names(markup: str) -> str:
     return f"{names} hidden".lower().strip() if is_hidden else names.lower()
 
 
-def parse(html: str, stands_apart: re.Pattern) -> Page:
+def parse(html: str, stands_apart: Callable[[str], bool]) -> Page:
     """Character references are decoded, and white space in a block becomes one space.
 
-    Inline elements dissolve into their block, unless ``stands_apart`` finds something in their names. Each block
+    Inline elements dissolve into their block, unless ``stands_apart`` is true of their names. Each block
     is a child with the tag ``#text``. End tags without a start are ignored, and missing ones are implied.
     """
     page = Page([], [], Element("body", "", 0))
-    path, pieces, linked, in_link = [page.root], [], 0, False
+    path, open_tags, pieces, linked, in_link = [page.root], Counter(), [], 0, False
 
     def end_block() -> None:
         nonlocal linked
@@ -102,6 +103,7 @@ def parse(html: str, stands_apart: re.Pattern) -> Page:
 
     def end_elements(depth: int) -> None:
         while len(path) > depth:
+            open_tags[path[-1].tag] -= 1
             path.pop().end = len(page.blocks)
 
     parts = [*TOKEN.split(html), None, None, None, None]
@@ -115,21 +117,22 @@ def parse(html: str, stands_apart: re.Pattern) -> Page:
             pieces.append(" ")
         elif closes:
             in_link = in_link and tag != "a"
-            depth = next((depth for depth in range(len(path) - 1, 0, -1) if path[depth].tag == tag), None)
+            depth = open_tags[tag] and next(depth for depth in reversed(range(len(path))) if path[depth].tag == tag)
             if depth or tag not in INLINE:
                 end_block()
                 end_elements(depth or len(path))
         else:
             in_link = "href" in markup.lower() if tag == "a" else in_link
             names = _names(markup) if markup and tag not in HEADINGS else ""
-            if tag in INLINE and (tag in VOID or not stands_apart.search(names)):
+            if tag in INLINE and (tag in VOID or not stands_apart(names)):
                 continue
             end_block()
             while tag not in INLINE and (path[-1].tag == "p" or path[-1].tag in IMPLIED_ENDS.get(tag, ())):
                 end_elements(len(path) - 1)
-            if tag not in VOID and not markup.endswith("/") and len(path) < DEEPEST:
+            if tag not in VOID and not SELF_CLOSING.search(markup[-2:]):
                 path[-1].children.append(element := Element(tag, names, len(page.blocks)))
                 path.append(element)
+                open_tags[tag] += 1
     end_block()
     end_elements(0)
     return page

@@ -1,40 +1,17 @@
-"""Induces a wrapper from some pages of one site: their common tree, with a slot for each part of the layout.
+"""Induces a wrapper from the pages of one site: their common tree, with a *slot* for each part of the layout.
 
-Each page is aligned with the wrapper by simple tree matching (Yang, 1991), and parts without a partner are added to
-it, as in the partial tree alignment of Zhai and Liu (2005). A slot whose text stays the same from page to page is
-template. The slots that vary are content, where they lie in the part of the layout that varies most.
-
-Adverts, menus and comments vary too, and a page may be alone on its site. So whatever the markup itself declares
-to be such furniture is template from the start.
+The site's commonest layout is the *seed*. Every page is aligned with it by simple tree matching, and a part without
+a partner gets a slot of its own below its parent's, much as in the partial tree alignment of Zhai and Liu (2005). A
+page's slots thus depend on the seed alone. A slot whose text stays the same from page to page is template. The slots
+that vary are content, where they lie in the part of the layout that varies most.
 """
 
-import re
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
 from hashlib import blake2b
-from itertools import groupby
-
-from mirante.llm.markup import HEADINGS, Element, Page, parse
-
-# Elements, and words in classes, ids and roles, that mark what surrounds an article.
-FURNITURE_TAGS = set("aside button dialog footer form menu nav object select svg template".split())
-FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?<!category-)(?<!tag-)(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|footer|hidden|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
-    r"|popup|promo|related|replies|respond|share|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
-)
-HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])")
-ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|entry|post|story)(?![a-z])")
-
-# Running text. Neighbours of these kinds fill one slot, so a stock phrase inside an article is never template.
-PROSE = "#prose"
-PROSE_TAGS = {"#text", "blockquote", "dd", "dt", "li", "p", "pre", *HEADINGS}
 
-# Trying every pair of siblings takes quadratic time. The children of a part that is wider or larger than this are
-# paired in one sweep instead. Either way each of them gets a slot, and matching goes on below it.
-WIDE_CHILDREN, LARGE_PARTS = 48, 1000
+from mirante.llm.layouts import Part, layout_of, walk
+from mirante.llm.tree_matching import Tree, match_trees
 
 # The share of the varying text that an article must have to be the content, and that any other part must have.
 ARTICLE_SHARE, CONTAINER_SHARE = 0.25, 0.75
@@ -47,252 +24,112 @@ MENU_SHARE = 0.9
 TEXTS_PER_SHOWING = 16
 
 
-@dataclass
-class Slot:
-    """A node of the wrapper, with the texts that pages put there and the length of all varying text below it."""
-
-    label: str
-    children: list["Slot"] = field(default_factory=list)
-    texts: Counter = field(default_factory=Counter)
-    length: int = 0
-    linked: int = 0
-    varying: int = 0
-    key: int = 0
-
-    def is_constant(self, text: str) -> bool:
-        """Whether the text recurs, in a slot that shows one text or a few by turns."""
-        shown, n_texts = self.texts[text], len(self.texts)
-        return shown > 1 and n_texts <= TEXTS_PER_SHOWING * shown and 2 * n_texts <= self.texts.total()
-
+def hash_of(value: object) -> int:
+    text = value if isinstance(value, str) else repr(value)
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
-@dataclass
-class Part:
-    """A node of one page's layout. Only leaves have a text."""
 
-    tag: str
-    label: str
-    children: list["Part"] = field(default_factory=list)
-    text: str = ""
-    linked: int = 0
-    has_title: bool = False
-    slot: Slot | None = None
-    is_constant: bool = False
-    is_menu: bool = False
+def tree_of(layout: Part) -> Tree:
+    parts, sizes = list(walk(layout)), {}
+    for part in reversed(parts):
+        sizes[part] = 1 + sum(map(sizes.get, part.children))
+    return Tree([hash_of(part.label) for part in parts], [sizes[part] for part in parts])
 
-    @property
-    def length(self) -> int:
-        return len(self.text) - self.text.count(" ")
 
-    @cached_property
-    def n_parts(self) -> int:
-        return 1 + sum(child.n_parts for child in self.children)
+def slots_of(tree: Tree, seed: Tree, site: int) -> list[int]:
+    """The slot of every node. Unmatched siblings with one label are told apart by their children, then by turn."""
+    partners, slots = match_trees(tree, seed), [site] * len(tree.labels)
+    for parent in range(len(slots)):
+        unmatched = Counter(tree.labels[child] for child in tree.children(parent) if child not in partners)
+        turns = Counter()
+        for child in tree.children(parent):
+            if child in partners:
+                slots[child] = hash_of((site, partners[child]))
+                continue
+            below = {tree.labels[inner] for inner in tree.children(child) if unmatched[tree.labels[child]] > 1}
+            turns[kind := (tree.labels[child], *sorted(below))] += 1
+            slots[child] = hash_of((slots[parent], kind, turns[kind]))
+    return slots
 
 
-def walk[Node: (Element, Part)](node: Node) -> Iterator[Node]:
-    """A node and all below it, in page order."""
-    waiting = [node]
+def _outermost(layout: Part, *tags: str) -> Iterator[Part]:
+    waiting = [layout]
     while waiting:
-        yield (node := waiting.pop())
-        waiting += reversed(node.children)
-
-
-def _frames_article(element: Element, page: Page) -> bool:
-    """Whether something like a form or a ``with-sidebar`` container is in fact the frame around the article."""
-    if element.tag not in ("article", "div", "form", "main", "section") or element.names.startswith("comment"):
-        return False
-    is_most = 2 * sum(map(len, page.blocks[element.start : element.end])) > sum(map(len, page.blocks))
-    return any(inner.tag in ("article", "main", "h1") for inner in walk(element)) and is_most
-
-
-def _strip_furniture(element: Element, page: Page, in_article: bool = False) -> None:
-    """Remove the marked children. Inside the article a header stays, since it holds the title."""
-    kept = []
-    for child in element.children:
-        inside = in_article or child.tag in ("article", "main") or bool(ARTICLE_NAMES.search(child.names))
-        is_site_header = not inside and (child.tag == "header" or HEADER_NAMES.search(child.names))
-        is_marked = is_site_header or child.tag in FURNITURE_TAGS or FURNITURE_NAMES.search(child.names)
-        if child.end > child.start and (not is_marked or _frames_article(child, page)):
-            _strip_furniture(child, page, inside)
-            kept.append(child)
-    element.children = kept
-
-
-def _label(element: Element) -> str:
-    """What two elements must share to be matched. Numbers in names differ from page to page."""
-    if element.tag in PROSE_TAGS and not element.names:
-        return PROSE
-    return re.sub(r"\d+", "", f"{element.tag} {element.names}")
-
-
-def _child_parts(element: Element) -> Iterator[tuple[Part, list[Element]]]:
-    """A part for each child with its elements. A run of prose, or of like-named paragraphs, makes a single leaf."""
-    for label, alike in groupby(element.children, _label):
-        run = list(alike)
-        paragraphs = len(run) > 1 and all(one.names and one.end - one.start == 1 for one in run)
-        if label == PROSE or paragraphs:
-            yield Part(PROSE, label), run
+        if (part := waiting.pop()).tag in tags:
+            yield part
         else:
-            yield from ((Part(one.tag, label), [one]) for one in run)
-
-
-def layout_of(html: str) -> Part:
-    """The page without its declared furniture, as a tree of parts."""
-    page = parse(html, FURNITURE_NAMES)
-    _strip_furniture(page.root, page)
-    waiting = [(root := Part("body", "body"), [page.root])]
-    for part, elements in waiting:
-        children = [] if part.tag == PROSE else list(_child_parts(elements[0]))
-        if children:
-            part.children = [child for child, _ in children]
-            waiting += children
-        else:
-            blocks = [node.start for element in elements for node in walk(element) if node.tag == "#text"]
-            part.text = " ".join(page.blocks[block] for block in blocks)
-            part.linked = sum(page.linked[block] for block in blocks)
-        part.has_title = any(element.tag == "h1" for element in elements)
-    return root
-
-
-def _kind(node: Slot | Part) -> tuple[str, ...]:
-    """A node's label and those of its children, which tell like-named siblings apart."""
-    return node.label, *sorted({child.label for child in node.children})
-
-
-def _pair_in_order(slot: Slot, part: Part) -> list[tuple[Slot, Part]]:
-    """Pair the children in linear time: those that are alike at both ends, then the rest by label in order."""
-    slots, parts, leading, trailing = deque(slot.children), deque(part.children), [], []
-    for key in (_kind, lambda node: node.label):
-        while slots and parts and key(slots[0]) == key(parts[0]):
-            leading.append((slots.popleft(), parts.popleft()))
-        while slots and parts and key(slots[-1]) == key(parts[-1]):
-            trailing.append((slots.pop(), parts.pop()))
-    free = defaultdict(deque)
-    for child in slots:
-        free[child.label].append(child)
-    for child in parts:
-        while free[child.label]:
-            passed = free[slots.popleft().label].popleft()
-            if passed.label == child.label:
-                leading.append((passed, child))
-                break
-    return leading + trailing[::-1]
-
-
-def match_trees(slot: Slot, part: Part) -> list[tuple[Slot, Part]]:
-    """Simple tree matching: the most pairs of equally labelled nodes that keep parents and the order of siblings."""
-    if slot.label != part.label:
-        return []
-    if len(part.children) > WIDE_CHILDREN or part.n_parts > LARGE_PARTS:
-        return [(slot, part), *(pair for partners in _pair_in_order(slot, part) for pair in match_trees(*partners))]
-    above = [[]] * (len(part.children) + 1)
-    for slot_child in slot.children:
-        row = [[]]
-        for column, part_child in enumerate(part.children):
-            pairs = match_trees(slot_child, part_child)
-            row.append(max(above[column + 1], row[-1], above[column] + pairs if pairs else [], key=len))
-        above = row
-    return [(slot, part), *above[-1]]
-
-
-def _align(wrapper: Slot, layout: Part) -> None:
-    """Give every part its slot. One without a partner gets a new slot after that of its left neighbour."""
-    for slot, part in match_trees(wrapper, layout):
-        part.slot = slot
-    for parent in walk(layout):
-        slots, place = parent.slot.children, 0
-        for part in parent.children:
-            if part.slot is None:
-                part.slot = Slot(part.label)
-                slots.insert(place, part.slot)
-            place = 1 + next(index for index in range(place, len(slots)) if slots[index] is part.slot)
-
-
-def aligned_layouts(htmls: Sequence[str]) -> list[Part]:
-    """The layouts of the pages, with their parts in the slots of one wrapper."""
-    wrapper, layouts = Slot("body"), [layout_of(html) for html in htmls]
-    for layout in layouts:
-        _align(wrapper, layout)
-    return layouts
-
-
-def hash_of(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
-
-
-def key_slots(parts: list[Part], key: int) -> None:
-    """Give ``key`` to the slot of these parts, and to each slot below it a hash of its path from there.
-
-    A step of the path is the place that the slot has on most pages. Its place in the wrapper would shift with one
-    odd page, and then differ from that in the site's other wrappers.
-    """
-    parts[0].slot.key = key
-    members, steps, taken = defaultdict(list), defaultdict(Counter), Counter()
-    for parent in (part for part in parts if part.children):
-        labels, seen = Counter(child.label for child in parent.children), Counter()
-        for child in parent.children:
-            kind = _kind(child) if labels[child.label] > 1 else child.label
-            seen[kind] += 1
-            members[id(child.slot)].append(child)
-            steps[id(child.slot)][kind, seen[kind]] += 1
-    for alike in sorted(members.values(), key=len, reverse=True):
-        [(step, _)] = steps[id(alike[0].slot)].most_common(1)
-        taken[step] += 1
-        key_slots(alike, hash_of(repr((key, step, taken[step]))))
-
-
-def _is_menu(leaf: Part) -> bool:
-    return not leaf.has_title and leaf.slot.linked >= MENU_SHARE * leaf.slot.length
-
-
-def _weigh(part: Part) -> int:
-    """Add the length of the page's varying text to each of its slots."""
-    own = 0 if part.is_constant or part.is_menu else len(part.text)
-    varying = own + sum(map(_weigh, part.children))
-    part.slot.varying += varying
-    return varying
-
-
-def _articles(part: Part) -> list[Part]:
-    return [part] if part.tag == "article" else [article for child in part.children for article in _articles(child)]
+            waiting += reversed(part.children)
 
 
 def _content_parts(layout: Part) -> list[Part]:
     """The articles that carry the page, or else the innermost container with most varying text and the title."""
-    articles = [part for part in _articles(layout) if part.slot.varying >= ARTICLE_SHARE * layout.slot.varying]
-    if articles:
+    if articles := [part for part in _outermost(layout, "article") if part.weight >= ARTICLE_SHARE * layout.weight]:
         return articles
     part = layout
     while part.children and part.tag != "main":
-        heaviest = max(part.children, key=lambda child: child.slot.varying)
+        heaviest = max(part.children, key=lambda child: child.weight)
         others = (inner for child in part.children if child is not heaviest for inner in walk(child))
-        title_elsewhere = any(inner.has_title and inner.slot.varying for inner in others)
-        if heaviest.slot.varying <= CONTAINER_SHARE * layout.slot.varying or not heaviest.children or title_elsewhere:
+        title_elsewhere = any(inner.has_title and inner.weight for inner in others)
+        if heaviest.weight <= CONTAINER_SHARE * layout.weight or not heaviest.children or title_elsewhere:
             break
         part = heaviest
     return [part]
 
 
-def main_text(layout: Part) -> str:
-    """The content of a page whose leaves are judged and whose slots are weighed."""
-    leaves = [leaf for part in _content_parts(layout) for leaf in walk(part) if leaf.text and not leaf.is_menu]
-    varying = [leaf for leaf in leaves if not leaf.is_constant]
-    return " ".join(leaf.text for leaf in varying or leaves)
+def _texts_below(part: Part) -> list[Part]:
+    return [leaf for leaf in walk(part) if leaf.text and not leaf.is_menu]
 
 
-def main_texts(htmls: Sequence[str]) -> list[str]:
-    """The main text of each page of a site that fits in memory, by the wrapper that they induce together.
+def _article_leaves(content: Part) -> list[Part]:
+    """What varies, and what recurs only because the site's articles are all built alike.
 
-    Copies of a page count once. A page whose content would be all template is one more copy, and keeps it.
+    That is a table of facts in which something changes or that has content on both sides, and a heading with content
+    on both sides. A table that holds most of the content is a layout, not a table of facts.
     """
-    layouts, distinct = aligned_layouts(htmls), {}
-    for layout in layouts:
-        distinct.setdefault(tuple(part.text for part in walk(layout)), layout)
-    for leaf in (part for layout in distinct.values() for part in walk(layout) if part.text):
-        leaf.slot.texts[leaf.text] += 1
-        leaf.slot.length += leaf.length
-        leaf.slot.linked += leaf.linked
-    for leaf in (part for layout in layouts for part in walk(layout) if part.text):
-        leaf.is_constant, leaf.is_menu = leaf.slot.is_constant(leaf.text), _is_menu(leaf)
-    for layout in distinct.values():
-        _weigh(layout)
+    leaves = _texts_below(content)
+    places = {leaf: place for place, leaf in enumerate(leaves)}
+    varying = [places[leaf] for leaf in leaves if not leaf.is_constant]
+    if not varying:
+        return []
+    kept = set(varying)
+    for table in _outermost(content, "table", "dl"):
+        cells = _texts_below(table)
+        is_part = any(not cell.is_constant or cell.rotates or varying[0] < places[cell] < varying[-1] for cell in cells)
+        if is_part and (content.tag == "article" or table.weight <= CONTAINER_SHARE * content.weight):
+            kept.update(map(places.get, cells))
+    kept.update(place for place in range(min(kept), max(kept)) if leaves[place].is_heading)
+    return [leaves[place] for place in sorted(kept)]
+
+
+def main_text(layout: Part) -> str:
+    """The content of a page whose parts are judged and weighed. One whose content would be all template keeps it."""
+    contents = _content_parts(layout)
+    leaves = [leaf for content in contents for leaf in _article_leaves(content)]
+    return " ".join(leaf.text for leaf in leaves or (leaf for content in contents for leaf in _texts_below(content)))
+
+
+def main_texts(htmls: Sequence[str]) -> list[str]:
+    """The main text of each page of a site that fits in memory, by the wrapper that they induce. Copies count once."""
+    layouts = [layout_of(html) for html in htmls]
+    shapes = {layout: tree_of(layout).pack() for layout in layouts}
+    distinct = {(shapes[layout], *(part.text for part in walk(layout))): layout for layout in layouts}.values()
+    pages = Counter(shapes[layout] for layout in distinct)
+    seed = Tree.unpack(max(pages, key=lambda shape: (pages[shape], len(shape), shape), default=b""))
+    slots = {part: slot for page in layouts for part, slot in zip(walk(page), slots_of(tree_of(page), seed, 0))}
+
+    texts, lengths, linked, weights, varying = defaultdict(Counter), Counter(), Counter(), Counter(), {}
+    for leaf in (part for layout in distinct for part in walk(layout) if part.text):
+        texts[slots[leaf]][leaf.text] += 1
+        lengths[slots[leaf]] += leaf.length
+        linked[slots[leaf]] += leaf.linked
+    for leaf, slot in ((part, slot) for part, slot in slots.items() if part.text):
+        shown, n_texts = texts[slot][leaf.text], len(texts[slot])
+        leaf.is_constant = shown > 1 and n_texts <= TEXTS_PER_SHOWING * shown and 2 * n_texts <= texts[slot].total()
+        leaf.rotates, leaf.is_menu = n_texts > 1, not leaf.has_title and linked[slot] >= MENU_SHARE * lengths[slot]
+    for part in (part for layout in distinct for part in reversed(list(walk(layout)))):
+        own = 0 if part.is_constant or part.is_menu else len(part.text)
+        varying[part] = own + sum(map(varying.get, part.children))
+        weights[slots[part]] += varying[part]
+    for part, slot in slots.items():
+        part.weight = weights[slot]
     return [main_text(layout) for layout in layouts]

@@ -1,15 +1,18 @@
 import re
 from collections import Counter
+from functools import cache
 from html import unescape
+from itertools import combinations
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mirante.llm import html_text, jobs
+from mirante.llm import jobs
 from mirante.llm.html_text import extract_main_text
-from mirante.llm.wrappers import Part, Slot, main_texts, match_trees
+from mirante.llm.tree_matching import Tree, match_trees
+from mirante.llm.wrappers import main_texts
 from tests.llm.corpus import pages, prose, sample_rows
 
 
@@ -62,10 +65,87 @@ def test_the_template_is_removed_from_pages_of_any_width_and_size(frame, section
     assert main_texts(htmls) == articles
 
 
+def site_with_a_moved_figure(pairs: int) -> tuple[list[str], list[str]]:
+    random, htmls, articles = Random(7), [], []
+    for number in range(6):
+        own, caption = [(prose(random, 9), prose(random, 5)) for _ in range(pairs)], prose(random, 5)
+        body = "".join(f"<p>{paragraph}<ul><li>{item}</ul>" for paragraph, item in own)
+        order = -1 if number == 3 else 1
+        htmls.append("".join([f"{body}<div class=x>Print this</div>", f"<figure>{caption}</figure>"][::order]))
+        articles.append(" ".join([" ".join(map(" ".join, own)), caption][::order]))
+    return htmls, articles
+
+
+def deep_site(depth: int) -> tuple[list[str], list[str]]:
+    """Unclosed elements above the article and in it, each of the latter with some of its text."""
+    articles = [[f"{page}.{level}" for level in range(depth + page)] for page in range(3)]
+    frame = "<div>" * depth + "<nav>MENU</nav><article><p class=x>Print<div>{}</article><div class=comments>COMMENT"
+    return [frame.format("<div>".join(blocks)) for blocks in articles], [" ".join(blocks) for blocks in articles]
+
+
+def recipes(frame: str) -> tuple[list[str], list[str]]:
+    random = Random(8)
+    page = "<h1>{}</h1><table><tr><th>Vegan<td>{}</table><h2>Method</h2><ol><li>{}</ol><dl><dt>Serves<dd>{}</dl>"
+    page += "<div class=x>Print this</div><h2>More from us</h2><table><tr><td>Small print</table>"
+    fields = [(prose(random, 3), ["Yes", "No"][number % 2], prose(random, 30), number % 3) for number in range(8)]
+    texts = ["{} Vegan {} Method {} Serves {}".format(*own) for own in fields]
+    return [frame.format(page.format(*own)) for own in fields], texts
+
+
+@pytest.mark.parametrize(
+    ("site", "argument"),
+    [
+        *((site_with_a_moved_figure, pairs) for pairs in (20, 25, 600)),
+        *((deep_site, depth) for depth in (100, 125, 5000)),
+        *((recipes, frame) for frame in ("<article>{}</article>", "<div><h1>Site</h1></div><div>{}</div>")),
+    ],
+)
+def test_wide_deep_and_formulaic_articles_stay_whole(site, argument):
+    htmls, articles = site(argument)
+    assert main_texts(htmls) == articles
+
+
+def test_the_constant_cells_of_a_layout_table_are_template():
+    articles = [(prose(Random(seed), 3), prose(Random(-seed), 40)) for seed in range(1, 5)]
+    htmls = [f"<table><tr><td>Welcome<td><h1>{title}</h1><td>{text}<td>Small print</table>" for title, text in articles]
+    assert main_texts(htmls) == [" ".join(article) for article in articles]
+
+
+def as_tree(node: tuple) -> Tree:
+    label, *children = node
+    below = [as_tree(child) for child in children]
+    labels, sizes = ([value for tree in below for value in tree[field]] for field in (0, 1))
+    return Tree([ord(label), *labels], [1 + len(sizes), *sizes])
+
+
+@cache
+def most_pairs(one: tuple, other: tuple) -> int:
+    """Tries every way to pair children in order."""
+    counts = range(min(len(one), len(other)))
+    choices = ((some, rest) for n in counts for some in combinations(one[1:], n) for rest in combinations(other[1:], n))
+    return one[0] == other[0] and 1 + max(sum(map(most_pairs, *choice)) for choice in choices)
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
-    slots = Slot("r", [Slot("a"), Slot("b", [Slot("x"), Slot("y")]), Slot("c")])
-    parts = Part("", "r", [Part("", "b", [Part("", "x"), Part("", "z"), Part("", "y")]), Part("", "a"), Part("", "c")])
-    assert [slot.label for slot, _ in match_trees(slots, parts)] == ["r", "b", "x", "y", "c"]
+    tree, seed = as_tree(("r", ("b", "x", "z", "y"), "a", "c")), as_tree(("r", "a", ("b", "x", "y"), "c"))
+    assert [chr(tree.labels[node]) for node in sorted(match_trees(tree, seed))] == ["r", "b", "x", "y", "c"]
+
+
+def test_tree_matching_finds_as_many_pairs_as_trying_everything():
+    random = Random(9)
+
+    def grown(label: str, depth: int) -> tuple:
+        return label, *(grown(random.choice("aab"), depth - 1) for _ in range(depth and random.randint(0, 2 + depth)))
+
+    for _ in range(300):
+        nested = grown("r", 3), grown("r", 3)
+        tree, seed = map(as_tree, nested)
+        partners = match_trees(tree, seed)
+        assert len(partners) == most_pairs(*nested)
+        assert [partners[node] for node in sorted(partners)] == sorted(set(partners.values()))
+        for node, partner in partners.items():
+            assert tree.labels[node] == seed.labels[partner]
+            assert set(map(partners.get, tree.children(node))) <= {None, *seed.children(partner)}
 
 
 @pytest.mark.parametrize(
@@ -81,6 +161,12 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
         ("<form><div class=has-sidebar><h1>T</h1><p>the text</div><div class=sidebar>s</div></form>", "T the text"),
         ("<p>a <span class=share>like</span> b</span></div><p hidden>c<table><tr><td>d<td>e</table>", "a b d e"),
         ("<div class=post><header><h1>T</h1></header><h2 id=related-work>R</h2><p style='display: none'>n", "T R"),
+        ("<article class='comments-open post'><p>x</article><div class=comment-list><p>a long comment</div>", "x"),
+        ("<div class='content no-sidebar'><p>x</div><div class='site-footer'>f</div>", "x"),
+        ("<h1>T</h1><div class='prose overflow-hidden'><p>x</div>", "T x"),
+        ("<article><section id=related-work>b</section><section id=social-history>c</section><p id=related>d", "b c"),
+        ("<form action=/search/>Search</form><svg/><svg a='b'/><svg /><p>x", "x"),
+        ("&#" + "0" * 5000 + "65;", "A"),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
         ("<div>a</div><p>b</p>" * 5000, " ".join(["a b"] * 5000)),
     ],
@@ -128,13 +214,14 @@ def test_a_rare_layout_and_a_rotating_notice_are_learned_from_the_whole_host(spa
     assert texts_on_one_host(spark, htmls + htmls[1:2] * 700) == texts + texts[1:2] * 700
 
 
-def test_a_page_that_fills_a_cohort_learns_from_the_others(spark, monkeypatch):
-    monkeypatch.setattr(html_text, "COHORT_CHARACTERS", 1)
-    htmls, articles = unmarked_site(8)
-    assert texts_on_one_host(spark, htmls) == articles
+def test_a_text_depends_neither_on_the_partitions_nor_on_other_hosts(spark, as_if_large):
+    sites = [unmarked_site(8), recipes("<article>{}</article>"), site_with_a_moved_figure(25), deep_site(300)]
+    cases = [(f"http://{host}.test", *page) for host, site in enumerate(sites) for page in zip(*site)]
+    rows = pages(spark, [(number, url, html) for number, (url, html, _) in enumerate(cases)]).repartition(9)
+    assert [row.text for row in sorted(extract_main_text(rows).collect())] == [text for _, _, text in cases]
 
 
-def test_an_extra_element_in_one_cohort_does_not_shift_its_slots(spark):
+def test_an_extra_element_on_one_page_does_not_shift_its_slots(spark):
     htmls, articles = unmarked_site(200)
     htmls[7] = "<div><ul><li><a href=/c>Breaking</a></ul></div>" + htmls[7]
     assert texts_on_one_host(spark, htmls) == articles
