@@ -1,8 +1,10 @@
 """The wording of common licenses and of the notices that refer to them, by SPDX identifier.
 
-Words in square brackets tell a license from its relatives, and a match must have all of them.
+A phrase in square brackets tells a license from its relatives, and a match must have it whole and unbroken. The full
+texts of the long licenses lie in ``license_texts``, as their stewards publish them.
 """
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -57,6 +59,9 @@ GNU_HEADER = """This program is free software: you can redistribute it and/or mo
 (at your option) any later version. This program is distributed in the hope that it will be useful, but without any
 warranty; without even the implied warranty of merchantability or fitness for a particular purpose."""
 
+DOCUMENTATION_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+[GNU Free Documentation] License, Version [{version}] or any later version published by the Free Software Foundation."""
+
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]. If a copy
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
@@ -66,8 +71,10 @@ for any purpose, commercial or non-commercial, and by any means."""
 
 # The GNU licenses with their names and versions.
 GNU_LICENSES = {
+    "GPL-1.0": ("General", "1"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
@@ -84,7 +91,20 @@ COMMONS_LICENSES = {
 }
 COMMONS_VERSIONS = ("3.0", "4.0")
 
-TEMPLATES = (
+# Older notices spell the conditions in two words.
+COMMONS_SPELLINGS = {"ShareAlike": "Share Alike", "NoDerivatives": "No Derivative Works"}
+
+
+def _older_name(name: str) -> str:
+    return "-".join(COMMONS_SPELLINGS.get(condition, condition) for condition in name.split("-"))
+
+
+FULL_TEXTS = tuple(
+    Template(file.name.removesuffix(".txt"), file.read_text("utf-8").replace("[", "(").replace("]", ")"))
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
+)
+
+NOTICES = (
     Template("MIT", MIT),
     Template("MIT", "Released under the [MIT License]."),
     Template("MIT", "Licensed under the [MIT License]."),
@@ -94,6 +114,8 @@ TEMPLATES = (
     Template("Apache-2.0", APACHE_HEADER),
     Template("Apache-2.0", "Licensed under the [Apache] License, Version [2].0."),
     Template("MPL-2.0", MOZILLA_HEADER),
+    Template("MPL-1.1", "The contents of this file are subject to the [Mozilla] Public License Version [1.1]."),
+    *(Template(f"GFDL-{version}", DOCUMENTATION_HEADER.format(version=version)) for version in ("1.1", "1.2", "1.3")),
     Template("Unlicense", UNLICENSE),
     Template("CC0-1.0", "[CC0] 1.0 Universal Public Domain Dedication."),
     Template("LicenseRef-All-Rights-Reserved", "[All rights reserved]."),
@@ -109,6 +131,15 @@ TEMPLATES = (
         for wording in (
             f"Licensed under [CC {short} {version}].",
             f"Licensed under a Creative Commons [{name} {version}] International License.",
+            f"Creative Commons [{_older_name(name)} {version}] License.",
         )
     ),
 )
+
+# The one-line tags of source files. Of an expression with several licenses, only the first is found.
+TAGS = tuple(
+    Template(license, f"[SPDX-License-Identifier: {license}]")
+    for license in sorted({template.license for template in FULL_TEXTS + NOTICES} | {"0BSD", "MIT-0", "Zlib"})
+)
+
+TEMPLATES = FULL_TEXTS + NOTICES + TAGS

@@ -10,7 +10,6 @@ Only the index travels; the texts are never shuffled.
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -47,11 +46,11 @@ MATCHES = pa.list_(
 
 
 class Wording(NamedTuple):
-    """A template's words as hashes, the places of those that must match, and the places of its fingerprints."""
+    """A template's words as hashes, the phrases that must match unbroken, and the places of its fingerprints."""
 
     license: str
     words: np.ndarray
-    required: set[int]
+    required: list[range]
     fingerprints: np.ndarray
 
 
@@ -84,8 +83,8 @@ def _wording(template: Template) -> Wording:
     words = split_words(texts_of(re.split(r"[\[\]]", template.text)), LETTERS_AND_DIGITS)
     if len(words.starts) < GRAM:
         raise ValueError(f"A template of {template.license} has fewer than {GRAM} words.")
-    required = ranges(words.offsets[1:-1:2], np.diff(words.offsets)[1::2])
-    return Wording(template.license, words.hashes(), set(required.tolist()), winnow(gram_hashes(words.hashes(), GRAM)))
+    required = list(map(range, words.offsets[1:-1:2], words.offsets[2::2]))
+    return Wording(template.license, words.hashes(), required, winnow(gram_hashes(words.hashes(), GRAM)))
 
 
 def build_index(templates: Sequence[Template]) -> Index:
@@ -112,10 +111,12 @@ def _candidates(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> Iterat
     opens = differs_from_previous(owners) | differs_from_previous(templates) | (np.diff(starts, prepend=0) > slack)
     # A phrase that is repeated over and over must not widen one band without end.
     opens |= differs_from_previous((starts - starts[opens][np.cumsum(opens) - 1]) // WIDEST_DRIFT)
-    for first, end in pairwise([*np.flatnonzero(opens).tolist(), len(opens)]):
-        wording = index.wordings[templates[first]]
-        if len(set(postings[first:end].tolist())) >= LEAST_HITS * len(wording.fingerprints):
-            yield int(owners[first]), wording, int(starts[first] - slack[first]), int(starts[end - 1] + slack[first])
+    edges = np.append(np.flatnonzero(opens), len(opens))
+    distinct_hits = np.bincount(np.unique(np.cumsum(opens) - 1 << 32 | postings) >> 32)
+    needed = LEAST_HITS * np.array([len(wording.fingerprints) for wording in index.wordings])[templates[opens]]
+    for first, end in zip(edges[:-1][distinct_hits >= needed], edges[1:][distinct_hits >= needed]):
+        low, high = int(starts[first] - slack[first]), int(starts[end - 1] + slack[first])
+        yield int(owners[first]), index.wordings[templates[first]], low, high
 
 
 def align(template: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, list[tuple[int, int]]]:
@@ -145,17 +146,26 @@ def align(template: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[
     return int(scores.max()), pairs[::-1]
 
 
+def measure(wording: Wording, text: np.ndarray, low: int, high: int) -> Match | None:
+    """The best alignment in a band, unless it lacks a required phrase or has another word inside one."""
+    if not all(wording.words[place] in text for phrase in wording.required for place in phrase):
+        return None
+    score, pairs = align(wording.words, text, low, high)
+    shifts = {place: word - place for place, word in pairs}
+    phrases = (set(map(shifts.get, phrase)) for phrase in wording.required)
+    if not pairs or any(len(found) > 1 or None in found for found in phrases):
+        return None
+    return Match(score, len(pairs) / len(wording.words), wording.license, pairs[0][1], pairs[-1][1])
+
+
 def _matches(index: Index, least_coverage: float, words: Words) -> list[Match]:
     """The matches in text order. Where related templates fit the same words, only the best one is kept."""
     hashes, found = words.hashes(), []
     for owner, wording, low, high in _candidates(index, hashes, words.offsets):
         first = max(low, words.offsets[owner])
         nearby = hashes[first : min(high + len(wording.words), words.offsets[owner + 1])]
-        if all(wording.words[place] in nearby for place in wording.required):
-            score, pairs = align(wording.words, nearby, low - first, high - first)
-            coverage = len(pairs) / len(wording.words)
-            if pairs and coverage >= least_coverage and wording.required <= {place for place, _ in pairs}:
-                found.append(Match(score, coverage, wording.license, first + pairs[0][1], first + pairs[-1][1]))
+        if (match := measure(wording, nearby, low - first, high - first)) and match.coverage >= least_coverage:
+            found.append(match._replace(first_word=first + match.first_word, last_word=first + match.last_word))
     taken, kept = np.zeros(len(hashes), bool), []
     for match in sorted(found, reverse=True):
         if (span := taken[match.first_word : match.last_word + 1]).mean() < 0.5:
@@ -183,7 +193,8 @@ def scan_licenses(
 
     A match has a ``license``, the share of the template's words that were found as ``coverage``, and the ``start``
     and ``end`` of its span in characters. Case, punctuation and line breaks make no difference. A null or empty
-    text has no matches, and ids may be null or repeated.
+    text has no matches, and ids may be null or repeated. Of templates that fit the same words, the one with the best
+    score wins, then the one with the greater coverage, then the license whose name sorts last.
     """
     index = per_worker(documents.sparkSession, build_index(templates))
     result_type = from_arrow_type(MATCHES).simpleString()

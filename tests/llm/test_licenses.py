@@ -7,9 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from mirante.llm import jobs
-from mirante.llm.license_templates import MIT, TEMPLATES
-from mirante.llm.licenses import align, build_index, scan, scan_licenses, winnow
-from mirante.llm.texts import texts_of
+from mirante.llm.license_templates import FULL_TEXTS, GNU_HEADER, MIT, NOTICES, TEMPLATES, Template
+from mirante.llm.licenses import align, build_index, measure, scan, scan_licenses, winnow
+from mirante.llm.texts import LETTERS_AND_DIGITS, split_words, texts_of
 from tests.llm.corpus import documents, edited, prose, sample_texts
 
 INDEX = build_index(TEMPLATES)
@@ -52,7 +52,42 @@ def test_every_template_is_told_from_its_relatives():
         text = f"Él dijo 🙂: {plain(wording).upper()} Y más."
         (match,) = matches(text)
         assert (match["license"], match["coverage"]) == (license, 1)
-        assert text[match["start"] : match["end"]] == plain(wording).upper().rstrip("./")
+        assert text[match["start"] : match["end"]] == plain(wording).upper().rstrip("./!>)")
+
+
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        (plain(GNU_HEADER.format(name="Library General", version=2)), ["LGPL-2.0"]),
+        (plain(GNU_HEADER.format(name="Unknown General", version=2)), []),
+        ("Licensed under a Creative Commons Attribution-Share Alike 3.0 license.", ["CC-BY-SA-3.0"]),
+        ("// SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: LGPL-2.1-or-later", ["MIT", "LGPL-2.1"]),
+    ],
+)
+def test_a_word_inside_a_name_makes_another_license(text, licenses):
+    assert [match["license"] for match in matches(text)] == licenses
+
+
+def test_an_edited_full_text_is_one_match_and_not_the_notices_that_it_quotes():
+    for license, text in FULL_TEXTS:
+        (match,) = matches(edited(Random(1), plain(text), 30))
+        assert match["license"] == license and 0.97 < match["coverage"] < 1
+
+
+def test_a_tie_goes_to_the_name_that_sorts_last():
+    index = build_index([Template(name, "the very same words") for name in "BCA"])
+    assert scan(index, 0.5, texts_of(["The very same words."]))[0][0]["license"].as_py() == "C"
+
+
+def test_the_fingerprints_find_nine_in_ten_of_the_notices_that_aligning_every_template_finds():
+    random, wordings, found = Random(2), build_index(NOTICES).wordings, []
+    for _, notice in NOTICES * 3:
+        text = f"{prose(random, 9)} {edited(random, plain(notice), 1 + len(notice) // 80)} {prose(random, 9)}"
+        words = split_words(texts_of([text]), LETTERS_AND_DIGITS).hashes()
+        every = (measure(wording, words, -len(wording.words), len(words)) for wording in wordings)
+        if best := max((match for match in every if match and match.coverage >= 0.5), default=None):
+            found.append(best.license in [match["license"] for match in matches(text)])
+    assert len(found) > 80 and np.mean(found) >= 0.9, np.mean(found)
 
 
 def test_coverage_of_edited_and_partial_texts():
