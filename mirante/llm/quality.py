@@ -136,10 +136,11 @@ def _epoch(sample: DataFrame, shards: int, model: Model, done: int) -> Model:
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit a model to the ``label``, 0 or 1, of at most ``sample_rows`` ids, which are drawn by their hash.
 
-    Other labels, null ids and repeated rows are ignored, and a null text is empty. Without any example, the model
-    gives every text 0.5. The same input always gives the same model.
+    Other labels, labels without a document, null ids and repeated rows are ignored, and a null text is empty. Without
+    any example, the model gives every text 0.5. The same input always gives the same model.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr("doc_id", "CAST(label AS int) AS label")
+    usable = usable.join(documents.select("doc_id").hint("merge"), "doc_id", "semi")
     drawn = usable.distinct().withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "label").limit(sample_rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = stored(labelled.groupBy("draw", "label").agg(F.max("text").alias("text")), "training-sample")
