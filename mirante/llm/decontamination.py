@@ -5,14 +5,16 @@ looked up in a shift table, which says how far the window can move on before any
 zero, the block's hash selects the patterns that end that way, and these are compared word by word. Words are
 replaced by their exact numbers in the benchmark's vocabulary first, so no result rests on a hash.
 
-The corpus is never shuffled. Tasks build the tables for bounded parts of the benchmark and store them in the shared
-folder. Each pass over the corpus broadcasts those of one part, and frees them before the next.
+Texts are searched where they lie. Tasks build the tables for bounded parts of the benchmark and store them in the
+shared folder. Each pass over the corpus broadcasts those of a few parts, stores only what it finds, and frees them
+before the next.
 """
 
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +26,17 @@ from pyspark.sql import functions as F
 
 from mirante.llm.arrays import GOLDEN, as_lists, as_structs, offsets_of, ranges, run_of
 from mirante.llm.tables import stored, total
-from mirante.llm.texts import LETTERS_AND_DIGITS, Texts, per_text, split_words, texts_of
+from mirante.llm.texts import LETTERS_AND_DIGITS, Texts, Words, per_text, split_words, texts_of
+from mirante.operators.lookups import lookup
 from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import release
 
-# The benchmark text whose tables are broadcast together. They take up to some forty times as much.
+# The benchmark text whose tables one task builds, and the parts that are broadcast together. The tables of prose take
+# about sixteen times as much as its text, and none take more than fifty times.
 PART_BYTES = 4 * 2**20
+PARTS_PER_PASS = 4
 
-# Tasks are dealt a little less than a part, since one that gets more makes two, and each part costs a pass.
+# Tasks are dealt a little less than a part, since one that gets more makes two.
 PART_FILL = 0.9
 
 # A part's tables are stored in rows of this size.
@@ -42,7 +47,7 @@ LANE_WORDS = 512
 
 BLOCK_WORDS = 3
 SEARCH_BYTES = 2 * 2**20
-FINDINGS = "n_words bigint, hit_words array<int>, item_ids array<string>"
+FINDINGS = "array<struct<n_words: bigint, hit_words: array<int>, item_ids: array<string>>>"
 
 
 class Patterns(NamedTuple):
@@ -126,8 +131,7 @@ def occurrences(words: np.ndarray, offsets: np.ndarray, patterns: Patterns) -> t
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def search(tables: Tables, texts: Texts) -> pa.StructArray:
-    words = split_words(texts, LETTERS_AND_DIGITS)
+def search(tables: Tables, words: Words) -> pa.StructArray:
     numbers = pc.index_in(words.to_arrow(), tables.vocabulary).fill_null(len(tables.vocabulary)).to_numpy()
     is_hit, sightings = np.zeros(len(numbers), bool), [np.empty(0, np.int64)]
     for patterns in tables.patterns:
@@ -145,7 +149,7 @@ def search(tables: Tables, texts: Texts) -> pa.StructArray:
     return as_structs(
         n_words=np.diff(words.offsets),
         hit_words=as_lists(places, np.searchsorted(hits, words.offsets)),
-        item_ids=as_lists(tables.item_ids.take(items), np.searchsorted(owners, np.arange(texts.count + 1))),
+        item_ids=as_lists(tables.item_ids.take(items), np.searchsorted(owners, np.arange(len(words.offsets)))),
     )
 
 
@@ -184,37 +188,48 @@ def _stored_tables(benchmark: DataFrame, window: int) -> DataFrame:
     return stored(built, "benchmark-tables")
 
 
-def _broadcast(tables: DataFrame, part: int) -> Broadcast:
-    pieces = tables.where(F.col("part") == part).toArrow().sort_by("start")["piece"]
-    return tables.sparkSession.sparkContext.broadcast({"packed": b"".join(pieces.to_pylist())})
+def _broadcast(tables: DataFrame, parts: Sequence[int]) -> Broadcast:
+    pieces = tables.where(F.col("part").isin(*parts)).toArrow().sort_by("start")
+    packed = [b"".join(pieces.filter(pc.field("part") == part)["piece"].to_pylist()) for part in parts]
+    return tables.sparkSession.sparkContext.broadcast({"packed": packed})
 
 
 def _findings(sent: Broadcast) -> Column:
-    """What a part of the benchmark finds in the column ``text``. Each Python worker unpacks its tables once."""
+    """What each of some parts finds in the column ``text``. Each Python worker unpacks their tables once."""
 
-    def find(texts: Texts) -> pa.StructArray:
+    def find(texts: Texts) -> pa.ListArray:
         if "packed" in sent.value:
-            sent.value["tables"] = cloudpickle.loads(zlib.decompress(sent.value.pop("packed")))
-        return search(sent.value["tables"], texts)
+            sent.value["parts"] = [cloudpickle.loads(zlib.decompress(part)) for part in sent.value.pop("packed")]
+        words, parts = split_words(texts, LETTERS_AND_DIGITS), sent.value["parts"]
+        found = pa.concat_arrays([search(tables, words) for tables in parts])
+        by_text = np.arange(len(found)).reshape(len(parts), -1).T.ravel()
+        return as_lists(found.take(by_text), np.arange(texts.count + 1) * len(parts))
 
     return per_text(F.col("text"), find, FINDINGS, SEARCH_BYTES)
 
 
-def _in_passes(
-    rows: DataFrame, benchmark: DataFrame, window: int, step: Callable[[DataFrame, Column], DataFrame]
-) -> DataFrame:
-    """The rows after a ``step`` with the findings of each part of the benchmark."""
+def _has_hits(found: Column | str) -> Column:
+    return F.exists(found, lambda part: F.size(part["hit_words"]) > 0)
+
+
+def _row_key() -> Column:
+    """Rows with one key have one text. The id spreads the many copies that a text may have."""
+    return F.sha2(F.concat(F.xxhash64("doc_id").cast("string"), F.lit(" "), F.nvl("text", F.lit(""))), 256)
+
+
+def _in_passes(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[Column, DataFrame | None]:
+    """The findings of the last pass as a column, and what any earlier ones ``found`` in each ``key`` that they hit."""
     tables, earlier = _stored_tables(benchmark, window), []
-    *others, last = sorted(row.part for row in tables.where("start = 0").select("part").collect())
-    for part in others:
-        sent = _broadcast(tables, part)
-        rows = stored(step(rows, _findings(sent)), "benchmark-pass")
+    parts = sorted(row.part for row in tables.where("start = 0").select("part").collect())
+    *others, last = batched(parts, PARTS_PER_PASS)
+    for some in others:
+        sent = _broadcast(tables, some)
+        hit = documents.select("doc_id", "text", _findings(sent).alias("found")).where(_has_hits("found"))
+        earlier.append(stored(hit.select(_row_key().alias("key"), "found").dropDuplicates(["key"]), "benchmark-hits"))
         sent.destroy()
-        release(*earlier)
-        earlier = [rows]
     sent = _broadcast(tables, last)
     release(tables)
-    return step(rows, _findings(sent))
+    return _findings(sent), reduce(DataFrame.union, earlier) if earlier else None
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -224,19 +239,21 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     shorter item. Words are runs of ASCII letters, digits and non-ASCII characters, and A-Z equal a-z. Null texts
     have no words. Ids are distinct and sorted as strings; an item without one hits words but is not listed.
     """
-
-    def unite(rows: DataFrame, found: Column) -> DataFrame:
-        searched = rows.withColumn("found", found)
-        if "hit_words" not in rows.columns:
-            return searched.select("doc_id", "text", "found.*")
-        united = {name: F.array_union(name, f"found.{name}") for name in ("hit_words", "item_ids")}
-        return searched.withColumns(united).drop("found")
-
-    rows = _in_passes(documents.select("doc_id", "text"), benchmark, window, unite)
-    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
-    return rows.select("doc_id", "n_words", F.sort_array("hit_words").alias("hit_words"), item_ids.alias("item_ids"))
+    found, earlier = _in_passes(documents, benchmark, window)
+    rows = documents.select("doc_id", _row_key().alias("key"), found.alias("found"))
+    if earlier is not None:
+        before = earlier.groupBy("key").agg(F.expr("flatten(collect_list(found)) AS before")).hint("merge")
+        rows = rows.join(before, "key", "left").withColumn("found", F.expr("nvl(concat(found, before), found)"))
+    hit_words = "sort_array(array_distinct(flatten(found.hit_words))) AS hit_words"
+    item_ids = "sort_array(array_distinct(array_compact(flatten(found.item_ids)))) AS item_ids"
+    return rows.selectExpr("doc_id", "found[0].n_words AS n_words", hit_words, item_ids)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows without any hit word, with all their columns."""
-    return _in_passes(documents, benchmark, window, lambda rows, found: rows.where(F.size(found["hit_words"]) == 0))
+    found, earlier = _in_passes(documents, benchmark, window)
+    clean = documents.where(~_has_hits(found))
+    if earlier is None:
+        return clean
+    keyed = clean.select(_row_key().alias("key"), F.struct("*").alias("row"))
+    return lookup(keyed, earlier.select("key"), "key", "anti").select("row.*")
