@@ -1,4 +1,6 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,18 @@ def test_groups_follow_the_content_whatever_the_digest(scattered, digest):
     )
 
 
+def test_the_groups_are_those_of_a_dictionary(spark):
+    random, groups = Random(1), defaultdict(list)
+    rows = [(doc_id, "".join(random.choices("aAé \n", k=random.randint(0, 3))) or None) for doc_id in range(-50, 400)]
+    for doc_id, text in rows:
+        groups[text or ""].append(doc_id)
+    assert sorted(map(tuple, exact_copies(documents(spark, rows).repartition(20)).collect())) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 def test_no_documents(spark):
     assert exact_copies(documents(spark, [])).isEmpty()
 
