@@ -1,15 +1,13 @@
-"""Tokenizer files, and the fastest library that gives exactly their ids."""
+"""Tokenizer files, and the fastest library that gives exactly their ids. A library is loaded when a file needs it."""
 
 import json
 import os
 from collections.abc import Callable
 from functools import cached_property, partial
+from importlib import import_module
 from pathlib import Path
 
 import numpy as np
-from sentencepiece import SentencePieceProcessor
-from tiktoken import Encoding
-from tokenizers import Tokenizer
 
 # How byte-level tokenizers split a text.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +26,7 @@ def _is_plain(added_token: dict) -> bool:
     return not any(added_token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
 
 
-def _merges_by_rank(settings: dict, tokenizer: Tokenizer) -> bool:
+def _merges_by_rank(settings: dict, tokenize: Callable[[str], list]) -> bool:
     """Whether this is a plain byte-level BPE that always merges the pair which forms the token with the lowest id.
 
     That holds if ids follow the order of the merges, and if every merged token is encoded as itself.
@@ -40,17 +38,18 @@ def _merges_by_rank(settings: dict, tokenizer: Tokenizer) -> bool:
         return False
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
-    whole = all(len(tokenizer.model.tokenize(token)) == 1 for token in merged)
+    whole = all(len(tokenize(token)) == 1 for token in merged)
     return whole and ids == sorted(set(ids)) and all(map(_is_plain, settings["added_tokens"]))
 
 
-def _ranked(settings: dict) -> Encoding:
+def _ranked(settings: dict) -> Callable[[str], list[int]]:
     """In a byte-level vocabulary, a visible byte stands for itself, and the others take the characters from 256 on."""
     invisible = [code for code in range(256) if not chr(code).isprintable() or code == ord(" ")]
     as_bytes, special = dict(enumerate(invisible, 256)), {one["content"]: one["id"] for one in settings["added_tokens"]}
     vocabulary = settings["model"]["vocab"].items()
     ranks = {token.translate(as_bytes).encode("latin-1"): rank for token, rank in vocabulary if token not in special}
-    return Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    options = {"pat_str": BYTE_LEVEL_PATTERN, "mergeable_ranks": ranks, "special_tokens": special}
+    return partial(import_module("tiktoken").Encoding("byte-level", **options).encode, allowed_special="all")
 
 
 class Vocabulary:
@@ -65,7 +64,10 @@ class Vocabulary:
         settings = json.loads(self.definition) if self.is_json else {"added_tokens": []}
         plain = [(token["content"].encode(), token["id"]) for token in settings["added_tokens"] if _is_plain(token)]
         self.separator = plain[0] if plain else None
-        self.by_rank = self.is_json and _merges_by_rank(settings, Tokenizer.from_buffer(self.definition))
+        self.by_rank = self.is_json and _merges_by_rank(settings, self._load_json().model.tokenize)
+
+    def _load_json(self):
+        return import_module("tokenizers").Tokenizer.from_buffer(self.definition)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if not name.startswith("_")}
@@ -73,17 +75,17 @@ class Vocabulary:
     @cached_property
     def _own_library(self) -> Callable[[str], list[int]]:
         if not self.is_json:
-            return SentencePieceProcessor(model_proto=self.definition).encode
+            return import_module("sentencepiece").SentencePieceProcessor(model_proto=self.definition).encode
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer = self._load_json()
         tokenizer.no_padding()
         tokenizer.no_truncation()
         return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     @cached_property
     def _by_rank(self) -> Callable[[str], list[int]]:
-        return partial(_ranked(json.loads(self.definition)).encode, allowed_special="all")
+        return _ranked(json.loads(self.definition))
 
     def ids(self, text: bytes) -> np.ndarray:
         encode = self._by_rank if self.by_rank and len(text) <= LONGEST_RANKED else self._own_library
