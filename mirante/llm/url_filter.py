@@ -21,6 +21,7 @@ from mirante.llm.urls import host_of, path_of, plain_address
 from mirante.operators.components import component_leaders
 from mirante.operators.lookups import lookup
 from mirante.operators.tasks import send_with_tasks
+from mirante.session import overridden
 
 REFRESH_TARGET = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)""", re.IGNORECASE)
 
@@ -71,6 +72,16 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return ranked.groupBy("url").agg(F.max("match").alias("match")).select("url", "match.rule", "match.action")
 
 
+def _spread_blocks(decided: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``decided`` URLs, and as blocked ``via`` one of them each other URL in the component of a blocked one."""
+    aliases = component_leaders(edges).toDF("url", "component")
+    blocked = aliases.join(decided.where("action = 'block'"), "url")
+    culprits = blocked.groupBy("component").agg(F.min("url").alias("via"))
+    tainted = aliases.join(stored(culprits, "blocked-pages"), "component")
+    inherited = tainted.join(decided, "url", "anti").selectExpr("url", "'block' AS action", "via")
+    return stored(decided.unionByName(inherited, allowMissingColumns=True), "url-verdicts")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """For every row its ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the alias it is ``blocked_via``.
 
@@ -87,14 +98,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     decided = stored(matching_rules(urls, rules), "url-rules")
 
     conventional = urls.select("url", plain_address(F.col("url")))
-    aliases = component_leaders(edges.union(conventional)).toDF("url", "component")
-    blocked = aliases.join(decided.where("action = 'block'"), "url")
-    culprits = blocked.groupBy("component").agg(F.min("url").alias("via"))
-    tainted = aliases.join(stored(culprits, "blocked-pages"), "component")
-    inherited = tainted.join(decided, "url", "anti").selectExpr("url", "'block' AS action", "via")
-    verdicts = stored(decided.unionByName(inherited, allowMissingColumns=True), "url-verdicts")
+    # These tables have a row per URL. Spark would judge them by their compressed size and broadcast them.
+    with overridden(pages.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        verdicts = _spread_blocks(decided, edges.union(conventional))
 
-    return (pages.select("page_id", "url").join(verdicts, "url", "left")).select(
+    return (pages.select("page_id", "url").join(verdicts.hint("merge"), "url", "left")).select(
         "page_id",
         host_of(F.col("url")).alias("host"),
         path_of(F.col("url")).alias("path"),
