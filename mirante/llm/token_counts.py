@@ -1,10 +1,11 @@
-"""Counts tokens where the texts lie, with a two-tier lookup of pre-token lengths. No text is shuffled.
+"""Counts tokens where the texts lie, with a two-tier lookup of pre-token lengths. Nothing is shuffled.
 
-The first tier is a compact hash table of the corpus's frequent pre-tokens, which is broadcast. Whatever it lacks
+The first tier is a compact hash table of frequent pre-tokens, which is broadcast. Whatever it lacks
 goes to the second, each worker's cache, and only what that lacks too goes to the tokenizer. The tiers decide how
 fast a count is, never what it is.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -13,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ MOST_TOKENS = 255
 
 COUNT_BYTES = 2**20
 
-# A task sums its tallies whenever they have this many rows, and passes the sums on once they fill half of that.
-TALLY_ROWS = 2**19
+# The table is fitted on this much text from each of at most this many partitions, spread evenly over the corpus.
+# Together they report at most ``REPORTED_ENTRIES`` hashes, which is 12 MB.
+SAMPLE_BYTES, SAMPLE_PARTITIONS = 2 * 2**20, 32
+REPORTED_ENTRIES = 2**19
 
 
 class LengthTable(NamedTuple):
@@ -73,41 +77,37 @@ def _lengths(encoder: Encoder, pretokens: pa.Array) -> np.ndarray:
     return pc.binary_length(ids.dictionary).to_numpy()[ids.indices.to_numpy()] // 4
 
 
-def _summed(tallies: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(tallies).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-    return sums.rename_columns({"counts_sum": "counts"})
+def _most_frequent(tallies: pa.Table, keys: list[str], count: int) -> pa.Table:
+    sums = tallies.group_by(keys, use_threads=False).aggregate([("counts", "sum")]).rename_columns([*keys, "counts"])
+    return sums.sort_by([("counts", "descending"), (keys[0], "ascending")])[:count]
 
 
-def _tally(encoder: Callable[[], Encoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pre-token occurs in a task's texts. Its count may be spread over several rows."""
-    tallies = []
-    for batch in batches:
-        for _, texts in in_slices(batch["text"], COUNT_BYTES):
-            pretokens, _ = encoder().pretokens(texts)
-            short = pretokens.to_arrow().filter(np.diff(pretokens.offsets) <= LONGEST_ENTRY)
-            tallies.append(pa.Table.from_struct_array(short.cast(pa.binary()).value_counts()))
-            if sum(map(len, tallies)) >= TALLY_ROWS:
-                tallies = [_summed(tallies)]
-                if 2 * len(tallies[0]) >= TALLY_ROWS:
-                    yield from tallies.pop().to_batches()
-    if tallies:
-        yield from _summed(tallies).to_batches()
-
-
-def _entries(encoder: Callable[[], Encoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, pretokens in in_slices(batch["values"]):
-            yield pa.record_batch({"key": _keys(pretokens), "length": _lengths(encoder(), pretokens.to_arrow())})
+def _report(
+    encoder: Callable[[], Encoder], stride: int, entries: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The commonest pre-tokens of a partition's sample. The task ends without reading the rest."""
+    if TaskContext.get().partitionId() % stride:
+        return
+    tallies, size = [], 0
+    for _, texts in (piece for batch in batches for piece in in_slices(batch["text"], COUNT_BYTES)):
+        pretokens, _ = encoder().pretokens(texts)
+        short = pretokens.to_arrow().filter(np.diff(pretokens.offsets) <= LONGEST_ENTRY)
+        tallies.append(pa.Table.from_struct_array(short.value_counts()))
+        if (size := size + len(texts.data)) >= SAMPLE_BYTES:
+            break
+    for frequent in _most_frequent(pa.concat_tables(tallies), ["values"], entries).to_batches() if tallies else ():
+        for rows, pretokens in in_slices(frequent["values"]):
+            lengths = _lengths(encoder(), pretokens.to_arrow())
+            yield pa.record_batch({"key": _keys(pretokens), "length": lengths, "counts": frequent["counts"][rows]})
 
 
 def frequent_lengths(documents: DataFrame, encoder: Callable[[], Encoder], entries: int) -> LengthTable:
-    """The table of the ``entries`` most frequent pre-tokens, by their counts in all texts."""
+    """The table of the ``entries`` most frequent pre-tokens of a bounded sample, which tasks tally where it lies."""
     texts = documents.selectExpr("CAST(text AS string) AS text")
-    tallies = texts.mapInArrow(partial(_tally, encoder), "values binary, counts bigint")
-    counts = tallies.groupBy("values").agg(F.sum("counts").alias("counts"))
-    frequent = counts.orderBy(F.desc("counts"), "values").limit(entries)
-    found = frequent.mapInArrow(partial(_entries, encoder), "key bigint, length bigint")
-    table = found.where(F.col("length") <= MOST_TOKENS).toArrow()
+    partitions = max(texts.rdd.getNumPartitions(), 1)
+    stride, share = math.ceil(partitions / SAMPLE_PARTITIONS), REPORTED_ENTRIES // min(partitions, SAMPLE_PARTITIONS)
+    reports = texts.mapInArrow(partial(_report, encoder, stride, share), "key bigint, length bigint, counts bigint")
+    table = _most_frequent(reports.where(F.col("length") <= MOST_TOKENS).toArrow(), ["key", "length"], entries)
     return LengthTable.of(table["key"].to_numpy(), table["length"].to_numpy())
 
 

@@ -1,9 +1,12 @@
 """Token counts and packing, against the tokenizer libraries on whole texts."""
 
 import json
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -56,6 +59,11 @@ def test_ranks_are_used_only_where_they_give_the_same_ids(tmp_path):
     assert not Vocabulary(tmp_path / "reordered.json").by_rank
 
 
+def test_the_other_jobs_need_no_tokenizer_library():
+    hide = "import sys; sys.modules.update(dict.fromkeys(['sentencepiece', 'tiktoken', 'tokenizers']))"
+    subprocess.check_call([sys.executable, "-c", f"{hide}; import mirante.llm.jobs"], cwd=Path(__file__).parents[2])
+
+
 def test_a_full_cache_keeps_its_oldest_entries(monkeypatch):
     monkeypatch.setattr(pretokens, "CACHE_BYTES", 1000)
     encoder = Encoder(tokenizer_file(FILES[0]))
@@ -73,15 +81,26 @@ def test_the_length_table_with_colliding_slots(lengths):
 
 @pytest.mark.parametrize(("name", "entries"), [(FILES[0], 500), (FILES[1], 0), (FILES[2], 500)])
 def test_counts_of_odd_rows_need_no_shuffle(spark, name, entries):
+    spark.sparkContext.setJobGroup(group := f"counting with {name}", "")
     counts = count_tokens(documents(spark, ROWS), tokenizer_file(name), entries)
     expected = [(doc_id, len((text or "").encode()), len(library(name)(text or ""))) for doc_id, text in ROWS]
     assert Counter(map(tuple, counts.collect())) == Counter(expected)
-    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)] == [1, 1]
+
+
+def test_a_tiny_sample_bounds_the_table_and_changes_no_count(spark, monkeypatch):
+    for name, value in {"SAMPLE_BYTES": 1, "COUNT_BYTES": 1, "SAMPLE_PARTITIONS": 3, "REPORTED_ENTRIES": 12}.items():
+        monkeypatch.setattr(token_counts, name, value)
+    texts = {number: prose(Random(number), 50) for number in range(60)}
+    corpus, path = documents(spark, texts).repartition(8), tokenizer_file(FILES[0])
+    assert 0 < np.count_nonzero(frequent_lengths(corpus, per_worker(spark, Encoder(path)), 500).keys) <= 12
+    counts = count_tokens(corpus, path).select("doc_id", "n_tokens")
+    assert dict(counts.collect()) == {number: len(library(FILES[0])(text)) for number, text in texts.items()}
+    assert count_tokens(documents(spark, []), path).isEmpty()
 
 
-@pytest.mark.parametrize("tally_rows", [1000, 2])
-def test_the_table_holds_the_most_frequent_pretokens_of_all_partitions(spark, monkeypatch, tally_rows):
-    monkeypatch.setattr(token_counts, "TALLY_ROWS", tally_rows)
+def test_the_table_holds_the_most_frequent_pretokens_of_all_partitions(spark):
     texts = [" red" * 9, " green" * 8, " blue" * 3 + " pink" * 4]
     rows = [(text + " all" * 2,) for text in texts]
     corpus = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "text string")
