@@ -7,7 +7,9 @@ every repeated window exactly.
 
 1. Anchors whose first bytes, the *core*, occur nowhere else are left out.
 2. Each task sorts its suffixes, settles the identical ones itself, and sends a front-coded run to each bucket.
-   The core chooses the bucket, so all suffixes that have it in common meet.
+   The core chooses the bucket, so all suffixes that have it in common meet. A task never cuts its suffixes into
+   more than a few hundred runs. Where there are more buckets, runs go to coarse ones first, whose tasks merge them
+   and cut them again, so that runs stay long however large the corpus is.
 3. Each bucket merges its runs with a loser tree. That gives its part of the suffix array with the common prefix of
    all neighbours, from which the repeated windows are read off.
 
@@ -15,6 +17,7 @@ A core with very many different surroundings would crowd one bucket. Such a buck
 for every window, which the whole window then sends to a bucket.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -39,7 +42,7 @@ from mirante.llm.arrays import (
 )
 from mirante.llm.repeats import Fingerprints, repeated_fingerprints
 from mirante.llm.suffix_runs import Suffix, common_prefixes, front_code, merge_runs, read_run
-from mirante.llm.tables import bucket_count, by_bucket, one_text_per_id, stored, total
+from mirante.llm.tables import bucket_count, by_bucket, one_text_per_id, shuffle_partitions, stored, total
 from mirante.llm.texts import Texts, in_slices
 from mirante.operators.lookups import lookup
 from mirante.workspace import release
@@ -47,6 +50,9 @@ from mirante.workspace import release
 # The suffixes that a task sorts at a time, and that a bucket is meant to hold.
 RUN_SUFFIXES = 100_000
 
+# The most runs into which those suffixes are cut.
+FAN_OUT = 256
+
 # A bucket is crowded if it has this many times its share.
 CROWDING = 3
 
@@ -124,20 +130,55 @@ def united(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.
     return [owners[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)]
 
 
+def _cut_into_runs(ordered: Iterable[Suffix], length: int, key_bytes: int, buckets: int) -> pa.Table:
+    by_bucket = {}
+    for suffix in ordered:
+        by_bucket.setdefault(zlib.crc32(suffix.ahead[:key_bytes]) % buckets, []).append(suffix)
+    runs = [
+        (bucket, len(run), sum(len(one.behind) + len(one.ahead) - length + 1 for one in run), *front_code(run))
+        for bucket, run in by_bucket.items()
+    ]
+    return pa.table(list(zip(*runs)), schema=RUNS)
+
+
 def _sorted_runs(suffixes: Iterable[Suffix], length: int, key_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Front-coded runs by bucket, and the spans of the suffixes that are identical to an earlier one."""
     for chunk in batched(suffixes, RUN_SUFFIXES):
-        by_bucket, copies = {}, []
+        distinct, copies = [], []
         for (ahead, behind), identical in groupby(sorted(chunk), itemgetter(0, 1)):
-            by_bucket.setdefault(zlib.crc32(ahead[:key_bytes]) % buckets, []).append(next(identical))
+            distinct.append(next(identical))
             copies += ((doc_id, at - len(behind), at + len(ahead)) for _, _, doc_id, at in identical)
-        runs = [
-            (bucket, len(run), sum(len(one.behind) + len(one.ahead) - length + 1 for one in run), *front_code(run))
-            for bucket, run in by_bucket.items()
-        ]
-        spans = united(*np.array(copies, np.int64).reshape(-1, 3).T)
-        both = [pa.table(list(zip(*runs)), schema=RUNS), pa.table(spans, schema=SPANS)]
-        yield from pa.concat_tables(both, promote_options="default").to_batches()
+        spans = pa.table(united(*np.array(copies, np.int64).reshape(-1, 3).T), schema=SPANS)
+        runs = _cut_into_runs(distinct, length, key_bytes, min(buckets, FAN_OUT))
+        yield from pa.concat_tables([runs, spans], promote_options="default").to_batches()
+
+
+def _finer_runs(length: int, key_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Merge the runs of each coarse bucket, a bounded number of suffixes at a time, and cut them by finer buckets."""
+    rows = (row for batch in batches for row in zip(*batch.select(["bucket", "suffixes", "heads", "text"])))
+    for _, runs in groupby(rows, itemgetter(0)):
+        while True:
+            readers, size = [], 0
+            while size < RUN_SUFFIXES and (run := next(runs, None)):
+                _, suffixes, heads, text = (value.as_py() for value in run)
+                readers.append(read_run(heads, text))
+                size += suffixes
+            if not readers:
+                break
+            merged = (suffix for _, suffix in merge_runs(readers))
+            yield from _cut_into_runs(merged, length, key_bytes, buckets).to_batches()
+
+
+def _relayed(runs: DataFrame, length: int, key_bytes: int, buckets: int) -> list[DataFrame]:
+    """The stored runs after each further step that it takes to cut them by this many buckets or more."""
+    steps, reached = [], FAN_OUT
+    while reached < buckets:
+        reached *= min(FAN_OUT, math.ceil(buckets / reached))
+        order = ["bucket", F.xxhash64("heads")]
+        dealt = runs.repartitionByRange(shuffle_partitions(runs.sparkSession), *order).sortWithinPartitions(*order)
+        runs = stored(dealt.mapInArrow(partial(_finer_runs, length, key_bytes, reached), runs.schema), "finer-runs")
+        steps.append(runs)
+    return steps
 
 
 def _repeated_windows(length: int, runs: pa.Table) -> pa.Table:
@@ -169,15 +210,17 @@ def _repeated_windows(length: int, runs: pa.Table) -> pa.Table:
     return pa.table(united(doc_ids[repeated], starts[repeated], ends[repeated]), schema=SPANS)
 
 
-def _merged_spans(sorted_runs: DataFrame, length: int) -> list[DataFrame]:
+def _merged_spans(sorted_runs: DataFrame, length: int, key_bytes: int, buckets: int) -> list[DataFrame]:
     """Tables of the spans that these runs show to be repeated: one, and more if buckets were crowded."""
     table = stored(sorted_runs, "suffix-runs")
     runs = table.where("bucket IS NOT NULL").select(*RUNS.names)
+    relayed = _relayed(runs, length, key_bytes, buckets)
+    runs = relayed[-1] if relayed else runs
     sizes = runs.groupBy("bucket").agg(F.sum("suffixes").alias("suffixes"), F.sum("windows").alias("windows"))
     crowded = stored(sizes.where(F.col("suffixes") > CROWDING * RUN_SUFFIXES), "crowded-buckets")
 
-    buckets = by_bucket(lookup(runs, crowded, "bucket", "anti"))
-    found = buckets.applyInArrow(lambda bucket: _repeated_windows(length, bucket), from_arrow_schema(SPANS))
+    uncrowded = by_bucket(lookup(runs, crowded, "bucket", "anti"))
+    found = uncrowded.applyInArrow(lambda bucket: _repeated_windows(length, bucket), from_arrow_schema(SPANS))
     spans = [stored(found.union(table.where("bucket IS NULL").select(*SPANS.names)), "repeated-spans")]
     if windows := total(crowded, "windows"):
         count = -(-windows // RUN_SUFFIXES)
@@ -186,8 +229,8 @@ def _merged_spans(sorted_runs: DataFrame, length: int) -> list[DataFrame]:
             lambda batches: _sorted_runs(_window_suffixes(length, batches), length, length, count),
             from_arrow_schema(RUNS_OR_SPANS),
         )
-        spans += _merged_spans(dense_runs, length)
-    release(table, crowded)
+        spans += _merged_spans(dense_runs, length, length, count)
+    release(table, crowded, *relayed)
     return spans
 
 
@@ -201,7 +244,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         lambda batches: _sorted_runs(_noted_suffixes(batches), length, _core(length), buckets),
         from_arrow_schema(RUNS_OR_SPANS),
     )
-    spans = _merged_spans(sorted_runs, length)
+    spans = _merged_spans(sorted_runs, length, _core(length), buckets)
     release(anchors)
     return reduce(DataFrame.union, spans)
 

@@ -67,6 +67,22 @@ def test_crowded_buckets_are_dealt_out_again(spark, monkeypatch):
     assert len(merges) > 1
 
 
+def test_runs_stay_long_when_there_are_far_more_buckets_than_a_task_has_suffixes(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "RUN_SUFFIXES", 40)
+    monkeypatch.setattr(suffix_dedup, "FAN_OUT", 4)
+    lengths, relay = [], suffix_dedup._relayed
+
+    def measured(*arguments):
+        steps = relay(*arguments)
+        lengths.extend(runs.selectExpr("avg(suffixes)").first()[0] for runs in steps)
+        return steps
+
+    monkeypatch.setattr(suffix_dedup, "_relayed", measured)
+    texts = {1: (text := prose(Random(5), 12_000)), 2: edited(Random(6), text, 200)}
+    assert found_by_spark(documents(spark, texts), 100) == brute_force(texts, 100)
+    assert len(lengths) == 3 and min(lengths) > 9
+
+
 def test_null_and_repeated_ids_and_no_documents(spark):
     text = prose(Random(4), 40)
     rows = documents(spark, [(2, text), (2, text), (None, text), (5, text), (5, "")])
