@@ -32,9 +32,9 @@ MOST_TOKENS = 255
 COUNT_BYTES = 2**20
 
 # The table is fitted on this much text from each of at most this many partitions, spread evenly over the corpus.
-# Together they report at most ``REPORTED_ENTRIES`` hashes, which is 12 MB.
+# Together they report at most ``REPORTED_ENTRIES`` hashes, which is 15 MB.
 SAMPLE_BYTES, SAMPLE_PARTITIONS = 2 * 2**20, 32
-REPORTED_ENTRIES = 2**19
+REPORTED_ENTRIES = 2**20
 
 
 class LengthTable(NamedTuple):
@@ -107,7 +107,8 @@ def frequent_lengths(documents: DataFrame, encoder: Callable[[], Encoder], entri
     partitions = max(texts.rdd.getNumPartitions(), 1)
     stride, share = math.ceil(partitions / SAMPLE_PARTITIONS), REPORTED_ENTRIES // min(partitions, SAMPLE_PARTITIONS)
     reports = texts.mapInArrow(partial(_report, encoder, stride, share), "key bigint, length bigint, counts bigint")
-    table = _most_frequent(reports.where(F.col("length") <= MOST_TOKENS).toArrow(), ["key", "length"], entries)
+    usable = reports.where(F.col("length") <= MOST_TOKENS).selectExpr("key", "smallint(length)", "int(counts)")
+    table = _most_frequent(usable.toDF(*reports.columns).toArrow(), ["key", "length"], entries)
     return LengthTable.of(table["key"].to_numpy(), table["length"].to_numpy())
 
 
