@@ -12,7 +12,7 @@ from mirante.llm.jaccard import jaccard_join
 from mirante.llm.licenses import scan_licenses
 from mirante.llm.line_dedup import remove_repeated_lines
 from mirante.llm.negatives import mine_hard_negatives
-from mirante.llm.packing import best_fit_pack, token_pieces
+from mirante.llm.packing import assemble_sequences, best_fit_pack, token_pieces
 from mirante.llm.quality import Model, quality_score, train
 from mirante.llm.suffix_dedup import remove_repeated_passages
 from mirante.llm.tables import read_corpus
@@ -109,9 +109,18 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+
+
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids and the documents in them."""
+    return assemble_sequences(best_fit_pack(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS))
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece in the training sequences, with a checksum instead of its ids."""
-    pieces = token_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces(documents, tokenizer_dir)
     return best_fit_pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
