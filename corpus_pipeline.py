@@ -11,7 +11,7 @@ from mirante.cli import main
 from mirante.llm.decontamination import drop_contaminated
 from mirante.llm.exact_dedup import drop_exact_copies
 from mirante.llm.jaccard import drop_near_copies
-from mirante.llm.jobs import LEAST_QUALITY, packing_plan, quality_model
+from mirante.llm.jobs import LEAST_QUALITY, packing_plan, quality_model, training_sequences
 from mirante.llm.quality import drop_low_quality
 from mirante.llm.tables import read_corpus, stored
 from mirante.workspace import release
@@ -51,15 +51,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet, and the next stage reads that table."""
+def _through(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
     docs, spent = read_corpus(spark, sf_dir, "documents"), []
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
         release(*spent)
         spent = [docs]
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet, and the next stage reads that table."""
+    return _through(spark, sf_dir, STAGES)
+
+
+def sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the same stages, but end in the sequences with their token ids, ready for a trainer."""
+    return training_sequences(_through(spark, sf_dir, STAGES[:-1]))
+
+
 if __name__ == "__main__":
-    main(jobs={"run": run})
+    main(jobs={"run": run, "sequences": sequences})
