@@ -248,3 +248,11 @@ def test_the_dashboard_from_landing_folders_through_a_failure_to_a_lost_file(spa
         + [(job, 2 * per_delivery[job][0], 0, 0) for job in dashboard.TABLES[2:-1]]
         + [("services_index", 0, 0, 2)]
     )
+
+
+def test_a_release_from_before_the_first_delivery_has_eight_empty_tables(spark, tables, tmp_path):
+    landing, day = delivered_daily(tmp_path, deliveries("202405")), date(2023, 12, 31)
+    figures = dashboard.dashboard_release(spark, tables(), landing, [f"{tmp_path}/own"], day)
+    assert rows_of(figures) == Counter(("own", job, day, 0, 0) for job in dashboard.TABLES)
+    (part,) = local(current_release(spark, f"{tmp_path}/own").path("revenue_by_tax")).glob("*.csv")
+    assert part.read_text() == "Planilha;Ano-Mês\n"
