@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model. Nothing else in the library needs them.
 
-Documents have a bigint ``doc_id`` and a ``text``; web pages have ``page_id``, ``url`` and ``html``. An operator
-that reports on its input reads only those columns, and one that filters it returns all columns unchanged, so
-further columns may have any name. An empty input gives an empty result.
+Documents have a bigint ``doc_id`` and a ``text``; web pages have ``page_id``, ``url`` and ``html``; embeddings have
+``vec_id``, ``label`` and ``embedding``. An operator that reports on its input reads only those columns, and one that
+filters it returns all columns unchanged, so further columns may have any name. An empty input gives an empty result.
 """

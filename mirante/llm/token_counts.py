@@ -1,8 +1,8 @@
 """Counts tokens where the texts lie, with a two-tier lookup of pre-token lengths. Nothing is shuffled.
 
-The first tier is a compact hash table of frequent pre-tokens, which is broadcast. Whatever it lacks
-goes to the second, each worker's cache, and only what that lacks too goes to the tokenizer. The tiers decide how
-fast a count is, never what it is.
+The first tier is a compact hash table of frequent pre-tokens, which is broadcast. Whatever it lacks goes to the
+second, each worker's cache, and only what that lacks too goes to the tokenizer. The tiers decide how fast a count
+is, never what it is.
 """
 
 import math
