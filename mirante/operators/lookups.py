@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.text import fold_accents
@@ -57,11 +57,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], member: Column | str
     """Add to each row its group's ``group_size`` and its lowest ``member`` as ``group_first``.
 
     Rows with a null key are dropped. A window or a plain join would put a hot group in one task. Here rows are
-    salted by member, only the subtotals of a group meet, and each goes back to the rows of its own salt.
+    salted by member, only each task's subtotals of a group meet, and the total goes back once for each salt.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
-    group = Window.partitionBy(*keys)
-    totals = salted.groupBy(*keys, "_salt").agg(
-        F.sum(F.count("*")).over(group).alias("group_size"), F.min(F.min(member)).over(group).alias("group_first")
-    )
+    each_salt = F.explode(F.collect_set("_salt")).alias("_salt")
+    totals = salted.groupBy(*keys).agg(F.count("*").alias("group_size"), F.min(member).alias("group_first"), each_salt)
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
