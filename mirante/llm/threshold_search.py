@@ -7,7 +7,7 @@ import numpy as np
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
-# How far down the lists the first round reads. Each further round reads as far again as all rounds before it.
+# How far down the lists the first step reads. Each further step reads as far again as all steps before it.
 FIRST_DEPTH = 8
 
 
