@@ -2,7 +2,7 @@
 
 A filter on a column of the file skips its blocks unopened. A filter on a field converts that field alone, and only
 the records that pass have their other fields picked, converted and sent to Spark. The blocks are listed in a table in
-the workspace, whose files are the source's partitions, so no list of deliveries passes through the driver.
+the workspace, whose files are the source's partitions, so the list of deliveries is never collected.
 """
 
 import json
