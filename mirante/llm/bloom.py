@@ -7,6 +7,9 @@ Every task fills a pair of its own. Two pairs merge as ``once = once₁ | once
 The filters grow with the corpus, so no process holds them whole. They are cut into slices, all bits of one hash lie
 in one slice, and a task holds and sends only the bits that it has set. Each merged slice of the twice filter is
 then folded onto itself, which its few bits allow. Only that is collected, and it never exceeds a given size.
+
+Folded too often, the filter would suspect everything. Where it does not fit, the slices stay in the tasks that fill
+them, and the hashes travel there to be screened.
 """
 
 import math
@@ -17,10 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirante.llm.arrays import as_lists, mix
-from mirante.llm.tables import by_bucket
+from mirante.llm.tables import bucket_count, by_bucket, stored
 from mirante.operators.tasks import send_with_tasks
+from mirante.workspace import release
 
 PROBES = 3
 BITS_PER_HASH = 16
@@ -29,6 +34,9 @@ SLICE_BITS = 2**22
 # Folded this often, the twice filter takes two bits per hash and suspects about 2% of those that occur once.
 LEAST_FOLDS = 8
 
+# Folded this often, it takes half a bit per hash and suspects about 12%.
+MOST_FOLDS = 32
+
 # A task passes its filters on, and starts new ones, when it has added this many hashes.
 TASK_HASHES = 2**19
 
@@ -64,17 +72,24 @@ def _task_filters(hashes: list[np.ndarray], slices: int) -> pa.RecordBatch:
 
 
 def _fill(
-    hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], slices: int, batches: Iterator[pa.RecordBatch]
+    hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    pass_on: Callable[[list[np.ndarray]], pa.RecordBatch],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     added, count = [], 0
     for batch in batches:
         for hashes in hashes_of(batch):
             added.append(hashes)
             if (count := count + len(hashes)) >= TASK_HASHES:
-                yield _task_filters(added, slices)
+                yield pass_on(added)
                 added, count = [], 0
     if count:
-        yield _task_filters(added, slices)
+        yield pass_on(added)
+
+
+def fits(expected: int, most_bytes: int) -> bool:
+    """Whether the twice filter of that many hashes still tells most of them apart when it is folded to this size."""
+    return expected * BITS_PER_HASH <= 8 * most_bytes * MOST_FOLDS
 
 
 def twice_seen(
@@ -97,8 +112,45 @@ def twice_seen(
         yield pa.record_batch({"slice": [bucket[0].as_py()], "folded": [folded.tobytes()]})
 
     send_with_tasks(__package__)
-    parts = rows.mapInArrow(partial(_fill, hashes_of, slices), "bucket bigint, once array<int>, twice array<int>")
+    fill = partial(_fill, hashes_of, partial(_task_filters, slices=slices))
+    parts = rows.mapInArrow(fill, "bucket bigint, once array<int>, twice array<int>")
     merged = np.zeros((slices, width), np.uint8)
     for number, folded in by_bucket(parts).applyInArrow(merge, "slice bigint, folded binary").collect():
         merged[number] = np.frombuffer(folded, np.uint8)
     return TwiceSeen(merged)
+
+
+def _task_sightings(pairs: list[np.ndarray]) -> pa.RecordBatch:
+    owners, hashes = np.concatenate(pairs).T
+    _, firsts, numbers, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    leads = firsts[numbers] == np.arange(len(hashes))
+    return pa.record_batch({"owner": owners, "hash": hashes, "repeated": times[numbers] > 1, "leads": leads})
+
+
+def _screen_slice(sightings: pa.Table) -> pa.Table:
+    hashes, repeated = sightings["hash"].to_numpy(), sightings["repeated"].to_numpy()
+    bits = _bits(hashes.view(np.uint64), 1, SLICE_BITS)
+    (once, times), twice = np.unique(bits, return_counts=True), np.zeros(SLICE_BITS, bool)
+    twice[once[times > 1]] = twice[bits[:, repeated]] = True
+    return sightings.filter(twice[bits].all(axis=0) & ~repeated).select(["owner", "hash"])
+
+
+def screened_in_slices(
+    rows: DataFrame, pairs_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], expected: int
+) -> DataFrame:
+    """Each ``owner`` with those of its ``hashes`` that may occur twice, from filters that no process holds whole.
+
+    ``pairs_of`` gives arrays with an owner and a hash in each row. Nothing is folded, so under 1% of the hashes that
+    occur once are suspected, however many there are. A hash that a task sees repeatedly is a suspect on the spot,
+    and only its first sighting goes on to its slice. So a very common hash does not crowd that slice.
+    """
+    send_with_tasks(__package__)
+    columns = "owner bigint, hash bigint, repeated boolean, leads boolean"
+    sightings = stored(rows.mapInArrow(partial(_fill, pairs_of, _task_sightings), columns), "sightings")
+    slices = bucket_count(rows.sparkSession, expected, SLICE_BITS // BITS_PER_HASH)
+    sent = sightings.where("leads").selectExpr("owner", "hash", "repeated", f"pmod(hash, {slices}) AS bucket")
+    across_tasks = by_bucket(sent).applyInArrow(_screen_slice, "owner bigint, hash bigint")
+    suspects = across_tasks.union(sightings.where("repeated").select("owner", "hash"))
+    owned = stored(suspects.groupBy("owner").agg(F.collect_list("hash").alias("hashes")), "suspected-hashes")
+    release(sightings)
+    return owned

@@ -1,8 +1,9 @@
 """Removes lines that many documents share, such as notices and menus, from all but one of those documents.
 
 Two Bloom filters find the lines whose hash may occur in a second document. Only those *suspects* are shuffled, and
-they are counted by their whole key, so a collision in a hash or a filter costs time but never a line. A document
-without suspects stays where it lies.
+they are counted by their whole key, so a collision in a hash or a filter costs time but never a line. While the
+twice filter is small enough to broadcast, a document without suspects stays where it lies. Beyond that, hashes are
+screened where the filter's slices are, and the documents are joined with those that were suspected.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirante.llm.arrays import as_lists, as_structs, differs_from_previous, run_of, span_hashes
-from mirante.llm.bloom import TwiceSeen, twice_seen
+from mirante.llm.bloom import fits, screened_in_slices, twice_seen
 from mirante.llm.tables import one_text_per_id, stored, total
 from mirante.llm.texts import Texts, in_slices, per_text, per_worker
 from mirante.operators.lookups import SALTS
+from mirante.workspace import release
 
 # The most that is broadcast. It screens 270 million lines at full strength, and a billion with 12% false suspects.
 FILTER_BYTES = 64 * 2**20
@@ -56,29 +58,58 @@ def _by_text_and_key(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(differs_from_previous(groups[order]))
 
 
-def _key_hashes(least_chars: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """A key counts once per text, so that repeats within a document make no suspects."""
-    for _, texts in in_slices(batch["text"]):
+def _distinct_keys(least_chars: int, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and the hashes of their keys. A key counts once per text, so repeats within a document make no suspects."""
+    for rows, texts in in_slices(column):
         lines = long_lines(texts, least_chars)
         order, starts = _by_text_and_key(lines)
-        yield lines.hashes[order[starts]]
+        yield rows.start + lines.text[order[starts]], lines.hashes[order[starts]]
+
+
+def _key_hashes(least_chars: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (hashes for _, hashes in _distinct_keys(least_chars, batch["text"]))
+
 
+def _ids_with_hashes(least_chars: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for rows, hashes in _distinct_keys(least_chars, batch["text"]):
+        yield np.column_stack([batch["doc_id"].to_numpy()[rows], hashes.view(np.int64)])
 
-def _suspects(twice: Callable[[], TwiceSeen], least_chars: int, texts: Texts) -> pa.Array:
+
+def _suspects(suspected: Callable[[np.ndarray], np.ndarray], least_chars: int, texts: Texts) -> pa.Array:
     lines = long_lines(texts, least_chars)
-    lines = lines.where(twice().suspects(lines.hashes))
+    lines = lines.where(suspected(lines.hashes))
     order, starts = _by_text_and_key(lines)
     numbers = as_lists(lines.number[order].astype(np.int32), np.append(starts, len(order)))
     suspects = as_structs(key=lines.keys.take(order[starts]).cast(pa.binary()), lines=numbers)
     return as_lists(suspects, np.searchsorted(lines.text[order[starts]], np.arange(texts.count + 1)))
 
 
+def _with_joined_suspects(texts: DataFrame, least_chars: int, expected: int) -> DataFrame:
+    def find(column: pa.Array, hashes: pa.Array) -> pa.Array:
+        """A hash is suspected in all documents that have it or in none, so neighbouring rows can pool theirs."""
+        found = []
+        for rows, some in in_slices(column):
+            pooled = hashes[rows].flatten().to_numpy().view(np.uint64)
+            found.append(_suspects(partial(np.isin, test_elements=pooled), least_chars, some))
+        return pa.concat_arrays(found)
+
+    owned = screened_in_slices(texts.select("doc_id", "text"), partial(_ids_with_hashes, least_chars), expected)
+    joined = texts.join(owned.hint("merge"), texts["doc_id"] == owned["owner"], "left")
+    suspects = F.arrow_udf(find, _SUSPECTS)(texts["text"], owned["hashes"])
+    marked = stored(joined.withColumn("suspects", suspects).drop(owned["owner"], owned["hashes"]), "marked-documents")
+    release(owned)
+    return marked
+
+
 def with_suspects(texts: DataFrame, least_chars: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Add to each document its ``suspects``: every ``key`` that another may share, with its ``lines`` by number."""
     line_count = r"octet_length(text) - octet_length(replace(text, '\n')) + 1"
     expected = total(texts, f"least({line_count}, octet_length(text) div {max(least_chars, 1)})")
-    twice = twice_seen(texts.select("text"), partial(_key_hashes, least_chars), expected, filter_bytes)
-    find = partial(_suspects, per_worker(texts.sparkSession, twice), least_chars)
+    if not fits(expected, filter_bytes):
+        return _with_joined_suspects(texts, least_chars, expected)
+    merged = twice_seen(texts.select("text"), partial(_key_hashes, least_chars), expected, filter_bytes)
+    twice = per_worker(texts.sparkSession, merged)
+    find = partial(_suspects, lambda hashes: twice().suspects(hashes), least_chars)
     return texts.withColumn("suspects", per_text(F.col("text"), find, _SUSPECTS))
 
 

@@ -15,6 +15,8 @@ from tests.llm.corpus import documents, prose
 
 NOTICE = "All rights to this made-up notice are reserved."
 
+broadcast_and_joined = pytest.mark.parametrize("filter_bytes", [line_dedup.FILTER_BYTES, 1])
+
 
 def plainly(texts: dict, least_chars=40, least_documents=5, keep="last") -> Counter:
     def key_of(line):
@@ -66,7 +68,7 @@ def test_the_result_is_that_of_a_dictionary_of_all_lines(spark, options):
     assert cleaned(documents(spark, texts).repartition(5), **options) == expected
 
 
-@pytest.mark.parametrize("filter_bytes", [1, 64])
+@pytest.mark.parametrize("filter_bytes", [1, 64, 128])
 def test_crowded_filters_and_many_slices_change_nothing(spark, monkeypatch, filter_bytes):
     monkeypatch.setattr(bloom, "SLICE_BITS", 2**10)
     monkeypatch.setattr(bloom, "TASK_HASHES", 1)
@@ -74,10 +76,11 @@ def test_crowded_filters_and_many_slices_change_nothing(spark, monkeypatch, filt
     assert cleaned(documents(spark, texts).repartition(3), filter_bytes=filter_bytes) == plainly(texts)
 
 
-def test_lines_with_equal_hashes_are_still_told_apart(spark, monkeypatch):
+@broadcast_and_joined
+def test_lines_with_equal_hashes_are_still_told_apart(spark, monkeypatch, filter_bytes):
     monkeypatch.setattr(line_dedup, "span_hashes", lambda data, starts, ends: np.ones(len(starts), np.uint64))
     texts = corpus(3, 100)
-    assert cleaned(documents(spark, texts)) == plainly(texts)
+    assert cleaned(documents(spark, texts), filter_bytes=filter_bytes) == plainly(texts)
 
 
 def test_the_merged_filter_misses_no_repeat_and_suspects_few_others(spark, monkeypatch):
@@ -95,22 +98,40 @@ def test_the_merged_filter_misses_no_repeat_and_suspects_few_others(spark, monke
     assert bloom.twice_seen(numbers, hashes_of, 100_000, 1000).slices.nbytes <= 1000
 
 
-def test_only_lines_of_several_documents_are_suspects(spark):
+def test_slices_screen_any_number_of_hashes_and_a_common_one_crowds_none(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "SLICE_BITS", 2**16)
+    screened, screen = spark.sparkContext.accumulator(0), bloom._screen_slice
+    monkeypatch.setattr(bloom, "_screen_slice", lambda sightings: screened.add(len(sightings)) or screen(sightings))
+
+    def pairs_of(batch):
+        hashes = mix(batch["line"].to_numpy().astype(np.uint64))
+        yield np.column_stack([batch["id"], hashes.view(np.int64)])
+
+    lines = spark.range(0, 90_000, 1, 3).selectExpr("id", "if(id % 3 = 0, -1, id % 89700) AS line")
+    owners = {row.owner for row in bloom.screened_in_slices(lines, pairs_of, 60_000).collect()}
+    repeats = {*range(0, 90_000, 3), *range(300), *range(89_700, 90_000)}
+    assert repeats <= owners and len(owners - repeats) < 600
+    assert screened.value == 60_000 + 3
+
+
+@broadcast_and_joined
+def test_only_lines_of_several_documents_are_suspects(spark, filter_bytes):
     random = Random(4)
     texts = {doc_id: "\n".join([prose(random, 20)] * 3) for doc_id in range(200)} | {200: NOTICE, 201: f"a\n{NOTICE} "}
-    suspects = with_suspects(documents(spark, texts), 40).selectExpr("doc_id", "inline(suspects)")
+    suspects = with_suspects(documents(spark, texts), 40, filter_bytes).selectExpr("doc_id", "inline(suspects)")
     key = NOTICE.lower().encode()
     assert sorted(map(tuple, suspects.collect())) == [(200, key, [0]), (201, key, [1])]
 
 
-def test_odd_rows(spark):
+@broadcast_and_joined
+def test_odd_rows(spark, filter_bytes):
     long_line, many_lines = "x" * 2_000_000, f"{NOTICE}\nshort\n" * 50_000
     texts = {1: None, 2: "", 3: "\n", 4: NOTICE, 5: many_lines, 6: f"{long_line}\n{NOTICE}", 7: NOTICE, 8: NOTICE * 2}
     four_documents = [*texts.items(), (4, NOTICE), (7, ""), (None, NOTICE)]
-    assert cleaned(documents(spark, four_documents)) == plainly(texts)
+    assert cleaned(documents(spark, four_documents), filter_bytes=filter_bytes) == plainly(texts)
 
     texts[9] = f"{NOTICE}\n{NOTICE}"
-    found = cleaned(documents(spark, texts))
+    found = cleaned(documents(spark, texts), filter_bytes=filter_bytes)
     assert found == plainly(texts)
     assert {(1, 1, (), ""), (4, 1, (0,), ""), (6, 2, (1,), long_line), (9, 2, (), texts[9])} <= set(found)
-    assert rows_of(remove_repeated_lines(documents(spark, []))) == Counter()
+    assert rows_of(remove_repeated_lines(documents(spark, []), filter_bytes=filter_bytes)) == Counter()
