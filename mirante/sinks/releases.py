@@ -3,10 +3,13 @@
 A destination holds, under names such as ``2025-03-31.0002`` for the second release of that run date:
 
 - ``releases/NAME/TABLE``, the tables, which never change once they are published;
-- ``manifests/NAME.json``, with each table's number of records. A release is published by creating this one file;
+- ``releases/NAME/seal``, with the digest of each of their files;
+- ``manifests/NAME.json``, with each table's number of records and the seal's imprint. A release is published by
+  creating this one file;
+- ``withdrawn/NAME.json``, to which the manifest moves if the release is taken back;
 - ``begun/NAME``, in the destination where the release was written, with what it is being made from.
 
-Readers take the manifest whose name sorts last. So nothing is renamed or deleted under them, they find a whole
+Readers take the manifest whose name sorts last. So no table is renamed or deleted under them, they find a whole
 release wherever a writer stops, and a rerun replaces only its own day. There is one writer at a time.
 """
 
@@ -22,11 +25,15 @@ from pyspark.sql import SparkSession
 from mirante import folders
 from mirante.sinks.mirrors import mirror
 from mirante.sinks.publish import receipt
+from mirante.sinks.seals import BeyondRepair, Imprint, repair_copies, seal
 
 log = logging.getLogger(__name__)
 
 Progress = Callable[[str, str], None]
 
+# Marks a draft that proved damaged, so that no restart carries on with it.
+_ABANDONED = ".abandoned"
+
 
 def log_progress(step: str, subject: str) -> None:
     log.info("%s: %s", step, subject)
@@ -39,6 +46,7 @@ class Release(NamedTuple):
     run_date: date
     revision: int
     records: dict[str, int]
+    imprint: Imprint
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -48,14 +56,20 @@ def _published_names(spark: SparkSession, destination: str) -> list[str]:
     return [name.removesuffix(".json") for name in folders.names_in(spark, f"{destination}/manifests")]
 
 
+def _withdrawn_names(spark: SparkSession, destinations: Sequence[str]) -> set[str]:
+    listed = (folders.names_in(spark, f"{destination}/withdrawn") for destination in destinations)
+    return {name.removesuffix(".json") for names in listed for name in names}
+
+
 def _manifest(destination: str, name: str) -> str:
     return f"{destination}/manifests/{name}.json"
 
 
 def _release(spark: SparkSession, destination: str, name: str) -> Release:
     day, revision = name.split(".")
-    records = json.loads(folders.read_text(spark, _manifest(destination, name)))["records"]
-    return Release(f"{destination}/releases/{name}", date.fromisoformat(day), int(revision), records)
+    folder = f"{destination}/releases/{name}"
+    manifest = json.loads(folders.read_text(spark, _manifest(destination, name)))
+    return Release(folder, date.fromisoformat(day), int(revision), manifest["records"], manifest["imprint"])
 
 
 def published_releases(spark: SparkSession, destination: str) -> list[Release]:
@@ -71,6 +85,25 @@ def current_release(spark: SparkSession, destination: str, as_of: date = date.ma
     return _release(spark, destination, names[-1])
 
 
+def _take_down(spark: SparkSession, destinations: Sequence[str], names: set[str]) -> None:
+    for destination in destinations:
+        for name in names.intersection(_published_names(spark, destination)):
+            folders.move(spark, _manifest(destination, name), f"{destination}/withdrawn/{name}.json")
+
+
+def withdraw_release(spark: SparkSession, destinations: Sequence[str], name: str) -> None:
+    """Take a release back everywhere, by one rename in each destination. A destination's only release must stay.
+
+    If this stops between two destinations, calling it again completes it, and so does publishing any other release.
+    """
+    held = [_published_names(spark, destination) for destination in destinations]
+    if name not in _withdrawn_names(spark, destinations).union(*held):
+        raise FileNotFoundError(f"There is no release {name}.")
+    if [name] in held:
+        raise ValueError(f"Without {name} a destination would have no release.")
+    _take_down(spark, destinations, {name})
+
+
 class ReleaseDraft:
     """A release in the making. It is written in the first destination and copied to the others.
 
@@ -101,7 +134,9 @@ class ReleaseDraft:
         names = [name for folder in listed for name in folders.names_in(spark, folder) if name.startswith(day)]
         last = max(names, default=f"{day}.0000")
         is_everywhere = all(folders.exists(spark, _manifest(destination, last)) for destination in self._destinations)
-        if not is_everywhere and folders.exists(spark, f"{begun}/{last}"):
+        is_over = is_everywhere or last in _withdrawn_names(spark, self._destinations)
+        is_abandoned = folders.exists(spark, f"{self._destinations[0]}/releases/{last}/{_ABANDONED}")
+        if not is_over and not is_abandoned and folders.exists(spark, f"{begun}/{last}"):
             if folders.read_text(spark, f"{begun}/{last}") == inputs:
                 return last
         name = f"{day}.{int(last.partition('.')[2]) + 1:04d}"
@@ -122,26 +157,42 @@ class ReleaseDraft:
     def publish(self, tables: Sequence[str]) -> None:
         """Publish these finished tables everywhere, together with any earlier release that a destination lacks.
 
-        All files are in place before the first manifest appears, so the destinations differ only for a moment.
+        All files are in place, and all copies checked against the seal, before the first manifest appears. So the
+        destinations differ only for a moment. An earlier release that is ``BeyondRepair`` is not passed on. If this
+        one is, the error is raised and the next run begins a new revision.
         """
         spark = self._spark
         if unfinished := [table for table in tables if self.lacks(table)]:
             raise ValueError(f"The release lacks {', '.join(unfinished)}.")
+        _take_down(spark, self._destinations, _withdrawn_names(spark, self._destinations))
         held = {destination: set(_published_names(spark, destination)) for destination in self._destinations}
         holders = {name: destination for destination, names in held.items() for name in names}
 
         manifests = {}
         for name, holder in sorted((holders | {self._name: self._destinations[0]}).items()):
-            lacking = [destination for destination, names in held.items() if name not in names]
-            if copies := [f"{destination}/releases/{name}" for destination in lacking if destination != holder]:
-                mirror(spark, f"{holder}/releases/{name}", copies)
-            for destination in lacking:
-                text = folders.read_text(spark, _manifest(holders[name], name)) if name in holders else None
-                manifests[destination, name] = text or self._describe(tables)
+            if lacking := [destination for destination, names in held.items() if name not in names]:
+                text = folders.read_text(spark, _manifest(holder, name)) if name in holders else self._describe(tables)
+                try:
+                    self._copy(name, holder, lacking, json.loads(text)["imprint"])
+                except BeyondRepair as damage:
+                    if name != self._name:
+                        log.warning("Release %s is not passed on: %s", name, damage)
+                        continue
+                    folders.create_text(spark, f"{self.folder}/{_ABANDONED}")
+                    raise
+                manifests |= {(destination, name): text for destination in lacking}
         for (destination, name), text in manifests.items():
             folders.create_text(spark, _manifest(destination, name), text)
             self._progress("published", f"{destination}/releases/{name}")
 
+    def _copy(self, name: str, holder: str, lacking: Sequence[str], imprint: Imprint) -> None:
+        copies = {destination: f"{destination}/releases/{name}" for destination in self._destinations}
+        if targets := [copies[destination] for destination in lacking if destination != holder]:
+            mirror(self._spark, copies[holder], targets)
+            if lost := repair_copies(self._spark, list(copies.values()), imprint).where("outcome = 'lost'").first():
+                raise BeyondRepair(lost.file_path)
+
     def _describe(self, tables: Sequence[str]) -> str:
         records = {table: receipt(self._spark, f"{self.folder}/{table}").records for table in tables}
-        return json.dumps({"folder": f"releases/{self._name}", "records": records}, indent=2)
+        imprint = seal(self._spark, self.folder, drafts=self._destinations[0])
+        return json.dumps({"folder": f"releases/{self._name}", "records": records, "imprint": imprint}, indent=2)

@@ -151,8 +151,8 @@ def test_every_stop_leaves_a_whole_release_and_a_restart_finishes_it(spark, tmp_
         assert [shown(spark, destination) for destination in destinations] == [{"new"}] * 2
         for kind in ("releases", "manifests"):
             assert visible_files(Path(destinations[0], kind)) == visible_files(Path(destinations[1], kind))
-    assert at_stops == [[{"old"}, {"old"}]] * 4 + [[{"new"}, {"old"}]]
-    assert writes == ["ab", "aab", "abb", "ab", "ab"]
+    assert at_stops == [[{"old"}, {"old"}]] * 6 + [[{"new"}, {"old"}]]
+    assert writes == ["ab", "aab", "abb"] + ["ab"] * 4
 
 
 def test_reruns_changed_inputs_and_a_new_destination(spark, tmp_path):
