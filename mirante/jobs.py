@@ -1,7 +1,7 @@
 """Every job that the command line offers."""
 
 from mirante.plans.activities import hierarchy
-from mirante.plans.dashboard import overview, refresh, release, star
+from mirante.plans.dashboard import overview, refresh, release, star, upkeep
 from mirante.plans.employment import (
     balances,
     cancellations,
@@ -135,6 +135,9 @@ _JOBS = (
     # Across subjects
     release.dashboard_release,
     release.dashboard_release_changes,
+    upkeep.dashboard_release_audit,
+    upkeep.dashboard_release_repair,
+    upkeep.dashboard_release_withdrawal,
     refresh.dashboard_refresh,
     star.dashboard_star_schema,
     overview.municipality_scorecard,
@@ -146,6 +149,7 @@ _JOBS = (
     inventory.landing_inventory,
     inventory.archive_folder_check,
     inventory.workbook_sheet_inventory,
+    inventory.survey_folder_check,
     contents.archive_members,
     contents.workbook_cells,
     # Streams

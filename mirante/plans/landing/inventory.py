@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.numbers import sum_or_zero
+from mirante.functions.months import is_month_text
+from mirante.functions.numbers import parse_money, sum_or_zero
 from mirante.functions.text import base_name
 from mirante.operators.tasks import scatter
+from mirante.plans.services import index as services
 from mirante.sources.archives import list_zip_members, tree_sources, verify_zip_members
+from mirante.sources.json_arrays import read_pieces
+from mirante.sources.responses import cut_saved_responses, parse_responses
 from mirante.sources.tree import FileTree
 from mirante.sources.workbooks import scan_workbook_sheets
 
@@ -60,3 +64,31 @@ def workbook_sheet_inventory(spark: SparkSession, landing_dir: str) -> DataFrame
         F.max(F.array_size("cells")).alias("last_column"),
         F.min("problem").alias("problem"),
     )
+
+
+def survey_folder_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Check every answer saved below ``landing_dir/survey``, whatever its table, to see what must be fetched again.
+
+    Gives each file's table and level, and whether it ``is_sound``. A sound one has its number of data ``elements``,
+    of those whose value is ``withheld`` or otherwise no number, and its first and last month. The others have a
+    ``problem``. No task holds a whole answer.
+    """
+    saved = FileTree(spark, landing_dir, services.AREA, "*.json")
+    pieces, file = cut_saved_responses(saved), ["file_path", "table_code", "territorial_level"]
+    bodies = read_pieces(saved, pieces.where("problem IS NULL")).select(*file, "body")
+    elements = parse_responses(bodies, {name: services.LABELS[name] for name in ("mes", "valor")})
+    rows = elements.unionByName(pieces.select(*file, "problem"), allowMissingColumns=True)
+
+    is_element, month = F.col("element_no") > 0, F.when(is_month_text("mes"), F.col("mes").try_cast("int"))
+    measures = {
+        "elements": F.count_if(is_element),
+        "withheld": F.count_if(is_element & F.isnull(parse_money("valor"))),
+        "first_month": F.min(month),
+        "last_month": F.max(month),
+    }
+    is_sound = F.count("problem") == 0
+    return rows.groupBy(*file).agg(
+        is_sound.alias("is_sound"),
+        *(F.when(is_sound, measure).alias(name) for name, measure in measures.items()),
+        F.min("problem").alias("problem"),
+    )

@@ -13,9 +13,11 @@ from mirante.operators.reshape import in_order_of_appearance
 from mirante.operators.sizing import spread
 from mirante.operators.tasks import counted, run_together
 from mirante.sinks.publish import output_root, sink_delimited, sink_report
-from mirante.sources.responses import parse_responses, scan_saved_responses
+from mirante.sources.json_arrays import read_pieces
+from mirante.sources.responses import cut_saved_responses, parse_responses
 from mirante.sources.tables import read_table
 from mirante.sources.tree import FileTree
+from mirante.sources.workbooks import sound_rows
 from mirante.workspace import materialize
 
 
@@ -34,6 +36,9 @@ class Selection:
     index_types: tuple[int, ...] = (56727, 56728)
     territories: tuple[str, ...] = ()
 
+    def takes_response(self) -> Column:
+        return (F.col("table_code") == self.table) & F.col("territorial_level").isin(*self.levels)
+
     def takes_element(self) -> Column:
         """Whether an element of ``parse_selected`` lies in the slice."""
         month, taken = F.when(is_month_text("mes"), F.col("mes").try_cast("int")), F.lit(True)
@@ -94,10 +99,24 @@ VARIABLE_RULES = (
 )
 
 
+def _in_pieces(responses: DataFrame) -> bool:
+    return "elements_before" in responses.columns
+
+
+def selected_pieces(saved: FileTree, selection: Selection, root: str, report: str) -> DataFrame:
+    """The selected answers among saved files, in pieces that tasks fetch by range. Reports the files that are none."""
+    pieces = cut_saved_responses(saved)
+    sink_report(pieces, ["file_path"], root, report)
+    return read_pieces(saved, pieces.where(F.isnull("problem") & selection.takes_response()))
+
+
 def parse_selected(responses: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The elements, or the ``problem``, of every answer for the selected table and levels."""
-    wanted = (F.col("table_code") == selection.table) & F.col("territorial_level").isin(*selection.levels)
-    bodies = spread(responses.where(wanted).select("response_id", "fetched_at", "body"), "response_id")
+    wanted, columns = responses.where(selection.takes_response()), ["response_id", "fetched_at", "body"]
+    if _in_pieces(responses):
+        bodies = wanted.select(*columns, "elements_before")
+    else:
+        bodies = spread(wanted.select(*columns), "response_id")
     return parse_responses(bodies, LABELS | TERRITORY_LABELS | DESCRIPTIVE_LABELS)
 
 
@@ -128,11 +147,13 @@ def publish_index(responses: DataFrame, selection: Selection, root: str) -> Data
     """Write the table and the list of unreadable answers, parsing each answer once.
 
     The usual labels always come first, in a fixed order. Any others that the answers have follow in sorted order.
+    Answers may come whole or as ``selected_pieces``; one unreadable piece then rules its whole answer out.
     """
     wanted = parse_selected(responses, selection).where(F.isnotnull("problem") | selection.takes_element())
     passing, unusual_elements = counted(wanted.drop("fields"), F.size("other_fields") > 0)
     elements = materialize(passing, "elements")
-    table = observations(elements, selection, keep=["other_fields"])
+    readable = sound_rows(elements, ["response_id"]) if _in_pieces(responses) else elements
+    table = observations(readable, selection, keep=["other_fields"])
 
     cells = table.where(F.lit(unusual_elements() > 0)).select(F.explode("other_fields"))
     others = {f"other_{place}": label for place, label in enumerate(in_order_of_appearance(cells, "key", ["key"]))}
@@ -155,10 +176,9 @@ def services_index(
 def services_index_from_files(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, selection: Selection = Selection()
 ) -> DataFrame:
-    """Publish the services table straight from the answers saved below ``landing_dir/survey``."""
-    files, root = scan_saved_responses(FileTree(spark, landing_dir, AREA, "*.json")), output_root(spark, output_dir)
-    sink_report(files, ["file_path"], root, "survey_files")
-    return publish_index(files.where("problem IS NULL"), selection, root)
+    """Publish the services table straight from the answers saved below ``landing_dir/survey``, of any size."""
+    saved, root = FileTree(spark, landing_dir, AREA, "*.json"), output_root(spark, output_dir)
+    return publish_index(selected_pieces(saved, selection, root, "survey_files"), selection, root)
 
 
 def services_distinct_labels(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:

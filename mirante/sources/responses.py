@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.text import base_name
 from mirante.operators.ordered import number_arrivals
+from mirante.sources.json_arrays import array_pieces
 from mirante.sources.tree import FileTree
 from mirante.workspace import materialize
 
@@ -20,20 +21,28 @@ _PAIRS = """array_sort(transform(
     entry -> struct(entry.value AS label, entry.key AS key)))"""
 
 
+def _as_responses(files: DataFrame, is_utf8: Column) -> DataFrame:
+    table, level = (F.regexp_extract(base_name("file_path"), _FILE_NAME, part).try_cast("int") for part in (1, 2))
+    problem = F.when(F.isnull(table), "name lacks table or level").when(~is_utf8, "not UTF-8")
+    columns = {"fetched_at": F.col("received_at"), "table_code": table, "territorial_level": level, "problem": problem}
+    files = materialize(files.withColumns(columns), "saved-answers")
+    numbers = number_arrivals(files.where("problem IS NULL"), "response_id")
+    return files.join(numbers, ["received_at", "file_path"], "left")
+
+
 def scan_saved_responses(tree: FileTree) -> DataFrame:
     """Answers saved as ``t<table>_n<level>_*.json``, since the body does not say what was asked for.
 
     An answer was fetched when its file was last changed, and ``response_id`` counts in that order. A file that is
     named otherwise or is not UTF-8 has a ``problem`` instead.
     """
-    table, level = (F.regexp_extract(base_name("file_path"), _FILE_NAME, part).try_cast("int") for part in (1, 2))
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    problem = F.when(F.isnull(table), "name lacks table or level").when(F.isnull(text), "not UTF-8")
-    columns = {"fetched_at": F.col("received_at"), "table_code": table, "territorial_level": level, "problem": problem}
-    files = tree.binaries().withColumns({**columns, "body": F.regexp_replace(text, r"\A\uFEFF", "")})
-    files = materialize(files.drop("content"), "saved-answers")
-    numbers = number_arrivals(files.where("problem IS NULL"), "response_id")
-    return files.join(numbers, ["received_at", "file_path"], "left")
+    body = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
+    return _as_responses(tree.binaries().withColumn("body", body).drop("content"), F.isnotnull("body"))
+
+
+def cut_saved_responses(tree: FileTree) -> DataFrame:
+    """Like ``scan_saved_responses``, for answers of any size: instead of a body, each has its ``array_pieces``."""
+    return _as_responses(array_pieces(tree), F.col("is_utf8"))
 
 
 def _strict_array(body: str) -> Column:
@@ -54,7 +63,8 @@ def parse_responses(responses: DataFrame, labels: Mapping[str, str]) -> DataFram
     two maps by label: ``fields`` with every label of the answer, and ``other_fields`` with those not in ``labels``.
 
     Keys differ between answers, so fields are found by label; absent ones are null. Data elements count
-    from 1. A body that is not an array of objects gives a single row with its ``problem``.
+    from 1, or in a piece of an answer on from its ``elements_before``. A body that is not an array of objects gives
+    a single row with its ``problem``.
     """
     parsed = responses.withColumn("_elements", _strict_array("body")).withColumn("_pairs", F.expr(_PAIRS))
     problem = (
@@ -71,7 +81,7 @@ def parse_responses(responses: DataFrame, labels: Mapping[str, str]) -> DataFram
     elements = checked.selectExpr(*others, "problem", "_legend", "_keys", "_unasked", each_element)
     return elements.where("element_no > 0 OR problem IS NOT NULL").selectExpr(
         *others,
-        "element_no",
+        "int(element_no + elements_before) AS element_no" if "elements_before" in others else "element_no",
         "problem",
         *(f"_element[_keys[{index}]] AS {name}" for index, name in enumerate(labels)),
         "transform_values(_legend, (label, key) -> _element[key]) AS fields",
