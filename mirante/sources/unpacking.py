@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from lzma import LZMAError
 from xml.etree.ElementTree import ParseError
+from xml.parsers.expat import ExpatError
 from zipfile import BadZipFile
 
 import pyarrow as pa
@@ -15,9 +16,8 @@ from pyspark.sql.types import StructType
 from mirante.operators.tasks import send_with_tasks
 
 # What the standard library raises on damaged ZIP, XML or delimited content.
-DAMAGED = (
-    BadZipFile, zlib.error, LZMAError, ParseError, csv.Error, EOFError, LookupError, ValueError, RuntimeError, OSError
-)
+_FORMAT_ERRORS = (BadZipFile, zlib.error, LZMAError, ParseError, ExpatError, csv.Error)
+DAMAGED = (*_FORMAT_ERRORS, EOFError, LookupError, ValueError, RuntimeError, OSError)
 
 BATCH_ROWS = 10_000
 BATCH_BYTES = 8 * 2**20

@@ -3,6 +3,8 @@
 A workbook is an archive of parts. One task reads only its list of tabs, and each sheet is then fetched by range and
 decoded by a task of its own. Cells name most texts by their number in a part of *shared strings*. That part is a
 table that the sheets are joined with; like any dimension, it is given to their tasks instead only while it is small.
+
+The task that fetches a large sheet or part of strings only inflates it and cuts it into pieces, which all tasks parse.
 """
 
 import math
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from mirante.operators.lookups import lookup
 from mirante.operators.tasks import counted, scatter
 from mirante.sources.archives import SOURCE, as_sources, member_source, open_source
-from mirante.sources.unpacking import reporting_damage, unpack
+from mirante.sources.unpacking import DAMAGED, describe, reporting_damage, unpack
+from mirante.sources.xml_pieces import cut_between_items
 from mirante.workspace import materialize
 
 FIRST_SHEET = (1,)
@@ -31,7 +34,12 @@ SMALL_STRINGS_BYTES = 2**20
 # Rows ask for their shared strings in blocks of this many, so a string that fills a column is asked for seldom.
 BLOCK_ROWS = 256
 
+# A part with more XML than this is cut into pieces of this size, which take about a second each to parse.
+PIECE_BYTES = 8 * 2**20
+
 _SHEET = "sheet_no int, sheet string"
+_PART = f"part struct<source: {SOURCE}, strings: {SOURCE}, before: bigint, problem: string>"
+_ROW = "row_no bigint, cells array<string>"
 _BLOCK = "block_no int, wanted array<bigint>, rows array<struct<row_no bigint, cells array<string>, asks array<int>>>"
 
 
@@ -53,6 +61,17 @@ def _related_parts(book: ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
+def _size(source: dict) -> int:
+    return source["members"][-1]["size"]
+
+
+def _checked_number(value: str | int) -> int:
+    """The number of a row or shared string."""
+    if not 0 <= (number := int(value)) < 2**32:
+        raise ValueError(f"bad row or string number {value}")
+    return number
+
+
 def _parts(sheets: Collection | None, required: Collection[str], small: float, source: dict) -> Iterator[dict]:
     """Where the chosen sheets lie. Shared strings that are to be ``joined`` are a part of their own, numbered 0."""
     with open_source(source, seeking=True) as stream:
@@ -67,12 +86,25 @@ def _parts(sheets: Collection | None, required: Collection[str], small: float, s
             return member_source(source, stream, book.getinfo(names[link]))
 
         strings = locate("sharedStrings") if "sharedStrings" in names else None
-        if joined := bool(strings) and strings["members"][-1]["size"] > small:
-            yield {"sheet_no": 0, "joined": True, "part": {"strings": strings}}
+        if joined := bool(strings) and _size(strings) > small:
+            yield {"sheet_no": 0, "joined": True, "size": _size(strings), "part": {"strings": strings, "before": 0}}
         for number, tab in enumerate(tabs, start=1):
             if sheets is None or number in sheets or tab["name"] in sheets:
-                part = {"source": locate(tab["id"]), "strings": None if joined else strings}
-                yield {"sheet_no": number, "sheet": tab["name"], "joined": joined, "part": part}
+                sheet = locate(tab["id"])
+                part = {"source": sheet, "strings": None if joined else strings, "before": 0}
+                yield {"sheet_no": number, "sheet": tab["name"], "joined": joined, "size": _size(sheet), "part": part}
+
+
+def _pieces(size: int, part: dict) -> Iterator[dict]:
+    """A large part as small ones, each with the number of the row or string ``before`` it. Damage is a last piece."""
+    kind, *items = ("source", "sheetData", "row", size, "r") if part["source"] else ("strings", "sst", "si", size)
+    try:
+        with open_source(part[kind]) as stream:
+            for piece_no, (document, before) in enumerate(cut_between_items(stream, *items), start=1):
+                piece = {kind: {"content": document, "members": []}, "before": _checked_number(before)}
+                yield {"piece_no": piece_no, "part": part | piece}
+    except DAMAGED as error:
+        yield {"piece_no": 0, "part": {"problem": describe(error)}}
 
 
 def _text(item: Element) -> str:
@@ -82,7 +114,8 @@ def _text(item: Element) -> str:
 
 def _shared_strings(part: dict) -> Iterator[dict]:
     with open_source(part["strings"]) as stream:
-        yield from ({"number": number, "text": _text(item)} for number, item in enumerate(_elements(stream, "si")))
+        for number, item in enumerate(_elements(stream, "si"), start=part["before"]):
+            yield {"number": number, "text": _text(item)}
 
 
 def _value(cell: Element) -> str | int | None:
@@ -91,11 +124,7 @@ def _value(cell: Element) -> str | int | None:
         if child.tag.endswith("}is"):
             return _text(child) or None
         if child.tag.endswith("}v") and child.text:
-            if cell.get("t") != "s":
-                return child.text
-            if not 0 <= int(child.text) < 2**32:
-                raise ValueError(f"bad string number {child.text}")
-            return int(child.text)
+            return _checked_number(child.text) if cell.get("t") == "s" else child.text
     return None
 
 
@@ -106,11 +135,12 @@ def _column_number(address: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
-def _stored_rows(source: dict) -> Iterator[tuple[int, list[str | int | None]]]:
-    row_no = 0
-    with open_source(source) as part:
-        for row in _elements(part, "row"):
-            row_no, column, values = int(row.get("r", row_no + 1)), 0, {}
+def _stored_rows(part: dict) -> Iterator[tuple[int, list[str | int | None]]]:
+    """Buttons and embedded objects say where they lie in a ``row`` element too, which is no row of the sheet."""
+    row_no = part["before"]
+    with open_source(part["source"]) as stream:
+        for row in (row for row in _elements(stream, "row") if not row.tag.endswith("spreadsheetDrawing}row")):
+            row_no, column, values = _checked_number(row.get("r", row_no + 1)), 0, {}
             for cell in row:
                 column = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column + 1
                 if (value := _value(cell)) is not None:
@@ -121,7 +151,7 @@ def _stored_rows(source: dict) -> Iterator[tuple[int, list[str | int | None]]]:
 def _whole_rows(part: dict) -> Iterator[dict]:
     """A sheet's rows, from a task that reads the shared strings too."""
     shared = [string["text"] or None for string in _shared_strings(part)] if part["strings"] else []
-    for row_no, values in _stored_rows(part["source"]):
+    for row_no, values in _stored_rows(part):
         cells = [shared[value] if isinstance(value, int) else value for value in values]
         while cells and cells[-1] is None:
             cells.pop()
@@ -130,7 +160,7 @@ def _whole_rows(part: dict) -> Iterator[dict]:
 
 def _asking_blocks(size: int, part: dict) -> Iterator[dict]:
     """A sheet's rows in blocks, each with its ``wanted`` shared strings. A cell ``asks`` for one by its place."""
-    for block_no, block in enumerate(batched(_stored_rows(part["source"]), size)):
+    for block_no, block in enumerate(batched(_stored_rows(part), size)):
         wanted, rows = {}, []
         for row_no, values in block:
             asks = [wanted.setdefault(value, len(wanted)) if isinstance(value, int) else None for value in values]
@@ -139,20 +169,30 @@ def _asking_blocks(size: int, part: dict) -> Iterator[dict]:
         yield {"block_no": block_no, "wanted": list(wanted), "rows": rows}
 
 
-def _decoded(parts: DataFrame, decode: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    dealt = scatter(parts.select("workbook", "sheet_no", "sheet", "part"), "workbook", "sheet_no")
-    return unpack(dealt, reporting_damage(decode), f"{schema}, problem string", "part")
+def _decoded(parts: DataFrame, any_large: bool, decode: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Deal the parts out to the tasks that decode them. The large ones are first dealt out to be cut."""
+
+    def decode_piece(part: dict) -> Iterator[dict]:
+        yield from [{"problem": part["problem"]}] if part["problem"] else decode(part)
+
+    columns, is_large = ["workbook", "sheet_no", "sheet", "part"], F.col("size") > PIECE_BYTES
+    pieces = parts.where(~is_large).select(*columns, F.lit(1).alias("piece_no"))
+    if any_large:
+        large = scatter(parts.where(is_large).select(*columns), "workbook", "sheet_no")
+        pieces = pieces.unionByName(unpack(large, partial(_pieces, PIECE_BYTES), f"piece_no int, {_PART}", "part"))
+    dealt = scatter(pieces, "workbook", "sheet_no", "piece_no")
+    return unpack(dealt, reporting_damage(decode_piece), f"{schema}, problem string", "part")
 
 
-def _joined_rows(parts: DataFrame) -> DataFrame:
+def _joined_rows(parts: DataFrame, any_large: bool) -> DataFrame:
     """The rows of the sheets whose strings are joined. Every part is decoded once, and no cell is stored.
 
     A block's rows ride on the first of its requests. Damage to the strings has no number and so meets no request,
     which is why the join is a full one.
     """
-    strings = _decoded(parts.where("sheet_no = 0"), _shared_strings, "number bigint, text string")
-    blocks = _decoded(parts.where("sheet_no > 0"), partial(_asking_blocks, BLOCK_ROWS), _BLOCK)
-    block = ["workbook", "sheet_no", "sheet", "block_no"]
+    strings = _decoded(parts.where("sheet_no = 0"), any_large, _shared_strings, "number bigint, text string")
+    blocks = _decoded(parts.where("sheet_no > 0"), any_large, partial(_asking_blocks, BLOCK_ROWS), _BLOCK)
+    block = ["workbook", "sheet_no", "sheet", "piece_no", "block_no"]
     requests = blocks.selectExpr("*", "posexplode_outer(wanted) AS (place, number)")
     requests = requests.selectExpr(*block, "place", "number", "if(place > 0, NULL, rows) AS rows", "problem")
     listed = strings.selectExpr("workbook", "number", "text", "problem AS damage")
@@ -180,14 +220,16 @@ def scan_workbook_sheets(
     """
     sources = as_sources(workbooks)
     named = sources.select(F.struct(*sources.drop("source").columns).alias("workbook"), "source")
-    columns = f"{_SHEET}, joined boolean, part struct<source: {SOURCE}, strings: {SOURCE}>, problem string"
+    columns = f"{_SHEET}, joined boolean, size bigint, {_PART}, problem string"
     find_parts = reporting_damage(partial(_parts, sheets, required, SMALL_STRINGS_BYTES))
     parts, joined_parts = counted(unpack(named, find_parts, columns, "source"), F.col("joined"))
+    parts, large_parts = counted(parts, F.col("size") > PIECE_BYTES)
     parts = materialize(parts, "workbook-parts")
 
-    rows = _decoded(parts.where("NOT joined"), _whole_rows, "row_no bigint, cells array<string>")
+    any_large = large_parts() > 0
+    rows = _decoded(parts.where("NOT joined"), any_large, _whole_rows, _ROW).drop("piece_no")
     if joined_parts():
-        rows = rows.union(_joined_rows(parts.where("joined")))
+        rows = rows.union(_joined_rows(parts.where("joined"), any_large))
     unopened = parts.dropna(subset="problem").select("workbook", "problem")
     return rows.unionByName(unopened, allowMissingColumns=True).select("workbook.*", *rows.columns[1:])
 
