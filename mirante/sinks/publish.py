@@ -56,11 +56,15 @@ def receipt(spark: SparkSession, path: str) -> Receipt:
     return Receipt(**json.loads(folders.read_text(spark, f"{path}/_RECEIPT")))
 
 
+def leave_receipt(spark: SparkSession, folder: str, written: Receipt) -> None:
+    folders.create_text(spark, f"{folder}/_RECEIPT", json.dumps(written._asdict()))
+
+
 def _write(rows: DataFrame, folder: str, names: Iterable[str], save: Callable[[DataFrameWriter], None]) -> None:
     passing, records = counted(rows)
     save(passing.write.mode("append"))
     written = Receipt(records(), {name: text.removeprefix(_BYTE_ORDER_MARK) for name, text in zip(names, rows.columns)})
-    folders.create_text(rows.sparkSession, f"{folder}/_RECEIPT", json.dumps(written._asdict()))
+    leave_receipt(rows.sparkSession, folder, written)
 
 
 def write_delimited(rows: DataFrame, folder: str, headings: Mapping[str, str] | None = None, bom: bool = False) -> None:

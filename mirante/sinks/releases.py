@@ -4,8 +4,8 @@ A destination holds, under names such as ``2025-03-31.0002`` for the second rele
 
 - ``releases/NAME/TABLE``, the tables, which never change once they are published;
 - ``releases/NAME/seal``, with the digest of each of their files;
-- ``manifests/NAME.json``, with each table's number of records and the seal's imprint. A release is published by
-  creating this one file;
+- ``manifests/NAME.json``, with each table's number of records, the seal's imprint and what the release was made
+  from. A release is published by creating this one file;
 - ``withdrawn/NAME.json``, to which the manifest moves if the release is taken back;
 - ``begun/NAME``, in the destination where the release was written, with what it is being made from.
 
@@ -47,6 +47,7 @@ class Release(NamedTuple):
     revision: int
     records: dict[str, int]
     imprint: Imprint
+    inputs: str | None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -69,7 +70,8 @@ def _release(spark: SparkSession, destination: str, name: str) -> Release:
     day, revision = name.split(".")
     folder = f"{destination}/releases/{name}"
     manifest = json.loads(folders.read_text(spark, _manifest(destination, name)))
-    return Release(folder, date.fromisoformat(day), int(revision), manifest["records"], manifest["imprint"])
+    contents = manifest["records"], manifest["imprint"], manifest.get("inputs")
+    return Release(folder, date.fromisoformat(day), int(revision), *contents)
 
 
 def published_releases(spark: SparkSession, destination: str) -> list[Release]:
@@ -123,7 +125,7 @@ class ReleaseDraft:
     ):
         if not destinations:
             raise ValueError("A release needs a destination.")
-        self._spark, self._progress = spark, progress
+        self._spark, self._inputs, self._progress = spark, inputs, progress
         self._destinations = list(dict.fromkeys(folders.qualified(spark, folder) for folder in destinations))
         self._name = self._resume_or_begin(run_date.isoformat(), inputs or uuid4().hex)
         self.folder = f"{self._destinations[0]}/releases/{self._name}"
@@ -195,4 +197,5 @@ class ReleaseDraft:
     def _describe(self, tables: Sequence[str]) -> str:
         records = {table: receipt(self._spark, f"{self.folder}/{table}").records for table in tables}
         imprint = seal(self._spark, self.folder, drafts=self._destinations[0])
-        return json.dumps({"folder": f"releases/{self._name}", "records": records, "imprint": imprint}, indent=2)
+        manifest = {"folder": f"releases/{self._name}", "records": records, "imprint": imprint, "inputs": self._inputs}
+        return json.dumps(manifest, indent=2)

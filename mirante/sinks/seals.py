@@ -77,6 +77,11 @@ def _sealed_digests(found: DataFrame, imprint: Imprint) -> DataFrame:
     return listed.union(own).toDF("file_path", "sealed")
 
 
+def read_seal(spark: SparkSession, folder: str, imprint: Imprint) -> DataFrame:
+    """Each ``file_path`` of a folder with the digest that it was ``sealed`` with. Only the seal itself is checked."""
+    return _sealed_digests(file_digests(FileTree(spark, folder, SEAL)).withColumn("copy", F.lit(folder)), imprint)
+
+
 def inspect_copies(spark: SparkSession, copies: Sequence[str], imprint: Imprint) -> DataFrame:
     """Each ``copy`` of a sealed folder with every ``file_path``, its ``size`` there and its ``state``.
 
