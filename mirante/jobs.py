@@ -1,7 +1,7 @@
 """Every job that the command line offers."""
 
 from mirante.plans.activities import hierarchy
-from mirante.plans.dashboard import overview, refresh, release, star, upkeep
+from mirante.plans.dashboard import overview, refresh, release, star, storage, update, upkeep
 from mirante.plans.employment import (
     balances,
     cancellations,
@@ -134,10 +134,12 @@ _JOBS = (
     services_analyses.services_chained_index,
     # Across subjects
     release.dashboard_release,
+    update.dashboard_release_update,
     release.dashboard_release_changes,
     upkeep.dashboard_release_audit,
     upkeep.dashboard_release_repair,
     upkeep.dashboard_release_withdrawal,
+    storage.dashboard_storage,
     refresh.dashboard_refresh,
     star.dashboard_star_schema,
     overview.municipality_scorecard,
