@@ -74,7 +74,7 @@ def two_way_effects(
     by_column = materialize(by_column, "margins")
     counts = cells.selectExpr("row", "column", "count AS entry")
     weighted = lookup(counts, by_column.select("column", "weight"), "column")
-    shares = weighted.selectExpr("row", "column", "entry / weight AS entry")
+    shares = materialize(weighted.selectExpr("row", "column", "entry / weight AS entry"), "shares")
 
     # The column effects follow from the row effects, which leaves a system in the latter alone.
     explained = _product(shares, by_column.selectExpr("column", "target AS value"), "column", "row")
