@@ -19,11 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.llm.arrays import as_lists, mix
 from mirante.llm.tables import bucket_count, by_bucket, stored
+from mirante.llm.texts import per_worker
 from mirante.operators.tasks import send_with_tasks
 from mirante.workspace import release
 
@@ -120,6 +121,23 @@ def twice_seen(
     return TwiceSeen(merged)
 
 
+def may_be_among(number: Column, members: DataFrame, most_bytes: int) -> Column:
+    """True where ``number`` is in the one bigint column of the stored ``members``, and for under 1% of the others.
+
+    Each member is added twice, so the twice filter holds them all. Beyond ``most_bytes`` it lets more others pass.
+    """
+
+    def hashes(numbers: pa.Array) -> np.ndarray:
+        return mix(numbers.to_numpy().astype(np.uint64))
+
+    def test(numbers: pa.Array) -> pa.Array:
+        return pa.array(sent().suspects(hashes(numbers)))
+
+    doubled = twice_seen(members, lambda batch: [hashes(batch[0])] * 2, members.count() * LEAST_FOLDS, most_bytes)
+    sent = per_worker(members.sparkSession, doubled)
+    return F.arrow_udf(test, "boolean")(number)
+
+
 def _task_sightings(pairs: list[np.ndarray]) -> pa.RecordBatch:
     owners, hashes = np.concatenate(pairs).T
     _, firsts, numbers, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)

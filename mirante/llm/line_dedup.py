@@ -1,9 +1,10 @@
 """Removes lines that many documents share, such as notices and menus, from all but one of those documents.
 
 Two Bloom filters find the lines whose hash may occur in a second document. Only those *suspects* are shuffled, and
-they are counted by their whole key, so a collision in a hash or a filter costs time but never a line. While the
-twice filter is small enough to broadcast, a document without suspects stays where it lies. Beyond that, hashes are
-screened where the filter's slices are, and the documents are joined with those that were suspected.
+they are counted by their whole key, so a collision in a hash or a filter costs time but never a line. The twice
+filter is broadcast while it is small enough. Beyond that, hashes are screened where its slices are, and the documents
+are joined with those that were suspected. Before any join a filter of ids picks the documents that it concerns, so
+the others stay where they lie.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirante.llm.arrays import as_lists, as_structs, differs_from_previous, run_of, span_hashes
-from mirante.llm.bloom import fits, screened_in_slices, twice_seen
+from mirante.llm.bloom import fits, may_be_among, screened_in_slices, twice_seen
 from mirante.llm.tables import one_text_per_id, stored, total
 from mirante.llm.texts import Texts, in_slices, per_text, per_worker
 from mirante.operators.lookups import SALTS
@@ -84,7 +85,7 @@ def _suspects(suspected: Callable[[np.ndarray], np.ndarray], least_chars: int, t
     return as_lists(suspects, np.searchsorted(lines.text[order[starts]], np.arange(texts.count + 1)))
 
 
-def _with_joined_suspects(texts: DataFrame, least_chars: int, expected: int) -> DataFrame:
+def _joined_suspects(texts: DataFrame, least_chars: int, expected: int, filter_bytes: int) -> DataFrame:
     def find(column: pa.Array, hashes: pa.Array) -> pa.Array:
         """A hash is suspected in all documents that have it or in none, so neighbouring rows can pool theirs."""
         found = []
@@ -93,24 +94,23 @@ def _with_joined_suspects(texts: DataFrame, least_chars: int, expected: int) ->
             found.append(_suspects(partial(np.isin, test_elements=pooled), least_chars, some))
         return pa.concat_arrays(found)
 
-    owned = screened_in_slices(texts.select("doc_id", "text"), partial(_ids_with_hashes, least_chars), expected)
-    joined = texts.join(owned.hint("merge"), texts["doc_id"] == owned["owner"], "left")
-    suspects = F.arrow_udf(find, _SUSPECTS)(texts["text"], owned["hashes"])
-    marked = stored(joined.withColumn("suspects", suspects).drop(owned["owner"], owned["hashes"]), "marked-documents")
-    release(owned)
-    return marked
+    owned = screened_in_slices(texts, partial(_ids_with_hashes, least_chars), expected)
+    owners = texts.where(may_be_among(F.col("doc_id"), owned.select("owner"), filter_bytes))
+    joined = owners.join(owned.hint("merge"), F.col("doc_id") == F.col("owner"))
+    suspects = F.arrow_udf(find, _SUSPECTS).asNondeterministic()("text", "hashes")
+    return joined.select("doc_id", suspects.alias("suspects"))
 
 
 def with_suspects(texts: DataFrame, least_chars: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """Add to each document its ``suspects``: every ``key`` that another may share, with its ``lines`` by number."""
+    """A ``doc_id`` with its ``suspects``: every ``key`` that another may share, with its ``lines`` by number."""
     line_count = r"octet_length(text) - octet_length(replace(text, '\n')) + 1"
     expected = total(texts, f"least({line_count}, octet_length(text) div {max(least_chars, 1)})")
     if not fits(expected, filter_bytes):
-        return _with_joined_suspects(texts, least_chars, expected)
+        return _joined_suspects(texts.select("doc_id", "text"), least_chars, expected, filter_bytes)
     merged = twice_seen(texts.select("text"), partial(_key_hashes, least_chars), expected, filter_bytes)
     twice = per_worker(texts.sparkSession, merged)
     find = partial(_suspects, lambda hashes: twice().suspects(hashes), least_chars)
-    return texts.withColumn("suspects", per_text(F.col("text"), find, _SUSPECTS))
+    return texts.select("doc_id", per_text(F.col("text"), find, _SUSPECTS).alias("suspects"))
 
 
 def _confirmed_drops(suspected: DataFrame, least_documents: int, keep: str) -> DataFrame:
@@ -143,17 +143,19 @@ def remove_repeated_lines(
 
     A null or empty text is one empty line, and a document that loses all lines has an empty text. Texts and lines
     may have any length. A row without an id is left out, and rows with the same id count as one document with the
-    greatest of their texts. ``filter_bytes`` bounds the broadcast filter and never changes the result.
+    greatest of their texts. ``filter_bytes`` bounds each broadcast filter and never changes the result.
     """
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be one of {list(_KEEPERS)}.")
-    marked = with_suspects(one_text_per_id(documents), least_chars, filter_bytes)
-    suspected = stored(marked.where("size(suspects) > 0"), "suspected-documents")
+    texts = one_text_per_id(documents)
+    suspected = stored(with_suspects(texts, least_chars, filter_bytes).where("size(suspects) > 0"), "suspected-lines")
     drops = stored(_confirmed_drops(suspected, least_documents, keep), "dropped-lines")
+    release(suspected)
 
-    judged = suspected.join(drops.hint("merge"), "doc_id", "left")
+    may_lose = may_be_among(F.col("doc_id"), drops.select("doc_id"), filter_bytes)
+    judged = texts.where(may_lose).join(drops.hint("merge"), "doc_id", "left")
     split = judged.selectExpr("doc_id", r"split(text, '\n') AS lines", "nvl(dropped, array()) AS dropped")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
     shortened = split.selectExpr("doc_id", "bigint(size(lines))", "dropped", rf"array_join({kept}, '\n')")
-    untouched = marked.where("size(suspects) = 0").selectExpr("doc_id", r"size(split(text, '\n'))", "array()", "text")
+    untouched = texts.where(~may_lose).selectExpr("doc_id", r"size(split(text, '\n'))", "array()", "text")
     return shortened.union(untouched).toDF("doc_id", "n_lines", "dropped", "text")

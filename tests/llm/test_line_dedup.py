@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mirante.llm import bloom, line_dedup, sql
 from mirante.llm.arrays import mix
@@ -98,6 +99,24 @@ def test_the_merged_filter_misses_no_repeat_and_suspects_few_others(spark, monke
     assert bloom.twice_seen(numbers, hashes_of, 100_000, 1000).slices.nbytes <= 1000
 
 
+def test_the_filter_of_ids_passes_all_members_and_few_others(spark):
+    numbers = spark.range(-300_000, 300_000)
+    passed = numbers.where(bloom.may_be_among(F.col("id"), numbers.where("id % 10 = 0"), 2**20))
+    members, others = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 != 0)").first()
+    assert members == 60_000 and others < 5400
+
+
+def test_a_document_whose_suspects_are_cleared_is_not_shuffled(spark, configure):
+    texts = {doc_id: f"{NOTICE} {doc_id // 2}" if doc_id >= 5 else NOTICE for doc_id in range(200)}
+    result = remove_repeated_lines(documents(spark, texts))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert len(result.collect()) == 200
+    step = result._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "SortMergeJoin":
+        step = step.children().head()
+    assert step.longMetric("numOutputRows").value() == 4
+
+
 def test_slices_screen_any_number_of_hashes_and_a_common_one_crowds_none(spark, monkeypatch):
     monkeypatch.setattr(bloom, "SLICE_BITS", 2**16)
     screened, screen = spark.sparkContext.accumulator(0), bloom._screen_slice
