@@ -23,21 +23,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirante.llm.arrays import as_lists, differs_from_previous, gram_hashes, offsets_of, ranges, run_sums
-from mirante.llm.repeats import Fingerprints, repeated_fingerprints
-from mirante.llm.tables import one_text_per_id, stored
+from mirante.llm.repeats import Fingerprints
+from mirante.llm.tables import one_text_per_id, stored, total
+from mirante.llm.tallies import shared_counts, shared_passages
 from mirante.llm.texts import BETWEEN_SPACES, Texts, in_slices, split_words
 from mirante.operators.components import component_leaders
-from mirante.operators.lookups import with_group_totals
+from mirante.operators.lookups import restrict_to, with_group_totals
+from mirante.operators.sizing import broadcast_if_small
 from mirante.workspace import release
 
 BYTES_PER_WORD = 6
 BITS_PER_SHINGLE = 4
 WIDEST_BITMAP = 8192
 BLOCK_MEMBERS = 256
+PORTION_SETS = 64
 
 
 class JaccardJoin(NamedTuple):
@@ -79,34 +82,45 @@ def bitmap_of(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _describe(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingled(width: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    for rows, texts in in_slices(batch["text"]):
+        shingles, _, offsets = shingle_sets(width, texts)
+        yield np.array(batch["doc_id"][rows]), np.diff(offsets), shingles
+
+
+def _in_portions(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    for first in range(0, len(batch), PORTION_SETS):
+        ids, sets = batch.slice(first, PORTION_SETS).columns
+        yield np.array(ids), np.asarray(sets.value_lengths(), np.int64), sets.flatten().to_numpy().view(np.uint64)
+
+
+def _describe(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in in_slices(batch["text"]):
-            shingles, _, offsets = shingle_sets(width, texts)
-            sizes = np.diff(offsets)
-            may_link = (sizes > 0) & (100 * batch["repeated"][rows].to_numpy() >= percent * sizes)
-            kept, offsets = shingles.view(np.int64)[np.repeat(may_link, sizes)], offsets_of(sizes * may_link)
-            sets = [kept[start:end] for start, end in pairwise(offsets.tolist())]
+        for ids, sizes, hashes in _shingled(width, batch):
+            shingles, offsets = hashes.view(np.int64), offsets_of(sizes)
+            sets = [shingles[start:end] for start, end in pairwise(offsets.tolist())]
             columns = {
-                "doc_id": batch["doc_id"][rows],
+                "doc_id": ids,
                 "size": sizes,
-                "shingles": as_lists(kept, offsets),
-                "bitmap": pa.array([bitmap_of(one) if len(one) else None for one in sets], pa.binary()),
-                "digest": pa.array([hashlib.sha256(one).digest() if len(one) else None for one in sets], pa.binary()),
+                "shingles": as_lists(shingles, offsets),
+                "bitmap": pa.array(map(bitmap_of, sets), pa.binary()),
+                "digest": pa.array([hashlib.sha256(one).digest() for one in sets], pa.binary()),
             }
             yield pa.record_batch(columns)
 
 
-def _sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Every document's ``size``, and for those that may link their ``shingles``, ``bitmap`` and ``digest``."""
-    repeats = repeated_fingerprints(texts, partial(shingle_sets, width), np.int8, BYTES_PER_WORD)
-    counts = stored(repeats.select("doc_id", F.size("notes").cast("bigint").alias("repeated")), "repeated-shingles")
+def _screened(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every document's ``size``, and whether it shares so many shingles with others that it ``may_link``."""
+    counts = shared_counts(texts, partial(_shingled, width), total(texts, "octet_length(text)") / BYTES_PER_WORD)
+    may_link = f"size > 0 AND 100 * shared >= {percent} * size AS may_link"
+    return stored(counts.selectExpr("doc_id", "size", may_link), "set-sizes")
+
+
+def _sets(texts: DataFrame, screened: DataFrame, width: int) -> DataFrame:
+    """The ``size``, ``shingles``, ``bitmap`` and ``digest`` of the documents that may link."""
     schema = "doc_id bigint, size bigint, shingles array<bigint>, bitmap binary, digest binary"
-    # A count is tiny beside its text, so a hash join always fits, and spares sorting the corpus.
-    counted = texts.join(counts.hint("shuffle_hash"), "doc_id", "left").fillna(0, "repeated")
-    sets = stored(counted.mapInArrow(partial(_describe, width, percent), schema), "shingle-sets")
-    release(counts)
-    return sets
+    linkable = restrict_to(texts, screened.where("may_link"), "doc_id")
+    return stored(linkable.mapInArrow(partial(_describe, width), schema), "shingle-sets")
 
 
 def _distinct_sets(linkable: DataFrame) -> DataFrame:
@@ -121,20 +135,13 @@ def _seats(sets: DataFrame, percent: int) -> DataFrame:
     Shingles with the same holders, as those of a passage have, would make the same tile and are taken together.
     A document is at ``home`` in the tiles of its own band and a visitor in those of the band below.
     """
-    held = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    holders = F.bit_xor(F.xxhash64("doc_id")).alias("holders")
-    spread = held.groupBy("shingle").agg(F.count("*").alias("frequency"), holders)
-    shared = stored(spread.where("frequency > 1"), "shared-shingles")
-    passages = held.join(shared, "shingle").groupBy("doc_id", "size", "frequency", "holders").count()
-    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "holders")
-    leading = passages.withColumn("rest", F.sum("count").over(frequent_first)).where(f"100 * rest >= {percent} * size")
+    passages = shared_passages(sets.select("doc_id", "shingles"), _in_portions, total(sets, "size"))
+    leading = passages.where(f"100 * rest >= {percent} * size")
 
     band = F.floor(F.log("size") / math.log(100.1 / percent))
     seated = leading.withColumn("home", F.explode(F.array(F.lit(True), F.lit(False))))
-    tile = F.xxhash64("frequency", "holders", F.when(F.col("home"), band).otherwise(band - 1))
-    seats = stored(seated.select(tile.alias("tile"), "doc_id", "size", "rest", "home"), "tile-seats")
-    release(shared)
-    return seats
+    tile = F.xxhash64("passage", F.when(F.col("home"), band).otherwise(band - 1))
+    return stored(seated.select(tile.alias("tile"), "doc_id", "size", "rest", "home"), "tile-seats")
 
 
 def _hopeful(seats: DataFrame, percent: int) -> DataFrame:
@@ -258,7 +265,7 @@ def _joined_leaders(leaders: DataFrame, further: DataFrame) -> DataFrame:
     return merged.join(leaders, "node", "anti").union(followers.selectExpr("node", "coalesce(next, leader)"))
 
 
-def _members(sets: DataFrame, distinct: DataFrame, leaders: DataFrame) -> DataFrame:
+def _members(screened: DataFrame, sets: DataFrame, distinct: DataFrame, leaders: DataFrame) -> DataFrame:
     """Every document with the smallest id of its component. Those that cannot link are not shuffled.
 
     The copies of a set find its component in a plain join by digest, in which Spark can split a hot one.
@@ -266,7 +273,7 @@ def _members(sets: DataFrame, distinct: DataFrame, leaders: DataFrame) -> DataFr
     smallest = with_group_totals(leaders, ["leader"], "node").select("node", "group_first")
     by_digest = _with_component(distinct.select("doc_id", "digest"), smallest).drop("doc_id")
     linkable = sets.select("doc_id", "size", "digest").join(by_digest, "digest").select("doc_id", "size", "component")
-    alone = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS component")
+    alone = screened.where("NOT may_link").selectExpr("doc_id", "size", "doc_id AS component")
     return linkable.union(alone).toDF("doc_id", "n_shingles", "component_id")
 
 
@@ -279,22 +286,26 @@ def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 75) -> Jac
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive and the percentage between 1 and 100.")
-    sets = _sets(one_text_per_id(documents), width, percent)
-    linkable = sets.where("digest IS NOT NULL")
+    texts = one_text_per_id(documents)
+    screened = _screened(texts, width, percent)
+    linkable = _sets(texts, screened, width)
     distinct = _distinct_sets(linkable)
     seats = _hopeful(_seats(distinct, percent), percent)
 
     links = _search_tiles(_typical_as_probe(seats), distinct, percent)
     leaders = component_leaders(links)
-    further = _search_tiles(_outsiders_as_probes(seats, leaders), distinct, percent)
+    unsettled = _outsiders_as_probes(seats, leaders)
+    further = _search_tiles(unsettled, restrict_to(distinct, unsettled.select("doc_id").distinct(), "doc_id"), percent)
 
     copies = distinct.selectExpr("digest", "doc_id AS a").join(linkable.selectExpr("digest", "doc_id AS b"), "digest")
     equal = copies.where("a != b").selectExpr("a", "b", "1D AS similarity")
-    return JaccardJoin(_members(sets, distinct, _joined_leaders(leaders, further)), equal.union(links).union(further))
+    members = _members(screened, linkable, distinct, _joined_leaders(leaders, further))
+    return JaccardJoin(members, equal.union(links).union(further))
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Of each component the document with the smallest id, with all its columns. Rows without an id stay."""
     members = jaccard_join(documents, width, percent).members
-    surplus = members.where("doc_id != component_id").select("doc_id")
+    # Without knowing how few these ids are, Spark would shuffle all texts to meet them.
+    surplus = broadcast_if_small(stored(members.where("doc_id != component_id").select("doc_id"), "near-copies"))
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "anti")

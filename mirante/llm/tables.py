@@ -53,7 +53,8 @@ def one_text_per_id(documents: DataFrame) -> DataFrame:
     A null text becomes empty, a row without an id is left out, and rows with the same id count as one document
     with the greatest of their texts. Only ids are shuffled to find that out.
     """
-    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text").dropna()
+    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text")
+    texts = texts.dropna(subset="doc_id")
     if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
         return texts
     return texts.groupBy("doc_id").agg(F.max("text").alias("text"))

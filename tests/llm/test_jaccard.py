@@ -83,6 +83,15 @@ def test_null_and_repeated_ids(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "1", "3", "None"]
 
 
+def test_the_texts_that_stay_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    random = Random(5)
+    original = prose(random, 200)
+    kept = drop_near_copies(documents(spark, {1: original, 2: edited(random, original, 1), 3: prose(random, 200)}))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 @given(st.lists(st.text("abAÉé \n\x0b\x1c\xa0", max_size=30), max_size=6), st.integers(1, 5))
 def test_set_sizes(texts, width):
     sizes = np.diff(shingle_sets(width, texts_of(texts)).offsets)
