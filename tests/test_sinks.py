@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirante import folders, workspace
+from mirante.sinks.mirrors import copy_if_absent
 from mirante.sinks.publish import read_published, sink_dated_snapshot, sink_delimited
 from mirante.sinks.stored import AppendTable, MergedTable
 from tests.builders import BOM, frame, published, rows_of
@@ -50,6 +51,24 @@ def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_snapshot_takes_its_space_once_per_volume(spark, tmp_path):
+    destinations, day = [f"{tmp_path}/here", f"{tmp_path}/there"], date(2024, 7, 1)
+    sink_dated_snapshot(spark.range(0, 4, 1, 2), destinations, day)
+    assert list(Counter(part.stat().st_ino for part in tmp_path.glob("*/*/*.csv")).values()) == [2, 2]
+
+    sink_dated_snapshot(spark.range(1), destinations[:1], day)
+    assert [len(published(tmp_path / name / "run_date=2024-07-01")) for name in ("here", "there")] == [1, 4]
+
+
+def test_a_file_is_copied_unless_a_link_is_both_wanted_and_possible(tmp_path, monkeypatch):
+    (original := tmp_path / "part").write_text("row")
+    copy_if_absent(f"file:{tmp_path}", f"file:{tmp_path}/unwanted", "part")
+    monkeypatch.setattr("os.link", Mock(side_effect=OSError("another volume")))
+    copy_if_absent(f"file:{tmp_path}", f"file:{tmp_path}/impossible", "part", link=True)
+    assert [copy.read_text() for copy in tmp_path.glob("*/part")] == ["row"] * 2
+    assert original.stat().st_nlink == 1
+
+
 def test_a_rerun_replaces_only_its_own_day_even_with_nothing(spark, tmp_path):
     destinations = [tmp_path / "here", tmp_path / "there"]
     for day, rows in [(1, 2), (2, 3), (2, 0)]:
