@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.months import is_valid_month
 from mirante.functions.numbers import sums_of
+from mirante.operators.sizing import is_small
 from mirante.plans.activities.tourism import with_tourism_group
 from mirante.plans.employment.codebooks import LATE
 from mirante.plans.employment.ledger import (
@@ -16,8 +17,15 @@ from mirante.plans.employment.ledger import (
     tag_feeds,
 )
 from mirante.plans.employment.measures import balance, in_valid_months, is_cancellation, with_region
+from mirante.sinks.stored import AppendTable, MergedTable
 from mirante.sources.tables import read_table
-from mirante.streaming.runner import LARGE_STATE, SMALL_STATE, Pace, keep_current
+from mirante.streaming.runner import SMALL_STATE, Pace, keep_current
+from mirante.workspace import materialize, release
+
+_RECORD = ["hash_1", "hash_2"]
+_FIRST = "struct<received_at timestamp_ntz, source_file string, line_no bigint, competenciamov int, municipio bigint>"
+_ARRIVAL_SCHEMA = f"hash_1 bigint, hash_2 bigint, cancels boolean, first {_FIRST}"
+_TALLY_SCHEMA = f"hash_1 bigint, hash_2 bigint, reported bigint, cancelled bigint, first {_FIRST}"
 
 
 def stream_ledger_append(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -65,24 +73,46 @@ def stream_arrival_windows(spark: SparkSession, inbox: str, output_dir: str, pac
     return windows.agg(*sums_of("movements", "late", "cancelled"), F.min("oldest_month").alias("oldest_month"))
 
 
+def _reports_of(arrivals: DataFrame, records: DataFrame) -> DataFrame:
+    """The reports of these distinct records. The records are by far the fewer, so the reports are never sorted."""
+    wanted = F.broadcast(records) if is_small(records) else records.hint("shuffle_hash")
+    return arrivals.where("NOT cancels").select(*_RECORD, "cancels").join(wanted, _RECORD, "semi")
+
+
+def _added_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_RECORD).agg(*sums_of("reported", "cancelled"), F.min("first").alias("first"))
+
+
 def stream_open_cancellations(spark: SparkSession, inbox: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Track the records that were cancelled more often than reported, whichever of the two arrives first.
 
-    Any report may be cancelled at any time, so the state has an entry for every distinct record. It is keyed by
-    a 16-byte fingerprint and kept on disk. Only records that have a cancellation reach the stored table.
+    Any report may be cancelled at any time, but few are. So a row only has its 16-byte fingerprint appended to a log,
+    and tallies are kept for the records that have a cancellation. A batch adds its own rows to them, and searches the
+    log for earlier reports of the records that it is the first to cancel.
     """
-    fingerprint = record_fingerprint()
-    details = (*ROW_ID, "competenciamov", "municipio")
-    tallies = (
-        tag_feeds(pace.read(spark, inbox, "job_movements"))
-        .withColumns(fingerprint)
-        .groupBy(*fingerprint)
-        .agg(
-            F.count_if(~is_cancellation()).alias("reported"),
-            F.count_if(is_cancellation()).alias("cancelled"),
-            F.min(F.when(is_cancellation(), F.struct("received_at", *details))).alias("first"),
+    folder, details = f"{output_dir}/stream_open_cancellations", (*ROW_ID, "competenciamov", "municipio")
+    arrivals = AppendTable(spark, f"{folder}/arrivals", _ARRIVAL_SCHEMA)
+    tallies = MergedTable(spark, f"{folder}/table", _TALLY_SCHEMA, _RECORD)
+
+    def process(rows: DataFrame, batch: int) -> None:
+        if tallies.has_batch(batch):
+            return
+        arrivals.append(batch, rows)
+        arrived, known = arrivals.read([batch]), tallies.read().select(*_RECORD)
+        cancellations = arrived.where("cancels")
+        fresh = materialize(cancellations.select(*_RECORD).distinct().join(known, _RECORD, "anti"), "newly-cancelled")
+        reports = _reports_of(arrived, known.union(fresh))
+        if batch and not fresh.isEmpty():
+            reports = reports.union(_reports_of(arrivals.read(range(batch)), fresh))
+        changes = cancellations.unionByName(reports, allowMissingColumns=True).selectExpr(
+            *_RECORD, "bigint(NOT cancels) AS reported", "bigint(cancels) AS cancelled", "first"
         )
-    )
-    folder = f"{output_dir}/stream_open_cancellations"
-    stored = keep_current(tallies.where("cancelled > 0"), list(fingerprint), folder, pace, LARGE_STATE)
-    return stored.where("cancelled > reported").select(*(f"first.{name}" for name in details), "reported", "cancelled")
+        tallies.merge(batch, changes := materialize(_added_up(changes), "tally-changes"), _added_up)
+        release(fresh, changes)
+
+    first = F.when(is_cancellation(), F.struct("received_at", *details))
+    columns = {**record_fingerprint(), "cancels": is_cancellation(), "first": first}
+    records = tag_feeds(pace.read(spark, inbox, "job_movements")).withColumns(columns).select(*columns)
+    pace.run(records.writeStream.foreachBatch(process), folder)
+    still_open = tallies.read().where("cancelled > reported")
+    return still_open.select(*(f"first.{name}" for name in details), "reported", "cancelled")

@@ -10,17 +10,9 @@ from mirante.session import overridden
 from mirante.sinks.stored import MergedTable
 from mirante.sources.tables import stream_table
 
-_STORE = "spark.sql.streaming.stateStore"
-
 # State that the calendar and the code lists bound needs few partitions, however large the cluster is.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
-# State that grows with the data would outgrow the heap.
-LARGE_STATE = {
-    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:

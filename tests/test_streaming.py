@@ -14,7 +14,7 @@ from mirante.streaming.intake import stream_file_intake
 from mirante.streaming.providers import stream_provider_status
 from mirante.streaming.runner import Pace
 from mirante.streaming.services import stream_services_latest
-from tests.builders import providers, rows_of
+from tests.builders import movements, providers, rows_of
 from tests.compare import assert_matches_sql, query
 
 
@@ -54,6 +54,22 @@ def test_employment_streams(feed, awkward_dir, job, statement):
     assert_matches_sql(feed(job, "job_movements", "line_no % 3"), statement, awkward_dir)
 
 
+def test_cancellations_are_current_after_each_batch_without_state_for_every_report(spark, tables, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    batches = [
+        ([("MOV", 1), ("MOV", 1), ("MOV", 3), ("MOV", 4)], []),
+        ([("EXC", 1), ("EXC", 2), ("EXC", None), ("EXC", 5), ("FOR", 5)], [(2, 0, 1), (None, 0, 1)]),
+        ([("FOR", 2)], [(None, 0, 1)]),
+        ([("EXC", 1), ("EXC", 1), ("EXC", 3), ("MOV", None)], [(1, 2, 3)]),
+    ]
+    for number, (rows, still_open) in enumerate(batches):
+        delivery = tables(job_movements=movements(*({"feed": feed, "municipio": town} for feed, town in rows)))
+        shutil.copy(f"{delivery}/job_movements.parquet", tmp_path / "inbox" / f"{number}.parquet")
+        found = employment.stream_open_cancellations(spark, f"{tmp_path}/inbox", str(tmp_path))
+        assert rows_of(found, "municipio", "reported", "cancelled") == dict.fromkeys(still_open, 1)
+    assert not list(tmp_path.glob("*/checkpoint/state/*"))
+
+
 def test_region_balance(feed, awkward_dir):
     job = partial(employment.stream_region_balance, data_dir=awkward_dir)
     assert_matches_sql(feed(job, "job_movements", "line_no % 3"), sql.STREAM_REGION_BALANCE, awkward_dir)
