@@ -19,6 +19,10 @@ from mirante.workspace import materialize
 DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "header": True}
 RECORDS = "row_no bigint, cells array<string>"
 
+# A task reads about this much at most, and opening a file counts as reading so many bytes.
+TASK_BYTES = 64 * 2**20
+OPENING_BYTES = 8 * 2**10
+
 
 def split_fields(line: Column | str) -> Column:
     """The fields of a line, without their quotes."""
@@ -108,7 +112,8 @@ class DelimitedFiles:
             columns.append("record_no bigint")
 
         of_file = files.drop("size", "headings").columns
-        dealt = scatter(blocks, "file_path", "start")
+        work = files.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
+        dealt = scatter(blocks, "file_path", "start", least_tasks=work // TASK_BYTES + 1)
         return load_blocks(
             dealt.select(*of_file, F.struct(*blocks.drop(*of_file).columns).alias("_block")),
             StructType.fromDDL(", ".join(columns)),

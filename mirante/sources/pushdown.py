@@ -27,8 +27,6 @@ from mirante.sources.records import record_layout
 from mirante.sources.storage import open_file, open_file_system
 from mirante.workspace import new_folder
 
-BLOCKS_PER_TASK = 128
-
 # Blocks are gathered until they hold this much, so that many small files cost no more than a few large ones.
 BATCH_BYTES = 2 * 2**20
 
@@ -155,6 +153,8 @@ _REGISTERING = Lock()
 def load_blocks(blocks: DataFrame, columns: StructType, where: Column | None, **settings: object) -> DataFrame:
     """The records of these blocks that meet ``where``: the columns of their file, then their own ``columns``.
 
+    Each partition of ``blocks`` is read by one task.
+
     Spark 4.1 keeps the reader of a Python source, filters included, for every later scan of the same load. So
     ``where`` is the only condition that may reach it, and a filter that Spark cannot move shuts out all others.
     """
@@ -167,7 +167,7 @@ def load_blocks(blocks: DataFrame, columns: StructType, where: Column | None, **
             _REGISTERED.add(spark)
 
     folder = f"{new_folder(spark, 'blocks')}/rows"
-    blocks.write.option("maxRecordsPerFile", BLOCKS_PER_TASK).parquet(folder)
+    blocks.write.parquet(folder)
     schema = StructType(blocks.drop("_block").schema.fields + columns.fields).toNullable()
     records = spark.read.load(None, DelimitedBlocks.name(), schema, settings=json.dumps({**settings, "blocks": folder}))
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 from itertools import batched
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element, XMLPullParser
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
@@ -45,10 +45,16 @@ _BLOCK = "block_no int, wanted array<bigint>, rows array<struct<row_no bigint, c
 
 def _elements(part: BinaryIO, name: str) -> Iterator[Element]:
     """Stream the elements of one name out of a part, without keeping its tree."""
-    for _, element in iterparse(part):
-        if element.tag.rpartition("}")[2] == name:
-            yield element
-            element.clear()
+    parser, suffix, data = XMLPullParser(), "}" + name, True
+    while data:
+        if data := part.read(2**14):
+            parser.feed(data)
+        else:
+            parser.close()
+        for _, element in parser.read_events():
+            if (tag := element.tag).endswith(suffix) or tag == name:
+                yield element
+                element.clear()
 
 
 def _related_parts(book: ZipFile, part: str) -> dict[str, str]:
@@ -109,6 +115,8 @@ def _pieces(size: int, part: dict) -> Iterator[dict]:
 
 def _text(item: Element) -> str:
     """A string item's plain text or joined runs, without its phonetic hints."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return item[0].text or ""
     return "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
 
@@ -132,7 +140,10 @@ def _column_number(address: str) -> int:
     letters = address.rstrip("0123456789")
     if not (letters.isascii() and letters.isalpha() and len(letters) <= 3):
         raise ValueError(f"bad cell address {address!r}")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
+    number = 0
+    for letter in letters.upper():
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _stored_rows(part: dict) -> Iterator[tuple[int, list[str | int | None]]]:
