@@ -256,3 +256,19 @@ def test_a_release_from_before_the_first_delivery_has_eight_empty_tables(spark,
     assert rows_of(figures) == Counter(("own", job, day, 0, 0) for job in dashboard.TABLES)
     (part,) = local(current_release(spark, f"{tmp_path}/own").path("revenue_by_tax")).glob("*.csv")
     assert part.read_text() == "Planilha;Ano-Mês\n"
+
+
+def test_records_are_told_apart_by_heading_and_value_in_generated_code(spark):
+    numbers = {}
+
+    def digest(**record: str | None) -> bytes:
+        fields = enumerate(record.items())
+        named = (F.lit(value).cast("string").alias(str(n), metadata={"heading": text}) for n, (text, value) in fields)
+        row = spark.range(1).select(*named)
+        hashed = row.select(dashboard._record_digest(row, numbers))
+        assert "lambdafunction" not in hashed._jdf.queryExecution().analyzed().toString()
+        return bytes(hashed.first()[0])
+
+    assert digest(a="x", b="y") == digest(c=None, b="y", a="x")
+    others = [{"a": "y", "b": "x"}, {"a": "xy"}, {"b": "xy"}, {"a": "x1:1:y"}, {"a": "x", "c": "y"}, {"a": None}]
+    assert len({digest(a="x", b="y"), *(digest(**record) for record in others)}) == 7
