@@ -48,13 +48,23 @@ def _providers(landing: FileTree, root: str) -> DataFrame:
     return number_rows(entries, [], [*workbook, "row_no"], F.struct(*workbook, block_of("row_no")), into="row_id")
 
 
-def delivered_sheet_rows(landing: FileTree, root: str) -> DataFrame:
-    """The filled rows of all revenue workbooks, which are numbered in order of arrival. Reports the unreadable ones."""
-    decoded = revenue.scan_revenue_workbooks(landing)
-    sink_report(decoded, ["file_path"], root, "revenue_sheet_rows")
-    rows = sound_rows(decoded, ["file_path"]).where("size(cells) > 0")
-    named = number_arrivals(rows, "workbook_id").withColumn("file_name", base_name("file_path"))
-    return attach_by_block(rows, materialize(named, "workbooks"), ARRIVAL, block_of("row_no"))
+def delivered_sheet_rows(landing: FileTree, root: str) -> tuple[DataFrame, DataFrame]:
+    """The filled rows of all revenue workbooks, and those workbooks, which are numbered in order of arrival.
+
+    Reports the unreadable ones. They get no number, so the join with the numbers drops their rows.
+    """
+    decoded, is_filled = revenue.scan_revenue_workbooks(landing), F.size("cells") > 0
+    outcomes = decoded.where(is_filled | F.isnotnull("problem")).select(*ARRIVAL, "problem")
+    outcomes = materialize(outcomes.distinct(), "workbook-outcomes")
+    sink_report(outcomes, ["file_path"], root, "revenue_sheet_rows")
+    sound = sound_rows(outcomes, ["file_path"], problems=outcomes.dropna(subset="problem"))
+    named = number_arrivals(sound, "workbook_id").withColumn("file_name", base_name("file_path"))
+    workbooks = materialize(named, "workbooks")
+    return attach_by_block(decoded.where(is_filled).drop("problem"), workbooks, ARRIVAL, block_of("row_no")), workbooks
+
+
+def _sheet_rows(landing: FileTree, root: str) -> DataFrame:
+    return delivered_sheet_rows(landing, root)[0]
 
 
 def delivered_indicators(landing: FileTree, root: str) -> DataFrame:
@@ -75,7 +85,7 @@ def delivered_responses(landing: FileTree, root: str) -> DataFrame:
 _IMPORTS = {
     "job_movements": ("line_no", employment.AREA, _movements),
     "provider_rows": ("row_id", registry.AREA, _providers),
-    "revenue_sheet_rows": ("workbook_id", revenue.AREA, delivered_sheet_rows),
+    "revenue_sheet_rows": ("workbook_id", revenue.AREA, _sheet_rows),
     "wellbeing_indicators": ("area_id", wellbeing.AREA, delivered_indicators),
     "survey_responses": ("response_id", services.AREA, delivered_responses),
 }

@@ -17,7 +17,7 @@ from mirante.sources.json_arrays import read_pieces
 from mirante.sources.responses import cut_saved_responses, parse_responses
 from mirante.sources.tables import read_table
 from mirante.sources.tree import FileTree
-from mirante.sources.workbooks import sound_rows
+from mirante.sources.workbooks import sound_rows, stored_problems
 from mirante.workspace import materialize
 
 
@@ -152,7 +152,10 @@ def publish_index(responses: DataFrame, selection: Selection, root: str) -> Data
     wanted = parse_selected(responses, selection).where(F.isnotnull("problem") | selection.takes_element())
     passing, unusual_elements = counted(wanted.drop("fields"), F.size("other_fields") > 0)
     elements = materialize(passing, "elements")
-    readable = sound_rows(elements, ["response_id"]) if _in_pieces(responses) else elements
+    readable = problems = elements
+    if _in_pieces(responses):
+        problems = stored_problems(elements, ["response_id"])
+        readable = sound_rows(elements, ["response_id"], problems)
     table = observations(readable, selection, keep=["other_fields"])
 
     cells = table.where(F.lit(unusual_elements() > 0)).select(F.explode("other_fields"))
@@ -161,7 +164,7 @@ def publish_index(responses: DataFrame, selection: Selection, root: str) -> Data
     run_together(
         responses.sparkSession,
         lambda: sink_delimited(wide, f"{root}/services_index", PUBLISHED_HEADINGS | others),
-        lambda: sink_report(elements, ["response_id"], root, "services_index"),
+        lambda: sink_report(problems, ["response_id"], root, "services_index"),
     )
     return table.drop("fetched_at", "other_fields", *DESCRIPTIVE_LABELS)
 

@@ -251,7 +251,16 @@ def sheet_rows(content: bytes, sheets: Collection[str | int] | None) -> Iterator
         yield from _whole_rows(sheet["part"])
 
 
-def sound_rows(rows: DataFrame, workbook: Sequence[str]) -> DataFrame:
-    """The rows of the workbooks that have no ``problem``. They are read twice, so store them first."""
-    failed = materialize(rows.dropna(subset="problem").select(*workbook).hint("rebalance"), "failed-workbooks")
-    return lookup(rows, failed, list(workbook), "anti").drop("problem")
+def stored_problems(rows: DataFrame, workbook: Sequence[str]) -> DataFrame:
+    """Each ``problem`` among the rows with its workbook, as a small table for both a report and ``sound_rows``."""
+    problems = rows.dropna(subset="problem").select(*workbook, "problem")
+    return materialize(problems.hint("rebalance"), "failed-workbooks")
+
+
+def sound_rows(rows: DataFrame, workbook: Sequence[str], problems: DataFrame | None = None) -> DataFrame:
+    """The rows of the workbooks that have no ``problem``.
+
+    Unless their ``stored_problems`` are given, the rows are read twice, so store them first.
+    """
+    failed = stored_problems(rows, workbook) if problems is None else problems
+    return lookup(rows, failed.select(*workbook), list(workbook), "anti").drop("problem")

@@ -14,7 +14,9 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +65,11 @@ def frame(spark: SparkSession, columns: str, rows: Iterable) -> DataFrame:
     return spark.createDataFrame(_arrow_table(columns, rows), columns)
 
 
+def tallied(rows: DataFrame, seen: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``seen`` whenever it is read."""
+    return rows.where(F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()())
+
+
 def write_tables(folder: Path, **rows: list) -> str:
     """Write every table, from tuples or dicts. Code lists have defaults, and other tables are empty."""
     for name, columns in SCHEMAS.items():
