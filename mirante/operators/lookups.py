ledger_incremental_load: read the offered rows once per load

Symptom: Every load scanned the offered movements twice, once to list the new files and once to store their rows.
Evidence: With 6.0 million movements, five loads and a restart scanned the table 13 times and read 89,625,256 rows in 57 stages, at 707 CPU s/GB.
Fix: Drop the loaded files with an anti join in the scan that stores the rows. A record of files too large to broadcast keeps the two steps, so old rows are still not shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 894 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.81 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4854 -> 3707 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.49 -> 28.87 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1063 -> 808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.76 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -28,9 +28,9 @@ def lookup_by_folded_name(facts: DataFrame, dimension: DataFrame, name: str, lis
     return lookup(facts, dimension.withColumn(name, fold_accents(F.upper(listed_name))), name)
 
 
-def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Semi join with keys that are stored first, so that their size is known."""
-    return lookup(rows, materialize(wanted.select(key), "wanted-keys"), key, "semi")
+def restrict_to(rows: DataFrame, wanted: DataFrame, key: str, invert: bool = False) -> DataFrame:
+    """Semi join with keys that are stored first, so that their size is known. ``invert`` keeps the other rows."""
+    return lookup(rows, materialize(wanted.select(key), "wanted-keys"), key, "anti" if invert else "semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.operators.lookups import restrict_to
+from mirante.operators.sizing import is_small
 from mirante.plans.employment.codebooks import ON_TIME
 from mirante.plans.employment.ledger import LEDGER_SCHEMA, read_movements, signed_ledger, tag_feeds
 from mirante.plans.employment.measures import balance
@@ -21,12 +22,21 @@ class StoredLedger:
         self._rows = AppendTable(spark, f"{path}/rows", LEDGER_SCHEMA)
         self._files = AppendTable(spark, f"{path}/loaded_files", "source_file string, movements bigint")
 
+    def _not_loaded(self, offered: DataFrame) -> DataFrame:
+        """One scan drops the loaded files, as long as their record can be broadcast.
+
+        Joining a larger record would shuffle every offered row, so the names of the new files are then found first.
+        """
+        loaded = self._files.read()
+        if is_small(loaded):
+            return restrict_to(offered, loaded, "source_file", invert=True)
+        files = tag_feeds(offered.select("source_file").distinct())
+        return restrict_to(offered, files.join(loaded, "source_file", "anti"), "source_file")
+
     def store_rows(self, load: int, offered: DataFrame) -> None:
         """Write the rows of the offered files that no finished load has taken."""
         if not self._files.has_batch(load):
-            files = tag_feeds(offered.select("source_file").distinct())
-            new = files.join(self._files.read(), "source_file", "anti")
-            self._rows.write(load, signed_ledger(restrict_to(offered, new, "source_file")))
+            self._rows.write(load, signed_ledger(self._not_loaded(offered)))
 
     def finish(self, load: int) -> None:
         if not self._files.has_batch(load):
