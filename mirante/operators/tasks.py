@@ -34,9 +34,10 @@ def counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame
     return rows.observe(observation, count.alias("rows")), lambda: observation.get["rows"]
 
 
-def scatter(rows: DataFrame, *keys: str, least_tasks: int = 1) -> DataFrame:
+def scatter(rows: DataFrame, *keys: str, least_tasks: int = 1, by_range: bool = False) -> DataFrame:
     """Shuffle rows that are few but costly. Adaptive execution goes by bytes and would put them in one task."""
-    return rows.repartition(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), least_tasks), *keys)
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), least_tasks)
+    return rows.repartitionByRange(tasks, *keys) if by_range else rows.repartition(tasks, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -21,7 +21,7 @@ from mirante.sinks.publish import sink_report, sink_tables
 from mirante.sources.responses import scan_saved_responses
 from mirante.sources.tables import MOVEMENT_COLUMNS, as_table, table_path
 from mirante.sources.tree import FileTree
-from mirante.sources.workbooks import sound_rows
+from mirante.sources.workbooks import sound_rows, stored_problems
 from mirante.workspace import materialize
 
 
@@ -39,11 +39,17 @@ def _last_quarter_end(moment: str) -> Column:
     return F.trunc(F.to_date(moment) + 1, "quarter") - 1
 
 
+def delivered_entries(landing: FileTree, sheet_rows: DataFrame, root: str) -> DataFrame:
+    """The ``registry_entries``. One search for unreadable workbooks serves to report them and to leave them out."""
+    problems = stored_problems(sheet_rows, [*registry.MEMBER, "member_name"])
+    sink_report(problems, ["file_path", "member_name"], root, "provider_rows")
+    return registry.registry_entries(landing, sheet_rows, problems)
+
+
 def _providers(landing: FileTree, root: str) -> DataFrame:
     """Entries from workbooks and from text files. They belong to the last quarter that had ended when they came."""
     sheets = materialize(registry.scan_registry_archives(landing), "sheet-rows")
-    sink_report(sheets, ["file_path", "member_name"], root, "provider_rows")
-    entries = registry.registry_entries(landing, sheets).withColumn("edition", _last_quarter_end("received_at"))
+    entries = delivered_entries(landing, sheets, root).withColumn("edition", _last_quarter_end("received_at"))
     entries, workbook = materialize(entries, "entries"), [*ARRIVAL, "member_no"]
     return number_rows(entries, [], [*workbook, "row_no"], F.struct(*workbook, block_of("row_no")), into="row_id")
 
@@ -99,16 +105,19 @@ def delivered_areas(spark: SparkSession, landing_dir: str) -> dict[str, str]:
     return areas
 
 
-def _delivered_table(spark: SparkSession, data_dir: str, landing_dir: str, name: str) -> DataFrame:
-    _, area, read = _IMPORTS[name]
-    return as_table(read(FileTree(spark, landing_dir, area), data_dir), name, *ARRIVAL)
+def _delivered_table(delivered: FileTree, data_dir: str, name: str) -> DataFrame:
+    _, _, read = _IMPORTS[name]
+    return as_table(read(delivered, data_dir), name, *ARRIVAL)
+
+
+def _as_text(column: str) -> Column:
+    return F.array_join(column, "|", "") if column == "cells" else F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def _as_records(name: str, table: DataFrame) -> DataFrame:
     id_column = _IMPORTS[name][0]
     shown = table.drop(id_column, "source_file", "fetched_at", *ARRIVAL).columns
-    fields = F.concat(*(F.col(name) if name == "cells" else F.array(F.col(name).cast("string")) for name in shown))
-    rows = table.select(F.lit(name), "file_path", "received_at", id_column, F.array_join(fields, "|", ""))
+    rows = table.select(F.lit(name), "file_path", "received_at", id_column, F.concat_ws("|", *map(_as_text, shown)))
     return rows.toDF("target", "file_path", "received_at", "id", "record")
 
 
@@ -120,7 +129,9 @@ def import_deliveries(spark: SparkSession, data_dir: str, landing_dir: str) -> D
     before all are written. Unreadable files are reported in ``data_dir/rejected``. Returns every stored row: its
     table, file, id, and other fields joined by ``|``.
     """
-    names = list(delivered_areas(spark, landing_dir))
-    tables = run_together(spark, *(partial(_delivered_table, spark, data_dir, landing_dir, name) for name in names))
+    areas = delivered_areas(spark, landing_dir)
+    names, landing = list(areas), FileTree(spark, landing_dir, list(areas.values()))
+    readers = [partial(_delivered_table, landing.part(area, ""), data_dir, name) for name, area in areas.items()]
+    tables = run_together(spark, *readers)
     stored = sink_tables(spark, {table_path(data_dir, name): rows for name, rows in zip(names, tables)})
     return reduce(DataFrame.union, map(_as_records, names, stored))

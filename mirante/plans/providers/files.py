@@ -61,9 +61,9 @@ def open_category_files(landing: FileTree) -> DelimitedFiles:
     return DelimitedFiles(landing.part(AREA, ".csv"), multiline=True)
 
 
-def registry_entries(landing: FileTree, sheet_rows: DataFrame) -> DataFrame:
+def registry_entries(landing: FileTree, sheet_rows: DataFrame, problems: DataFrame | None = None) -> DataFrame:
     """The entries that are not blank, from the rows of ``scan_registry_archives`` and from the category files."""
-    in_archives = promote_header(sound_rows(sheet_rows, MEMBER), MEMBER, KNOWN_HEADINGS)
+    in_archives = promote_header(sound_rows(sheet_rows, MEMBER, problems), MEMBER, KNOWN_HEADINGS)
     in_text = open_category_files(landing).read(KNOWN_HEADINGS, None, NULL_TOKENS)
     as_member = F.concat(strip_suffix(base_name("file_path"), ".csv"), F.lit(".xlsx"))
     in_text = in_text.withColumns({"member_no": F.lit(0), "member_name": as_member, "row_no": F.col("record_no")})

@@ -188,12 +188,22 @@ class ReleaseDraft:
             self._progress("published", f"{destination}/releases/{name}")
 
     def _copy(self, name: str, holder: str, lacking: Sequence[str], imprint: Imprint) -> None:
+        """A copy that was made whole just now and matches the seal vouches for the original, which is not reread."""
         copies = {destination: f"{destination}/releases/{name}" for destination in self._destinations}
         if targets := [copies[destination] for destination in lacking if destination != holder]:
+            any_fresh = not all(folders.exists(self._spark, target) for target in targets)
             mirror(self._spark, copies[holder], targets)
+            if any_fresh and self._need_no_repair([copy for at, copy in copies.items() if at != holder], imprint):
+                return
             if lost := repair_copies(self._spark, list(copies.values()), imprint).where("outcome = 'lost'").first():
                 raise BeyondRepair(lost.file_path)
 
+    def _need_no_repair(self, copies: Sequence[str], imprint: Imprint) -> bool:
+        try:
+            return repair_copies(self._spark, copies, imprint).isEmpty()
+        except (BeyondRepair, FileNotFoundError):
+            return False
+
     def _describe(self, tables: Sequence[str]) -> str:
         records = {table: receipt(self._spark, f"{self.folder}/{table}").records for table in tables}
         imprint = seal(self._spark, self.folder, drafts=self._destinations[0])

@@ -4,13 +4,13 @@ from collections.abc import Collection, Iterator, Mapping
 from functools import cached_property, partial
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirante.operators.reshape import heading_positions, in_order_of_appearance
 from mirante.operators.tasks import scatter
-from mirante.sources.lines import block_ranges, first_lines
+from mirante.sources.lines import block_ranges, first_lines, has_several_blocks
 from mirante.sources.pushdown import load_blocks
 from mirante.sources.records import QUOTED, SEPARATOR, read_records, record_layout, surveyed
 from mirante.sources.tree import FileTree
@@ -68,6 +68,7 @@ class DelimitedFiles:
         self._tree = tree
         self._encoding = encoding
         self._multiline = multiline
+        self._sizes = Observation()
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -78,7 +79,9 @@ class DelimitedFiles:
         else:
             firsts = first_lines(self._tree, self._encoding).withColumn("cells", split_fields("header"))
         headers = firsts.select(*self._tree.listing.columns, F.col("cells").alias("headings"))
-        return materialize(headers.hint("rebalance"), "headers")
+        work = F.zeroifnull(F.sum(F.col("size") + OPENING_BYTES)).alias("work")
+        split_files = F.count_if(has_several_blocks()).alias("split_files")
+        return materialize(headers.hint("rebalance").observe(self._sizes, work, split_files), "headers")
 
     def all_headings(self) -> list[str]:
         """Every heading of any file, in order of first appearance."""
@@ -108,12 +111,12 @@ class DelimitedFiles:
         blocks = block_ranges(files.dropna(subset="headings").withColumn("positions", positions).drop("headings"))
         columns = [f"`{name}` {(types or {}).get(name, 'string')}" for name in headings]
         if self._multiline or numbered:
-            blocks = surveyed(self._tree, blocks, record_layout(self._encoding, self._multiline))
+            layout = record_layout(self._encoding, self._multiline)
+            blocks = surveyed(self._tree, blocks, layout, any_split=self._sizes.get["split_files"] > 0)
             columns.append("record_no bigint")
 
         of_file = files.drop("size", "headings").columns
-        work = files.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
-        dealt = scatter(blocks, "file_path", "start", least_tasks=work // TASK_BYTES + 1)
+        dealt = scatter(blocks, "file_path", "start", least_tasks=self._sizes.get["work"] // TASK_BYTES + 1)
         return load_blocks(
             dealt.select(*of_file, F.struct(*blocks.drop(*of_file).columns).alias("_block")),
             StructType.fromDDL(", ".join(columns)),

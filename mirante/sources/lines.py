@@ -52,6 +52,10 @@ def lines_starting_in(stream: BinaryIO, start: int, end: int, breaks: bytes = b"
     return offset, content if content[-1:] in breaks else content + _rest_of_line(stream, breaks)
 
 
+def has_several_blocks() -> Column:
+    return F.col("size") > BLOCK_BYTES
+
+
 def block_ranges(files: DataFrame) -> DataFrame:
     """Each of these rows of a listing once for every block of its file, with the ``start`` and ``end`` in bytes."""
     starts = files.where("size > 0").withColumn("start", F.expr(f"explode(sequence(0, size - 1, {BLOCK_BYTES}))"))

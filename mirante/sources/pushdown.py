@@ -107,11 +107,11 @@ class BlockReader(datasource.DataSourceReader):
                 gathered, first, size = [], done, 0
 
     def _typed(self, texts: pa.Array, data_type: pa.DataType) -> pa.Array:
-        texts = pc.if_else(pc.is_in(texts, self._null_tokens), None, texts)
         if data_type == pa.string():
-            return texts
+            return pc.if_else(pc.is_in(texts, self._null_tokens), None, texts)
         distinct = texts.dictionary_encode()
-        numbers = map(partial(_whole_number, bits=data_type.bit_width), distinct.dictionary.to_pylist())
+        filled = pc.if_else(pc.is_in(distinct.dictionary, self._null_tokens), "", distinct.dictionary)
+        numbers = map(partial(_whole_number, bits=data_type.bit_width), filled.to_pylist())
         return pa.array(numbers, data_type).take(distinct.indices)
 
     def _batch(self, blocks: pa.RecordBatch, records_by_block: list[pa.ListArray]) -> pa.RecordBatch:
@@ -149,6 +149,9 @@ class DelimitedBlocks(datasource.DataSource):
 _REGISTERED: WeakSet[SparkSession] = WeakSet()
 _REGISTERING = Lock()
 
+# Loads that overlap would each start a Python worker on the driver, which then stays in memory.
+_LOADING = Lock()
+
 
 def load_blocks(blocks: DataFrame, columns: StructType, where: Column | None, **settings: object) -> DataFrame:
     """The records of these blocks that meet ``where``: the columns of their file, then their own ``columns``.
@@ -169,5 +172,7 @@ def load_blocks(blocks: DataFrame, columns: StructType, where: Column | None, **
     folder = f"{new_folder(spark, 'blocks')}/rows"
     blocks.write.parquet(folder)
     schema = StructType(blocks.drop("_block").schema.fields + columns.fields).toNullable()
-    records = spark.read.load(None, DelimitedBlocks.name(), schema, settings=json.dumps({**settings, "blocks": folder}))
+    options = {"settings": json.dumps({**settings, "blocks": folder})}
+    with _LOADING:
+        records = spark.read.load(None, DelimitedBlocks.name(), schema, **options)
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)

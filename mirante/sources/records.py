@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirante.sources.lines import lines_starting_in
+from mirante.sources.lines import has_several_blocks, lines_starting_in
 from mirante.sources.tree import FileTree
 
 SEPARATOR = ";"
@@ -102,9 +102,20 @@ def record_layout(encoding: str, multiline: bool) -> LineRecords | MultilineReco
     return MultilineRecords(encoding) if multiline else LineRecords(encoding)
 
 
-def surveyed(tree: FileTree, blocks: DataFrame, layout: LineRecords | MultilineRecords) -> DataFrame:
+def surveyed(tree: FileTree, blocks: DataFrame, layout: LineRecords | MultilineRecords, any_split: bool) -> DataFrame:
     """The blocks in which ``records`` start, with their ``first_byte`` and the number of records ``before`` them.
 
+    A file of one block is not opened: it is read from its start to its end, for which ``records`` is null.
+    ``any_split`` says whether there may be larger ones.
+    """
+    known = ("0L AS first_byte", "bigint(NULL) AS records", "0L AS before")
+    whole = blocks.where(~has_several_blocks()).selectExpr("*", *known)
+    return whole.unionByName(_prefix_scan(tree, blocks.where(has_several_blocks()), layout)) if any_split else whole
+
+
+def _prefix_scan(tree: FileTree, blocks: DataFrame, layout: LineRecords | MultilineRecords) -> DataFrame:
+    """Survey these blocks, and resolve the state in which each starts.
+
     A block either flips the state, keeps it, or ends in one state whatever came before. So the state after a block is
     that of the last block of the third kind, flipped as often as it has been since. The scan sorts one small row per
     block, which is a million for a file of a terabyte.

@@ -1,5 +1,6 @@
 """Saved answers of a statistics service: JSON arrays whose first object maps keys to labels."""
 
+from codecs import BOM_UTF8
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,8 @@ def scan_saved_responses(tree: FileTree) -> DataFrame:
     An answer was fetched when its file was last changed, and ``response_id`` counts in that order. A file that is
     named otherwise or is not UTF-8 has a ``problem`` instead.
     """
-    body = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
+    start = F.when(F.startswith("content", F.lit(BOM_UTF8)), len(BOM_UTF8) + 1).otherwise(1)
+    body = F.try_validate_utf8(F.substr("content", start).cast("string"))
     return _as_responses(tree.binaries().withColumn("body", body).drop("content"), F.isnotnull("body"))
 
 

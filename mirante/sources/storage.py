@@ -8,6 +8,9 @@ from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
+# The folders in which a task has opened files, so that it sets up each one's file system only once.
+_OPENED: dict[str, tuple[FileSystem, str]] = {}
+
 
 class StorageError(Exception):
     """A file could not be fetched. That says nothing about its content, so the task fails and Spark runs it again."""
@@ -31,7 +34,9 @@ class _StoredFile(io.RawIOBase):
     """A file that is fetched by range. Seeking costs nothing."""
 
     def __init__(self, folder: str, path: str):
-        system, base = open_file_system(folder)
+        if folder not in _OPENED:
+            _OPENED[folder] = open_file_system(folder)
+        system, base = _OPENED[folder]
         with _fetching(path):
             self._file = system.open_input_file(f"{base}/{path}")
             self._size = self._file.size()

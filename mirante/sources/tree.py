@@ -61,7 +61,8 @@ class FileTree:
         """Each ``file_path`` with its ``size``, and as ``received_at`` the time when it was last changed.
 
         The unlisted folders form a frontier that is dealt out over all tasks again and again as it moves down. So
-        the work spreads wherever the tree branches, however deep below a single folder that is.
+        the work spreads wherever the tree branches, however deep below a single folder that is. Each task gets a range
+        of paths, so a scan for one area skips the parts of the listing that hold only others.
         """
         walk, found = partial(_walk, self.root, self._glob, FOLDERS_PER_TURN), []
         frontier = self._spark.sql("SELECT explode(:areas) AS folder", {"areas": self._areas})
@@ -70,7 +71,7 @@ class FileTree:
             found.append(materialize(entries, "listing"))
             if not unlisted():
                 break
-            frontier = scatter(found[-1].where("is_folder").selectExpr("file_path AS folder"), "folder")
+            frontier = scatter(found[-1].where("is_folder").selectExpr("file_path AS folder"), "folder", by_range=True)
         received_at = F.timestamp_micros("changed").cast("timestamp_ntz").alias("received_at")
         return reduce(DataFrame.union, found).where("NOT is_folder").select("file_path", "size", received_at)
 

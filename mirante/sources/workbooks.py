@@ -136,24 +136,28 @@ def _value(cell: Element) -> str | int | None:
     return None
 
 
-def _column_number(address: str) -> int:
+def _column_number(address: str, known: dict[str, int]) -> int:
+    """``known`` keeps the numbers of a sheet's column letters, which every row repeats."""
     letters = address.rstrip("0123456789")
+    if letters in known:
+        return known[letters]
     if not (letters.isascii() and letters.isalpha() and len(letters) <= 3):
         raise ValueError(f"bad cell address {address!r}")
     number = 0
     for letter in letters.upper():
         number = 26 * number + ord(letter) - ord("A") + 1
+    known[letters] = number
     return number
 
 
 def _stored_rows(part: dict) -> Iterator[tuple[int, list[str | int | None]]]:
     """Buttons and embedded objects say where they lie in a ``row`` element too, which is no row of the sheet."""
-    row_no = part["before"]
+    row_no, known_columns = part["before"], {}
     with open_source(part["source"]) as stream:
         for row in (row for row in _elements(stream, "row") if not row.tag.endswith("spreadsheetDrawing}row")):
             row_no, column, values = _checked_number(row.get("r", row_no + 1)), 0, {}
             for cell in row:
-                column = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+                column = column + 1 if (address := cell.get("r")) is None else _column_number(address, known_columns)
                 if (value := _value(cell)) is not None:
                     values[column] = value
             yield row_no, [values.get(number) for number in range(1, max(values, default=0) + 1)]

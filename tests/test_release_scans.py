@@ -3,13 +3,17 @@
 import json
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from mirante.plans.dashboard import release as dashboard
 from mirante.plans.services import index
+from mirante.sinks import seals
+from mirante.sinks.publish import sink_delimited
+from mirante.sinks.releases import ReleaseDraft
 from mirante.workspace import materialize
-from tests.builders import ACTIVITY_HEADING, answer, delivered_daily, published, rows_of, tallied, workbook
+from tests.builders import ACTIVITY_HEADING, answer, delivered_daily, frame, published, rows_of, tallied, workbook
 
 DAY = date(2024, 7, 31)
 
@@ -76,3 +80,47 @@ def test_one_search_for_unreadable_answers_serves_the_table_and_the_report(spark
     assert sorted(record["Valor"] for record in published(tmp_path / "services_index")) == ["", "1.5", "1.5"]
     assert [record["response_id"] for record in published(tmp_path / "rejected" / "services_index")] == ["2"]
     assert seen.value == 2 * 4
+
+
+def test_each_part_of_a_listing_holds_a_range_of_paths_so_that_other_areas_are_skipped(spark, tmp_path):
+    files = {f"{area}/{number}/a": "" for area in ("revenue", "survey") for number in range(50)}
+    landing = dashboard.open_landing(spark, delivered_daily(tmp_path, files), DAY)
+
+    assert rows_of(landing.listing, "file_path") == Counter((path,) for path in files)
+    parts = (spark.read.parquet(part).where("NOT is_folder").collect() for part in landing.listing.inputFiles())
+    areas = sorted(sorted({row.file_path.partition("/")[0] for row in part}) for part in parts)
+    assert areas == [["revenue"], ["revenue", "survey"], ["survey"]]
+
+
+def release_of(spark, destinations: list[str], **tables) -> None:
+    draft = ReleaseDraft(spark, destinations, DAY)
+    for table, rows in tables.items():
+        draft.add(table, lambda root: sink_delimited(rows, f"{root}/{table}"))
+    draft.publish(list(tables))
+
+
+def test_one_aggregation_gives_the_figures_of_every_table_and_destination(spark, tmp_path):
+    amounts = frame(spark, "town string, valor string", [("a", "1.5"), ("a", "1.5"), (None, None)])
+    same_name = [f"{tmp_path}/a/out", f"{tmp_path}/b/out"]
+    release_of(spark, same_name, revenue_by_municipality=amounts, services_index=amounts, other=amounts.limit(0))
+    figures = dashboard.release_figures(spark, same_name)
+
+    assert figures._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(figures) == {
+        ("out", "revenue_by_municipality", DAY, 3, Decimal(3)): 2,
+        ("out", "services_index", DAY, 3, Decimal(4)): 2,
+        ("out", "other", DAY, 0, Decimal(0)): 2,
+    }
+    assert figures.dtypes[-2:] == [("records", "bigint"), ("total", "decimal(28,2)")]
+
+
+def test_a_sound_fresh_copy_saves_hashing_the_original_again(spark, tmp_path, monkeypatch):
+    hashed, file_digests = Counter(), seals.file_digests
+
+    def noting_parts(tree):
+        hashed[tree.root.split("/")[-3]] += tree.part("a", ".csv").listing.count()
+        return file_digests(tree)
+
+    monkeypatch.setattr(seals, "file_digests", noting_parts)
+    release_of(spark, [f"{tmp_path}/own", f"{tmp_path}/mirror"], a=spark.range(3).coalesce(1))
+    assert hashed == {"own": 1, "mirror": 1}
