dashboard_release: parse equal copies of a published table once

Symptom: The returned figures parsed every published table once per destination, although the copies normally hold the same bytes.
Evidence: With 22,510 delivered files the job read 6,569,244 rows in 252 scans and 359 stages. The figures took 2,831,450 of those rows and 19.4 s of JVM CPU. Both sides were measured with raised memory limits, since the job exceeds a 1,500 MB driver.
Fix: Tasks compare a further destination's files with the first one's byte for byte, and only the tables that differ are parsed again. Edited, lost and added files still show in that destination's figures.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2606 -> 3070 s, shuffle 0.49 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.18 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 1082 -> 171 MB; at 6 GB of input CPU 7790 -> 6249 s, shuffle 2.44 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 42.65 -> 23.86 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 1082 -> 508 MB; with hot keys, at 1 GB of input CPU 3350 -> 3020 s, shuffle 0.49 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.18 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1082 -> 171 MB.

@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from mirante import folders
-from mirante.sinks.mirrors import mirror
+from mirante.sinks.mirrors import equal_outputs, mirror
 from mirante.sinks.publish import receipt
 from mirante.sinks.seals import BeyondRepair, Imprint, repair_copies, seal
 
@@ -87,6 +87,18 @@ def current_release(spark: SparkSession, destination: str, as_of: date = date.ma
     return _release(spark, destination, names[-1])
 
 
+def equal_tables(spark: SparkSession, one: Release, other: Release) -> set[str]:
+    """The tables that have the same columns and bytes in both, as their files are now."""
+    if one.folder == other.folder:
+        return set(one.records)
+
+    def columns(release: Release, table: str) -> list[str]:
+        return list(receipt(spark, release.path(table)).headings)
+
+    alike = [table for table in one.records if table in other.records and columns(one, table) == columns(other, table)]
+    return equal_outputs(spark, one.folder, other.folder, alike)
+
+
 def _take_down(spark: SparkSession, destinations: Sequence[str], names: set[str]) -> None:
     for destination in destinations:
         for name in names.intersection(_published_names(spark, destination)):

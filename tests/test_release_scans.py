@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mirante.plans.dashboard import release as dashboard
 from mirante.plans.services import index
-from mirante.sinks import seals
+from mirante.sinks import mirrors, seals
 from mirante.sinks.publish import sink_delimited
 from mirante.sinks.releases import ReleaseDraft
 from mirante.workspace import materialize
@@ -124,3 +124,28 @@ def test_a_sound_fresh_copy_saves_hashing_the_original_again(spark, tmp_path, mo
     monkeypatch.setattr(seals, "file_digests", noting_parts)
     release_of(spark, [f"{tmp_path}/own", f"{tmp_path}/mirror"], a=spark.range(3).coalesce(1))
     assert hashed == {"own": 1, "mirror": 1}
+
+
+def test_a_mirrored_table_is_parsed_only_where_its_files_differ(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mirrors, "COMPARED_BYTES", 4)
+    amounts = frame(spark, "town string, valor string", [("a", "1.5"), ("a", "1.5"), (None, None)]).coalesce(1)
+    in_mirror = {"whole": 3, "longer": 4, "cut": 2, "lost": 0, "doubled": 6, "revenue_by_municipality": 3}
+    destinations = [f"{tmp_path}/own", f"{tmp_path}/mirror"]
+    release_of(spark, destinations, empty=amounts.limit(0), **dict.fromkeys(in_mirror, amounts))
+    assert not any("/mirror/" in path for path in dashboard.release_figures(spark, destinations).inputFiles())
+
+    parts = {part.parent.name: part for part in tmp_path.glob("mirror/releases/*/*/*.csv")}
+    content = parts["whole"].read_text()
+    parts["longer"].write_text(f"{content}b;1\n")
+    parts["cut"].write_text(content.removesuffix(";\n"))
+    parts["lost"].unlink()
+    parts["doubled"].with_name("again.csv").write_text(content)
+    parts["revenue_by_municipality"].write_text(content.replace("1.5", "2.5"))
+    figures = dashboard.release_figures(spark, destinations)
+
+    expected = [("own", job, 3) for job in in_mirror] + [("mirror", *found) for found in in_mirror.items()]
+    expected += [("own", "empty", 0), ("mirror", "empty", 0)]
+    assert rows_of(figures, "destination", "job", "records") == Counter(expected)
+    assert rows_of(figures.where("total != 0"), "destination", "total") == Counter([("own", 3), ("mirror", 5)])
+    parsed = {path.split("/")[-2] for path in figures.inputFiles() if "/mirror/" in path}
+    assert parsed == {"longer", "cut", "doubled", "revenue_by_municipality"}
