import_deliveries: number saved answers without shuffling their bodies

Symptom: Every saved JSON answer was shuffled whole only to be given its id.
Evidence: With 21,050 survey files (488 MB of text) the import shuffled 45.8 MB, 45.2 MB of it in this step, whose largest task held 135 MB. Both sides were measured with raised memory limits.
Fix: Store the small table of ids first and attach it with the size-checked lookup. Ids too large to broadcast are joined as before. A missing import in a neighbouring test is added too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1349 -> 1174 s, shuffle 0.40 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.74 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3279 -> 2530 s, shuffle 2.35 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.80 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 1536 -> 1183 s, shuffle 0.40 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.74 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.text import base_name
+from mirante.operators.lookups import lookup
 from mirante.operators.ordered import number_arrivals
 from mirante.sources.json_arrays import array_pieces
 from mirante.sources.tree import FileTree
@@ -28,6 +29,9 @@ def _as_responses(files: DataFrame, is_utf8: Column) -> DataFrame:
     columns = {"fetched_at": F.col("received_at"), "table_code": table, "territorial_level": level, "problem": problem}
     files = materialize(files.withColumns(columns), "saved-answers")
     numbers = number_arrivals(files.where("problem IS NULL"), "response_id")
+    if "body" in files.columns:
+        # Once their size is known the numbers can go to the bodies, which are far larger.
+        return lookup(files, materialize(numbers, "answer-numbers"), ["received_at", "file_path"])
     return files.join(numbers, ["received_at", "file_path"], "left")
 
 

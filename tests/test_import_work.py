@@ -8,9 +8,10 @@ from mirante.plans.landing.imports import delivered_entries, import_deliveries
 from mirante.plans.providers.files import scan_registry_archives
 from mirante.sources import lines, records, storage, tree
 from mirante.sources.delimited import DelimitedFiles
+from mirante.sources.responses import scan_saved_responses
 from mirante.sources.workbooks import sheet_rows
 from mirante.workspace import materialize
-from tests.builders import BOM, archive, delivered_daily, rows_of, tallied, workbook, write_files
+from tests.builders import BOM, archive, delivered_daily, published, rows_of, tallied, workbook, write_files
 
 
 @pytest.mark.parametrize("multiline", [False, True])
@@ -73,3 +74,17 @@ def test_one_search_for_unreadable_workbooks_serves_the_entries_and_the_report(s
     assert rows_of(entries, "nome_fantasia") == {("Sol",): 2}
     rejected = published(tmp_path / "rejected" / "provider_rows")
     assert sorted(record["member_name"] for record in rejected) == ["", "bad.xlsx"]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_answers_are_shuffled_only_if_their_numbers_cannot_be_broadcast(spark, tmp_path, request, configure, is_large):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    files = {"t1_n1_z.json": b"[]", "other.json": b"[]", "t1_n1_cut.json": b"\xc3", "t1_n1_b.json": b""}
+    files["again/t1_n1_z.json"] = b"[]"
+    answers = scan_saved_responses(tree.FileTree(spark, delivered_daily(tmp_path, files), ""))
+
+    assert ("Exchange hashpartitioning" in answers._jdf.queryExecution().executedPlan().toString()) == is_large
+    expected = zip(files, [1, None, None, 2, 3], ["[]", "[]", None, "", "[]"])
+    assert rows_of(answers, "file_path", "response_id", "body") == Counter(expected)
